@@ -1,0 +1,61 @@
+"""Saved bet logs: each file is one JSON array with a session's bets so far."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trapline.functions.expressions import derive, named
+from trapline.functions.money import AMOUNT
+from trapline.functions.times import read_time, session_start
+
+# The keys of a record. Others, such as the exchange's response, are skipped while parsing.
+RECORD = """bet_id string, market_id string, selection_id bigint, runner_name string, runner_odds double,
+    stake double, status string, strategy string, strategy_subtype string, win_probability double,
+    expected_value double, placed_time string, message string, winner_selection_id bigint, won boolean,
+    returns double, profit double, result_checked_time string"""
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+FILE_ORDER = ("saved_at", "file_path")
+RECORD_ORDER = (*FILE_ORDER, "position")
+
+# A record of an order that failed, or that has no id, is no bet.
+IS_BET = "bet_id IS NOT NULL AND NOT status <=> 'ERROR'"
+
+
+def read_bet_log_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``session_<id>/*bets_placed_<saved at>.json`` files as rows of the ``bet_log_files`` table."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*bets_placed_*.json")
+    return files.select(
+        *named(
+            file_path="_metadata.file_path",
+            session_id=r"regexp_extract(_metadata.file_path, r'session_([^/]+)/[^/]+$', 1)",
+            saved_at=session_start(r"regexp_extract(_metadata.file_name, r'(\d{8}_\d{6})\.json$', 1)"),
+            json_text="value",
+        )
+    )
+
+
+def parse_bet_logs(files: DataFrame) -> DataFrame:
+    """Add ``records``; it is null unless the whole text is one complete JSON array of objects."""
+    # On its own, from_json accepts a lone object as an array and ignores text after the array. Inside
+    # an envelope, the closing field is reached only if the text is exactly one value.
+    envelope = F.concat(F.lit('{"records":'), "json_text", F.lit(',"complete":true}'))
+    schema = f"records array<struct<{RECORD}>>, complete boolean, damaged string"
+    parsed = F.from_json(envelope, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "damaged"})
+    # Filters are not pushed through a generator, so each file is parsed once.
+    opened = files.select("*", F.inline(F.array(parsed)))
+    readable = "complete AND damaged IS NULL AND NOT exists(records, record -> record IS NULL)"
+    return derive(opened, records=f"IF({readable}, records, NULL)").drop("complete", "damaged")
+
+
+def bet_records(parsed: DataFrame) -> DataFrame:
+    """One row per record of the readable files, with the types of the bets table."""
+    records = parsed.selectExpr("session_id", *FILE_ORDER, "posexplode(records) AS (position, record)")
+    return derive(
+        records.selectExpr("session_id", *RECORD_ORDER, "record.*").withColumnRenamed("returns", "payout"),
+        **{name: f"try_cast({name} AS {AMOUNT})" for name in ("runner_odds", "stake", "payout", "profit")},
+        placed_time=read_time("placed_time"),
+        result_checked_time=read_time("result_checked_time"),
+    )
