@@ -14,25 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trapline.sources import schemas
-from trapline.sources.schemas import Table
-
-TABLES = {
-    table.name: table
-    for table in (
-        schemas.MARKET_CATALOGUE,
-        schemas.MARKET_BOOKS,
-        schemas.RACE_RECORDS,
-        schemas.PREDICTION_LOG,
-        schemas.BET_LOG_FILES,
-        schemas.RACES,
-        schemas.PREDICTIONS,
-        schemas.BETS,
-        schemas.SESSIONS,
-        schemas.TRACKS,
-        schemas.MODEL_TREES,
-    )
-}
+from trapline.sources.schemas import SOURCE_TABLES
+
+TABLES = {table.name: table for table in SOURCE_TABLES}
 
 
 def add_file(folder: str | Path, name: str, rows: Iterable[Mapping] | pa.Table) -> None:

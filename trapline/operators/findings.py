@@ -102,7 +102,7 @@ def segment_findings(segments: DataFrame, places: int) -> DataFrame:
     curve = segments.where(f"strategy IS NULL AND NOT {is_segment} AND threshold_pct > 0")
     sections = (
         _section("overview", whole.where(f"NOT {is_segment}"), [F.desc("bets"), F.asc("strategy")], places, thin),
-        _section("venues", venues, by_return, places, thin),
+        _section("venues", venues, [F.expr(f"bets < {BETS_TO_REPORT}"), *by_return], places, thin),
         _section("thresholds", curve, [F.asc("threshold_pct")], len(THRESHOLDS_PCT), thin),
         _section("search", counts, [], 1, "tally"),
         _section("exceptional", leaders.where(f"roi_pct >= {EXCEPTIONAL_ROI_PCT}"), by_return, places, thin),

@@ -61,6 +61,9 @@ THRESHOLDS_PCT = (5, 8, 10, 12, 15, 18, 20, 25, 30, 35, 40, 45, 50)
 # Stakes are this fraction of the Kelly stake, since an edge measured on past races is mostly overstated.
 KELLY_FRACTION = 0.25
 
+# An edge that does not justify this stake is not worth acting on.
+MIN_STAKE = 1
+
 
 def with_known_results(predictions: DataFrame, races: DataFrame) -> DataFrame:
     """Label the runners that are still unsettled although their race has a winner."""
@@ -112,14 +115,17 @@ def tested_strategies(
     periods = swept.groupBy(*STRATEGY, "threshold_pct").pivot("period", ["tuning", "test"])
     tried = periods.agg(*named(bets="max(bets)", roi_pct="max(roi_pct)")).fillna(0, ["test_bets"])
     best = earliest(tried.where(f"tuning_bets >= {min_bets}"), STRATEGY, ["-tuning_roi_pct", "threshold_pct"])
-    judged = derive(
-        best,
-        verdict=f"""CASE WHEN tuning_roi_pct <= 0 THEN 'UNPROFITABLE' WHEN test_bets < {min_bets} THEN 'UNTESTED'
-                         WHEN test_roi_pct <= 0 THEN 'FAILED_TEST' ELSE 'CONFIRMED' END""",
-    )
     longest_odds = " ".join(f"WHEN '{name}' THEN {band.max_odds}" for name, band in rule.bands.items())
     kelly_pct = f"least(tuning_roi_pct, test_roi_pct) / (CASE strategy {longest_odds} END - 1)"
     stake = f"{bankroll.start} * least({KELLY_FRACTION} * {kelly_pct}, {bankroll.max_stake_pct}) / 100"
+    judged = derive(
+        best,
+        verdict=f"""CASE WHEN tuning_roi_pct <= 0 THEN 'UNPROFITABLE'
+                         WHEN test_bets < {min_bets} THEN 'UNTESTED'
+                         WHEN test_roi_pct <= 0 THEN 'FAILED_TEST'
+                         WHEN {stake} < {MIN_STAKE} THEN 'MARGINAL'
+                         ELSE 'CONFIRMED' END""",
+    )
     return derive(judged, stake=f"CAST(IF(verdict = 'CONFIRMED', {stake}, 0) AS {AMOUNT})")
 
 
@@ -161,7 +167,7 @@ def retrain_and_reoptimize(
 
     scored = scorer.score(runners.where("period <> 'training'"), ["market_id"])
     scored = materialize(scored.drop(*set(WIN_FEATURES) - {"runner_odds", *SEGMENT}))
-    losses = materialize(held_out_losses(scored))
+    losses = materialize(held_out_losses(scored.where("period = 'test'")))
     loss = {row.score_name: row.log_loss for row in losses.collect()}
     improved = loss["new_calibrated"] is not None and loss["new_calibrated"] < loss["logged_calibrated"]
     log.info("log loss on the test days: %s; the new models are %s", loss, "published" if improved else "discarded")

@@ -58,7 +58,8 @@ def recommend(findings: Findings) -> Iterator[tuple[str, str]]:
             yield line["subject"], f"Re-evaluate: {line['bets']} bets have lost {-line['profit']}."
     curve = [line for line in findings["thresholds"] if line["bets"] >= BETS_TO_REPORT and line["roi_pct"] is not None]
     if curve and curve[-1]["roi_pct"] < curve[0]["roi_pct"]:
-        yield "thresholds", "Do not raise them: the bets that the model was surest of returned less than the rest."
+        best = max(curve, key=lambda line: line["roi_pct"])["threshold_pct"]
+        yield "thresholds", f"Go no higher than {best}%: the bets that the model was surest of returned less."
     if any(line["remark"].startswith("overconfident") for line in findings["calibration"]):
         yield "model", "Recalibrate: runners win less often than the model says."
     former = [line["remark"] for line in findings["former_leaders"]]

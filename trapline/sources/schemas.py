@@ -333,3 +333,18 @@ MODEL_TREES = Table(
         leaf_values="array<double>",
     ),
 )
+
+# Everything that a data folder may hold.
+SOURCE_TABLES = (
+    MARKET_CATALOGUE,
+    MARKET_BOOKS,
+    RACE_RECORDS,
+    PREDICTION_LOG,
+    BET_LOG_FILES,
+    RACES,
+    PREDICTIONS,
+    BETS,
+    SESSIONS,
+    TRACKS,
+    MODEL_TREES,
+)
