@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trapline.functions.expressions import Formula, column, named
+from trapline.functions.expressions import Formula, column
 
 UNKNOWN = "Unknown"
 DEFAULT_DISTANCE = 450
@@ -39,7 +39,7 @@ GRADE_WORDS = (
 
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 NOVEMBER_DATE = r"(?i)\b\d\d?(?:st|nd|rd|th)?\s+Nov\b"
-NUMBERED_NAME = r"(?s)\A(\d+)\.\s*(\S.*)\z"
+NAME_PREFIX = r"\A\d+\.\s*(?=\S)"
 
 
 def distance_metres(market_name: Formula) -> Column:
@@ -53,15 +53,24 @@ def distance_class(distance: str) -> Column:
     return F.expr(f"CASE {branches} WHEN {distance} IS NOT NULL THEN 'stay' END")
 
 
-def grade_in(text: str) -> Column:
-    """The grade that a text states, by the first pattern that matches it in any case; else null."""
-    words = [(f"(?<!{WORD_CHARACTER})(?:{word})(?!{WORD_CHARACTER})", grade) for word, grade in GRADE_WORDS]
+def _whole_word(pattern: str) -> str:
+    return f"(?<!{WORD_CHARACTER})(?:{pattern})(?!{WORD_CHARACTER})"
+
+
+def has_grade(text: str) -> str:
+    """The formula for whether any grade pattern matches a text; null matches none."""
+    anywhere, words = ("|".join(pattern for pattern, _ in grades) for grades in (GRADES_ANYWHERE, GRADE_WORDS))
+    return f"coalesce({text} RLIKE r'(?i){anywhere}|{_whole_word(words)}', false)"
+
+
+def grade_in(text: str) -> str:
+    """The formula for the grade that a text states, by the first pattern that matches it in any case."""
     branches = []
-    for pattern, grade in (*GRADES_ANYWHERE, *words):
+    for pattern, grade in (*GRADES_ANYWHERE, *((_whole_word(word), grade) for word, grade in GRADE_WORDS)):
         regex = f"r'(?i){pattern}'"
         captured = f" || regexp_extract({text}, {regex}, 1)" if grade.endswith("#") else ""
         branches.append(f"WHEN {text} RLIKE {regex} THEN '{grade.removesuffix('#')}'{captured}")
-    return F.expr(f"CASE {' '.join(branches)} END")
+    return f"CASE {' '.join(branches)} ELSE '{UNKNOWN}' END"
 
 
 def without_november_dates(text: str) -> str:
@@ -69,27 +78,27 @@ def without_november_dates(text: str) -> str:
     return f"regexp_replace({text}, r'{NOVEMBER_DATE}', '')"
 
 
-def listed_runner(runner: Column, pos: Column) -> Column:
-    """A catalogue runner as ``selection_id, pos, runner_name, trap, trap_source``.
+def listed_runners(runners: str) -> str:
+    """The formula for a listing's runners as ``selection_id, pos, runner_name, trap, trap_source``.
 
     The metadata decides the trap if it says anything at all. Otherwise a name such as
     '3. Fast Dog' does, and loses its number.
     """
-    name, empty = runner["runner_name"], F.lit("")
-    stated = F.coalesce(*(F.nullif(runner["metadata"][key], empty) for key in ("CLOTH_NUMBER", "STALL_DRAW")))
-    in_metadata = stated.isNotNull()
-    in_name = ~in_metadata & name.rlike(NUMBERED_NAME)
-    metadata_trap = F.regexp_extract(stated, r"\A\d+\z", 0).try_cast("int")
-    name_trap = F.nullifzero(F.regexp_extract(name, NUMBERED_NAME, 1).try_cast("int"))
-    return F.struct(
-        *named(
-            selection_id=runner["selection_id"],
-            pos=pos,
-            runner_name=F.when(in_name, F.regexp_extract(name, NUMBERED_NAME, 2)).otherwise(name),
-            trap=F.when(in_metadata, metadata_trap).otherwise(name_trap),
-            trap_source=F.when(in_metadata, "metadata").when(in_name, "name").otherwise("none"),
-        )
-    )
+    clues = f"""transform({runners}, runner -> struct(
+        runner.selection_id AS selection_id,
+        runner.runner_name AS name,
+        CASE WHEN runner.metadata['CLOTH_NUMBER'] <> '' THEN runner.metadata['CLOTH_NUMBER']
+             WHEN runner.metadata['STALL_DRAW'] <> '' THEN runner.metadata['STALL_DRAW'] END AS stated,
+        runner.runner_name RLIKE r'{NAME_PREFIX}' AS numbered))"""
+    return rf"""transform({clues}, (clue, pos) -> struct(
+        clue.selection_id AS selection_id,
+        pos AS pos,
+        IF(clue.stated IS NULL AND clue.numbered, regexp_replace(clue.name, r'{NAME_PREFIX}', ''), clue.name)
+            AS runner_name,
+        CASE WHEN clue.stated IS NOT NULL THEN try_cast(regexp_substr(clue.stated, r'\A\d+\z') AS INT)
+             WHEN clue.numbered THEN nullifzero(try_cast(substring_index(clue.name, '.', 1) AS INT)) END AS trap,
+        CASE WHEN clue.stated IS NOT NULL THEN 'metadata' WHEN clue.numbered THEN 'name' ELSE 'none' END
+            AS trap_source))"""
 
 
 def track_key(name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trapline.config import RESULT_DELAY_MINUTES
 from trapline.functions.expressions import derive, named
 from trapline.functions.times import minutes
-from trapline.operators.joins import salted_join
+from trapline.operators.joins import fits_broadcast, lookup_join, salted_join
 from trapline.operators.rows import earliest, latest
 
 SNAPSHOT_ORDER = ("snapshot_ts", "snapshot_id")
@@ -39,9 +39,22 @@ def ticks(priced_books: DataFrame) -> DataFrame:
 
 
 def books_as_of(books: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """For each ``market_id`` and ``cutoff``, the market's newest snapshot at or before the cut-off."""
-    paired = salted_join(books, cutoffs.select("market_id", "cutoff"), "market_id")
-    return latest(paired.where("snapshot_ts <= cutoff"), ["market_id", "cutoff"], SNAPSHOT_ORDER)
+    """For each ``market_id`` and ``cutoff``, the market's newest snapshot at or before the cut-off.
+
+    The cut-offs are counted first. If they are few enough to broadcast, snapshots are chosen by their ids
+    and times alone and only the chosen ones ever leave the scan. Otherwise the books are shuffled once,
+    with hot markets salted.
+    """
+    wanted = ["market_id", "cutoff"]
+    cutoffs = cutoffs.select(*wanted)
+
+    def newest(paired: DataFrame) -> DataFrame:
+        return latest(paired.where("snapshot_ts <= cutoff"), wanted, SNAPSHOT_ORDER)
+
+    if not fits_broadcast(cutoffs):
+        return newest(salted_join(books, cutoffs, "market_id"))
+    chosen = newest(books.select("market_id", *SNAPSHOT_ORDER).join(F.broadcast(cutoffs), "market_id"))
+    return books.join(F.broadcast(chosen.select("snapshot_id", "cutoff")), "snapshot_id").dropDuplicates(wanted)
 
 
 def result_snapshots(books: DataFrame) -> DataFrame:
@@ -55,7 +68,7 @@ def deciding_results(
 ) -> DataFrame:
     """Of a race's result snapshots, the first taken once its check was due. Later amendments are ignored."""
     due = races.select("market_id", (F.col("race_time") + minutes(delay_minutes)).alias("_due"))
-    in_time = salted_join(results, due, "market_id").where("snapshot_ts >= _due").drop("_due")
+    in_time = lookup_join(results, due, "market_id").where("snapshot_ts >= _due").drop("_due")
     return earliest(in_time, ["market_id"], SNAPSHOT_ORDER)
 
 

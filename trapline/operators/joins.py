@@ -12,12 +12,11 @@ ROWS_PER_TASK = 1_000_000
 # Only the largest keys are salted. Any other holds under a ten-thousandth of the rows, and is joined whole.
 MAX_HOT_KEYS = 10_000
 
-MAX_BROADCAST_ROWS = 100_000
+# The most rows of a few short columns that are sent to every executor: some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join (inner or left) many rows per key to a lookup that has few per key but is too large to broadcast.
 
     A pass over the key column finds the hot keys. Their rows are spread over as many lanes as they
@@ -26,7 +25,7 @@ def salted_join(
     """
     hot = F.broadcast(
         rows.groupBy(key)
-        .agg(F.expr(f"CAST(ceil(count(*) / {rows_per_task}) AS INT) AS _lanes"))
+        .agg(F.expr(f"CAST(ceil(count(*) / {ROWS_PER_TASK}) AS INT) AS _lanes"))
         .where("_lanes > 1")
         .orderBy(F.desc("_lanes"), key)
         .limit(MAX_HOT_KEYS)
@@ -36,10 +35,12 @@ def salted_join(
     return spread.drop("_lanes").join(repeated.drop("_lanes"), [key, "_salt"], how).drop("_salt")
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Join a lookup that should be small: broadcast if a count confirms it, else with salting."""
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+def fits_broadcast(rows: DataFrame) -> bool:
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a lookup that is cheap to count: broadcast if the count allows it, else with salting."""
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how)

@@ -79,13 +79,13 @@ def highest(rows: DataFrame, id_column: str) -> Column:
 def with_prediction_ids(runners: DataFrame, runner_order: Sequence[str], after: Column) -> DataFrame:
     """Give each runner a ``prediction_id`` above ``after`` that rises in runner order within its race.
 
-    Races are hashed into many interleaved series that count independently. The ids have gaps, but need
-    no global sort or second pass, and a retried task gives out the same ones.
+    Races are hashed into many interleaved ``id_series`` that count independently. The ids have gaps, but
+    need no global sort or second pass, and a retried task gives out the same ones.
     """
-    in_series = derive(runners, _series=f"pmod(xxhash64(market_id), {ID_SERIES})")
-    place = f"row_number() OVER (PARTITION BY _series ORDER BY market_id, {', '.join(runner_order)})"
-    numbered = derive(in_series, _number=f"CAST({place} AS BIGINT) * {ID_SERIES} + _series")
-    return derive(numbered, prediction_id=after + F.col("_number")).drop("_series", "_number")
+    in_series = derive(runners, id_series=f"pmod(xxhash64(market_id), {ID_SERIES})")
+    place = f"row_number() OVER (PARTITION BY id_series ORDER BY market_id, {', '.join(runner_order)})"
+    numbered = derive(in_series, _number=f"CAST({place} AS BIGINT) * {ID_SERIES} + id_series")
+    return derive(numbered, prediction_id=after + F.col("_number")).drop("_number")
 
 
 def sort_out_bets(logged: DataFrame, bets: DataFrame, races: DataFrame) -> DataFrame:

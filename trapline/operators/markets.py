@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from trapline.config import COUNTRIES, MARKET_TYPE, SPORT
 from trapline.functions.expressions import derive
-from trapline.functions.names import UNKNOWN, distance_metres, grade_in, listed_runner, without_november_dates
+from trapline.functions.names import (
+    UNKNOWN,
+    distance_metres,
+    grade_in,
+    has_grade,
+    listed_runners,
+    without_november_dates,
+)
 from trapline.functions.times import minutes, read_time
 from trapline.operators.rows import latest
 
@@ -69,18 +76,14 @@ def with_grade(listings: DataFrame, match_event_months: bool = True) -> DataFram
     '27th Nov' as Novice. ``match_event_months=False`` passes over such dates.
     """
     event_text = "event_name" if match_event_months else without_november_dates("event_name")
-    graded = derive(listings, _market_grade=grade_in("market_name"))
-    graded = derive(graded, _grade=F.coalesce("_market_grade", grade_in(event_text)))
-    return derive(
-        graded,
-        race_grade=f"coalesce(_grade, '{UNKNOWN}')",
-        grade_source="CASE WHEN _market_grade IS NOT NULL THEN 'market' WHEN _grade IS NULL THEN 'none' ELSE 'event' END",
-    ).drop("_market_grade", "_grade")
+    source = f"CASE WHEN {has_grade('market_name')} THEN 'market' WHEN {has_grade(event_text)} THEN 'event' ELSE 'none' END"
+    located = derive(derive(listings, grade_source=source), _text=f"IF(grade_source = 'market', market_name, {event_text})")
+    return derive(located, race_grade=grade_in("_text")).drop("_text")
 
 
 def with_traps(listings: DataFrame) -> DataFrame:
     """The listings with each runner's position, trap and cleaned name worked out."""
-    return derive(listings, runners=F.transform("runners", listed_runner))
+    return derive(listings, runners=listed_runners("runners"))
 
 
 def with_books(listings: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:

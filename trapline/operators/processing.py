@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from trapline.config import BettingRule
 from trapline.functions.expressions import derive
@@ -10,9 +10,11 @@ from trapline.functions.times import RACE_TIME_PARTS, write_time
 from trapline.models.scoring import Scorer, score_runners
 from trapline.operators.books import best_prices, books_as_of
 from trapline.operators.features import with_model_features, with_optimizer_features
+from trapline.operators.loading import with_prediction_ids
 from trapline.operators.markets import assemble_races, field_runners, with_books
 from trapline.operators.strategy import decide, top_runners
-from trapline.sources.schemas import FULL_PREDICTIONS, RACE_RECORDS, TIME
+from trapline.session import materialize
+from trapline.sources.schemas import PREDICTIONS, RACE_RECORDS, TIME
 
 # A market may be decided at several cut-offs; each gives a field of its own.
 FIELD = ["market_id", "cutoff"]
@@ -22,19 +24,26 @@ ASSEMBLED_RACES = RACE_RECORDS.with_columns(race_time=TIME, cutoff=TIME, num_run
 
 def races_at_cutoff(listings: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:
     """Assemble each listing with the book at its ``cutoff``; with ``how='left'`` also if there is none."""
-    markets = with_books(listings, books_as_of(best_prices(books), listings), how)
+    listings = materialize(listings)
+    markets = with_books(listings, best_prices(books_as_of(books, listings)), how)
     return assemble_races(markets).selectExpr(*ASSEMBLED_RACES.columns)
 
 
 def score_races(races: DataFrame, scorer: Scorer) -> DataFrame:
-    """Every runner of the races that have a price, with its features and probabilities."""
-    return score_runners(with_model_features(field_runners(races), FIELD), scorer, FIELD)
+    """Every runner of the races that have a price, with its probabilities but no longer its features."""
+    scored = score_runners(with_model_features(field_runners(races), FIELD), scorer, FIELD)
+    kept = [name for name in PREDICTIONS.columns if name in scored.columns]
+    return scored.selectExpr(*kept, "country_code", "runner_no", "cutoff", "cutoff AS prediction_time")
 
 
-def as_predictions(scored: DataFrame, rule: BettingRule) -> DataFrame:
-    """Scored runners with all that the predictions table holds of them before the race, still unrounded."""
-    full = derive(with_optimizer_features(scored, FIELD, "runner_no", rule), **RACE_TIME_PARTS, prediction_time="cutoff")
-    return full.selectExpr("cutoff", "runner_no", *(name for name in full.columns if name in FULL_PREDICTIONS.columns))
+def as_predictions(scored: DataFrame, rule: BettingRule, last_id: Column) -> DataFrame:
+    """Scored runners with an id and every feature that the predictions table holds.
+
+    The features are derived afresh in the shuffle that numbers the runners. That is much cheaper than
+    carrying some fifty more columns through all the steps since scoring.
+    """
+    numbered, field = with_prediction_ids(scored, ["runner_no"], last_id), ["id_series", *FIELD]
+    return derive(with_optimizer_features(with_model_features(numbered, field), field, "runner_no", rule), **RACE_TIME_PARTS)
 
 
 def picks(scored: DataFrame, *columns: str) -> DataFrame:

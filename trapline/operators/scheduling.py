@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trapline.config import Schedule
 from trapline.functions.expressions import derive, moment, named
 from trapline.functions.times import floor_time, minutes, seconds_between
-from trapline.operators.joins import salted_join
+from trapline.operators.joins import lookup_join
 from trapline.operators.markets import with_cutoff
 
 
@@ -44,7 +44,7 @@ def with_session_schedule(listings: DataFrame, sessions: DataFrame, default: Sch
     """Add the ``interval_minutes`` and ``target_minutes`` that each listing's session ran with."""
     settings = sessions.select("session_id", "scan_interval_minutes", "target_minutes_before_race")
     return derive(
-        salted_join(listings, settings, "session_id", "left"),
+        lookup_join(listings, settings, "session_id", "left"),
         interval_minutes=f"coalesce(scan_interval_minutes, {default.interval_minutes})",
         target_minutes=f"coalesce(target_minutes_before_race, {default.target_minutes})",
     )

@@ -15,7 +15,6 @@ from trapline.operators import processing
 from trapline.operators.documents import RACE_DOCUMENTS, build_documents
 from trapline.operators.loading import highest, race_changes, with_prediction_ids
 from trapline.operators.markets import RACE_COLUMNS, newest_listings, win_markets, with_cutoff
-from trapline.operators.rows import without_keys_of
 from trapline.operators.strategy import decide, dry_run_bets, top_runners
 from trapline.operators.validation import (
     BET_RULES,
@@ -73,7 +72,7 @@ def process_races_scheduled(
     books = read_table(spark, data_dir, BOOK_PRICES)
     races = processing.races_at_cutoff(with_cutoff(listings, schedule.target_minutes), books)
     races = materialize(races.where("num_runners > 0"))
-    scored = materialize(processing.as_predictions(processing.score_races(races, scorer), rule))
+    scored = materialize(processing.score_races(races, scorer))
 
     stored_races, stored_predictions, stored_bets = map(store.read, (RACES, PREDICTIONS, BETS))
     already_bet = stored_bets.selectExpr("market_id", "true AS already_bet").distinct()
@@ -81,17 +80,18 @@ def process_races_scheduled(
     decisions = materialize(derive(decisions, bet_inserted="stake IS NOT NULL AND already_bet IS NULL"))
 
     runners = with_violations(scored, PREDICTION_RULES)
-    new_runners = without_keys_of(accepted(runners), stored_predictions, PREDICTIONS.key)
+    already_stored = stored_predictions.selectExpr(*PREDICTIONS.key, "true AS already_stored")
+    marked = runners.join(already_stored, list(PREDICTIONS.key), "left")
+    predictions = processing.as_predictions(marked, rule, highest(stored_predictions, "prediction_id"))
     bets = dry_run_bets(decisions.where("bet_inserted"), placed_time="cutoff")
     all_bets = stored_bets.unionByName(BETS.conform(storable_bets(bets)))
-    last_id = highest(stored_predictions, "prediction_id")
     store.commit(
         upsert(RACES, race_changes(stored_races, storable_races(races))),
-        append(FULL_PREDICTIONS, with_prediction_ids(new_runners, ["runner_no"], last_id)),
+        append(FULL_PREDICTIONS, accepted(predictions).where("already_stored IS NULL")),
         append(FULL_BETS, storable_bets(bets)),
         upsert(RACE_DOCUMENTS, build_documents(races, all_bets, stored_races, rule)),
         store.insert_new(RACES.quarantine(), refused(with_violations(races, RACE_RULES))),
-        store.insert_new(FULL_PREDICTIONS.quarantine(), refused(runners)),
+        store.insert_new(PREDICTIONS.quarantine(), refused(runners)),
         store.insert_new(FULL_BETS.quarantine(), refused(with_violations(bets, BET_RULES))),
     )
     return decisions.selectExpr(
@@ -137,13 +137,11 @@ def process_races_ahead(
     listings = derive(listings, session_id=session_name("cutoff"))
     markets = materialize(processing.races_at_cutoff(listings, read_table(spark, data_dir, BOOK_PRICES), "left"))
     races = markets.where("snapshot_id IS NOT NULL")
-    scored = with_prediction_ids(processing.score_races(races, scorer), ["runner_no"], F.lit(0))
-    logged = [name for name in PREDICTIONS.columns if name in scored.columns]
-    scored = materialize(scored.selectExpr(*logged, "cutoff", "cutoff AS prediction_time", "runner_no"))
+    scored = materialize(processing.score_races(races, scorer))
     decisions = materialize(processing.decide_races(markets.drop("runners"), scored, rule))
 
-    bets = dry_run_bets(decisions, placed_time="cutoff")
-    store.commit(*log_changes(processing.as_race_log(races), processing.as_prediction_log(scored), bets))
+    entries = processing.as_prediction_log(with_prediction_ids(scored, ["runner_no"], F.lit(0)))
+    store.commit(*log_changes(processing.as_race_log(races), entries, dry_run_bets(decisions, placed_time="cutoff")))
     return decisions.selectExpr(
         "market_id",
         "cutoff AS run_time",

@@ -14,6 +14,7 @@ from trapline.functions.times import RACE_TIME_PARTS
 from trapline.operators import markets, scheduling
 from trapline.operators.books import SNAPSHOT_ORDER, best_prices, books_as_of
 from trapline.operators.markets import SELECTION_COLUMNS, flat_listings, newest_listings, win_markets, with_cutoff
+from trapline.session import materialize
 from trapline.sources.schemas import BOOK_PRICES, MARKET_CATALOGUE, RACES, SESSIONS
 from trapline.sources.store import read_table
 
@@ -89,7 +90,8 @@ def new_markets(spark: SparkSession, data_dir: str, *, target_minutes: int = 1)
 def race_headers(spark: SparkSession, data_dir: str, *, target_minutes: int = 1) -> DataFrame:
     """Turn each market's newest listing into a race header, with the status of its book at the cut-off."""
     header = ("market_name", "event_name", "venue", "country_code", "race_time")
-    listings = with_cutoff(newest_listings(read_table(spark, data_dir, MARKET_CATALOGUE), *header), target_minutes)
+    listings = newest_listings(read_table(spark, data_dir, MARKET_CATALOGUE), *header)
+    listings = materialize(with_cutoff(listings, target_minutes))
     statuses = read_table(spark, data_dir, BOOK_PRICES).select("market_id", *SNAPSHOT_ORDER, "status")
     headers = markets.with_header(markets.with_books(listings, books_as_of(statuses, listings), "left"))
     return derive(headers, **RACE_TIME_PARTS, distance_class=distance_class("distance")).selectExpr(
@@ -113,8 +115,8 @@ def runner_traps(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_runners(spark: SparkSession, data_dir: str, *, target_minutes: int = 1) -> DataFrame:
     """Join each market's listed runners to the book as it stood ``target_minutes`` before the start."""
     listings = newest_listings(read_table(spark, data_dir, MARKET_CATALOGUE), "race_time", "runners")
-    listings = with_cutoff(listings, target_minutes)
-    books = books_as_of(best_prices(read_table(spark, data_dir, BOOK_PRICES).drop("status")), listings)
+    listings = materialize(with_cutoff(listings, target_minutes))
+    books = best_prices(books_as_of(read_table(spark, data_dir, BOOK_PRICES).drop("status"), listings))
     fields = markets.with_field(markets.with_books(listings, books), "pos")
     runners = fields.selectExpr("market_id", *SNAPSHOT_ORDER, "inline_outer(runners)").where("pos IS NOT NULL")
     return runners.selectExpr(

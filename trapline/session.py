@@ -54,9 +54,14 @@ def new_shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared folder, where they survive the loss of an executor."""
-    shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once, into the shared folder, where they survive the loss of an executor.
+
+    Unlike a checkpoint, a Parquet table has a size that the optimizer knows, and is read in part.
+    """
+    spark = rows.sparkSession
+    path = new_shared_dir(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -9,9 +9,10 @@ that stops half-way leaves only unlisted folders behind. Nothing is ever overwri
 from __future__ import annotations
 
 import bisect
+import copy
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Literal
@@ -41,14 +42,18 @@ class Change:
     withdraws: bool = False
 
 
+def _kept(table: Table, rows: DataFrame) -> DataFrame:
+    return derive(table.conform(rows), _withdrawn="false")
+
+
 def append(table: Table, rows: DataFrame) -> Change:
     """Add rows whose keys are known to be new."""
-    return Change("append", table, table.conform(rows))
+    return Change("append", table, _kept(table, rows))
 
 
 def replace(table: Table, rows: DataFrame) -> Change:
     """Make the rows the table's whole content."""
-    return Change("replace", table, table.conform(rows))
+    return Change("replace", table, _kept(table, rows))
 
 
 def upsert(table: Table, rows: DataFrame, instead_of: DataFrame | None = None) -> Change:
@@ -56,16 +61,10 @@ def upsert(table: Table, rows: DataFrame, instead_of: DataFrame | None = None) -
 
     ``instead_of`` needs the key columns, and any others by which the table is later read in part.
     """
-    revised = derive(table.conform(rows), _withdrawn="false")
-    if instead_of is not None:
-        gone = without_keys_of(instead_of, rows, table.key)
-        revised = revised.unionByName(derive(table.conform(gone), _withdrawn="true"))
-    return Change("upsert", table, revised, withdraws=instead_of is not None)
-
-
-def _apply_revisions(table: Table, rows: DataFrame, revised: DataFrame) -> DataFrame:
-    current = revised.where("NOT _withdrawn").selectExpr(*table.columns)
-    return without_keys_of(rows, revised, table.key).unionByName(current)
+    if instead_of is None:
+        return Change("upsert", table, _kept(table, rows))
+    gone = derive(table.conform(without_keys_of(instead_of, rows, table.key)), _withdrawn="true")
+    return Change("upsert", table, _kept(table, rows).unionByName(gone), withdraws=True)
 
 
 class Store:
@@ -113,9 +112,11 @@ class Store:
             rows = self._read_parts(table, parts["rows"], scope)
             if not parts["revisions"]:
                 return rows
-            revisions = table.with_columns(_withdrawn="boolean", _version="int")
-            revised = latest(self._read_parts(revisions, parts["revisions"], scope), table.key, ["_version"])
-            return _apply_revisions(table, rows, revised)
+            marked = table.with_columns(_withdrawn="boolean", _version="int")
+            revisions = self._read_parts(marked, parts["revisions"], scope)
+            revised = latest(revisions, table.key, ["_version"])
+            current = revised.where("NOT _withdrawn").selectExpr(*table.columns)
+            return without_keys_of(rows, revisions, table.key).unionByName(current)
         if self.folder.has(f"{table.name}.parquet"):
             return scope(read_files(self.spark, table, f"{self.folder.path}/{table.name}.parquet"))
         if source and source.rstrip("/") != self.folder.path:
@@ -143,13 +144,20 @@ class Store:
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"a commit takes one change per table, not {names}")
-        written = concurrently(self.spark, self._write, changes)
-        state = {
-            "version": self.version + 1,
-            "source": self._state["source"],
-            "tables": {**self._state["tables"], **dict(zip(names, written))},
-            "batches": {**self._state["batches"], **dict([batch] if batch else [])},
-        }
+        state = copy.deepcopy(self._state)
+        state["version"] += 1
+        state["batches"].update([batch] if batch else [])
+        writes = []
+        for change in changes:
+            table = change.table
+            entry = state["tables"].get(table.name) if change.kind != "replace" else None
+            entry = state["tables"][table.name] = entry or {"rows": [], "revisions": [], "withdrawals": False}
+            for role, rows in list(self._new_parts(change, entry)):
+                part = f"{table.name}/{state['version']:010d}-{role}-{uuid.uuid4().hex[:12]}"
+                entry[role].append(part)
+                writes.append((rows, table, f"{self.folder.path}/{part}"))
+            entry.update(definition=asdict(table), withdrawals=entry["withdrawals"] or change.withdraws)
+        concurrently(self.spark, lambda write: write_files(*write), writes)
         self.folder.create_text(self._version_file(state["version"]), json.dumps(state, indent=1))
         self._state = state
 
@@ -173,27 +181,25 @@ class Store:
         rows = reduce(DataFrame.unionByName, (scope(read_files(self.spark, table, *g)) for g in groups))
         return rows.selectExpr(*table.columns) if table.by_session else rows
 
-    def _write(self, change: Change) -> dict:
-        """Write one change to a new folder and return the table's entry for the next version file."""
-        table, rows = change.table, change.rows
-        part = f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        parts = self._state["tables"].get(table.name)
-        if change.kind == "replace" or parts is None:
-            if change.kind == "append":
-                rows = self.read(table).unionByName(rows)
-            elif change.kind == "upsert":
-                rows = _apply_revisions(table, self.read(table), rows)
-            parts = {"rows": [part], "revisions": [], "withdrawals": False}
-        elif change.kind == "append" and not parts["withdrawals"]:
-            parts = {**parts, "rows": [*parts["rows"], part]}
+    def _new_parts(self, change: Change, entry: dict) -> Iterator[tuple[str, DataFrame]]:
+        """What to write for a change: plain ``rows`` of the table, or ``revisions`` that supersede some."""
+        is_first = not entry["rows"]
+        if is_first and change.kind != "replace" and (original := self._original(change.table)) is not None:
+            is_first = False
+            yield "rows", original
+        # After a withdrawal even a new row is a revision, since it may bring a withdrawn key back.
+        if is_first or (change.kind == "append" and not entry["withdrawals"]):
+            yield "rows", change.rows.where("NOT _withdrawn").drop("_withdrawn")
         else:
-            # After a withdrawal even a new row is a revision, since it may bring a withdrawn key back.
-            rows = rows if change.kind == "upsert" else derive(rows, _withdrawn="false")
-            rows = derive(rows, _version=str(self.version + 1))
-            withdrawals = parts["withdrawals"] or change.withdraws
-            parts = {**parts, "revisions": [*parts["revisions"], part], "withdrawals": withdrawals}
-        write_files(rows, table, f"{self.folder.path}/{part}")
-        return {**parts, "definition": asdict(table)}
+            yield "revisions", derive(change.rows, _version=str(self.version + 1))
+
+    def _original(self, table: Table) -> DataFrame | None:
+        """A table that this folder has yet to copy. Plain files keep their own columns, as nulls cost time too."""
+        for folder in filter(None, (self.folder.path, self._state["source"])):
+            store = Store(self.spark, folder)
+            if table.name not in store._state["tables"] and store.folder.has(f"{table.name}.parquet"):
+                return self.spark.read.parquet(f"{store.folder.path}/{table.name}.parquet", mergeSchema=True)
+        return self.find(table)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

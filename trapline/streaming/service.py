@@ -189,22 +189,22 @@ class Service:
         )
         races = materialize(races.selectExpr(*processing.ASSEMBLED_RACES.columns, *RESULT))
 
-        scored = processing.as_predictions(processing.score_races(races, self.scorer), self.rule)
-        ids = self.store.find(SERVICE_TOTALS) or self.store.read(PREDICTIONS)
-        scored = materialize(with_prediction_ids(scored, ["runner_no"], highest(ids, "prediction_id")))
+        scored = materialize(processing.score_races(races, self.scorer))
         decisions = materialize(DECISIONS.conform(pay_bets(processing.decide_races(races, scored, self.rule))))
-        labelled = label_predictions(with_results(scored, races.select("market_id", *RESULT)))
-        runners = with_violations(labelled, PREDICTION_RULES)
+        ids = self.store.find(SERVICE_TOTALS) or self.store.read(PREDICTIONS)
+        runners = with_violations(scored, PREDICTION_RULES)
+        labelled = label_predictions(with_results(runners, races.select("market_id", *RESULT)))
+        predictions = processing.as_predictions(labelled, self.rule, highest(ids, "prediction_id"))
 
         earlier = self.store.read(DECISIONS, touching(changed, "market_id"))
         earlier_runners = earlier.selectExpr("market_id", "explode(runners.selection_id) AS selection_id")
         bets, earlier_bets = (dry_run_bets(rows, placed_time="cutoff") for rows in (decisions, earlier))
-        given_ids = scored.select("prediction_id").union(ids.select("prediction_id"))
+        given_ids = predictions.select("prediction_id").union(ids.select("prediction_id"))
         return [
             upsert(DECISIONS, decisions, instead_of=earlier),
             upsert(RACES, storable_races(races), instead_of=earlier),
-            upsert(FULL_PREDICTIONS, accepted(runners), instead_of=earlier_runners),
-            upsert(FULL_PREDICTIONS.quarantine(), refused(runners)),
+            upsert(FULL_PREDICTIONS, accepted(predictions), instead_of=earlier_runners),
+            upsert(PREDICTIONS.quarantine(), refused(runners)),
             upsert(FULL_BETS, storable_bets(bets), instead_of=earlier_bets),
             replace(SERVICE_TOTALS, _revised_totals(totals.unionByName(given_ids, True), earlier, decisions)),
         ]
