@@ -78,7 +78,7 @@ def _leaves(nodes: Iterator[tuple[str, str, str]], path: tuple = ()) -> Iterator
             yield from _leaves(nodes, (*path, (int(place), float(border), went_right)))
 
 
-def _as_ensemble(model, questions: Sequence[Split], scale: float) -> Ensemble:
+def as_ensemble(model, questions: Sequence[Split], scale: float) -> Ensemble:
     """A fitted Spark model as symmetric trees: one for each of its leaves, which is zero everywhere else."""
     trees = []
     for tree, weight in zip(model.trees, model.treeWeights):
@@ -122,7 +122,7 @@ def fit_ensembles(
     def fit(size: Boosting) -> Ensemble:
         settings = dict(maxIter=size.trees, maxDepth=size.depth, stepSize=size.step, maxBins=MAX_BINS)
         model = estimator(**settings, minInstancesPerNode=size.min_leaf_rows, seed=0).fit(vectors)
-        return _as_ensemble(model, questions, scale)
+        return as_ensemble(model, questions, scale)
 
     try:
         return concurrently(runners.sparkSession, fit, sizes)

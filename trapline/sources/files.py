@@ -36,6 +36,9 @@ def read_files(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """Read files with the table's declared schema; nothing is inferred."""
     schema = f"{table.ddl}, {SESSION_FOLDER} string" if table.by_session else table.ddl
     reader = spark.read.format(table.file_format).schema(schema)
+    if table.file_format == "csv":
+        # A field with nothing in it is null anyway; under the default marker a quoted "" would be null too.
+        reader = reader.option("nullValue", "\0")
     return reader.options(**FORMAT_OPTIONS[table.file_format]).load(list(paths))
 
 
