@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 import math
 import uuid
 from collections.abc import Iterable, Mapping
@@ -41,6 +42,16 @@ def load(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{name}.parquet")
 
 
+def twin_of(job) -> str | None:
+    """The DuckDB SQL that states a job's result, if there is any."""
+    is_stream = job.__module__.startswith("trapline.streaming")
+    try:
+        module = importlib.import_module("trapline.streaming.streams_sql" if is_stream else f"{job.__module__}_sql")
+    except ModuleNotFoundError:
+        return None
+    return getattr(module, job.__name__.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -3,7 +3,8 @@ from pytest import approx
 
 from tests.rows import record
 from tests.support import data_folder, records
-from trapline.operators.features import MODEL_FEATURES, OPTIMIZER_FEATURES, with_model_features
+from trapline.operators.features import MODEL_FEATURES, OPTIMIZER_FEATURES, scorable_runners
+from trapline.operators.fields import Field
 from trapline.operators.markets import field_runners, recorded_races
 from trapline.sources.schemas import FULL_PREDICTIONS, RACE_RECORDS
 from trapline.sources.store import read_table
@@ -26,7 +27,7 @@ def fields(spark, tmp_path_factory) -> dict[str, list[dict]]:
     logged = [record(number, name, prices) for number, (name, prices) in enumerate(FIELDS.items())]
     data_dir = data_folder(tmp_path_factory.mktemp("fields"), race_records=logged * 2)
     runners = field_runners(recorded_races(read_table(spark, data_dir, RACE_RECORDS)))
-    found = records(with_model_features(runners, ["record_id"]), "runner_no")
+    found = records(scorable_runners(runners, Field(("record_id",))), "runner_no")
     return {name: [row for row in found if row["market_id"] == name] for name in FIELDS}
 
 

@@ -17,7 +17,7 @@ from trapline.plans.markets import new_markets, upcoming_markets
 from trapline.plans.settlement import settle_results
 from trapline.sources import store
 from trapline.sources.rules import BETTING_RULE, rule_rows
-from trapline.sources.schemas import FULL_BETS, FULL_PREDICTIONS, PREDICTIONS, RACES
+from trapline.sources.schemas import FULL_BETS, FULL_PREDICTIONS, PREDICTIONS, RACES, SESSIONS
 from trapline.sources.store import Store, read_table
 
 NINE_DOGS = tuple(range(1, 10))
@@ -117,6 +117,8 @@ def test_a_published_rule_a_target_and_a_session_are_honoured(spark, tables, out
     decided = process_races_scheduled(spark, data_dir, out, interval_minutes=10, target_minutes=3, session_id="mine")
     assert by_key(decided, "market_id", "stake") == {"new": 2.5}
     assert by_key(read_table(spark, out, FULL_BETS), "bet_id", "session_id", "placed_time")["DRY_new_2"] == ("mine", at(-3))
+    sessions = read_table(spark, out, SESSIONS)
+    assert by_key(sessions, "session_id", "started_at", "scan_interval_minutes") == {"mine": (at(-3), 10)}
 
 
 def test_races_are_logged_but_nothing_is_scored_if_a_feature_is_missing(spark, tables, out):

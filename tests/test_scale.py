@@ -6,15 +6,15 @@ from itertools import accumulate
 
 import pytest
 
-from tests.support import assert_same_rows, records, run_sql
+from tests.rows import bet
+from tests.support import assert_same_rows, records, run_sql, twin_of
 from trapline.functions.expressions import literal_table
-from trapline.operators import joins, risk
+from trapline.operators import fields, joins, risk
 from trapline.operators.running import running_total
 from trapline.operators.staking import replay_stakes
-from trapline.plans import betting, features, markets, markets_sql, risk_sql, search, settlement, settlement_sql, tracks, tracks_sql
-from trapline.sources.schemas import BETS
+from trapline.plans import betting, features, markets, performance, risk_sql, search, settlement, tracks
+from trapline.sources.schemas import BETS, PREDICTIONS
 from trapline.sources.store import read_table
-from tests.rows import bet
 
 
 def plan_of(rows, capsys) -> str:
@@ -36,17 +36,22 @@ def nothing_is_small(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "job, sql",
-    [
-        (markets.assemble_runners, markets_sql.ASSEMBLE_RUNNERS),
-        (markets.schedule_markets, markets_sql.SCHEDULE_MARKETS),
-        (settlement.settle_bets, settlement_sql.SETTLE_BETS),
-        (tracks.races_with_tracks, tracks_sql.RACES_WITH_TRACKS),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
+    "job", [markets.assemble_runners, markets.schedule_markets, settlement.settle_bets, tracks.races_with_tracks]
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, nothing_is_small, job):
+    assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, twin_of(job)))
+
+
+@pytest.mark.parametrize(
+    "job", [features.backfill_prediction_features, features.market_implied_baseline, performance.grid_search_data]
 )
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, nothing_is_small, job, sql):
-    assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, sql))
+def test_results_are_the_same_when_a_field_is_too_large_for_one_task(spark, odd_dir, monkeypatch, job):
+    predictions = read_table(spark, odd_dir, PREDICTIONS)
+    assert not fields.Field.checked(predictions).oversized
+    monkeypatch.setattr(fields, "MAX_WINDOW_ROWS", 7)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
+    assert fields.Field.checked(predictions).oversized
+    assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, twin_of(job)))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

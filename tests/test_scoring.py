@@ -71,9 +71,9 @@ def test_any_model_with_predict_proba_can_be_plugged_in(spark, tables):
 
 
 def test_spark_ml_pipelines_can_be_plugged_in(spark, tables):
-    history = literal_table(spark, [(2.0, 1), (2.0, 0), (20.0, 0)], dict(runner_odds="double", label="int"))
+    history = literal_table(spark, [(2.0, 1)] * 3 + [(2.0, 0), (20.0, 0)], dict(runner_odds="double", label="int"))
     stages = [VectorAssembler(inputCols=["runner_odds"], outputCol="features"), DecisionTreeClassifier()]
     model = Pipeline(stages=stages).fit(history)
     scorer = SparkMLScorer(model, model, ["runner_odds"])
     scored = predict_races(spark, tables(race_records=[record(1, prices=(2.0, 20.0))]), scorer=scorer)
-    assert by_key(scored, "selection_id", "base_prob", "calibrated_prob") == {1: (0.5, 0.5), 2: (0, 0)}
+    assert by_key(scored, "selection_id", "base_prob", "calibrated_prob") == {1: (0.75, 0.75), 2: (0, 0)}

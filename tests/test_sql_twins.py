@@ -1,23 +1,12 @@
 """Every job whose result can be stated in SQL returns what its SQL twin returns in DuckDB."""
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, twin_of
 from trapline.cli import jobs
 
-
-def twin_of(job) -> str | None:
-    is_stream = job.__module__.startswith("trapline.streaming")
-    try:
-        module = importlib.import_module("trapline.streaming.streams_sql" if is_stream else f"{job.__module__}_sql")
-    except ModuleNotFoundError:
-        return None
-    return getattr(module, job.__name__.upper(), None)
-
-
 TWINS = {name: (job, twin_of(job)) for name, job in jobs().items() if twin_of(job)}
 
 
@@ -47,4 +36,4 @@ def test_job_agrees_with_its_sql(results, request, folder, name):
 
 
 def test_no_twin_goes_missing_unnoticed():
-    assert len(TWINS) >= 79
+    assert len(TWINS) >= 81

@@ -15,7 +15,7 @@ import signal
 import types
 import typing
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -42,10 +42,10 @@ def jobs() -> dict[str, Job]:
 
 
 def _parameters(job: Job) -> list[tuple[inspect.Parameter, type]]:
-    """The job's parameters after the session, each with its type less any ``| None``."""
+    """The job's parameters after the session, with their types. Here, and only here, ``now`` is the clock's."""
     hints = typing.get_type_hints(job)
-    kinds = {n: typing.get_args(hint)[0] if isinstance(hint, types.UnionType) else hint for n, hint in hints.items()}
-    return [(parameter, kinds[parameter.name]) for parameter in list(inspect.signature(job).parameters.values())[1:]]
+    _, *parameters = inspect.signature(job).parameters.values()
+    return [(p.replace(default=datetime.now(UTC)) if p.name == "now" else p, hints[p.name]) for p in parameters]
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:

@@ -80,6 +80,22 @@ RULE_VARIANTS = {
     "conservative": STANDARD_RULE.with_thresholds(0.40, 0.25),
 }
 
+
+@dataclass(frozen=True)
+class Hunch:
+    """A strategy to try out: a SQL condition on the predictions, for any runner or only a race's top one."""
+
+    condition: str
+    min_probability: float
+    top_only: bool = False
+
+
+HUNCHES = {
+    "any D5 runner from 30%": Hunch("race_grade = 'D5'", 0.30),
+    "five-runner fields from 28%": Hunch("field_size = 5", 0.28),
+    "top Novice runner from 35%": Hunch("race_grade = 'Novice'", 0.35, top_only=True),
+}
+
 # The win rate that each strategy is expected to reach in live betting.
 EXPECTED_WIN_RATES = {"MIDRANGE": 0.35, "LONGSHOT": 0.25}
 

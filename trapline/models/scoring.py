@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trapline.functions.expressions import derive
 from trapline.models.trees import Ensemble, load_ensembles, tree_sums
 from trapline.operators.features import MODEL_FEATURES, with_market_probability
+from trapline.operators.fields import Field
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ class Scorer(Protocol):
 
     features: Sequence[str]
 
-    def score(self, runners: DataFrame, field: Sequence[str]) -> DataFrame: ...
+    def score(self, runners: DataFrame, field: Field) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class TreeScorer:
     def features(self) -> list[str]:
         return sorted({*self.base.features, *self.calibrator.features})
 
-    def score(self, runners: DataFrame, field: Sequence[str]) -> DataFrame:
+    def score(self, runners: DataFrame, field: Field | None = None) -> DataFrame:
         summed = derive(runners, _sums=tree_sums([self.base, self.calibrator]))
         return derive(summed, base_prob=sigmoid("_sums[0]"), calibrated_prob=sigmoid("_sums[1]")).drop("_sums")
 
@@ -64,7 +65,7 @@ class MarketScorer:
 
     features = ("runner_odds",)
 
-    def score(self, runners: DataFrame, field: Sequence[str]) -> DataFrame:
+    def score(self, runners: DataFrame, field: Field) -> DataFrame:
         implied = with_market_probability(runners, field)
         scored = derive(implied, base_prob="implied_prob", calibrated_prob="baseline_prob")
         return scored.drop("implied_prob", "book_sum", "baseline_prob")
@@ -78,7 +79,7 @@ class SparkMLScorer:
     calibrator: Transformer
     features: Sequence[str]
 
-    def score(self, runners: DataFrame, field: Sequence[str]) -> DataFrame:
+    def score(self, runners: DataFrame, field: Field) -> DataFrame:
         runners = runners.drop("base_prob", "calibrated_prob")
         for name, model in (("base_prob", self.base), ("calibrated_prob", self.calibrator)):
             win = vector_to_array(F.col("probability"))[1]
@@ -97,7 +98,7 @@ class PandasScorer:
     load_models: Callable[[], tuple[Any, Any]]
     features: Sequence[str]
 
-    def score(self, runners: DataFrame, field: Sequence[str]) -> DataFrame:
+    def score(self, runners: DataFrame, field: Field) -> DataFrame:
         load_models = self.load_models
 
         @F.pandas_udf("base double, calibrated double")
@@ -116,7 +117,7 @@ def missing_features(scorer: Scorer) -> list[str]:
     return sorted(set(scorer.features) - set(MODEL_FEATURES))
 
 
-def score_runners(featured: DataFrame, scorer: Scorer, field: Sequence[str]) -> DataFrame:
+def score_runners(featured: DataFrame, scorer: Scorer, field: Field) -> DataFrame:
     """Score runners that have the model features. If the scorer needs others, name them and score nobody."""
     if missing := missing_features(scorer):
         log.error("nothing is scored, because the models need features that are not made: %s", ", ".join(missing))

@@ -96,8 +96,8 @@ def fit_ensembles(
 ) -> list[Ensemble]:
     """Fit one model per size: a classifier's log-odds for a boolean label, else a regression.
 
-    The rows are laid out by their keys alone, so the same rows give the same models whatever else the
-    table holds and however it is partitioned.
+    Spark samples its candidate borders by position. The rows are therefore laid out by their own content,
+    so that the same races give the same models whatever their ids, their order and the rest of the table.
     """
     questions, count = _questions(runners, features)
     if not count:
@@ -111,9 +111,11 @@ def fit_ensembles(
     ]
     partitions = max(math.ceil(count / ROWS_PER_PARTITION), min(4, math.ceil(count / 10_000)))
     vectors = (
-        runners.repartition(partitions, "market_id", "selection_id")
-        .sortWithinPartitions("market_id", "selection_id")
-        .select(F.col(label).cast("double").alias("label"), array_to_vector(F.array(*values)).alias("features"))
+        runners.select("race_time", F.col(label).cast("double").alias("label"), F.array(*values).alias("values"))
+        .withColumn("place", F.xxhash64("race_time", "label", "values"))
+        .repartition(partitions, "place")
+        .sortWithinPartitions("place")
+        .select("label", array_to_vector(F.col("values")).alias("features"))
         .cache()
     )
     # Spark's classifier models half the log-odds.

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trapline.config import STANDARD_RULE, BettingRule
+from trapline.config import FLAT_STAKE, STANDARD_RULE, BettingRule, Hunch
 from trapline.functions.expressions import derive, named
 from trapline.functions.money import payout, percent, total
 from trapline.operators.search import flat_wagers, reaches, sweep
@@ -45,6 +45,24 @@ def bets_under(picks: DataFrame, rules: Mapping[str, BettingRule]) -> DataFrame:
     return picks.select("*", F.inline(F.array(*choices))).where("strategy IS NOT NULL")
 
 
+def bets_on_hunches(predictions: DataFrame, hunches: Mapping[str, Hunch]) -> DataFrame:
+    """The flat-stake bets that each hunch, named in ``strategy``, would place."""
+
+    def followed(top_only: bool) -> Column:
+        names = [
+            F.when(F.expr(f"({hunch.condition}) AND calibrated_prob >= {hunch.min_probability}"), name)
+            for name, hunch in hunches.items()
+            if hunch.top_only == top_only
+        ]
+        return F.array_compact(F.array(*names)).cast("array<string>")
+
+    likely = predictions.where(f"calibrated_prob >= {min(hunch.min_probability for hunch in hunches.values())}")
+    anyone = derive(likely, names=followed(top_only=False)).select("names", "won", "runner_odds")
+    picks = top_runners(derive(likely, names=followed(top_only=True)), "names", "won").select(anyone.columns)
+    priced = anyone.unionByName(picks).where("runner_odds IS NOT NULL")
+    return derive(priced, strategy="explode(names)", stake=str(FLAT_STAKE))
+
+
 def top_against_any(predictions: DataFrame, by: Sequence[str], thresholds: Sequence[int]) -> DataFrame:
     """Sweep the thresholds betting only each race's pick (``bet_mode`` TOP) and betting every runner (ANY)."""
     # Dropping runners below every threshold cannot promote another: all behind them go too.

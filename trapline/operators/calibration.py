@@ -24,8 +24,9 @@ def _held(probability: str) -> str:
 
 
 def log_loss(probability: str) -> str:
-    """The aggregate formula for the mean log loss of settled, scored runners."""
-    return f"-avg(ln(IF(won, {_held(probability)}, 1 - {_held(probability)})))"
+    """The aggregate formula for the mean log loss of those settled runners that have the probability."""
+    held = _held(probability)
+    return f"-avg(IF({probability} IS NULL, NULL, ln(IF(won, {held}, 1 - {held}))))"
 
 
 def _score_counts(runners: DataFrame, scores: Mapping[str, str]) -> DataFrame:

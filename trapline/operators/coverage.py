@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from trapline.functions.expressions import derive, named
 from trapline.functions.names import UNKNOWN
-from trapline.operators.joins import salted_join
+from trapline.operators.joins import lookup_join
+from trapline.session import materialize
 
 # A sketch keeps 2^14 hashes: it is exact up to that many values, with a standard error of 0.8% beyond.
 SKETCH_BITS = 14
@@ -59,20 +60,18 @@ def distinct_coverage(books: DataFrame) -> DataFrame:
 
 def price_quantiles(books: DataFrame, listings: DataFrame) -> DataFrame:
     """Estimated quantiles of the best back price per venue and time before the start."""
-    snapshots = books.selectExpr(
-        "snapshot_id",
-        "market_id",
-        "snapshot_ts",
-        "transform(runners.ex.available_to_back, ladder -> get(ladder, 0).price) AS prices",
-    ).distinct()
     starts = listings.where("race_time IS NOT NULL").selectExpr(
         "market_id", "race_time", f"coalesce(venue, '{UNKNOWN}') AS venue"
     )
-    prices = derive(
-        salted_join(snapshots, starts, "market_id").where("snapshot_ts <= race_time"),
-        lead_class="""CASE WHEN race_time - snapshot_ts <= INTERVAL 1 MINUTE THEN 'final'
-                           WHEN race_time - snapshot_ts <= INTERVAL 15 MINUTES THEN 'near' ELSE 'early' END""",
-    ).selectExpr("venue", "lead_class", "explode(prices) AS price")
+    before_start = lookup_join(books, materialize(starts), "market_id").where("snapshot_ts <= race_time")
+    snapshots = before_start.selectExpr(
+        "snapshot_id",
+        "venue",
+        """CASE WHEN race_time - snapshot_ts <= INTERVAL 1 MINUTE THEN 'final'
+                WHEN race_time - snapshot_ts <= INTERVAL 15 MINUTES THEN 'near' ELSE 'early' END AS lead_class""",
+        "transform(runners.ex.available_to_back, ladder -> get(ladder, 0).price) AS prices",
+    )
+    prices = snapshots.distinct().selectExpr("venue", "lead_class", "explode(prices) AS price")
     levels = ", ".join(map(str, QUANTILES.values()))
     return (
         prices.where("price IS NOT NULL")

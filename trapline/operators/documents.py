@@ -55,7 +55,9 @@ def build_documents(
     records: DataFrame, bets: DataFrame, races: DataFrame, rule: BettingRule = STANDARD_RULE
 ) -> DataFrame:
     """Join one record per session and market with that session's bets on it and with its result."""
-    placed = bets.groupBy(*RACE_DOCUMENTS.key).agg(
+    # A document lists all its bets, so exactly those have to meet in one row.
+    documented = bets.join(records, list(RACE_DOCUMENTS.key), "left_semi")
+    placed = documented.groupBy(*RACE_DOCUMENTS.key).agg(
         *named(bets_placed=f"sort_array(collect_list(struct({', '.join(BET)})))")
     )
     results = races.where("winner_selection_id IS NOT NULL").selectExpr(

@@ -1,20 +1,14 @@
-"""Model features, derived in the same way for live races, logged records and stored predictions.
-
-Features that compare a runner with its rivals are windows over its *field*: the runners of one race.
-A field is a small group by construction, because it arrives as one list in one listing and no dog runs
-twice in it. All windows share that one partitioning, so they cost a single shuffle.
-"""
+"""Model features, derived in the same way for live races, logged records and stored predictions."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from trapline.config import STANDARD_RULE, BettingRule
 from trapline.functions.expressions import derive
 from trapline.functions.names import DEFAULT_DISTANCE, UNKNOWN
 from trapline.functions.times import RACE_TIME_PARTS
+from trapline.operators.fields import Field
 from trapline.operators.strategy import predicted_profit
 
 # Prices that define the flags, and the number of competitive runners that makes a field competitive.
@@ -38,25 +32,25 @@ def _flag(condition: str) -> str:
     return f"coalesce({condition}, false)"
 
 
-def _over(field: Sequence[str], order: str) -> tuple[str, str]:
-    """Window clauses for a rank in the field and for its whole; they share one sort."""
-    ordered = f"PARTITION BY {', '.join(field)} ORDER BY {order}"
-    return f"OVER ({ordered})", f"OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-
-
-def _field_statistics(field: Sequence[str]) -> dict[str, str]:
-    in_order, whole = _over(field, "price NULLS LAST")
-    return {
-        "runners_in_field": f"CAST(count(*) {whole} AS INT)",
-        "favorite_bsp": f"min(price) {whole}",
-        "mean_bsp": f"avg(price) {whole}",
-        "bsp_std": f"stddev_samp(price) {whole}",
-        "odds_range": f"max(price) {whole} - min(price) {whole}",
-        "second_favorite_bsp": f"IF(count(*) {whole} = 1, price, nth_value(price, 2) {whole})",
-        "num_competitive": f"CAST(count_if(price <= {COMPETITIVE_ODDS}) {whole} AS INT)",
-        "runner_odds_rank": f"IF(price IS NULL, NULL, rank() {in_order})",
-    }
+_FIELD_TOTALS = {
+    "_runners": "count(*)",
+    "_priced": "count(price)",
+    "_competitive": f"count_if(price <= {COMPETITIVE_ODDS})",
+    "_longest": "max(price)",
+    # Joint favourites share rank 1 and leave rank 2 empty, so the second price repeats the first.
+    "_second": "max(IF(runner_odds_rank <= 2, price, NULL))",
+    "favorite_bsp": "min(price)",
+    "mean_bsp": "avg(price)",
+    "bsp_std": "stddev_samp(price)",
+}
 
+_FIELD_FORMULAS = {
+    "runners_in_field": "CAST(_runners AS INT)",
+    "num_competitive": "CAST(_competitive AS INT)",
+    "odds_range": "_longest - favorite_bsp",
+    "second_favorite_bsp": "IF(_priced > 1 OR _runners = 1, _second, NULL)",
+    "bsp_std": "IF(_priced > 1 AND _longest = favorite_bsp, 0, bsp_std)",
+}
 
 # The prices that a runner's own is compared with.
 _YARDSTICKS = {"favorite": "favorite_bsp", "mean": "mean_bsp", "second": "second_favorite_bsp"}
@@ -143,50 +137,49 @@ OPTIMIZER_FEATURES = (
 _IMPLIED_PROBABILITY = _ratio("1", "CAST(runner_odds AS DOUBLE)")
 
 
-def with_price_features(runners: DataFrame, field: Sequence[str]) -> DataFrame:
+def with_price_features(runners: DataFrame, field: Field) -> DataFrame:
     """Add the market and odds features. Unpriced runners count in the field but in no price statistic."""
-    priced = derive(runners, price="CAST(runner_odds AS DOUBLE)")
-    return derive(derive(priced, **_field_statistics(field)), **_PRICE_FORMULAS).drop("price")
+    ranked = field.with_ranks(derive(runners, price="CAST(runner_odds AS DOUBLE)"), runner_odds_rank="price")
+    described = derive(field.with_totals(ranked, _FIELD_TOTALS, order="price"), **_FIELD_FORMULAS)
+    return derive(described, **_PRICE_FORMULAS).drop("price", *(name for name in _FIELD_TOTALS if name[0] == "_"))
 
 
-def with_model_features(runners: DataFrame, field: Sequence[str]) -> DataFrame:
-    """Add all of ``MODEL_FEATURES``, with defaults for missing context.
+def with_features(runners: DataFrame, field: Field) -> DataFrame:
+    """Add all of ``MODEL_FEATURES``, with defaults for missing context."""
+    return derive(with_price_features(runners, field), field_size="runners_in_field", **_CONTEXT_FORMULAS)
 
-    A field without a single price cannot be scored and is left out.
-    """
-    priced = with_price_features(runners, field).where("favorite_bsp IS NOT NULL")
-    return derive(priced, field_size="runners_in_field", **_CONTEXT_FORMULAS)
+
+def scorable_runners(runners: DataFrame, field: Field) -> DataFrame:
+    """The runners with their features, less the fields without a single price."""
+    return with_features(runners, field).where("favorite_bsp IS NOT NULL")
 
 
 def with_optimizer_features(
-    scored: DataFrame, field: Sequence[str], runner_order: str, rule: BettingRule = STANDARD_RULE
+    scored: DataFrame, field: Field, runner_order: str, rule: BettingRule = STANDARD_RULE
 ) -> DataFrame:
     """Add ``OPTIMIZER_FEATURES``, which set the model's view of each runner against the market's."""
-    by_odds, _ = _over(field, "runner_odds NULLS LAST")
-    _, whole = _over(field, f"runner_odds NULLS LAST, trap NULLS LAST, {runner_order}")
-    by_probability, _ = _over(field, "calibrated_prob DESC NULLS LAST")
-    compared = derive(
-        scored,
-        favorite_prob=f"first(IF(runner_odds IS NULL, NULL, calibrated_prob)) {whole}",
-        prob_spread=f"max(calibrated_prob) {whole} - min(calibrated_prob) {whole}",
-        competitive_runners=f"CAST(count_if(runner_odds <= {COMPETITIVE_ODDS}) {whole} AS INT)",
-        _odds_rank=f"IF(runner_odds IS NULL, NULL, rank() {by_odds})",
-        rank_by_prob=f"IF(calibrated_prob IS NULL, NULL, rank() {by_probability})",
-    )
+    ranked = field.with_ranks(scored, rank_by_prob="-calibrated_prob", _odds_rank="runner_odds")
+    totals = {
+        "favorite_prob": f"min_by(calibrated_prob, IF(_odds_rank = 1, struct(trap IS NULL, trap, {runner_order}), NULL))",
+        "_likeliest": "max(calibrated_prob)",
+        "_least_likely": "min(calibrated_prob)",
+        "competitive_runners": f"count_if(runner_odds <= {COMPETITIVE_ODDS})",
+    }
     return derive(
-        compared,
-        prob_spread="CAST(prob_spread AS DECIMAL(10,6))",
+        field.with_totals(ranked, totals, order="runner_odds"),
+        prob_spread="CAST(_likeliest - _least_likely AS DECIMAL(10,6))",
         prob_odds_gap=f"calibrated_prob - {_IMPLIED_PROBABILITY}",
         rank_discrepancy="_odds_rank - rank_by_prob",
         predicted_profit=predicted_profit(rule),
         is_favorite=_flag("_odds_rank = 1"),
         is_longshot=_flag(f"runner_odds > {LONGSHOT_ODDS}"),
+        competitive_runners="CAST(competitive_runners AS INT)",
         is_competitive_field=f"competitive_runners >= {COMPETITIVE_FIELD}",
-    ).drop("_odds_rank")
+    ).drop("_odds_rank", "_likeliest", "_least_likely")
 
 
-def with_market_probability(runners: DataFrame, field: Sequence[str]) -> DataFrame:
+def with_market_probability(runners: DataFrame, field: Field) -> DataFrame:
     """Add ``implied_prob``, the field's ``book_sum`` and their ratio ``baseline_prob``, which sums to one."""
-    _, whole = _over(field, "implied_prob")
     implied = derive(runners, implied_prob=_IMPLIED_PROBABILITY)
-    return derive(derive(implied, book_sum=f"sum(implied_prob) {whole}"), baseline_prob="implied_prob / book_sum")
+    summed = field.with_totals(implied, {"book_sum": "sum(implied_prob)"}, order="implied_prob")
+    return derive(summed, baseline_prob="implied_prob / book_sum")

@@ -19,6 +19,7 @@ from trapline.functions.expressions import derive, named
 from trapline.functions.money import AMOUNT, TOTAL, percent, rounded_percent, to_cents, total
 from trapline.functions.times import RACE_TIME_PARTS, month_start
 from trapline.operators.features import with_price_features
+from trapline.operators.fields import Field
 from trapline.operators.rows import latest, ranked
 from trapline.operators.strategy import predicted_profit
 from trapline.sources.bet_logs import FILE_ORDER
@@ -46,7 +47,7 @@ def with_race_results(predictions: DataFrame, races: DataFrame) -> DataFrame:
 
 def search_table(predictions: DataFrame, bets: DataFrame, rule: BettingRule = STANDARD_RULE) -> DataFrame:
     """Every prediction with its time parts and price features, once for each bet on it or once without."""
-    featured = with_price_features(predictions, ["market_id"])
+    featured = with_price_features(predictions, Field.checked(predictions))
     wide = derive(featured, **RACE_TIME_PARTS, predicted_profit=predicted_profit(rule))
     return wide.join(bets.select(*RUNNER, "bet_id", "stake", "strategy", "profit"), RUNNER, "left")
 

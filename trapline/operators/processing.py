@@ -9,7 +9,8 @@ from trapline.functions.expressions import derive
 from trapline.functions.times import RACE_TIME_PARTS, write_time
 from trapline.models.scoring import Scorer, score_runners
 from trapline.operators.books import best_prices, books_as_of
-from trapline.operators.features import with_model_features, with_optimizer_features
+from trapline.operators.features import scorable_runners, with_features, with_optimizer_features
+from trapline.operators.fields import Field
 from trapline.operators.loading import with_prediction_ids
 from trapline.operators.markets import assemble_races, field_runners, with_books
 from trapline.operators.strategy import decide, top_runners
@@ -17,7 +18,7 @@ from trapline.session import materialize
 from trapline.sources.schemas import PREDICTIONS, RACE_RECORDS, TIME
 
 # A market may be decided at several cut-offs; each gives a field of its own.
-FIELD = ["market_id", "cutoff"]
+FIELD = Field(("market_id", "cutoff"))
 
 ASSEMBLED_RACES = RACE_RECORDS.with_columns(race_time=TIME, cutoff=TIME, num_runners="int", snapshot_id="bigint")
 
@@ -31,7 +32,7 @@ def races_at_cutoff(listings: DataFrame, books: DataFrame, how: str = "inner") -
 
 def score_races(races: DataFrame, scorer: Scorer) -> DataFrame:
     """Every runner of the races that have a price, with its probabilities but no longer its features."""
-    scored = score_runners(with_model_features(field_runners(races), FIELD), scorer, FIELD)
+    scored = score_runners(scorable_runners(field_runners(races), FIELD), scorer, FIELD)
     kept = [name for name in PREDICTIONS.columns if name in scored.columns]
     return scored.selectExpr(*kept, "country_code", "runner_no", "cutoff", "cutoff AS prediction_time")
 
@@ -42,17 +43,18 @@ def as_predictions(scored: DataFrame, rule: BettingRule, last_id: Column) -> Dat
     The features are derived afresh in the shuffle that numbers the runners. That is much cheaper than
     carrying some fifty more columns through all the steps since scoring.
     """
-    numbered, field = with_prediction_ids(scored, ["runner_no"], last_id), ["id_series", *FIELD]
-    return derive(with_optimizer_features(with_model_features(numbered, field), field, "runner_no", rule), **RACE_TIME_PARTS)
+    numbered, field = with_prediction_ids(scored, ["runner_no"], last_id), Field(("id_series", *FIELD.keys))
+    featured = with_optimizer_features(with_features(numbered, field), field, "runner_no", rule)
+    return derive(featured, **RACE_TIME_PARTS)
 
 
 def picks(scored: DataFrame, *columns: str) -> DataFrame:
-    return top_runners(scored, "selection_id", *columns, field=FIELD, runner_order="runner_no")
+    return top_runners(scored, "selection_id", *columns, field=FIELD.keys, runner_order="runner_no")
 
 
 def decide_races(races: DataFrame, scored: DataFrame, rule: BettingRule) -> DataFrame:
     """Add each race's pick and decision. A race that could not be scored is passed as ``NO_PRICE``."""
-    decisions = decide(races.join(picks(scored, "runner_name", "trap"), FIELD, "left"), rule)
+    decisions = decide(races.join(picks(scored, "runner_name", "trap"), list(FIELD.keys), "left"), rule)
     return derive(decisions, decision="IF(selection_id IS NULL, 'NO_PRICE', decision)")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import platform
 from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
@@ -9,6 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trapline import __version__
+from trapline.config import Schedule
 from trapline.functions.expressions import derive, moment, named
 from trapline.functions.money import TOTAL, rounded_percent, total
 from trapline.functions.times import floor_time, minutes, session_start
@@ -36,6 +39,19 @@ def sessions_named_in(tables: Iterable[DataFrame]) -> DataFrame:
     )
 
 
+def session_of_run(races: DataFrame, schedule: Schedule) -> DataFrame:
+    """The session row of a run that processed the races under the schedule."""
+    return derive(
+        races.groupBy("session_id").agg(*named(first_fetch="min(fetch_time)")),
+        started_at=F.coalesce(session_start("session_id"), "first_fetch"),
+        dry_run="true",
+        scan_interval_minutes=F.lit(schedule.interval_minutes),
+        target_minutes_before_race=F.lit(schedule.target_minutes),
+        system_version=F.lit(__version__),
+        python_version=F.lit(platform.python_version()),
+    )
+
+
 def with_statistics(sessions: DataFrame, races: DataFrame, predictions: DataFrame, bets: DataFrame) -> DataFrame:
     """Recompute each session's statistics. Stakes count from placing, but the return only once settled."""
     totals = (

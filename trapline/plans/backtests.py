@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapline.config import RULE_VARIANTS, STANDARD_RULE, THRESHOLDS_PCT, TOP_SHARE, BettingRule
+from trapline.config import HUNCHES, RULE_VARIANTS, STANDARD_RULE, THRESHOLDS_PCT, TOP_SHARE, BettingRule, Hunch
 from trapline.functions.expressions import derive, literal_table
 from trapline.models.scoring import Scorer, TreeScorer
 from trapline.operators import backtests, processing
@@ -29,6 +29,12 @@ def backtest_rule_variants(
     )
 
 
+def backtest_hunches(spark: SparkSession, data_dir: str, *, hunches: Mapping[str, Hunch] = HUNCHES) -> DataFrame:
+    """Backtest strategies of your own, such as any D5 runner from 30 percent, at a flat stake."""
+    bets = backtests.bets_on_hunches(read_table(spark, data_dir, PREDICTIONS), hunches)
+    return backtests.replay_totals(bets, literal_table(spark, [[name] for name in hunches], dict(strategy="string")))
+
+
 def backtest_any_runner(spark: SparkSession, data_dir: str, *, thresholds: Sequence[int] = THRESHOLDS_PCT) -> DataFrame:
     """Compare, per grade and threshold, betting only a race's top runner with betting any runner above it."""
     modes = backtests.top_against_any(read_table(spark, data_dir, PREDICTIONS), ["race_grade"], thresholds)

@@ -29,6 +29,17 @@ SELECT variant, strategy, {_REPLAY_OUTCOME}
 FROM variants LEFT JOIN {PICKS} ON stake = {BAND_STAKE} AND calibrated_prob >= needed GROUP BY 1, 2
 """
 
+BACKTEST_HUNCHES = f"""
+SELECT strategy, {_REPLAY_OUTCOME}
+FROM (SELECT unnest(['any D5 runner from 30%', 'five-runner fields from 28%', 'top Novice runner from 35%'])
+             AS strategy, unnest([1, 2, 3]) AS place, 10 AS stake)
+LEFT JOIN (SELECT *, prediction_id IN (SELECT prediction_id FROM {PICKS}) AS is_pick FROM predictions)
+ON runner_odds IS NOT NULL AND [race_grade = 'D5' AND calibrated_prob >= 0.30,
+                                field_size = 5 AND calibrated_prob >= 0.28,
+                                race_grade = 'Novice' AND calibrated_prob >= 0.35 AND is_pick][place]
+GROUP BY strategy
+"""
+
 BACKTEST_ANY_RUNNER = f"""
 SELECT bet_mode, race_grade, threshold_pct, bets, races, wins, profit, roi_pct FROM (
     SELECT bet_mode, race_grade, threshold_pct, count(DISTINCT market_id) AS races, {FLAT_OUTCOME}

@@ -15,6 +15,7 @@ from trapline.operators import processing
 from trapline.operators.documents import RACE_DOCUMENTS, build_documents
 from trapline.operators.loading import highest, race_changes, with_prediction_ids
 from trapline.operators.markets import RACE_COLUMNS, newest_listings, win_markets, with_cutoff
+from trapline.operators.sessions import session_of_run
 from trapline.operators.strategy import decide, dry_run_bets, top_runners
 from trapline.operators.validation import (
     BET_RULES,
@@ -33,6 +34,7 @@ from trapline.sources.schemas import (
     BOOK_PRICES,
     FULL_BETS,
     FULL_PREDICTIONS,
+    FULL_SESSIONS,
     MARKET_CATALOGUE,
     MODEL_TREES,
     PREDICTIONS,
@@ -58,8 +60,9 @@ def process_races_scheduled(
 
     Returns one row per market with a field: its pick, the decision, and whether a bet was new to the
     bets table. A market never gets a second bet, so the job can be rerun at will. Rows are logged under
-    ``session_id``, or else the session that listed the market. The rule and the models default to those
-    last published to the output folder, and else to the standard rule and the data folder's models.
+    the session that listed the market, or under ``session_id``, which then gets its row in the sessions table.
+    The rule and the models default to those last published to the output folder, and else to the standard
+    rule and the data folder's models.
     """
     schedule = Schedule(interval_minutes, target_minutes)
     store = Store(spark, output_dir, data_dir)
@@ -93,6 +96,7 @@ def process_races_scheduled(
         store.insert_new(RACES.quarantine(), refused(with_violations(races, RACE_RULES))),
         store.insert_new(PREDICTIONS.quarantine(), refused(runners)),
         store.insert_new(FULL_BETS.quarantine(), refused(with_violations(bets, BET_RULES))),
+        *([store.insert_new(FULL_SESSIONS, session_of_run(races, schedule))] if session_id else []),
     )
     return decisions.selectExpr(
         "market_id",

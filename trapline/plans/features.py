@@ -5,19 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trapline.config import STANDARD_RULE, BettingRule
+from trapline.functions.expressions import derive
+from trapline.functions.times import RACE_TIME_PARTS
 from trapline.models.scoring import BASE_MODEL, CALIBRATOR_MODEL, Scorer, TreeScorer, score_runners
 from trapline.operators import features
+from trapline.operators.fields import Field
 from trapline.operators.markets import field_runners, recorded_races
-from trapline.sources.schemas import MODEL_TREES, PREDICTIONS, RACE_RECORDS
-from trapline.sources.store import read_table
+from trapline.sources.schemas import FULL_PREDICTIONS, MODEL_TREES, PREDICTIONS, RACE_RECORDS
+from trapline.sources.store import Store, read_table, replace
 
-RECORD = ["record_id"]
+RECORD = Field(("record_id",))
+
+# The columns of the predictions table that follow from its logged ones.
+BACKFILLED = [
+    name
+    for name in dict.fromkeys([*RACE_TIME_PARTS, *features.MODEL_FEATURES, *features.OPTIMIZER_FEATURES])
+    if name not in PREDICTIONS.columns
+]
 
 
 def _featured_runners(spark: SparkSession, data_dir: str) -> DataFrame:
     # Dropping copies partitions the records by id, which the field windows then reuse.
     races = recorded_races(read_table(spark, data_dir, RACE_RECORDS))
-    return features.with_model_features(field_runners(races), RECORD)
+    return features.scorable_runners(field_runners(races), RECORD)
 
 
 def market_structure_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +77,29 @@ def predict_races(
 def optimizer_features(spark: SparkSession, data_dir: str, *, rule: BettingRule = STANDARD_RULE) -> DataFrame:
     """Compare the model's view of each stored runner with the market's, and predict its profit."""
     predictions = read_table(spark, data_dir, PREDICTIONS)
-    compared = features.with_optimizer_features(predictions, ["market_id"], "prediction_id", rule)
+    compared = features.with_optimizer_features(predictions, Field.checked(predictions), "prediction_id", rule)
     return compared.selectExpr(*PREDICTIONS.key, *features.OPTIMIZER_FEATURES)
 
 
 def market_implied_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each stored field's prices into win probabilities that sum to one: the score to beat."""
-    implied = features.with_market_probability(read_table(spark, data_dir, PREDICTIONS), ["market_id"])
+    predictions = read_table(spark, data_dir, PREDICTIONS)
+    implied = features.with_market_probability(predictions, Field.checked(predictions))
     return implied.select(*PREDICTIONS.key, "implied_prob", "book_sum", "baseline_prob")
+
+
+def backfill_prediction_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rule: BettingRule = STANDARD_RULE
+) -> DataFrame:
+    """Rewrite the predictions table with every feature column filled, so that plain SQL can search on them.
+
+    What was logged stays as it is, missing context included. Returns each runner's filled columns.
+    """
+    store = Store(spark, output_dir, data_dir)
+    predictions = store.require(FULL_PREDICTIONS)
+    field = Field.checked(predictions)
+    logged = derive(predictions, logged=f"struct({', '.join(PREDICTIONS.columns)})")
+    featured = features.with_optimizer_features(features.with_features(logged, field), field, "prediction_id", rule)
+    restored = featured.drop(*PREDICTIONS.columns).select("*", "logged.*")
+    store.commit(replace(FULL_PREDICTIONS, derive(restored, **RACE_TIME_PARTS)))
+    return store.read(FULL_PREDICTIONS).selectExpr(*PREDICTIONS.key, *BACKFILLED)

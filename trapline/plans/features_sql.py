@@ -2,9 +2,10 @@
 
 from trapline.operators.features import CONTEXT_FEATURES, MARKET_FEATURES, MODEL_FEATURES, ODDS_FEATURES
 from trapline.plans.common_sql import PREDICTED_PROFIT, RECORDS, read_time
+from trapline.plans.features import BACKFILLED
 
 
-def features_of(runners: str) -> str:
+def features_of(runners: str, min_prices: int = 1) -> str:
     """The model features of runners that have a ``race``, its context, a ``trap`` and an ``ltp``."""
     return f"""(
     WITH entered AS MATERIALIZED (SELECT * FROM {runners}),
@@ -13,7 +14,7 @@ def features_of(runners: str) -> str:
                max(ltp) - min(ltp) AS odds_range, stddev_samp(ltp) * sign(odds_range) AS bsp_std,
                list(ltp ORDER BY ltp NULLS LAST) AS prices,
                CAST(count(*) FILTER (ltp <= 4) AS INT) AS num_competitive
-        FROM entered GROUP BY race HAVING count(ltp) > 0)
+        FROM entered GROUP BY race HAVING count(ltp) >= {min_prices})
     SELECT * REPLACE (coalesce(race_grade, 'Unknown') AS race_grade, coalesce(distance, 450) AS distance),
         bsp_std AS odds_std, prices[least(field_size, 2)] AS second_favorite_bsp,
         IF(bsp_std > 0, mean_bsp / bsp_std, NULL) AS market_compression,
@@ -103,3 +104,14 @@ SELECT market_id, selection_id, IF(runner_odds > 0, 1 / runner_odds, NULL) AS im
        sum(implied_prob) OVER (PARTITION BY market_id) AS book_sum, implied_prob / book_sum AS baseline_prob
 FROM predictions
 """
+
+_STORED_RUNNERS = """(
+    SELECT market_id AS race, market_id, selection_id, venue, race_grade, distance, race_time, trap,
+           CAST(runner_odds AS DOUBLE) AS ltp, CAST(race_time AS DATE) AS race_date,
+           CAST(isodow(race_time) - 1 AS INT) AS race_day_of_week
+    FROM predictions)"""
+
+BACKFILL_PREDICTION_FEATURES = f"""
+SELECT market_id, selection_id, {", ".join(BACKFILLED)}
+FROM {features_of(_STORED_RUNNERS, min_prices=0)} JOIN ({OPTIMIZER_FEATURES}) USING (market_id, selection_id)
+"""

@@ -91,7 +91,7 @@ def retrain(runners: DataFrame) -> TreeScorer:
     """Fit both models on the training days, and fold a logistic correction on the tuning days into the second."""
     training = runners.where("period = 'training'")
     base, calibrator = fit_ensembles(training, "won", WIN_FEATURES, [BASE_BOOSTING, CALIBRATOR_BOOSTING])
-    tuning = TreeScorer(base, calibrator).score(runners.where("period = 'tuning'"), ["market_id"])
+    tuning = TreeScorer(base, calibrator).score(runners.where("period = 'tuning'"))
     for correction in fit_logistic(tuning, ["period"]).collect():
         calibrator = calibrator.rescaled(correction.intercept, correction.slope)
     return TreeScorer(base, calibrator)
@@ -165,7 +165,7 @@ def retrain_and_reoptimize(
     runners = with_periods(materialize(featured_predictions(labelled).where("won IS NOT NULL")))
     scorer = retrain(runners)
 
-    scored = scorer.score(runners.where("period <> 'training'"), ["market_id"])
+    scored = scorer.score(runners.where("period <> 'training'"))
     scored = materialize(scored.drop(*set(WIN_FEATURES) - {"runner_odds", *SEGMENT}))
     losses = materialize(held_out_losses(scored.where("period = 'test'")))
     loss = {row.score_name: row.log_loss for row in losses.collect()}

@@ -30,11 +30,12 @@ FROM predictions GROUP BY market_id
 """
 
 EXACT_DISTINCT_COVERAGE = """
-SELECT grain, CAST(CASE grain WHEN 'day' THEN snapshot_ts WHEN 'month' THEN date_trunc('month', snapshot_ts) END
-                   AS DATE) AS period_start,
-       count(*) AS landed_rows, count(DISTINCT market_id) AS markets,
-       len(list_distinct(flatten(list(list_transform(runners, lambda r: r.selection_id))))) AS dogs
-FROM (SELECT *, unnest(['day', 'month', 'all']) AS grain FROM market_books) GROUP BY 1, 2
+SELECT CASE WHEN on_day IS NOT NULL THEN 'day' WHEN in_month IS NOT NULL THEN 'month' ELSE 'all' END AS grain,
+       coalesce(on_day, in_month) AS period_start, count(*) AS landed_rows, count(DISTINCT market_id) AS markets,
+       coalesce(len(list_distinct(flatten(list(list_transform(runners, lambda r: r.selection_id))))), 0) AS dogs
+FROM (SELECT *, CAST(snapshot_ts AS DATE) AS on_day, CAST(date_trunc('month', on_day) AS DATE) AS in_month
+      FROM market_books)
+GROUP BY ROLLUP (in_month, on_day)
 """
 
 SORTED_PRICES_BY_LEAD = f"""

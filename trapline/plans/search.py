@@ -14,6 +14,7 @@ from trapline.functions.names import distance_class
 from trapline.functions.times import RACE_TIME_PARTS, month_start
 from trapline.operators import search
 from trapline.operators.features import with_price_features
+from trapline.operators.fields import Field
 from trapline.operators.search import SEGMENT, flat_wagers, placed_wagers, subsets, sweep
 from trapline.operators.strategy import top_runners
 from trapline.sources.schemas import BETS, PREDICTIONS, RACES
@@ -90,7 +91,8 @@ def context_grid_search(
     min_bets: int = BETS_TO_REPORT,
 ) -> DataFrame:
     """Search every two of the race, time, box and market variables, at each threshold, for profit."""
-    featured = with_price_features(read_table(spark, data_dir, PREDICTIONS), ["market_id"])
+    predictions = read_table(spark, data_dir, PREDICTIONS)
+    featured = with_price_features(predictions, Field.checked(predictions))
     wagers = derive(flat_wagers(featured), odds_rank="runner_odds_rank", **RACE_TIME_PARTS)
     cells = search.sweep_variable_pairs(wagers, variables, thresholds, min_bets)
     return cells.where("profit > 0").selectExpr("variable_a", "value_a", "variable_b", "value_b", *OUTCOME)

@@ -22,9 +22,10 @@ from trapline.operators.features import (
     MARKET_FEATURES,
     MODEL_FEATURES,
     OPTIMIZER_FEATURES,
-    with_model_features,
+    scorable_runners,
     with_optimizer_features,
 )
+from trapline.operators.fields import Field
 from trapline.session import concurrently, materialize
 from trapline.sources.schemas import MODEL_TREES, PREDICTIONS, Table
 from trapline.sources.store import Change, Store, read_table, replace
@@ -66,7 +67,7 @@ PROFIT_BOOSTING = Boosting(trees=6, depth=2, step=0.3, min_leaf_rows=200)
 
 def featured_predictions(predictions: DataFrame) -> DataFrame:
     """The priced runners with the features that scoring uses; their logged scores become ``logged_*``."""
-    featured = with_model_features(predictions, ["market_id"]).where("runner_odds IS NOT NULL")
+    featured = scorable_runners(predictions, Field.checked(predictions)).where("runner_odds IS NOT NULL")
     return featured.selectExpr(
         "prediction_id",
         *PREDICTIONS.key,
@@ -89,15 +90,18 @@ def model_changes(spark: SparkSession, scorer: TreeScorer) -> list[Change]:
 
 
 def held_out_losses(rescored: DataFrame) -> DataFrame:
-    """The log loss of the new and the logged scores, on the settled runners that have all four."""
+    """The log loss of the new and the logged scores, on the settled runners with a logged calibrated one.
+
+    Older logs lack the base probability, so its loss may cover fewer ``runners``.
+    """
     scores = {
         "new_base": "base_prob",
         "new_calibrated": "calibrated_prob",
         "logged_base": "logged_base_prob",
         "logged_calibrated": "logged_calibrated_prob",
     }
-    losses = ", ".join(f"'{name}', count(*), {log_loss(column)}" for name, column in scores.items())
-    return rescored.dropna(subset=["won", *scores.values()]).selectExpr(
+    losses = ", ".join(f"'{name}', count({column}), {log_loss(column)}" for name, column in scores.items())
+    return rescored.dropna(subset=["won", "logged_calibrated_prob"]).selectExpr(
         f"stack({len(scores)}, {losses}) AS ({', '.join(MODEL_EVALUATION.columns)})"
     )
 
@@ -122,7 +126,9 @@ def train_win_models(
     models = fit_ensembles(runners.where(is_early).where("won IS NOT NULL"), "won", WIN_FEATURES, [base, calibrator])
     store.commit(*model_changes(spark, TreeScorer(*models)))
 
-    rescored = score_runners(runners.where(~is_early), TreeScorer.load(store.read(MODEL_TREES)), ["market_id"])
+    saved = TreeScorer.load(store.read(MODEL_TREES))
+    rescored = score_runners(runners.where(~is_early), saved, Field(("market_id",)))
+    rescored = materialize(rescored.drop(*MODEL_FEATURES))
     store.commit(replace(MODEL_EVALUATION, held_out_losses(rescored)))
     for score in store.read(MODEL_EVALUATION).collect():
         log.info("held-out log loss of %s on %d runners: %s", *score)
@@ -176,8 +182,10 @@ def train_profit_model(
     its ``actual_profit``. The model and the return of selected and other runners are saved.
     """
     store = Store(spark, output_dir, data_dir)
-    featured = with_model_features(store.require(PREDICTIONS), ["market_id"])
-    candidates = bettable_runners(with_optimizer_features(featured, ["market_id"], "prediction_id", rule), rule)
+    predictions = store.require(PREDICTIONS)
+    field = Field.checked(predictions)
+    featured = with_optimizer_features(scorable_runners(predictions, field), field, "prediction_id", rule)
+    candidates = bettable_runners(featured, rule)
     shown = (*PREDICTIONS.key, "race_time", "stake", "won")
     candidates = materialize(
         candidates.selectExpr(*shown, f"CAST({EARNINGS} AS {AMOUNT}) AS actual_profit", *PROFIT_FEATURES)

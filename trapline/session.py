@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,11 +21,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Races shuffle to very few bytes but are costly to assemble, so small batches should still spread out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column expression is most of the time spent building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
+
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,9 +67,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_shared_dir(spark)
     rows.write.parquet(path)
+    _made_in_block.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, once a block is done, the tables that :func:`materialize` wrote during it.
+
+    An endless stream would otherwise fill the shared folder. Nothing that outlives the block may read them.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for path in made:
+            table = spark._jvm.org.apache.hadoop.fs.Path(path)
+            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import bisect
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
@@ -25,6 +26,8 @@ from trapline.session import concurrently, new_shared_dir
 from trapline.sources.files import Folder, read_files, write_files
 from trapline.sources.schemas import Table
 
+log = logging.getLogger(__name__)
+
 Scope = Callable[[DataFrame], DataFrame]
 
 
@@ -160,6 +163,7 @@ class Store:
         concurrently(self.spark, lambda write: write_files(*write), writes)
         self.folder.create_text(self._version_file(state["version"]), json.dumps(state, indent=1))
         self._state = state
+        log.info("published version %d of %s: %s", self.version, self.folder.path, ", ".join(names))
 
     def tables(self) -> list[Table]:
         """The tables that this folder holds, as they were defined when last written."""

@@ -15,8 +15,9 @@ from trapline.functions.expressions import derive
 from trapline.functions.times import floor_time, minutes
 from trapline.operators import books
 from trapline.operators.markets import LISTING_ORDER, flat_listings, newest_listings, win_markets, with_cutoff
-from trapline.operators.rows import earliest, without_keys_of
+from trapline.operators.rows import earliest, latest, without_keys_of
 from trapline.operators.scheduling import classify_under
+from trapline.session import materialize
 from trapline.sources.schemas import BOOK_PRICES, MARKET_CATALOGUE, TIME, Table
 from trapline.sources.store import Change, Store, append, read_table, upsert
 from trapline.streaming.runner import Pace, follow, read_stream, touching, within
@@ -94,12 +95,12 @@ def stream_cutoff_prices(
     catalogue = read_table(spark, data_dir, MARKET_CATALOGUE)
 
     def advance(batch: DataFrame) -> list[Change]:
-        held = store.read(CUTOFF_BOOKS, touching(batch, "market_id"))
-        listings = newest_listings(within(batch, "market_id")(catalogue), "race_time")
-        return [upsert(CUTOFF_BOOKS, books.books_as_of(batch.unionByName(held), with_cutoff(listings, target_minutes)))]
+        listings = with_cutoff(newest_listings(within(batch, "market_id")(catalogue), "race_time"), target_minutes)
+        arrived = materialize(CUTOFF_BOOKS.conform(books.best_prices(books.books_as_of(batch, listings))))
+        held = store.read(CUTOFF_BOOKS, touching(arrived, "market_id"))
+        return [upsert(CUTOFF_BOOKS, latest(arrived.unionByName(held), ["market_id"], books.SNAPSHOT_ORDER))]
 
-    snapshots = books.best_prices(read_stream(spark, data_dir, BOOK_PRICES, pace))
-    follow(CUTOFF_BOOKS.conform(snapshots), store, CUTOFF_BOOKS.name, advance, pace)
+    follow(read_stream(spark, data_dir, BOOK_PRICES, pace).drop("status"), store, CUTOFF_BOOKS.name, advance, pace)
     return books.ticks(store.read(CUTOFF_BOOKS)).selectExpr(
         "market_id", "selection_id", "snapshot_id", "snapshot_ts", "runner_status", "ltp"
     )

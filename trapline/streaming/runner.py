@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
@@ -9,6 +10,8 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trapline.session import working_tables
+from trapline.sources.files import Folder
 from trapline.sources.schemas import Table
 from trapline.sources.store import Change, Scope, Store
 
@@ -27,6 +30,8 @@ class Pace:
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
     """Follow the files of a table in a data folder, with its declared schema."""
+    if not Folder(spark, data_dir).has(f"{table.name}.parquet"):
+        raise FileNotFoundError(f"no {table.name}.parquet to follow in {data_dir}")
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", pace.max_files)
     # A plain path has to be a folder; as a pattern, it may be a single file too.
     return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
@@ -54,17 +59,22 @@ def follow(
     """Commit the changes that ``advance`` derives from each micro-batch, until the stream ends or is stopped.
 
     A commit records its batch number, so a batch that Spark replays after a stop is not applied twice.
-    The stream's checkpoint lies in the output folder and belongs with its tables.
+    The stream's checkpoint lies in the output folder and belongs with its tables. On shutdown, the batch
+    under way is finished first.
     """
+    in_batch, stopping = threading.Lock(), threading.Event()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store.refresh()
-        if batch_id > store.last_batch(name):
-            store.commit(*advance(batch), batch=(name, batch_id))
-            committed()
-        else:
-            # Stateful operators save their state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
+        with in_batch, working_tables(store.spark):
+            if stopping.is_set():
+                raise InterruptedError("the stream is stopping; the next run takes this batch")
+            store.refresh()
+            if batch_id > store.last_batch(name):
+                store.commit(*advance(batch), batch=(name, batch_id))
+                committed()
+            else:
+                # Stateful operators save their state only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     query = (
@@ -77,6 +87,8 @@ def follow(
     try:
         query.awaitTermination()
     finally:
+        with in_batch:
+            stopping.set()
         query.stop()
 
 

@@ -126,6 +126,7 @@ class Service:
     wait_for_cutoff: bool
 
     def advance(self, batch: DataFrame) -> list[Change]:
+        batch = materialize(batch)
         listings, snapshots = from_side(batch, "listing"), from_side(batch, "snapshot")
         totals = self.store.read(SERVICE_TOTALS)
         times = batch.selectExpr("coalesce(snapshot.snapshot_ts, listing.scan_ts) AS feed_time")
