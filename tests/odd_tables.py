@@ -35,7 +35,9 @@ STARTS = [
     datetime(2025, 11, 2, 1, 30),
     datetime(2025, 11, 30, 23, 15),
 ]
-BAD_TIMES = ["", "TBC", "2025-11-31T10:00:00Z", "2025-11-02 01:30:00", "2025-11-02T01:30:00+01:00", "2025-11-02T24:00:00"]
+BAD_TIMES = [
+    "", "TBC", "2025-11-31T10:00:00Z", "2025-11-02 01:30:00", "2025-11-02T01:30:00+01:00", "2025-11-02T24:00:00"
+]
 SCAN_SECONDS = [-4000, -961, -960, -900, -600, -600, -300, -60, -59.5, 0, 30]
 BOOK_SECONDS = [-9000, -900, -181, -120, -61, -60, -60, -59.999999, 0, 2699.999999, 2700, 2700, 4000]
 
@@ -91,7 +93,9 @@ class _Maker(random.Random):
 
     def snapshot(self, market: str, start: datetime) -> dict:
         def ladder():
-            offers = [{"price": self.maybe([*PRICES, 10.125]), "volume": 1.0} for _ in range(self.choice([0, 1, 2, 2, 2]))]
+            offers = [
+                {"price": self.maybe([*PRICES, 10.125]), "volume": 1.0} for _ in range(self.choice([0, 1, 2, 2, 2]))
+            ]
             return self.maybe([{"available_to_back": self.maybe([offers], 0.03)}], 0.03)
 
         statuses = ["ACTIVE", "ACTIVE", "REMOVED", "LOSER", "WINNER", "winner"]
@@ -163,7 +167,9 @@ class _Maker(random.Random):
         }
 
     def predictions(self, market: str, start: datetime) -> list[dict]:
-        prices, probabilities = (self.choice([values] * 8 + [[None], values[5:6]]) for values in (PRICES, PROBABILITIES))
+        prices, probabilities = (
+            self.choice([values] * 8 + [[None], values[5:6]]) for values in (PRICES, PROBABILITIES)
+        )
         return [
             {
                 "prediction_id": next(self.ids),
@@ -245,7 +251,13 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     raced = make.some_markets(80)
     bets = [make.bet(*market) for market in make.choices(raced[:50], k=500)]
     sessions = [
-        dict(session_id=name, started_at=STARTS[0], ended_at=ended, scan_interval_minutes=every, target_minutes_before_race=target)
+        dict(
+            session_id=name,
+            started_at=STARTS[0],
+            ended_at=ended,
+            scan_interval_minutes=every,
+            target_minutes_before_race=target,
+        )
         for name, ended, every, target in [
             (SESSIONS[0], None, None, None),
             ("20251102_013000", STARTS[1], 5, 3),
@@ -260,7 +272,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     ]
     return dict(
         market_catalogue=make.with_copies([make.listing(*market) for market in make.some_markets(100) * 3]),
-        market_books=make.with_copies([make.snapshot(*market) for market in make.some_markets(110) * 6 + raced[:1] * 300]),
+        market_books=make.with_copies(
+            [make.snapshot(*market) for market in make.some_markets(110) * 6 + raced[:1] * 300]
+        ),
         race_records=make.with_copies([make.record(*market) for market in make.some_markets(60) * 3]),
         prediction_log=make.with_copies([make.entry(*market) for market in make.some_markets(40) * 8]),
         bet_log_files=[make.log_file(bets) for _ in range(40)],

@@ -47,7 +47,8 @@ def snapshot(snapshot_id, market_id="1.10", taken=-2, prices=(2.5, 7.5, 15.0), w
         for dog, price in enumerate(prices, start=1)
     ]
     status = "CLOSED" if winners else "OPEN"
-    return dict(snapshot_id=snapshot_id, market_id=market_id, snapshot_ts=at(taken), status=status, runners=runners) | other
+    book = dict(snapshot_id=snapshot_id, market_id=market_id, snapshot_ts=at(taken), status=status, runners=runners)
+    return book | other
 
 
 def record(record_id, market_id="1.10", prices=(2.5, 7.5, 15.0), fetched=-1, **other):

@@ -12,15 +12,20 @@ from trapline.streaming.runner import Pace
 
 
 def test_options_are_the_parameters_of_the_job():
-    job, values, _ = cli.parse(["process_races_scheduled", "in", "--output-dir", "out", "--target-minutes", "3", "--countries", "GB", "IE"])
+    job, values, _ = cli.parse(
+        ["process_races_scheduled", "in", "--output-dir", "out", "--target-minutes", "3", "--countries", "GB", "IE"]
+    )
     assert job.__name__ == "process_races_scheduled"
-    assert [values[name] for name in ("data_dir", "output_dir", "target_minutes", "countries")] == ["in", "out", 3, ["GB", "IE"]]
+    assert [values[name] for name in ("data_dir", "output_dir", "target_minutes", "countries")] == [
+        "in", "out", 3, ["GB", "IE"]
+    ]
     assert cli.parse(["due_results", "in", "--now", "2025-11-27T20:00"])[1]["now"] == datetime(2025, 11, 27, 20)
     assert cli.parse(["race_grades", "in", "--no-match-event-months"])[1]["match_event_months"] is False
 
 
 def test_settings_objects_have_one_option_per_field():
-    assert cli.parse(["betting_opportunities", "in", "--rule-midrange-stake", "2"])[1]["rule"].midrange == Band(5, 10, 0.35, 2)
+    rule = cli.parse(["betting_opportunities", "in", "--rule-midrange-stake", "2"])[1]["rule"]
+    assert rule.midrange == Band(5, 10, 0.35, 2)
     assert cli.parse(["stream_price_bars", "in", "--pace-every-seconds", "60"])[1]["pace"] == Pace(every_seconds=60)
 
 
@@ -37,7 +42,8 @@ def test_a_refusal_is_a_message_and_not_a_traceback():
 
 def test_tables_and_analysis_views_can_be_queried_by_name(spark, tables):
     data_dir = tables(predictions=[prediction(1, won=True)], bets=[bet("a", won=True)])
-    query = """SELECT venue, profit, (SELECT count(*) FROM races) AS races, (SELECT sum(wins) FROM betting_performance) AS wins
+    query = """SELECT venue, profit, (SELECT count(*) FROM races) AS races,
+                      (SELECT sum(wins) FROM betting_performance) AS wins
                FROM grid_search_data JOIN predictions_with_results USING (market_id)"""
     assert by_key(sql(spark, data_dir, query=query), "venue", "profit", "races", "wins") == {"Testford": (65, 0, 1)}
 

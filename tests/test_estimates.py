@@ -54,8 +54,12 @@ def test_quantiles_are_prices_of_nearly_the_right_rank(spark, request, folder):
 def test_intervals_agree_with_resampling_each_segment_on_its_own(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     bets = [b for b in load(data_dir, "bets").to_pylist() if None not in (b["won"], b["profit"]) and b["stake"] > 0]
-    segments = {(by, b[by]): [o for o in bets if o[by] == b[by]] for by in ("strategy", "venue", "race_grade") for b in bets}
-    intervals = {(row["segment_by"], row["segment_value"]): row for row in records(roi_bootstrap_intervals(spark, data_dir))}
+    segments = {
+        (by, b[by]): [o for o in bets if o[by] == b[by]] for by in ("strategy", "venue", "race_grade") for b in bets
+    }
+    intervals = {
+        (row["segment_by"], row["segment_value"]): row for row in records(roi_bootstrap_intervals(spark, data_dir))
+    }
     assert intervals.keys() == {segment for segment, members in segments.items() if len(members) >= 20}
     for segment, found in intervals.items():
         stake, profit, won = np.array([[b["stake"], b["profit"], b["won"]] for b in segments[segment]], float).T

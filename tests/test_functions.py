@@ -29,7 +29,9 @@ def test_time_text_is_read_only_in_its_stated_forms(spark):
 def test_times_survive_being_written_as_text_and_as_session_names(spark):
     times = [datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 30, 5, 250)]
     assert list(evaluate(spark, read_time(write_time("x")), "timestamp_ntz", times).values()) == times
-    assert list(evaluate(spark, session_name("x"), "timestamp_ntz", times).values()) == ["20250309_023000", "20251102_013005"]
+    assert list(evaluate(spark, session_name("x"), "timestamp_ntz", times).values()) == [
+        "20250309_023000", "20251102_013005"
+    ]
     starts = {"20250309_023000": times[0], "20250230_000000": None, "2025-03-09T02:30:00": None, "run": None}
     assert evaluate(spark, session_start("x"), "string", starts) == starts
 
@@ -86,7 +88,9 @@ def test_grades_and_distances(spark):
 def test_november_need_not_be_read_as_novice(spark):
     events = [("R1", "Testford 27th Nov"), ("R2", "Nov Stakes 3rd Nov")]
     graded = with_grade(literal_table(spark, events, dict(market_name="string", event_name="string")), False)
-    assert by_key(graded, "market_name", "race_grade", "grade_source") == {"R1": ("Unknown", "none"), "R2": ("Novice", "event")}
+    assert by_key(graded, "market_name", "race_grade", "grade_source") == {
+        "R1": ("Unknown", "none"), "R2": ("Novice", "event")
+    }
 
 
 def test_distance_classes(spark):

@@ -1,15 +1,21 @@
 import json
 
-from tests.rows import at, listing, snapshot
+from tests.rows import SESSION, at, listing, snapshot
 from tests.support import assert_same_rows, by_key, records
-from trapline.plans.ingest import PRICE_TICKS, ingest_books, ingest_catalogue
+from trapline.plans.ingest import PRICE_TICKS, import_saved_logs, ingest_books, ingest_catalogue
+from trapline.plans.logs import bet_log_analysis
 from trapline.plans.markets import assemble_runners
 from trapline.sources.landing import bad_lines_table
-from trapline.sources.schemas import MARKET_BOOKS, MARKET_CATALOGUE
+from trapline.sources.schemas import MARKET_BOOKS, MARKET_CATALOGUE, PREDICTION_LOG, RACE_RECORDS
 from trapline.sources.store import read_table
 
 # These lines are damaged on purpose.
-BAD_LINES = {'{"market_id": "1.1", "runners": [{': "NOT_PARSED", "not json": "NOT_PARSED", '{"runners": 7}': "NOT_PARSED", "{}": "NO_KEY"}
+BAD_LINES = {
+    '{"market_id": "1.1", "runners": [{': "NOT_PARSED",
+    "not json": "NOT_PARSED",
+    '{"runners": 7}': "NOT_PARSED",
+    "{}": "NO_KEY",
+}
 
 
 def land(folder, rows) -> str:
@@ -52,5 +58,36 @@ def test_landed_feeds_become_tables_that_the_other_jobs_can_use(spark, tmp_path,
         2: (2, 2, at(5), 8.0),
         3: (1, 1, at(-2), 15.0),
     }
-    assert {(tick["status"], tick["runner_status"]) for tick in records(read_table(spark, out, PRICE_TICKS))} == {("OPEN", "ACTIVE")}
+    assert {(tick["status"], tick["runner_status"]) for tick in records(read_table(spark, out, PRICE_TICKS))} == {
+        ("OPEN", "ACTIVE")
+    }
     assert by_key(assemble_runners(spark, out), "trap", "ltp") == {1: 2.5, 2: 7.5, 3: 15.0}
+
+
+def test_saved_logs_are_imported_once_however_often_they_repeat(spark, tmp_path, out):
+    runners = [
+        {"selection_id": 1, "trap": 3, "ltp": 3.5}, {"selection_id": 2, "trap": None, "ltp": None}, {"selection_id": 3}
+    ]
+    raced = {"market_id": "1.10", "session_id": SESSION, "fetch_time": at(-1).isoformat(), "runners": runners}
+    scored = {"market_id": "1.10", "prediction_time": at(-1).isoformat(), "trap": 3.0, "odds": float("nan")}
+    saved = {
+        "all_races_20251127_193000.json": [raced],
+        "all_races_20251127_203000.json": [raced | {"winner_selection_id": 1}],
+        "predictions_20251127_193000.json": [scored | {"selection_id": 9}, scored | {"selection_id": 4}],
+        f"session_{SESSION}/bets_placed_20251127_193000.json": [{"stake": 10}],
+        f"session_{SESSION}/bets_placed_20251127_203000.json": [{"stake": 10, "won": True, "profit": 65}],
+        "predictions_20251127_203000.json": "not an array",
+    }
+    logs_dir = tmp_path / "logs"
+    (logs_dir / f"session_{SESSION}").mkdir(parents=True)
+    for name, content in saved.items():
+        (logs_dir / name).write_text(json.dumps(content, indent=2))
+    for _ in range(2):
+        files = import_saved_logs(spark, str(logs_dir), out)
+
+    assert [row["records"] for row in records(files, "file_path")] == [1, 1, 2, None, 1, 1]
+    [race] = records(read_table(spark, out, RACE_RECORDS))
+    assert [(runner["trap"], runner["ltp"]) for runner in race["runners"]] == [(3, 3.5), (None, None), (0, 10.0)]
+    entries = by_key(read_table(spark, out, PREDICTION_LOG), "entry_id", "selection_id", "session_id", "trap", "odds")
+    assert entries == {1: (9, "imported", 3, None), 2: (4, "imported", 3, None)}
+    assert by_key(bet_log_analysis(spark, out), "session_id", "wins", "roi_pct") == {SESSION: (1, 650)}

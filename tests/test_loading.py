@@ -38,7 +38,9 @@ def test_merging_keeps_results_and_quarantines_records_as_they_were_logged(spark
     ]
     stored = race("known", status="OPEN", winner_selection_id=2, winner_name="Dog 2")
     loading.upsert_races(spark, tables(race_records=logged, races=[stored]), out)
-    assert by_key(read_table(spark, out, RACES), "market_id", "venue", "distance", "status", "winner_name", "fetch_time") == {
+    assert by_key(
+        read_table(spark, out, RACES), "market_id", "venue", "distance", "status", "winner_name", "fetch_time"
+    ) == {
         "known": ("Testford", None, None, "Dog 2", at(-1)),
         "new": ("Testford", 277, "CLOSED", None, at(-2)),
     }
@@ -54,7 +56,9 @@ def test_every_entry_is_either_valid_or_quarantined_whole(spark, odd_dir, out):
 
 
 def test_new_predictions_get_unused_ids_in_runner_order(spark, tables, out):
-    logged = [entry(10 * market + place, str(market), dog) for market in range(30) for place, dog in enumerate([3, 1, 2])]
+    logged = [
+        entry(10 * market + place, str(market), dog) for market in range(30) for place, dog in enumerate([3, 1, 2])
+    ]
     loading.load_predictions(spark, tables(prediction_log=logged[::-1], predictions=[prediction(4_000_000_000)]), out)
     stored = records(read_table(spark, out, PREDICTIONS), "prediction_id")
     assert stored[0]["prediction_id"] == 4_000_000_000
@@ -80,4 +84,6 @@ def test_loaded_bets_are_pending_have_their_race_and_leave_stored_bets_alone(spa
     assert_same_rows(bets.where("won").select(load(data_dir, "bets").column_names), load(data_dir, "bets"))
     held_back = read_table(spark, out, loading.BET_RECORDS.quarantine())
     assert by_key(held_back, "bet_id", "violations") == {"orphan": ["ORPHAN"], "incomplete": ["INCOMPLETE"]}
-    assert by_key(read_table(spark, out, BET_LOG_FILES.quarantine()), "file_path", "json_text") == {"cut": files[1]["json_text"]}
+    assert by_key(read_table(spark, out, BET_LOG_FILES.quarantine()), "file_path", "json_text") == {
+        "cut": files[1]["json_text"]
+    }

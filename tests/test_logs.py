@@ -5,12 +5,12 @@ from pathlib import Path
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tests.rows import SESSION, at, bet, log_file, race, record, snapshot
+from tests.rows import SESSION, bet, log_file, race, record, snapshot
 from tests.support import assert_same_rows, by_key, records, run_sql
 from trapline.plans import logs
 from trapline.plans.logs_sql import RACE_DOCUMENT_INDEX
 from trapline.plans.settlement import settle_results
-from trapline.sources.bet_logs import parse_bet_logs
+from trapline.sources.array_logs import parse_logs
 from trapline.sources.schemas import BET_LOG_FILES, FULL_BETS
 from trapline.sources.session_logs import LOG_FILES
 from trapline.sources.store import Store, replace
@@ -38,7 +38,9 @@ def test_documents_agree_with_their_index(spark, odd_dir):
 
 def test_a_rerun_after_settlement_replaces_the_document(spark, tables, out):
     data_dir = tables(
-        race_records=[record(1, venue="Old/New Park")], races=[race()], market_books=[snapshot(1, taken=50, winners=[2])]
+        race_records=[record(1, venue="Old/New Park")],
+        races=[race()],
+        market_books=[snapshot(1, taken=50, winners=[2])],
     )
 
     def find(file_name: str) -> list[dict]:
@@ -78,19 +80,20 @@ def test_saving_again_keeps_each_record_once_and_empty_logs_get_no_files(spark,
 
 def test_only_one_complete_array_of_objects_is_a_readable_bet_log(spark):
     # These texts are damaged on purpose.
-    unreadable = ["", " ", "[", '[{"stake": 1}', '[{"stake": 1},]', "[] []", "[]x", '{"stake": 1}', "[1]", "[null]", "null", "[{'a': 1}]"]
+    unreadable = [
+        "",
+        " ",
+        "[",
+        '[{"stake": 1}',
+        '[{"stake": 1},]',
+        "[] []",
+        "[]x",
+        '{"stake": 1}',
+        "[1]",
+        "[null]",
+        "null",
+        "[{'a': 1}]",
+    ]
     readable = ["[]", " [\n{} ]\n", '[{"new_key": [1, {"stake": "x"}], "stake": 1}]']
     files = BET_LOG_FILES.of(spark, [log_file(text, text) for text in unreadable + readable])
-    assert {row["file_path"] for row in records(parse_bet_logs(files)) if row["records"] is not None} == set(readable)
-
-
-def test_bet_logs_can_be_collected_from_files(spark, tmp_path, out):
-    folder = tmp_path / "logs" / f"session_{SESSION}"
-    folder.mkdir(parents=True)
-    (folder / "bets_placed_20251127_193000.json").write_text(json.dumps([{"stake": 10}], indent=2))
-    (folder / "bets_placed_20251127_203000.json").write_text(json.dumps([{"stake": 10, "won": True, "profit": 65}], indent=2))
-    (folder / "all_races_20251127_203000.json").write_text("[]")
-    for _ in range(2):
-        collected = logs.collect_bet_logs(spark, str(tmp_path / "logs"), out)
-    assert by_key(collected, "saved_at", "session_id") == {at(0): SESSION, at(60): SESSION}
-    assert by_key(logs.bet_log_analysis(spark, out), "session_id", "wins", "roi_pct") == {SESSION: (1, 650)}
+    assert {row["file_path"] for row in records(parse_logs(files)) if row["records"] is not None} == set(readable)

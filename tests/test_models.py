@@ -69,7 +69,9 @@ def test_the_isotonic_map_is_saved_for_every_grid_point(spark, tables, out):
 
 def test_exported_trees_give_the_probabilities_of_the_fitted_model(spark):
     rows = spark.range(600).selectExpr(
-        "CAST(id % 17 AS DOUBLE) AS x", "IF(id % 3 = 0, 'A6', 'D5') AS grade", "CAST(id % 17 + id % 3 * 4 > id % 19 AS INT) AS label"
+        "CAST(id % 17 AS DOUBLE) AS x",
+        "IF(id % 3 = 0, 'A6', 'D5') AS grade",
+        "CAST(id % 17 + id % 3 * 4 > id % 19 AS INT) AS label",
     )
     rows = derive(rows, features=array_to_vector(F.expr("array(x, IF(grade = 'A6', 1D, 0D))")))
     model = GBTClassifier(maxIter=3, maxDepth=3, stepSize=0.4).fit(rows)
@@ -105,7 +107,9 @@ def test_saved_models_come_with_their_features_and_evaluation_and_can_score(spar
 
 
 def test_later_results_and_logged_scores_do_not_reach_the_models(spark, trained, medium_dir, tables):
-    altered = with_results_flipped(load(medium_dir, "predictions"), TRAIN_BEFORE).drop_columns(["base_prob", "calibrated_prob"])
+    altered = with_results_flipped(load(medium_dir, "predictions"), TRAIN_BEFORE).drop_columns(
+        ["base_prob", "calibrated_prob"]
+    )
     again = training.train_win_models(spark, tables(predictions=altered[::-1]))
     assert_same_rows(again.drop("won"), trained[1].drop_columns("won"))
 
@@ -113,9 +117,13 @@ def test_later_results_and_logged_scores_do_not_reach_the_models(spark, trained,
 def test_each_month_is_scored_well_and_only_from_earlier_months(spark, medium_dir, tables):
     predictions = load(medium_dir, "predictions")
     scores = training.walk_forward_retraining(spark, medium_dir).toArrow()
-    months = {month: win_rate_before(predictions, datetime(month.year, month.month, 1)) for month in scores["month_start"].unique().to_pylist()}
+    months = {
+        month: win_rate_before(predictions, datetime(month.year, month.month, 1))
+        for month in scores["month_start"].unique().to_pylist()
+    }
     rows = records(scores)
-    assert len(rows) == predictions.filter((pc.field("race_time") >= datetime(2025, 7, 1)) & pc.field("runner_odds").is_valid()).num_rows
+    scorable = (pc.field("race_time") >= datetime(2025, 7, 1)) & pc.field("runner_odds").is_valid()
+    assert len(rows) == predictions.filter(scorable).num_rows
     assert all(row["train_rows"] == months[row["month_start"]][0] and 0 < row["win_prob"] < 1 for row in rows)
     judged = [row for row in rows if row["won"] is not None and row["train_rows"] >= 5_000]
     baseline = log_loss([(row["won"], months[row["month_start"]][1]) for row in judged])
@@ -130,8 +138,11 @@ def test_each_month_is_scored_well_and_only_from_earlier_months(spark, medium_di
 def test_the_profit_model_selects_the_top_share_by_its_own_prediction(spark, medium_dir, out):
     rows = records(training.train_profit_model(spark, medium_dir, out))
     cutoff = min(row["predicted_profit"] for row in rows if row["selected"])
-    assert all(row["selected"] == (row["predicted_profit"] >= cutoff) and row["race_time"] >= TRAIN_BEFORE for row in rows)
-    assert sum(row["predicted_profit"] > cutoff for row in rows) < 0.15 * len(rows) <= sum(row["selected"] for row in rows) + 1
+    assert all(
+        row["selected"] == (row["predicted_profit"] >= cutoff) and row["race_time"] >= TRAIN_BEFORE for row in rows
+    )
+    above, selected = sum(row["predicted_profit"] > cutoff for row in rows), sum(row["selected"] for row in rows)
+    assert above < 0.15 * len(rows) <= selected + 1
     evaluation = by_key(read_table(spark, out, training.PROFIT_MODEL_EVALUATION), "selected", "profit")
     assert evaluation[True] == sum(row["actual_profit"] or 0 for row in rows if row["selected"])
     assert read_table(spark, out, training.PROFIT_MODEL_TREES).count() > 0
@@ -153,14 +164,18 @@ def rigged_season(logged) -> dict[str, list[dict]]:
 def test_the_profit_model_finds_an_edge_that_the_logged_scores_miss(spark, tables):
     season = rigged_season(lambda trap, winner: 0.2)
     winners = {row["market_id"]: row["winner_selection_id"] for row in season["races"]}
-    runners = [dict(row, won=row["trap"] == winners[row["market_id"]], base_prob=exact(row["trap"] / 10)) for row in season["predictions"]]
+    runners = [
+        dict(row, won=row["trap"] == winners[row["market_id"]], base_prob=exact(row["trap"] / 10))
+        for row in season["predictions"]
+    ]
     selected = training.train_profit_model(spark, tables(predictions=runners)).where("selected")
     assert {row["selection_id"] for row in records(selected)} == {1}
 
 
 def test_the_cycle_publishes_models_and_a_rule_for_a_real_edge(spark, tables, out):
     strategies = retrain_and_reoptimize(spark, tables(**rigged_season(lambda trap, winner: 0.2)), out)
-    whole_band = strategies.where("bet_mode = 'TOP' AND coalesce(venue, race_grade, string(field_size)) IS NULL").first()
+    unsegmented = strategies.where("venue IS NULL AND race_grade IS NULL AND field_size IS NULL")
+    whole_band = unsegmented.where("bet_mode = 'TOP'").first()
     assert (whole_band.verdict, whole_band.models_published) == ("CONFIRMED", True)
     assert whole_band.test_roi_pct == approx(200, abs=10) and 1 <= whole_band.stake <= 10
     rule = published_rule(Store(spark, out))
@@ -178,7 +193,8 @@ def test_the_cycle_keeps_models_that_it_cannot_beat(spark, tables, out):
 
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize(
-    "job", [training.train_win_models, training.walk_forward_retraining, training.train_profit_model, retrain_and_reoptimize]
+    "job",
+    [training.train_win_models, training.walk_forward_retraining, training.train_profit_model, retrain_and_reoptimize],
 )
 def test_training_copes_with_awkward_and_with_empty_tables(spark, request, folder, job):
     for row in records(job(spark, request.getfixturevalue(folder))):

@@ -75,7 +75,8 @@ def test_new_runners_are_stored_in_order_with_all_their_features(spark, processe
     assert [row["selection_id"] for row in stored if row["market_id"] == "crowded"] == list(range(1, 9))
     second = next(row for row in stored if (row["market_id"], row["selection_id"]) == ("known", 2))
     assert [name for name in (*MODEL_FEATURES, *OPTIMIZER_FEATURES) if second[name] is None] == []
-    assert [second[name] for name in ("field_size", "favorite_bsp", "rank_discrepancy", "predicted_profit")] == [3, 2.5, 1, 20]
+    expected = dict(field_size=3, favorite_bsp=2.5, rank_discrepancy=1, predicted_profit=20)
+    assert {name: second[name] for name in expected} == expected
 
 
 def test_rows_that_break_a_rule_are_quarantined_but_a_bet_keeps_its_race(spark, processed):
@@ -83,7 +84,9 @@ def test_rows_that_break_a_rule_are_quarantined_but_a_bet_keeps_its_race(spark,
     assert by_key(tables.read(PREDICTIONS.quarantine()), "selection_id", "violations") == {9: ["BAD_TRAP"]}
     assert by_key(tables.read(RACES.quarantine()), "market_id", "violations") == {"crowded": ["TOO_LONG"]}
     assert by_key(tables.read(RACES), "market_id", "market_name")["crowded"] is None
-    assert by_key(tables.read(FULL_BETS), "bet_id", "status") == {"old": None, "DRY_new_2": "SIMULATED", "DRY_crowded_1": "SIMULATED"}
+    assert by_key(tables.read(FULL_BETS), "bet_id", "status") == {
+        "old": None, "DRY_new_2": "SIMULATED", "DRY_crowded_1": "SIMULATED"
+    }
 
 
 def test_every_race_gets_its_document(spark, processed):
@@ -116,7 +119,8 @@ def test_a_published_rule_a_target_and_a_session_are_honoured(spark, tables, out
     Store(spark, out, data_dir).commit(store.replace(BETTING_RULE, rule_rows(spark, rule)))
     decided = process_races_scheduled(spark, data_dir, out, interval_minutes=10, target_minutes=3, session_id="mine")
     assert by_key(decided, "market_id", "stake") == {"new": 2.5}
-    assert by_key(read_table(spark, out, FULL_BETS), "bet_id", "session_id", "placed_time")["DRY_new_2"] == ("mine", at(-3))
+    bets = by_key(read_table(spark, out, FULL_BETS), "bet_id", "session_id", "placed_time")
+    assert bets["DRY_new_2"] == ("mine", at(-3))
     sessions = read_table(spark, out, SESSIONS)
     assert by_key(sessions, "session_id", "started_at", "scan_interval_minutes") == {"mine": (at(-3), 10)}
 
@@ -128,6 +132,15 @@ def test_races_are_logged_but_nothing_is_scored_if_a_feature_is_missing(spark, t
     assert [read_table(spark, out, table).count() for table in (RACES, PREDICTIONS, FULL_BETS)] == [4, 1, 1]
 
 
+def test_a_run_can_be_confined_to_the_cutoffs_of_a_period(spark, tables):
+    starts = dict(before=-1, within=0, after=1)
+    catalogue = [listing(start, market, start=start) for market, start in starts.items()]
+    books = [snapshot(start, market, taken=-9) for market, start in starts.items()]
+    data_dir = tables(model_trees=SIMPLE_MODELS, market_catalogue=catalogue, market_books=books)
+    decided = process_races_scheduled(spark, data_dir, since=at(-2), until=at(-1))
+    assert by_key(decided, "market_id").keys() == {"within"}
+
+
 def test_the_target_must_be_below_the_interval(spark, out):
     with pytest.raises(ValueError, match="below the scan interval"):
         process_races_scheduled(spark, "unread", out, interval_minutes=5, target_minutes=5)

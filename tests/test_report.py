@@ -34,7 +34,8 @@ def test_a_second_report_tells_lasting_edges_from_lucky_ones(spark, tables, out)
     assert former["Steady"]["roi_since_pct"] == approx(44)
     advice = section(second, "recommendations")
     assert advice["Steady"]["remark"].startswith("Favour") and "Lucky" not in advice and "sample" not in advice
-    assert advice["all bets"]["remark"].startswith("Re-evaluate") and "no higher than 20%" in advice["thresholds"]["remark"]
+    assert advice["all bets"]["remark"].startswith("Re-evaluate")
+    assert "no higher than 20%" in advice["thresholds"]["remark"]
     assert "| Steady | 50 | 14 | +340.00 | +68.0 |" in (Path(out) / "reports/2/bet_analysis.md").read_text()
     assert "## Recommendations" in (Path(out) / "reports/2/strategy_optimisation.md").read_text()
 
@@ -43,7 +44,9 @@ def test_the_report_counts_what_the_searches_find(spark, odd_dir):
     findings = records(strategy_report(spark, odd_dir), "place")
     viable = run_sql(odd_dir, search_sql.STRATEGY_SEARCH_FROM_BETS).num_rows
     assert section(findings, "search")["all strategies"]["remark"].startswith(f"{viable} viable")
-    curve = [(row["bets"], row["profit"]) for row in records(run_sql(odd_dir, search_sql.THRESHOLD_CURVE), "threshold_pct")]
+    curve = [
+        (row["bets"], row["profit"]) for row in records(run_sql(odd_dir, search_sql.THRESHOLD_CURVE), "threshold_pct")
+    ]
     assert [(row["bets"], row["profit"]) for row in findings if row["section"] == "thresholds"] == curve
 
 

@@ -10,7 +10,7 @@ from tests.rows import bet
 from tests.support import assert_same_rows, records, run_sql, twin_of
 from trapline.functions.expressions import literal_table
 from trapline.operators import fields, joins, risk
-from trapline.operators.running import running_total
+from trapline.operators.running import numbered, running_total
 from trapline.operators.staking import replay_stakes
 from trapline.plans import betting, features, markets, performance, risk_sql, search, settlement, tracks
 from trapline.sources.schemas import BETS, PREDICTIONS
@@ -71,7 +71,9 @@ def test_a_salted_join_spreads_copies_of_a_hot_key_and_loses_nothing(spark, noth
 @pytest.mark.parametrize("keys, blocks", [(["key"], 1), (["key"], 23), ([], 23)])
 def test_running_totals_do_not_depend_on_where_the_blocks_fall(spark, keys, blocks):
     draw = random.Random(blocks)
-    rows = [(draw.choice(["hot", "hot", "hot", None, str(place % 9)]), place, draw.randint(-2, 2)) for place in range(400)]
+    rows = [
+        (draw.choice(["hot", "hot", "hot", None, str(place % 9)]), place, draw.randint(-2, 2)) for place in range(400)
+    ]
     table = literal_table(spark, draw.sample(rows, len(rows)), dict(key="string", place="int", amount="int"))
     found = records(running_total(table, keys, ["place"], "amount", blocks), "place")
     assert len(found) == len(rows)
@@ -82,11 +84,18 @@ def test_running_totals_do_not_depend_on_where_the_blocks_fall(spark, keys, bloc
         assert (row["step"], row["total"], row["peak"], row["peak_step"]) == (len(amounts), totals[-1], *peak)
 
 
+def test_numbering_runs_on_from_block_to_block(spark):
+    found = numbered(spark.range(500).repartition(7), ["id"], blocks=23)
+    assert sorted(map(tuple, found.collect())) == [(number, number + 1) for number in range(500)]
+
+
 def test_risk_reports_are_the_same_when_sessions_span_many_blocks(spark, odd_dir):
     bets = read_table(spark, odd_dir, BETS)
     assert_same_rows(risk.drawdown(bets, blocks=17), run_sql(odd_dir, risk_sql.BANKROLL_DRAWDOWN))
     assert_same_rows(risk.check_bankroll(bets, blocks=17), run_sql(odd_dir, risk_sql.BANKROLL_RULES))
-    assert_same_rows(risk.streaks(bets, ["session_id", "strategy"], blocks=17), run_sql(odd_dir, risk_sql.LOSING_STREAKS))
+    assert_same_rows(
+        risk.streaks(bets, ["session_id", "strategy"], blocks=17), run_sql(odd_dir, risk_sql.LOSING_STREAKS)
+    )
 
 
 def test_a_chunked_stake_replay_is_exact_when_sessions_soar_and_when_they_crash_again(spark, tables):
@@ -98,7 +107,14 @@ def test_a_chunked_stake_replay_is_exact_when_sessions_soar_and_when_they_crash_
         "short": [0.3] * 5,
     }
     bets = [
-        bet(f"{name} {n}", stake=draw.choice([2.5, 5]), odds=draw.choice([5.55, 7.5]), won=draw.random() < chance, placed=n, session_id=name)
+        bet(
+            f"{name} {n}",
+            stake=draw.choice([2.5, 5]),
+            odds=draw.choice([5.55, 7.5]),
+            won=draw.random() < chance,
+            placed=n,
+            session_id=name,
+        )
         for name, chances in fortunes.items()
         for n, chance in enumerate(chances)
     ]

@@ -13,7 +13,9 @@ from trapline.models.trees import Ensemble, Split, Tree, ensemble_rows, load_ens
 from trapline.plans.features import predict_races
 from trapline.sources.schemas import MODEL_TREES
 
-MIXED = Ensemble((Tree((Split("x", border=1.0), Split("grade", category="A6")), (0.0, 1.0, 2.0, 3.0)), Tree((), (10.0,))))
+MIXED = Ensemble(
+    (Tree((Split("x", border=1.0), Split("grade", category="A6")), (0.0, 1.0, 2.0, 3.0)), Tree((), (10.0,)))
+)
 
 
 def test_splits_select_leaves_from_the_lowest_bit_and_null_never_holds(spark):
@@ -36,7 +38,9 @@ def test_scoring_refuses_to_start_without_both_models(spark, tables):
 
 
 def test_a_model_that_needs_an_unknown_feature_scores_nothing_and_says_which(spark, tables, caplog):
-    needy = dict(tree_id=9, model_name="candidate", splits=[dict(feature="dog_weight", border=30.0)], leaf_values=[0, 1])
+    needy = dict(
+        tree_id=9, model_name="candidate", splits=[dict(feature="dog_weight", border=30.0)], leaf_values=[0, 1]
+    )
     data_dir = tables(race_records=[record(1)], model_trees=[*SIMPLE_MODELS, needy])
     assert predict_races(spark, data_dir).count() == 3
     assert predict_races(spark, data_dir, calibrator_model="candidate").count() == 0

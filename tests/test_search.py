@@ -26,7 +26,9 @@ def greedy_by_brute_force(predictions: list[dict]) -> list[tuple]:
                 for threshold in (20, 30, 40):
                     if row["calibrated_prob"] * 100 >= threshold:
                         covered[threshold, *((0, row[n]) if n in fixed else (1, None) for n in DIMENSIONS)].append(key)
-        ranking = sorted((-sum(map(earned.get, keys)), strategy) for strategy, keys in covered.items() if len(keys) >= 20)
+        ranking = sorted(
+            (-sum(map(earned.get, keys)), strategy) for strategy, keys in covered.items() if len(keys) >= 20
+        )
         if not ranking or ranking[0][0] >= 0:
             break
         loss, best = ranking[0]

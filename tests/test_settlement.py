@@ -55,7 +55,9 @@ def test_the_first_result_from_45_minutes_on_settles_all_three_tables(spark, dat
         "open": (None, None, None),
         "left over": (None, None, None),
     }
-    assert by_key(due_results(spark, out, now=at(46.5)), "market_id", "minutes_overdue", "open_stake") == {"waiting": (1, 10)}
+    assert by_key(due_results(spark, out, now=at(46.5)), "market_id", "minutes_overdue", "open_stake") == {
+        "waiting": (1, 10)
+    }
 
     for now in (at(100), at(200)):
         close_sessions(spark, data_dir, out, now=now)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from tests.rows import race
 from tests.support import by_key, load
 from trapline.functions.expressions import derive
-from trapline.session import materialize, shared_dir
+from trapline.session import materialize, shared_dir, working_tables
 from trapline.sources.schemas import BETS, RACES, Table
 from trapline.sources.store import Store, append, read_table, replace, upsert
 
@@ -83,6 +83,21 @@ def test_one_output_folder_can_be_the_source_of_another(spark, out, tmp_path, no
     assert content(second) == {"a": "2", "b": "1", "c": "3"}
 
 
+def test_the_source_given_last_counts_and_a_folder_is_never_its_own(spark, tables, out, notes):
+    Store(spark, out).commit(append(NOTES, notes({"a": "1"})))
+    Store(spark, out, tables(races=[race()])).commit(append(NOTES, notes({"b": "1"})))
+    Store(spark, out, f"file://{out}/").commit(append(NOTES, notes({"c": "1"})))
+    assert read_table(spark, out, RACES).count() == 1
+
+
+def test_only_the_working_tables_of_a_block_are_removed_after_it(spark):
+    kept = materialize(spark.range(1))
+    with working_tables(spark):
+        passing = materialize(spark.range(1))
+    exists = [Path(rows.inputFiles()[0].removeprefix("file:")).exists() for rows in (kept, passing)]
+    assert exists == [True, False]
+
+
 def test_mistakes_are_reported(spark, out, notes):
     with pytest.raises(FileNotFoundError, match="races"):
         read_table(spark, out, RACES)
@@ -93,4 +108,4 @@ def test_mistakes_are_reported(spark, out, notes):
 def test_working_data_goes_to_the_shared_folder(spark):
     shared = Path(shared_dir(spark).removeprefix("file:"))
     assert all(str(shared) in path for path in materialize(spark.range(3)).inputFiles())
-    assert Store(spark).folder.path.startswith(shared_dir(spark))
+    assert str(shared) in Store(spark).folder.path

@@ -29,7 +29,9 @@ RULE_CASES = [
 
 def test_the_rule_at_every_boundary(spark, tables):
     cases = {str(number): case for number, case in enumerate(RULE_CASES)}
-    data_dir = tables(predictions=[prediction(int(m), m, 1, *case[:2], race_grade=case[2]) for m, case in cases.items()])
+    data_dir = tables(
+        predictions=[prediction(int(m), m, 1, *case[:2], race_grade=case[2]) for m, case in cases.items()]
+    )
     assert by_key(race_decisions(spark, data_dir), "market_id", "decision") == {m: case[3] for m, case in cases.items()}
     bets = by_key(betting_opportunities(spark, data_dir), "market_id", "stake", "expected_value")
     assert bets == {market: (case[4], exact(case[5])) for market, case in cases.items() if case[4]}
@@ -57,7 +59,13 @@ def test_a_replay_records_no_bet_twice(spark, tables, out):
 
 @pytest.mark.parametrize(
     "settings, values",
-    [(Schedule, (15, 15)), (Schedule, (15, -1)), (Band, (10, 5, 0.3, 1)), (Band, (5, 10, 35, 1)), (Band, (5, 10, 0.3, -1))],
+    [
+        (Schedule, (15, 15)),
+        (Schedule, (15, -1)),
+        (Band, (10, 5, 0.3, 1)),
+        (Band, (5, 10, 35, 1)),
+        (Band, (5, 10, 0.3, -1)),
+    ],
 )
 def test_impossible_settings_are_refused(settings, values):
     with pytest.raises(ValueError):

@@ -67,7 +67,9 @@ def test_order_batches_and_a_crash_do_not_change_the_result(spark, odd_dir, tabl
 
 def test_the_service_ends_with_the_tables_of_the_batch_job(spark, odd_dir, tables, out, tmp_path):
     streamed = ["market_catalogue", "market_books"]
-    result = deliver_in_disorder(spark, run_continuous_stream, dict(max_files=1), odd_dir, streamed, tables, out).toArrow()
+    result = deliver_in_disorder(
+        spark, run_continuous_stream, dict(max_files=1), odd_dir, streamed, tables, out
+    ).toArrow()
     assert_same_rows(result, run_sql(odd_dir, streams_sql.RUN_CONTINUOUS_STREAM))
 
     for name in (*streamed, "model_trees"):
@@ -75,7 +77,8 @@ def test_the_service_ends_with_the_tables_of_the_batch_job(spark, odd_dir, table
     batch_dir = str(tmp_path / "batch")
     decided = process_races_scheduled(spark, str(tmp_path / "feeds"), batch_dir).count()
     for table in (RACES, FULL_PREDICTIONS, FULL_BETS):
-        apart = [name for name in table.columns if "winner" in name] + ["prediction_id", "won", "payout", "profit", "result_checked_time"]
+        apart = [name for name in table.columns if "winner" in name]
+        apart += ["prediction_id", "won", "payout", "profit", "result_checked_time"]
         assert_same_rows(read_table(spark, out, table).drop(*apart), read_table(spark, batch_dir, table).drop(*apart))
     assert len(by_key(read_table(spark, out, FULL_PREDICTIONS), "prediction_id")) > 0
 

@@ -86,7 +86,8 @@ def as_ensemble(model, questions: Sequence[Split], scale: float) -> Ensemble:
             asked = ((questions[place], border) for place, border, _ in path)
             splits = tuple(split if split.category is not None else split._replace(border=at) for split, at in asked)
             leaf_values = [0.0] * 2 ** len(path)
-            leaf_values[sum(went_right << level for level, (*_, went_right) in enumerate(path))] = scale * weight * value
+            leaf = sum(went_right << level for level, (*_, went_right) in enumerate(path))
+            leaf_values[leaf] = scale * weight * value
             trees.append(Tree(splits, tuple(leaf_values)))
     return Ensemble(tuple(trees))
 

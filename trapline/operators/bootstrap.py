@@ -72,6 +72,12 @@ def roi_intervals(
         observed.where(f"bets >= {min_bets}")
         .join(intervals, "segment")
         .selectExpr(
-            "segment.*", "bets", "wins", "roi_pct", "ends[0] AS roi_low", "ends[1] AS roi_high", "ends[0] > 0 AS has_edge"
+            "segment.*",
+            "bets",
+            "wins",
+            "roi_pct",
+            "ends[0] AS roi_low",
+            "ends[1] AS roi_high",
+            "ends[0] > 0 AS has_edge",
         )
     )

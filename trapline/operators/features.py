@@ -159,8 +159,9 @@ def with_optimizer_features(
 ) -> DataFrame:
     """Add ``OPTIMIZER_FEATURES``, which set the model's view of each runner against the market's."""
     ranked = field.with_ranks(scored, rank_by_prob="-calibrated_prob", _odds_rank="runner_odds")
+    among_favorites = f"IF(_odds_rank = 1, struct(trap IS NULL, trap, {runner_order}), NULL)"
     totals = {
-        "favorite_prob": f"min_by(calibrated_prob, IF(_odds_rank = 1, struct(trap IS NULL, trap, {runner_order}), NULL))",
+        "favorite_prob": f"min_by(calibrated_prob, {among_favorites})",
         "_likeliest": "max(calibrated_prob)",
         "_least_likely": "min(calibrated_prob)",
         "competitive_runners": f"count_if(runner_odds <= {COMPETITIVE_ODDS})",

@@ -77,7 +77,8 @@ def compared_segments(wagers: DataFrame, previous_as_of: datetime) -> DataFrame:
 
 
 def _section(name: str, rows: DataFrame, order: list[Column], places: int, remark: str = "NULL") -> DataFrame:
-    return FINDINGS.conform(derive(top(rows, places, [*order, F.asc("subject")], "place"), section=F.lit(name), remark=remark))
+    placed = top(rows, places, [*order, F.asc("subject")], "place")
+    return FINDINGS.conform(derive(placed, section=F.lit(name), remark=remark))
 
 
 def segment_findings(segments: DataFrame, places: int) -> DataFrame:
@@ -88,7 +89,8 @@ def segment_findings(segments: DataFrame, places: int) -> DataFrame:
     leaders = earliest(viable, SEGMENT, ["-roi_pct", "threshold_pct"])
     former = searched.where(f"previous_bets >= {VIABLE_BETS} AND previous_roi_pct > 0")
     former_leaders = earliest(former, SEGMENT, ["-previous_roi_pct", "threshold_pct"])
-    confirmed = former_leaders.where(f"least(previous_bets, bets - previous_bets) >= {BETS_TO_REPORT} AND roi_since_pct > 0")
+    enough_twice = f"least(previous_bets, bets - previous_bets) >= {BETS_TO_REPORT}"
+    confirmed = former_leaders.where(f"{enough_twice} AND roi_since_pct > 0")
     venues = whole.where(f"venue IS NOT NULL AND race_grade IS NULL AND field_size IS NULL AND bets >= {VIABLE_BETS}")
     counts = viable.selectExpr(
         "'all strategies' AS subject",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trapline.functions.expressions import derive, named
 from trapline.functions.times import read_time
 from trapline.operators.rows import earliest
+from trapline.operators.running import numbered
 from trapline.operators.validation import PREDICTION_RULES, RACE_RULES, accepted, with_violations
 from trapline.sources.schemas import PREDICTIONS, RACES
 
@@ -66,7 +67,8 @@ def check_prediction_log(prediction_log: DataFrame) -> DataFrame:
     )
     checked = with_violations(entries, PREDICTION_RULES)
     firsts = earliest(accepted(checked).select(*PREDICTIONS.key, *ENTRY_ORDER), PREDICTIONS.key, ENTRY_ORDER)
-    marked = checked.dropDuplicates(["entry_id"]).join(firsts.selectExpr("entry_id", "true AS _first"), "entry_id", "left")
+    first_ids = firsts.selectExpr("entry_id", "true AS _first")
+    marked = checked.dropDuplicates(["entry_id"]).join(first_ids, "entry_id", "left")
     repeated = "IF(size(violations) = 0 AND _first IS NULL, array('REPEATED_KEY'), violations)"
     return derive(marked, violations=repeated).drop("_first")
 
@@ -76,16 +78,21 @@ def highest(rows: DataFrame, id_column: str) -> Column:
     return rows.selectExpr(f"coalesce(max({id_column}), 0)").scalar()
 
 
-def with_prediction_ids(runners: DataFrame, runner_order: Sequence[str], after: Column) -> DataFrame:
-    """Give each runner a ``prediction_id`` above ``after`` that rises in runner order within its race.
+def with_new_ids(rows: DataFrame, id_column: str, order: Sequence[str], after: Column) -> DataFrame:
+    """Give the runners of assembled fields ids above ``after`` that rise in the given order within a market.
 
-    Races are hashed into many interleaved ``id_series`` that count independently. The ids have gaps, but
+    Markets are hashed into many interleaved ``id_series`` that count independently. The ids have gaps, but
     need no global sort or second pass, and a retried task gives out the same ones.
     """
-    in_series = derive(runners, id_series=f"pmod(xxhash64(market_id), {ID_SERIES})")
-    place = f"row_number() OVER (PARTITION BY id_series ORDER BY market_id, {', '.join(runner_order)})"
-    numbered = derive(in_series, _number=f"CAST({place} AS BIGINT) * {ID_SERIES} + id_series")
-    return derive(numbered, prediction_id=after + F.col("_number")).drop("_number")
+    in_series = derive(rows, id_series=f"pmod(xxhash64(market_id), {ID_SERIES})")
+    place = f"row_number() OVER (PARTITION BY id_series ORDER BY market_id, {', '.join(order)})"
+    counted = derive(in_series, _number=f"CAST({place} AS BIGINT) * {ID_SERIES} + id_series")
+    return counted.withColumn(id_column, after + F.col("_number")).drop("_number")
+
+
+def with_consecutive_ids(rows: DataFrame, id_column: str, order: Sequence[str], after: Column) -> DataFrame:
+    """Number rows on from ``after`` in a unique order; for logs, in which one market may have any number of rows."""
+    return numbered(rows, order).withColumn(id_column, after + F.col("step")).drop("step")
 
 
 def sort_out_bets(logged: DataFrame, bets: DataFrame, races: DataFrame) -> DataFrame:

@@ -76,8 +76,12 @@ def with_grade(listings: DataFrame, match_event_months: bool = True) -> DataFram
     '27th Nov' as Novice. ``match_event_months=False`` passes over such dates.
     """
     event_text = "event_name" if match_event_months else without_november_dates("event_name")
-    source = f"CASE WHEN {has_grade('market_name')} THEN 'market' WHEN {has_grade(event_text)} THEN 'event' ELSE 'none' END"
-    located = derive(derive(listings, grade_source=source), _text=f"IF(grade_source = 'market', market_name, {event_text})")
+    sourced = derive(
+        listings,
+        grade_source=f"""CASE WHEN {has_grade("market_name")} THEN 'market'
+                              WHEN {has_grade(event_text)} THEN 'event' ELSE 'none' END""",
+    )
+    located = derive(sourced, _text=f"IF(grade_source = 'market', market_name, {event_text})")
     return derive(located, race_grade=grade_in("_text")).drop("_text")
 
 

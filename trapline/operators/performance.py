@@ -22,7 +22,7 @@ from trapline.operators.features import with_price_features
 from trapline.operators.fields import Field
 from trapline.operators.rows import latest, ranked
 from trapline.operators.strategy import predicted_profit
-from trapline.sources.bet_logs import FILE_ORDER
+from trapline.sources.array_logs import FILE_ORDER
 
 RUNNER = ["market_id", "selection_id"]
 

@@ -11,7 +11,7 @@ from trapline.models.scoring import Scorer, score_runners
 from trapline.operators.books import best_prices, books_as_of
 from trapline.operators.features import scorable_runners, with_features, with_optimizer_features
 from trapline.operators.fields import Field
-from trapline.operators.loading import with_prediction_ids
+from trapline.operators.loading import with_new_ids
 from trapline.operators.markets import assemble_races, field_runners, with_books
 from trapline.operators.strategy import decide, top_runners
 from trapline.session import materialize
@@ -43,7 +43,8 @@ def as_predictions(scored: DataFrame, rule: BettingRule, last_id: Column) -> Dat
     The features are derived afresh in the shuffle that numbers the runners. That is much cheaper than
     carrying some fifty more columns through all the steps since scoring.
     """
-    numbered, field = with_prediction_ids(scored, ["runner_no"], last_id), Field(("id_series", *FIELD.keys))
+    numbered = with_new_ids(scored, "prediction_id", ["runner_no"], last_id)
+    field = Field(("id_series", *FIELD.keys))
     featured = with_optimizer_features(with_features(numbered, field), field, "runner_no", rule)
     return derive(featured, **RACE_TIME_PARTS)
 

@@ -11,6 +11,25 @@ from trapline.functions.expressions import derive, named
 from trapline.session import materialize
 
 
+def _in_blocks(rows: DataFrame, order: Sequence[str], blocks: int | None) -> DataFrame:
+    """Cut the rows into ``_block``s of about equal size that follow each other in the order.
+
+    ``_place`` counts from 0 within a block. The bounds come from a sample, so the blocks are fixed by
+    writing them out before more than one branch reads them.
+    """
+    ranged = rows.repartitionByRange(*([blocks] if blocks else []), *order).sortWithinPartitions(*order)
+    # The lower 33 bits of the id are the row's number within its partition.
+    place = f"monotonically_increasing_id() % {2**33}"
+    return materialize(derive(ranged, _block="spark_partition_id()", _place=place))
+
+
+def numbered(rows: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:
+    """Add ``step``, each row's place in a unique order from 1, without passing the rows through one task."""
+    blocked = _in_blocks(rows, order, blocks)
+    before = blocked.groupBy("_block").agg(*named(_before="sum(count(*)) OVER (ORDER BY _block) - count(*)"))
+    return blocked.join(F.broadcast(before), "_block").selectExpr(*rows.columns, "_before + _place + 1 AS step")
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, blocks: int | None = None
 ) -> DataFrame:
@@ -25,12 +44,10 @@ def running_total(
     blocks, so at most one correction per block is broadcast. Spark chooses the number of blocks
     unless ``blocks`` is given.
     """
-    ranged = rows.repartitionByRange(*([blocks] if blocks else []), *keys, *order)
-    # Range bounds come from a sample, so the blocks are fixed before two branches read them.
-    lane = f"struct({', '.join(['spark_partition_id() AS block', *keys])})"
-    ranged = materialize(derive(ranged, _lane=lane, _amount=f"CAST({amount} AS BIGINT)"))
+    blocked = _in_blocks(derive(rows, _amount=f"CAST({amount} AS BIGINT)"), [*keys, *order], blocks)
+    ranged = derive(blocked, _lane=f"struct({', '.join(['_block AS block', *keys])})")
 
-    so_far = f"OVER (PARTITION BY _lane ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    so_far = "OVER (PARTITION BY _lane ORDER BY _place ROWS UNBOUNDED PRECEDING)"
     local = derive(ranged, _at=f"struct(sum(_amount) {so_far} AS total, count(*) {so_far} AS step)")
 
     same_key = f"PARTITION BY {', '.join(f'_lane.{key}' for key in keys)}" if keys else ""

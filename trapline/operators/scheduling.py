@@ -40,6 +40,13 @@ def scan_ahead(
     return found.where(f"_place <= {max_results}").drop("_place")
 
 
+def due_between(listings: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+    """The listings whose ``cutoff`` is after ``since`` and no later than ``until``; either end may be open."""
+    if since:
+        listings = listings.where(F.col("cutoff") > moment(since))
+    return listings.where(F.col("cutoff") <= moment(until)) if until else listings
+
+
 def with_session_schedule(listings: DataFrame, sessions: DataFrame, default: Schedule) -> DataFrame:
     """Add the ``interval_minutes`` and ``target_minutes`` that each listing's session ran with."""
     settings = sessions.select("session_id", "scan_interval_minutes", "target_minutes_before_race")

@@ -13,8 +13,6 @@ from trapline.functions.money import AMOUNT, payout, total
 from trapline.functions.times import minutes
 from trapline.operators.books import deciding_results, result_snapshots
 
-RESULT_COLUMNS = ("winner_selection_id", "result_checked_time")
-
 
 def pending_races(races: DataFrame) -> DataFrame:
     return races.where("winner_selection_id IS NULL")
@@ -26,7 +24,7 @@ def decided(rows: DataFrame) -> DataFrame:
 
 
 def as_results(deciding: DataFrame) -> DataFrame:
-    """Deciding snapshots as ``market_id`` and the result columns."""
+    """Deciding snapshots as ``market_id``, ``winner_selection_id`` and ``result_checked_time``."""
     return deciding.selectExpr("market_id", "winner_selection_id", "snapshot_ts AS result_checked_time")
 
 

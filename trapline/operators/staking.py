@@ -66,12 +66,15 @@ def _replay_chunk(accounts: DataFrame, chunks: DataFrame, floor: str) -> DataFra
             now.taken + 1 AS taken,
             now.staked + {amount} AS staked)))""",
     )
-    return played.selectExpr(*ACCOUNT, "session_bets", "last_chunk", "chunk", "state", "state.bankroll - closing AS lead")
+    # The lead is how far the bankroll now lies above the running total at full stakes.
+    lead = "state.bankroll - closing AS lead"
+    return played.selectExpr(*ACCOUNT, "session_bets", "last_chunk", "chunk", "state", lead)
 
 
 def _skip_ahead(accounts: DataFrame, chunks: DataFrame, floor: str) -> DataFrame:
     """Move each account to the next chunk in which its cap or the stop may bite, or else to the last."""
-    ahead = accounts.withColumnRenamed("chunk", "played").join(chunks.drop("bets"), "session_id").where("chunk > played")
+    summaries = chunks.drop("bets")
+    ahead = accounts.withColumnRenamed("chunk", "played").join(summaries, "session_id").where("chunk > played")
     must_play = f"lead < needs[cap_pct] OR lead + low <= {floor} OR chunk = last_chunk"
     marked = derive(ahead, next=f"min(IF({must_play}, chunk, NULL)) OVER (PARTITION BY session_id, cap_pct)")
 

@@ -13,8 +13,9 @@ from trapline.functions.times import floor_time, session_name
 from trapline.models.scoring import Scorer, TreeScorer
 from trapline.operators import processing
 from trapline.operators.documents import RACE_DOCUMENTS, build_documents
-from trapline.operators.loading import highest, race_changes, with_prediction_ids
+from trapline.operators.loading import highest, race_changes, with_new_ids
 from trapline.operators.markets import RACE_COLUMNS, newest_listings, win_markets, with_cutoff
+from trapline.operators.scheduling import due_between
 from trapline.operators.sessions import session_of_run
 from trapline.operators.strategy import decide, dry_run_bets, top_runners
 from trapline.operators.validation import (
@@ -52,6 +53,8 @@ def process_races_scheduled(
     interval_minutes: int = 15,
     target_minutes: int = 1,
     countries: Sequence[str] = COUNTRIES,
+    since: datetime | None = None,
+    until: datetime | None = None,
     session_id: str | None = None,
     rule: BettingRule | None = None,
     scorer: Scorer | None = None,
@@ -59,10 +62,12 @@ def process_races_scheduled(
     """Decide every win market shortly before its start, and log its race, predictions and dry-run bet.
 
     Returns one row per market with a field: its pick, the decision, and whether a bet was new to the
-    bets table. A market never gets a second bet, so the job can be rerun at will. Rows are logged under
-    the session that listed the market, or under ``session_id``, which then gets its row in the sessions table.
-    The rule and the models default to those last published to the output folder, and else to the standard
-    rule and the data folder's models.
+    bets table. A market never gets a second bet, so the job can be rerun at will. While the feeds are still
+    growing, ``since`` and ``until`` confine a run to the markets whose cut-off lies between them.
+
+    Rows are logged under the session that listed the market, or under ``session_id``, which then gets its
+    row in the sessions table. The rule and the models default to those last published to the output folder,
+    and else to the standard rule and the data folder's models.
     """
     schedule = Schedule(interval_minutes, target_minutes)
     store = Store(spark, output_dir, data_dir)
@@ -73,8 +78,8 @@ def process_races_scheduled(
     if session_id:
         listings = derive(listings, session_id=F.lit(session_id))
     books = read_table(spark, data_dir, BOOK_PRICES)
-    races = processing.races_at_cutoff(with_cutoff(listings, schedule.target_minutes), books)
-    races = materialize(races.where("num_runners > 0"))
+    due = due_between(with_cutoff(listings, schedule.target_minutes), since, until)
+    races = materialize(processing.races_at_cutoff(due, books).where("num_runners > 0"))
     scored = materialize(processing.score_races(races, scorer))
 
     stored_races, stored_predictions, stored_bets = map(store.read, (RACES, PREDICTIONS, BETS))
@@ -144,7 +149,7 @@ def process_races_ahead(
     scored = materialize(processing.score_races(races, scorer))
     decisions = materialize(processing.decide_races(markets.drop("runners"), scored, rule))
 
-    entries = processing.as_prediction_log(with_prediction_ids(scored, ["runner_no"], F.lit(0)))
+    entries = processing.as_prediction_log(with_new_ids(scored, "prediction_id", ["runner_no"], F.lit(0)))
     store.commit(*log_changes(processing.as_race_log(races), entries, dry_run_bets(decisions, placed_time="cutoff")))
     return decisions.selectExpr(
         "market_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trapline.config import TRAIN_BEFORE
 from trapline.functions.expressions import derive, moment
-from trapline.models.recalibration import GRID_STEPS, fit_isotonic, fit_logistic, grid_point
+from trapline.models.recalibration import fit_isotonic, fit_logistic, grid_point
 from trapline.operators.calibration import MODEL_SCORES, quality_scores, reliability
 from trapline.sources.schemas import PREDICTIONS, Table
 from trapline.sources.store import Store, read_table, replace
@@ -41,8 +41,9 @@ def isotonic_recalibration(
     store = Store(spark, output_dir, data_dir)
     predictions = store.require(PREDICTIONS).where("base_prob IS NOT NULL")
     is_early = F.col("race_time") < moment(train_before)
-    values = ", ".join("NULL" if value is None else f"{value!r}D" for value in fit_isotonic(predictions.where(is_early)))
-    store.commit(replace(ISOTONIC_MAP, spark.sql(f"SELECT posexplode(array({values})) AS (grid_point, recalibrated_prob)")))
-    saved_map = F.broadcast(store.read(ISOTONIC_MAP).where(f"grid_point BETWEEN 0 AND {GRID_STEPS}"))
+    fitted = ISOTONIC_MAP.of(spark, list(enumerate(fit_isotonic(predictions.where(is_early)))))
+    store.commit(replace(ISOTONIC_MAP, fitted))
     later = derive(predictions.where(~is_early), grid_point=grid_point("base_prob"))
-    return later.join(saved_map, "grid_point", "left").select(*PREDICTIONS.key, "base_prob", "recalibrated_prob")
+    # The map has 1,001 rows, whatever the data.
+    mapped = later.join(F.broadcast(fitted), "grid_point", "left")
+    return mapped.select(*PREDICTIONS.key, "base_prob", "recalibrated_prob")

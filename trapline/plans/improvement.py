@@ -173,10 +173,12 @@ def retrain_and_reoptimize(
     log.info("log loss on the test days: %s; the new models are %s", loss, "published" if improved else "discarded")
 
     strategies = materialize(tested_strategies(scored, rule, thresholds, min_bets, bankroll))
-    placed = search.placed_wagers(store.require(BETS)).groupBy("strategy")
-    compared = strategies.join(placed.agg(*named(placed_roi_pct=percent("sum(profit)", "sum(stake)"))), "strategy", "left")
-    changes = [replace(STRATEGIES, derive(compared, models_published=str(improved))), replace(MODEL_EVALUATION, losses)]
+    placed = search.placed_wagers(store.require(BETS))
+    record = placed.groupBy("strategy").agg(*named(placed_roi_pct=percent("sum(profit)", "sum(stake)")))
+    compared = derive(strategies.join(record, "strategy", "left"), models_published=str(improved))
+    changes = [replace(STRATEGIES, compared), replace(MODEL_EVALUATION, losses)]
     if improved:
-        changes += [*model_changes(spark, scorer), replace(BETTING_RULE, rule_rows(spark, revised_rule(rule, strategies)))]
+        changes += model_changes(spark, scorer)
+        changes.append(replace(BETTING_RULE, rule_rows(spark, revised_rule(rule, strategies))))
     store.commit(*changes)
     return store.read(STRATEGIES)

@@ -10,7 +10,7 @@ from trapline.operators import loading
 from trapline.operators.rows import earliest, latest, without_keys_of
 from trapline.operators.validation import accepted, refused
 from trapline.session import materialize
-from trapline.sources.bet_logs import IS_BET, RECORD_ORDER, bet_records, parse_bet_logs
+from trapline.sources.array_logs import IS_BET, RECORD_ORDER, bet_records, parse_logs
 from trapline.sources.schemas import (
     BET_LOG_FILES,
     BETS,
@@ -89,8 +89,9 @@ def load_predictions(spark: SparkSession, data_dir: str, output_dir: str | None
     last_id = loading.highest(before, "prediction_id")
     entries = materialize(loading.check_prediction_log(read_table(spark, data_dir, PREDICTION_LOG)))
     new = without_keys_of(accepted(entries), before, PREDICTIONS.key)
+    new = new.select("entry_id", *(name for name in PREDICTIONS.columns if name in new.columns))
     store.commit(
-        append(FULL_PREDICTIONS, loading.with_prediction_ids(new, loading.ENTRY_ORDER, last_id)),
+        append(FULL_PREDICTIONS, loading.with_consecutive_ids(new, "prediction_id", loading.ENTRY_ORDER, last_id)),
         store.insert_new(PREDICTION_LOG.quarantine(), loading.as_logged(refused(entries))),
     )
     return derive(store.read(PREDICTIONS), last_id=last_id).selectExpr(
@@ -119,7 +120,7 @@ def merge_session_logs(spark: SparkSession, data_dir: str, output_dir: str | Non
     Unreadable files, and records of failed orders or without an id, are quarantined.
     """
     store = Store(spark, output_dir, data_dir)
-    files = parse_bet_logs(read_table(spark, data_dir, BET_LOG_FILES))
+    files = parse_logs(read_table(spark, data_dir, BET_LOG_FILES))
     files = materialize(derive(files, json_text="IF(records IS NULL, json_text, NULL)"))
     records = bet_records(files)
     newest = f"max_by(struct({', '.join(records.columns)}), struct({', '.join(RECORD_ORDER)}))"
@@ -156,7 +157,7 @@ def load_bets(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     whose race is unknown and unreadable files are quarantined.
     """
     store = Store(spark, output_dir, data_dir)
-    files = parse_bet_logs(read_table(spark, data_dir, BET_LOG_FILES))
+    files = parse_logs(read_table(spark, data_dir, BET_LOG_FILES))
     logged = earliest(bet_records(files).where(IS_BET), ["bet_id"], RECORD_ORDER)
     judged = materialize(loading.sort_out_bets(logged, store.read(BETS), store.read(RACES)))
     new = derive(
@@ -177,6 +178,6 @@ def load_bets(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def reconcile_bet_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bets on which the newest log record and the bets table disagree."""
-    records = bet_records(parse_bet_logs(read_table(spark, data_dir, BET_LOG_FILES))).where(IS_BET)
+    records = bet_records(parse_logs(read_table(spark, data_dir, BET_LOG_FILES))).where(IS_BET)
     compared = records.select("bet_id", *RECORD_ORDER, "won", "stake", "profit", "winner_selection_id")
     return loading.reconcile_bets(latest(compared, ["bet_id"], RECORD_ORDER), read_table(spark, data_dir, BETS))

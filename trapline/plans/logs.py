@@ -12,7 +12,7 @@ from trapline.operators.documents import RACE_DOCUMENTS, build_documents, docume
 from trapline.operators.performance import bet_log_summaries
 from trapline.operators.rows import latest
 from trapline.session import materialize
-from trapline.sources.bet_logs import parse_bet_logs, read_bet_log_folder
+from trapline.sources.array_logs import parse_logs
 from trapline.sources.files import SESSION_FOLDER
 from trapline.sources.schemas import BET_LOG_FILES, BETS, FULL_BETS, PREDICTION_LOG, RACE_RECORDS, RACES
 from trapline.sources.session_logs import log_changes, log_checksums
@@ -65,11 +65,4 @@ def save_session_logs(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def bet_log_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report win rate, profit and return on stake from each session's newest readable bet log."""
-    return bet_log_summaries(parse_bet_logs(read_table(spark, data_dir, BET_LOG_FILES)))
-
-
-def collect_bet_logs(spark: SparkSession, logs_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the bet log files below a folder to the ``bet_log_files`` table, and list the table's files."""
-    store = Store(spark, output_dir)
-    store.commit(store.insert_new(BET_LOG_FILES, read_bet_log_folder(spark, logs_dir)))
-    return store.read(BET_LOG_FILES).drop("json_text")
+    return bet_log_summaries(parse_logs(read_table(spark, data_dir, BET_LOG_FILES)))

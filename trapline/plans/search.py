@@ -69,7 +69,8 @@ def strategy_search_from_bets(
     spark: SparkSession, data_dir: str, *, thresholds: Sequence[int] = THRESHOLDS_PCT, min_bets: int = VIABLE_BETS
 ) -> DataFrame:
     """Search the placed bets for profitable strategies that fix one or two of venue, grade and field size."""
-    wagers = search.with_field_size(placed_wagers(read_table(spark, data_dir, BETS)), read_table(spark, data_dir, RACES))
+    bets, races = read_table(spark, data_dir, BETS), read_table(spark, data_dir, RACES)
+    wagers = search.with_field_size(placed_wagers(bets), races)
     strategies = search.fully_named(sweep(wagers, SEGMENT, thresholds, subsets(SEGMENT, [1, 2]), min_bets), SEGMENT)
     viable = derive(
         strategies.where("staked > 0 AND profit > 0"), roi_pct=rounded_percent("profit", "staked", "decimal(18,1)")

@@ -30,7 +30,12 @@ def register_sessions(spark: SparkSession, data_dir: str, output_dir: str | None
         store.read(SESSIONS)
         .join(known, "session_id", "left")
         .selectExpr(
-            "session_id", "known IS NULL AS inserted", "started_at", "dry_run", "scan_interval_minutes", "deployment_env"
+            "session_id",
+            "known IS NULL AS inserted",
+            "started_at",
+            "dry_run",
+            "scan_interval_minutes",
+            "deployment_env",
         )
     )
 

@@ -159,7 +159,8 @@ def walk_forward_retraining(
             runners.where(f"month_start = DATE '{month}'"),
             sums=tree_sums(fit_ensembles(earlier, "won", WIN_FEATURES, [model])),
         )
-        return WALK_FORWARD_SCORES.conform(derive(summed, train_rows=str(train_rows[month]), win_prob=sigmoid("sums[0]")))
+        scored = derive(summed, train_rows=F.lit(train_rows[month]), win_prob=sigmoid("sums[0]"))
+        return WALK_FORWARD_SCORES.conform(scored)
 
     return reduce(DataFrame.unionByName, concurrently(spark, score, train_rows), WALK_FORWARD_SCORES.empty(spark))
 
@@ -191,7 +192,8 @@ def train_profit_model(
         candidates.selectExpr(*shown, f"CAST({EARNINGS} AS {AMOUNT}) AS actual_profit", *PROFIT_FEATURES)
     )
     is_early = F.col("race_time") < moment(train_before)
-    models = fit_ensembles(candidates.where(is_early).where("won IS NOT NULL"), "actual_profit", PROFIT_FEATURES, [model])
+    history = candidates.where(is_early).where("won IS NOT NULL")
+    models = fit_ensembles(history, "actual_profit", PROFIT_FEATURES, [model])
 
     # No bet can lose more than its stake or win more than its odds, which also bounds the ranking.
     possible = f"CAST(least(greatest(sums[0], -stake), stake * (runner_odds - 1)) AS {AMOUNT})"

@@ -57,9 +57,10 @@ class Folder:
     """Small text files below a path, through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._hadoop_path(str(path))
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(location).toString()
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -81,9 +81,15 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None, source: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path or new_shared_dir(spark))
-        self._state = {"version": 0, "source": source and str(source), "tables": {}, "batches": {}}
+        self._given_source = source and Folder(spark, source).path
+        self._state = {"version": 0, "source": None, "tables": {}, "batches": {}}
         self.refresh()
 
+    @property
+    def source(self) -> str | None:
+        """The folder behind this one: that given on opening, or else that of the last job to write here."""
+        return self._state["source"] if self._given_source in (None, self.folder.path) else self._given_source
+
     @staticmethod
     def _version_file(version: int) -> str:
         return f"_versions/{version:010d}.json"
@@ -110,21 +116,19 @@ class Store:
         ``scope`` selects rows before revisions are resolved, so it may use only columns that never
         change for a key.
         """
-        parts, source = self._state["tables"].get(table.name), self._state["source"]
-        if parts is not None:
-            rows = self._read_parts(table, parts["rows"], scope)
-            if not parts["revisions"]:
-                return rows
-            marked = table.with_columns(_withdrawn="boolean", _version="int")
-            revisions = self._read_parts(marked, parts["revisions"], scope)
-            revised = latest(revisions, table.key, ["_version"])
-            current = revised.where("NOT _withdrawn").selectExpr(*table.columns)
-            return without_keys_of(rows, revisions, table.key).unionByName(current)
-        if self.folder.has(f"{table.name}.parquet"):
-            return scope(read_files(self.spark, table, f"{self.folder.path}/{table.name}.parquet"))
-        if source and source.rstrip("/") != self.folder.path:
-            return Store(self.spark, source).find(table, scope)
-        return None
+        holder = self._holder(table)
+        if holder is None:
+            return None
+        parts = holder._state["tables"].get(table.name)
+        if parts is None:
+            return scope(read_files(self.spark, table, holder._plain_path(table)))
+        rows = holder._read_parts(table, parts["rows"], scope)
+        if not parts["revisions"]:
+            return rows
+        marked = table.with_columns(_withdrawn="boolean", _version="int")
+        revisions = holder._read_parts(marked, parts["revisions"], scope)
+        current = latest(revisions, table.key, ["_version"]).where("NOT _withdrawn").selectExpr(*table.columns)
+        return without_keys_of(rows, revisions, table.key).unionByName(current)
 
     def read(self, table: Table, scope: Scope = everything) -> DataFrame:
         """As :meth:`find`, but a table that nobody has written yet is empty."""
@@ -135,7 +139,7 @@ class Store:
         """As :meth:`find`, but it is an error if there is no such table."""
         rows = self.find(table)
         if rows is None:
-            raise FileNotFoundError(f"no table {table.name} in {self._state['source'] or self.folder.path}")
+            raise FileNotFoundError(f"no table {table.name} in {self.source or self.folder.path}")
         return rows
 
     def insert_new(self, table: Table, rows: DataFrame) -> Change:
@@ -148,7 +152,7 @@ class Store:
         if len(set(names)) < len(names):
             raise ValueError(f"a commit takes one change per table, not {names}")
         state = copy.deepcopy(self._state)
-        state["version"] += 1
+        state.update(version=self.version + 1, source=self.source)
         state["batches"].update([batch] if batch else [])
         writes = []
         for change in changes:
@@ -178,6 +182,15 @@ class Store:
             self.commit(*(replace(table, self.read(table)) for table in scattered))
         return scattered
 
+    def _plain_path(self, table: Table) -> str:
+        return f"{self.folder.path}/{table.name}.parquet"
+
+    def _holder(self, table: Table) -> Store | None:
+        """The first folder that has the table: this one, its source, the source of that, and so on."""
+        if table.name in self._state["tables"] or self.folder.has(f"{table.name}.parquet"):
+            return self
+        return Store(self.spark, self.source)._holder(table) if self.source else None
+
     def _read_parts(self, table: Table, parts: list[str], scope: Scope) -> DataFrame:
         paths = [f"{self.folder.path}/{part}" for part in parts]
         # Spark discovers session folders below one root at a time.
@@ -199,10 +212,9 @@ class Store:
 
     def _original(self, table: Table) -> DataFrame | None:
         """A table that this folder has yet to copy. Plain files keep their own columns, as nulls cost time too."""
-        for folder in filter(None, (self.folder.path, self._state["source"])):
-            store = Store(self.spark, folder)
-            if table.name not in store._state["tables"] and store.folder.has(f"{table.name}.parquet"):
-                return self.spark.read.parquet(f"{store.folder.path}/{table.name}.parquet", mergeSchema=True)
+        holder = self._holder(table)
+        if holder and table.name not in holder._state["tables"]:
+            return self.spark.read.parquet(holder._plain_path(table), mergeSchema=True)
         return self.find(table)
 
 

@@ -20,7 +20,7 @@ from trapline.functions.expressions import derive, named
 from trapline.functions.money import AMOUNT, TOTAL
 from trapline.models.scoring import Scorer, TreeScorer
 from trapline.operators import books, markets, processing
-from trapline.operators.loading import highest, with_prediction_ids
+from trapline.operators.loading import highest
 from trapline.operators.markets import LISTING_ORDER, RACE_COLUMNS
 from trapline.operators.rows import latest
 from trapline.operators.settlement import label_predictions, pay_bets, with_results
