@@ -152,7 +152,8 @@ def rigged_season(logged) -> dict[str, list[dict]]:
     """Level fields at odds of 6, in which trap 1 wins half the races; only the races table knows the winners."""
     runners, races = [], []
     for number in range(600):
-        start, winner = at(-240 * number), 1 if number % 2 else 2 + number // 2 % 5
+        # Five races a day, so that the hour says nothing about the winner.
+        start, winner = at(-288 * number), 1 if number % 2 else 2 + number // 10 % 5
         races.append(race(str(number), race_time=start, winner_selection_id=winner))
         runners += [
             prediction(10 * number + trap, str(number), trap, 6, logged(trap, winner), trap=trap, race_time=start)

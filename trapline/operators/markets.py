@@ -96,15 +96,15 @@ def with_books(listings: DataFrame, books: DataFrame, how: str = "inner") -> Dat
 
 
 def with_field(markets: DataFrame, *listed_fields: str) -> DataFrame:
-    """Narrow the listed ``runners`` to those in the ``book``, in listed order, as a race record has them.
+    """Narrow the ``runners`` of :func:`with_traps` to those in the ``book``, as a race record has them.
 
     Both lists lie in the market's own row, so runners are matched without a shuffle. ``listed_fields``
-    names further fields of :func:`with_traps` to keep.
+    names further fields of theirs to keep.
     """
     further = "".join(f", listed.{name} AS {name}" for name in listed_fields)
     return derive(
-        with_traps(derive(markets, _listed="runners.selection_id")),
-        num_runners="coalesce(array_size(array_intersect(_listed, book.selection_id)), 0)",
+        markets,
+        num_runners="coalesce(array_size(array_intersect(runners.selection_id, book.selection_id)), 0)",
         runners=f"""coalesce(flatten(transform(runners, listed -> transform(
             filter(book, priced -> priced.selection_id = listed.selection_id),
             priced -> struct(
@@ -113,12 +113,17 @@ def with_field(markets: DataFrame, *listed_fields: str) -> DataFrame:
                 listed.trap AS trap,
                 priced.ltp AS ltp,
                 priced.runner_status AS status{further})))), array())""",
-    ).drop("_listed", "book")
+    ).drop("book")
+
+
+def described(listings: DataFrame) -> DataFrame:
+    """The listings with all that is read from their own text: grade and traps."""
+    return with_grade(with_traps(listings))
 
 
 def assemble_races(markets: DataFrame) -> DataFrame:
-    """Turn listings with their books into races shaped like race records, fetched at the cut-off."""
-    return derive(with_grade(with_header(with_field(markets))), record_id="listing_id", fetch_time="cutoff")
+    """Turn described listings with their books into races shaped like race records, fetched at the cut-off."""
+    return derive(with_header(with_field(markets)), record_id="listing_id", fetch_time="cutoff")
 
 
 def recorded_races(race_records: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
-from trapline.config import BettingRule
+from trapline.config import COUNTRIES, BettingRule
 from trapline.functions.expressions import derive
 from trapline.functions.times import RACE_TIME_PARTS, write_time
 from trapline.models.scoring import Scorer, score_runners
@@ -12,7 +14,15 @@ from trapline.operators.books import best_prices, books_as_of
 from trapline.operators.features import scorable_runners, with_features, with_optimizer_features
 from trapline.operators.fields import Field
 from trapline.operators.loading import with_new_ids
-from trapline.operators.markets import assemble_races, field_runners, with_books
+from trapline.operators.markets import (
+    RACE_COLUMNS,
+    assemble_races,
+    described,
+    field_runners,
+    newest_listings,
+    win_markets,
+    with_books,
+)
 from trapline.operators.strategy import decide, top_runners
 from trapline.session import materialize
 from trapline.sources.schemas import PREDICTIONS, RACE_RECORDS, TIME
@@ -23,9 +33,13 @@ FIELD = Field(("market_id", "cutoff"))
 ASSEMBLED_RACES = RACE_RECORDS.with_columns(race_time=TIME, cutoff=TIME, num_runners="int", snapshot_id="bigint")
 
 
+def bettable_markets(catalogue: DataFrame, countries: Sequence[str] = COUNTRIES) -> DataFrame:
+    """The newest listing of each win market, described and ready to be given a cut-off."""
+    return materialize(described(win_markets(newest_listings(catalogue, *RACE_COLUMNS), countries)))
+
+
 def races_at_cutoff(listings: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:
-    """Assemble each listing with the book at its ``cutoff``; with ``how='left'`` also if there is none."""
-    listings = materialize(listings)
+    """Assemble each bettable market with the book at its ``cutoff``; with ``how='left'`` also if there is none."""
     markets = with_books(listings, best_prices(books_as_of(books, listings)), how)
     return assemble_races(markets).selectExpr(*ASSEMBLED_RACES.columns)
 

@@ -12,7 +12,7 @@ from trapline.functions.expressions import derive, literal_table
 from trapline.models.scoring import Scorer, TreeScorer
 from trapline.operators import backtests, processing
 from trapline.operators.books import deciding_results, result_snapshots
-from trapline.operators.markets import RACE_COLUMNS, newest_listings, win_markets, with_cutoff
+from trapline.operators.markets import with_cutoff
 from trapline.operators.strategy import decide, top_runners
 from trapline.sources.schemas import BETS, BOOK_PRICES, MARKET_CATALOGUE, MODEL_TREES, PREDICTIONS
 from trapline.sources.store import read_table
@@ -72,7 +72,7 @@ def feed_backtest_by_target(
     targets = sorted(set(targets))
     scorer = scorer or TreeScorer.load(read_table(spark, data_dir, MODEL_TREES))
     books = read_table(spark, data_dir, BOOK_PRICES)
-    listings = win_markets(newest_listings(read_table(spark, data_dir, MARKET_CATALOGUE), *RACE_COLUMNS))
+    listings = processing.bettable_markets(read_table(spark, data_dir, MARKET_CATALOGUE))
     timed = with_cutoff(derive(listings, target_minutes=F.explode(F.lit(targets))), "target_minutes")
     scored = processing.score_races(processing.races_at_cutoff(timed, books), scorer)
     bets = decide(processing.picks(scored, "race_grade", "race_time"), rule).where("stake IS NOT NULL")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from trapline.models.scoring import Scorer, TreeScorer
 from trapline.operators import processing
 from trapline.operators.documents import RACE_DOCUMENTS, build_documents
 from trapline.operators.loading import highest, race_changes, with_new_ids
-from trapline.operators.markets import RACE_COLUMNS, newest_listings, win_markets, with_cutoff
+from trapline.operators.markets import with_cutoff
 from trapline.operators.scheduling import due_between
 from trapline.operators.sessions import session_of_run
 from trapline.operators.strategy import decide, dry_run_bets, top_runners
@@ -74,7 +75,7 @@ def process_races_scheduled(
     rule = rule or published_rule(store)
     scorer = scorer or TreeScorer.load(store.read(MODEL_TREES))
 
-    listings = win_markets(newest_listings(read_table(spark, data_dir, MARKET_CATALOGUE), *RACE_COLUMNS), countries)
+    listings = processing.bettable_markets(read_table(spark, data_dir, MARKET_CATALOGUE), countries)
     if session_id:
         listings = derive(listings, session_id=F.lit(session_id))
     books = read_table(spark, data_dir, BOOK_PRICES)
@@ -141,7 +142,7 @@ def process_races_ahead(
     rule = rule or published_rule(store)
     scorer = scorer or TreeScorer.load(store.read(MODEL_TREES))
 
-    listings = win_markets(newest_listings(read_table(spark, data_dir, MARKET_CATALOGUE), *RACE_COLUMNS), countries)
+    listings = processing.bettable_markets(read_table(spark, data_dir, MARKET_CATALOGUE), countries)
     listings = derive(listings, cutoff=floor_time("race_time", run_minutes))
     listings = derive(listings, session_id=session_name("cutoff"))
     markets = materialize(processing.races_at_cutoff(listings, read_table(spark, data_dir, BOOK_PRICES), "left"))

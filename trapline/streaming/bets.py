@@ -15,7 +15,16 @@ from trapline.operators.settlement import as_results, pay_bets, with_results
 from trapline.session import materialize
 from trapline.sources.schemas import BETS, MARKET_BOOKS, ODDS, RACES, TIME, Table
 from trapline.sources.store import Change, Store, append, read_table, upsert
-from trapline.streaming.runner import Pace, follow, from_side, interleave, onward, read_stream, touching
+from trapline.streaming.runner import (
+    Pace,
+    follow,
+    for_small_state,
+    from_side,
+    interleave,
+    onward,
+    read_stream,
+    touching,
+)
 
 SESSION_TOTALS = Table(
     "session_totals",
@@ -68,7 +77,7 @@ def stream_running_totals(
 ) -> DataFrame:
     """Keep each session's bets, wins, losses, pending bets, stake and profit up to date as bets arrive."""
     store = Store(spark, output_dir)
-    bets = read_stream(spark, data_dir, BETS, pace)
+    bets = read_stream(for_small_state(spark), data_dir, BETS, pace)
     totals = bets.groupBy("session_id").agg(*named(**BET_TOTALS, last_placed="max(placed_time)"))
     follow(totals, store, SESSION_TOTALS.name, lambda changed: [upsert(SESSION_TOTALS, changed)], pace)
     return store.read(SESSION_TOTALS)
@@ -89,12 +98,16 @@ def stream_settle_bets(
     store = Store(spark, output_dir)
 
     def advance(batch: DataFrame) -> list[Change]:
+        batch = materialize(batch)
         touched = touching(batch, "market_id")
-        candidates = from_side(batch, "result").unionByName(store.read(MARKET_RESULTS, touched))
-        results = materialize(deciding_results(candidates, touched(read_table(spark, data_dir, RACES)), delay_minutes))
-        bets = from_side(batch, "bet").unionByName(store.read(BET_SETTLEMENTS, touched).selectExpr(*OPEN_BET))
-        settled = pay_bets(with_results(bets, as_results(results), "left"))
-        return [upsert(MARKET_RESULTS, results), upsert(BET_SETTLEMENTS, settled)]
+        known = store.read(MARKET_RESULTS, touched)
+        races = touched(read_table(spark, data_dir, RACES))
+        results = materialize(deciding_results(from_side(batch, "result").unionByName(known), races, delay_minutes))
+        # Stored bets are looked at again only if their market's result is new.
+        new_results = results.join(known, "snapshot_id", "left_anti")
+        waiting = store.read(BET_SETTLEMENTS, touching(new_results, "market_id")).selectExpr(*OPEN_BET)
+        settled = pay_bets(with_results(from_side(batch, "bet").unionByName(waiting), as_results(results), "left"))
+        return [upsert(MARKET_RESULTS, new_results), upsert(BET_SETTLEMENTS, settled)]
 
     both = interleave(
         "market_id",

@@ -9,7 +9,7 @@ from trapline.operators.loading import ENTRY_ORDER
 from trapline.operators.rows import earliest, without_keys_of
 from trapline.sources.schemas import PREDICTION_LOG, PREDICTIONS, TIME, Table
 from trapline.sources.store import Change, Store, append, read_table, upsert
-from trapline.streaming.runner import Pace, follow, read_stream, within
+from trapline.streaming.runner import Pace, follow, for_small_state, read_stream, within
 
 FLUSHED_PREDICTIONS = PREDICTION_LOG.renamed("flushed_predictions", key=PREDICTIONS.key)
 
@@ -62,6 +62,7 @@ def stream_calibration_monitor(
     The state is one row per venue and day, so it can stay open for late rows indefinitely.
     """
     store = Store(spark, output_dir)
-    windows = sliding_calibration(read_stream(spark, data_dir, PREDICTIONS, pace), min_probability, days)
+    predictions = read_stream(for_small_state(spark), data_dir, PREDICTIONS, pace)
+    windows = sliding_calibration(predictions, min_probability, days)
     follow(windows, store, CALIBRATION_WINDOWS.name, lambda changed: [upsert(CALIBRATION_WINDOWS, changed)], pace)
     return store.read(CALIBRATION_WINDOWS)

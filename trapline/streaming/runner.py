@@ -10,7 +10,8 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapline.session import working_tables
+from trapline.operators.joins import lookup_join
+from trapline.session import materialize, working_tables
 from trapline.sources.files import Folder
 from trapline.sources.schemas import Table
 from trapline.sources.store import Change, Scope, Store
@@ -37,6 +38,17 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace) ->
     return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
 
 
+def for_small_state(spark: SparkSession) -> SparkSession:
+    """A session for a stream that aggregates into few keys, with one state partition per core.
+
+    Every state partition writes files in every batch, and the number is fixed for the stream's life. The
+    thousands of shuffle partitions that suit the batch jobs would cost far more than the work itself.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session
+
+
 def interleave(key: str, **sides: DataFrame) -> DataFrame:
     """Several streams as one, so that they advance together: the key, and each row in a struct of its side."""
     tagged = (stream.selectExpr(key, f"struct(*) AS {side}") for side, stream in sides.items())
@@ -121,6 +133,7 @@ def onward(batch: DataFrame, column: str) -> Scope:
 
 
 def touching(batch: DataFrame, key: str) -> Scope:
-    """Select the stored rows whose key occurs in the batch."""
-    in_range = within(batch, key)
-    return lambda stored: in_range(stored).join(batch.select(key).distinct(), key, "left_semi")
+    """Select the stored rows whose key occurs in the batch. Nothing is looked up until a table is read."""
+    keys = cache(lambda: materialize(batch.select(key).distinct()))
+    in_range = cache(lambda: within(keys(), key))
+    return lambda stored: lookup_join(in_range()(stored), keys(), key)

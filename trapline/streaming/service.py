@@ -184,7 +184,7 @@ class Service:
         )
         winner = "get(filter(runners, runner -> runner.selection_id = winner_selection_id), 0)"
         races = derive(
-            markets.assemble_races(with_book).where("num_runners > 0"),
+            markets.assemble_races(markets.described(with_book)).where("num_runners > 0"),
             winner_name=f"{winner}.runner_name",
             winner_odds=f"{winner}.ltp",
         )
