@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.driver.memory": "6g",
     # The tests compile thousands of short-lived plans; the JVM's optimising compiler only slows them down.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # Lets the sessions that streams clone share generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Not UTC, and with daylight saving, to show that no result depends on the zone.
     "spark.sql.session.timeZone": "America/New_York",

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Races shuffle to very few bytes but are costly to assemble, so small batches should still spread out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One micro-batch of the service needs more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression is most of the time spent building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
