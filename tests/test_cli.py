@@ -42,7 +42,7 @@ def test_a_refusal_is_a_message_and_not_a_traceback():
 
 def test_tables_and_analysis_views_can_be_queried_by_name(spark, tables):
     data_dir = tables(predictions=[prediction(1, won=True)], bets=[bet("a", won=True)])
-    query = """SELECT venue, profit, (SELECT count(*) FROM races) AS races,
+    query = """SELECT venue, profit, (SELECT count(*) FROM races WHERE is_weekend) AS races,
                       (SELECT sum(wins) FROM betting_performance) AS wins
                FROM grid_search_data JOIN predictions_with_results USING (market_id)"""
     assert by_key(sql(spark, data_dir, query=query), "venue", "profit", "races", "wins") == {"Testford": (65, 0, 1)}

@@ -29,7 +29,7 @@ def test_models_survive_their_table_and_its_size_is_checked(spark):
     table = ensemble_rows(spark, {"mixed": MIXED})
     assert load_ensembles(table, ["mixed"]) == [MIXED]
     with pytest.raises(ValueError, match="too many"):
-        load_ensembles(table, ["mixed"], max_trees=1)
+        load_ensembles(table, ["mixed"], max_leaves=4)
 
 
 def test_scoring_refuses_to_start_without_both_models(spark, tables):

@@ -40,6 +40,18 @@ def test_a_table_follows_a_series_of_changes_and_compacts_to_the_same(spark, out
     assert content(store) == {"z": "5"}
 
 
+def test_merging_as_a_stream_does_keeps_the_content_and_few_parts(spark, out, notes, monkeypatch):
+    monkeypatch.setattr("trapline.sources.store.PARTS_PER_MERGE", 3)
+    store, expected = Store(spark, out), {}
+    for step in range(13):
+        revised, withdrawn = {str(step % 5): str(step)}, str((step + 2) % 5)
+        store.commit(upsert(NOTES, notes(revised), notes({withdrawn: ""})), append(OTHER, notes({str(step): ""})))
+        store.merge_recent_parts()
+        expected = {key: text for key, text in (expected | revised).items() if key != withdrawn}
+    assert content(Store(spark, out)) == expected and len(content(store, OTHER)) == 13
+    assert all(len({Path(file).parent for file in store.read(table).inputFiles()}) <= 4 for table in (NOTES, OTHER))
+
+
 def test_a_commit_that_fails_half_way_shows_nothing_and_can_be_repeated(spark, out, notes):
     store = Store(spark, out)
     store.commit(append(NOTES, notes({"a": "1"})))

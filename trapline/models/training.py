@@ -7,11 +7,12 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive
@@ -35,6 +36,7 @@ MAX_CATEGORIES = 24
 MISSING = -1e30
 
 ROWS_PER_PARTITION = 500_000
+MIN_PARTITIONS = 8
 MAX_BINS = 32
 
 NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
@@ -68,6 +70,23 @@ def _questions(rows: DataFrame, features: Sequence[str]) -> tuple[list[Split], i
     return numeric + categories, sum(row["count"] for row in frequent if not row.feature)
 
 
+def _feature_vector(questions: Sequence[Split]) -> Column:
+    """The numeric features, then one indicator per category.
+
+    The indicators are a loop over a list. Spelled out one by one, they make a generated method too long
+    for the JVM to compile.
+    """
+    numbers = ", ".join(f"coalesce(CAST({q.feature} AS DOUBLE), {MISSING})" for q in questions if q.category is None)
+    parts = [F.expr(f"array({numbers})")]
+    for feature, asked in groupby((q for q in questions if q.category is not None), key=lambda q: q.feature):
+        parts.append(_indicators(F.col(feature), [question.category for question in asked]))
+    return array_to_vector(F.concat(*parts))
+
+
+def _indicators(text: Column, categories: list[str]) -> Column:
+    return F.transform(F.lit(categories), lambda category: (category == text).cast("double"))
+
+
 def _leaves(nodes: Iterator[tuple[str, str, str]], path: tuple = ()) -> Iterator[tuple[tuple, float]]:
     """Each leaf's value with the (place, border, went right) turns that lead to it, from nodes in pre-order."""
     place, border, value = next(nodes)
@@ -104,19 +123,12 @@ def fit_ensembles(
     if not count:
         log.warning("there are no rows to learn %s from; the models are constant", label)
         return [Ensemble((Tree((), (0.0,)),)) for _ in sizes]
-    values = [
-        F.expr(f"coalesce(CAST({split.feature} AS DOUBLE), {MISSING})")
-        if split.category is None
-        else (F.col(split.feature) == split.category).cast("double")
-        for split in questions
-    ]
-    partitions = max(math.ceil(count / ROWS_PER_PARTITION), min(4, math.ceil(count / 10_000)))
+    partitions = max(math.ceil(count / ROWS_PER_PARTITION), min(MIN_PARTITIONS, math.ceil(count / 20_000)))
     vectors = (
-        runners.select("race_time", F.col(label).cast("double").alias("label"), F.array(*values).alias("values"))
-        .withColumn("place", F.xxhash64("race_time", "label", "values"))
+        derive(runners, label=f"CAST({label} AS DOUBLE)", place=f"xxhash64(race_time, {label}, {', '.join(features)})")
         .repartition(partitions, "place")
         .sortWithinPartitions("place")
-        .select("label", array_to_vector(F.col("values")).alias("features"))
+        .select("label", _feature_vector(questions).alias("features"))
         .cache()
     )
     # Spark's classifier models half the log-odds.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trapline.sources.schemas import MODEL_TREES
 
 # Models are sent to every task, so their size is checked when they are loaded.
-MAX_TREES = 200_000
+MAX_LEAVES = 30_000_000
 
 
 class Split(NamedTuple):
@@ -48,13 +48,14 @@ class Ensemble:
         return Ensemble((*scaled, Tree((), (intercept,))))
 
 
-def load_ensembles(model_trees: DataFrame, names: Sequence[str], max_trees: int = MAX_TREES) -> list[Ensemble]:
+def load_ensembles(model_trees: DataFrame, names: Sequence[str], max_leaves: int = MAX_LEAVES) -> list[Ensemble]:
     """The named models of a ``model_trees`` table. It is an error if one is absent."""
-    rows = model_trees.where(F.col("model_name").isin(*names)).limit(max_trees + 1).collect()
-    if len(rows) > max_trees:
-        raise ValueError(f"the models have over {max_trees} trees, too many to send to every task")
+    wanted = model_trees.where(F.col("model_name").isin(*names))
+    leaves = wanted.selectExpr("coalesce(sum(size(leaf_values)), 0)").first()[0]
+    if leaves > max_leaves:
+        raise ValueError(f"the models have {leaves} leaves, too many to send to every task; use a PandasScorer")
     trees = {name: [] for name in names}
-    for row in sorted(rows, key=lambda row: row.tree_id):
+    for row in sorted(wanted.collect(), key=lambda row: row.tree_id):
         trees[row.model_name].append(Tree(tuple(Split(*split) for split in row.splits), tuple(row.leaf_values)))
     if absent := [name for name in names if not trees[name]]:
         raise LookupError(f"model not found: {', '.join(absent)}")

@@ -35,7 +35,8 @@ def best_prices(books: DataFrame) -> DataFrame:
 
 def ticks(priced_books: DataFrame) -> DataFrame:
     """One row per runner of each snapshot from :func:`best_prices`."""
-    return priced_books.selectExpr("*", "inline(runners)").drop("runners")
+    # A plain inline makes Spark infer a filter that would work out every price a second time.
+    return priced_books.selectExpr("*", "inline_outer(runners)").where("selection_id IS NOT NULL").drop("runners")
 
 
 def books_as_of(books: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -24,8 +24,9 @@ from trapline.operators.markets import (
     with_books,
 )
 from trapline.operators.strategy import decide, top_runners
+from trapline.operators.validation import BET_RULES, PREDICTION_RULES, RACE_RULES, accepted, refused, with_violations
 from trapline.session import materialize
-from trapline.sources.schemas import PREDICTIONS, RACE_RECORDS, TIME
+from trapline.sources.schemas import FULL_BETS, PREDICTIONS, RACE_RECORDS, RACES, TIME, Table
 
 # A market may be decided at several cut-offs; each gives a field of its own.
 FIELD = Field(("market_id", "cutoff"))
@@ -51,8 +52,8 @@ def score_races(races: DataFrame, scorer: Scorer) -> DataFrame:
     return scored.selectExpr(*kept, "country_code", "runner_no", "cutoff", "cutoff AS prediction_time")
 
 
-def as_predictions(scored: DataFrame, rule: BettingRule, last_id: Column) -> DataFrame:
-    """Scored runners with an id and every feature that the predictions table holds.
+def storable_predictions(scored: DataFrame, rule: BettingRule, last_id: Column) -> DataFrame:
+    """The scored runners that the predictions table takes, with an id and every feature that it holds.
 
     The features are derived afresh in the shuffle that numbers the runners. That is much cheaper than
     carrying some fifty more columns through all the steps since scoring.
@@ -60,7 +61,7 @@ def as_predictions(scored: DataFrame, rule: BettingRule, last_id: Column) -> Dat
     numbered = with_new_ids(scored, "prediction_id", ["runner_no"], last_id)
     field = Field(("id_series", *FIELD.keys))
     featured = with_optimizer_features(with_features(numbered, field), field, "runner_no", rule)
-    return derive(featured, **RACE_TIME_PARTS)
+    return accepted(with_violations(derive(featured, **RACE_TIME_PARTS), PREDICTION_RULES))
 
 
 def picks(scored: DataFrame, *columns: str) -> DataFrame:
@@ -73,6 +74,12 @@ def decide_races(races: DataFrame, scored: DataFrame, rule: BettingRule) -> Data
     return derive(decisions, decision="IF(selection_id IS NULL, 'NO_PRICE', decision)")
 
 
+def refusals(races: DataFrame, scored: DataFrame, bets: DataFrame) -> list[tuple[Table, DataFrame]]:
+    """The rows that break their table's rules, each kind with the quarantine that it belongs in."""
+    checks = ((RACES, races, RACE_RULES), (PREDICTIONS, scored, PREDICTION_RULES), (FULL_BETS, bets, BET_RULES))
+    return [(table.quarantine(), refused(with_violations(rows, rules))) for table, rows, rules in checks]
+
+
 def as_race_log(races: DataFrame) -> DataFrame:
     return derive(races, race_time=write_time("race_time"))
 

@@ -19,16 +19,7 @@ from trapline.operators.markets import with_cutoff
 from trapline.operators.scheduling import due_between
 from trapline.operators.sessions import session_of_run
 from trapline.operators.strategy import decide, dry_run_bets, top_runners
-from trapline.operators.validation import (
-    BET_RULES,
-    PREDICTION_RULES,
-    RACE_RULES,
-    accepted,
-    refused,
-    storable_bets,
-    storable_races,
-    with_violations,
-)
+from trapline.operators.validation import storable_bets, storable_races
 from trapline.session import materialize
 from trapline.sources.rules import published_rule
 from trapline.sources.schemas import (
@@ -43,7 +34,27 @@ from trapline.sources.schemas import (
     RACES,
 )
 from trapline.sources.session_logs import log_changes
-from trapline.sources.store import Store, append, read_table, upsert
+from trapline.sources.store import Change, Store, append, read_table, upsert
+
+
+def _table_changes(
+    store: Store, races: DataFrame, scored: DataFrame, bets: DataFrame, rule: BettingRule
+) -> list[Change]:
+    """What processed races, their scored runners and their new bets do to the tables and the documents."""
+    stored_races, stored_predictions = store.read(RACES), store.read(PREDICTIONS)
+    # Stored runners are only marked at first, because the features of their rivals depend on them.
+    known = stored_predictions.selectExpr(*PREDICTIONS.key, "true AS already_stored")
+    marked = scored.join(known, list(PREDICTIONS.key), "left")
+    predictions = processing.storable_predictions(marked, rule, highest(stored_predictions, "prediction_id"))
+    new_bets = storable_bets(bets)
+    all_bets = store.read(BETS).unionByName(BETS.conform(new_bets))
+    return [
+        upsert(RACES, race_changes(stored_races, storable_races(races))),
+        append(FULL_PREDICTIONS, predictions.where("already_stored IS NULL")),
+        append(FULL_BETS, new_bets),
+        upsert(RACE_DOCUMENTS, build_documents(races, all_bets, stored_races, rule)),
+        *(store.insert_new(quarantine, rows) for quarantine, rows in processing.refusals(races, scored, bets)),
+    ]
 
 
 def process_races_scheduled(
@@ -83,27 +94,15 @@ def process_races_scheduled(
     races = materialize(processing.races_at_cutoff(due, books).where("num_runners > 0"))
     scored = materialize(processing.score_races(races, scorer))
 
-    stored_races, stored_predictions, stored_bets = map(store.read, (RACES, PREDICTIONS, BETS))
-    already_bet = stored_bets.selectExpr("market_id", "true AS already_bet").distinct()
+    already_bet = store.read(BETS).selectExpr("market_id", "true AS already_bet").distinct()
     decisions = processing.decide_races(races.drop("runners"), scored, rule).join(already_bet, "market_id", "left")
     decisions = materialize(derive(decisions, bet_inserted="stake IS NOT NULL AND already_bet IS NULL"))
-
-    runners = with_violations(scored, PREDICTION_RULES)
-    already_stored = stored_predictions.selectExpr(*PREDICTIONS.key, "true AS already_stored")
-    marked = runners.join(already_stored, list(PREDICTIONS.key), "left")
-    predictions = processing.as_predictions(marked, rule, highest(stored_predictions, "prediction_id"))
     bets = dry_run_bets(decisions.where("bet_inserted"), placed_time="cutoff")
-    all_bets = stored_bets.unionByName(BETS.conform(storable_bets(bets)))
-    store.commit(
-        upsert(RACES, race_changes(stored_races, storable_races(races))),
-        append(FULL_PREDICTIONS, accepted(predictions).where("already_stored IS NULL")),
-        append(FULL_BETS, storable_bets(bets)),
-        upsert(RACE_DOCUMENTS, build_documents(races, all_bets, stored_races, rule)),
-        store.insert_new(RACES.quarantine(), refused(with_violations(races, RACE_RULES))),
-        store.insert_new(PREDICTIONS.quarantine(), refused(runners)),
-        store.insert_new(FULL_BETS.quarantine(), refused(with_violations(bets, BET_RULES))),
-        *([store.insert_new(FULL_SESSIONS, session_of_run(races, schedule))] if session_id else []),
-    )
+
+    changes = _table_changes(store, races, scored, bets, rule)
+    if session_id:
+        changes.append(store.insert_new(FULL_SESSIONS, session_of_run(races, schedule)))
+    store.commit(*changes)
     return decisions.selectExpr(
         "market_id",
         "venue",

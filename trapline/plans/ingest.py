@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trapline.functions.expressions import named
 from trapline.operators.books import best_prices, ticks
-from trapline.operators.joins import salted_join
 from trapline.operators.loading import highest, with_consecutive_ids
 from trapline.operators.markets import flat_listings
 from trapline.operators.rows import earliest, without_keys_of
@@ -25,6 +24,7 @@ from trapline.sources.schemas import (
     TIME,
     Table,
 )
+from trapline.sources.scopes import touching, within
 from trapline.sources.store import Change, Store, append, read_table
 
 PRICE_TICKS = Table(
@@ -80,8 +80,8 @@ def ingest_books(
     store = Store(spark, output_dir)
     catalogue = read_table(spark, catalogue_dir or store.folder.path, MARKET_CATALOGUE)
     landed = parse_lines(spark.read.text(landing_dir), MARKET_BOOKS, ("snapshot_id", "market_id", "snapshot_ts"))
-    unseen = without_keys_of(landed.rows, store.read(MARKET_BOOKS), MARKET_BOOKS.key)
-    snapshots = salted_join(unseen, catalogue.select("market_id").distinct(), "market_id")
+    stored = store.read(MARKET_BOOKS, within(landed.rows, "snapshot_ts"))
+    snapshots = without_keys_of(touching(catalogue, "market_id")(landed.rows), stored, MARKET_BOOKS.key)
     store.commit(
         append(MARKET_BOOKS, snapshots),
         append(PRICE_TICKS, ticks(best_prices(snapshots))),

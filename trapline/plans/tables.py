@@ -6,18 +6,25 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trapline.functions.expressions import literal_table
+from trapline.functions.expressions import derive, literal_table
+from trapline.functions.times import RACE_TIME_PARTS
 from trapline.plans.performance import betting_performance, grid_search_data, predictions_with_results
 from trapline.sources.schemas import SOURCE_TABLES
 from trapline.sources.store import Store
 
+# Columns that the views of some tables offer without their being stored.
+VIEW_COLUMNS = {
+    "races": RACE_TIME_PARTS,
+    "predictions": {**RACE_TIME_PARTS, "win_probability": "calibrated_prob", "win_probability_raw": "base_prob"},
+}
+
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make each table of a data or output folder, and the analysis views over them, available to SQL."""
     store = Store(spark, data_dir)
     for name, table in {table.name: table for table in (*SOURCE_TABLES, *store.tables())}.items():
         with suppress(FileNotFoundError):
-            store.require(table).createOrReplaceTempView(name)
+            derive(store.require(table), **VIEW_COLUMNS.get(name, {})).createOrReplaceTempView(name)
     for view in (predictions_with_results, grid_search_data, betting_performance):
         with suppress(FileNotFoundError):
             view(spark, data_dir)

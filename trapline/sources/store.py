@@ -13,10 +13,12 @@ import copy
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
-from typing import Literal
+from itertools import product
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,14 +27,14 @@ from trapline.operators.rows import latest, without_keys_of
 from trapline.session import concurrently, new_shared_dir
 from trapline.sources.files import Folder, read_files, write_files
 from trapline.sources.schemas import Table
+from trapline.sources.scopes import Scope, everything
 
 log = logging.getLogger(__name__)
 
-Scope = Callable[[DataFrame], DataFrame]
+# A stream merges a table's newest parts when this many of them have been merged equally often.
+PARTS_PER_MERGE = 16
 
-
-def everything(rows: DataFrame) -> DataFrame:
-    return rows
+REVISION_MARKS = dict(_withdrawn="boolean", _version="int")
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,19 @@ class Change:
     withdraws: bool = False
 
 
+class _Part(NamedTuple):
+    """A folder to write: plain ``rows`` of a table, or ``revisions`` that supersede some of them.
+
+    ``merges`` counts how often its rows have been merged; it is -1 for the copy of a source table, which
+    has no peers of its size.
+    """
+
+    table: Table
+    role: Literal["rows", "revisions"]
+    rows: DataFrame
+    merges: int = 0
+
+
 def _kept(table: Table, rows: DataFrame) -> DataFrame:
     return derive(table.conform(rows), _withdrawn="false")
 
@@ -125,8 +140,7 @@ class Store:
         rows = holder._read_parts(table, parts["rows"], scope)
         if not parts["revisions"]:
             return rows
-        marked = table.with_columns(_withdrawn="boolean", _version="int")
-        revisions = holder._read_parts(marked, parts["revisions"], scope)
+        revisions = holder._read_parts(table.with_columns(**REVISION_MARKS), parts["revisions"], scope)
         current = latest(revisions, table.key, ["_version"]).where("NOT _withdrawn").selectExpr(*table.columns)
         return without_keys_of(rows, revisions, table.key).unionByName(current)
 
@@ -151,23 +165,15 @@ class Store:
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"a commit takes one change per table, not {names}")
-        state = copy.deepcopy(self._state)
-        state.update(version=self.version + 1, source=self.source)
+        state, new_parts = copy.deepcopy(self._state), []
         state["batches"].update([batch] if batch else [])
-        writes = []
         for change in changes:
             table = change.table
             entry = state["tables"].get(table.name) if change.kind != "replace" else None
-            entry = state["tables"][table.name] = entry or {"rows": [], "revisions": [], "withdrawals": False}
-            for role, rows in list(self._new_parts(change, entry)):
-                part = f"{table.name}/{state['version']:010d}-{role}-{uuid.uuid4().hex[:12]}"
-                entry[role].append(part)
-                writes.append((rows, table, f"{self.folder.path}/{part}"))
+            entry = state["tables"][table.name] = entry or {"rows": {}, "revisions": {}, "withdrawals": False}
+            new_parts += self._parts_for(change, entry)
             entry.update(definition=asdict(table), withdrawals=entry["withdrawals"] or change.withdraws)
-        concurrently(self.spark, lambda write: write_files(*write), writes)
-        self.folder.create_text(self._version_file(state["version"]), json.dumps(state, indent=1))
-        self._state = state
-        log.info("published version %d of %s: %s", self.version, self.folder.path, ", ".join(names))
+        self._publish(state, new_parts)
 
     def tables(self) -> list[Table]:
         """The tables that this folder holds, as they were defined when last written."""
@@ -177,11 +183,47 @@ class Store:
     def compact(self) -> list[Table]:
         """Rewrite each table that has several parts as one, which makes reading it cheap again."""
         parts = self._state["tables"]
-        scattered = [t for t in self.tables() if len(parts[t.name]["rows"] + parts[t.name]["revisions"]) > 1]
+        scattered = [t for t in self.tables() if len(parts[t.name]["rows"] | parts[t.name]["revisions"]) > 1]
         if scattered:
             self.commit(*(replace(table, self.read(table)) for table in scattered))
         return scattered
 
+    def merge_recent_parts(self) -> None:
+        """Keep a stream's tables to a number of parts that grows only with the logarithm of its batches."""
+        state, merged = copy.deepcopy(self._state), []
+        for table, role in product(self.tables(), ("rows", "revisions")):
+            parts = state["tables"][table.name][role]
+            for merges, count in Counter(parts.values()).items():
+                if count < PARTS_PER_MERGE:
+                    continue
+                peers = [part for part in parts if parts[part] == merges]
+                if role == "rows":
+                    rows = self._read_parts(table, peers)
+                else:
+                    revisions = self._read_parts(table.with_columns(**REVISION_MARKS), peers)
+                    rows = latest(revisions, table.key, ["_version"])
+                merged.append(_Part(table, role, rows, merges + 1))
+                for part in peers:
+                    del parts[part]
+        if merged:
+            self._publish(state, merged)
+
+    def _publish(self, state: dict, new_parts: list[_Part]) -> None:
+        """Write the parts side by side, and then the version file that lists them."""
+        state.update(version=self.version + 1, source=self.source)
+        folders = {f"{p.table.name}/{state['version']:010d}-{p.role}-{uuid.uuid4().hex[:12]}": p for p in new_parts}
+
+        def write(folder: str) -> None:
+            write_files(folders[folder].rows, folders[folder].table, f"{self.folder.path}/{folder}")
+
+        concurrently(self.spark, write, folders)
+        for folder, part in folders.items():
+            state["tables"][part.table.name][part.role][folder] = part.merges
+        self.folder.create_text(self._version_file(state["version"]), json.dumps(state, indent=1))
+        self._state = state
+        names = dict.fromkeys(part.table.name for part in new_parts)
+        log.info("published version %d of %s: %s", self.version, self.folder.path, ", ".join(names))
+
     def _plain_path(self, table: Table) -> str:
         return f"{self.folder.path}/{table.name}.parquet"
 
@@ -191,24 +233,23 @@ class Store:
             return self
         return Store(self.spark, self.source)._holder(table) if self.source else None
 
-    def _read_parts(self, table: Table, parts: list[str], scope: Scope) -> DataFrame:
+    def _read_parts(self, table: Table, parts: Iterable[str], scope: Scope = everything) -> DataFrame:
         paths = [f"{self.folder.path}/{part}" for part in parts]
         # Spark discovers session folders below one root at a time.
         groups = [[path] for path in paths] if table.by_session else [paths]
         rows = reduce(DataFrame.unionByName, (scope(read_files(self.spark, table, *g)) for g in groups))
         return rows.selectExpr(*table.columns) if table.by_session else rows
 
-    def _new_parts(self, change: Change, entry: dict) -> Iterator[tuple[str, DataFrame]]:
-        """What to write for a change: plain ``rows`` of the table, or ``revisions`` that supersede some."""
-        is_first = not entry["rows"]
-        if is_first and change.kind != "replace" and (original := self._original(change.table)) is not None:
+    def _parts_for(self, change: Change, entry: dict) -> Iterator[_Part]:
+        table, is_first = change.table, not entry["rows"]
+        if is_first and change.kind != "replace" and (original := self._original(table)) is not None:
             is_first = False
-            yield "rows", original
+            yield _Part(table, "rows", original, merges=-1)
         # After a withdrawal even a new row is a revision, since it may bring a withdrawn key back.
         if is_first or (change.kind == "append" and not entry["withdrawals"]):
-            yield "rows", change.rows.where("NOT _withdrawn").drop("_withdrawn")
+            yield _Part(table, "rows", change.rows.where("NOT _withdrawn").drop("_withdrawn"))
         else:
-            yield "revisions", derive(change.rows, _version=str(self.version + 1))
+            yield _Part(table, "revisions", derive(change.rows, _version=str(self.version + 1)))
 
     def _original(self, table: Table) -> DataFrame | None:
         """A table that this folder has yet to copy. Plain files keep their own columns, as nulls cost time too."""

@@ -14,17 +14,9 @@ from trapline.operators.sessions import BET_TOTALS
 from trapline.operators.settlement import as_results, pay_bets, with_results
 from trapline.session import materialize
 from trapline.sources.schemas import BETS, MARKET_BOOKS, ODDS, RACES, TIME, Table
+from trapline.sources.scopes import onward, touching
 from trapline.sources.store import Change, Store, append, read_table, upsert
-from trapline.streaming.runner import (
-    Pace,
-    follow,
-    for_small_state,
-    from_side,
-    interleave,
-    onward,
-    read_stream,
-    touching,
-)
+from trapline.streaming.runner import Pace, follow, for_small_state, from_side, interleave, read_stream
 
 SESSION_TOTALS = Table(
     "session_totals",

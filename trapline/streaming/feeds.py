@@ -19,8 +19,9 @@ from trapline.operators.rows import earliest, latest, without_keys_of
 from trapline.operators.scheduling import classify_under
 from trapline.session import materialize
 from trapline.sources.schemas import BOOK_PRICES, MARKET_CATALOGUE, TIME, Table
+from trapline.sources.scopes import touching, within
 from trapline.sources.store import Change, Store, append, read_table, upsert
-from trapline.streaming.runner import Pace, follow, read_stream, touching, within
+from trapline.streaming.runner import Pace, follow, read_stream
 
 MARKET_SCHEDULE = Table(
     "market_schedule",

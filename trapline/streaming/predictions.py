@@ -8,8 +8,9 @@ from trapline.operators.calibration import sliding_calibration
 from trapline.operators.loading import ENTRY_ORDER
 from trapline.operators.rows import earliest, without_keys_of
 from trapline.sources.schemas import PREDICTION_LOG, PREDICTIONS, TIME, Table
+from trapline.sources.scopes import within
 from trapline.sources.store import Change, Store, append, read_table, upsert
-from trapline.streaming.runner import Pace, follow, for_small_state, read_stream, within
+from trapline.streaming.runner import Pace, follow, for_small_state, read_stream
 
 FLUSHED_PREDICTIONS = PREDICTION_LOG.renamed("flushed_predictions", key=PREDICTIONS.key)
 

@@ -5,16 +5,14 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from trapline.operators.joins import lookup_join
-from trapline.session import materialize, working_tables
+from trapline.session import working_tables
 from trapline.sources.files import Folder
 from trapline.sources.schemas import Table
-from trapline.sources.store import Change, Scope, Store
+from trapline.sources.store import Change, Store
 
 
 @dataclass(frozen=True)
@@ -84,6 +82,7 @@ def follow(
             if batch_id > store.last_batch(name):
                 store.commit(*advance(batch), batch=(name, batch_id))
                 committed()
+                store.merge_recent_parts()
             else:
                 # Stateful operators save their state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -102,38 +101,3 @@ def follow(
         with in_batch:
             stopping.set()
         query.stop()
-
-
-def _span(batch: DataFrame, column: str) -> Callable[[], list[Column]]:
-    """The batch's least and greatest value as literals, looked up when first needed."""
-
-    @cache
-    def ends() -> list[Column]:
-        # As text, a time reaches Python and comes back without passing through any time zone.
-        found = batch.selectExpr(f"CAST(min({column}) AS STRING)", f"CAST(max({column}) AS STRING)").first()
-        return [F.lit(end).cast(batch.schema[column].dataType) for end in found]
-
-    return ends
-
-
-def within(batch: DataFrame, column: str) -> Scope:
-    """Select the stored rows within the batch's range of a column.
-
-    Ids and times rise as the feeds advance, so this lets Parquet skip nearly all old files unread. The
-    work per batch then follows the age of its oldest row rather than the size of the table.
-    """
-    span = _span(batch, column)
-    return lambda stored: stored.where(F.col(column).between(*span()))
-
-
-def onward(batch: DataFrame, column: str) -> Scope:
-    """Select the stored rows from the batch's least value of a column on."""
-    span = _span(batch, column)
-    return lambda stored: stored.where(F.col(column) >= span()[0])
-
-
-def touching(batch: DataFrame, key: str) -> Scope:
-    """Select the stored rows whose key occurs in the batch. Nothing is looked up until a table is read."""
-    keys = cache(lambda: materialize(batch.select(key).distinct()))
-    in_range = cache(lambda: within(keys(), key))
-    return lambda stored: lookup_join(in_range()(stored), keys(), key)

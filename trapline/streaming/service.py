@@ -25,14 +25,7 @@ from trapline.operators.markets import LISTING_ORDER, RACE_COLUMNS
 from trapline.operators.rows import latest
 from trapline.operators.settlement import label_predictions, pay_bets, with_results
 from trapline.operators.strategy import dry_run_bets
-from trapline.operators.validation import (
-    PREDICTION_RULES,
-    accepted,
-    refused,
-    storable_bets,
-    storable_races,
-    with_violations,
-)
+from trapline.operators.validation import storable_bets, storable_races
 from trapline.session import materialize
 from trapline.sources.rules import published_rule
 from trapline.sources.schemas import (
@@ -46,9 +39,10 @@ from trapline.sources.schemas import (
     TIME,
     Table,
 )
+from trapline.sources.scopes import touching
 from trapline.sources.session_logs import log_changes
 from trapline.sources.store import Change, Store, append, read_table, replace, upsert
-from trapline.streaming.runner import Pace, follow, from_side, interleave, read_stream, touching
+from trapline.streaming.runner import Pace, follow, from_side, interleave, read_stream
 
 log = logging.getLogger(__name__)
 
@@ -175,7 +169,7 @@ class Service:
     def _decide(self, changed: DataFrame, due: DataFrame, totals: DataFrame) -> list[Change]:
         """Decide and settle the due markets, in place of whatever was decided for the changed ones."""
         with_book = derive(
-            due.where("prices IS NOT NULL"),
+            due.where("arrays_overlap(runners.selection_id, prices.runners.selection_id)"),
             book="prices.runners",
             status="prices.status",
             snapshot_id="prices.snapshot_id",
@@ -184,7 +178,7 @@ class Service:
         )
         winner = "get(filter(runners, runner -> runner.selection_id = winner_selection_id), 0)"
         races = derive(
-            markets.assemble_races(markets.described(with_book)).where("num_runners > 0"),
+            markets.assemble_races(markets.described(with_book)),
             winner_name=f"{winner}.runner_name",
             winner_odds=f"{winner}.ltp",
         )
@@ -193,9 +187,8 @@ class Service:
         scored = materialize(processing.score_races(races, self.scorer))
         decisions = materialize(DECISIONS.conform(pay_bets(processing.decide_races(races, scored, self.rule))))
         ids = self.store.find(SERVICE_TOTALS) or self.store.read(PREDICTIONS)
-        runners = with_violations(scored, PREDICTION_RULES)
-        labelled = label_predictions(with_results(runners, races.select("market_id", *RESULT)))
-        predictions = processing.as_predictions(labelled, self.rule, highest(ids, "prediction_id"))
+        labelled = label_predictions(with_results(scored, races.select("market_id", *RESULT)))
+        predictions = processing.storable_predictions(labelled, self.rule, highest(ids, "prediction_id"))
 
         earlier = self.store.read(DECISIONS, touching(changed, "market_id"))
         earlier_runners = earlier.selectExpr("market_id", "explode(runners.selection_id) AS selection_id")
@@ -204,9 +197,9 @@ class Service:
         return [
             upsert(DECISIONS, decisions, instead_of=earlier),
             upsert(RACES, storable_races(races), instead_of=earlier),
-            upsert(FULL_PREDICTIONS, accepted(predictions), instead_of=earlier_runners),
-            upsert(PREDICTIONS.quarantine(), refused(runners)),
+            upsert(FULL_PREDICTIONS, predictions, instead_of=earlier_runners),
             upsert(FULL_BETS, storable_bets(bets), instead_of=earlier_bets),
+            *(upsert(quarantine, rows) for quarantine, rows in processing.refusals(races, scored, bets)),
             replace(SERVICE_TOTALS, _revised_totals(totals.unionByName(given_ids, True), earlier, decisions)),
         ]
 
