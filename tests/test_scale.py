@@ -50,6 +50,7 @@ def test_results_are_the_same_when_a_field_is_too_large_for_one_task(spark, odd_
     assert not fields.Field.checked(predictions).oversized
     monkeypatch.setattr(fields, "MAX_WINDOW_ROWS", 7)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 50)
     assert fields.Field.checked(predictions).oversized
     assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, twin_of(job)))
 

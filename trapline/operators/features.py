@@ -8,7 +8,7 @@ from trapline.config import STANDARD_RULE, BettingRule
 from trapline.functions.expressions import derive
 from trapline.functions.names import DEFAULT_DISTANCE, UNKNOWN
 from trapline.functions.times import RACE_TIME_PARTS
-from trapline.operators.fields import Field
+from trapline.operators.fields import Field, field_by_field
 from trapline.operators.strategy import predicted_profit
 
 # Prices that define the flags, and the number of competitive runners that makes a field competitive.
@@ -137,9 +137,10 @@ OPTIMIZER_FEATURES = (
 _IMPLIED_PROBABILITY = _ratio("1", "CAST(runner_odds AS DOUBLE)")
 
 
+@field_by_field
 def with_price_features(runners: DataFrame, field: Field) -> DataFrame:
     """Add the market and odds features. Unpriced runners count in the field but in no price statistic."""
-    ranked = field.with_ranks(derive(runners, price="CAST(runner_odds AS DOUBLE)"), runner_odds_rank="price")
+    ranked = field.with_rank(derive(runners, price="CAST(runner_odds AS DOUBLE)"), "runner_odds_rank", "price")
     described = derive(field.with_totals(ranked, _FIELD_TOTALS, order="price"), **_FIELD_FORMULAS)
     return derive(described, **_PRICE_FORMULAS).drop("price", *(name for name in _FIELD_TOTALS if name[0] == "_"))
 
@@ -154,11 +155,12 @@ def scorable_runners(runners: DataFrame, field: Field) -> DataFrame:
     return with_features(runners, field).where("favorite_bsp IS NOT NULL")
 
 
+@field_by_field
 def with_optimizer_features(
     scored: DataFrame, field: Field, runner_order: str, rule: BettingRule = STANDARD_RULE
 ) -> DataFrame:
     """Add ``OPTIMIZER_FEATURES``, which set the model's view of each runner against the market's."""
-    ranked = field.with_ranks(scored, rank_by_prob="-calibrated_prob", _odds_rank="runner_odds")
+    ranked = field.with_rank(field.with_rank(scored, "rank_by_prob", "-calibrated_prob"), "_odds_rank", "runner_odds")
     among_favorites = f"IF(_odds_rank = 1, struct(trap IS NULL, trap, {runner_order}), NULL)"
     totals = {
         "favorite_prob": f"min_by(calibrated_prob, {among_favorites})",
@@ -179,6 +181,7 @@ def with_optimizer_features(
     ).drop("_odds_rank", "_likeliest", "_least_likely")
 
 
+@field_by_field
 def with_market_probability(runners: DataFrame, field: Field) -> DataFrame:
     """Add ``implied_prob``, the field's ``book_sum`` and their ratio ``baseline_prob``, which sums to one."""
     implied = derive(runners, implied_prob=_IMPLIED_PROBABILITY)

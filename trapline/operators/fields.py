@@ -2,65 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
-from trapline.operators.joins import salted_join
+from trapline.operators.joins import MAX_HOT_KEYS, lookup_join
 from trapline.session import materialize
 
-# The most runners of one field that a single task is given to sort.
-MAX_WINDOW_ROWS = 100_000
+# A field with more runners than this is not given to a single task to sort.
+MAX_WINDOW_ROWS = 200_000
 
 
 @dataclass(frozen=True)
 class Field:
-    """The columns that identify a field, and whether some field is too large for one task.
+    """The columns that identify a field. Its statistics are windows, which all share one shuffle.
 
-    Runners that come from the list in one row are few by construction. In a flat table nothing bounds
-    the rows that share a market id, so use :meth:`checked` there.
+    Runners that come from the list in one row are few by construction. In a flat table nothing bounds the
+    rows that share a market id, so use :meth:`checked` there to list the hashes of the ``oversized`` fields.
     """
 
     keys: tuple[str, ...]
-    oversized: bool = False
+    oversized: tuple[int, ...] = ()
 
     @classmethod
     def checked(cls, runners: DataFrame, keys: Sequence[str] = ("market_id",)) -> Field:
-        """Find out with a pass over the key columns."""
-        sizes = runners.groupBy(*named(field=f"xxhash64({', '.join(keys)})")).count()
-        return cls(tuple(keys), oversized=not sizes.where(f"count > {MAX_WINDOW_ROWS}").isEmpty())
-
-    def with_ranks(self, runners: DataFrame, **values: str) -> DataFrame:
-        """Add, under each keyword, 1 plus the number of rivals with a lower value; null for a null value."""
-        same_field = f"PARTITION BY {', '.join(self.keys)}"
-        for name, value in values.items():
-            if not self.oversized:
-                rank = f"IF({value} IS NULL, NULL, rank() OVER ({same_field} ORDER BY {value} NULLS LAST))"
-                runners = derive(runners, **{name: rank})
-                continue
-            # Stored odds and probabilities have few decimal places, which bounds a field's distinct values.
-            levelled = materialize(derive(runners, _level=f"struct({', '.join(self.keys)}, {value} AS value)"))
-            lower = f"sum(count) OVER ({same_field} ORDER BY value NULLS LAST) - count"
-            levels = levelled.groupBy("_level").count().select("*", "_level.*")
-            ranks = levels.selectExpr("_level", f"CAST(IF(value IS NULL, NULL, 1 + {lower}) AS INT) AS {name}")
-            runners = salted_join(levelled.drop(name), ranks, "_level").drop("_level")
-        return runners
+        """Find the largest oversized fields with a pass over the key columns."""
+        sizes = runners.groupBy(F.xxhash64(*keys).alias("field")).count()
+        largest = sizes.where(f"count > {MAX_WINDOW_ROWS}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        return cls(tuple(keys), tuple(size.field for size in largest))
+
+    @property
+    def _key_list(self) -> str:
+        return ", ".join(self.keys)
+
+    def with_rank(self, runners: DataFrame, name: str, value: str) -> DataFrame:
+        """Add 1 plus the number of rivals with a lower value; null for a null value."""
+        rank = f"rank() OVER (PARTITION BY {self._key_list} ORDER BY {value} NULLS LAST)"
+        return derive(runners, **{name: f"IF({value} IS NULL, NULL, {rank})"})
 
     def with_totals(self, runners: DataFrame, aggregates: Mapping[str, str], order: str) -> DataFrame:
         """Add aggregates over each runner's whole field.
 
-        Ordinary fields take windows, which all share one shuffle, and are summed in the given order so that
-        not even the last digit depends on that of the runners. With an oversized field, the aggregates are
-        worked out partially in every task and joined back with salting.
+        They are summed in the given order, so that not even a last digit depends on that of the runners.
         """
-        if not self.oversized:
-            whole = (
-                f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {order} NULLS LAST "
-                "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-            )
-            return derive(runners, **{name: f"{aggregate} {whole}" for name, aggregate in aggregates.items()})
-        keyed = materialize(derive(runners, _field=f"struct({', '.join(self.keys)})"))
+        whole = (
+            f"OVER (PARTITION BY {self._key_list} ORDER BY {order} NULLS LAST "
+            "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        )
+        return derive(runners, **{name: f"{aggregate} {whole}" for name, aggregate in aggregates.items()})
+
+
+class _OversizedField(Field):
+    """The same statistics without gathering a field: aggregated partially in every task, then looked up."""
+
+    def with_rank(self, runners: DataFrame, name: str, value: str) -> DataFrame:
+        # Stored odds and probabilities have few decimal places, which bounds a field's distinct values.
+        levelled = derive(runners, _level=f"struct({self._key_list}, {value} AS value)")
+        lower = f"sum(count) OVER (PARTITION BY {self._key_list} ORDER BY value NULLS LAST) - count"
+        levels = levelled.groupBy("_level").count().select("*", "_level.*")
+        ranks = levels.selectExpr("_level", f"CAST(IF(value IS NULL, NULL, 1 + {lower}) AS INT) AS {name}")
+        return lookup_join(levelled.drop(name), materialize(ranks), "_level").drop("_level")
+
+    def with_totals(self, runners: DataFrame, aggregates: Mapping[str, str], order: str) -> DataFrame:
+        keyed = derive(runners, _field=f"struct({self._key_list})")
         totals = keyed.groupBy("_field").agg(*named(**aggregates))
-        return salted_join(keyed.drop(*aggregates), totals, "_field").drop("_field")
+        return lookup_join(keyed.drop(*aggregates), materialize(totals), "_field").drop("_field")
+
+
+def field_by_field(add_features: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function of ``(runners, field, ...)`` treat the oversized fields apart from the ordinary ones."""
+
+    @wraps(add_features)
+    def split(runners: DataFrame, field: Field, *args, **kwargs) -> DataFrame:
+        if not field.oversized:
+            return add_features(runners, field, *args, **kwargs)
+        is_oversized = F.xxhash64(*field.keys).isin(*field.oversized)
+        ordinary = add_features(runners.where(~is_oversized), Field(field.keys), *args, **kwargs)
+        oversized = add_features(runners.where(is_oversized), _OversizedField(field.keys), *args, **kwargs)
+        return ordinary.unionByName(oversized)
+
+    return split
