@@ -6,7 +6,7 @@ import pytest
 
 from tests.rows import SIMPLE_MODELS, bet, entry, listing, prediction, snapshot
 from tests.support import TABLES, add_file, assert_same_rows, by_key, load, records, run_sql
-from trapline.config import Bankroll
+from trapline.config import STANDARD_RULE, Bankroll
 from trapline.plans.betting import process_races_scheduled
 from trapline.plans.tables import compact_tables
 from trapline.sources.schemas import FULL_BETS, FULL_PREDICTIONS, RACES
@@ -92,16 +92,17 @@ def test_a_live_market_waits_is_bet_once_settled_and_withdrawn_if_it_changes(spa
     caplog.set_level(logging.INFO, "trapline")
     data_dir = tables(model_trees=SIMPLE_MODELS, market_catalogue=[listing(1)], market_books=[snapshot(1, taken=-5)])
 
-    def after(name: str, *rows: dict) -> dict:
+    def after(name: str, *rows: dict, rule=STANDARD_RULE) -> dict:
         add_file(data_dir, name, rows)
-        run_continuous_stream(spark, data_dir, out, wait_for_cutoff=True)
+        run_continuous_stream(spark, data_dir, out, wait_for_cutoff=True, rule=rule)
         return by_key(read_table(spark, out, FULL_BETS), "bet_id", "profit")
 
     assert after("market_books") == {}
     assert after("market_books", snapshot(2, "another market", taken=-1)) == {"DRY_1.10_2": None}
     assert "races 1, bets 1, wins 0, losses 0, pending 1, total_staked 10.00" in caplog.text
     assert "bets" in by_key(compact_tables(spark, out), "table_name")
-    assert after("market_books", snapshot(3, taken=45, winners=[2])) == {"DRY_1.10_2": 65}
+    stricter = STANDARD_RULE.with_thresholds(0.9, 0.9)
+    assert after("market_books", snapshot(3, taken=45, winners=[2]), rule=stricter) == {"DRY_1.10_2": 65}
     assert by_key(read_table(spark, out, FULL_PREDICTIONS), "selection_id", "won") == {1: False, 2: True, 3: False}
     saved = {row["log_name"]: row["records"] for row in records(log_checksums(Store(spark, out)))}
     assert saved == {"races": 1, "runners": 3, "predictions": 3, "bets": 1}

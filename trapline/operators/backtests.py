@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trapline.config import FLAT_STAKE, STANDARD_RULE, BettingRule, Hunch
 from trapline.functions.expressions import derive, named
 from trapline.functions.money import payout, percent, total
+from trapline.operators.rows import stacked
 from trapline.operators.search import flat_wagers, reaches, sweep
 from trapline.operators.strategy import band_stake, decide, predicted_profit, qualifying_strategy, top_runners
 
@@ -20,8 +21,7 @@ EARNINGS = f"{payout()} - stake"
 def replay_totals(bets: DataFrame, lines: DataFrame) -> DataFrame:
     """Total replayed bets for each of the given lines, zeros included. Only settled stakes count as staked."""
     return (
-        bets.select(*lines.columns, "won", "stake", "runner_odds")
-        .unionByName(lines, allowMissingColumns=True)
+        stacked(bets.select(*lines.columns, "won", "stake", "runner_odds"), lines)
         .groupBy(*lines.columns)
         .agg(
             *named(
@@ -70,11 +70,9 @@ def top_against_any(predictions: DataFrame, by: Sequence[str], thresholds: Seque
     anyone = flat_wagers(candidates)
     # A race is bet at a threshold exactly if its most likely wager is, so counting those counts races.
     leaders = anyone.groupBy("market_id", *by).agg(*named(probability="max(probability)"))
-    wagers = (
-        derive(anyone, bet_mode="'ANY'")
-        .unionByName(derive(flat_wagers(top_runners(candidates, "won", *by)), bet_mode="'TOP'"), True)
-        .unionByName(derive(leaders, bet_mode="'RACES'"), True)
-    )
+    picks = flat_wagers(top_runners(candidates, "won", *by))
+    modes = dict(ANY=anyone, TOP=picks, RACES=leaders)
+    wagers = stacked(*(derive(rows, bet_mode=F.lit(mode)) for mode, rows in modes.items()))
     races_bet = f"max(IF(bet_mode = 'RACES', bets, NULL)) OVER (PARTITION BY {', '.join([*by, 'threshold_pct'])})"
     swept = sweep(wagers, ["bet_mode", *by], thresholds)
     return derive(swept, races=f"IF(bet_mode = 'TOP', bets, {races_bet})").where("bet_mode <> 'RACES'")

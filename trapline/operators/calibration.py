@@ -19,6 +19,10 @@ MODEL_SCORES = {"base": "base_prob", "calibrated": "calibrated_prob"}
 LOG_LOSS_MARGIN = 1e-6
 
 
+def _bucket(decimal_probability: str) -> str:
+    return f"least(CAST(floor({decimal_probability} * {BUCKETS}) AS INT), {BUCKETS - 1})"
+
+
 def _held(probability: str) -> str:
     return f"least(greatest(CAST({probability} AS DOUBLE), {LOG_LOSS_MARGIN}), 1 - {LOG_LOSS_MARGIN})"
 
@@ -29,31 +33,18 @@ def log_loss(probability: str) -> str:
     return f"-avg(IF({probability} IS NULL, NULL, ln(IF(won, {held}, 1 - {held}))))"
 
 
-def _score_counts(runners: DataFrame, scores: Mapping[str, str]) -> DataFrame:
-    """Settled runners and wins per ``score_name`` and probability ``p``, with its ``bucket_no``.
-
-    Scores are decimals, so the bucket is exact. Stored probabilities have six places and odds two, so
-    the number of rows is bounded however many runners there are.
-    """
-    stacked = ", ".join(f"'{name}', CAST({formula} AS DECIMAL(18,17))" for name, formula in scores.items())
-    counts = (
-        runners.where("won IS NOT NULL")
-        .selectExpr("won", f"stack({len(scores)}, {stacked}) AS (score_name, p)")
-        .where("p IS NOT NULL")
-        .groupBy("score_name", "p")
-        .agg(*named(runners="count(*)", wins="count_if(won)"))
-    )
-    return derive(counts, bucket_no=f"least(CAST(floor(p * {BUCKETS}) AS INT), {BUCKETS - 1})")
+def _by_score(runners: DataFrame, scores: Mapping[str, str]) -> DataFrame:
+    """Each settled runner once per score that it has: ``score_name``, the probability ``p`` and ``won``."""
+    pairs = ", ".join(f"'{name}', {formula}" for name, formula in scores.items())
+    settled = runners.where("won IS NOT NULL")
+    return settled.selectExpr("won", f"stack({len(scores)}, {pairs}) AS (score_name, p)").where("p IS NOT NULL")
 
 
 def reliability(runners: DataFrame, scores: Mapping[str, str] = MODEL_SCORES) -> DataFrame:
     """Mean probability against win rate in each probability bucket of each decimal score."""
-    stacked = ", ".join(f"'{name}', {formula}" for name, formula in scores.items())
     return (
-        runners.where("won IS NOT NULL")
-        .selectExpr("won", f"stack({len(scores)}, {stacked}) AS (score_name, p)")
-        .where("p IS NOT NULL")
-        .groupBy("score_name", *named(bucket_no=f"least(CAST(floor(p * {BUCKETS}) AS INT), {BUCKETS - 1})"))
+        _by_score(runners, scores)
+        .groupBy("score_name", *named(bucket_no=_bucket("p")))
         .agg(
             *named(
                 runners="count(*)",
@@ -68,15 +59,18 @@ def reliability(runners: DataFrame, scores: Mapping[str, str] = MODEL_SCORES) ->
 
 
 def quality_scores(runners: DataFrame, scores: Mapping[str, str]) -> DataFrame:
-    """Brier score, log loss, expected calibration error and the exact AUC of each decimal score.
+    """Brier score, log loss, expected calibration error and the exact AUC of each score.
 
-    AUC needs, for every winner, the losers with a lower probability. They are counted from the totals
-    per probability, first within its bucket and then over the buckets below; no pairs are formed.
+    Runners are first counted per probability; stored probabilities have six places and odds two, which
+    bounds those rows. AUC needs, for every winner, the losers with a lower probability. They are added up
+    within its bucket and then over the buckets below; no pairs are formed.
     """
     below = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    as_doubles = {name: f"CAST({formula} AS DOUBLE)" for name, formula in scores.items()}
     counts = derive(
-        _score_counts(runners, scores),
-        p="CAST(p AS DOUBLE)",
+        _by_score(runners, as_doubles).groupBy("score_name", "p").agg(*named(runners="count(*)", wins="count_if(won)")),
+        # Back in decimals, a probability on the edge of a bucket is exactly on it.
+        bucket_no=_bucket("CAST(p AS DECIMAL(15,14))"),
         held=_held("p"),
         losers="CAST(runners - wins AS DOUBLE)",
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from trapline.functions.expressions import derive, moment, named
 from trapline.functions.money import TOTAL, percent
 from trapline.operators import search
 from trapline.operators.calibration import reliability
-from trapline.operators.rows import earliest, top
+from trapline.operators.rows import earliest, stacked, top
 from trapline.operators.search import SEGMENT, STRONG_ROI_PCT
 from trapline.sources.schemas import TIME, Table
 
@@ -102,7 +101,7 @@ def segment_findings(segments: DataFrame, places: int) -> DataFrame:
     thin = f"IF(bets < {BETS_TO_REPORT}, 'too few bets to rely on', NULL)"
     since = "CASE WHEN roi_since_pct > 0 THEN 'held up' WHEN roi_since_pct <= 0 THEN 'faded' ELSE 'no bets since' END"
     curve = segments.where(f"strategy IS NULL AND NOT {is_segment} AND threshold_pct > 0")
-    sections = (
+    return stacked(
         _section("overview", whole.where(f"NOT {is_segment}"), [F.desc("bets"), F.asc("strategy")], places, thin),
         _section("venues", venues, [F.expr(f"bets < {BETS_TO_REPORT}"), *by_return], places, thin),
         _section("thresholds", curve, [F.asc("threshold_pct")], len(THRESHOLDS_PCT), thin),
@@ -112,7 +111,6 @@ def segment_findings(segments: DataFrame, places: int) -> DataFrame:
         _section("former_leaders", former_leaders, [F.desc("previous_roi_pct")], places, since),
         _section("confirmed", confirmed, [F.desc("roi_since_pct")], places),
     )
-    return reduce(DataFrame.unionByName, sections)
 
 
 def calibration_findings(predictions: DataFrame, places: int) -> DataFrame:

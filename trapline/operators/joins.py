@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +41,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.count() <= MAX_BROADCAST_ROWS
 
 
+def _broadcast_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    return rows.join(F.broadcast(lookup), key, how)
+
+
+def join_for(lookup: DataFrame) -> Callable[..., DataFrame]:
+    """The way to join a lookup that is cheap to count: broadcast if the count allows it, else with salting."""
+    return _broadcast_join if fits_broadcast(lookup) else salted_join
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a lookup that is cheap to count: broadcast if the count allows it, else with salting."""
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how)
+    return join_for(lookup)(rows, lookup, key, how)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return rows.join(known, F.expr(" AND ".join(f"{key} <=> _known_{key}" for key in keys)), "left_anti")
 
 
+def stacked(*parts: DataFrame) -> DataFrame:
+    """All the rows together, matched by column name; a column that a part lacks is null there."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+
+
 def ranked(segments: DataFrame, measure: str, name: str) -> DataFrame:
     """Rank the lines of a report by a measure, highest first. Ties share a rank; null has none.
 

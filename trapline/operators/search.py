@@ -180,12 +180,12 @@ def sweep_variable_pairs(
     as_text = derive(wagers.where(reaches(min(thresholds))), **{v: f"CAST({v} AS STRING)" for v in variables})
     pairs = subsets(variables, [2])
     cells = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
-    stacked = as_text.selectExpr(
+    by_pair = as_text.selectExpr(
         "probability", "won", "stake", "profit", f"stack({len(pairs)}, {cells}) AS (pair, value_a, value_b)"
     ).where("value_a IS NOT NULL AND value_b IS NOT NULL")
     firsts, seconds = (", ".join(f"'{name}'" for name in names) for names in zip(*pairs))
     return derive(
-        sweep(stacked, ["pair", "value_a", "value_b"], thresholds, min_bets=min_bets),
+        sweep(by_pair, ["pair", "value_a", "value_b"], thresholds, min_bets=min_bets),
         variable_a=f"array({firsts})[pair]",
         variable_b=f"array({seconds})[pair]",
     ).drop("pair")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import platform
 from collections.abc import Iterable
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from trapline.config import Schedule
 from trapline.functions.expressions import derive, moment, named
 from trapline.functions.money import TOTAL, rounded_percent, total
 from trapline.functions.times import floor_time, minutes, session_start
+from trapline.operators.rows import stacked
 from trapline.sources.schemas import SESSION_STATISTICS
 
 # The aggregates that describe a set of bets, settled or not.
@@ -30,7 +30,7 @@ BET_TOTALS = dict(
 
 def sessions_named_in(tables: Iterable[DataFrame]) -> DataFrame:
     """A session row with default settings for every session that left a row in one of the tables."""
-    names = reduce(DataFrame.unionByName, (table.select("session_id") for table in tables))
+    names = stacked(*(table.select("session_id") for table in tables))
     return derive(
         names.where("session_id IS NOT NULL").distinct(),
         started_at=session_start("session_id"),
@@ -85,14 +85,11 @@ def totals_over_time(races: DataFrame, bets: DataFrame, period_minutes: int) ->
     Events are first summed per period, so the window over a session has one row per period however
     many bets the session holds.
     """
-    events = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (
-            races.selectExpr("session_id", "fetch_time AS time", "true AS logged"),
-            bets.selectExpr("session_id", "placed_time AS time", "true AS placed", "stake"),
-            bets.where("won IS NOT NULL").selectExpr(
-                "session_id", "greatest(placed_time, result_checked_time) AS time", "won", "profit"
-            ),
+    events = stacked(
+        races.selectExpr("session_id", "fetch_time AS time", "true AS logged"),
+        bets.selectExpr("session_id", "placed_time AS time", "true AS placed", "stake"),
+        bets.where("won IS NOT NULL").selectExpr(
+            "session_id", "greatest(placed_time, result_checked_time) AS time", "won", "profit"
         ),
     )
     report_time = floor_time("time", period_minutes) + minutes(period_minutes)

@@ -25,7 +25,7 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score both models and the market's own prices on the same runners."""
     comparable = "base_prob IS NOT NULL AND calibrated_prob IS NOT NULL AND runner_odds >= 1"
-    scores = {**MODEL_SCORES, "market": "CAST(1 AS DECIMAL(10,9)) / runner_odds"}
+    scores = {**MODEL_SCORES, "market": "1 / CAST(runner_odds AS DOUBLE)"}
     return quality_scores(read_table(spark, data_dir, PREDICTIONS).where(comparable), scores)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,7 @@ from trapline.functions.expressions import named
 from trapline.operators.books import best_prices, ticks
 from trapline.operators.loading import highest, with_consecutive_ids
 from trapline.operators.markets import flat_listings
-from trapline.operators.rows import earliest, without_keys_of
+from trapline.operators.rows import earliest, stacked, without_keys_of
 from trapline.operators.validation import LISTING_RULES, accepted, refused, with_violations
 from trapline.sources import array_logs
 from trapline.sources.landing import bad_lines_table, parse_lines
@@ -136,4 +135,4 @@ def import_saved_logs(
         store.insert_new(BET_LOG_FILES, bets),
     )
     listed = ("file_path", "session_id", "saved_at", "array_size(records) AS records")
-    return reduce(DataFrame.unionByName, (files.selectExpr(*listed) for files in (races, predictions, bets)))
+    return stacked(*(files.selectExpr(*listed) for files in (races, predictions, bets)))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import named
 from trapline.operators import coverage
 from trapline.operators.markets import newest_listings
-from trapline.operators.rows import top
+from trapline.operators.rows import stacked, top
 from trapline.sources.schemas import BETS, BOOK_PRICES, MARKET_CATALOGUE, PREDICTIONS, RACES
 from trapline.sources.store import read_table
 
@@ -29,7 +27,7 @@ def collection_check(spark: SparkSession, data_dir: str) -> DataFrame:
         coverage.table_status(table.name, read_table(spark, data_dir, table), result, written, races)
         for table, result, written in LOG_TABLES
     )
-    return reduce(DataFrame.unionByName, statuses)
+    return stacked(*statuses)
 
 
 def latest_predictions(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:

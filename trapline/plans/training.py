@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from trapline.operators.features import (
     with_optimizer_features,
 )
 from trapline.operators.fields import Field
+from trapline.operators.rows import stacked
 from trapline.session import concurrently, materialize
 from trapline.sources.schemas import MODEL_TREES, PREDICTIONS, Table
 from trapline.sources.store import Change, Store, read_table, replace
@@ -162,7 +162,7 @@ def walk_forward_retraining(
         scored = derive(summed, train_rows=F.lit(train_rows[month]), win_prob=sigmoid("sums[0]"))
         return WALK_FORWARD_SCORES.conform(scored)
 
-    return reduce(DataFrame.unionByName, concurrently(spark, score, train_rows), WALK_FORWARD_SCORES.empty(spark))
+    return stacked(WALK_FORWARD_SCORES.empty(spark), *concurrently(spark, score, train_rows))
 
 
 def train_profit_model(

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trapline.operators.joins import lookup_join
+from trapline.operators.joins import join_for
 from trapline.session import materialize
 
 Scope = Callable[[DataFrame], DataFrame]
@@ -48,6 +48,11 @@ def onward(batch: DataFrame, column: str) -> Scope:
 
 def touching(batch: DataFrame, key: str) -> Scope:
     """Select the stored rows whose key occurs in the batch. Nothing is looked up until a table is read."""
-    keys = cache(lambda: materialize(batch.select(key).distinct()))
-    in_range = cache(lambda: within(keys(), key))
-    return lambda stored: lookup_join(in_range()(stored), keys(), key)
+
+    @cache
+    def looked_up() -> Scope:
+        keys = materialize(batch.select(key).distinct())
+        in_range, join = within(keys, key), join_for(keys)
+        return lambda stored: join(in_range(stored), keys, key)
+
+    return lambda stored: looked_up()(stored)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace as redefined
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from trapline.functions.expressions import named
+from trapline.operators.rows import stacked
 from trapline.session import concurrently
 from trapline.sources.schemas import FULL_BETS, PREDICTION_LOG, RACE_RECORDS, TIME, Table
 from trapline.sources.store import Change, Store, replace
@@ -88,7 +88,7 @@ def log_checksums(store: Store) -> DataFrame:
             f"coalesce(CAST({LOGS[name].price} AS DOUBLE), 0) AS price",
         )
 
-    records = reduce(DataFrame.unionByName, concurrently(store.spark, read_back, LOG_FILES))
+    records = stacked(*concurrently(store.spark, read_back, LOG_FILES))
     return records.groupBy("session_id", "log_name", "file_format").agg(
         *named(
             records="count(*)",

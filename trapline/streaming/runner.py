@@ -5,10 +5,10 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trapline.operators.rows import stacked
 from trapline.session import working_tables
 from trapline.sources.files import Folder
 from trapline.sources.schemas import Table
@@ -49,8 +49,7 @@ def for_small_state(spark: SparkSession) -> SparkSession:
 
 def interleave(key: str, **sides: DataFrame) -> DataFrame:
     """Several streams as one, so that they advance together: the key, and each row in a struct of its side."""
-    tagged = (stream.selectExpr(key, f"struct(*) AS {side}") for side, stream in sides.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    return stacked(*(stream.selectExpr(key, f"struct(*) AS {side}") for side, stream in sides.items()))
 
 
 def from_side(batch: DataFrame, side: str) -> DataFrame:

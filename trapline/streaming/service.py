@@ -2,8 +2,8 @@
 
 A market's outcome depends on three rows only: its newest listing, its book at the cut-off and its
 deciding result. The service holds those three per market. A batch compares its own rows with them, and
-goes back to the price history only for a market whose start is new or has moved. Markets for which one of
-the three changed are decided again, and their rows in the tables are revised, never added to.
+goes back to the price history only for a market whose start is new or has moved. A market whose listing or
+book changed is decided again, one whose result changed is settled; its rows are revised, never added to.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from trapline.models.scoring import Scorer, TreeScorer
 from trapline.operators import books, markets, processing
 from trapline.operators.loading import highest
 from trapline.operators.markets import LISTING_ORDER, RACE_COLUMNS
-from trapline.operators.rows import latest
+from trapline.operators.rows import latest, stacked
 from trapline.operators.settlement import label_predictions, pay_bets, with_results
 from trapline.operators.strategy import dry_run_bets
 from trapline.operators.validation import storable_bets, storable_races
@@ -84,6 +84,9 @@ DECISIONS = processing.ASSEMBLED_RACES.renamed("decisions", key=("market_id",)).
     profit=AMOUNT,
 )
 
+# What a decision rests on: the market's listing, its book and its cut-off.
+GROUNDS = ["market_id", "record_id", "snapshot_id", "cutoff"]
+
 # What each decision adds to the service's totals.
 CONTRIBUTIONS = dict(
     races="1",
@@ -118,6 +121,7 @@ class Service:
     rule: BettingRule
     scorer: Scorer
     wait_for_cutoff: bool
+    last_id_at_start: int
 
     def advance(self, batch: DataFrame) -> list[Change]:
         batch = materialize(batch)
@@ -136,7 +140,7 @@ class Service:
             append(PRICE_HISTORY, snapshots),
             upsert(FOLLOWED_MARKETS, followed),
             replace(WAITING_MARKETS, still_waiting),
-            *self._decide(followed, followed.where(~is_early), totals.unionByName(feed_time, True)),
+            *self._decide(followed, followed.where(~is_early), stacked(totals, feed_time)),
         ]
 
     def _follow_markets(self, listings: DataFrame, snapshots: DataFrame, now_due: DataFrame) -> DataFrame:
@@ -168,39 +172,34 @@ class Service:
 
     def _decide(self, changed: DataFrame, due: DataFrame, totals: DataFrame) -> list[Change]:
         """Decide and settle the due markets, in place of whatever was decided for the changed ones."""
-        with_book = derive(
-            due.where("arrays_overlap(runners.selection_id, prices.runners.selection_id)"),
-            book="prices.runners",
-            status="prices.status",
-            snapshot_id="prices.snapshot_id",
-            winner_selection_id="result.winner_selection_id",
-            result_checked_time="result.snapshot_ts",
-        )
-        winner = "get(filter(runners, runner -> runner.selection_id = winner_selection_id), 0)"
-        races = derive(
-            markets.assemble_races(markets.described(with_book)),
-            winner_name=f"{winner}.runner_name",
-            winner_odds=f"{winner}.ltp",
-        )
-        races = materialize(races.selectExpr(*processing.ASSEMBLED_RACES.columns, *RESULT))
+        races = materialize(_assembled(due))
+        results = races.select("market_id", *RESULT)
+        earlier = self.store.find(DECISIONS, touching(changed, "market_id"))
+        earlier = DECISIONS.empty(self.store.spark) if earlier is None else materialize(earlier)
+        # A result alone never reopens a decision, even if the rule or the models have changed since.
+        standing, fresh = earlier.join(races, GROUNDS, "left_semi"), races.join(earlier, GROUNDS, "left_anti")
+
+        scored = materialize(processing.score_races(fresh, self.scorer))
+        decisions = DECISIONS.conform(processing.decide_races(fresh, scored, self.rule))
+        decisions = materialize(pay_bets(decisions.unionByName(with_results(standing, results))))
 
-        scored = materialize(processing.score_races(races, self.scorer))
-        decisions = materialize(DECISIONS.conform(pay_bets(processing.decide_races(races, scored, self.rule))))
-        ids = self.store.find(SERVICE_TOTALS) or self.store.read(PREDICTIONS)
-        labelled = label_predictions(with_results(scored, races.select("market_id", *RESULT)))
-        predictions = processing.storable_predictions(labelled, self.rule, highest(ids, "prediction_id"))
+        last_id = F.greatest(highest(totals, "prediction_id"), F.lit(self.last_id_at_start))
+        new_runners = processing.storable_predictions(with_results(scored, results), self.rule, last_id)
+        standing_runners = with_results(self.store.read(FULL_PREDICTIONS, touching(standing, "market_id")), results)
+        predictions = FULL_PREDICTIONS.conform(label_predictions(new_runners)).unionByName(
+            FULL_PREDICTIONS.conform(label_predictions(standing_runners))
+        )
 
-        earlier = self.store.read(DECISIONS, touching(changed, "market_id"))
         earlier_runners = earlier.selectExpr("market_id", "explode(runners.selection_id) AS selection_id")
         bets, earlier_bets = (dry_run_bets(rows, placed_time="cutoff") for rows in (decisions, earlier))
-        given_ids = predictions.select("prediction_id").union(ids.select("prediction_id"))
+        totals = stacked(totals, new_runners.select("prediction_id"))
         return [
             upsert(DECISIONS, decisions, instead_of=earlier),
             upsert(RACES, storable_races(races), instead_of=earlier),
             upsert(FULL_PREDICTIONS, predictions, instead_of=earlier_runners),
             upsert(FULL_BETS, storable_bets(bets), instead_of=earlier_bets),
             *(upsert(quarantine, rows) for quarantine, rows in processing.refusals(races, scored, bets)),
-            replace(SERVICE_TOTALS, _revised_totals(totals.unionByName(given_ids, True), earlier, decisions)),
+            replace(SERVICE_TOTALS, _revised_totals(totals, earlier, decisions)),
         ]
 
     def report(self) -> None:
@@ -213,11 +212,27 @@ class Service:
         self.store.commit(*log_changes(processing.as_race_log(races), processing.as_prediction_log(predictions), bets))
 
 
+def _assembled(followed: DataFrame) -> DataFrame:
+    """The followed markets that have a field, as races with their result if there is one."""
+    with_book = derive(
+        followed.where("arrays_overlap(runners.selection_id, prices.runners.selection_id)"),
+        book="prices.runners",
+        status="prices.status",
+        snapshot_id="prices.snapshot_id",
+        winner_selection_id="result.winner_selection_id",
+        result_checked_time="result.snapshot_ts",
+    )
+    winner = "get(filter(runners, runner -> runner.selection_id = winner_selection_id), 0)"
+    races = markets.assemble_races(markets.described(with_book))
+    named_winner = derive(races, winner_name=f"{winner}.runner_name", winner_odds=f"{winner}.ltp")
+    return named_winner.selectExpr(*processing.ASSEMBLED_RACES.columns, *RESULT)
+
+
 def _revised_totals(totals: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
     """The totals less the withdrawn decisions, plus the added ones; no table is counted afresh."""
     for sign, decisions in (("-", withdrawn), ("+", added)):
         amounts = decisions.selectExpr(*(f"{sign}{formula} AS {name}" for name, formula in CONTRIBUTIONS.items()))
-        totals = totals.unionByName(amounts, allowMissingColumns=True)
+        totals = stacked(totals, amounts)
     sums = {name: f"coalesce(sum({name}), 0)" for name in CONTRIBUTIONS}
     return totals.agg(*named(**sums, feed_time="max(feed_time)", prediction_id="max(prediction_id)"))
 
@@ -253,7 +268,8 @@ def run_continuous_stream(
         countries,
         rule or published_rule(store),
         scorer or TreeScorer.load(store.find(MODEL_TREES) or read_table(spark, data_dir, MODEL_TREES)),
-        keep_running if wait_for_cutoff is None else wait_for_cutoff,
+        wait_for_cutoff=keep_running if wait_for_cutoff is None else wait_for_cutoff,
+        last_id_at_start=store.read(PREDICTIONS).selectExpr("coalesce(max(prediction_id), 0)").first()[0],
     )
     snapshots = derive(read_stream(spark, data_dir, BOOK_PRICES, pace), winner_selection_id=books.WINNER)
     feeds = interleave(
