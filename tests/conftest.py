@@ -1,4 +1,5 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from tests.odd_tables import odd_tables
 from tests.rows import SIMPLE_MODELS
 from tests.support import data_folder
-from trapline.session import build_session
+from trapline.session import build_session, concurrently
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
@@ -58,3 +59,36 @@ def tables(tmp_path):
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def together(spark, request, outcomes):
+    """Run a check for all selected cases of a parametrised test at once; each alone would leave most cores idle.
+
+    The check gets a case's parameters, with ``folder`` resolved to its path. Every case still passes or
+    fails on its own.
+    """
+
+    def run(check: Callable[..., None]) -> None:
+        def attempt(parameters: dict) -> BaseException | None:
+            spark.builder.getOrCreate()
+            try:
+                return check(**parameters)
+            except (Exception, pytest.fail.Exception) as failure:
+                return failure
+
+        if request.node not in outcomes:
+            cases = {item: dict(item.callspec.params) for item in request.session.items if item.obj is request.function}
+            for parameters in cases.values():
+                if "folder" in parameters:
+                    parameters["folder"] = request.getfixturevalue(parameters["folder"])
+            outcomes.update(zip(cases, concurrently(spark, attempt, cases.values())))
+        if outcomes[request.node]:
+            raise outcomes[request.node]
+
+    return run

@@ -19,14 +19,17 @@ from trapline.sources.store import Store, read_table
         register_sessions,
     ],
 )
-def test_a_rerun_leaves_every_table_as_it_was_with_each_key_once(spark, odd_dir, out, job):
-    job(spark, odd_dir, out)
-    once = Store(spark, out)
-    job(spark, odd_dir, out)
-    for table in once.tables():
-        rows = read_table(spark, out, table).toArrow()
-        assert_same_rows(rows, once.read(table))
-        assert 0 < rows.group_by(list(table.key)).aggregate([]).num_rows == rows.num_rows
+def test_a_rerun_leaves_every_table_as_it_was_with_each_key_once(spark, together, odd_dir, tmp_path, job):
+    @together
+    def check(job):
+        out = str(tmp_path / job.__name__)
+        job(spark, odd_dir, out)
+        once = Store(spark, out)
+        job(spark, odd_dir, out)
+        for table in once.tables():
+            rows = read_table(spark, out, table).toArrow()
+            assert_same_rows(rows, once.read(table))
+            assert 0 < rows.group_by(list(table.key)).aggregate([]).num_rows == rows.num_rows
 
 
 def test_merging_keeps_results_and_quarantines_records_as_they_were_logged(spark, tables, out):

@@ -197,6 +197,8 @@ def test_the_cycle_keeps_models_that_it_cannot_beat(spark, tables, out):
     "job",
     [training.train_win_models, training.walk_forward_retraining, training.train_profit_model, retrain_and_reoptimize],
 )
-def test_training_copes_with_awkward_and_with_empty_tables(spark, request, folder, job):
-    for row in records(job(spark, request.getfixturevalue(folder))):
-        assert all(0 < value < 1 for name, value in row.items() if name.endswith("_prob"))
+def test_training_copes_with_awkward_and_with_empty_tables(spark, together, folder, job):
+    @together
+    def check(folder, job):
+        for row in records(job(spark, folder)):
+            assert all(0 < value < 1 for name, value in row.items() if name.endswith("_prob"))

@@ -1,7 +1,5 @@
 """Every job whose result can be stated in SQL returns what its SQL twin returns in DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.support import assert_same_rows, run_sql, twin_of
@@ -10,29 +8,15 @@ from trapline.cli import jobs
 TWINS = {name: (job, twin_of(job)) for name, job in jobs().items() if twin_of(job)}
 
 
-@pytest.fixture(scope="module")
-def results(spark, request):
-    """The selected cases' jobs, started side by side because each alone would leave most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-
-    def run(name: str, data_dir: str):
-        spark.builder.getOrCreate()
-        return TWINS[name][0](spark, data_dir).toArrow()
-
-    with ThreadPoolExecutor(6) as pool:
-        yield {
-            (case["folder"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
-            for case in cases
-        }
-        pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("name", TWINS)
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir", "medium_dir"])
-def test_job_agrees_with_its_sql(results, request, folder, name):
-    expected = run_sql(request.getfixturevalue(folder), TWINS[name][1])
-    assert expected.num_rows or folder == "empty_dir", "the comparison would prove nothing"
-    assert_same_rows(results[folder, name].result(), expected)
+def test_job_agrees_with_its_sql(spark, together, empty_dir, folder, name):
+    @together
+    def check(folder, name):
+        job, sql = TWINS[name]
+        expected = run_sql(folder, sql)
+        assert expected.num_rows or folder == empty_dir, "the comparison would prove nothing"
+        assert_same_rows(job(spark, folder), expected)
 
 
 def test_no_twin_goes_missing_unnoticed():

@@ -1,5 +1,6 @@
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -121,3 +122,10 @@ def test_working_data_goes_to_the_shared_folder(spark):
     shared = Path(shared_dir(spark).removeprefix("file:"))
     assert all(str(shared) in path for path in materialize(spark.range(3)).inputFiles())
     assert str(shared) in Store(spark).folder.path
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(unconfigured)

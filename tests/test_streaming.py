@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.rows import SIMPLE_MODELS, bet, entry, listing, prediction, snapshot
-from tests.support import TABLES, add_file, assert_same_rows, by_key, load, records, run_sql
+from tests.support import TABLES, add_file, assert_same_rows, by_key, data_folder, load, records, run_sql, twin_of
 from trapline.config import STANDARD_RULE, Bankroll
 from trapline.plans.betting import process_races_scheduled
 from trapline.plans.tables import compact_tables
@@ -16,35 +16,37 @@ from trapline.streaming import bets, feeds, predictions, streams_sql
 from trapline.streaming.runner import Pace
 from trapline.streaming.service import SERVICE_TOTALS, run_continuous_stream
 
-ONE_FILE_AT_A_TIME = dict(pace=Pace(max_files=1))
 
-
-def deliver_in_disorder(spark, job, options, source_dir: str, streamed: list[str], tables, out: str):
+@pytest.fixture
+def deliver_in_disorder(spark, odd_dir, tmp_path, monkeypatch):
     """Run a stream over shuffled thirds of its tables, with a crash after the first third.
 
     The crash comes at the worst moment: the batch is in the tables, but Spark has not noted that it is.
     """
-    thirds = {}
-    for name in streamed:
-        rows = load(source_dir, name)
-        order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
-        thirds[name] = [rows.take(order[start::3]) for start in range(3)]
-    data_dir = tables(**{name: thirds[name][0] if name in thirds else load(source_dir, name) for name in TABLES})
-
     commit = Store.commit
 
     def commit_and_crash(store, *changes, batch=None):
         commit(store, *changes, batch=batch)
-        if batch:
+        if batch and batch[1] == 0:
             raise OSError("the power failed")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="the power failed"):
-        patch.setattr(Store, "commit", commit_and_crash)
-        job(spark, data_dir, out, **options)
-    for name, (_, *later) in thirds.items():
-        for third in later:
+    monkeypatch.setattr(Store, "commit", commit_and_crash)
+
+    def deliver(job, streamed: list[str], out: str, **options):
+        tables, later = {name: load(odd_dir, name) for name in TABLES}, []
+        for name in streamed:
+            rows = tables[name]
+            order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
+            tables[name] = rows.take(order[::3])
+            later += [(name, rows.take(order[start::3])) for start in (1, 2)]
+        data_dir = data_folder(tmp_path / job.__name__, **tables)
+        with pytest.raises(Exception, match="the power failed"):
+            job(spark, data_dir, out, **options)
+        for name, third in later:
             add_file(data_dir, name, third)
-    return job(spark, data_dir, out, **options)
+        return job(spark, data_dir, out, **options).toArrow()
+
+    return deliver
 
 
 @pytest.mark.parametrize(
@@ -59,17 +61,17 @@ def deliver_in_disorder(spark, job, options, source_dir: str, streamed: list[str
         (predictions.stream_calibration_monitor, ["predictions"]),
     ],
 )
-def test_order_batches_and_a_crash_do_not_change_the_result(spark, odd_dir, tables, out, job, streamed):
-    result = deliver_in_disorder(spark, job, ONE_FILE_AT_A_TIME, odd_dir, streamed, tables, out)
-    assert Store(spark, out).version == 3
-    assert_same_rows(result, run_sql(odd_dir, getattr(streams_sql, job.__name__.upper())))
+def test_order_batches_and_a_crash_change_nothing(spark, together, deliver_in_disorder, odd_dir, out, job, streamed):
+    @together
+    def check(job, streamed):
+        result = deliver_in_disorder(job, streamed, f"{out}/{job.__name__}", pace=Pace(max_files=1))
+        assert Store(spark, f"{out}/{job.__name__}").version == 3
+        assert_same_rows(result, run_sql(odd_dir, twin_of(job)))
 
 
-def test_the_service_ends_with_the_tables_of_the_batch_job(spark, odd_dir, tables, out, tmp_path):
+def test_the_service_ends_with_the_tables_of_the_batch_job(spark, deliver_in_disorder, odd_dir, out, tmp_path):
     streamed = ["market_catalogue", "market_books"]
-    result = deliver_in_disorder(
-        spark, run_continuous_stream, dict(max_files=1), odd_dir, streamed, tables, out
-    ).toArrow()
+    result = deliver_in_disorder(run_continuous_stream, streamed, out, max_files=1)
     assert_same_rows(result, run_sql(odd_dir, streams_sql.RUN_CONTINUOUS_STREAM))
 
     for name in (*streamed, "model_trees"):

@@ -48,11 +48,14 @@ def books_as_of(books: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """
     wanted = ["market_id", "cutoff"]
     cutoffs = cutoffs.select(*wanted)
+    count, first, last = cutoffs.selectExpr("count(*)", "min(market_id)", "max(market_id)").first()
+    # Market ids rise with time, so a run over recent markets skips the older files unread.
+    books = books.where(F.col("market_id").between(first, last))
 
     def newest(paired: DataFrame) -> DataFrame:
         return latest(paired.where("snapshot_ts <= cutoff"), wanted, SNAPSHOT_ORDER)
 
-    if not fits_broadcast(cutoffs):
+    if not fits_broadcast(count):
         return newest(salted_join(books, cutoffs, "market_id"))
     chosen = newest(books.select("market_id", *SNAPSHOT_ORDER).join(F.broadcast(cutoffs), "market_id"))
     return books.join(F.broadcast(chosen.select("snapshot_id", "cutoff")), "snapshot_id").dropDuplicates(wanted)

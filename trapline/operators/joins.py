@@ -37,8 +37,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return spread.drop("_lanes").join(repeated.drop("_lanes"), [key, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    return rows.count() <= MAX_BROADCAST_ROWS
+def fits_broadcast(row_count: int) -> bool:
+    return row_count <= MAX_BROADCAST_ROWS
 
 
 def _broadcast_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -47,7 +47,7 @@ def _broadcast_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "in
 
 def join_for(lookup: DataFrame) -> Callable[..., DataFrame]:
     """The way to join a lookup that is cheap to count: broadcast if the count allows it, else with salting."""
-    return _broadcast_join if fits_broadcast(lookup) else salted_join
+    return _broadcast_join if fits_broadcast(lookup.count()) else salted_join
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
