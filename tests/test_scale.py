@@ -36,10 +36,19 @@ def nothing_is_small(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "job", [markets.assemble_runners, markets.schedule_markets, settlement.settle_bets, tracks.races_with_tracks]
+    "job",
+    [
+        betting.process_races_scheduled,
+        markets.assemble_runners,
+        markets.race_headers,
+        markets.schedule_markets,
+        settlement.settle_bets,
+        settlement.settle_results,
+        tracks.races_with_tracks,
+    ],
 )
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, nothing_is_small, job):
-    assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, twin_of(job)))
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, together, odd_dir, nothing_is_small, job):
+    together(lambda job: assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, twin_of(job))))
 
 
 @pytest.mark.parametrize(

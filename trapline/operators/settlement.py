@@ -12,6 +12,7 @@ from trapline.functions.expressions import derive, moment, named
 from trapline.functions.money import AMOUNT, payout, total
 from trapline.functions.times import minutes
 from trapline.operators.books import deciding_results, result_snapshots
+from trapline.operators.joins import lookup_join
 
 
 def pending_races(races: DataFrame) -> DataFrame:
@@ -46,8 +47,8 @@ def with_winner_details(results: DataFrame, predictions: DataFrame) -> DataFrame
 
 
 def with_results(rows: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
-    """Join results on the market; their columns replace any that the rows already have."""
-    return rows.drop(*set(results.columns) - {"market_id"}).join(results, "market_id", how)
+    """Join materialised results on the market; their columns replace any that the rows already have."""
+    return lookup_join(rows.drop(*set(results.columns) - {"market_id"}), results, "market_id", how)
 
 
 def label_predictions(predictions: DataFrame) -> DataFrame:
