@@ -71,7 +71,7 @@ def price_quantiles(books: DataFrame, listings: DataFrame) -> DataFrame:
                 WHEN race_time - snapshot_ts <= INTERVAL 15 MINUTES THEN 'near' ELSE 'early' END AS lead_class""",
         "transform(runners.ex.available_to_back, ladder -> get(ladder, 0).price) AS prices",
     )
-    prices = snapshots.distinct().selectExpr("venue", "lead_class", "explode(prices) AS price")
+    prices = snapshots.distinct().selectExpr("venue", "lead_class", "explode_outer(prices) AS price")
     levels = ", ".join(map(str, QUANTILES.values()))
     return (
         prices.where("price IS NOT NULL")
