@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
-from trapline.operators.joins import MAX_HOT_KEYS, lookup_join
+from trapline.operators.joins import hot_keys, lookup_join
 from trapline.session import materialize
 
 # A field with more runners than this is not given to a single task to sort.
@@ -30,10 +30,9 @@ class Field:
 
     @classmethod
     def checked(cls, runners: DataFrame, keys: Sequence[str] = ("market_id",)) -> Field:
-        """Find the largest oversized fields with a pass over the key columns."""
-        sizes = runners.groupBy(F.xxhash64(*keys).alias("field")).count()
-        largest = sizes.where(f"count > {MAX_WINDOW_ROWS}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return cls(tuple(keys), tuple(size.field for size in largest))
+        """Find all oversized fields with a pass over the key columns."""
+        fields = runners.select(F.xxhash64(*keys).alias("field"))
+        return cls(tuple(keys), tuple(row.field for row in hot_keys(fields, "field", MAX_WINDOW_ROWS).collect()))
 
     @property
     def _key_list(self) -> str:

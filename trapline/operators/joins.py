@@ -11,27 +11,28 @@ from trapline.functions.expressions import derive
 
 ROWS_PER_TASK = 1_000_000
 
-# Only the largest keys are salted. Any other holds under a ten-thousandth of the rows, and is joined whole.
-MAX_HOT_KEYS = 10_000
+# Lanes lengthen once a table would fill more than this many, so fewer keys than this can overflow one.
+MAX_LANES = 100_000
 
 # The most rows of a few short columns that are sent to every executor: some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
 
+def hot_keys(rows: DataFrame, key: str, lane_rows: int) -> DataFrame:
+    """Every key whose rows overflow one lane, with the ``_lanes`` that it needs; always few enough to broadcast."""
+    sizes = rows.groupBy(key).agg(F.expr("count(*) AS _rows"))
+    lane = sizes.selectExpr(f"greatest({lane_rows}, ceil(sum(_rows) / {MAX_LANES}))").scalar()
+    return sizes.select(key, F.ceil(F.col("_rows") / lane).cast("int").alias("_lanes")).where("_lanes > 1")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join (inner or left) many rows per key to a lookup that has few per key but is too large to broadcast.
+    """Join (inner or any left kind) many rows per key to a lookup that has few per key but is too large to broadcast.
 
     A pass over the key column finds the hot keys. Their rows are spread over as many lanes as they
     need, and only their lookup rows are repeated for each lane. The salt is the input partition
     rather than a hash of the row, so that exact copies spread as well.
     """
-    hot = F.broadcast(
-        rows.groupBy(key)
-        .agg(F.expr(f"CAST(ceil(count(*) / {ROWS_PER_TASK}) AS INT) AS _lanes"))
-        .where("_lanes > 1")
-        .orderBy(F.desc("_lanes"), key)
-        .limit(MAX_HOT_KEYS)
-    )
+    hot = F.broadcast(hot_keys(rows, key, ROWS_PER_TASK))
     spread = derive(rows.join(hot, key, "left"), _salt="spark_partition_id() % coalesce(_lanes, 1)")
     repeated = derive(lookup.join(hot, key, "left"), _salt="explode(sequence(0, coalesce(_lanes, 1) - 1))")
     return spread.drop("_lanes").join(repeated.drop("_lanes"), [key, "_salt"], how).drop("_salt")
