@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from trapline.config import FLAT_STAKE, STANDARD_RULE, BettingRule, Hunch
 from trapline.functions.expressions import derive, named
 from trapline.functions.money import payout, percent, total
+from trapline.operators.joins import lookup_join
 from trapline.operators.rows import stacked
 from trapline.operators.search import flat_wagers, reaches, sweep
 from trapline.operators.strategy import band_stake, decide, predicted_profit, qualifying_strategy, top_runners
+from trapline.session import materialize
 
 # What a bet with ``won``, ``stake`` and ``runner_odds`` earns; null while it is pending.
 EARNINGS = f"{payout()} - stake"
@@ -121,10 +123,10 @@ def top_profit_levels(candidates: DataFrame, share: float, **measures: str) -> D
     return counted.where(f"profit_rank = 1 OR profit_rank - 1 < {share} * (candidates - 1)")
 
 
-def top_share(candidates: DataFrame, share: float, how: str = "inner") -> DataFrame:
+def top_share(candidates: DataFrame, share: float) -> DataFrame:
     """Add ``profit_rank`` to the candidates in the top share; tied ones are in or out together."""
     levels = top_profit_levels(candidates, share).select("predicted_profit", "profit_rank")
-    return candidates.join(F.broadcast(levels), "predicted_profit", how)
+    return lookup_join(candidates, materialize(levels), "predicted_profit")
 
 
 def top_share_outcome(candidates: DataFrame, share: float) -> DataFrame:

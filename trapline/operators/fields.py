@@ -67,8 +67,22 @@ class _OversizedField(Field):
         return lookup_join(levelled.drop(name), materialize(ranks), "_level").drop("_level")
 
     def with_totals(self, runners: DataFrame, aggregates: Mapping[str, str], order: str) -> DataFrame:
+        """Sums of the ``order`` column come from its count per value, added up from the least value on."""
         keyed = derive(runners, _field=f"struct({self._key_list})")
-        totals = keyed.groupBy("_field").agg(*named(**aggregates))
+        levels = keyed.where(f"{order} IS NOT NULL").groupBy("_field", *named(value=order)).count()
+        levels = levels.groupBy("_field").agg(*named(_levels="array_sort(collect_list(struct(value, count)))"))
+
+        def summed(term: str) -> str:
+            return f"aggregate(_levels, 0D, (total, level) -> total + level.count * {term})"
+
+        totals = keyed.groupBy("_field").agg(*named(**aggregates)).join(levels, "_field", "left")
+        totals = derive(totals, _sum=summed("level.value"), _count=summed("1"))
+        in_order = {
+            f"sum({order})": "_sum",
+            f"avg({order})": "_sum / _count",
+            f"stddev_samp({order})": f"sqrt(try_divide({summed('pow(level.value - _sum / _count, 2)')}, _count - 1))",
+        }
+        totals = totals.select("_field", *named(**{name: in_order.get(aggregates[name], name) for name in aggregates}))
         return lookup_join(keyed.drop(*aggregates), materialize(totals), "_field").drop("_field")
 
 

@@ -17,6 +17,9 @@ MAX_LANES = 100_000
 # The most rows of a few short columns that are sent to every executor: some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# A sieve has this many words of 64 bits, whatever the number of keys in it.
+SIEVE_WORDS = 2**19
+
 
 def hot_keys(rows: DataFrame, key: str, lane_rows: int) -> DataFrame:
     """Every key whose rows overflow one lane, with the ``_lanes`` that it needs; always few enough to broadcast."""
@@ -46,10 +49,26 @@ def _broadcast_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "in
     return rows.join(F.broadcast(lookup), key, how)
 
 
+def join_for_count(lookup_rows: int) -> Callable[..., DataFrame]:
+    """The way to join a lookup of at most so many rows: broadcast if they allow it, else with salting."""
+    return _broadcast_join if fits_broadcast(lookup_rows) else salted_join
+
+
 def join_for(lookup: DataFrame) -> Callable[..., DataFrame]:
-    """The way to join a lookup that is cheap to count: broadcast if the count allows it, else with salting."""
-    return _broadcast_join if fits_broadcast(lookup.count()) else salted_join
+    """The way to join a lookup that is cheap to count."""
+    return join_for_count(lookup.count())
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     return join_for(lookup)(rows, lookup, key, how)
+
+
+def sieved(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key may be among keys too many to broadcast: all that are, and a share of the others.
+
+    Each key sets one bit of a table of fixed size. Sieving before a join spares its shuffle most unmatched rows.
+    """
+    word, bit = f"pmod(xxhash64({key}) >> 6, {SIEVE_WORDS})", f"shiftleft(1L, CAST(xxhash64({key}) & 63 AS INT))"
+    sieve = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    probed = derive(rows, _word=word).join(F.broadcast(sieve), "_word")
+    return probed.where(f"_bits & {bit} != 0").drop("_word", "_bits")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
 from trapline.functions.times import read_time
+from trapline.operators.joins import lookup_join
 from trapline.operators.rows import earliest
 from trapline.operators.running import numbered
 from trapline.operators.validation import PREDICTION_RULES, RACE_RULES, accepted, with_violations
@@ -98,9 +99,9 @@ def with_consecutive_ids(rows: DataFrame, id_column: str, order: Sequence[str],
 def sort_out_bets(logged: DataFrame, bets: DataFrame, races: DataFrame) -> DataFrame:
     """Add the ``outcome`` of loading each logged bet; those to insert get their race's context."""
     context = ("venue", "race_time", "race_grade", "distance")
-    matched = logged.join(bets.selectExpr("bet_id", "true AS _stored"), "bet_id", "left").join(
-        races.selectExpr("market_id", f"struct({', '.join(context)}) AS _race"), "market_id", "left"
-    )
+    marked = logged.join(bets.selectExpr("bet_id", "true AS _stored"), "bet_id", "left")
+    contexts = races.selectExpr("market_id", f"struct({', '.join(context)}) AS _race")
+    matched = lookup_join(marked, contexts, "market_id", "left")
     judged = derive(
         matched,
         outcome="""CASE WHEN market_id IS NULL OR selection_id IS NULL OR stake IS NULL THEN 'INCOMPLETE'
@@ -112,6 +113,19 @@ def sort_out_bets(logged: DataFrame, bets: DataFrame, races: DataFrame) -> DataF
     return filled.drop("_stored", "_race")
 
 
+def inserted_bets(judged: DataFrame) -> DataFrame:
+    """The bets that :func:`sort_out_bets` admits. They are pending, whatever the log says."""
+    return derive(
+        judged.where("outcome = 'INSERTED'"),
+        placed_time="coalesce(placed_time, saved_at)",
+        dry_run="coalesce(status = 'SIMULATED', true)",
+    ).drop("won", "payout", "profit", "winner_selection_id", "result_checked_time")
+
+
+def held_back_bets(judged: DataFrame) -> DataFrame:
+    return derive(judged.where("outcome IN ('INCOMPLETE', 'ORPHAN')"), violations="array(outcome)")
+
+
 def reconcile_bets(logged: DataFrame, bets: DataFrame) -> DataFrame:
     """The bets on which the log, one record per bet, and the table disagree, with the first ``finding``."""
     pairs = logged.selectExpr("bet_id", "struct(won, stake, profit, winner_selection_id) AS logged").join(

@@ -20,6 +20,7 @@ from trapline.functions.money import AMOUNT, TOTAL, percent, rounded_percent, to
 from trapline.functions.times import RACE_TIME_PARTS, month_start
 from trapline.operators.features import with_price_features
 from trapline.operators.fields import Field
+from trapline.operators.joins import lookup_join
 from trapline.operators.rows import latest, ranked
 from trapline.operators.strategy import predicted_profit
 from trapline.sources.array_logs import FILE_ORDER
@@ -39,7 +40,7 @@ def with_race_results(predictions: DataFrame, races: DataFrame) -> DataFrame:
         "winner_odds AS race_winner_odds",
     )
     return derive(
-        predictions.join(winners, "market_id", "left"),
+        lookup_join(predictions, winners, "market_id", "left"),
         would_have_won="coalesce(selection_id = _winner, false)",
         result_known="_winner IS NOT NULL",
     ).drop("_winner")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from trapline.config import FLAT_STAKE
 from trapline.functions.expressions import derive, literal_table, named
 from trapline.functions.money import TOTAL, from_cents, percent, to_cents
+from trapline.operators.joins import lookup_join
 from trapline.operators.rows import earliest, top
 from trapline.session import materialize
 
@@ -43,13 +44,12 @@ def flat_wagers(predictions: DataFrame, stake: float = FLAT_STAKE) -> DataFrame:
 
 
 def placed_wagers(bets: DataFrame) -> DataFrame:
-    """The settled bets that have a profit and a probability, at their own stakes."""
-    settled = bets.where("won IS NOT NULL AND profit IS NOT NULL AND win_probability IS NOT NULL")
-    return derive(settled, probability="win_probability")
+    """The settled bets that have a profit, at their own stakes. One without a probability reaches only threshold 0."""
+    return derive(bets.where("won IS NOT NULL AND profit IS NOT NULL"), probability="win_probability")
 
 
 def with_field_size(bets: DataFrame, races: DataFrame) -> DataFrame:
-    return bets.join(races.selectExpr("market_id", "num_runners AS field_size"), "market_id", "left")
+    return lookup_join(bets, races.selectExpr("market_id", "num_runners AS field_size"), "market_id", "left")
 
 
 def settled_races(predictions: DataFrame, enough: int) -> int:
@@ -65,8 +65,8 @@ def settled_races(predictions: DataFrame, enough: int) -> int:
 
 
 def reaches(threshold_pct: int, probability: str = "probability") -> str:
-    """The condition that a probability is at least the threshold, compared as exact decimals."""
-    return f"{probability} >= {threshold_pct} * 0.01"
+    """The condition that a probability is at least the threshold, compared as exact decimals; all reach 0."""
+    return f"{probability} >= {threshold_pct} * 0.01" if threshold_pct else "true"
 
 
 def subsets(dimensions: Sequence[str], sizes: Iterable[int]) -> list[tuple[str, ...]]:

@@ -90,8 +90,10 @@ def working_tables(spark: SparkSession) -> Iterator[None]:
             table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Run one Spark action per item side by side, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]
