@@ -2,35 +2,56 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trapline.functions.expressions import named
+from trapline.functions.expressions import derive, named
 from trapline.functions.money import percent, to_cents
+from trapline.operators.joins import lookup_join
+from trapline.session import materialize
 
 RESAMPLES = 1_000
 
+# A task makes about this many draws at a time.
+DRAWS_IN_MEMORY = 2_000_000
+
 
 def _resample(cells: DataFrame, resamples: int) -> DataFrame:
-    """Each task's share of every segment's resampled stake and profit, as arrays over the resamples."""
+    """Shares of every segment's resampled stake and profit, as arrays over the resamples."""
+    rows_at_once = max(1, DRAWS_IN_MEMORY // resamples)
+
+    def uniforms(seeds: np.ndarray) -> np.ndarray:
+        """The first numbers of each seed's SplitMix64 stream, with that generator's published constants."""
+        mixed = seeds.view(np.uint64)[:, None] + np.arange(resamples, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+        return ((mixed ^ mixed >> 31) >> 11) / 2**53
+
+    def poisson(mean: int, chances: np.ndarray) -> np.ndarray:
+        """Invert the distribution function, tabulated out to where its tails vanish in a double."""
+        reach = 10 * math.isqrt(mean) + 20
+        counts = np.arange(max(0, mean - reach), mean + reach)
+        cumulative = np.cumsum(np.exp(np.cumsum(np.log(np.append(1, mean / counts[1:])))))
+        return counts[np.searchsorted(cumulative / cumulative[-1], chances)]
 
     def draw(batches):
-        for batch in batches:
-            sums = {}
-            for by, value, stake, profit, bets, seed in zip(*(c.to_pylist() for c in batch.columns)):
-                times_drawn = np.random.default_rng(seed % 2**64).poisson(bets, resamples)
-                sums[by, value] = sums.get((by, value), 0) + np.outer([stake, profit], times_drawn)
-            if sums:
-                names = [pa.array(texts, pa.string()) for texts in zip(*sums)]
-                amounts = [pa.array(rows, pa.list_(pa.int64())) for rows in zip(*sums.values())]
-                yield pa.record_batch([*names, *amounts], ["segment_by", "segment_value", "stakes", "profits"])
+        for some in (batch[at : at + rows_at_once] for batch in batches for at in range(0, len(batch), rows_at_once)):
+            some = some.sort_by("segment_hash")
+            bets, chances = some["bets"].to_numpy(), uniforms(some["seed"].to_numpy())
+            times_drawn = np.empty(chances.shape, np.int64)
+            for mean in np.unique(bets).tolist():
+                times_drawn[bets == mean] = poisson(mean, chances[bets == mean])
+            _, firsts = np.unique(some["segment_hash"].to_numpy(), return_index=True)
+            sums = (np.add.reduceat(some[n].to_numpy()[:, None] * times_drawn, firsts) for n in ("stake", "profit"))
+            amounts = [pa.array(list(rows), pa.list_(pa.int64())) for rows in sums]
+            yield pa.record_batch([some["segment"].take(firsts), *amounts], ["segment", "stakes", "profits"])
 
-    return cells.select("segment_by", "segment_value", "stake", "profit", "bets", "seed").mapInArrow(
-        draw, "segment_by string, segment_value string, stakes array<bigint>, profits array<bigint>"
-    )
+    drawn = "segment struct<segment_by: string, segment_value: string>, stakes array<bigint>, profits array<bigint>"
+    return derive(cells, segment_hash="xxhash64(segment)").mapInArrow(draw, drawn)
 
 
 def roi_intervals(
@@ -56,28 +77,19 @@ def roi_intervals(
         .groupBy(*kind)
         .agg(*named(bets="count(*)", wins="count_if(won)", seed=f"xxhash64({seed}, {', '.join(kind)})"))
     )
-    segment = named(segment="struct(segment_by, segment_value)")
-    observed = cells.groupBy(*segment).agg(
+    cells = materialize(derive(cells, segment="struct(segment_by, segment_value)").drop("segment_by", "segment_value"))
+    observed = cells.groupBy("segment").agg(
         *named(bets="sum(bets)", wins="sum(wins)", roi_pct=percent("sum(profit * bets)", "sum(stake * bets)"))
     )
+    observed = materialize(observed.where(f"bets >= {min_bets}"))
     intervals = (
-        _resample(cells, resamples)
-        .selectExpr("*", "posexplode(arrays_zip(stakes, profits)) AS (resample, drawn)")
-        .groupBy(*segment, "resample")
+        _resample(lookup_join(cells, observed, "segment", "left_semi"), resamples)
+        .selectExpr("segment", "posexplode(arrays_zip(stakes, profits)) AS (resample, drawn)")
+        .groupBy("segment", "resample")
         .agg(*named(roi_pct=percent("sum(drawn.profits)", "sum(drawn.stakes)")))
         .groupBy("segment")
         .agg(*named(ends="percentile(roi_pct, array(0.025, 0.975))"))
     )
-    return (
-        observed.where(f"bets >= {min_bets}")
-        .join(intervals, "segment")
-        .selectExpr(
-            "segment.*",
-            "bets",
-            "wins",
-            "roi_pct",
-            "ends[0] AS roi_low",
-            "ends[1] AS roi_high",
-            "ends[0] > 0 AS has_edge",
-        )
+    return observed.join(intervals, "segment").selectExpr(
+        "segment.*", "bets", "wins", "roi_pct", "ends[0] AS roi_low", "ends[1] AS roi_high", "ends[0] > 0 AS has_edge"
     )

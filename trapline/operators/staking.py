@@ -2,26 +2,31 @@
 
 Each stake depends on the bets before it, so a session cannot be summed in parallel as it stands. It
 is cut into chunks of bounded size, which are replayed in turn, all sessions at once. While the bankroll
-is too high for the cap or the stop to matter, a chunk's effect is just its precomputed sum, and any
-number of such chunks are passed in one step. A long session soon either stops or climbs that high, so
+is too high for the cap or the stop to matter, a chunk's effect is just its precomputed sum, and many
+such chunks are passed in one step. A long session soon either stops or climbs that high, so
 it takes few steps however many bets it has. All amounts are whole cents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from trapline.config import Bankroll
 from trapline.functions.expressions import derive, named
 from trapline.functions.money import from_cents, to_cents
+from trapline.operators.joins import lookup_join
 from trapline.operators.risk import BET_ORDER
 from trapline.operators.running import running_total
-from trapline.session import materialize
+from trapline.session import materialize, new_shared_dir
 
 BETS_PER_CHUNK = 50_000
 
+# One step passes at most this many chunks, so its cost does not grow with what remains of a session.
+CHUNKS_AHEAD = 1_000
+
 ACCOUNT = ["session_id", "cap_pct"]
 
 
@@ -72,10 +77,11 @@ def _replay_chunk(accounts: DataFrame, chunks: DataFrame, floor: str) -> DataFra
 
 
 def _skip_ahead(accounts: DataFrame, chunks: DataFrame, floor: str) -> DataFrame:
-    """Move each account to the next chunk in which its cap or the stop may bite, or else to the last."""
-    summaries = chunks.drop("bets")
-    ahead = accounts.withColumnRenamed("chunk", "played").join(summaries, "session_id").where("chunk > played")
-    must_play = f"lead < needs[cap_pct] OR lead + low <= {floor} OR chunk = last_chunk"
+    """Move each account to the next chunk in which its cap or the stop may bite, or else as far as it can look."""
+    span = derive(accounts, horizon=f"least(chunk + {CHUNKS_AHEAD}, last_chunk)")
+    ahead = derive(span, chunk="explode(sequence(chunk + 1, horizon))")
+    ahead = ahead.join(chunks.drop("bets"), ["session_id", "chunk"])
+    must_play = f"lead < needs[cap_pct] OR lead + low <= {floor} OR chunk = horizon"
     marked = derive(ahead, next=f"min(IF({must_play}, chunk, NULL)) OVER (PARTITION BY session_id, cap_pct)")
 
     def passed(measure: str) -> str:
@@ -108,14 +114,18 @@ def replay_stakes(
         state=f"struct({start} AS bankroll, {start} AS peak, 0L AS taken, 0L AS staked)",
     )
     is_over = f"state.bankroll <= {floor} OR chunk = last_chunk"
-    finished = None
-    while True:
-        accounts = materialize(_replay_chunk(accounts, chunks, floor))
-        over, accounts = accounts.where(is_over), accounts.where(f"NOT ({is_over})")
-        finished = over if finished is None else finished.unionByName(over)
-        if accounts.isEmpty():
+    spark, first, last = bets.sparkSession, 0, 0
+    steps_dir = new_shared_dir(spark)
+    for step in count():
+        played = _replay_chunk(accounts, chunks.where(f"chunk BETWEEN {first} AND {last}"), floor)
+        played.write.parquet(f"{steps_dir}/step={step}")
+        going_on = spark.read.schema(played.schema).parquet(f"{steps_dir}/step={step}").where(f"NOT ({is_over})")
+        if going_on.isEmpty():
             break
-        accounts = _skip_ahead(accounts, chunks, floor)
+        in_sight = chunks.where(f"chunk BETWEEN {first + 1} AND {last + CHUNKS_AHEAD}")
+        accounts = materialize(_skip_ahead(going_on, in_sight, floor))
+        first, last = accounts.selectExpr("min(chunk)", "max(chunk)").first()
+    finished = spark.read.schema(played.schema).parquet(steps_dir).where(is_over)
     return finished.select(
         *ACCOUNT,
         *named(
