@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.config import RESULT_DELAY_MINUTES
 from trapline.functions.expressions import derive, named
 from trapline.functions.times import minutes
-from trapline.operators.joins import fits_broadcast, lookup_join, salted_join
+from trapline.operators.joins import fits_broadcast, join_for_count, sieved
 from trapline.operators.rows import earliest, latest
+from trapline.session import materialize
 
 SNAPSHOT_ORDER = ("snapshot_ts", "snapshot_id")
 
@@ -39,26 +42,27 @@ def ticks(priced_books: DataFrame) -> DataFrame:
     return priced_books.selectExpr("*", "inline_outer(runners)").where("selection_id IS NOT NULL").drop("runners")
 
 
-def books_as_of(books: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def books_as_of(
+    books: DataFrame, cutoffs: DataFrame, slim: Callable[[DataFrame], DataFrame] = lambda books: books
+) -> DataFrame:
     """For each ``market_id`` and ``cutoff``, the market's newest snapshot at or before the cut-off.
 
-    The cut-offs are counted first. If they are few enough to broadcast, snapshots are chosen by their ids
-    and times alone and only the chosen ones ever leave the scan. Otherwise the books are shuffled once,
-    with hot markets salted.
+    Snapshots are chosen by their ids and times alone. Only then are the chosen ones fetched, and ``slim`` cuts them
+    down before any shuffle. If they are too many to broadcast, a sieve keeps most of the others in the scan.
     """
     wanted = ["market_id", "cutoff"]
     cutoffs = cutoffs.select(*wanted)
-    count, first, last = cutoffs.selectExpr("count(*)", "min(market_id)", "max(market_id)").first()
-    # Market ids rise with time, so a run over recent markets skips the older files unread.
-    books = books.where(F.col("market_id").between(first, last))
-
-    def newest(paired: DataFrame) -> DataFrame:
-        return latest(paired.where("snapshot_ts <= cutoff"), wanted, SNAPSHOT_ORDER)
-
-    if not fits_broadcast(count):
-        return newest(salted_join(books, cutoffs, "market_id"))
-    chosen = newest(books.select("market_id", *SNAPSHOT_ORDER).join(F.broadcast(cutoffs), "market_id"))
-    return books.join(F.broadcast(chosen.select("snapshot_id", "cutoff")), "snapshot_id").dropDuplicates(wanted)
+    bounds = ("count(*)", "min(market_id)", "max(market_id)", "CAST(max(cutoff) AS STRING)")
+    count, first, last, latest_cutoff = cutoffs.selectExpr(*bounds).first()
+    # Market ids rise with time, so a run over some markets skips the older and the newer files unread.
+    in_time = F.col("snapshot_ts") <= F.lit(latest_cutoff).cast("timestamp_ntz")
+    books, join = books.where(F.col("market_id").between(first, last) & in_time), join_for_count(count)
+    candidates = join(books.select("market_id", *SNAPSHOT_ORDER), cutoffs, "market_id").where("snapshot_ts <= cutoff")
+    chosen = latest(candidates, wanted, SNAPSHOT_ORDER).select("snapshot_id", "cutoff")
+    if fits_broadcast(count):
+        return slim(join(books, chosen, "snapshot_id")).dropDuplicates(wanted)
+    chosen = materialize(chosen)
+    return join(slim(sieved(books, chosen, "snapshot_id")), chosen, "snapshot_id").dropDuplicates(wanted)
 
 
 def result_snapshots(books: DataFrame) -> DataFrame:
@@ -70,10 +74,16 @@ def result_snapshots(books: DataFrame) -> DataFrame:
 def deciding_results(
     results: DataFrame, races: DataFrame, delay_minutes: int = RESULT_DELAY_MINUTES
 ) -> DataFrame:
-    """Of a race's result snapshots, the first taken once its check was due. Later amendments are ignored."""
+    """Of a race's result snapshots, the first taken once its check was due. Later amendments are ignored.
+
+    The scan is told the earliest check and the range of the markets, so a few recent races read few files.
+    """
     due = races.select("market_id", (F.col("race_time") + minutes(delay_minutes)).alias("_due"))
-    in_time = lookup_join(results, due, "market_id").where("snapshot_ts >= _due").drop("_due")
-    return earliest(in_time, ["market_id"], SNAPSHOT_ORDER)
+    bounds = ("count(*)", "min(market_id)", "max(market_id)", "CAST(min(_due) AS STRING)")
+    count, first, last, first_due = due.selectExpr(*bounds).first()
+    possible = F.col("market_id").between(first, last) & (F.col("snapshot_ts") >= F.lit(first_due).cast("timestamp_ntz"))
+    in_time = join_for_count(count)(results.where(possible), due, "market_id").where("snapshot_ts >= _due")
+    return earliest(in_time.drop("_due"), ["market_id"], SNAPSHOT_ORDER)
 
 
 def final_winners(books: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -35,20 +36,26 @@ def race_results(races: DataFrame, books: DataFrame, delay_minutes: int = RESULT
     return races.select("market_id").join(as_results(found), "market_id", "left")
 
 
-def with_winner_details(results: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Add the ``winner_name`` and ``winner_odds`` under which the winner was scored, if it was."""
-    winners = predictions.selectExpr(
-        "market_id",
-        "selection_id AS winner_selection_id",
-        "runner_name AS winner_name",
-        "runner_odds AS winner_odds",
+def with_winner_details(results: DataFrame, predictions: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+    """Add the ``winner_name`` and ``winner_odds`` under which the winner was scored, and ``predictions_settled``.
+
+    Only the predictions of decided races are shuffled.
+    """
+    is_winner = "selection_id = winner_selection_id"
+    details = named(
+        winner_name=f"max(IF({is_winner}, runner_name, NULL))",
+        winner_odds=f"max(IF({is_winner}, runner_odds, NULL))",
+        predictions_settled="count(*)",
     )
-    return results.join(winners, ["market_id", "winner_selection_id"], "left")
+    runners = join(predictions, decided(results).select("market_id", "winner_selection_id"), "market_id")
+    return results.join(runners.groupBy("market_id").agg(*details), "market_id", "left")
 
 
-def with_results(rows: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
+def with_results(
+    rows: DataFrame, results: DataFrame, how: str = "inner", join: Callable[..., DataFrame] = lookup_join
+) -> DataFrame:
     """Join materialised results on the market; their columns replace any that the rows already have."""
-    return lookup_join(rows.drop(*set(results.columns) - {"market_id"}), results, "market_id", how)
+    return join(rows.drop(*set(results.columns) - {"market_id"}), results, "market_id", how)
 
 
 def label_predictions(predictions: DataFrame) -> DataFrame:
@@ -68,21 +75,19 @@ def pay_bets(bets: DataFrame) -> DataFrame:
     return derive(paid, profit=f"CAST(payout - stake AS {AMOUNT})")
 
 
-def settlement_summary(results: DataFrame, predictions: DataFrame, paid_bets: DataFrame) -> DataFrame:
+def settlement_summary(results: DataFrame, paid_bets: DataFrame) -> DataFrame:
     """Add to each result what it settled: predictions, bets, winning bets and their payout."""
-    runners = predictions.groupBy("market_id").agg(*named(runners="count(*)"))
     bets = paid_bets.groupBy("market_id").agg(*named(bets="count(*)", wins="count_if(won)", paid=total("payout")))
-    counts = dict(predictions_settled="runners", bets_settled="bets", bets_won="wins", total_payout="paid")
+    counts = dict(predictions_settled="predictions_settled", bets_settled="bets", bets_won="wins", total_payout="paid")
     return (
-        results.join(runners, "market_id", "left")
-        .join(bets, "market_id", "left")
+        results.join(bets, "market_id", "left")
         .selectExpr(
             "market_id",
             "winner_selection_id",
             "winner_name",
             "winner_odds",
             "result_checked_time",
-            *(f"IF(winner_selection_id IS NULL, 0, coalesce({n}, 0)) AS {name}" for name, n in counts.items()),
+            *(f"coalesce({n}, 0) AS {name}" for name, n in counts.items()),
         )
     )
 

@@ -116,7 +116,7 @@ def assemble_runners(spark: SparkSession, data_dir: str, *, target_minutes: int
     """Join each market's listed runners to the book as it stood ``target_minutes`` before the start."""
     listings = newest_listings(read_table(spark, data_dir, MARKET_CATALOGUE), "race_time", "runners")
     listings = materialize(with_cutoff(listings, target_minutes))
-    books = best_prices(books_as_of(read_table(spark, data_dir, BOOK_PRICES).drop("status"), listings))
+    books = books_as_of(read_table(spark, data_dir, BOOK_PRICES).drop("status"), listings, best_prices)
     fields = markets.with_field(markets.with_books(markets.with_traps(listings), books), "pos")
     runners = fields.selectExpr("market_id", *SNAPSHOT_ORDER, "inline_outer(runners)").where("pos IS NOT NULL")
     return runners.selectExpr(

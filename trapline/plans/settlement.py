@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trapline.config import RESULT_DELAY_MINUTES
 from trapline.operators import settlement
 from trapline.operators.books import final_winners
+from trapline.operators.joins import join_for
 from trapline.operators.settlement import decided, label_predictions, pay_bets, with_results
 from trapline.session import materialize
 from trapline.sources.schemas import BETS, FULL_BETS, FULL_PREDICTIONS, MARKET_BOOKS, RACES
 from trapline.sources.store import Store, read_table, upsert
 
 
-def _pending_results(store: Store, data_dir: str, delay_minutes: int) -> DataFrame:
+def _pending_results(
+    store: Store, data_dir: str, delay_minutes: int, predictions: DataFrame | None = None
+) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """The results of the pending races, with winners named from any predictions, and the way to join them."""
     pending = settlement.pending_races(store.require(RACES))
-    return settlement.race_results(pending, read_table(store.spark, data_dir, MARKET_BOOKS), delay_minutes)
+    results = settlement.race_results(pending, read_table(store.spark, data_dir, MARKET_BOOKS), delay_minutes)
+    join = join_for(pending)
+    detailed = results if predictions is None else settlement.with_winner_details(results, predictions, join)
+    return materialize(detailed), partial(with_results, join=join)
 
 
 def settle_results(
@@ -29,14 +38,14 @@ def settle_results(
     """
     store = Store(spark, output_dir, data_dir)
     predictions, bets = store.read(FULL_PREDICTIONS), store.read(FULL_BETS)
-    results = materialize(settlement.with_winner_details(_pending_results(store, data_dir, delay_minutes), predictions))
-    paid = pay_bets(with_results(bets, decided(results)))
+    results, joined = _pending_results(store, data_dir, delay_minutes, predictions)
+    paid = pay_bets(joined(bets, decided(results)))
     store.commit(
-        upsert(RACES, with_results(store.read(RACES), decided(results))),
-        upsert(FULL_PREDICTIONS, label_predictions(with_results(predictions, decided(results)))),
+        upsert(RACES, joined(store.read(RACES), decided(results))),
+        upsert(FULL_PREDICTIONS, label_predictions(joined(predictions, decided(results)))),
         upsert(FULL_BETS, paid),
     )
-    return settlement.settlement_summary(results, predictions, paid)
+    return settlement.settlement_summary(results, paid)
 
 
 def settle_predictions(
@@ -45,8 +54,8 @@ def settle_predictions(
     """Label every runner of the pending races as winner or loser, and write only the predictions table."""
     store = Store(spark, output_dir, data_dir)
     predictions = store.read(FULL_PREDICTIONS)
-    results = materialize(settlement.with_winner_details(_pending_results(store, data_dir, delay_minutes), predictions))
-    labelled = label_predictions(with_results(predictions, results))
+    results, joined = _pending_results(store, data_dir, delay_minutes, predictions)
+    labelled = label_predictions(joined(predictions, results))
     store.commit(upsert(FULL_PREDICTIONS, decided(labelled)))
     return labelled.select(
         *FULL_PREDICTIONS.key,
@@ -63,8 +72,8 @@ def settle_bets(
 ) -> DataFrame:
     """Work out the payout and profit of the bets on pending races, and write only the bets table."""
     store = Store(spark, output_dir, data_dir)
-    results = materialize(_pending_results(store, data_dir, delay_minutes))
-    paid = pay_bets(with_results(store.read(FULL_BETS), results))
+    results, joined = _pending_results(store, data_dir, delay_minutes)
+    paid = pay_bets(joined(store.read(FULL_BETS), results))
     store.commit(upsert(FULL_BETS, decided(paid)))
     return paid.select("bet_id", "market_id", "winner_selection_id", "won", "payout", "profit", "result_checked_time")
 
