@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapline.sources.schemas import Table
+from trapline.sources.schemas import TIME, Table
 
 TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -30,12 +30,22 @@ FORMAT_OPTIONS = {
 MAX_RECORDS_PER_LOG_FILE = 1_000_000
 
 SESSION_FOLDER = "session"
+RANGE_FOLDER = "key_range"
+
+# Range numbers wrap around here, which bounds a table's folders whatever its keys are like.
+RANGES = 4096
+
+
+def range_number(column: str, kind: str) -> str:
+    """The formula for the range that a value lies in: a time's day, or an id less its last four characters."""
+    stem = f"unix_date(CAST({column} AS DATE))" if kind == TIME else f"xxhash64(left({column}, length({column}) - 4))"
+    return f"pmod({stem}, {RANGES})"
 
 
 def read_files(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """Read files with the table's declared schema; nothing is inferred."""
     schema = f"{table.ddl}, {SESSION_FOLDER} string" if table.by_session else table.ddl
-    reader = spark.read.format(table.file_format).schema(schema)
+    reader = spark.read.format(table.file_format).schema(schema).option("recursiveFileLookup", bool(table.ranged_by))
     if table.file_format == "csv":
         # A field with nothing in it is null anyway; under the default marker a quoted "" would be null too.
         reader = reader.option("nullValue", "\0")
@@ -50,6 +60,9 @@ def write_files(rows: DataFrame, table: Table, path: str) -> None:
         rows = rows.withColumn(SESSION_FOLDER, F.col("session_id")).hint("rebalance", SESSION_FOLDER)
         options["maxRecordsPerFile"] = str(MAX_RECORDS_PER_LOG_FILE)
         folders = [SESSION_FOLDER]
+    elif table.ranged_by:
+        number = F.expr(range_number(table.ranged_by, table.columns[table.ranged_by]))
+        rows, folders = rows.withColumn(RANGE_FOLDER, number).hint("rebalance", RANGE_FOLDER), [RANGE_FOLDER]
     rows.write.format(table.file_format).options(**options).partitionBy(*folders).save(path)
 
 
@@ -68,6 +81,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this one that fit a glob pattern."""
+        return [found.getPath().toString() for found in self._files.globStatus(self._locate(pattern)) or []]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:

@@ -17,13 +17,17 @@ PROBABILITY = "decimal(10,6)"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, the columns that identify a row, and each column's Spark SQL type."""
+    """A table's name, the columns that identify a row, and each column's Spark SQL type.
+
+    Its files may lie in a folder per session, or in a folder per range of the ``ranged_by`` column.
+    """
 
     name: str
     key: tuple[str, ...]
     columns: Mapping[str, str]
     file_format: str = "parquet"
     by_session: bool = False
+    ranged_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -33,8 +37,8 @@ class Table:
         """The same table with more columns, or other types. Files that lack a column read it as null."""
         return replace(self, columns={**self.columns, **columns})
 
-    def renamed(self, name: str, key: tuple[str, ...] | None = None) -> Table:
-        return replace(self, name=name, key=key or self.key)
+    def renamed(self, name: str, key: tuple[str, ...] | None = None, ranged_by: str | None = None) -> Table:
+        return replace(self, name=name, key=key or self.key, ranged_by=ranged_by)
 
     def quarantine(self) -> Table:
         """Where this table's refused rows are kept whole, with the rules they break."""
@@ -143,6 +147,8 @@ BET_LOG_FILES = Table(
     ("file_path",),
     dict(file_path="string", session_id="string", saved_at=TIME, json_text="string"),
 )
+RACE_LOG_FILES = BET_LOG_FILES.renamed("race_log_files")
+PREDICTION_LOG_FILES = BET_LOG_FILES.renamed("prediction_log_files")
 
 # --- Database tables ---
 
@@ -341,6 +347,8 @@ SOURCE_TABLES = (
     RACE_RECORDS,
     PREDICTION_LOG,
     BET_LOG_FILES,
+    RACE_LOG_FILES,
+    PREDICTION_LOG_FILES,
     RACES,
     PREDICTIONS,
     BETS,

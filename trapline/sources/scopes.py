@@ -3,56 +3,76 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from trapline.operators.joins import join_for
-from trapline.session import materialize
+from trapline.functions.expressions import named
+from trapline.operators.joins import join_for_count
+from trapline.sources.files import range_number
 
 Scope = Callable[[DataFrame], DataFrame]
 
+# Beyond this many ranges, a filter names only their overall span; testing each would cost more than it skips.
+MAX_FILTER_RANGES = 32
+
 
 def everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _span(batch: DataFrame, column: str) -> Callable[[], list[Column]]:
-    """The batch's least and greatest value as literals, looked up when first needed."""
+@dataclass(frozen=True)
+class Near:
+    """Selects the stored rows whose value of a column is in the batch or, unless ``exact``, between two close ones.
 
-    @cache
-    def ends() -> list[Column]:
-        # As text, a time reaches Python and comes back without passing through any time zone.
-        found = batch.selectExpr(f"CAST(min({column}) AS STRING)", f"CAST(max({column}) AS STRING)").first()
-        return [F.lit(end).cast(batch.schema[column].dataType) for end in found]
+    The batch is summarised range by range, so one late row adds its own range and not all those in between. Of a
+    table that is ranged by the column only those folders are read; elsewhere Parquet skips by the filter. Nothing
+    is looked up until a table is read.
+    """
 
-    return ends
+    batch: DataFrame
+    column: str
+    exact: bool
 
+    @cached_property
+    def ranges(self) -> list[Row]:
+        """The ``number``, the ``low`` and ``high`` end and the count of ``keys`` of each range, in rising order."""
+        keys = self.batch.select(self.column).dropna().distinct()
+        # As text, a time reaches Python and comes back without passing through any time zone.
+        text = f"CAST({self.column} AS STRING)"
+        ranges = keys.groupBy(*named(number=range_number(*keys.dtypes[0])))
+        found = ranges.agg(*named(low=f"min({text})", high=f"max({text})", keys="count(*)")).collect()
+        return sorted(found, key=lambda one: one.low)
 
-def within(batch: DataFrame, column: str) -> Scope:
-    """Select the stored rows within the batch's range of a column.
+    def value(self, text: str) -> Column:
+        return F.lit(text).cast(self.batch.schema[self.column].dataType)
 
-    Ids and times rise as the feeds advance, so this lets Parquet skip nearly all old files unread. The
-    work per batch then follows the age of its oldest row rather than the size of the table.
-    """
-    span = _span(batch, column)
-    return lambda stored: stored.where(F.col(column).between(*span()))
+    def __call__(self, stored: DataFrame) -> DataFrame:
+        spans = [(one.low, one.high) for one in self.ranges]
+        if len(spans) > MAX_FILTER_RANGES:
+            spans = [(spans[0][0], max(high for _, high in spans))]
+        in_spans = (F.col(self.column).between(*map(self.value, span)) for span in spans)
+        close = stored.where(reduce(or_, in_spans, F.lit(False)))
+        if not self.exact:
+            return close
+        join = join_for_count(sum(one["keys"] for one in self.ranges))
+        return join(close, self.batch.select(self.column).distinct(), self.column, "left_semi")
 
 
-def onward(batch: DataFrame, column: str) -> Scope:
-    """Select the stored rows from the batch's least value of a column on."""
-    span = _span(batch, column)
-    return lambda stored: stored.where(F.col(column) >= span()[0])
+def within(batch: DataFrame, column: str) -> Near:
+    """Select the stored rows within the batch's ranges of an id or time column."""
+    return Near(batch, column, exact=False)
 
 
-def touching(batch: DataFrame, key: str) -> Scope:
-    """Select the stored rows whose key occurs in the batch. Nothing is looked up until a table is read."""
+def touching(batch: DataFrame, key: str) -> Near:
+    """Select the stored rows whose key occurs in the batch."""
+    return Near(batch, key, exact=True)
 
-    @cache
-    def looked_up() -> Scope:
-        keys = materialize(batch.select(key).distinct())
-        in_range, join = within(keys, key), join_for(keys)
-        return lambda stored: join(in_range(stored), keys, key)
 
-    return lambda stored: looked_up()(stored)
+def onward(batch: DataFrame, column: str) -> Scope:
+    """Select the stored rows from the batch's least value of a column on."""
+    near = within(batch, column)
+    return lambda stored: stored.where(F.col(column) >= near.value(near.ranges[0].low if near.ranges else None))

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from trapline.functions.expressions import derive
 from trapline.operators.rows import latest, without_keys_of
 from trapline.session import concurrently, new_shared_dir
-from trapline.sources.files import Folder, read_files, write_files
+from trapline.sources.files import RANGE_FOLDER, Folder, read_files, write_files
 from trapline.sources.schemas import Table
-from trapline.sources.scopes import Scope, everything
+from trapline.sources.scopes import Near, Scope, everything
 
 log = logging.getLogger(__name__)
 
@@ -235,6 +235,9 @@ class Store:
 
     def _read_parts(self, table: Table, parts: Iterable[str], scope: Scope = everything) -> DataFrame:
         paths = [f"{self.folder.path}/{part}" for part in parts]
+        if isinstance(scope, Near) and scope.column == table.ranged_by:
+            wanted = ",".join(["part-*", *(f"{RANGE_FOLDER}={one.number}" for one in scope.ranges)])
+            paths = [path for part in parts for path in self.folder.matching(f"{part}/{{{wanted}}}")]
         # Spark discovers session folders below one root at a time.
         groups = [[path] for path in paths] if table.by_session else [paths]
         rows = reduce(DataFrame.unionByName, (scope(read_files(self.spark, table, *g)) for g in groups))

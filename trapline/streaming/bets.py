@@ -37,11 +37,12 @@ MARKET_RESULTS = Table(
     "market_results",
     ("market_id",),
     dict(market_id="string", snapshot_ts=TIME, snapshot_id="bigint", winner_selection_id="bigint"),
+    ranged_by="market_id",
 )
 
 OPEN_BET = dict(bet_id="string", market_id="string", selection_id="bigint", runner_odds=ODDS, stake=AMOUNT)
 OUTCOME = dict(winner_selection_id="bigint", result_checked_time=TIME, won="boolean", payout=AMOUNT, profit=AMOUNT)
-BET_SETTLEMENTS = Table("bet_settlements", ("bet_id",), {**OPEN_BET, **OUTCOME})
+BET_SETTLEMENTS = Table("bet_settlements", ("bet_id",), {**OPEN_BET, **OUTCOME}, ranged_by="market_id")
 
 RESULT_ORDER = ("result_checked_time", "bet_id")
 

@@ -2,7 +2,7 @@
 
 A row may be days late and must still count, so no watermark could ever close a key. State that grows
 with the feed therefore lives in the output tables, not in the executors: each batch reads back just the
-keys it touches, merges its own rows in and writes those keys again.
+key ranges it touches, merges its own rows in and writes its keys again.
 """
 
 from __future__ import annotations
@@ -35,12 +35,14 @@ MARKET_SCHEDULE = Table(
         schedule_class="string",
         process_at=TIME,
     ),
+    ranged_by="market_id",
 )
 
 CUTOFF_BOOKS = Table(
     "cutoff_books",
     ("market_id",),
     dict(market_id="string", snapshot_id="bigint", snapshot_ts=TIME, runners=books.PRICED_RUNNERS),
+    ranged_by="market_id",
 )
 
 TICK = f"struct<snapshot_ts:{TIME},snapshot_id:bigint,price:double>"
@@ -58,9 +60,15 @@ PRICE_BARS = Table(
         low_price="double",
         high_price="double",
     ),
+    ranged_by="market_id",
 )
 
-BARRED_SNAPSHOTS = Table("price_bar_snapshots", ("snapshot_id",), dict(snapshot_id="bigint", snapshot_ts=TIME))
+BARRED_SNAPSHOTS = Table(
+    "price_bar_snapshots",
+    ("snapshot_id",),
+    dict(snapshot_id="bigint", market_id="string", bar_start=TIME),
+    ranged_by="market_id",
+)
 
 
 def stream_market_schedule(
@@ -97,7 +105,7 @@ def stream_cutoff_prices(
 
     def advance(batch: DataFrame) -> list[Change]:
         listings = with_cutoff(newest_listings(within(batch, "market_id")(catalogue), "race_time"), target_minutes)
-        arrived = materialize(CUTOFF_BOOKS.conform(books.best_prices(books.books_as_of(batch, listings))))
+        arrived = materialize(CUTOFF_BOOKS.conform(books.books_as_of(batch, listings, books.best_prices)))
         held = store.read(CUTOFF_BOOKS, touching(arrived, "market_id"))
         return [upsert(CUTOFF_BOOKS, latest(arrived.unionByName(held), ["market_id"], books.SNAPSHOT_ORDER))]
 
@@ -114,11 +122,13 @@ def stream_price_bars(
     store = Store(spark, output_dir)
 
     def advance(batch: DataFrame) -> list[Change]:
-        # A copy has the time of its original, so only that span of the counted snapshots is searched.
-        counted = store.read(BARRED_SNAPSHOTS, within(batch, "snapshot_ts"))
+        # A copy has the market and the time of its original, so only those of the counted snapshots are searched.
+        in_markets, touched = within(batch, "market_id"), batch.select("market_id", "bar_start").distinct()
+        counted, open_bars = (
+            store.read(table, in_markets).join(touched, touched.columns, "left_semi")
+            for table in (BARRED_SNAPSHOTS, PRICE_BARS)
+        )
         new = without_keys_of(batch.dropDuplicates(["snapshot_id"]), counted, BARRED_SNAPSHOTS.key)
-        in_period, touched = within(batch, "bar_start"), batch.select("market_id", "bar_start").distinct()
-        open_bars = store.read(PRICE_BARS, lambda bars: in_period(bars).join(touched, touched.columns, "left_semi"))
         return [
             append(BARRED_SNAPSHOTS, new),
             upsert(PRICE_BARS, books.merge_bars(books.tick_bars(new).unionByName(open_bars))),

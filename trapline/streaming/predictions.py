@@ -12,7 +12,7 @@ from trapline.sources.scopes import within
 from trapline.sources.store import Change, Store, append, read_table, upsert
 from trapline.streaming.runner import Pace, follow, for_small_state, read_stream
 
-FLUSHED_PREDICTIONS = PREDICTION_LOG.renamed("flushed_predictions", key=PREDICTIONS.key)
+FLUSHED_PREDICTIONS = PREDICTION_LOG.renamed("flushed_predictions", key=PREDICTIONS.key, ranged_by="market_id")
 
 CALIBRATION_WINDOWS = Table(
     "calibration_windows",
