@@ -21,6 +21,9 @@ TOP_SHARE = 0.15
 # Unless told otherwise, models learn from the races before this day and are tested on the later ones.
 TRAIN_BEFORE = datetime(2025, 10, 1)
 
+# Unless told otherwise, strategies are confirmed on the races before this day and bet on the later ones.
+BET_FROM = datetime(2025, 11, 24)
+
 # Sample sizes needed to report a segment, re-evaluate, judge performance and run a grid search.
 BETS_TO_REPORT = 20
 BETS_TO_REEVALUATE = 50
@@ -70,6 +73,11 @@ class BettingRule:
             longshot=replace(self.longshot, min_probability=longshot),
         )
 
+    def switched_off(self) -> BettingRule:
+        """The rule with the same bands, in which no pick is sure enough to be bet."""
+        off = dict(min_probability=1, stake=0)
+        return replace(self, midrange=replace(self.midrange, **off), longshot=replace(self.longshot, **off))
+
 
 STANDARD_RULE = BettingRule()
 

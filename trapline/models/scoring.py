@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive
@@ -55,8 +58,20 @@ class TreeScorer:
     def features(self) -> list[str]:
         return sorted({*self.base.features, *self.calibrator.features})
 
+    @cached_property
+    def model_id(self) -> str:
+        """A digest of the calibrator, whose scores all thresholds refer to."""
+        digest = hashlib.sha256()
+        for tree in self.calibrator.trees:
+            digest.update(repr(tree.splits).encode() + np.asarray(tree.leaf_values, "<f8").tobytes())
+        return digest.hexdigest()[:16]
+
+    @cached_property
+    def _sums(self) -> Column:
+        return tree_sums([self.base, self.calibrator])
+
     def score(self, runners: DataFrame, field: Field | None = None) -> DataFrame:
-        summed = derive(runners, _sums=tree_sums([self.base, self.calibrator]))
+        summed = derive(runners, _sums=self._sums)
         return derive(summed, base_prob=sigmoid("_sums[0]"), calibrated_prob=sigmoid("_sums[1]")).drop("_sums")
 
 

@@ -5,19 +5,19 @@ from __future__ import annotations
 import logging
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapline.functions.expressions import derive
+from trapline.functions.expressions import derive, named
 from trapline.models.trees import Ensemble, Split, Tree
 from trapline.operators.features import MODEL_FEATURES, TEXT_FEATURES
+from trapline.operators.rows import stacked
 from trapline.session import concurrently
 
 log = logging.getLogger(__name__)
@@ -29,9 +29,6 @@ WIN_FEATURES = tuple(
     if name not in ("odds_std", "race_category", "runner_implied_prob", "runner_log_odds")
 )
 
-# A tree may ask about this many of a text feature's most frequent values; the rest are "none of these".
-MAX_CATEGORIES = 24
-
 # In training, null is a number below every border, since in scoring null answers every split with no.
 MISSING = -1e30
 
@@ -39,7 +36,7 @@ ROWS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 8
 MAX_BINS = 32
 
-NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+NODE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S+)\})\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -56,45 +53,29 @@ BASE_BOOSTING = Boosting(trees=8, depth=3, step=0.5)
 CALIBRATOR_BOOSTING = Boosting(trees=10, depth=2, step=0.6)
 
 
-def _questions(rows: DataFrame, features: Sequence[str]) -> tuple[list[Split], int]:
-    """What each place of the feature vector stands for, and the number of rows."""
-    texts = [name for name in features if name in TEXT_FEATURES]
-    stacked = "".join(f", '{name}', {name}" for name in texts)
-    counts = rows.selectExpr(f"stack({len(texts) + 1}, '', ''{stacked}) AS (feature, category)").groupBy(
-        "feature", "category"
-    )
-    place = "row_number() OVER (PARTITION BY feature ORDER BY count DESC, category)"
-    frequent = sorted(derive(counts.count(), place=place).where(f"place <= {MAX_CATEGORIES}").collect())
-    numeric = [Split(name) for name in features if name not in texts]
-    categories = [Split(row.feature, category=row.category) for row in frequent if row.feature]
-    return numeric + categories, sum(row["count"] for row in frequent if not row.feature)
-
-
-def _feature_vector(questions: Sequence[Split]) -> Column:
-    """The numeric features, then one indicator per category.
+def _with_vectors(rows: DataFrame, numbers: Sequence[str], categories: dict[str, list[str]]) -> DataFrame:
+    """Add ``features``: the numbers, then one indicator for every value of every text, as a sparse vector.
 
-    The indicators are a loop over a list. Spelled out one by one, they make a generated method too long
-    for the JVM to compile.
+    Spark knows the indicators to be binary, so it offers each as a split however rare it is in the sample from which
+    it takes the borders of the numbers. The prefix is there because it refuses an empty name.
     """
-    numbers = ", ".join(f"coalesce(CAST({q.feature} AS DOUBLE), {MISSING})" for q in questions if q.category is None)
-    parts = [F.expr(f"array({numbers})")]
-    for feature, asked in groupby((q for q in questions if q.category is not None), key=lambda q: q.feature):
-        parts.append(_indicators(F.col(feature), [question.category for question in asked]))
-    return array_to_vector(F.concat(*parts))
-
-
-def _indicators(text: Column, categories: list[str]) -> Column:
-    return F.transform(F.lit(categories), lambda category: (category == text).cast("double"))
-
-
-def _leaves(nodes: Iterator[tuple[str, str, str]], path: tuple = ()) -> Iterator[tuple[tuple, float]]:
-    """Each leaf's value with the (place, border, went right) turns that lead to it, from nodes in pre-order."""
-    place, border, value = next(nodes)
+    rows = derive(rows, **{name: f"coalesce(CAST({name} AS DOUBLE), {MISSING})" for name in numbers})
+    for name, values in categories.items():
+        indexer = StringIndexerModel.from_labels([f"={value}" for value in values], name, f"{name}_place", "keep")
+        rows = indexer.transform(derive(rows, **{name: f"'=' || {name}"}))
+        rows = OneHotEncoder(inputCol=f"{name}_place", outputCol=f"{name}_is").fit(rows).transform(rows)
+    parts = [*numbers, *(f"{name}_is" for name in categories)]
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+
+
+def _leaves(nodes: Iterator[tuple[str, ...]], path: tuple = ()) -> Iterator[tuple[tuple, float]]:
+    """Each leaf's value with the (place, border, answer) turns that lead to it, from nodes in pre-order."""
+    place, border, left_indicator, value = next(nodes)
     if value:
         yield path, float(value)
     else:
-        for went_right in (False, True):
-            yield from _leaves(nodes, (*path, (int(place), float(border), went_right)))
+        for answer in (True, False) if left_indicator == "1.0" else (False, True):
+            yield from _leaves(nodes, (*path, (int(place), float(border or 0), answer)))
 
 
 def as_ensemble(model, questions: Sequence[Split], scale: float) -> Ensemble:
@@ -105,41 +86,63 @@ def as_ensemble(model, questions: Sequence[Split], scale: float) -> Ensemble:
             asked = ((questions[place], border) for place, border, _ in path)
             splits = tuple(split if split.category is not None else split._replace(border=at) for split, at in asked)
             leaf_values = [0.0] * 2 ** len(path)
-            leaf = sum(went_right << level for level, (*_, went_right) in enumerate(path))
+            leaf = sum(answer << level for level, (*_, answer) in enumerate(path))
             leaf_values[leaf] = scale * weight * value
             trees.append(Tree(splits, tuple(leaf_values)))
     return Ensemble(tuple(trees))
 
 
-def fit_ensembles(
-    runners: DataFrame, label: str, features: Sequence[str], sizes: Sequence[Boosting]
-) -> list[Ensemble]:
-    """Fit one model per size: a classifier's log-odds for a boolean label, else a regression.
+class TrainingSet:
+    """Labelled feature vectors, built once and cached in one part per value of the ``period`` formula.
 
-    Spark samples its candidate borders by position. The rows are therefore laid out by their own content,
-    so that the same races give the same models whatever their ids, their order and the rest of the table.
+    Spark samples its candidate borders by position. Each part is therefore laid out by its own content, so that the
+    same races give the same models whatever their ids, their order and the rest of the table.
     """
-    questions, count = _questions(runners, features)
-    if not count:
-        log.warning("there are no rows to learn %s from; the models are constant", label)
-        return [Ensemble((Tree((), (0.0,)),)) for _ in sizes]
-    partitions = max(math.ceil(count / ROWS_PER_PARTITION), min(MIN_PARTITIONS, math.ceil(count / 20_000)))
-    vectors = (
-        derive(runners, label=f"CAST({label} AS DOUBLE)", place=f"xxhash64(race_time, {label}, {', '.join(features)})")
-        .repartition(partitions, "place")
-        .sortWithinPartitions("place")
-        .select("label", _feature_vector(questions).alias("features"))
-        .cache()
-    )
-    # Spark's classifier models half the log-odds.
-    estimator, scale = (GBTClassifier, 2.0) if dict(runners.dtypes)[label] == "boolean" else (GBTRegressor, 1.0)
-
-    def fit(size: Boosting) -> Ensemble:
+
+    def __init__(self, runners: DataFrame, label: str, features: Sequence[str], period: str = "true") -> None:
+        texts = [name for name in features if name in TEXT_FEATURES]
+        numbers = [name for name in features if name not in texts]
+        runners = derive(runners, _period=period, _place=f"xxhash64(race_time, {label}, {', '.join(features)})")
+        periods = runners.groupBy("_period").agg(*named(size="count(*)", **{t: f"collect_set({t})" for t in texts}))
+        periods = sorted(periods.collect())
+        categories = {name: sorted({value for one in periods for value in one[name]}) for name in texts}
+
+        def laid_out(period: object, size: int) -> DataFrame:
+            partitions = max(math.ceil(size / ROWS_PER_PARTITION), min(MIN_PARTITIONS, math.ceil(size / 20_000)))
+            part = vectors.where(F.col("_period") == period).repartition(partitions, "_place")
+            return part.sortWithinPartitions("_place").select("label", "features").cache()
+
+        if periods:
+            vectors = _with_vectors(derive(runners, label=f"CAST({label} AS DOUBLE)"), numbers, categories)
+        self._parts = {one["_period"]: laid_out(one["_period"], one["size"]) for one in periods}
+        self._questions = [*map(Split, numbers), *(Split(n, category=c) for n in texts for c in categories[n])]
+        self._is_classifier = dict(runners.dtypes)[label] == "boolean"
+
+    def __enter__(self) -> TrainingSet:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for part in self._parts.values():
+            part.unpersist()
+
+    @property
+    def periods(self) -> list:
+        return list(self._parts)
+
+    def fit(self, size: Boosting, periods: Iterable) -> Ensemble:
+        """Fit a model on some of the periods: a classifier's log-odds for a boolean label, else a regression."""
+        parts = [self._parts[period] for period in periods]
+        if not parts:
+            log.warning("there are no rows to learn from; the model is constant")
+            return Ensemble((Tree((), (0.0,)),))
+        # Spark's classifier models half the log-odds.
+        estimator, scale = (GBTClassifier, 2.0) if self._is_classifier else (GBTRegressor, 1.0)
         settings = dict(maxIter=size.trees, maxDepth=size.depth, stepSize=size.step, maxBins=MAX_BINS)
-        model = estimator(**settings, minInstancesPerNode=size.min_leaf_rows, seed=0).fit(vectors)
-        return as_ensemble(model, questions, scale)
+        model = estimator(**settings, minInstancesPerNode=size.min_leaf_rows, seed=0).fit(stacked(*parts))
+        return as_ensemble(model, self._questions, scale)
+
 
-    try:
-        return concurrently(runners.sparkSession, fit, sizes)
-    finally:
-        vectors.unpersist()
+def fit_ensembles(runners: DataFrame, label: str, features: Sequence[str], sizes: Sequence[Boosting]) -> list[Ensemble]:
+    """Fit one model per size on all the runners, side by side."""
+    with TrainingSet(runners, label, features) as training:
+        return concurrently(runners.sparkSession, lambda size: training.fit(size, training.periods), sizes)

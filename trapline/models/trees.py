@@ -8,14 +8,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.sources.schemas import MODEL_TREES
 
-# Models are sent to every task, so their size is checked when they are loaded.
-MAX_LEAVES = 30_000_000
-
 
 class Split(NamedTuple):
     """A question about one feature: is it above ``border``, or equal to ``category``? Null answers no."""
@@ -29,7 +27,7 @@ class Tree(NamedTuple):
     """The answers to the splits, read as a binary number from its lowest bit up, select a leaf."""
 
     splits: tuple[Split, ...]
-    leaf_values: tuple[float, ...]
+    leaf_values: Sequence[float]
 
 
 @dataclass(frozen=True)
@@ -44,19 +42,17 @@ class Ensemble:
 
     def rescaled(self, intercept: float, slope: float) -> Ensemble:
         """The model whose output is ``intercept + slope * output``."""
-        scaled = (Tree(tree.splits, tuple(slope * leaf for leaf in tree.leaf_values)) for tree in self.trees)
+        scaled = (Tree(tree.splits, slope * np.asarray(tree.leaf_values)) for tree in self.trees)
         return Ensemble((*scaled, Tree((), (intercept,))))
 
 
-def load_ensembles(model_trees: DataFrame, names: Sequence[str], max_leaves: int = MAX_LEAVES) -> list[Ensemble]:
-    """The named models of a ``model_trees`` table. It is an error if one is absent."""
-    wanted = model_trees.where(F.col("model_name").isin(*names))
-    leaves = wanted.selectExpr("coalesce(sum(size(leaf_values)), 0)").first()[0]
-    if leaves > max_leaves:
-        raise ValueError(f"the models have {leaves} leaves, too many to send to every task; use a PandasScorer")
+def load_ensembles(model_trees: DataFrame, names: Sequence[str]) -> list[Ensemble]:
+    """The named models of a ``model_trees`` table, their leaves as Arrow memory. It is an error if one is absent."""
+    wanted = model_trees.where(F.col("model_name").isin(*names)).toArrow().sort_by("tree_id")
     trees = {name: [] for name in names}
-    for row in sorted(wanted.collect(), key=lambda row: row.tree_id):
-        trees[row.model_name].append(Tree(tuple(Split(*split) for split in row.splits), tuple(row.leaf_values)))
+    for row, leaves in zip(wanted.drop_columns("leaf_values").to_pylist(), wanted["leaf_values"]):
+        splits = tuple(Split(**split) for split in row["splits"])
+        trees[row["model_name"]].append(Tree(splits, leaves.values.to_numpy()))
     if absent := [name for name in names if not trees[name]]:
         raise LookupError(f"model not found: {', '.join(absent)}")
     return [Ensemble(tuple(trees[name])) for name in names]
@@ -72,7 +68,8 @@ def tree_sums(models: Sequence[Ensemble]) -> Column:
     """An array with each model's output for the row's feature columns.
 
     As one Spark expression, a few hundred splits already outgrow what the JVM compiles to machine
-    code. Here the features cross to numpy once, as doubles, and each split is one vector comparison.
+    code. Here the features cross to numpy once, as doubles, and each split is one vector comparison. The
+    trees are broadcast: their size does not depend on the data, and each worker loads them once.
     """
     splits = {split for model in models for tree in model.trees for split in tree.splits}
     numeric = sorted({split.feature for split in splits if split.category is None})
@@ -92,19 +89,20 @@ def tree_sums(models: Sequence[Ensemble]) -> Column:
         place = categories[split.feature].index(split.category) + 1
         return np.equal, len(numeric) + list(categories).index(split.feature), place
 
-    forests = [[([*map(question, t.splits)], np.array(t.leaf_values)) for t in model.trees] for model in models]
+    forests = [[([*map(question, t.splits)], np.asarray(t.leaf_values)) for t in model.trees] for model in models]
+    shared = SparkContext.getOrCreate().broadcast(forests)
 
     def evaluate(*columns):
         values, size = [column.to_numpy(zero_copy_only=False) for column in columns], len(columns[0])
-        sums = np.zeros((len(forests), size))
-        for output, forest in zip(sums, forests):
+        sums = np.zeros((len(shared.value), size))
+        for output, forest in zip(sums, shared.value):
             for questions, leaves in forest:
                 leaf = np.zeros(size, np.min_scalar_type(len(leaves)))
                 for compare, feature, operand in reversed(questions):
                     leaf += leaf
                     leaf += compare(values[feature], operand)
                 output += leaves.take(leaf)
-        offsets = np.arange(size + 1, dtype=np.int32) * len(forests)
+        offsets = np.arange(size + 1, dtype=np.int32) * len(sums)
         return pa.ListArray.from_arrays(offsets, sums.T.ravel())
 
     return F.arrow_udf(evaluate, "array<double>")(*(inputs or [F.lit(0.0)]))

@@ -11,6 +11,7 @@ from trapline.models.scoring import BASE_MODEL, CALIBRATOR_MODEL, Scorer, TreeSc
 from trapline.operators import features
 from trapline.operators.fields import Field
 from trapline.operators.markets import field_runners, recorded_races
+from trapline.sources.rules import newest_models
 from trapline.sources.schemas import FULL_PREDICTIONS, MODEL_TREES, PREDICTIONS, RACE_RECORDS
 from trapline.sources.store import Store, read_table, replace
 
@@ -57,11 +58,12 @@ def predict_races(
 ) -> DataFrame:
     """Score every runner of the logged race records with the base model and the calibrator.
 
-    The models are read by name from ``models_dir``, or else the data folder; ``scorer`` replaces both.
+    The models are read by name from the data folder, or from ``models_dir``, whose candidates go before the
+    models in use; ``scorer`` replaces both.
     """
-    scorer = scorer or TreeScorer.load(
-        read_table(spark, models_dir or data_dir, MODEL_TREES), base_model, calibrator_model
-    )
+    if not scorer:
+        trees = newest_models(spark, models_dir) if models_dir else read_table(spark, data_dir, MODEL_TREES)
+        scorer = TreeScorer.load(trees, base_model, calibrator_model)
     return score_runners(_featured_runners(spark, data_dir), scorer, RECORD).selectExpr(
         "record_id",
         "selection_id",

@@ -9,21 +9,24 @@ from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trapline.config import BETS_TO_REPORT, Bankroll, BettingRule
 from trapline.functions.expressions import derive, named
 from trapline.functions.money import AMOUNT, percent
 from trapline.models.recalibration import fit_logistic
-from trapline.models.scoring import TreeScorer
+from trapline.models.scoring import TreeScorer, missing_features
 from trapline.models.training import BASE_BOOSTING, CALIBRATOR_BOOSTING, WIN_FEATURES, fit_ensembles
 from trapline.operators import search
+from trapline.operators.features import MODEL_FEATURES
+from trapline.operators.joins import lookup_join
 from trapline.operators.rows import earliest
 from trapline.operators.search import SEGMENT
-from trapline.operators.strategy import band_strategy, top_runners
-from trapline.plans.training import MODEL_EVALUATION, featured_predictions, held_out_losses, model_changes
+from trapline.operators.segments import in_both_modes, with_segment
+from trapline.plans.training import IS_PRICED, MODEL_EVALUATION, featured_predictions, held_out_losses
 from trapline.session import materialize
-from trapline.sources.rules import BETTING_RULE, published_rule, rule_rows
-from trapline.sources.schemas import BETS, PREDICTIONS, RACES, Table
+from trapline.sources.rules import published_rule, system_changes
+from trapline.sources.schemas import BETS, MODEL_TREES, PREDICTIONS, RACES, Table
 from trapline.sources.store import Store, replace
 
 log = logging.getLogger(__name__)
@@ -47,10 +50,13 @@ STRATEGIES = Table(
         test_bets="bigint",
         test_roi_pct="double",
         placed_roi_pct="double",
+        band_switched_off="boolean",
         models_published="boolean",
     ),
 )
 
+IS_USABLE = f"won IS NOT NULL AND {IS_PRICED}"
+
 # The shares of the settled runners, in order of time, after which training and then tuning end.
 TRAINING_SHARE = 0.6
 TUNING_SHARE = 0.8
@@ -67,13 +73,13 @@ MIN_STAKE = 1
 
 def with_known_results(predictions: DataFrame, races: DataFrame) -> DataFrame:
     """Label the runners that are still unsettled although their race has a winner."""
-    joined = predictions.join(races.select("market_id", "winner_selection_id"), "market_id", "left")
+    joined = lookup_join(predictions, races.select("market_id", "winner_selection_id"), "market_id", "left")
     return derive(joined, won="coalesce(won, selection_id = winner_selection_id)")
 
 
 def with_periods(runners: DataFrame) -> DataFrame:
     """Add ``period``: whole days of 'training', then 'tuning', then 'test'."""
-    days = sorted(runners.groupBy(*named(day="CAST(race_time AS DATE)")).count().collect())
+    days = sorted(runners.where(IS_USABLE).groupBy(*named(day="CAST(race_time AS DATE)")).count().collect())
     so_far = list(accumulate(size for _, size in days))
 
     def last_day(share: float) -> date:
@@ -102,21 +108,18 @@ def tested_strategies(
 ) -> DataFrame:
     """Each odds band's segments at their best threshold on the tuning days, judged on the test days.
 
-    Only a strategy that paid in both periods gets a stake: a fraction of the Kelly stake for the lower
-    of its two returns at the band's longest odds, within the bankroll's limit.
+    Only a strategy that paid in both periods gets a stake: a fraction of the Kelly stake for its tuning return
+    at the band's longest odds, within the bankroll's limit. The test days decide nothing but yes or no.
     """
-    columns = ("period", "won", *SEGMENT)
-    anyone = derive(scored.select("calibrated_prob", "runner_odds", *columns), bet_mode="'ANY'")
-    modes = anyone.unionByName(derive(top_runners(scored, *columns), bet_mode="'TOP'").select(anyone.columns))
-    wagers = derive(search.flat_wagers(modes), strategy=band_strategy(rule)).where("strategy IS NOT NULL")
+    wagers = search.flat_wagers(in_both_modes(scored, rule)).where("strategy IS NOT NULL")
     dimensions = ["period", *STRATEGY]
     segments = [("period", "bet_mode", "strategy", *fixed) for fixed in search.subsets(SEGMENT, [0, 1])]
     swept = search.fully_named(search.sweep(wagers, dimensions, thresholds, segments), dimensions)
-    periods = swept.groupBy(*STRATEGY, "threshold_pct").pivot("period", ["tuning", "test"])
-    tried = periods.agg(*named(bets="max(bets)", roi_pct="max(roi_pct)")).fillna(0, ["test_bets"])
+    periods = swept.groupBy(*STRATEGY, "dims", "threshold_pct").pivot("period", ["tuning", "test"])
+    tried = periods.agg(*named(bets="max(bets)", profit="max(profit)", roi_pct="max(roi_pct)")).fillna(0, ["test_bets"])
     best = earliest(tried.where(f"tuning_bets >= {min_bets}"), STRATEGY, ["-tuning_roi_pct", "threshold_pct"])
     longest_odds = " ".join(f"WHEN '{name}' THEN {band.max_odds}" for name, band in rule.bands.items())
-    kelly_pct = f"least(tuning_roi_pct, test_roi_pct) / (CASE strategy {longest_odds} END - 1)"
+    kelly_pct = f"tuning_roi_pct / (CASE strategy {longest_odds} END - 1)"
     stake = f"{bankroll.start} * least({KELLY_FRACTION} * {kelly_pct}, {bankroll.max_stake_pct}) / 100"
     judged = derive(
         best,
@@ -129,10 +132,19 @@ def tested_strategies(
     return derive(judged, stake=f"CAST(IF(verdict = 'CONFIRMED', {stake}, 0) AS {AMOUNT})")
 
 
-def revised_rule(rule: BettingRule, strategies: DataFrame) -> BettingRule:
-    """The rule with the confirmed threshold and stake of each whole band; other bands stay as they are."""
-    whole_band = " AND ".join(f"{name} IS NULL" for name in SEGMENT)
-    for found in strategies.where(f"bet_mode = 'TOP' AND verdict = 'CONFIRMED' AND {whole_band}").collect():
+def scorer_in_use(store: Store) -> TreeScorer | None:
+    """The models that the betting jobs would load now, if there are any that can score."""
+    try:
+        scorer = TreeScorer.load(store.read(MODEL_TREES))
+    except LookupError:
+        return None
+    return None if missing_features(scorer) else scorer
+
+
+def tuned_rule(rule: BettingRule, confirmed: DataFrame) -> BettingRule:
+    """The rule with the confirmed threshold and stake of each whole band's pick; other bands are switched off."""
+    rule, whole_band = rule.switched_off(), " AND ".join(f"{name} IS NULL" for name in SEGMENT)
+    for found in confirmed.where(f"bet_mode = 'TOP' AND {whole_band}").collect():
         band = dataclasses.replace(
             rule.bands[found.strategy], min_probability=found.threshold_pct / 100, stake=float(found.stake)
         )
@@ -155,30 +167,46 @@ def retrain_and_reoptimize(
     strategies are searched, on the second; both are judged on the third. ``placed_roi_pct`` is the return
     of the bets really placed in the same odds band, for comparison.
 
-    The models and the revised rule are published together, and only if the new calibrator's log loss on
-    the test days is below that of the logged probabilities. The processing jobs that write to the same
-    output folder then use them.
+    The models are published with the confirmed strategies and a rule tuned on their scores, and the main job
+    then bets those strategies. A band without one is switched off. Nothing is published unless some strategy is
+    confirmed and the new calibrator's log loss on the test days beats the logged scores and the models in use.
     """
     store = Store(spark, output_dir, data_dir)
     rule = published_rule(store)
     labelled = with_known_results(store.require(PREDICTIONS), store.require(RACES))
-    runners = with_periods(materialize(featured_predictions(labelled).where("won IS NOT NULL")))
-    scorer = retrain(runners)
+    runners = with_periods(materialize(featured_predictions(labelled)))
+    scorer = retrain(runners.where(IS_USABLE))
 
-    scored = scorer.score(runners.where("period <> 'training'"))
-    scored = materialize(scored.drop(*set(WIN_FEATURES) - {"runner_odds", *SEGMENT}))
-    losses = materialize(held_out_losses(scored.where("period = 'test'")))
-    loss = {row.score_name: row.log_loss for row in losses.collect()}
-    improved = loss["new_calibrated"] is not None and loss["new_calibrated"] < loss["logged_calibrated"]
-    log.info("log loss on the test days: %s; the new models are %s", loss, "published" if improved else "discarded")
+    later = runners.where("period <> 'training'")
+    if in_use := scorer_in_use(store):
+        later = in_use.score(later).withColumnRenamed("calibrated_prob", "published_prob")
+    scored = materialize(scorer.score(later).drop(*set(MODEL_FEATURES) - {"runner_odds", "distance", *SEGMENT}))
+    losses = materialize(held_out_losses(scored.where(f"period = 'test' AND {IS_USABLE}")))
+    loss = {row.score_name: row.log_loss for row in losses.where("endswith(score_name, 'calibrated')").collect()}
+    new_loss = loss.pop("new_calibrated")
 
     strategies = materialize(tested_strategies(scored, rule, thresholds, min_bets, bankroll))
+    confirmed = strategies.where("verdict = 'CONFIRMED'")
+    bands_on = {row.strategy for row in confirmed.select("strategy").distinct().collect()}
+    publish = bool(bands_on) and new_loss is not None and new_loss < min(loss.values())
+    log.info("log loss %s against %s; bands with a strategy: %s; published: %s", new_loss, loss, bands_on, publish)
+
     placed = search.placed_wagers(store.require(BETS))
     record = placed.groupBy("strategy").agg(*named(placed_roi_pct=percent("sum(profit)", "sum(stake)")))
-    compared = derive(strategies.join(record, "strategy", "left"), models_published=str(improved))
+    compared = derive(
+        strategies.join(record, "strategy", "left"),
+        band_switched_off=F.lit(publish) & ~F.col("strategy").isin(*bands_on),
+        models_published=F.lit(publish),
+    )
     changes = [replace(STRATEGIES, compared), replace(MODEL_EVALUATION, losses)]
-    if improved:
-        changes += model_changes(spark, scorer)
-        changes.append(replace(BETTING_RULE, rule_rows(spark, revised_rule(rule, strategies))))
+    if publish:
+        bettable = derive(
+            with_segment(confirmed, ["strategy", *SEGMENT]),
+            searched_bets="tuning_bets",
+            searched_profit="tuning_profit",
+            confirmed_bets="test_bets",
+            confirmed_profit="test_profit",
+        )
+        changes += system_changes(scorer, tuned_rule(rule, confirmed), bettable)
     store.commit(*changes)
     return store.read(STRATEGIES)

@@ -13,9 +13,16 @@ from trapline.functions.expressions import derive, moment, named
 from trapline.functions.money import AMOUNT, percent, total
 from trapline.functions.times import month_start
 from trapline.models.scoring import TreeScorer, score_runners, sigmoid
-from trapline.models.training import BASE_BOOSTING, CALIBRATOR_BOOSTING, WIN_FEATURES, Boosting, fit_ensembles
+from trapline.models.training import (
+    BASE_BOOSTING,
+    CALIBRATOR_BOOSTING,
+    WIN_FEATURES,
+    Boosting,
+    TrainingSet,
+    fit_ensembles,
+)
 from trapline.models.trees import ensemble_rows, tree_sums
-from trapline.operators.backtests import EARNINGS, bettable_runners, top_share
+from trapline.operators.backtests import EARNINGS, bettable_runners
 from trapline.operators.calibration import log_loss
 from trapline.operators.features import (
     MARKET_FEATURES,
@@ -26,14 +33,14 @@ from trapline.operators.features import (
 )
 from trapline.operators.fields import Field
 from trapline.operators.rows import stacked
+from trapline.operators.running import numbered
 from trapline.session import concurrently, materialize
+from trapline.sources.rules import CANDIDATE_MODEL_TREES, model_changes
 from trapline.sources.schemas import MODEL_TREES, PREDICTIONS, Table
-from trapline.sources.store import Change, Store, read_table, replace
+from trapline.sources.store import Store, read_table, replace
 
 log = logging.getLogger(__name__)
 
-MODEL_FEATURE_LISTS = Table("model_features", ("model_name",), dict(model_name="string", features="array<string>"))
-
 MODEL_EVALUATION = Table(
     "model_evaluation", ("score_name",), dict(score_name="string", runners="bigint", log_loss="double")
 )
@@ -59,6 +66,11 @@ WALK_FORWARD_SCORES = Table(
     ),
 )
 
+IS_PRICED = "runner_odds IS NOT NULL"
+
+# While it is fitted, a model holds a binned copy of its training rows, so only a few are fitted at once.
+MODELS_AT_ONCE = 3
+
 PROFIT_FEATURES = ("base_prob", "calibrated_prob", "runner_odds", *OPTIMIZER_FEATURES, *MARKET_FEATURES)
 
 # Single results are mostly noise, so the profit model is small and takes short steps.
@@ -66,9 +78,8 @@ PROFIT_BOOSTING = Boosting(trees=6, depth=2, step=0.3, min_leaf_rows=200)
 
 
 def featured_predictions(predictions: DataFrame) -> DataFrame:
-    """The priced runners with the features that scoring uses; their logged scores become ``logged_*``."""
-    featured = scorable_runners(predictions, Field.checked(predictions)).where("runner_odds IS NOT NULL")
-    return featured.selectExpr(
+    """The runners with the features that scoring uses; their logged scores become ``logged_*``."""
+    return scorable_runners(predictions, Field.checked(predictions)).selectExpr(
         "prediction_id",
         *PREDICTIONS.key,
         "race_time",
@@ -80,17 +91,8 @@ def featured_predictions(predictions: DataFrame) -> DataFrame:
     )
 
 
-def model_changes(spark: SparkSession, scorer: TreeScorer) -> list[Change]:
-    """Publish two win models, and the features that each of them needs."""
-    trees = ensemble_rows(spark, scorer.models)
-    features = trees.groupBy("model_name").agg(
-        *named(features="array_sort(array_distinct(flatten(collect_set(splits.feature))))")
-    )
-    return [replace(MODEL_TREES, trees), replace(MODEL_FEATURE_LISTS, features)]
-
-
 def held_out_losses(rescored: DataFrame) -> DataFrame:
-    """The log loss of the new and the logged scores, on the settled runners with a logged calibrated one.
+    """The log loss of the new, the logged and any published scores, on the settled runners with a logged one.
 
     Older logs lack the base probability, so its loss may cover fewer ``runners``.
     """
@@ -99,6 +101,7 @@ def held_out_losses(rescored: DataFrame) -> DataFrame:
         "new_calibrated": "calibrated_prob",
         "logged_base": "logged_base_prob",
         "logged_calibrated": "logged_calibrated_prob",
+        **({"published_calibrated": "published_prob"} if "published_prob" in rescored.columns else {}),
     }
     losses = ", ".join(f"'{name}', count({column}), {log_loss(column)}" for name, column in scores.items())
     return rescored.dropna(subset=["won", "logged_calibrated_prob"]).selectExpr(
@@ -117,16 +120,17 @@ def train_win_models(
 ) -> DataFrame:
     """Retrain the base model and the calibrator on earlier races, save them, and score the later races.
 
-    The models are saved as ``model_trees``, so every scoring job can use them as they are. Their
-    held-out log loss, beside that of the logged probabilities, is saved as ``model_evaluation``.
+    The models are saved as candidates, which any job can try through its ``models_dir``. They are not bet with,
+    since no threshold has been tuned on their scores. Their held-out log loss, beside that of the logged
+    probabilities, is saved as ``model_evaluation``.
     """
     store = Store(spark, output_dir, data_dir)
-    runners = materialize(featured_predictions(store.require(PREDICTIONS)))
+    runners = materialize(featured_predictions(store.require(PREDICTIONS)).where(IS_PRICED))
     is_early = F.col("race_time") < moment(train_before)
     models = fit_ensembles(runners.where(is_early).where("won IS NOT NULL"), "won", WIN_FEATURES, [base, calibrator])
-    store.commit(*model_changes(spark, TreeScorer(*models)))
+    store.commit(*model_changes(spark, TreeScorer(*models), as_candidate=True))
 
-    saved = TreeScorer.load(store.read(MODEL_TREES))
+    saved = TreeScorer.load(store.read(CANDIDATE_MODEL_TREES))
     rescored = score_runners(runners.where(~is_early), saved, Field(("market_id",)))
     rescored = materialize(rescored.drop(*MODEL_FEATURES))
     store.commit(replace(MODEL_EVALUATION, held_out_losses(rescored)))
@@ -142,9 +146,9 @@ def walk_forward_retraining(
 ) -> DataFrame:
     """Score each month with a model trained on all earlier months only, for honest backtests.
 
-    Features are derived once, and the months' models are fitted side by side.
+    Features and vectors are built once, and each month's model reads the cached months before it.
     """
-    featured = featured_predictions(read_table(spark, data_dir, PREDICTIONS))
+    featured = featured_predictions(read_table(spark, data_dir, PREDICTIONS)).where(IS_PRICED)
     runners = materialize(derive(featured, month_start=month_start("race_time")))
     train_rows: dict[date, int] = {}
     settled_so_far = 0
@@ -154,15 +158,14 @@ def walk_forward_retraining(
         settled_so_far += settled
 
     def score(month: date) -> DataFrame:
-        earlier = runners.where(f"month_start < DATE '{month}' AND won IS NOT NULL")
-        summed = derive(
-            runners.where(f"month_start = DATE '{month}'"),
-            sums=tree_sums(fit_ensembles(earlier, "won", WIN_FEATURES, [model])),
-        )
+        fitted = training.fit(model, [earlier for earlier in training.periods if earlier < month])
+        summed = derive(runners.where(f"month_start = DATE '{month}'"), sums=tree_sums([fitted]))
         scored = derive(summed, train_rows=F.lit(train_rows[month]), win_prob=sigmoid("sums[0]"))
         return WALK_FORWARD_SCORES.conform(scored)
 
-    return stacked(WALK_FORWARD_SCORES.empty(spark), *concurrently(spark, score, train_rows))
+    history = runners.where(f"won IS NOT NULL AND month_start < DATE '{max(train_rows, default=date.min)}'")
+    with TrainingSet(history, "won", WIN_FEATURES, period="month_start") as training:
+        return stacked(WALK_FORWARD_SCORES.empty(spark), *concurrently(spark, score, train_rows, MODELS_AT_ONCE))
 
 
 def train_profit_model(
@@ -180,7 +183,8 @@ def train_profit_model(
     The model learns the profit at the band's stake from the logged probabilities and the market features
     of earlier races. Returns every bettable runner of the later races with the ``formula_profit`` that its
     probability implies, the model's ``predicted_profit``, whether it is ``selected`` and, once settled,
-    its ``actual_profit``. The model and the return of selected and other runners are saved.
+    its ``actual_profit``. A small model gives many runners one score, so ties go by ``formula_profit`` and then
+    by key. The model and the return of selected and other runners are saved.
     """
     store = Store(spark, output_dir, data_dir)
     predictions = store.require(PREDICTIONS)
@@ -195,12 +199,13 @@ def train_profit_model(
     history = candidates.where(is_early).where("won IS NOT NULL")
     models = fit_ensembles(history, "actual_profit", PROFIT_FEATURES, [model])
 
-    # No bet can lose more than its stake or win more than its odds, which also bounds the ranking.
+    # No bet can lose more than its stake or win more than its odds.
     possible = f"CAST(least(greatest(sums[0], -stake), stake * (runner_odds - 1)) AS {AMOUNT})"
     later = derive(candidates.where(~is_early), sums=tree_sums(models)).selectExpr(
         *shown, "runner_odds", "actual_profit", "predicted_profit AS formula_profit", f"{possible} AS predicted_profit"
     )
-    ranked = derive(top_share(materialize(later), share, "left"), selected="profit_rank IS NOT NULL")
+    later = materialize(derive(later, from_best="struct(-predicted_profit AS predicted, -formula_profit AS formula)"))
+    ranked = derive(numbered(later, ["from_best", *PREDICTIONS.key]), selected=f"step - 1 < {share} * {later.count()}")
     outcome = named(
         runners="count(*)",
         wins="count_if(won)",

@@ -1,14 +1,46 @@
-"""The betting rule as a table, so that a re-optimised rule reaches the jobs that bet."""
+"""What the betting jobs act on, as tables: the models, and the rule and the strategies tuned on their scores."""
 
 from __future__ import annotations
 
-from dataclasses import astuple, replace
+import dataclasses
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trapline.config import STANDARD_RULE, Band, BettingRule
-from trapline.sources.schemas import Table
-from trapline.sources.store import Store
+from trapline.functions.expressions import derive, named
+from trapline.functions.money import AMOUNT, TOTAL
+from trapline.models.scoring import Scorer, TreeScorer
+from trapline.models.trees import ensemble_rows
+from trapline.sources.schemas import MODEL_TREES, Table
+from trapline.sources.store import Change, Store, replace
+
+log = logging.getLogger(__name__)
+
+MODEL_FEATURE_LISTS = Table("model_features", ("model_name",), dict(model_name="string", features="array<string>"))
+
+# Newly trained models wait here. Nothing bets with them until thresholds have been tuned on their scores.
+CANDIDATE_MODEL_TREES = MODEL_TREES.renamed("candidate_model_trees")
+CANDIDATE_FEATURE_LISTS = MODEL_FEATURE_LISTS.renamed("candidate_model_features")
+
+# ``segment`` is a JSON object of the values that a strategy fixes.
+CONFIRMED_STRATEGIES = Table(
+    "confirmed_strategies",
+    ("bet_mode", "segment", "threshold_pct"),
+    dict(
+        bet_mode="string",
+        dims="int",
+        segment="string",
+        threshold_pct="int",
+        stake=AMOUNT,
+        searched_bets="bigint",
+        searched_profit=TOTAL,
+        confirmed_bets="bigint",
+        confirmed_profit=TOTAL,
+        model_id="string",
+    ),
+)
 
 BETTING_RULE = Table(
     "betting_rule",
@@ -18,7 +50,7 @@ BETTING_RULE = Table(
 
 
 def rule_rows(spark: SparkSession, rule: BettingRule) -> DataFrame:
-    return BETTING_RULE.of(spark, [(name, *astuple(band)) for name, band in rule.bands.items()])
+    return BETTING_RULE.of(spark, [(name, *dataclasses.astuple(band)) for name, band in rule.bands.items()])
 
 
 def published_rule(store: Store) -> BettingRule:
@@ -26,4 +58,42 @@ def published_rule(store: Store) -> BettingRule:
     bands = store.find(BETTING_RULE)
     if bands is None:
         return STANDARD_RULE
-    return replace(STANDARD_RULE, **{name.lower(): Band(*values) for name, *values in bands.collect()})
+    return dataclasses.replace(STANDARD_RULE, **{name.lower(): Band(*values) for name, *values in bands.collect()})
+
+
+def published_strategies(store: Store, scorer: Scorer) -> DataFrame | None:
+    """The confirmed strategies, or None if none were ever published. Those of another model are refused."""
+    strategies = store.find(CONFIRMED_STRATEGIES)
+    if strategies is not None:
+        tuned_on = {row.model_id for row in strategies.select("model_id").distinct().collect()}
+        if others := tuned_on - {getattr(scorer, "model_id", None)}:
+            raise ValueError(f"the published strategies were tuned on another model ({', '.join(sorted(others))})")
+        if not tuned_on:
+            log.warning("no strategy is confirmed, so nothing is bet")
+    return strategies
+
+
+def newest_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The trees of a folder's candidate models, or if it has none, of those in use."""
+    store = Store(spark, folder)
+    return store.find(CANDIDATE_MODEL_TREES) or store.require(MODEL_TREES)
+
+
+def model_changes(spark: SparkSession, scorer: TreeScorer, as_candidate: bool = False) -> list[Change]:
+    """Save two win models, and the features that each of them needs."""
+    trees = ensemble_rows(spark, scorer.models)
+    features = trees.groupBy("model_name").agg(
+        *named(features="array_sort(array_distinct(flatten(collect_set(splits.feature))))")
+    )
+    tables = (CANDIDATE_MODEL_TREES, CANDIDATE_FEATURE_LISTS) if as_candidate else (MODEL_TREES, MODEL_FEATURE_LISTS)
+    return list(map(replace, tables, (trees, features)))
+
+
+def system_changes(scorer: TreeScorer, rule: BettingRule, strategies: DataFrame) -> list[Change]:
+    """Put models in use. They can be published only together with the rule and the strategies that go with them."""
+    spark = strategies.sparkSession
+    return [
+        *model_changes(spark, scorer),
+        replace(BETTING_RULE, rule_rows(spark, rule)),
+        replace(CONFIRMED_STRATEGIES, derive(strategies, model_id=F.lit(scorer.model_id))),
+    ]
