@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,19 +54,15 @@ RACE_DOCUMENTS = Table(
 
 
 def build_documents(
-    records: DataFrame, bets: DataFrame, races: DataFrame, rule: BettingRule = STANDARD_RULE
+    records: DataFrame, bets: DataFrame, rule: BettingRule = STANDARD_RULE, by: Sequence[str] = RACE_DOCUMENTS.key
 ) -> DataFrame:
-    """Join one record per session and market with that session's bets on it and with its result."""
+    """Make a document of each record, which has its race's result columns, and the bets that it matches ``by``."""
     # A document lists all its bets, so exactly those have to meet in one row.
-    documented = bets.join(records, list(RACE_DOCUMENTS.key), "left_semi")
-    placed = documented.groupBy(*RACE_DOCUMENTS.key).agg(
-        *named(bets_placed=f"sort_array(collect_list(struct({', '.join(BET)})))")
-    )
-    results = races.where("winner_selection_id IS NOT NULL").selectExpr(
-        "market_id", f"struct({', '.join(RESULT)}) AS race_result"
-    )
+    documented = bets.join(records, list(by), "left_semi")
+    placed = documented.groupBy(*by).agg(*named(bets_placed=f"sort_array(collect_list(struct({', '.join(BET)})))"))
     joined = derive(
-        records.join(placed, list(RACE_DOCUMENTS.key), "left").join(results, "market_id", "left"),
+        records.join(placed, list(by), "left"),
+        race_result=f"IF(winner_selection_id IS NULL, NULL, struct({', '.join(RESULT)}))",
         betting_decision="IF(bets_placed IS NULL, 'NO_BET', 'BET_PLACED')",
         bets_placed="coalesce(bets_placed, array())",
         num_runners="size(runners)",

@@ -24,9 +24,9 @@ from trapline.operators.markets import (
     with_books,
 )
 from trapline.operators.strategy import decide, top_runners
-from trapline.operators.validation import BET_RULES, PREDICTION_RULES, RACE_RULES, accepted, refused, with_violations
+from trapline.operators.validation import PREDICTION_RULES, accepted, with_violations
 from trapline.session import materialize
-from trapline.sources.schemas import FULL_BETS, PREDICTIONS, RACE_RECORDS, RACES, TIME, Table
+from trapline.sources.schemas import PREDICTIONS, RACE_RECORDS, TIME
 
 # A market may be decided at several cut-offs; each gives a field of its own.
 FIELD = Field(("market_id", "cutoff"))
@@ -34,14 +34,16 @@ FIELD = Field(("market_id", "cutoff"))
 ASSEMBLED_RACES = RACE_RECORDS.with_columns(race_time=TIME, cutoff=TIME, num_runners="int", snapshot_id="bigint")
 
 
-def bettable_markets(catalogue: DataFrame, countries: Sequence[str] = COUNTRIES) -> DataFrame:
-    """The newest listing of each win market, described and ready to be given a cut-off."""
-    return materialize(described(win_markets(newest_listings(catalogue, *RACE_COLUMNS), countries)))
+def bettable_markets(
+    catalogue: DataFrame, countries: Sequence[str] = COUNTRIES, wanted: Column | str = "true"
+) -> DataFrame:
+    """The newest listing of each ``wanted`` win market, described and ready to be given a cut-off."""
+    return materialize(described(win_markets(newest_listings(catalogue, *RACE_COLUMNS), countries).where(wanted)))
 
 
 def races_at_cutoff(listings: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:
     """Assemble each bettable market with the book at its ``cutoff``; with ``how='left'`` also if there is none."""
-    markets = with_books(listings, best_prices(books_as_of(books, listings)), how)
+    markets = with_books(listings, books_as_of(books, listings, best_prices), how)
     return assemble_races(markets).selectExpr(*ASSEMBLED_RACES.columns)
 
 
@@ -52,16 +54,18 @@ def score_races(races: DataFrame, scorer: Scorer) -> DataFrame:
     return scored.selectExpr(*kept, "country_code", "runner_no", "cutoff", "cutoff AS prediction_time")
 
 
-def storable_predictions(scored: DataFrame, rule: BettingRule, last_id: Column) -> DataFrame:
-    """The scored runners that the predictions table takes, with an id and every feature that it holds.
+def new_predictions(scored: DataFrame, stored: DataFrame, rule: BettingRule, last_id: Column) -> DataFrame:
+    """The scored runners that the predictions table lacks and takes, with an id and every feature that it holds.
 
     The features are derived afresh in the shuffle that numbers the runners. That is much cheaper than
     carrying some fifty more columns through all the steps since scoring.
     """
-    numbered = with_new_ids(scored, "prediction_id", ["runner_no"], last_id)
+    # Stored runners are only marked at first, because the features of their rivals depend on them.
+    marked = scored.join(stored.selectExpr(*PREDICTIONS.key, "true AS is_stored"), list(PREDICTIONS.key), "left")
+    numbered = with_new_ids(marked, "prediction_id", ["runner_no"], last_id)
     field = Field(("id_series", *FIELD.keys))
     featured = with_optimizer_features(with_features(numbered, field), field, "runner_no", rule)
-    return accepted(with_violations(derive(featured, **RACE_TIME_PARTS), PREDICTION_RULES))
+    return accepted(with_violations(derive(featured.where("is_stored IS NULL"), **RACE_TIME_PARTS), PREDICTION_RULES))
 
 
 def picks(scored: DataFrame, *columns: str) -> DataFrame:
@@ -74,12 +78,6 @@ def decide_races(races: DataFrame, scored: DataFrame, rule: BettingRule) -> Data
     return derive(decisions, decision="IF(selection_id IS NULL, 'NO_PRICE', decision)")
 
 
-def refusals(races: DataFrame, scored: DataFrame, bets: DataFrame) -> list[tuple[Table, DataFrame]]:
-    """The rows that break their table's rules, each kind with the quarantine that it belongs in."""
-    checks = ((RACES, races, RACE_RULES), (PREDICTIONS, scored, PREDICTION_RULES), (FULL_BETS, bets, BET_RULES))
-    return [(table.quarantine(), refused(with_violations(rows, rules))) for table, rows, rules in checks]
-
-
 def as_race_log(races: DataFrame) -> DataFrame:
     return derive(races, race_time=write_time("race_time"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trapline.config import Schedule
@@ -40,11 +40,10 @@ def scan_ahead(
     return found.where(f"_place <= {max_results}").drop("_place")
 
 
-def due_between(listings: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
-    """The listings whose ``cutoff`` is after ``since`` and no later than ``until``; either end may be open."""
-    if since:
-        listings = listings.where(F.col("cutoff") > moment(since))
-    return listings.where(F.col("cutoff") <= moment(until)) if until else listings
+def is_due_between(since: datetime | None, until: datetime | None, target_minutes: int) -> Column:
+    """Whether a listing's cut-off is after ``since`` and no later than ``until``; either end may be open."""
+    cutoff, always = F.col("race_time") - minutes(target_minutes), F.lit(True)
+    return (cutoff > moment(since) if since else always) & (cutoff <= moment(until) if until else always)
 
 
 def with_session_schedule(listings: DataFrame, sessions: DataFrame, default: Schedule) -> DataFrame:

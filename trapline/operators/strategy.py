@@ -12,6 +12,9 @@ from trapline.functions.expressions import derive, exact
 from trapline.functions.money import AMOUNT
 from trapline.operators.rows import earliest
 
+# A bet's id is the same whenever its race is replayed.
+BET_ID = "concat_ws('_', 'DRY', market_id, CAST(selection_id AS STRING))"
+
 
 def by_band(rule: BettingRule, formula: Callable[[str, Band], str]) -> str:
     """The formula that applies ``formula(strategy, band)`` of the band that holds ``runner_odds``; else null."""
@@ -79,10 +82,10 @@ def decide(picks: DataFrame, rule: BettingRule = STANDARD_RULE) -> DataFrame:
 
 
 def dry_run_bets(decisions: DataFrame, placed_time: str) -> DataFrame:
-    """The decisions with a stake as simulated bets. A bet's id is the same whenever its race is replayed."""
+    """The decisions with a stake as simulated bets."""
     return derive(
         decisions.where("stake IS NOT NULL"),
-        bet_id="concat_ws('_', 'DRY', market_id, CAST(selection_id AS STRING))",
+        bet_id=BET_ID,
         strategy_subtype="decision",
         expected_value="CAST(win_probability * runner_odds - 1 AS DECIMAL(10,4))",
         status="'SIMULATED'",

@@ -50,6 +50,7 @@ PREDICTION_RULES = {
     "TOO_LONG": too_long("market_id", "session_id", "venue", "race_grade", "runner_name"),
 }
 BET_RULES = {
+    "ORPHAN": "NOT has_race",
     "TOO_LONG": too_long("bet_id", "market_id", "session_id", "venue", "race_grade", "runner_name"),
 }
 
@@ -68,17 +69,18 @@ def refused(checked: DataFrame) -> DataFrame:
     return checked.where("size(violations) > 0")
 
 
-def _storable(rows: DataFrame, rules: Mapping[str, str], *descriptions: str) -> DataFrame:
-    blanked = derive(rows, **{name: f"IF({too_long(name)}, NULL, {name})" for name in descriptions})
-    return accepted(with_violations(blanked, rules))
+def _blanked(rows: DataFrame, *descriptions: str) -> DataFrame:
+    return derive(rows, **{name: f"IF({too_long(name)}, NULL, {name})" for name in descriptions})
 
 
-def storable_races(races: DataFrame) -> DataFrame:
-    """The processed races that the table takes. A name that is too long is left out, not the race:
-    its predictions and its bet could otherwise never be settled."""
-    return _storable(races, RACE_RULES, "market_name", "event_name")
+def checked_for_storing(races: DataFrame) -> DataFrame:
+    """Processed races as the table would take them, with their ``violations``.
+
+    A name that is too long is left out, not the race: its predictions and its bet could otherwise never be settled.
+    """
+    return with_violations(_blanked(races, "market_name", "event_name"), RACE_RULES)
 
 
 def storable_bets(bets: DataFrame) -> DataFrame:
-    """The new bets that the table takes. A runner's name that is too long is left out, not the bet."""
-    return _storable(bets, BET_RULES, "runner_name")
+    """The new bets that the table takes. A description that is too long is left out, not the bet."""
+    return accepted(with_violations(_blanked(bets, "runner_name", "venue", "race_grade", "session_id"), BET_RULES))

@@ -4,57 +4,61 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.config import COUNTRIES, STANDARD_RULE, BettingRule, Schedule
-from trapline.functions.expressions import derive
+from trapline.functions.expressions import derive, named
+from trapline.functions.money import AMOUNT
 from trapline.functions.times import floor_time, session_name
 from trapline.models.scoring import Scorer, TreeScorer
 from trapline.operators import processing
-from trapline.operators.documents import RACE_DOCUMENTS, build_documents
-from trapline.operators.loading import highest, race_changes, with_new_ids
+from trapline.operators.loading import highest, with_new_ids
 from trapline.operators.markets import with_cutoff
-from trapline.operators.scheduling import due_between
+from trapline.operators.scheduling import is_due_between
+from trapline.operators.segments import covered_runners
 from trapline.operators.sessions import session_of_run
 from trapline.operators.strategy import decide, dry_run_bets, top_runners
-from trapline.operators.validation import storable_bets, storable_races
 from trapline.session import materialize
-from trapline.sources.rules import published_rule
-from trapline.sources.schemas import (
-    BETS,
-    BOOK_PRICES,
-    FULL_BETS,
-    FULL_PREDICTIONS,
-    FULL_SESSIONS,
-    MARKET_CATALOGUE,
-    MODEL_TREES,
-    PREDICTIONS,
-    RACES,
-)
-from trapline.sources.session_logs import log_changes
-from trapline.sources.store import Change, Store, append, read_table, upsert
-
-
-def _table_changes(
-    store: Store, races: DataFrame, scored: DataFrame, bets: DataFrame, rule: BettingRule
-) -> list[Change]:
-    """What processed races, their scored runners and their new bets do to the tables and the documents."""
-    stored_races, stored_predictions = store.read(RACES), store.read(PREDICTIONS)
-    # Stored runners are only marked at first, because the features of their rivals depend on them.
-    known = stored_predictions.selectExpr(*PREDICTIONS.key, "true AS already_stored")
-    marked = scored.join(known, list(PREDICTIONS.key), "left")
-    predictions = processing.storable_predictions(marked, rule, highest(stored_predictions, "prediction_id"))
-    new_bets = storable_bets(bets)
-    all_bets = store.read(BETS).unionByName(BETS.conform(new_bets))
-    return [
-        upsert(RACES, race_changes(stored_races, storable_races(races))),
-        append(FULL_PREDICTIONS, predictions.where("already_stored IS NULL")),
-        append(FULL_BETS, new_bets),
-        upsert(RACE_DOCUMENTS, build_documents(races, all_bets, stored_races, rule)),
-        *(store.insert_new(quarantine, rows) for quarantine, rows in processing.refusals(races, scored, bets)),
-    ]
+from trapline.sources.recording import Stored, against_stored, record_changes
+from trapline.sources.rules import published_rule, published_strategies
+from trapline.sources.schemas import BOOK_PRICES, FULL_BETS, FULL_SESSIONS, MARKET_CATALOGUE, MODEL_TREES, PREDICTIONS
+from trapline.sources.session_logs import log_changes, log_records, saved_records
+from trapline.sources.store import Change, Store, read_table
+
+
+class Processed(NamedTuple):
+    """Each race's decision, the bets that the decisions call for, and what recording it all does to the tables."""
+
+    decisions: DataFrame
+    bets: DataFrame
+    changes: list[Change]
+
+
+def process_listings(
+    store: Store, listings: DataFrame, books: DataFrame, scorer: Scorer, rule: BettingRule, strategies: DataFrame | None
+) -> Processed:
+    """Take listings with a ``cutoff`` to their bets: by the strategies if there are any, and else by the rule."""
+    stored = Stored.read(store)
+    races = materialize(against_stored(processing.races_at_cutoff(listings, books).where("num_runners > 0"), stored))
+    scored = materialize(processing.score_races(races, scorer))
+    decisions = processing.decide_races(races.drop("runners", "race_row"), scored, rule)
+    if strategies is None:
+        staked = decisions = materialize(decisions)
+    else:
+        covered = covered_runners(scored, strategies, rule)
+        staked = materialize(covered.join(races.select("market_id", "has_race", "has_bet"), "market_id"))
+        stakes = staked.groupBy("market_id").agg(*named(stake=f"CAST(sum(stake) AS {AMOUNT})"))
+        decisions = derive(
+            decisions.drop("stake").join(stakes, "market_id", "left"),
+            decision="IF(selection_id IS NULL, decision, IF(stake IS NULL, 'NO_STRATEGY', 'CONFIRMED_STRATEGY'))",
+        )
+    bets = dry_run_bets(staked, placed_time="cutoff")
+    last_id = highest(stored.predictions, "prediction_id")
+    predictions = processing.new_predictions(scored, stored.predictions, rule, last_id)
+    return Processed(decisions, bets, record_changes(races, scored, predictions, bets, stored, rule))
 
 
 def process_races_scheduled(
@@ -79,29 +83,22 @@ def process_races_scheduled(
 
     Rows are logged under the session that listed the market, or under ``session_id``, which then gets its
     row in the sessions table. The rule and the models default to those last published to the output folder,
-    and else to the standard rule and the data folder's models.
+    and else to the standard rule and the data folder's models. Unless a rule is given, published strategies
+    are bet in its place; a market's ``stake`` is then the total on all the runners that they cover.
     """
     schedule = Schedule(interval_minutes, target_minutes)
     store = Store(spark, output_dir, data_dir)
-    rule = rule or published_rule(store)
     scorer = scorer or TreeScorer.load(store.read(MODEL_TREES))
+    strategies = None if rule else published_strategies(store, scorer)
 
-    listings = processing.bettable_markets(read_table(spark, data_dir, MARKET_CATALOGUE), countries)
+    is_due = is_due_between(since, until, target_minutes)
+    listings = processing.bettable_markets(read_table(spark, data_dir, MARKET_CATALOGUE), countries, is_due)
     if session_id:
         listings = derive(listings, session_id=F.lit(session_id))
-    books = read_table(spark, data_dir, BOOK_PRICES)
-    due = due_between(with_cutoff(listings, schedule.target_minutes), since, until)
-    races = materialize(processing.races_at_cutoff(due, books).where("num_runners > 0"))
-    scored = materialize(processing.score_races(races, scorer))
-
-    already_bet = store.read(BETS).selectExpr("market_id", "true AS already_bet").distinct()
-    decisions = processing.decide_races(races.drop("runners"), scored, rule).join(already_bet, "market_id", "left")
-    decisions = materialize(derive(decisions, bet_inserted="stake IS NOT NULL AND already_bet IS NULL"))
-    bets = dry_run_bets(decisions.where("bet_inserted"), placed_time="cutoff")
-
-    changes = _table_changes(store, races, scored, bets, rule)
+    timed, books = with_cutoff(listings, target_minutes), read_table(spark, data_dir, BOOK_PRICES)
+    decisions, _, changes = process_listings(store, timed, books, scorer, rule or published_rule(store), strategies)
     if session_id:
-        changes.append(store.insert_new(FULL_SESSIONS, session_of_run(races, schedule)))
+        changes.append(store.insert_new(FULL_SESSIONS, session_of_run(decisions, schedule)))
     store.commit(*changes)
     return decisions.selectExpr(
         "market_id",
@@ -115,7 +112,7 @@ def process_races_scheduled(
         "win_probability",
         "decision",
         "stake",
-        "bet_inserted",
+        "stake IS NOT NULL AND has_race AND NOT has_bet AS bet_inserted",
     )
 
 
@@ -150,7 +147,8 @@ def process_races_ahead(
     decisions = materialize(processing.decide_races(markets.drop("runners"), scored, rule))
 
     entries = processing.as_prediction_log(with_new_ids(scored, "prediction_id", ["runner_no"], F.lit(0)))
-    store.commit(*log_changes(processing.as_race_log(races), entries, dry_run_bets(decisions, placed_time="cutoff")))
+    records = log_records(processing.as_race_log(races), entries, dry_run_bets(decisions, placed_time="cutoff"))
+    store.commit(*log_changes(records, instead_of=saved_records(store, markets)))
     return decisions.selectExpr(
         "market_id",
         "cutoff AS run_time",

@@ -20,9 +20,16 @@ def decisions_at(cutoff: str) -> str:
           FROM assembled GROUP BY ALL) LEFT JOIN picks USING (market_id))"""
 
 
+_OVERLONG = f"""(
+    SELECT market_id FROM {WIN_MARKETS} JOIN {books_at(ONE_MINUTE_BEFORE)} USING (market_id)
+    JOIN ({RACE_GRADES}) USING (market_id)
+    WHERE greatest(length(market_id), length(session_id), length(venue)) > 50
+       OR greatest(length(status), length(race_grade)) > 20)"""
+
 PROCESS_RACES_SCHEDULED = f"""
 SELECT * RENAME (calibrated_prob AS win_probability),
-       stake IS NOT NULL AND market_id NOT IN (SELECT market_id FROM bets) AS bet_inserted
+       stake IS NOT NULL AND market_id NOT IN (SELECT market_id FROM bets) AND (
+           market_id IN (SELECT market_id FROM races) OR market_id NOT IN {_OVERLONG}) AS bet_inserted
 FROM {decisions_at(ONE_MINUTE_BEFORE)}
 """
 

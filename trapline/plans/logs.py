@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from trapline.config import STANDARD_RULE, BettingRule
 from trapline.functions.expressions import derive
 from trapline.functions.times import read_time
-from trapline.operators.documents import RACE_DOCUMENTS, build_documents, document_text
+from trapline.operators.documents import RACE_DOCUMENTS, RESULT, build_documents, document_text
 from trapline.operators.performance import bet_log_summaries
 from trapline.operators.rows import latest
 from trapline.session import materialize
 from trapline.sources.array_logs import parse_logs
 from trapline.sources.files import SESSION_FOLDER
 from trapline.sources.schemas import BET_LOG_FILES, BETS, FULL_BETS, PREDICTION_LOG, RACE_RECORDS, RACES
-from trapline.sources.session_logs import log_changes, log_checksums
+from trapline.sources.session_logs import log_changes, log_checksums, log_records
 from trapline.sources.store import Store, read_table, upsert
 
 
@@ -29,7 +29,8 @@ def race_documents(
     store = Store(spark, output_dir, data_dir)
     records = derive(read_table(spark, data_dir, RACE_RECORDS), race_time=read_time("race_time"))
     newest = latest(records.where("race_time IS NOT NULL"), RACE_DOCUMENTS.key, ["fetch_time", "record_id"])
-    documents = build_documents(newest, store.read(BETS), store.read(RACES), rule)
+    with_results = newest.join(store.read(RACES).select("market_id", *RESULT), "market_id", "left")
+    documents = build_documents(with_results, store.read(BETS), rule)
     documents = materialize(documents.selectExpr("record_id", *RACE_DOCUMENTS.columns))
     store.commit(upsert(RACE_DOCUMENTS, documents))
     return derive(documents, document=document_text()).selectExpr(
@@ -54,12 +55,12 @@ def find_race_document(spark: SparkSession, data_dir: str, *, session_id: str, f
 def save_session_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each session's race, runner, prediction and bet logs as JSON, and the last two as CSV too.
 
-    Returns counts and checksums of what reads back from the files.
+    What other runs saved to the folder stays. Returns counts and checksums of what reads back from the files.
     """
     store = Store(spark, output_dir, data_dir)
     races = read_table(spark, data_dir, RACE_RECORDS).dropDuplicates(["record_id"])
     predictions = read_table(spark, data_dir, PREDICTION_LOG).dropDuplicates(["entry_id"])
-    store.commit(*log_changes(races, predictions, store.read(FULL_BETS)))
+    store.commit(*log_changes(log_records(races, predictions, store.read(FULL_BETS))))
     return log_checksums(store)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,13 @@ from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
 from trapline.session import materialize
-from trapline.sources.schemas import Table
+from trapline.sources.schemas import MARKET_BOOKS, MARKET_CATALOGUE, Table
+
+# The fields without which a line of each feed is of no use.
+REQUIRED_FIELDS = {
+    MARKET_CATALOGUE.name: ("listing_id", "session_id", "scan_ts", "market_id"),
+    MARKET_BOOKS.name: ("snapshot_id", "market_id", "snapshot_ts"),
+}
 
 
 class Landed(NamedTuple):
@@ -24,13 +29,13 @@ def bad_lines_table(feed: Table) -> Table:
     return Table(f"quarantined_{feed.name}_lines", ("line",), dict(line="string", reason="string"))
 
 
-def parse_lines(lines: DataFrame, feed: Table, required: Sequence[str]) -> Landed:
+def parse_lines(lines: DataFrame, feed: Table) -> Landed:
     """Parse text lines (column ``value``) once, with the feed's declared schema. Blank lines are skipped.
 
     A line is bad if it is not a JSON object of that schema, or lacks one of the required fields.
     """
     parsed = F.from_json("value", f"{feed.ddl}, _damaged string", {"columnNameOfCorruptRecord": "_damaged"})
-    lacking = " OR ".join(f"record.{name} IS NULL" for name in required)
+    lacking = " OR ".join(f"record.{name} IS NULL" for name in REQUIRED_FIELDS[feed.name])
     judged = derive(
         derive(lines.where("trim(value) <> ''"), record=parsed),
         reason=f"CASE WHEN record._damaged IS NOT NULL THEN 'NOT_PARSED' WHEN {lacking} THEN 'NO_KEY' END",

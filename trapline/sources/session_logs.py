@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import replace as redefined
+from collections.abc import Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from trapline.functions.expressions import named
 from trapline.operators.rows import stacked
 from trapline.session import concurrently
 from trapline.sources.schemas import FULL_BETS, PREDICTION_LOG, RACE_RECORDS, TIME, Table
-from trapline.sources.store import Change, Store, replace
+from trapline.sources.store import Change, Store, upsert
 
 RUNNER_LOG = Table(
     "runner_log",
@@ -48,9 +49,12 @@ LOGS = {
     "bets": Log(FULL_BETS, ("json", "csv"), "runner_name", "runner_odds"),
 }
 
+# Each job numbers its own records, so an id tells them apart only within a session and a market.
 LOG_FILES = {
-    (name, file_format): redefined(
-        log.records, name=f"{name}_log_{file_format}", file_format=file_format, by_session=True
+    (name, file_format): replace(
+        log.records.renamed(f"{name}_log_{file_format}", key=("session_id", "market_id", *log.records.key)),
+        file_format=file_format,
+        by_session=True,
     )
     for name, log in LOGS.items()
     for file_format in log.file_formats
@@ -63,15 +67,23 @@ def runner_records(race_records: DataFrame) -> DataFrame:
     return RUNNER_LOG.conform(race_records.selectExpr(*race, "inline(runners)"))
 
 
-def log_changes(race_records: DataFrame, prediction_log: DataFrame, bets: DataFrame) -> list[Change]:
-    """A complete new save of the logs, in one folder per session. An empty log gets no folder."""
-    records = {
-        "races": race_records,
-        "runners": runner_records(race_records),
-        "predictions": prediction_log,
-        "bets": bets,
-    }
-    return [replace(files, records[name]) for (name, _), files in LOG_FILES.items()]
+def log_records(race_records: DataFrame, prediction_log: DataFrame, bets: DataFrame) -> dict[str, DataFrame]:
+    """The records of each of the four logs."""
+    return dict(races=race_records, runners=runner_records(race_records), predictions=prediction_log, bets=bets)
+
+
+def saved_records(store: Store, markets: DataFrame) -> dict[str, DataFrame]:
+    """What the logs hold for the given pairs of ``session_id`` and ``market_id``."""
+    saved = {name: store.find(LOG_FILES[name, "json"]) for name in LOGS}
+    return {name: rows.join(markets, ["session_id", "market_id"], "left_semi") for name, rows in saved.items() if rows}
+
+
+def log_changes(records: Mapping[str, DataFrame], instead_of: Mapping[str, DataFrame] | None = None) -> list[Change]:
+    """Save records into their sessions' folders, each once and in place of any given earlier ones.
+
+    All other records stay as they are. An empty log gets no folder.
+    """
+    return [upsert(files, records[name], (instead_of or {}).get(name)) for (name, _), files in LOG_FILES.items()]
 
 
 def log_checksums(store: Store) -> DataFrame:

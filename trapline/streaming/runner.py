@@ -36,6 +36,11 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace) ->
     return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
 
 
+def read_lines(spark: SparkSession, landing_dir: str, pace: Pace) -> DataFrame:
+    """Follow the lines of the text files that land in a folder."""
+    return spark.readStream.option("maxFilesPerTrigger", pace.max_files).text(landing_dir)
+
+
 def for_small_state(spark: SparkSession) -> SparkSession:
     """A session for a stream that aggregates into few keys, with one state partition per core.
 
@@ -64,12 +69,14 @@ def follow(
     advance: Callable[[DataFrame], Sequence[Change]],
     pace: Pace,
     committed: Callable[[], None] = lambda: None,
+    idle: Callable[[], Sequence[Change]] = lambda: (),
 ) -> None:
     """Commit the changes that ``advance`` derives from each micro-batch, until the stream ends or is stopped.
 
     A commit records its batch number, so a batch that Spark replays after a stop is not applied twice.
     The stream's checkpoint lies in the output folder and belongs with its tables. On shutdown, the batch
-    under way is finished first.
+    under way is finished first. Spark runs no batch without new files, so a stream that keeps running also
+    asks ``idle``, at the same interval, for the changes that the mere passing of time calls for.
     """
     in_batch, stopping = threading.Lock(), threading.Event()
 
@@ -95,6 +102,11 @@ def follow(
         .start()
     )
     try:
+        while pace.every_seconds and not query.awaitTermination(pace.every_seconds):
+            with in_batch, working_tables(store.spark):
+                if changes := idle():
+                    store.commit(*changes)
+                    committed()
         query.awaitTermination()
     finally:
         with in_batch:

@@ -4,49 +4,56 @@ A market's outcome depends on three rows only: its newest listing, its book at t
 deciding result. The service holds those three per market. A batch compares its own rows with them, and
 goes back to the price history only for a market whose start is new or has moved. A market whose listing or
 book changed is decided again, one whose result changed is settled; its rows are revised, never added to.
+The service notes which rows it wrote itself, and leaves those of other jobs alone.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.config import COUNTRIES, BettingRule, Schedule
-from trapline.functions.expressions import derive, named
+from trapline.functions.expressions import derive, moment, named
 from trapline.functions.money import AMOUNT, TOTAL
 from trapline.models.scoring import Scorer, TreeScorer
 from trapline.operators import books, markets, processing
+from trapline.operators.documents import RACE_DOCUMENTS
 from trapline.operators.loading import highest
 from trapline.operators.markets import LISTING_ORDER, RACE_COLUMNS
 from trapline.operators.rows import latest, stacked
 from trapline.operators.settlement import label_predictions, pay_bets, with_results
-from trapline.operators.strategy import dry_run_bets
-from trapline.operators.validation import storable_bets, storable_races
+from trapline.operators.strategy import BET_ID, dry_run_bets
+from trapline.operators.validation import LISTING_RULES, accepted, refused, with_violations
 from trapline.session import materialize
+from trapline.sources.landing import bad_lines_table, parse_lines
+from trapline.sources.recording import Stored, against_stored, record_changes
 from trapline.sources.rules import published_rule
 from trapline.sources.schemas import (
     BOOK_PRICES,
-    FULL_BETS,
     FULL_PREDICTIONS,
+    MARKET_BOOKS,
     MARKET_CATALOGUE,
     MODEL_TREES,
     PREDICTIONS,
-    RACES,
     TIME,
     Table,
 )
 from trapline.sources.scopes import touching
-from trapline.sources.session_logs import log_changes
+from trapline.sources.session_logs import log_changes, log_records
 from trapline.sources.store import Change, Store, append, read_table, replace, upsert
-from trapline.streaming.runner import Pace, follow, from_side, interleave, read_stream
+from trapline.streaming.runner import Pace, follow, from_side, interleave, read_lines, read_stream
 
 log = logging.getLogger(__name__)
 
-PRICE_HISTORY = BOOK_PRICES.renamed("price_history").with_columns(
+# How often a running service looks for new files and for markets whose time has come.
+POLL_SECONDS = 10
+
+PRICE_HISTORY = BOOK_PRICES.renamed("price_history", ranged_by="market_id").with_columns(
     runners=books.PRICED_RUNNERS, winner_selection_id="bigint"
 )
 
@@ -62,6 +69,7 @@ FOLLOWED_MARKETS = Table(
     "followed_markets",
     ("market_id",),
     dict(LISTING, cutoff=TIME, prices=f"struct<{PRICE_HISTORY.ddl}>", result=f"struct<{PRICE_HISTORY.ddl}>"),
+    ranged_by="market_id",
 )
 
 # The markets whose cut-off the feeds have not reached yet.
@@ -69,7 +77,7 @@ WAITING_MARKETS = Table("waiting_markets", ("market_id",), dict(market_id="strin
 
 RESULT = dict(winner_selection_id="bigint", winner_name="string", winner_odds="double", result_checked_time=TIME)
 
-DECISIONS = processing.ASSEMBLED_RACES.renamed("decisions", key=("market_id",)).with_columns(
+PICK = dict(
     selection_id="bigint",
     runner_name="string",
     trap="int",
@@ -78,10 +86,18 @@ DECISIONS = processing.ASSEMBLED_RACES.renamed("decisions", key=("market_id",)).
     decision="string",
     strategy="string",
     stake=AMOUNT,
+)
+
+# ``is_new``, ``prediction_ids`` and ``bet_id`` say which rows of the other tables the service wrote itself.
+DECISIONS = processing.ASSEMBLED_RACES.renamed("decisions", key=("market_id",), ranged_by="market_id").with_columns(
+    **PICK,
     **RESULT,
     won="boolean",
     payout=AMOUNT,
     profit=AMOUNT,
+    is_new="boolean",
+    prediction_ids="array<bigint>",
+    bet_id="string",
 )
 
 # What a decision rests on: the market's listing, its book and its cut-off.
@@ -120,14 +136,19 @@ class Service:
     countries: Sequence[str]
     rule: BettingRule
     scorer: Scorer
+    pace: Pace
     wait_for_cutoff: bool
     last_id_at_start: int
 
-    def advance(self, batch: DataFrame) -> list[Change]:
-        batch = materialize(batch)
-        listings, snapshots = from_side(batch, "listing"), from_side(batch, "snapshot")
+    def run(self, feeds: DataFrame, name: str, advance: Callable[[DataFrame], list[Change]]) -> None:
+        follow(feeds, self.store, name, advance, self.pace, committed=self._report, idle=self._decide_overdue)
+
+    def advance(self, listings: DataFrame, snapshots: DataFrame) -> list[Change]:
+        """Take in rows shaped like :data:`LISTING` and :data:`PRICE_HISTORY`, which are read several times."""
         totals = self.store.read(SERVICE_TOTALS)
-        times = batch.selectExpr("coalesce(snapshot.snapshot_ts, listing.scan_ts) AS feed_time")
+        times = snapshots.select("snapshot_ts").union(listings.select("scan_ts")).toDF("feed_time")
+        if self.pace.every_seconds:
+            times = times.union(self.store.spark.range(1).select(moment(datetime.now(UTC))))
         feed_time = times.unionByName(totals.select("feed_time")).selectExpr("max(feed_time) AS feed_time")
         is_early = F.coalesce(F.col("cutoff") > feed_time.scalar(), F.lit(False)) & F.lit(self.wait_for_cutoff)
 
@@ -143,6 +164,13 @@ class Service:
             *self._decide(followed, followed.where(~is_early), stacked(totals, feed_time)),
         ]
 
+    def _decide_overdue(self) -> list[Change]:
+        """Decide, on the rows that have arrived, the markets whose cut-off has passed while the feeds were silent."""
+        if self.store.read(WAITING_MARKETS).where(F.col("cutoff") <= moment(datetime.now(UTC))).isEmpty():
+            return []
+        no_listings = FOLLOWED_MARKETS.empty(self.store.spark).select(*LISTING)
+        return self.advance(no_listings, PRICE_HISTORY.empty(self.store.spark))
+
     def _follow_markets(self, listings: DataFrame, snapshots: DataFrame, now_due: DataFrame) -> DataFrame:
         """The listing, book and result of the markets for which one of them changed or the time has come."""
         touched = listings.select("market_id").union(snapshots.select("market_id")).union(now_due.select("market_id"))
@@ -172,44 +200,69 @@ class Service:
 
     def _decide(self, changed: DataFrame, due: DataFrame, totals: DataFrame) -> list[Change]:
         """Decide and settle the due markets, in place of whatever was decided for the changed ones."""
-        races = materialize(_assembled(due))
-        results = races.select("market_id", *RESULT)
-        earlier = self.store.find(DECISIONS, touching(changed, "market_id"))
+        on_changed = touching(changed, "market_id")
+        earlier = self.store.find(DECISIONS, on_changed)
         earlier = DECISIONS.empty(self.store.spark) if earlier is None else materialize(earlier)
+        own, others = _by_writer(Stored.read(self.store, on_changed), earlier)
+        races = materialize(against_stored(_assembled(due), others))
+        results = races.select("market_id", *RESULT)
         # A result alone never reopens a decision, even if the rule or the models have changed since.
         standing, fresh = earlier.join(races, GROUNDS, "left_semi"), races.join(earlier, GROUNDS, "left_anti")
 
         scored = materialize(processing.score_races(fresh, self.scorer))
-        decisions = DECISIONS.conform(processing.decide_races(fresh, scored, self.rule))
-        decisions = materialize(pay_bets(decisions.unionByName(with_results(standing, results))))
-
         last_id = F.greatest(highest(totals, "prediction_id"), F.lit(self.last_id_at_start))
-        new_runners = processing.storable_predictions(with_results(scored, results), self.rule, last_id)
-        standing_runners = with_results(self.store.read(FULL_PREDICTIONS, touching(standing, "market_id")), results)
-        predictions = FULL_PREDICTIONS.conform(label_predictions(new_runners)).unionByName(
-            FULL_PREDICTIONS.conform(label_predictions(standing_runners))
-        )
-
-        earlier_runners = earlier.selectExpr("market_id", "explode(runners.selection_id) AS selection_id")
-        bets, earlier_bets = (dry_run_bets(rows, placed_time="cutoff") for rows in (decisions, earlier))
-        totals = stacked(totals, new_runners.select("prediction_id"))
+        runners = FULL_PREDICTIONS.conform(processing.new_predictions(scored, others.predictions, self.rule, last_id))
+        runners = runners.unionByName(own.predictions.join(standing, "market_id", "left_semi"))
+        predictions = materialize(FULL_PREDICTIONS.conform(label_predictions(with_results(runners, results))))
+
+        picks = processing.decide_races(fresh, scored, self.rule).select("market_id", *PICK)
+        written = predictions.groupBy("market_id").agg(*named(prediction_ids="array_sort(collect_list(prediction_id))"))
+        decisions = races.join(picks.unionByName(standing.select(picks.columns)), "market_id")
+        decisions = derive(decisions, bet_id=f"IF(stake IS NULL OR has_bet, NULL, {BET_ID})")
+        decisions = materialize(pay_bets(decisions.join(written, "market_id", "left")))
+
+        bets = dry_run_bets(decisions, placed_time="cutoff")
+        totals = stacked(totals, predictions.select("prediction_id"))
         return [
             upsert(DECISIONS, decisions, instead_of=earlier),
-            upsert(RACES, storable_races(races), instead_of=earlier),
-            upsert(FULL_PREDICTIONS, predictions, instead_of=earlier_runners),
-            upsert(FULL_BETS, storable_bets(bets), instead_of=earlier_bets),
-            *(upsert(quarantine, rows) for quarantine, rows in processing.refusals(races, scored, bets)),
+            *record_changes(races, scored, predictions, bets, others, self.rule, instead_of=own),
+            *log_changes(_logged(decisions, predictions), instead_of=_logged(earlier, own.predictions)),
             replace(SERVICE_TOTALS, _revised_totals(totals, earlier, decisions)),
         ]
 
-    def report(self) -> None:
+    def _report(self) -> None:
         totals = self.store.read(SERVICE_TOTALS).first()
         log.info("up to %s: %s", totals.feed_time, ", ".join(f"{name} {totals[name]}" for name in CONTRIBUTIONS))
 
-    def save_logs(self) -> None:
-        self.store.refresh()
-        races, predictions, bets = map(self.store.read, (DECISIONS, PREDICTIONS, FULL_BETS))
-        self.store.commit(*log_changes(processing.as_race_log(races), processing.as_prediction_log(predictions), bets))
+
+def _by_writer(stored: Stored, decisions: DataFrame) -> tuple[Stored, Stored]:
+    """Split stored rows into those that the decisions wrote and those of other jobs.
+
+    A race stops being the service's own once another job has given it a winner, a prediction or a bet.
+    """
+    runners = decisions.selectExpr("explode(prediction_ids) AS prediction_id")
+    (own_runners, own_bets), (other_runners, other_bets) = (
+        (stored.predictions.join(runners, "prediction_id", how), stored.bets.join(decisions, "bet_id", how))
+        for how in ("left_semi", "left_anti")
+    )
+    winners = ["market_id", "winner_selection_id"]
+    other_winners = stored.races.select(winners).dropna().join(decisions, winners, "left_anti")
+    shared = stacked(*(rows.select("market_id") for rows in (other_winners, other_runners, other_bets)))
+    alone = materialize(decisions.where("is_new").select("market_id").join(shared, "market_id", "left_anti"))
+    own_races, other_races = (
+        [rows.join(alone, "market_id", how) for rows in (stored.races, stored.refused_races)]
+        for how in ("left_semi", "left_anti")
+    )
+    return Stored(*own_races, own_runners, own_bets), Stored(*other_races, other_runners, other_bets)
+
+
+def _logged(decisions: DataFrame, predictions: DataFrame) -> dict[str, DataFrame]:
+    bets = dry_run_bets(decisions.where("bet_id IS NOT NULL"), placed_time="cutoff")
+    return log_records(processing.as_race_log(decisions), processing.as_prediction_log(predictions), bets)
+
+
+def _priced(snapshots: DataFrame) -> DataFrame:
+    return PRICE_HISTORY.conform(books.best_prices(derive(snapshots, winner_selection_id=books.WINNER)))
 
 
 def _assembled(followed: DataFrame) -> DataFrame:
@@ -237,6 +290,30 @@ def _revised_totals(totals: DataFrame, withdrawn: DataFrame, added: DataFrame) -
     return totals.agg(*named(**sums, feed_time="max(feed_time)", prediction_id="max(prediction_id)"))
 
 
+def _open_service(
+    store: Store,
+    models_dir: str,
+    schedule: Schedule,
+    pace: Pace,
+    wait_for_cutoff: bool | None,
+    countries: Sequence[str],
+    rule: BettingRule | None,
+    scorer: Scorer | None,
+) -> Service:
+    if pace.every_seconds is not None and not 0 < pace.every_seconds < 60 * schedule.target_minutes:
+        raise ValueError(f"looking for files every {pace.every_seconds} s would decide markets after their start")
+    return Service(
+        store,
+        schedule,
+        countries,
+        rule or published_rule(store),
+        scorer or TreeScorer.load(store.find(MODEL_TREES) or read_table(store.spark, models_dir, MODEL_TREES)),
+        pace,
+        wait_for_cutoff=bool(pace.every_seconds) if wait_for_cutoff is None else wait_for_cutoff,
+        last_id_at_start=store.read(PREDICTIONS).selectExpr("coalesce(max(prediction_id), 0)").first()[0],
+    )
+
+
 def run_continuous_stream(
     spark: SparkSession,
     data_dir: str,
@@ -245,6 +322,7 @@ def run_continuous_stream(
     interval_minutes: int = 15,
     target_minutes: int = 1,
     keep_running: bool = False,
+    poll_seconds: int = POLL_SECONDS,
     wait_for_cutoff: bool | None = None,
     max_files: int = Pace.max_files,
     countries: Sequence[str] = COUNTRIES,
@@ -254,33 +332,25 @@ def run_continuous_stream(
     """Follow both feeds, keep the race, prediction and bet tables current, and return the dry-run bets.
 
     By default the service catches up with the files that are there, decides every market on what they
-    hold, and ends. With ``keep_running`` it looks for new files every ``interval_minutes`` until it is
-    stopped, and a market waits until the feeds have reached its cut-off; ``wait_for_cutoff`` sets that
-    apart. A late row revises a market's one bet. Totals are logged after each batch, and the session
-    logs are saved on shutdown.
+    hold, and ends. With ``keep_running`` it looks for new files every ``poll_seconds`` until it is stopped,
+    and a market waits until the feeds or the clock have reached its cut-off; ``wait_for_cutoff`` sets that
+    apart. A late row revises a market's one bet. Each batch also saves the race documents and the session
+    logs, so that they are complete whenever the service stops, and reports the totals.
     """
-    schedule = Schedule(interval_minutes, target_minutes)
-    pace = Pace(60 * interval_minutes if keep_running else None, max_files)
+    schedule, pace = Schedule(interval_minutes, target_minutes), Pace(poll_seconds if keep_running else None, max_files)
     store = Store(spark, output_dir)
-    service = Service(
-        store,
-        schedule,
-        countries,
-        rule or published_rule(store),
-        scorer or TreeScorer.load(store.find(MODEL_TREES) or read_table(spark, data_dir, MODEL_TREES)),
-        wait_for_cutoff=keep_running if wait_for_cutoff is None else wait_for_cutoff,
-        last_id_at_start=store.read(PREDICTIONS).selectExpr("coalesce(max(prediction_id), 0)").first()[0],
-    )
-    snapshots = derive(read_stream(spark, data_dir, BOOK_PRICES, pace), winner_selection_id=books.WINNER)
+    service = _open_service(store, data_dir, schedule, pace, wait_for_cutoff, countries, rule, scorer)
+
+    def advance(batch: DataFrame) -> list[Change]:
+        batch = materialize(batch)
+        return service.advance(from_side(batch, "listing"), from_side(batch, "snapshot"))
+
     feeds = interleave(
         "market_id",
         listing=markets.flat_listings(read_stream(spark, data_dir, MARKET_CATALOGUE, pace)).selectExpr(*LISTING),
-        snapshot=PRICE_HISTORY.conform(books.best_prices(snapshots)),
+        snapshot=_priced(read_stream(spark, data_dir, BOOK_PRICES, pace)),
     )
-    try:
-        follow(feeds, store, "service", service.advance, pace, committed=service.report)
-    finally:
-        service.save_logs()
+    service.run(feeds, "service", advance)
     return (
         store.read(DECISIONS)
         .where("stake IS NOT NULL")
@@ -296,3 +366,63 @@ def run_continuous_stream(
             "profit",
         )
     )
+
+
+def serve_landed_files(
+    spark: SparkSession,
+    listings_dir: str,
+    books_dir: str,
+    models_dir: str,
+    output_dir: str | None = None,
+    *,
+    interval_minutes: int = 15,
+    target_minutes: int = 1,
+    keep_running: bool = False,
+    poll_seconds: int = POLL_SECONDS,
+    wait_for_cutoff: bool | None = None,
+    max_files: int = Pace.max_files,
+    countries: Sequence[str] = COUNTRIES,
+    rule: BettingRule | None = None,
+    scorer: Scorer | None = None,
+) -> DataFrame:
+    """Run the continuous service on listings and snapshots as they land in two folders as JSON lines.
+
+    Lines that do not parse and listings that are of no use are quarantined with the reason. The options are those
+    of ``run_continuous_stream``. Returns each decided race's stored document, with its pick and what it earned.
+    """
+    schedule, pace = Schedule(interval_minutes, target_minutes), Pace(poll_seconds if keep_running else None, max_files)
+    store = Store(spark, output_dir)
+    service = _open_service(store, models_dir, schedule, pace, wait_for_cutoff, countries, rule, scorer)
+
+    def advance(batch: DataFrame) -> list[Change]:
+        catalogue = parse_lines(batch.where("is_listing"), MARKET_CATALOGUE)
+        snapshots = parse_lines(batch.where("NOT is_listing"), BOOK_PRICES)
+        listings = with_violations(markets.flat_listings(catalogue.rows), LISTING_RULES)
+        return [
+            *service.advance(accepted(listings).selectExpr(*LISTING), _priced(snapshots.rows)),
+            upsert(MARKET_CATALOGUE.quarantine(), refused(listings)),
+            upsert(bad_lines_table(MARKET_CATALOGUE), catalogue.bad_lines),
+            upsert(bad_lines_table(MARKET_BOOKS), snapshots.bad_lines),
+        ]
+
+    listing_lines = derive(read_lines(spark, listings_dir, pace), is_listing="true")
+    book_lines = derive(read_lines(spark, books_dir, pace), is_listing="false")
+    service.run(listing_lines.union(book_lines), "landed_service", advance)
+    outcome = ("selection_id", "runner_odds", "win_probability", "decision", "stake")
+    decisions = store.read(DECISIONS).select("market_id", *outcome, "won", "profit")
+    return (
+        store.read(RACE_DOCUMENTS)
+        .join(decisions, "market_id")
+        .selectExpr(
+            "market_id",
+            "session_id",
+            "race_info.venue",
+            "race_info.race_time",
+            "file_name",
+            "all_runners.selection_id AS selection_ids",
+            *outcome,
+            "race_result.winner_selection_id",
+            "IF(stake IS NULL, NULL, won) AS won",
+            "profit",
+        )
+    )
