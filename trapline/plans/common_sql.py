@@ -99,11 +99,21 @@ AT_THRESHOLDS = f"JOIN {THRESHOLDS} ON calibrated_prob * 100 >= threshold_pct"
 FLAT_OUTCOME = f"""count(*) AS bets, count(*) FILTER (won) AS wins, {money("sum(earned)")} AS profit,
     10 * sum(earned) / count(*) AS roi_pct"""
 
-READABLE_FILES = """(
+
+def readable_files(files: str) -> str:
+    return f"""(
     SELECT *, json_extract(json_text, '$[*]') AS records FROM (
-        SELECT * REPLACE (IF(json_valid(json_text), json_text, 'null') AS json_text) FROM bet_log_files)
+        SELECT * REPLACE (IF(json_valid(json_text), json_text, 'null') AS json_text) FROM {files})
     WHERE json_type(json_text) = 'ARRAY')"""
 
+
+def saved_records(files: str) -> str:
+    """Each record ``r`` of a table's readable files, with its ``place`` in its file."""
+    return f"""(
+    SELECT file_path, session_id, saved_at, unnest(records) AS r, generate_subscripts(records, 1) AS place
+    FROM {readable_files(files)})"""
+
+
 BET_RECORDS = f"""(
     SELECT file_path, session_id, saved_at, place, r ->> 'bet_id' AS bet_id, r ->> 'market_id' AS market_id,
            CAST(r ->> 'selection_id' AS BIGINT) AS selection_id, r ->> 'runner_name' AS runner_name,
@@ -113,7 +123,6 @@ BET_RECORDS = f"""(
            {read_time("r ->> 'placed_time'")} AS placed_time, CAST(r ->> 'won' AS BOOLEAN) AS won,
            CAST(r ->> 'returns' AS DECIMAL(10, 2)) AS payout, CAST(r ->> 'profit' AS DECIMAL(10, 2)) AS profit,
            CAST(r ->> 'winner_selection_id' AS BIGINT) AS winner_selection_id
-    FROM (SELECT file_path, session_id, saved_at, unnest(records) AS r, generate_subscripts(records, 1) AS place
-          FROM {READABLE_FILES}))"""
+    FROM {saved_records("bet_log_files")})"""
 
 LOGGED_BETS = f"(SELECT * FROM {BET_RECORDS} WHERE bet_id IS NOT NULL AND status IS DISTINCT FROM 'ERROR')"

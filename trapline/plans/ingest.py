@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trapline.functions.expressions import named
 from trapline.operators.books import best_prices, ticks
-from trapline.operators.loading import highest, with_consecutive_ids
 from trapline.operators.markets import flat_listings
-from trapline.operators.rows import earliest, stacked, without_keys_of
+from trapline.operators.rows import stacked, without_keys_of
 from trapline.operators.validation import LISTING_RULES, accepted, refused, with_violations
-from trapline.sources import array_logs
+from trapline.sources.array_logs import read_log_folder
 from trapline.sources.landing import bad_lines_table, parse_lines
 from trapline.sources.schemas import (
     BET_LOG_FILES,
     MARKET_BOOKS,
     MARKET_CATALOGUE,
-    PREDICTION_LOG,
-    RACE_RECORDS,
+    PREDICTION_LOG_FILES,
+    RACE_LOG_FILES,
     TIME,
     Table,
 )
 from trapline.sources.scopes import touching, within
-from trapline.sources.store import Change, Store, append, read_table
+from trapline.sources.store import Store, append, read_table
 
 PRICE_TICKS = Table(
     "price_ticks",
@@ -47,8 +44,7 @@ def ingest_catalogue(spark: SparkSession, landing_dir: str, output_dir: str | No
     Returns one row per landed listing, with how often it was landed and its outcome.
     """
     store = Store(spark, output_dir)
-    required = ("listing_id", "session_id", "scan_ts", "market_id")
-    landed = parse_lines(spark.read.text(landing_dir), MARKET_CATALOGUE, required)
+    landed = parse_lines(spark.read.text(landing_dir), MARKET_CATALOGUE)
     listings = with_violations(flat_listings(landed.rows), LISTING_RULES)
     store.commit(
         store.insert_new(MARKET_CATALOGUE, accepted(listings)),
@@ -78,7 +74,7 @@ def ingest_books(
     """
     store = Store(spark, output_dir)
     catalogue = read_table(spark, catalogue_dir or store.folder.path, MARKET_CATALOGUE)
-    landed = parse_lines(spark.read.text(landing_dir), MARKET_BOOKS, ("snapshot_id", "market_id", "snapshot_ts"))
+    landed = parse_lines(spark.read.text(landing_dir), MARKET_BOOKS)
     stored = store.read(MARKET_BOOKS, within(landed.rows, "snapshot_ts"))
     snapshots = without_keys_of(touching(catalogue, "market_id")(landed.rows), stored, MARKET_BOOKS.key)
     store.commit(
@@ -102,37 +98,16 @@ def ingest_books(
     )
 
 
-def _new_records(store: Store, table: Table, records: DataFrame, identity: Sequence[str]) -> Change:
-    """Add each record once, as it was first saved, under the next free id."""
-    first_saved = earliest(records, identity, array_logs.RECORD_ORDER)
-    stored, [id_column] = store.read(table), table.key
-    new = without_keys_of(first_saved, stored, identity)
-    return append(table, with_consecutive_ids(new, id_column, array_logs.RECORD_ORDER, highest(stored, id_column)))
-
-
-def import_saved_logs(
+def ingest_log_files(
     spark: SparkSession, logs_dir: str, output_dir: str | None = None, *, session_id: str = "imported"
 ) -> DataFrame:
-    """Bring logs that were saved as JSON arrays into ``race_records``, ``prediction_log`` and ``bet_log_files``.
+    """Add the logs that a betting process saved below a folder to the three tables of log files, and list them.
 
-    The files are named ``*races_``, ``*predictions_`` and ``*bets_placed_``, then ``YYYYMMDD_HHMMSS.json``.
-    Records without a session of their own or of their folder get ``session_id``. Returns every file with
-    its number of records, which is null if it is damaged.
+    The files are named ``*races_``, ``*predictions_`` and ``*bets_placed_``, then ``YYYYMMDD_HHMMSS.json``. Those
+    outside a ``session_<id>`` folder get ``session_id``. ``import_saved_logs`` then takes their records in.
     """
     store = Store(spark, output_dir)
-
-    def parsed(log_name: str, record: str, allow_nan: bool) -> DataFrame:
-        files = array_logs.read_log_folder(spark, logs_dir, log_name, session_id)
-        return array_logs.parse_logs(files, record, allow_nan)
-
-    races = parsed("races", array_logs.RACE_RECORD, allow_nan=True)
-    predictions = parsed("predictions", array_logs.PREDICTION_RECORD, allow_nan=True)
-    bets = parsed("bets_placed", array_logs.BET_RECORD, allow_nan=False)
-    entries = array_logs.prediction_records(predictions)
-    store.commit(
-        _new_records(store, RACE_RECORDS, array_logs.race_records(races), ["market_id", "fetch_time"]),
-        _new_records(store, PREDICTION_LOG, entries, ["market_id", "selection_id", "prediction_time"]),
-        store.insert_new(BET_LOG_FILES, bets),
-    )
-    listed = ("file_path", "session_id", "saved_at", "array_size(records) AS records")
-    return stacked(*(files.selectExpr(*listed) for files in (races, predictions, bets)))
+    tables = {"races": RACE_LOG_FILES, "predictions": PREDICTION_LOG_FILES, "bets_placed": BET_LOG_FILES}
+    files = [read_log_folder(spark, logs_dir, log_name, session_id) for log_name in tables]
+    store.commit(*map(store.insert_new, tables.values(), files))
+    return stacked(*files).drop("json_text")

@@ -10,7 +10,7 @@ from trapline.operators import loading
 from trapline.operators.rows import earliest, latest, without_keys_of
 from trapline.operators.validation import accepted, refused
 from trapline.session import materialize
-from trapline.sources.array_logs import IS_BET, RECORD_ORDER, bet_records, parse_logs
+from trapline.sources.array_logs import IS_BET, RECORD_ORDER, bet_records, parse_logs, unreadable
 from trapline.sources.schemas import (
     BET_LOG_FILES,
     BETS,
@@ -110,8 +110,7 @@ def load_predictions(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _quarantine_unreadable(store: Store, parsed_files: DataFrame) -> Change:
-    unreadable = derive(parsed_files.where("records IS NULL"), violations="array('UNREADABLE')")
-    return store.insert_new(BET_LOG_FILES.quarantine(), unreadable)
+    return store.insert_new(BET_LOG_FILES.quarantine(), unreadable(parsed_files))
 
 
 def merge_session_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -160,15 +159,9 @@ def load_bets(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     files = parse_logs(read_table(spark, data_dir, BET_LOG_FILES))
     logged = earliest(bet_records(files).where(IS_BET), ["bet_id"], RECORD_ORDER)
     judged = materialize(loading.sort_out_bets(logged, store.read(BETS), store.read(RACES)))
-    new = derive(
-        judged.where("outcome = 'INSERTED'"),
-        placed_time="coalesce(placed_time, saved_at)",
-        dry_run="coalesce(status = 'SIMULATED', true)",
-    ).drop("won", "payout", "profit", "winner_selection_id", "result_checked_time")
-    held_back = derive(judged.where("outcome IN ('INCOMPLETE', 'ORPHAN')"), violations="array(outcome)")
     store.commit(
-        append(FULL_BETS, new),
-        store.insert_new(BET_RECORDS.quarantine(), held_back),
+        append(FULL_BETS, loading.inserted_bets(judged)),
+        store.insert_new(BET_RECORDS.quarantine(), loading.held_back_bets(judged)),
         _quarantine_unreadable(store, files),
     )
     return judged.selectExpr(

@@ -1,6 +1,6 @@
 """The results of :mod:`trapline.plans.logs` in DuckDB SQL."""
 
-from trapline.plans.common_sql import BET_RECORDS, READABLE_FILES, RECORDS, money, read_time
+from trapline.plans.common_sql import BET_RECORDS, RECORDS, money, read_time, readable_files
 
 # Every column of the race documents but the document's own text.
 RACE_DOCUMENT_INDEX = f"""
@@ -38,7 +38,7 @@ BET_LOG_ANALYSIS = f"""
 SELECT session_id, file_path, count(place) AS bets, count(*) FILTER (won) AS wins,
        wins / nullif(count(place), 0) AS win_rate, {money("sum(stake)")} AS total_stake,
        {money("sum(profit)")} AS total_profit, 100 * total_profit / nullif(total_stake, 0) AS roi_pct
-FROM (SELECT session_id, file_path FROM {READABLE_FILES}
+FROM (SELECT session_id, file_path FROM {readable_files("bet_log_files")}
       QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY saved_at DESC, file_path DESC) = 1)
 LEFT JOIN {BET_RECORDS} USING (session_id, file_path) GROUP BY 1, 2
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,13 @@ BET_RECORD = """bet_id string, market_id string, selection_id bigint, runner_nam
 PREDICTION_RECORD = """prediction_time string, market_id string, selection_id bigint, runner_name string,
     trap double, odds double, win_probability double, win_probability_raw double, venue string, race_time string,
     distance int, race_grade string, num_runners int"""
-RACE_RECORD = """session_id string, fetch_time string, market_id string, market_name string, event_name string,
-    venue string, country_code string, race_time string, status string, distance int, race_grade string,
-    runners array<map<string,string>>"""
+RACE_RECORD = """fetch_time string, market_id string, market_name string, event_name string, venue string,
+    country_code string, race_time string, status string, distance int, race_grade string,
+    runners array<map<string,string>>, winner_selection_id bigint, winner_name string, winner_odds double,
+    result_checked_time string"""
+
+# A key that no file can know.
+SEAL = f"seal_{uuid.uuid4().hex}"
 
 # What a race's runner is given for a key that it lacks altogether. A key that is null stays null.
 ABSENT_TRAP = 0
@@ -51,20 +57,27 @@ def read_log_folder(spark: SparkSession, path: str, log_name: str, default_sessi
 
 def parse_logs(files: DataFrame, record: str = BET_RECORD, allow_nan: bool = False) -> DataFrame:
     """Add ``records``; it is null unless the whole text is one complete JSON array of objects."""
-    # On its own, from_json accepts a lone object as an array and ignores text after the array. Inside
-    # an envelope, the closing field is reached only if the text is exactly one value.
-    envelope = F.concat(F.lit('{"records":'), "json_text", F.lit(',"complete":true}'))
+    # On its own, from_json accepts a lone object as an array and ignores text after the array. In this envelope,
+    # the seal is the second of two arrays only if the text is exactly one array.
+    envelope = F.concat(F.lit(f'{{"{SEAL}":['), "json_text", F.lit(f',[{{"{SEAL}":true}}]]}}'))
     options = {"allowSingleQuotes": False, "allowNonNumericNumbers": allow_nan, "columnNameOfCorruptRecord": "damaged"}
-    parsed = F.from_json(envelope, f"records array<struct<{record}>>, complete boolean, damaged string", options)
+    parsed = F.from_json(envelope, f"{SEAL} array<array<struct<{record}, {SEAL} boolean>>>, damaged string", options)
     # Filters are not pushed through a generator, so each file is parsed once.
-    opened = files.select("*", F.inline(F.array(parsed)))
-    readable = "complete AND damaged IS NULL AND NOT exists(records, record -> record IS NULL)"
-    return derive(opened, records=f"IF({readable}, records, NULL)").drop("complete", "damaged")
+    opened = files.select("*", F.inline(F.array(parsed)).alias("arrays", "damaged"))
+    is_sealed = f"damaged IS NULL AND size(arrays) = 2 AND get(get(arrays, 1), 0).{SEAL}"
+    readable = F.expr(f"{is_sealed} AND NOT exists(get(arrays, 0), record -> record IS NULL)")
+    records = F.transform(F.get("arrays", 0), lambda one: one.dropFields(SEAL))
+    return derive(opened, records=F.when(readable, records)).drop("arrays", "damaged")
+
 
+def unreadable(parsed: DataFrame) -> DataFrame:
+    """The files without records, for the quarantine."""
+    return derive(parsed.where("records IS NULL"), violations="array('UNREADABLE')")
 
-def _records(parsed: DataFrame, session_column: str = "session_id") -> DataFrame:
+
+def _records(parsed: DataFrame) -> DataFrame:
     records = parsed.selectExpr("session_id", *FILE_ORDER, "posexplode(records) AS (position, record)")
-    return records.selectExpr(f"session_id AS {session_column}", *RECORD_ORDER, "record.*")
+    return records.selectExpr("session_id", *RECORD_ORDER, "record.*")
 
 
 def bet_records(parsed: DataFrame) -> DataFrame:
@@ -81,17 +94,18 @@ def prediction_records(parsed: DataFrame) -> DataFrame:
     """One row per record of the readable prediction logs. They passed through pandas, so NaN means null."""
     return derive(
         _records(parsed),
-        **{name: f"nanvl({name}, NULL)" for name in ("trap", "odds", "win_probability", "win_probability_raw")},
-        prediction_time=F.coalesce(read_time("prediction_time"), "saved_at"),
+        **{name: f"nanvl({name}, NULL)" for name in ("odds", "win_probability", "win_probability_raw")},
+        trap="try_cast(nanvl(trap, NULL) AS INT)",
+        prediction_time=read_time("prediction_time"),
     )
 
 
 def race_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of the readable race logs that names its market."""
+    """One row per record of the readable race logs. A missing runner list is empty."""
     return derive(
-        _records(parsed, "file_session").where("market_id IS NOT NULL"),
-        session_id="coalesce(session_id, file_session)",
-        fetch_time=F.coalesce(read_time("fetch_time"), "saved_at"),
+        _records(parsed),
+        fetch_time=read_time("fetch_time"),
+        result_checked_time=read_time("result_checked_time"),
         runners=f"""transform(coalesce(runners, array()), r -> struct(
             try_cast(r['selection_id'] AS BIGINT) AS selection_id,
             r['runner_name'] AS runner_name,
