@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
 from trapline.llm.corpus import ROW_KEY, TEXT_BYTES, map_texts, text_slices, without
-from trapline.operators.joins import lookup_join
+from trapline.operators.joins import hot_keys, lookup_join
 from trapline.operators.running import numbered
 from trapline.session import materialize
 
@@ -31,6 +31,11 @@ ECHO = 2**32
 # An odd number near 2 to the 64 divided by the golden ratio, which scatters the hashes of token pairs.
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
+# The least hash of a text's longer sentences, which its copies and most of its near copies share.
+FAMILY = r"""coalesce(
+    array_min(transform(split(text, '[.\n]'), sentence -> IF(octet_length(sentence) > 40, xxhash64(sentence), NULL))),
+    xxhash64(text)) AS family"""
+
 
 @dataclass(frozen=True)
 class Resampling:
@@ -39,7 +44,8 @@ class Resampling:
     ``buckets`` is the number of hash buckets for single tokens, and again for pairs. The target model is mixed
     with the raw one: by the ``raw_share``, and by ``smoothing`` pseudo-counts per bucket. At most ``max_labelled``
     labelled documents are used, chosen by a hash of their id. One in ``held_out_every`` of them does not train the
-    target model but calibrates the size of the sample, unless ``keep_share`` sets that size.
+    target model but calibrates the size of the sample, unless ``keep_share`` sets that size. Only a document whose
+    log weight is below minus ``least_evidence`` makes the sample smaller, which protects very short texts.
     """
 
     buckets: int = 2**15
@@ -47,6 +53,7 @@ class Resampling:
     smoothing: float = 20.0
     max_labelled: int = 400_000
     held_out_every: int = 3
+    least_evidence: float = 10.0
     keep_share: float | None = None
     seed: int = 0
 
@@ -68,17 +75,23 @@ def ngram_buckets(text: bytes, buckets: int) -> np.ndarray:
 
 
 def _ngram_counts(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams per bucket in all texts, and in those that are ``is_target``. Each task adds up its own first."""
+    """The n-grams per bucket in all texts, and in those that are ``is_target``. Each task adds up its own first.
+
+    The members of a large ``family`` count for a fraction each. A good text that was copied a million times but never
+    labelled would otherwise make its own n-grams look like junk, and all its copies would be rejected.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        others, target = np.zeros((2, 2 * buckets), np.int64)
+        others, target = np.zeros((2, 2 * buckets))
         for batch in text_slices(batches):
-            for text, is_target in zip(batch["text"].to_pylist(), batch["is_target"].to_pylist()):
-                np.add.at(target if is_target else others, ngram_buckets(text, buckets), 1)
+            for text, is_target, share in zip(*batch.to_pydict().values()):
+                np.add.at(target if is_target else others, ngram_buckets(text, buckets), share)
         used = np.flatnonzero(others + target)
         yield pa.record_batch({"bucket": used, "raw": (others + target)[used], "target": target[used]})
 
-    partial = texts.select("text", "is_target").mapInArrow(count, "bucket long, raw long, target long")
+    families = F.broadcast(hot_keys(materialize(texts.select("family")), "family", 1))
+    shares = texts.join(families, "family", "left").selectExpr("text", "is_target", "1D / coalesce(_lanes, 1) AS share")
+    partial = shares.mapInArrow(count, "bucket long, raw double, target double")
     totals = partial.groupBy("bucket").agg(*named(raw="sum(raw)", target="sum(target)")).toArrow()
     counts = np.zeros((2, 2 * buckets))
     counts[:, totals["bucket"].to_numpy()] = totals["raw"].to_numpy(), totals["target"].to_numpy()
@@ -93,16 +106,17 @@ def log_ratios(raw: np.ndarray, target: np.ndarray, settings: Resampling) -> np.
     return np.log(settings.raw_share + (1 - settings.raw_share) * ratio)
 
 
-def separating_weight(log_weights: np.ndarray, is_good: np.ndarray) -> float:
+def separating_weight(log_weights: np.ndarray, is_good: np.ndarray, highest: float) -> float:
     """The log weight above which the fewest labelled documents are misjudged, in the middle of its gap.
 
-    It is never above 0, where the two models agree, and it is minus infinity if rejecting nothing is as good.
+    It is never above ``highest``, and it is minus infinity if rejecting nothing is as good.
     """
-    levels, level_of = np.unique(log_weights, return_inverse=True)
-    errors = np.cumsum([0, *np.bincount(level_of, np.where(is_good, 1, -1))])
-    edges = [-math.inf, *levels, 0.0]
+    is_low = log_weights < highest
+    levels, level_of = np.unique(log_weights[is_low], return_inverse=True)
+    errors = np.cumsum([0, *np.bincount(level_of, np.where(is_good[is_low], 1, -1))])
+    edges = [-math.inf, *levels, highest]
     best = int(errors.argmin())
-    return min(0.0, float(edges[best] + edges[best + 1]) / 2)
+    return float(edges[best] + edges[best + 1]) / 2
 
 
 def _sample_size(weighted: DataFrame, settings: Resampling) -> int:
@@ -110,7 +124,7 @@ def _sample_size(weighted: DataFrame, settings: Resampling) -> int:
         return round(settings.keep_share * weighted.count())
     by_id = weighted.where("is_held_out").groupBy("row_key.doc_id", "good")
     held_out = by_id.agg(*named(log_weight="min(log_weight)")).toArrow()
-    limit = separating_weight(held_out["log_weight"].to_numpy(), held_out["good"].to_numpy())
+    limit = separating_weight(held_out["log_weight"].to_numpy(), held_out["good"].to_numpy(), -settings.least_evidence)
     return weighted.where(F.col("log_weight") > limit).count()
 
 
@@ -119,7 +133,8 @@ def _verdicts(documents: DataFrame, labels: DataFrame, settings: Resampling) ->
     known = labels.where("doc_id IS NOT NULL AND good IS NOT NULL").groupBy("doc_id").agg(*named(good="every(good)"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_labelled)
     sample = derive(sample, is_held_out=f"pmod(xxhash64(doc_id), {settings.held_out_every}) = 0")
-    texts = lookup_join(documents.selectExpr("doc_id", ROW_KEY, TEXT_BYTES), materialize(sample), "doc_id", "left")
+    texts = documents.selectExpr("doc_id", ROW_KEY, FAMILY, TEXT_BYTES)
+    texts = lookup_join(texts, materialize(sample), "doc_id", "left")
 
     counts = _ngram_counts(derive(texts, is_target="good AND NOT is_held_out"), settings.buckets)
     ratios = log_ratios(*counts, settings)
@@ -127,7 +142,7 @@ def _verdicts(documents: DataFrame, labels: DataFrame, settings: Resampling) ->
     def weigh(batch: pa.Array) -> list[float]:
         return [ratios[ngram_buckets(text, settings.buckets)].sum() for text in batch.to_pylist()]
 
-    weighted = map_texts(texts.drop("doc_id"), weigh, "log_weight double")
+    weighted = map_texts(texts.drop("doc_id", "family"), weigh, "log_weight double")
     # The noise comes from a hash, so a task that runs again draws the same.
     uniform = f"(shiftrightunsigned(xxhash64(row_key, {settings.seed}), 12) + 0.5D) / {2**52}"
     weighted = materialize(derive(weighted, sampling_key=f"log_weight - ln(-ln({uniform}))"))
@@ -145,7 +160,7 @@ def resample_by_importance(documents: DataFrame, labels: DataFrame, settings: Re
     under the same model of all documents. The k greatest log weights, each with Gumbel noise added, are a sample
     without replacement. By default k is the number of documents in the whole corpus that weigh more than the limit
     which best separates held-out good and bad ones. Returns one row per input row: ``doc_id``, ``log_weight``,
-    ``sampling_key`` and ``kept``. The texts are read twice and never shuffled.
+    ``sampling_key`` and ``kept``. The texts are never shuffled.
 
     A null, empty or blank text has log weight 0, and texts of any length are read whole. Repeated rows tie, and
     rows that tie with the k-th all stay. A label with a null is ignored, and labels that disagree count as bad.
