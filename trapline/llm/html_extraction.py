@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,11 +24,12 @@ Weights = Mapping[tuple[str, str], float]
 ZONES = ("main", "plain", "outside", "links", "furniture")
 KINDS = ("word", "text tag", "box tag", "link tag")
 
-# Before any page is seen, these are expected within the content and all else around it, as if counted so often.
+# Before any page is seen, these are expected within the content and all else around it, as if seen so often.
 LIKELY_CONTENT = frozenset([*(("main", kind) for kind in KINDS), ("plain", "word"), ("plain", "text tag")])
-LIKELY_COUNT, UNLIKELY_COUNT = 20, 1
+PRIOR_COUNT = 20
 
-LEAST_WEIGHT, GREATEST_WEIGHT = 0.01, 8.0
+# No token is ever taken to be more surely in or out of the content than this leaves room for.
+DOUBT = 0.001
 
 TRAINING_PAGES = 5_000
 
@@ -35,13 +37,17 @@ PAGE_AS_TEXT = "make_valid_utf8(coalesce(html, '')) AS text"
 
 
 def weights_from_counts(counts: Mapping[tuple[str, str, bool], int]) -> Weights:
-    """The log odds of being content, from counts by (zone, kind, is content); positive for words, negative for tags."""
+    """Weights from counts by (zone, kind, is content).
+
+    A word gains its chance of being content. A tag costs the log of that chance: the rarer such tags are within an
+    article, the more words it takes to carry a run across one.
+    """
     weights = {}
-    for feature in ((zone, kind) for zone in ZONES for kind in KINDS):
-        prior = (LIKELY_COUNT, UNLIKELY_COUNT) if feature in LIKELY_CONTENT else (UNLIKELY_COUNT, LIKELY_COUNT)
-        odds = (prior[0] + counts.get((*feature, True), 0)) / (prior[1] + counts.get((*feature, False), 0))
-        sign = 1 if feature[1] == "word" else -1
-        weights[feature] = sign * min(GREATEST_WEIGHT, max(LEAST_WEIGHT, sign * math.log(odds)))
+    for zone, kind in product(ZONES, KINDS):
+        inside, outside = counts.get((zone, kind, True), 0), counts.get((zone, kind, False), 0)
+        chance = (inside + PRIOR_COUNT * ((zone, kind) in LIKELY_CONTENT)) / (inside + outside + PRIOR_COUNT)
+        chance = min(1 - DOUBT, max(DOUBT, chance))
+        weights[zone, kind] = chance if kind == "word" else math.log(chance)
     return weights
 
 
@@ -69,7 +75,8 @@ def _labelled_counts(tokens: list[Token], content: str) -> Counter[tuple[str, st
     blocks, counts = set(content.split("\n")), Counter()
     run = best_run(token.count * (1 if token.text in blocks else -1) if token.text else 0 for token in tokens)
     for place, token in enumerate(tokens):
-        is_content = run.start <= place < run.stop and (not token.text or token.text in blocks)
+        is_within = run.start <= place < run.stop or token.zone == "main"
+        is_content = is_within and (not token.text or token.text in blocks)
         counts[token.zone, token.kind, is_content] += token.count
     return counts
 

@@ -45,7 +45,7 @@ class Token(NamedTuple):
     """Some tags, or a block of ``text`` whose ``kind`` is ``word``; ``count`` says how many.
 
     The ``zone`` is ``main`` inside a marked article, ``plain`` where an unmarked one may stand and ``outside``
-    elsewhere; ``furniture`` in menus, adverts, comments and the like; ``links`` for a block of little else.
+    elsewhere; ``furniture`` in menus, adverts, comments and the like; ``links`` where there is little else.
     """
 
     zone: str
@@ -62,6 +62,7 @@ class _Element:
     is_furniture: bool = False
     is_main: bool = False
     has_headline: bool = False
+    has_links: bool = False
     prose_words: int = 0
 
 
@@ -80,6 +81,10 @@ class _Reader:
                 self._tag(tag["name"].lower(), tag["attributes"], is_end=bool(tag["slash"]))
         self._text(html[position:])
         self._end_block()
+        for element in reversed(self.elements[1:]):
+            element.parent.prose_words += element.prose_words
+            element.parent.has_headline |= element.has_headline
+            element.parent.has_links |= element.has_links
 
     def _text(self, run: str) -> None:
         if run and not self.current.is_unread:
@@ -91,6 +96,7 @@ class _Reader:
     def _end_block(self) -> None:
         words = "".join(self._runs).split()
         if 2 * self._linked_words > len(words) and not self._open["h1"]:
+            self.current.has_links = True
             self.tokens.append((self.current, Token("links", "link tag", self._links)))
             self.tokens.append((self.current, Token("links", "word", len(words), " ".join(words))))
         elif words:
@@ -144,9 +150,6 @@ class _Reader:
 def _mark_zones(elements: list[_Element]) -> bool:
     """Settle which elements are furniture and which are the main content; returns whether the page marks any."""
     root, *inner = elements
-    for element in reversed(inner):
-        element.parent.prose_words += element.prose_words
-        element.parent.has_headline |= element.has_headline
     for element in inner:
         # Whatever wraps the headline and most of the prose is a layout, even if it is a form or "with-sidebar".
         is_layout = element.has_headline and 2 * element.prose_words > root.prose_words
@@ -172,8 +175,11 @@ def _unmarked(tokens: list[tuple[_Element, Token]]) -> list[tuple[_Element, Toke
     zoned = []
     for place, (element, token) in enumerate(tokens):
         is_stray = place < headline or (uses_paragraphs and element.name not in TEXT_TAGS)
-        is_outside = is_stray and token.text and token.zone == "plain"
-        zoned.append((element, token._replace(zone="outside") if is_outside else token))
+        if element.has_links and not element.prose_words:
+            token = token._replace(zone="links")
+        elif is_stray and token.text and token.zone == "plain":
+            token = token._replace(zone="outside")
+        zoned.append((element, token))
     return zoned
 
 
