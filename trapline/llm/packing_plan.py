@@ -17,8 +17,12 @@ Configuration = tuple[int, ...]
 ROUNDS = 240
 
 # A step covers the demand for a configuration's scarcest length once, and lowers its price by about this share.
-# The rate falls from the first to the last value while the prices settle, in the first half of the rounds.
-FIRST_RATE, LAST_RATE = 0.3, 0.002
+# The rate falls from a first value to the last while the prices settle, in the first half of the rounds. A gentle
+# start suits lengths that can fill sequences exactly; a bold one finds the prices of those that cannot.
+FIRST_RATES, LAST_RATE = (0.02, 0.2), 0.002
+
+# A plan that wastes no more than one sequence and this share of all its room is not worth improving.
+TOLERATED_WASTE = 0.0002
 
 
 def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[Configuration]]:
@@ -32,7 +36,7 @@ def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[Configuration]]:
     return worth, fillings
 
 
-def fractional_plan(demand: np.ndarray, rounds: int = ROUNDS) -> dict[Configuration, float]:
+def fractional_plan(demand: np.ndarray, first_rate: float, rounds: int = ROUNDS) -> dict[Configuration, float]:
     """Solve the linear program by multiplicative weights; ``demand[n]`` counts the pieces of length n.
 
     Each length has a price, at first its size. Every round one knapsack gives the dearest configuration around
@@ -46,7 +50,7 @@ def fractional_plan(demand: np.ndarray, rounds: int = ROUNDS) -> dict[Configurat
     for number in range(rounds):
         if number == rounds // 2:
             amounts.clear()
-        rate = FIRST_RATE * (LAST_RATE / FIRST_RATE) ** min(1, 2 * number / rounds)
+        rate = first_rate * (LAST_RATE / first_rate) ** min(1, 2 * number / rounds)
         worth, fillings = _knapsack(prices)
         best_with = (prices + worth[::-1])[lengths] / worth[-1]
         price = (prices / worth[-1]).tolist()
@@ -108,6 +112,10 @@ def packing_plan(demand: np.ndarray, rounds: int = ROUNDS) -> Counter[Configurat
     A sequence has room for ``len(demand) - 1`` tokens. The program's solution is rounded down, and the few pieces
     that this leaves over are placed by best fit.
     """
-    partial = np.append(demand[:-1], 0)
-    plan, left = _round(fractional_plan(partial, rounds) if partial.any() else {}, demand)
-    return _best_fit(plan, left)
+    partial, plans = np.append(demand[:-1], 0), []
+    fewest = math.ceil(demand @ np.arange(len(demand)) / (len(demand) - 1))
+    for first_rate in FIRST_RATES:
+        plans.append(_best_fit(*_round(fractional_plan(partial, first_rate, rounds) if partial.any() else {}, demand)))
+        if plans[-1].total() <= fewest * (1 + TOLERATED_WASTE) + 1:
+            break
+    return min(plans, key=Counter.total)
