@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
 from trapline.llm.corpus import ROW_KEY, without
-from trapline.operators.joins import fits_broadcast, salted_join
+from trapline.operators.joins import fits_broadcast, salted_join, sieved
 from trapline.session import materialize
 
 # A word, a number with its separators, or a sign that is a unit.
@@ -33,9 +33,6 @@ UNITS = """
 # In a template these take the place of a token's hash.
 NUMBER, NAME, UNIT = 1, 2, 3
 
-# The sieve for a benchmark too large to broadcast has this many 64-bit words.
-SIEVE_WORDS = 2**19
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -112,13 +109,10 @@ def _item_windows(benchmark: DataFrame, settings: Matching) -> DataFrame:
 
 
 def _hits(windows: DataFrame, item_windows: DataFrame, window: int) -> DataFrame:
-    """Join on the pattern. If the benchmark cannot be broadcast, a bit sieve of fixed size spares most of the shuffle."""
+    """Join on the pattern. If the benchmark cannot be broadcast, a sieve spares most of the shuffle."""
     if fits_broadcast(item_windows.count() * max(1, window // 4)):
         return windows.join(F.broadcast(item_windows), "pattern")
-    word, bit = f"pmod(pattern >> 6, {SIEVE_WORDS})", "shiftleft(1L, CAST(pattern & 63 AS INT))"
-    sieve = item_windows.groupBy(*named(sieve_word=word)).agg(*named(sieve_bits=f"bit_or({bit})"))
-    sieved = derive(windows, sieve_word=word).join(F.broadcast(sieve), "sieve_word").where(f"sieve_bits & {bit} != 0")
-    return salted_join(materialize(sieved.select(*windows.columns)), item_windows, "pattern")
+    return salted_join(materialize(sieved(windows, item_windows, "pattern")), item_windows, "pattern")
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
