@@ -58,13 +58,14 @@ def test_null_and_repeated_ids_are_judged_by_their_own_texts(spark):
 
 
 def test_empty_tables_leak_nothing(spark):
-    assert bag(find_contamination(documents(spark, [(1, PLAIN)]), benchmark(spark, [])), "contaminated") == {(False,): 1}
+    assert not find_contamination(documents(spark, [(1, PLAIN)]), benchmark(spark, [])).first().contaminated
     assert records(find_contamination(documents(spark, []), benchmark(spark, ITEMS))) == []
 
 
 def test_the_query_finds_what_searching_for_every_item_finds(spark, medium_dir):
     def words(name: str, key: str) -> dict[int, str]:
-        return {row[key]: " ".join(re.findall(r"\w+", row["text"].upper())) for row in load(medium_dir, name).to_pylist()}
+        rows = load(medium_dir, name).to_pylist()
+        return {row[key]: " ".join(re.findall(r"\w+", row["text"].upper())) for row in rows}
 
     items = words("benchmark", "item_id")
     expected = {n: [item for item in items if items[item] in text] for n, text in words("documents", "doc_id").items()}

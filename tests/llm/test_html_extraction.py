@@ -34,6 +34,8 @@ LAYOUTS = {
         </div><div class="sidebar"><p>{prose(5)}</p></div><div id="comments"><p>{prose(6, 300)}</p></div></div>""",
     "nameless": f"""<div>{prose(4, 25)}</div><div>{MENU}</div><div><div>{FIRST}{SECOND}</div></div>
         <div>{prose(5, 15)}</div><div>{MENU}<p>{prose(6, 12)}</p></div>""",
+    "called a story": f"<div id=main><div class=story>{FIRST}{SECOND}</div><div><p>{prose(6, 80)}</p></div></div>",
+    "misnamed": f"<article class=has-comments>{FIRST}{SECOND}</article><div><p>{prose(6, 900)}</p></div>",
     "table in a form": f"<form><table><tr><td>{MENU}<td>{FIRST}{SECOND}<td>{MENU}</table><button>Go</button></form>",
     "commented": f"""<div>{FIRST}{SECOND}</div><section class="replies"><article><p>{prose(6, 300)}</article></section>
         <form><label>Your name</label><textarea>{prose(7)}</textarea></form><footer>{prose(8)}""",

@@ -32,7 +32,8 @@ def test_documents_whose_labels_were_withheld_are_judged_right(spark, medium_dir
 
 def test_awkward_documents_and_labels_get_the_weights_of_plain_counting(spark):
     generated = [(n, junk(n) if n % 5 == 0 else prose(n)) for n in range(100, 400)]
-    given = [(n, n % 5 != 0) for n in range(100, 300)] + [(101, True), (None, True), (301, None), (105, True), (999, True)]
+    given = [(n, n % 5 != 0) for n in range(100, 300)]
+    given += [(101, True), (None, True), (301, None), (105, True), (999, True)]
     settings, rows = Resampling(buckets=2**10), [row[:2] for row in AWKWARD] + generated
     found = records(resample_by_importance(documents(spark, rows), labels(spark, given), settings))
 

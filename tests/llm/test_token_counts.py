@@ -51,7 +51,8 @@ def test_counts_are_those_of_the_tokenizer_library(spark, small_dir):
         return Counter((n, len((text or "").split()), len(tokenizer.encode(text or ""))) for n, text, *_ in rows)
 
     assert bag(count_tokens(documents(spark, AWKWARD), vocabulary)) == expected(AWKWARD)
-    assert bag(word_piece_counts(spark, small_dir)) == expected(map(dict.values, load(small_dir, "documents").to_pylist()))
+    samples = load(small_dir, "documents").to_pylist()
+    assert bag(word_piece_counts(spark, small_dir)) == expected(map(dict.values, samples))
     assert not bag(count_tokens(documents(spark, []), vocabulary))
 
 

@@ -32,13 +32,13 @@ BLOCK_TAGS = TEXT_TAGS | BOX_TAGS | FURNITURE_TAGS
 SIBLING_TAGS = frozenset("dd dt li td th tr".split())
 UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
 
-# Words in a class, id or role that name a part of the page around the content.
+# Words in a class, id or role that name a part of the page around the content, and those that name the content.
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice popup
     promo related replies search share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
-ARTICLE_WORDS = frozenset("article entry post story".split())
+ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 
 class Token(NamedTuple):
@@ -60,6 +60,7 @@ class _Element:
     parent: _Element | None
     is_unread: bool = False
     is_furniture: bool = False
+    is_called_article: bool = False
     is_main: bool = False
     has_headline: bool = False
     has_links: bool = False
@@ -131,40 +132,51 @@ class _Reader:
         matters = name in BLOCK_TAGS or "href" in found or is_unread
         if name in VOID_TAGS or not matters or (is_unread and attributes.endswith("/")):
             return self.current
-        self.current = _Element(name, self.current, is_unread, self._is_furniture(name, found))
+        names = " ".join(found.get(key, "") for key in ("class", "id", "role"))
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
+        is_furniture = self._is_furniture(name, words)
+        self.current = _Element(name, self.current, is_unread, is_furniture, bool(ARTICLE_WORDS & words))
         self.current.has_headline = name == "h1"
         self.elements.append(self.current)
         self._open[name] += 1
         return self.current
 
-    def _is_furniture(self, name: str, attributes: dict[str, str]) -> bool:
+    def _is_furniture(self, name: str, words: set[str]) -> bool:
         """An article's own header holds its headline, and an article within another is a comment on it."""
-        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
         hints = (FURNITURE_WORDS & words) | (FURNITURE_TAGS & {name})
         if self._open["article"] or self._open["main"] or ARTICLE_WORDS & words:
             hints -= {"header"}
         return name != "body" and bool(hints or (name == "article" and self._open["article"]))
 
 
+def _is_layout(element: _Element, root: _Element) -> bool:
+    """Whether an element wraps the article, although it is a form or has a class such as "with-sidebar"."""
+    if element.name in FURNITURE_TAGS - {"form"} or not element.has_headline:
+        return False
+    return element.name in ("article", "main") or 2 * element.prose_words > root.prose_words
+
+
+def _main_elements(root: _Element, candidates: list[_Element]) -> list[_Element]:
+    """The elements that mark the article: by their tag, or else by a name, around the headline and most prose."""
+    for name in ("article", "main"):
+        marked = [element for element in candidates if element.name == name]
+        headed = [element for element in marked if element.has_headline]
+        if headed or 4 * sum(element.prose_words for element in marked) > root.prose_words:
+            return headed or marked
+    return [element for element in candidates if element.is_called_article and _is_layout(element, root)][-1:]
+
+
 def _mark_zones(elements: list[_Element]) -> bool:
     """Settle which elements are furniture and which are the main content; returns whether the page marks any."""
     root, *inner = elements
     for element in inner:
-        # Whatever wraps the headline and most of the prose is a layout, even if it is a form or "with-sidebar".
-        is_layout = element.has_headline and 2 * element.prose_words > root.prose_words
-        is_layout &= element.name == "form" or element.name not in FURNITURE_TAGS
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_layout)
-    for name in ("article", "main"):
-        marked = [element for element in inner if element.name == name and not element.is_furniture]
-        headed = [element for element in marked if element.has_headline]
-        if headed or 4 * sum(element.prose_words for element in marked) > root.prose_words:
-            for element in headed or marked:
-                element.is_main = True
-            for element in inner:
-                element.is_main |= element.parent.is_main
-            return True
-    return False
+        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not _is_layout(element, root))
+    marked = _main_elements(root, [element for element in inner if not element.is_furniture])
+    for element in marked:
+        element.is_main = True
+    for element in inner:
+        element.is_main |= element.parent.is_main
+    return bool(marked)
 
 
 def _unmarked(tokens: list[tuple[_Element, Token]]) -> list[tuple[_Element, Token]]:
