@@ -226,7 +226,22 @@ class _Maker(random.Random):
             }
             return {key: value for key, value in values.items() if self.random() > 0.05}
 
-        text = json.dumps([logged(bet) for bet in self.choices(bets[:40], k=self.choice([0, 3, 12]))], default=float)
+        return self.saved([logged(bet) for bet in self.choices(bets[:40], k=self.choice([0, 3, 12]))])
+
+    def record_file(self, rows: list[dict], time_key: str) -> dict:
+        """Race records or log entries as a saved file, with some keys absent and some winners known."""
+
+        def thinned(values: dict) -> dict:
+            return {key: value for key, value in values.items() if key == "selection_id" or self.random() > 0.07}
+
+        def logged(row: dict) -> dict:
+            changed = {time_key: self.time_text(row[time_key]), "runners": [*map(thinned, row.get("runners", []))]}
+            return thinned(row | changed | {"winner_selection_id": self.maybe([1, 2], 0.5)})
+
+        return self.saved([logged(row) for row in self.choices(rows[:70], k=self.choice([0, 5, 30]))])
+
+    def saved(self, records: list[dict]) -> dict:
+        text = json.dumps(records, default=float)
         damaged = [text[: len(text) // 2], text[:-1], "", text + text, '{"bet_id": "B1"}', "null"]
         return {
             "file_path": f"log_{next(self.ids)}.json",
@@ -270,7 +285,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         dict(track_id="T1", track_name="testford", runup_index=0.5, first_bend_tightness_index=0.6),
         dict(track_id="T3", track_name="ÉireVale", country="IRL", runup_index=0.49),
     ]
-    return dict(
+    tables = dict(
         market_catalogue=make.with_copies([make.listing(*market) for market in make.some_markets(100) * 3]),
         market_books=make.with_copies(
             [make.snapshot(*market) for market in make.some_markets(110) * 6 + raced[:1] * 300]
@@ -285,3 +300,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         tracks=tracks,
         model_trees=[make.tree(model) for model in ("base", "calibrator") * 20],
     )
+    return tables | dict(
+        race_log_files=[make.record_file(tables["race_records"], "fetch_time") for _ in range(30)],
+        prediction_log_files=[make.record_file(tables["prediction_log"], "prediction_time") for _ in range(30)],
+    )

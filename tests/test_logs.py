@@ -74,7 +74,7 @@ def test_saving_again_keeps_each_record_once_and_empty_logs_get_no_files(spark,
     assert by_key(checksums, "file_format", "log_name", "records") == {"json": ("bets", 1), "csv": ("bets", 1)}
     files = list(Path(out).rglob("part-*"))
     assert {path.parts[-4] for path in files} == {"bets_log_json", "bets_log_csv"}
-    with next(path for path in files if path.suffix == ".csv").open(newline="") as text:
+    with min(path for path in files if path.suffix == ".csv").open(newline="") as text:
         assert [(row["market_id"], row["runner_name"]) for row in csv.DictReader(text)] == [("1.10", 'Say "hi",\nDog')]
 
 
@@ -88,6 +88,10 @@ def test_only_one_complete_array_of_objects_is_a_readable_bet_log(spark):
         '[{"stake": 1},]',
         "[] []",
         "[]x",
+        "[],[]",
+        "[]]}",
+        '[{"stake": 1}],"x":1',
+        '[],[{}]],"x":[1',
         '{"stake": 1}',
         "[1]",
         "[null]",

@@ -15,13 +15,14 @@ from tests.support import TABLES, assert_same_rows, by_key, load, records
 from trapline.config import STANDARD_RULE, TRAIN_BEFORE
 from trapline.functions.expressions import derive
 from trapline.models.scoring import sigmoid
-from trapline.models.training import as_ensemble
+from trapline.models.training import Boosting, as_ensemble, fit_ensembles
 from trapline.models.trees import Split, tree_sums
 from trapline.operators.features import MODEL_FEATURES
 from trapline.plans import calibration, training
+from trapline.plans.betting import process_races_scheduled
 from trapline.plans.features import predict_races
 from trapline.plans.improvement import retrain_and_reoptimize
-from trapline.sources.rules import published_rule
+from trapline.sources.rules import CANDIDATE_FEATURE_LISTS, CONFIRMED_STRATEGIES, published_rule
 from trapline.sources.schemas import MODEL_TREES
 from trapline.sources.store import Store, read_table
 
@@ -81,6 +82,19 @@ def test_exported_trees_give_the_probabilities_of_the_fitted_model(spark):
     assert both.selectExpr(f"max(abs(theirs - {sigmoid('sums[0]')}))").first()[0] < 1e-12
 
 
+@pytest.mark.parametrize("rare_venue_wins", [True, False])
+def test_an_edge_at_the_rarest_of_forty_venues_is_learned(spark, rare_venue_wins):
+    runners = spark.range(8_000).selectExpr(
+        "IF(id < 100, '', 'V' || id % 39) AS venue_abbr",
+        "id AS race_time",
+        "id % 7 AS field_size",
+        f"IF(id < 100, {rare_venue_wins}, id % 2 = 0) AS won",
+    )
+    model = fit_ensembles(runners, "won", ["venue_abbr", "field_size"], [Boosting(trees=2, depth=1, step=0.5)])
+    scored = derive(runners, sums=tree_sums(model)).selectExpr("venue_abbr = ''", f"round({sigmoid('sums[0]')}, 1)")
+    assert set(scored.collect()) == {(False, 0.5), (True, 0.9 if rare_venue_wins else 0.1)}
+
+
 @pytest.fixture(scope="module")
 def trained(spark, medium_dir, tmp_path_factory) -> tuple[str, pa.Table]:
     out = str(tmp_path_factory.mktemp("trained"))
@@ -98,12 +112,14 @@ def test_retrained_models_beat_the_base_rate_on_later_races(trained, medium_dir,
 
 def test_saved_models_come_with_their_features_and_evaluation_and_can_score(spark, trained, small_dir):
     out, _ = trained
-    features = by_key(read_table(spark, out, training.MODEL_FEATURE_LISTS), "model_name", "features")
+    features = by_key(read_table(spark, out, CANDIDATE_FEATURE_LISTS), "model_name", "features")
     assert features.keys() == {"base", "calibrator"}
     assert all(names and set(names) <= set(MODEL_FEATURES) for names in features.values())
     losses = by_key(read_table(spark, out, training.MODEL_EVALUATION), "score_name", "log_loss")
     assert losses["new_calibrated"] < losses["logged_calibrated"]
-    assert predict_races(spark, small_dir, models_dir=out).count() == predict_races(spark, small_dir).count()
+    new, old = (predict_races(spark, small_dir, models_dir=folder).toArrow() for folder in (out, None))
+    assert new.num_rows == old.num_rows and pc.sum(new["calibrated_prob"]) != pc.sum(old["calibrated_prob"])
+    assert MODEL_TREES.name not in {table.name for table in Store(spark, out).tables()}
 
 
 def test_later_results_and_logged_scores_do_not_reach_the_models(spark, trained, medium_dir, tables):
@@ -135,14 +151,13 @@ def test_each_month_is_scored_well_and_only_from_earlier_months(spark, medium_di
     assert_same_rows(again.drop("won"), scores.filter(pc.field("month_start") < september.date()).drop_columns("won"))
 
 
-def test_the_profit_model_selects_the_top_share_by_its_own_prediction(spark, medium_dir, out):
-    rows = records(training.train_profit_model(spark, medium_dir, out))
-    cutoff = min(row["predicted_profit"] for row in rows if row["selected"])
-    assert all(
-        row["selected"] == (row["predicted_profit"] >= cutoff) and row["race_time"] >= TRAIN_BEFORE for row in rows
-    )
-    above, selected = sum(row["predicted_profit"] > cutoff for row in rows), sum(row["selected"] for row in rows)
-    assert above < 0.15 * len(rows) <= selected + 1
+@pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
+def test_the_profit_model_selects_the_top_share_however_many_scores_tie(spark, request, folder, out):
+    selection = training.train_profit_model(spark, request.getfixturevalue(folder), out)
+    rows = records(selection, "predicted_profit", "formula_profit", "selected")
+    selected = -(-15 * len(rows) // 100)
+    assert [row["selected"] for row in rows] == [False] * (len(rows) - selected) + [True] * selected
+    assert all(row["race_time"] >= TRAIN_BEFORE for row in rows)
     evaluation = by_key(read_table(spark, out, training.PROFIT_MODEL_EVALUATION), "selected", "profit")
     assert evaluation[True] == sum(row["actual_profit"] or 0 for row in rows if row["selected"])
     assert read_table(spark, out, training.PROFIT_MODEL_TREES).count() > 0
@@ -174,16 +189,26 @@ def test_the_profit_model_finds_an_edge_that_the_logged_scores_miss(spark, table
 
 
 def test_the_cycle_publishes_models_and_a_rule_for_a_real_edge(spark, tables, out):
-    strategies = retrain_and_reoptimize(spark, tables(**rigged_season(lambda trap, winner: 0.2)), out)
+    data_dir = tables(**rigged_season(lambda trap, winner: 0.2))
+    strategies = retrain_and_reoptimize(spark, data_dir, out)
     unsegmented = strategies.where("venue IS NULL AND race_grade IS NULL AND field_size IS NULL")
     whole_band = unsegmented.where("bet_mode = 'TOP'").first()
     assert (whole_band.verdict, whole_band.models_published) == ("CONFIRMED", True)
     assert whole_band.test_roi_pct == approx(200, abs=10) and 1 <= whole_band.stake <= 10
     rule = published_rule(Store(spark, out))
     assert (rule.midrange.min_probability, rule.midrange.stake) == (whole_band.threshold_pct / 100, whole_band.stake)
-    assert rule.longshot == STANDARD_RULE.longshot
+    assert rule.longshot == STANDARD_RULE.switched_off().longshot
     assert read_table(spark, out, training.MODEL_EVALUATION).first().runners == 6 * whole_band.test_bets
     assert read_table(spark, out, MODEL_TREES).count() > 0
+    # The same models again still beat the logged scores, but not those now in use.
+    assert not any(row.models_published for row in retrain_and_reoptimize(spark, data_dir, out).collect())
+
+
+def test_after_the_cycle_the_main_job_bets_the_strategies_that_it_confirmed(spark, medium_dir, out):
+    confirmed = records(retrain_and_reoptimize(spark, medium_dir, out).where("verdict = 'CONFIRMED'"))
+    assert confirmed and read_table(spark, out, CONFIRMED_STRATEGIES).count() == len(confirmed)
+    stakes = [row["stake"] for row in records(process_races_scheduled(spark, medium_dir, out))]
+    assert len(stakes) - stakes.count(None) > 0.1 * len(stakes)
 
 
 def test_the_cycle_keeps_models_that_it_cannot_beat(spark, tables, out):

@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pytest import approx
 
-from tests.rows import SIMPLE_MODELS, at, bet, listing, prediction, race, snapshot
-from tests.support import assert_same_rows, by_key, data_folder, records
+from tests.rows import SESSION, SIMPLE_MODELS, at, bet, listing, prediction, race, snapshot
+from tests.support import add_file, assert_same_rows, by_key, data_folder, records
 from trapline.config import STANDARD_RULE, Band
 from trapline.models.scoring import TreeScorer
 from trapline.models.trees import Ensemble, Split, Tree
@@ -106,6 +106,22 @@ def test_a_rerun_changes_no_table(spark, processed):
         assert_same_rows(Store(spark, out).read(table), before.read(table))
 
 
+def test_a_race_listed_again_by_another_session_keeps_its_one_document_and_no_bet_lacks_its_race(spark, tables, out):
+    books = [snapshot(1, "stored"), snapshot(2, "refused", status="x" * 25)]
+    catalogue = [listing(1, "stored"), listing(2, "refused")]
+    data_dir = tables(model_trees=SIMPLE_MODELS, market_catalogue=catalogue, market_books=books)
+    inserted = by_key(process_races_scheduled(spark, data_dir, out), "market_id", "bet_inserted")
+    assert inserted == {"stored": True, "refused": False}
+    relisted = [listing(3, "stored", session_id="B"), listing(4, "refused", session_id="B")]
+    add_file(data_dir, "market_catalogue", relisted)
+    process_races_scheduled(spark, data_dir, out)
+    assert by_key(read_table(spark, out, RACE_DOCUMENTS), "market_id", "session_id", "file_name") == {
+        market: (SESSION, f"race_Testford_1930_{market}_BET.json") for market in inserted
+    }
+    assert by_key(read_table(spark, out, FULL_BETS), "market_id").keys() == {"stored"}
+    assert by_key(read_table(spark, out, FULL_BETS.quarantine()), "market_id", "violations") == {"refused": ["ORPHAN"]}
+
+
 def test_settlement_takes_up_where_processing_left_off(spark, processed, out):
     settle_results(spark, processed[1], out)
     assert by_key(read_table(spark, out, FULL_BETS), "bet_id", "profit")["DRY_new_2"] == 65

@@ -6,14 +6,14 @@ from itertools import accumulate
 
 import pytest
 
-from tests.rows import bet
+from tests.rows import bet, race
 from tests.support import assert_same_rows, records, run_sql, twin_of
 from trapline.functions.expressions import literal_table
-from trapline.operators import fields, joins, risk
+from trapline.operators import books, fields, joins, risk, staking
 from trapline.operators.running import numbered, running_total
 from trapline.operators.staking import replay_stakes
 from trapline.plans import betting, features, markets, performance, risk_sql, search, settlement, tracks
-from trapline.sources.schemas import BETS, PREDICTIONS
+from trapline.sources.schemas import BETS, BOOK_PRICES, MARKET_BOOKS, PREDICTIONS, RACES
 from trapline.sources.store import read_table
 
 
@@ -66,7 +66,7 @@ def test_results_are_the_same_when_a_field_is_too_large_for_one_task(spark, odd_
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_copies_of_a_hot_key_and_loses_nothing(spark, nothing_is_small, monkeypatch, how):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
+    monkeypatch.setattr(joins, "MAX_LANES", 30)
     rows = spark.range(900, numPartitions=12).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 40 END AS key")
     lookup = spark.range(60).selectExpr("id % 30 AS key", "id AS value")
     spark.conf.set("spark.sql.adaptive.enabled", False)
@@ -78,6 +78,23 @@ def test_a_salted_join_spreads_copies_of_a_hot_key_and_loses_nothing(spark, noth
     assert len({row["task"] for row in records(joined) if row["key"] == 0}) >= 3
 
 
+def test_every_key_above_the_lane_size_is_found_and_that_size_follows_the_table(spark, monkeypatch):
+    rows = spark.range(1, 41).selectExpr("id AS key", "explode(sequence(1, id))")
+    assert dict(joins.hot_keys(rows, "key", 10).collect()) == {key: -(-key // 10) for key in range(11, 41)}
+    monkeypatch.setattr(joins, "MAX_LANES", 25)
+    assert dict(joins.hot_keys(rows, "key", 10).collect()) == dict.fromkeys(range(34, 41), 2)
+
+
+def test_not_even_a_last_digit_of_an_oversized_field_depends_on_the_order_of_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(fields, "MAX_WINDOW_ROWS", 7)
+    runners = spark.range(3_000).selectExpr("'hot' AS market_id", "1.01 + id * 37 % 991 / 7 AS price")
+    totals = dict(mean="avg(price)", deviation="stddev_samp(price)", total="sum(price)")
+    describe = fields.field_by_field(lambda rows, field: field.with_totals(rows, totals, "price"))
+    field = fields.Field.checked(runners)
+    found = {describe(runners.repartition(parts), field).select(*totals).first() for parts in (1, 3, 7)}
+    assert len(found) == 1 and tuple(*found) == pytest.approx(tuple(runners.selectExpr(*totals.values()).first()))
+
+
 @pytest.mark.parametrize("keys, blocks", [(["key"], 1), (["key"], 23), ([], 23)])
 def test_running_totals_do_not_depend_on_where_the_blocks_fall(spark, keys, blocks):
     draw = random.Random(blocks)
@@ -108,7 +125,8 @@ def test_risk_reports_are_the_same_when_sessions_span_many_blocks(spark, odd_dir
     )
 
 
-def test_a_chunked_stake_replay_is_exact_when_sessions_soar_and_when_they_crash_again(spark, tables):
+def test_a_chunked_stake_replay_is_exact_when_sessions_soar_and_when_they_crash_again(spark, tables, monkeypatch):
+    monkeypatch.setattr(staking, "CHUNKS_AHEAD", 3)
     draw = random.Random(5)
     fortunes = {
         "soars": [0.6] * 100 + [0.2] * 300,
@@ -151,5 +169,19 @@ def test_scans_of_the_books_leave_out_unused_nested_fields(spark, small_dir, cap
     assert "volume" not in plan_of(markets.assemble_runners(spark, small_dir), capsys)
 
 
+def test_no_price_ladder_is_shuffled_even_when_nothing_can_be_broadcast(spark, small_dir, capsys, nothing_is_small):
+    cutoffs = read_table(spark, small_dir, RACES).selectExpr("market_id", "race_time AS cutoff")
+    plan = plan_of(books.books_as_of(read_table(spark, small_dir, BOOK_PRICES), cutoffs, books.best_prices), capsys)
+    ladders = re.findall(r"Scan parquet\s*\nOutput .*(runners#\d+)", plan)
+    shuffled = "".join(re.findall(r"\) Exchange\nInput .*", plan))
+    assert ladders and "runners#" in shuffled and not re.search(rf"({'|'.join(ladders)})\b", shuffled)
+
+
+def test_settlement_scans_only_the_times_and_markets_of_its_races(spark, small_dir, capsys):
+    results = books.result_snapshots(read_table(spark, small_dir, MARKET_BOOKS))
+    plan = plan_of(books.deciding_results(results, RACES.of(spark, [race("1.5")])), capsys)
+    assert "GreaterThanOrEqual(snapshot_ts,2025-11-27T20:15" in plan and "LessThanOrEqual(market_id,1.5)" in plan
+
+
 def test_a_scan_is_cut_to_its_limit_before_the_shuffle(spark, small_dir, capsys):
     assert re.search(r"row_number\(\), 1000, Partial", plan_of(markets.upcoming_markets(spark, small_dir), capsys))

@@ -8,7 +8,7 @@ from pytest import approx
 from tests.rows import SIMPLE_MODELS, record
 from tests.support import by_key, data_folder
 from trapline.functions.expressions import derive, literal_table
-from trapline.models.scoring import MarketScorer, PandasScorer, SparkMLScorer
+from trapline.models.scoring import MarketScorer, PandasScorer, SparkMLScorer, TreeScorer
 from trapline.models.trees import Ensemble, Split, Tree, ensemble_rows, load_ensembles, tree_sums
 from trapline.plans.features import predict_races
 from trapline.sources.schemas import MODEL_TREES
@@ -25,11 +25,11 @@ def test_splits_select_leaves_from_the_lowest_bit_and_null_never_holds(spark):
     assert sums == {leaf: [10 + leaf, 0.5 + 2 * (10 + leaf)] for leaf in range(4)}
 
 
-def test_models_survive_their_table_and_its_size_is_checked(spark):
-    table = ensemble_rows(spark, {"mixed": MIXED})
-    assert load_ensembles(table, ["mixed"]) == [MIXED]
-    with pytest.raises(ValueError, match="too many"):
-        load_ensembles(table, ["mixed"], max_leaves=4)
+def test_models_survive_their_table_without_becoming_python_numbers(spark):
+    [loaded] = load_ensembles(ensemble_rows(spark, {"mixed": MIXED}), ["mixed"])
+    assert [Tree(splits, tuple(leaves)) for splits, leaves in loaded.trees] == list(MIXED.trees)
+    assert all(isinstance(tree.leaf_values, np.ndarray) for tree in loaded.trees)
+    assert TreeScorer(loaded, loaded).model_id == TreeScorer(MIXED, MIXED).model_id
 
 
 def test_scoring_refuses_to_start_without_both_models(spark, tables):

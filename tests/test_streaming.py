@@ -112,6 +112,23 @@ def test_a_live_market_waits_is_bet_once_settled_and_withdrawn_if_it_changes(spa
     assert [read_table(spark, out, table).count() for table in (RACES, FULL_PREDICTIONS)] == [0, 0]
 
 
+def test_a_late_row_reads_only_its_own_part_of_a_long_history(spark, tables, out, monkeypatch):
+    markets = [f"1.{700_000_000 + 2_500 * n}" for n in range(120)]
+    data_dir = tables(market_books=[snapshot(n, market) for n, market in enumerate(markets)])
+    feeds.stream_price_bars(spark, data_dir, out)
+    add_file(data_dir, "market_books", [snapshot(500, markets[0]), snapshot(501, markets[-1]), snapshot(0, markets[0])])
+    commit, files_read = Store.commit, set()
+
+    def note_files(store, *changes, batch):
+        files_read.update(file for change in changes for file in change.rows.inputFiles() if "/price_bar" in file)
+        commit(store, *changes, batch=batch)
+
+    monkeypatch.setattr(Store, "commit", note_files)
+    ticks = by_key(feeds.stream_price_bars(spark, data_dir, out).where("selection_id = 1"), "market_id", "ticks")
+    assert ticks == dict.fromkeys(markets, 1) | {markets[0]: 2, markets[-1]: 2}
+    assert len(files_read) == 2 * 2 and len(list(Path(out).glob("price_bar*/*/*/part-*"))) >= 2 * 30
+
+
 def test_the_service_refuses_a_target_that_is_not_below_the_interval(spark, out):
     with pytest.raises(ValueError, match="below the scan interval"):
         run_continuous_stream(spark, "unread", out, interval_minutes=1)

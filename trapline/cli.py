@@ -20,7 +20,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from trapline import plans, streaming
-from trapline.session import build_session
+from trapline.session import build_session, working_tables
 
 Job = Callable[..., DataFrame]
 
@@ -100,13 +100,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     # A stream that is told to end then shuts down as it does on Ctrl+C.
     signal.signal(signal.SIGTERM, signal.default_int_handler)
-    try:
-        result = job(spark, **values)
-    except (ValueError, LookupError, FileNotFoundError) as refusal:
-        raise SystemExit(f"trapline: {refusal}") from refusal
-    except KeyboardInterrupt:
-        raise SystemExit("trapline: stopped") from None
-    if options.save:
-        result.write.parquet(options.save)
-        result = spark.read.parquet(options.save)
-    result.show(options.show, truncate=60)
+    with working_tables(spark):
+        try:
+            result = job(spark, **values)
+        except (ValueError, LookupError, FileNotFoundError) as refusal:
+            raise SystemExit(f"trapline: {refusal}") from refusal
+        except KeyboardInterrupt:
+            raise SystemExit("trapline: stopped") from None
+        if options.save:
+            result.write.parquet(options.save)
+            result = spark.read.parquet(options.save)
+        result.show(options.show, truncate=60)

@@ -81,7 +81,8 @@ def deciding_results(
     due = races.select("market_id", (F.col("race_time") + minutes(delay_minutes)).alias("_due"))
     bounds = ("count(*)", "min(market_id)", "max(market_id)", "CAST(min(_due) AS STRING)")
     count, first, last, first_due = due.selectExpr(*bounds).first()
-    possible = F.col("market_id").between(first, last) & (F.col("snapshot_ts") >= F.lit(first_due).cast("timestamp_ntz"))
+    late_enough = F.col("snapshot_ts") >= F.lit(first_due).cast("timestamp_ntz")
+    possible = F.col("market_id").between(first, last) & late_enough
     in_time = join_for_count(count)(results.where(possible), due, "market_id").where("snapshot_ts >= _due")
     return earliest(in_time.drop("_due"), ["market_id"], SNAPSHOT_ORDER)
 

@@ -33,9 +33,13 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
     A pass over the key column finds the hot keys. Their rows are spread over as many lanes as they
     need, and only their lookup rows are repeated for each lane. The salt is the input partition
-    rather than a hash of the row, so that exact copies spread as well.
+    rather than a hash of the row, so that exact copies spread as well. Without a hot key it is a plain join.
     """
-    hot = F.broadcast(hot_keys(rows, key, ROWS_PER_TASK))
+    hot = hot_keys(rows, key, ROWS_PER_TASK)
+    found = hot.toArrow()
+    if not found.num_rows:
+        return rows.join(lookup, key, how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
     spread = derive(rows.join(hot, key, "left"), _salt="spark_partition_id() % coalesce(_lanes, 1)")
     repeated = derive(lookup.join(hot, key, "left"), _salt="explode(sequence(0, coalesce(_lanes, 1) - 1))")
     return spread.drop("_lanes").join(repeated.drop("_lanes"), [key, "_salt"], how).drop("_salt")

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from trapline.config import Bankroll
 from trapline.functions.expressions import derive, named
 from trapline.functions.money import from_cents, to_cents
-from trapline.operators.joins import lookup_join
 from trapline.operators.risk import BET_ORDER
 from trapline.operators.running import running_total
 from trapline.session import materialize, new_shared_dir

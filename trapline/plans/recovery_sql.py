@@ -41,7 +41,8 @@ FROM {_SCORES} k
 """
 
 _FITS = f"""{read_time("race_time")} IS NOT NULL
-    AND greatest(length(market_id), length(session_id), length(venue)) <= 50 AND coalesce(length(race_grade), 0) <= 20"""
+    AND greatest(length(market_id), length(session_id), length(venue)) <= 50
+    AND coalesce(length(race_grade), 0) <= 20"""
 
 RECOVER_FROM_SAVED_LOGS = f"""
 WITH logged AS MATERIALIZED {_RACES},
@@ -65,7 +66,8 @@ all_runners AS (
     WHERE {_FITS} AND (CAST(r ->> 'trap' AS INT) NOT BETWEEN 1 AND 8 OR length(r ->> 'runner_name') > 100
                        OR CAST(r ->> 'win_probability' AS DOUBLE) NOT BETWEEN 0 AND 1) IS NOT TRUE),
 first_saved AS (
-    SELECT * FROM {LOGGED_BETS} QUALIFY row_number() OVER (PARTITION BY bet_id ORDER BY saved_at, file_path, place) = 1),
+    SELECT * FROM {LOGGED_BETS}
+    QUALIFY row_number() OVER (PARTITION BY bet_id ORDER BY saved_at, file_path, place) = 1),
 all_bets AS (
     SELECT market_id, selection_id, stake, runner_odds, won, profit, false AS added FROM bets
     UNION ALL

@@ -30,7 +30,8 @@ SELECT market_id, o.selection_id AS old_selection_id, o.runner_odds AS old_odds,
        coalesce(n.decision, 'NO_PRICE') AS new_decision,
        old_selection_id IS DISTINCT FROM new_selection_id AS pick_changed,
        old_decision <> new_decision AS decision_changed
-FROM ({RACE_DECISIONS}) o LEFT JOIN (SELECT *, {DECISION} AS decision FROM {_RESCORED} WHERE is_pick) n USING (market_id)
+FROM ({RACE_DECISIONS}) o
+LEFT JOIN (SELECT *, {DECISION} AS decision FROM {_RESCORED} WHERE is_pick) n USING (market_id)
 """
 
 _MODES = "JOIN (VALUES ('ANY'), ('TOP')) modes(bet_mode) ON bet_mode = 'ANY' OR is_pick"

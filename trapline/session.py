@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -95,5 +95,5 @@ def concurrently(
 ) -> list[Result]:
     """Run one Spark action per item side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]

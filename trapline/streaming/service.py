@@ -203,6 +203,8 @@ class Service:
         on_changed = touching(changed, "market_id")
         earlier = self.store.find(DECISIONS, on_changed)
         earlier = DECISIONS.empty(self.store.spark) if earlier is None else materialize(earlier)
+        if due.isEmpty() and earlier.isEmpty():
+            return [replace(SERVICE_TOTALS, _revised_totals(totals, earlier, earlier))]
         own, others = _by_writer(Stored.read(self.store, on_changed), earlier)
         races = materialize(against_stored(_assembled(due), others))
         results = races.select("market_id", *RESULT)
