@@ -57,6 +57,11 @@ def test_null_and_repeated_ids_are_judged_by_their_own_texts(spark):
     assert bag(found, "doc_id", "contaminated") == {(None, True): 1, (None, False): 1, (1, True): 2, (1, False): 1}
 
 
+def test_a_very_long_item_is_matched_whole(spark):
+    found = find_contamination(documents(spark, [(1, f"before {LONG}")]), benchmark(spark, [(2, LONG)])).first()
+    assert (found.item_ids, found.matched_tokens) == ([2], len(LONG.split()))
+
+
 def test_empty_tables_leak_nothing(spark):
     assert not find_contamination(documents(spark, [(1, PLAIN)]), benchmark(spark, [])).first().contaminated
     assert records(find_contamination(documents(spark, []), benchmark(spark, ITEMS))) == []

@@ -97,15 +97,17 @@ def _item_windows(benchmark: DataFrame, settings: Matching) -> DataFrame:
     items = _canonical(benchmark.selectExpr("struct(item_id, xxhash64(text) AS text_hash) AS item", "text"), "item")
     items = items.where(f"size(literal) >= {settings.min_item_tokens}")
     windows = _windows(items, f"array(least({settings.window}, size(literal)))")
-    telling = windows.where(f"2 * size(filter(slice(form, start, width), token -> {_is_slot('token')})) <= width")
-    return telling.selectExpr(
+    windows = windows.selectExpr(
         "pattern",
         "item",
         "size(literal) AS item_tokens",
         "start AS item_start",
         "fillers AS item_fillers",
         "slice(template, start, width) AS item_template",
-    ).distinct()
+        "slice(form, start, width) AS hashed",
+    )
+    is_telling = f"2 * size(filter(hashed, token -> {_is_slot('token')})) <= size(hashed)"
+    return materialize(windows.distinct()).where(is_telling).drop("hashed")
 
 
 def _hits(windows: DataFrame, item_windows: DataFrame, window: int) -> DataFrame:
@@ -118,33 +120,33 @@ def _hits(windows: DataFrame, item_windows: DataFrame, window: int) -> DataFrame
 def _alignments(hits: DataFrame) -> DataFrame:
     """Merge the windows that lay an item over a document at the same shift, and judge their slots.
 
-    A slot conflicts if the item fills it like an earlier one but the document does not. No array here outgrows
-    the item.
+    Returns their ``places`` in the item, ``consistency`` and ``is_refilled``. A slot conflicts if the item fills it
+    like another but the document does not. No set here outgrows the item.
     """
-    token = f"""struct(
-        item_start + i AS place, item_fillers[i] AS original, filler, {_is_slot("item_template[i]")} AS is_slot)"""
-    matched = derive(hits, shift="start - item_start", tokens=f"transform(fillers, (filler, i) -> {token})")
-    aligned = matched.groupBy("row_key", "item", "item_tokens", "shift")
-    aligned = aligned.agg(*named(tokens="array_distinct(flatten(collect_set(tokens)))"))
-    aligned = derive(aligned, slots="filter(tokens, token -> token.is_slot)")
-    refills = "size(array_distinct(transform(slots, slot -> array(slot.original, slot.filler))))"
-    conflicts = f"({refills} - size(array_distinct(slots.original)))"
-    return derive(
-        aligned,
-        consistency=f"1 - {conflicts} / greatest(1, size(slots))",
-        is_refilled="exists(slots, slot -> slot.original != slot.filler)",
+    matched = derive(hits, shift="start - item_start").selectExpr("*", "posexplode(fillers) AS (i, filler)")
+    tokens = derive(matched, place="item_start + i", original="item_fillers[i]", is_slot=_is_slot("item_template[i]"))
+
+    def distinct_in_slots(value: str) -> str:
+        return f"size(collect_set(IF(is_slot, {value}, NULL)))"
+
+    conflicts = f"({distinct_in_slots('xxhash64(original, filler)')} - {distinct_in_slots('original')})"
+    judgement = named(
+        places="collect_set(place)",
+        consistency=f"1 - {conflicts} / greatest(1, {distinct_in_slots('place')})",
+        is_refilled="any(is_slot AND original != filler)",
     )
+    return tokens.groupBy("row_key", "item", "item_tokens", "shift").agg(*judgement)
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, settings: Matching) -> DataFrame:
     """One row per ``row_key`` and leaked ``item``, with its ``matched_tokens`` and whether it ``is_refilled``."""
-    item_windows = materialize(_item_windows(benchmark, settings))
+    item_windows = _item_windows(benchmark, settings)
     widths = [row[0] for row in item_windows.selectExpr("size(item_fillers)").distinct().collect()]
     canonical = _canonical(documents.selectExpr(ROW_KEY, "text"), "row_key")
     windows = _windows(canonical, f"array({', '.join(map(str, sorted(widths) or [settings.window]))})")
     hits = _hits(windows.select("row_key", "start", "pattern", "fillers"), item_windows, settings.window)
     consistent = _alignments(hits).where(F.col("consistency") >= settings.min_consistency)
-    places = derive(consistent, place="explode(tokens.place)").groupBy("row_key", "item", "item_tokens")
+    places = derive(consistent, place="explode(places)").groupBy("row_key", "item", "item_tokens")
     covered = places.agg(*named(matched_tokens="size(collect_set(place))", is_refilled="any(is_refilled)"))
     return covered.where(f"matched_tokens >= least({settings.min_tokens}, {settings.min_share} * item_tokens)")
 
