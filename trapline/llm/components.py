@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size, by alternating large-star and small-star rounds.
+"""Connected components of a graph of any size, by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 """
@@ -54,7 +54,7 @@ def _downward(links: DataFrame) -> DataFrame:
     return ordered.where("node != root").distinct()
 
 
-def _star_round(links: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+def _star_step(links: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Hand first each node's greater neighbours, then its lesser ones, to its least. Links never multiply."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
     links = join(links, least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
@@ -71,7 +71,7 @@ def _are_stars(links: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the longs ``node`` and ``root``, give each node the least ``root`` that it can reach.
 
-    The least node of a component gets no row. Every round is written to the shared folder, the rounds grow
+    The least node of a component gets no row. Every step is written to the shared folder, the steps grow
     with the logarithm of the largest component, and a hub with more links than a task should hold is salted.
     """
 
@@ -81,5 +81,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(_downward(links).mapInArrow(shrink, LINKS))
     while not _are_stars(links):
         join = joins.salted_join if links.count() > joins.ROWS_PER_TASK else type(links).join
-        links = materialize(_star_round(links, join))
+        links = materialize(_star_step(links, join))
     return links

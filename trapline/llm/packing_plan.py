@@ -14,10 +14,10 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
-ROUNDS = 240
+ITERATIONS = 240
 
 # A step covers the demand for a configuration's scarcest length once, and lowers its price by about this share.
-# The rate falls from a first value to the last while the prices settle, in the first half of the rounds. A gentle
+# The rate falls from a first value to the last while the prices settle, in the first half of the iterations. A gentle
 # start suits lengths that can fill sequences exactly; a bold one finds the prices of those that cannot.
 FIRST_RATES, LAST_RATE = (0.02, 0.2), 0.002
 
@@ -36,21 +36,21 @@ def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[Configuration]]:
     return worth, fillings
 
 
-def fractional_plan(demand: np.ndarray, first_rate: float, rounds: int = ROUNDS) -> dict[Configuration, float]:
+def fractional_plan(demand: np.ndarray, first_rate: float, iterations: int = ITERATIONS) -> dict[Configuration, float]:
     """Solve the linear program by multiplicative weights; ``demand[n]`` counts the pieces of length n.
 
-    Each length has a price, at first its size. Every round one knapsack gives the dearest configuration around
-    each length. Those within the rate of the very best are taken, and the lengths that they cover get cheaper. Once
-    the prices have settled, all lengths are covered equally fast, so the later rounds, scaled to cover the
+    Each length has a price, at first its size. In each iteration one knapsack gives the dearest configuration
+    around each length. Those within the rate of the very best are taken, and the lengths that they cover get cheaper.
+    Once the prices have settled, all lengths are covered equally fast, so the later iterations, scaled to cover the
     histogram once, are the solution.
     """
     lengths = np.flatnonzero(demand)
     prices = np.where(demand > 0, np.arange(len(demand)), 0.0)
     wanted, amounts = demand.tolist(), defaultdict(float)
-    for number in range(rounds):
-        if number == rounds // 2:
+    for number in range(iterations):
+        if number == iterations // 2:
             amounts.clear()
-        rate = first_rate * (LAST_RATE / first_rate) ** min(1, 2 * number / rounds)
+        rate = first_rate * (LAST_RATE / first_rate) ** min(1, 2 * number / iterations)
         worth, fillings = _knapsack(prices)
         best_with = (prices + worth[::-1])[lengths] / worth[-1]
         price = (prices / worth[-1]).tolist()
@@ -68,7 +68,9 @@ def fractional_plan(demand: np.ndarray, first_rate: float, rounds: int = ROUNDS)
     return {configuration: amount * scale for configuration, amount in amounts.items()}
 
 
-def _round(fractions: dict[Configuration, float], demand: np.ndarray) -> tuple[Counter[Configuration], list[int]]:
+def _whole_sequences(
+    fractions: dict[Configuration, float], demand: np.ndarray
+) -> tuple[Counter[Configuration], list[int]]:
     """Whole numbers of sequences that never exceed the demand, and the demand that they leave.
 
     The fraction cut off a configuration is carried to the next one with the same longest piece.
@@ -106,7 +108,7 @@ def _best_fit(plan: Counter[Configuration], left: list[int]) -> Counter[Configur
     return Counter({configuration: count for group in by_room for configuration, count in group.items()})
 
 
-def packing_plan(demand: np.ndarray, rounds: int = ROUNDS) -> Counter[Configuration]:
+def packing_plan(demand: np.ndarray, iterations: int = ITERATIONS) -> Counter[Configuration]:
     """How many sequences of each configuration hold exactly ``demand[n]`` pieces of every length n.
 
     A sequence has room for ``len(demand) - 1`` tokens. The program's solution is rounded down, and the few pieces
@@ -115,7 +117,8 @@ def packing_plan(demand: np.ndarray, rounds: int = ROUNDS) -> Counter[Configurat
     partial, plans = np.append(demand[:-1], 0), []
     fewest = math.ceil(demand @ np.arange(len(demand)) / (len(demand) - 1))
     for first_rate in FIRST_RATES:
-        plans.append(_best_fit(*_round(fractional_plan(partial, first_rate, rounds) if partial.any() else {}, demand)))
+        fractions = fractional_plan(partial, first_rate, iterations) if partial.any() else {}
+        plans.append(_best_fit(*_whole_sequences(fractions, demand)))
         if plans[-1].total() <= fewest * (1 + TOLERATED_WASTE) + 1:
             break
     return min(plans, key=Counter.total)
