@@ -14,18 +14,16 @@ from trapline.session import materialize
 def _in_blocks(rows: DataFrame, order: Sequence[str], blocks: int | None) -> DataFrame:
     """Cut the rows into ``_block``s of about equal size that follow each other in the order.
 
-    ``_place`` counts from 0 within a block. The bounds come from a sample, so the blocks are fixed by
-    writing them out before more than one branch reads them.
+    The bounds come from a sample, so the blocks must be written out before more than one branch reads them.
     """
-    ranged = rows.repartitionByRange(*([blocks] if blocks else []), *order).sortWithinPartitions(*order)
-    # The lower 33 bits of the id are the row's number within its partition.
-    place = f"monotonically_increasing_id() % {2**33}"
-    return materialize(derive(ranged, _block="spark_partition_id()", _place=place))
+    return derive(rows.repartitionByRange(*([blocks] if blocks else []), *order), _block="spark_partition_id()")
 
 
 def numbered(rows: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:
     """Add ``step``, each row's place in a unique order from 1, without passing the rows through one task."""
-    blocked = _in_blocks(rows, order, blocks)
+    # The lower 33 bits of the id are the row's number within its partition.
+    place = f"monotonically_increasing_id() % {2**33}"
+    blocked = materialize(derive(_in_blocks(rows, order, blocks).sortWithinPartitions(*order), _place=place))
     before = blocked.groupBy("_block").agg(*named(_before="sum(count(*)) OVER (ORDER BY _block) - count(*)"))
     return blocked.join(F.broadcast(before), "_block").selectExpr(*rows.columns, "_before + _place + 1 AS step")
 
@@ -47,8 +45,9 @@ def running_total(
     blocked = _in_blocks(derive(rows, _amount=f"CAST({amount} AS BIGINT)"), [*keys, *order], blocks)
     ranged = derive(blocked, _lane=f"struct({', '.join(['_block AS block', *keys])})")
 
-    so_far = "OVER (PARTITION BY _lane ORDER BY _place ROWS UNBOUNDED PRECEDING)"
+    so_far = f"OVER (PARTITION BY _lane ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
     local = derive(ranged, _at=f"struct(sum(_amount) {so_far} AS total, count(*) {so_far} AS step)")
+    local = materialize(derive(local, _best=f"max(_at) {so_far}"))
 
     same_key = f"PARTITION BY {', '.join(f'_lane.{key}' for key in keys)}" if keys else ""
     earlier = f"OVER ({same_key} ORDER BY _lane.block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -57,7 +56,7 @@ def running_total(
     lanes = derive(lanes, _peak_before=f"max({_shifted('best')}) {earlier}")
     corrections = lanes.where("_before.step > 0").select("_lane", "_before", "_peak_before")
 
-    joined = derive(local, _best=f"max(_at) {so_far}").join(F.broadcast(corrections), "_lane", "left")
+    joined = local.join(F.broadcast(corrections), "_lane", "left")
     joined = derive(
         joined,
         _at=_shifted("_at"),

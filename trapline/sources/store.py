@@ -165,19 +165,22 @@ class Store:
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"a commit takes one change per table, not {names}")
-        state, new_parts = copy.deepcopy(self._state), []
+        state = copy.deepcopy(self._state)
         state["batches"].update([batch] if batch else [])
-        for change in changes:
+
+        def prepare(change: Change) -> list[_Part]:
             table = change.table
             entry = state["tables"].get(table.name) if change.kind != "replace" else None
             entry = state["tables"][table.name] = entry or {"rows": {}, "revisions": {}, "withdrawals": False}
-            new_parts += self._parts_for(change, entry)
+            parts = list(self._parts_for(change, entry))
             entry.update(definition=asdict(table), withdrawals=entry["withdrawals"] or change.withdraws)
-        self._publish(state, new_parts)
+            return parts
+
+        self._publish(state, [part for parts in concurrently(self.spark, prepare, changes) for part in parts])
 
     def tables(self) -> list[Table]:
         """The tables that this folder holds, as they were defined when last written."""
-        definitions = (parts["definition"] for parts in self._state["tables"].values())
+        definitions = (parts["definition"] for _, parts in sorted(self._state["tables"].items()))
         return [Table(**{**definition, "key": tuple(definition["key"])}) for definition in definitions]
 
     def compact(self) -> list[Table]:
