@@ -6,13 +6,14 @@ import pytest
 from pytest import approx
 
 from tests.rows import SIMPLE_MODELS, listing, prediction, snapshot
-from tests.support import by_key, records
+from tests.support import add_file, by_key, records
 from trapline.models.scoring import MarketScorer
 from trapline.plans.betting import process_races_scheduled
 from trapline.plans.rescoring import RESCORED_PREDICTIONS, bet_confirmed_strategies, rescore_predictions
 from trapline.sources.rules import CONFIRMED_STRATEGIES
 from trapline.sources.schemas import FULL_BETS, PREDICTIONS, RACES
 from trapline.sources.store import Store, read_table
+from trapline.streaming.service import run_continuous_stream
 
 SEARCH = dict(dimensions=["venue"], thresholds=[25], min_bets=2)
 
@@ -79,6 +80,12 @@ def test_confirmed_strategies_are_published_bet_once_and_tied_to_their_model(spa
     with pytest.raises(ValueError, match="another model"):
         process_races_scheduled(spark, data_dir, out, scorer=MarketScorer())
 
+    add_file(data_dir, "market_catalogue", [listing(8, "long"), listing(9, "short")])
+    add_file(data_dir, "market_books", [snapshot(8, "long", prices=(2, 30)), snapshot(9, "short", prices=[2])])
+    run_continuous_stream(spark, data_dir, out)
+    served = by_key(read_table(spark, out, FULL_BETS), "bet_id", "status", "strategy_subtype")
+    assert served == bets | {"DRY_long_2": ("SIMULATED", "ANY {} from 25%")}
+
 
 def test_without_a_confirmed_strategy_nothing_is_bet(spark, tables, out, caplog):
     assert bet_confirmed_strategies(spark, tables(**season()), out).isEmpty()

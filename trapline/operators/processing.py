@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from trapline.config import COUNTRIES, BettingRule
 from trapline.functions.expressions import derive
+from trapline.functions.money import AMOUNT
 from trapline.functions.times import RACE_TIME_PARTS, write_time
 from trapline.models.scoring import Scorer, score_runners
 from trapline.operators.books import best_prices, books_as_of
@@ -23,6 +24,8 @@ from trapline.operators.markets import (
     win_markets,
     with_books,
 )
+from trapline.operators.rows import earliest
+from trapline.operators.segments import covered_runners
 from trapline.operators.strategy import decide, top_runners
 from trapline.operators.validation import PREDICTION_RULES, accepted, with_violations
 from trapline.session import materialize
@@ -33,6 +36,18 @@ FIELD = Field(("market_id", "cutoff"))
 
 ASSEMBLED_RACES = RACE_RECORDS.with_columns(race_time=TIME, cutoff=TIME, num_runners="int", snapshot_id="bigint")
 
+# What deciding adds to a race.
+PICK = dict(
+    selection_id="bigint",
+    runner_name="string",
+    trap="int",
+    runner_odds="double",
+    win_probability="double",
+    decision="string",
+    strategy="string",
+    stake=AMOUNT,
+)
+
 
 def bettable_markets(
     catalogue: DataFrame, countries: Sequence[str] = COUNTRIES, wanted: Column | str = "true"
@@ -72,9 +87,22 @@ def picks(scored: DataFrame, *columns: str) -> DataFrame:
     return top_runners(scored, "selection_id", *columns, field=FIELD.keys, runner_order="runner_no")
 
 
-def decide_races(races: DataFrame, scored: DataFrame, rule: BettingRule) -> DataFrame:
-    """Add each race's pick and decision. A race that could not be scored is passed as ``NO_PRICE``."""
+def decide_races(
+    races: DataFrame, scored: DataFrame, rule: BettingRule, strategies: DataFrame | None = None
+) -> DataFrame:
+    """Add each race's one pick and its decision. A race that could not be scored is passed as ``NO_PRICE``.
+
+    Strategies take the rule's place: the pick is then the runner that the most profitable of them covers, if any.
+    """
     decisions = decide(races.join(picks(scored, "runner_name", "trap"), list(FIELD.keys), "left"), rule)
+    if strategies is not None:
+        covered = covered_runners(scored, strategies, rule)
+        best = earliest(covered, ["market_id"], ["-confirmed_profit", "-win_probability", "runner_no"])
+        uncovered = dict(decision="'NO_STRATEGY'", strategy="NULL", stake="NULL")
+        decisions = derive(
+            decisions.join(best.selectExpr("market_id", f"struct({', '.join(PICK)}) AS best"), "market_id", "left"),
+            **{name: f"IF(best IS NULL, {uncovered.get(name, name)}, best.{name})" for name in PICK},
+        ).drop("best")
     return derive(decisions, decision="IF(selection_id IS NULL, 'NO_PRICE', decision)")
 
 

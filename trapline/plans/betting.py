@@ -135,8 +135,8 @@ def process_races_ahead(
     if run_minutes < 1:
         raise ValueError(f"hours_ahead must be at least a minute, not {hours_ahead}")
     store = Store(spark, output_dir, data_dir)
-    rule = rule or published_rule(store)
     scorer = scorer or TreeScorer.load(store.read(MODEL_TREES))
+    rule, strategies = (rule, None) if rule else (published_rule(store), published_strategies(store, scorer))
 
     listings = processing.bettable_markets(read_table(spark, data_dir, MARKET_CATALOGUE), countries)
     listings = derive(listings, cutoff=floor_time("race_time", run_minutes))
@@ -144,7 +144,7 @@ def process_races_ahead(
     markets = materialize(processing.races_at_cutoff(listings, read_table(spark, data_dir, BOOK_PRICES), "left"))
     races = markets.where("snapshot_id IS NOT NULL")
     scored = materialize(processing.score_races(races, scorer))
-    decisions = materialize(processing.decide_races(markets.drop("runners"), scored, rule))
+    decisions = materialize(processing.decide_races(markets.drop("runners"), scored, rule, strategies))
 
     entries = processing.as_prediction_log(with_new_ids(scored, "prediction_id", ["runner_no"], F.lit(0)))
     records = log_records(processing.as_race_log(races), entries, dry_run_bets(decisions, placed_time="cutoff"))

@@ -204,7 +204,7 @@ class Store:
                     rows = self._read_parts(table, peers)
                 else:
                     revisions = self._read_parts(table.with_columns(**REVISION_MARKS), peers)
-                    rows = latest(revisions, table.key, ["_version"])
+                    rows = latest(revisions, table.key, ["_version"]).sort(*table.key)
                 merged.append(_Part(table, role, rows, merges + 1))
                 for part in peers:
                     del parts[part]

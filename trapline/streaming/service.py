@@ -25,6 +25,7 @@ from trapline.operators import books, markets, processing
 from trapline.operators.documents import RACE_DOCUMENTS
 from trapline.operators.loading import highest
 from trapline.operators.markets import LISTING_ORDER, RACE_COLUMNS
+from trapline.operators.processing import PICK
 from trapline.operators.rows import latest, stacked
 from trapline.operators.settlement import label_predictions, pay_bets, with_results
 from trapline.operators.strategy import BET_ID, dry_run_bets
@@ -32,7 +33,7 @@ from trapline.operators.validation import LISTING_RULES, accepted, refused, with
 from trapline.session import materialize
 from trapline.sources.landing import bad_lines_table, parse_lines
 from trapline.sources.recording import Stored, against_stored, record_changes
-from trapline.sources.rules import published_rule
+from trapline.sources.rules import published_rule, published_strategies
 from trapline.sources.schemas import (
     BOOK_PRICES,
     FULL_PREDICTIONS,
@@ -77,17 +78,6 @@ WAITING_MARKETS = Table("waiting_markets", ("market_id",), dict(market_id="strin
 
 RESULT = dict(winner_selection_id="bigint", winner_name="string", winner_odds="double", result_checked_time=TIME)
 
-PICK = dict(
-    selection_id="bigint",
-    runner_name="string",
-    trap="int",
-    runner_odds="double",
-    win_probability="double",
-    decision="string",
-    strategy="string",
-    stake=AMOUNT,
-)
-
 # ``is_new``, ``prediction_ids`` and ``bet_id`` say which rows of the other tables the service wrote itself.
 DECISIONS = processing.ASSEMBLED_RACES.renamed("decisions", key=("market_id",), ranged_by="market_id").with_columns(
     **PICK,
@@ -135,6 +125,7 @@ class Service:
     schedule: Schedule
     countries: Sequence[str]
     rule: BettingRule
+    strategies: DataFrame | None
     scorer: Scorer
     pace: Pace
     wait_for_cutoff: bool
@@ -217,7 +208,7 @@ class Service:
         runners = runners.unionByName(own.predictions.join(standing, "market_id", "left_semi"))
         predictions = materialize(FULL_PREDICTIONS.conform(label_predictions(with_results(runners, results))))
 
-        picks = processing.decide_races(fresh, scored, self.rule).select("market_id", *PICK)
+        picks = processing.decide_races(fresh, scored, self.rule, self.strategies).select("market_id", *PICK)
         written = predictions.groupBy("market_id").agg(*named(prediction_ids="array_sort(collect_list(prediction_id))"))
         decisions = races.join(picks.unionByName(standing.select(picks.columns)), "market_id")
         decisions = derive(decisions, bet_id=f"IF(stake IS NULL OR has_bet, NULL, {BET_ID})")
@@ -304,12 +295,14 @@ def _open_service(
 ) -> Service:
     if pace.every_seconds is not None and not 0 < pace.every_seconds < 60 * schedule.target_minutes:
         raise ValueError(f"looking for files every {pace.every_seconds} s would decide markets after their start")
+    scorer = scorer or TreeScorer.load(store.find(MODEL_TREES) or read_table(store.spark, models_dir, MODEL_TREES))
     return Service(
         store,
         schedule,
         countries,
         rule or published_rule(store),
-        scorer or TreeScorer.load(store.find(MODEL_TREES) or read_table(store.spark, models_dir, MODEL_TREES)),
+        None if rule else published_strategies(store, scorer),
+        scorer,
         pace,
         wait_for_cutoff=bool(pace.every_seconds) if wait_for_cutoff is None else wait_for_cutoff,
         last_id_at_start=store.read(PREDICTIONS).selectExpr("coalesce(max(prediction_id), 0)").first()[0],
