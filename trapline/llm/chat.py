@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from trapline.functions.expressions import derive, named
 from trapline.llm.chat_template import FRAME_TOKENS, escape, render_turn
-from trapline.llm.corpus import SLICE_BYTES, TEXT, runs_of_size
+from trapline.llm.corpus import TEXT, in_small_batches
 from trapline.llm.encoding import shared_encoder
 from trapline.operators.joins import join_for, salted_join
 from trapline.operators.rows import earliest
@@ -155,19 +155,14 @@ def format_chats(conversations: DataFrame, tokenizer_path: str | None = None, bu
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in runs_of_size(batch["bytes"].to_numpy(), SLICE_BYTES):
-                segments = batch.slice(start, stop - start).to_pylist()
-                turns = [turn for segment in segments for turn in segment["turns"]]
-                roles = encode(pa.array([turn["role"] for turn in turns]))
-                bodies = encode(pa.array([escape(turn["text"]) for turn in turns]))
-                for turn, role, body in zip(turns, roles, bodies):
-                    turn["tokens"] = FRAME_TOKENS + len(role) + len(body)
-                windows = [window for segment in segments for window in _segment_windows(segment, budget)]
-                yield pa.RecordBatch.from_pylist(windows, schema)
-
-    sized = derive(
-        _segments(conversations, budget),
-        conv_id="conversation.conv_id",
-        bytes="aggregate(turns, 0L, (total, t) -> total + octet_length(t.text))",
-    )
-    return sized.drop("conversation").mapInArrow(cut, WINDOWS)
+            segments = batch.to_pylist()
+            turns = [turn for segment in segments for turn in segment["turns"]]
+            roles = encode(pa.array([turn["role"] for turn in turns]))
+            bodies = encode(pa.array([escape(turn["text"]) for turn in turns]))
+            for turn, role, body in zip(turns, roles, bodies):
+                turn["tokens"] = FRAME_TOKENS + len(role) + len(body)
+            windows = [window for segment in segments for window in _segment_windows(segment, budget)]
+            yield pa.RecordBatch.from_pylist(windows, schema)
+
+    segments = derive(_segments(conversations, budget), conv_id="conversation.conv_id")
+    return in_small_batches(segments.drop("conversation")).mapInArrow(cut, WINDOWS)

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trapline.llm.chat_template import parse_turns, unescape
-from trapline.llm.corpus import text_slices
+from trapline.llm.corpus import in_small_batches
 
 DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, n_windows long"""
@@ -46,10 +46,10 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(DIGESTS))
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in text_slices(batches) for row in batch.to_pylist())
+        rows = (row for batch in batches for row in batch.to_pylist())
         digests = (dict(_digest(own), conv_id=conv_id) for conv_id, own in groupby(rows, itemgetter("conv_id")))
         while some := list(islice(digests, DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    needed = windows.select("conv_id", "first_turn", "repeated_turns", "text", "loss_spans")
+    needed = in_small_batches(windows.select("conv_id", "first_turn", "repeated_turns", "text", "loss_spans"))
     return needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(read_back, DIGESTS)

@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,8 +19,8 @@ ROW_KEY = "struct(doc_id, xxhash64(coalesce(text, '')) AS text_hash) AS row_key"
 TEXT = "make_valid_utf8(coalesce(text, '')) AS text"
 TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY) AS text"
 
-# Python works on about this many bytes of text at a time, whatever the size of Spark's Arrow batches.
-SLICE_BYTES = 16 * 2**20
+# Spark's own limit lets a batch of texts grow to tens of megabytes, of which a Python worker holds several copies.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,17 +53,12 @@ def kept_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     return kept.drop("row_key").toDF(*documents.columns)
 
 
-def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Cut items into consecutive (start, stop) runs whose sizes exceed the limit by less than their last item."""
-    slots = (np.cumsum(sizes) - sizes) // limit
-    return pairwise([*np.flatnonzero(np.diff(slots, prepend=-1)).tolist(), len(sizes)])
-
-
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices with a bounded amount of ``text``. No text is ever cut."""
-    for batch in batches:
-        for start, stop in runs_of_size(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
-            yield batch.slice(start, stop - start)
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, once their session limits the bytes in an Arrow batch. A limit that is already set stays."""
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
 
 
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], column: str) -> DataFrame:
@@ -76,8 +68,8 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], column:
     field = to_arrow_schema(added).field(0)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             values = pa.array(compute(batch["text"]), field.type)
             yield batch.drop_columns("text").append_column(field, values)
 
-    return rows.mapInArrow(apply, StructType([*others, *added]))
+    return in_small_batches(rows).mapInArrow(apply, StructType([*others, *added]))

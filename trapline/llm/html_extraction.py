@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
-from trapline.llm.corpus import map_texts, text_slices
+from trapline.llm.corpus import in_small_batches, map_texts
 from trapline.llm.html_tokens import Token, page_tokens
 
 # The score of one word or tag, by its zone and kind.
@@ -89,7 +89,7 @@ def fit_weights(labelled: DataFrame) -> Weights:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         counts = Counter()
-        for batch in text_slices(batches):
+        for batch in batches:
             for html, content in zip(batch["text"].to_pylist(), batch["content"].to_pylist()):
                 for read_marks in (True, False):
                     counts.update(_labelled_counts(page_tokens(html, read_marks), content))
@@ -98,7 +98,7 @@ def fit_weights(labelled: DataFrame) -> Weights:
             yield pa.record_batch({"zone": zones, "kind": kinds, "is_content": labels, "n": list(counts.values())})
 
     pages = labelled.selectExpr(PAGE_AS_TEXT, "coalesce(content, '') AS content")
-    counts = pages.mapInArrow(count, "zone string, kind string, is_content boolean, n long")
+    counts = in_small_batches(pages).mapInArrow(count, "zone string, kind string, is_content boolean, n long")
     totals = counts.groupBy("zone", "kind", "is_content").agg(*named(n="sum(n)"))
     return weights_from_counts({(zone, kind, is_content): n for zone, kind, is_content, n in totals.collect()})
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from trapline.llm.corpus import TEXT, text_slices
+from trapline.llm.corpus import TEXT, in_small_batches
 from trapline.llm.encoding import shared_encoder
 from trapline.llm.packing_plan import Configuration, packing_plan
 from trapline.operators.running import numbered
@@ -55,13 +55,14 @@ def cut_into_pieces(
     schema = PIECES if with_ids else PIECES.remove(PIECES.get_field_index("ids"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             pieces = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
                 pieces += _pieces_of(doc_id, np.append(ids, end_id).astype("<i4"), sequence_length)
             yield pa.RecordBatch.from_pylist(pieces, schema)
 
-    return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", TEXT).mapInArrow(cut, from_arrow_schema(schema))
+    texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", TEXT)
+    return in_small_batches(texts).mapInArrow(cut, from_arrow_schema(schema))
 
 
 def _slots(plan: Counter[Configuration]) -> np.ndarray:

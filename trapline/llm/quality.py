@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
-from trapline.llm.corpus import ROW_KEY, TEXT_BYTES, map_texts, text_slices, without
+from trapline.llm.corpus import ROW_KEY, TEXT_BYTES, in_small_batches, map_texts, without
 from trapline.operators.joins import hot_keys, lookup_join
 from trapline.operators.running import numbered
 from trapline.session import materialize
@@ -83,7 +83,7 @@ def _ngram_counts(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         others, target = np.zeros((2, 2 * buckets))
-        for batch in text_slices(batches):
+        for batch in batches:
             for text, is_target, share in zip(*batch.to_pydict().values()):
                 np.add.at(target if is_target else others, ngram_buckets(text, buckets), share)
         used = np.flatnonzero(others + target)
@@ -91,7 +91,7 @@ def _ngram_counts(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarra
 
     families = F.broadcast(hot_keys(materialize(texts.select("family")), "family", 1))
     shares = texts.join(families, "family", "left").selectExpr("text", "is_target", "1D / coalesce(_lanes, 1) AS share")
-    partial = shares.mapInArrow(count, "bucket long, raw double, target double")
+    partial = in_small_batches(shares).mapInArrow(count, "bucket long, raw double, target double")
     totals = partial.groupBy("bucket").agg(*named(raw="sum(raw)", target="sum(target)")).toArrow()
     counts = np.zeros((2, 2 * buckets))
     counts[:, totals["bucket"].to_numpy()] = totals["raw"].to_numpy(), totals["target"].to_numpy()

@@ -7,7 +7,7 @@ later steps move only fingerprints.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.llm.components import LINKS, connected_components, spanning_links
-from trapline.llm.corpus import ROW_KEY, TEXT_BYTES, kept_once, map_texts, runs_of_size
+from trapline.llm.corpus import ROW_KEY, TEXT_BYTES, in_small_batches, kept_once, map_texts
 from trapline.operators.joins import lookup_join, salted_join
 from trapline.operators.rows import earliest
 from trapline.session import materialize
@@ -58,8 +58,9 @@ def block_masks(max_distance: int, fingerprints: int) -> list[int]:
 def _close_pairs(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
     """Compare each row's ``these`` fingerprints with its ``those``; yields the close ones as two-row arrays."""
     for batch in batches:
-        sizes = [batch[side].value_lengths().to_numpy().astype(np.int64) for side in ("these", "those")]
-        for start, stop in runs_of_size(sizes[0] * sizes[1], COMPARISONS_IN_MEMORY):
+        comparisons = np.multiply(batch["these"].value_lengths(), batch["those"].value_lengths(), dtype=np.int64)
+        _, starts = np.unique(np.cumsum(comparisons) // COMPARISONS_IN_MEMORY, return_index=True)
+        for start, stop in pairwise([*starts, len(batch)]):
             these, those = batch["these"][start:stop], batch["those"][start:stop]
             partners = those.take(these.value_parent_indices())
             pairs = np.array([np.repeat(these.flatten(), partners.value_lengths()), partners.flatten()])
@@ -85,7 +86,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     )
     these = tiles.selectExpr("block", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "members AS these")
     those = tiles.selectExpr("block", "explode(sequence(0L, tile)) AS low", "tile AS high", "members AS those")
-    candidates = these.join(those, ["block", "low", "high"]).select("these", "those")
+    candidates = in_small_batches(these.join(those, ["block", "low", "high"]).select("these", "those"))
     return candidates.mapInArrow(lambda batches: spanning_links(_close_pairs(batches, max_distance)), LINKS)
 
 

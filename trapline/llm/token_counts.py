@@ -9,7 +9,7 @@ import json
 import unicodedata
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import lru_cache
 from string import punctuation
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from trapline.llm.corpus import TEXT, text_slices
+from trapline.llm.corpus import TEXT, in_small_batches
 from trapline.llm.encoding import tokenizer_file
 
 PIECE_FILE = "piece_bpe_32k.model"
@@ -29,6 +29,9 @@ START_MARK, CONTINUATION_MARK = "▁", "##"
 # The roots of the two tries, and the state of a word that cannot be spelled.
 START, CONTINUE, STUCK = 0, 1, -1
 
+# A task remembers the counts of the runs that it met last.
+REMEMBERED_RUNS = 2**17
+
 
 class Vocabulary(NamedTuple):
     """The pieces that can start a word and those that can continue one, without their marks."""
@@ -141,15 +144,16 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces_in_word = cloudpickle.loads(automaton.value).count
 
+        @lru_cache(REMEMBERED_RUNS)
         def pieces_in_run(run: str) -> int:
             return sum(map(pieces_in_word, _words_and_marks(run)))
 
-        for batch in text_slices(batches):
-            remembered, words, tokens = cache(pieces_in_run), [], []
+        for batch in batches:
+            words, tokens = [], []
             for runs in map(str.split, batch["text"].to_pylist()):
                 words.append(len(runs))
-                tokens.append(sum(map(remembered, runs)))
+                tokens.append(sum(map(pieces_in_run, runs)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words, "n_tokens": tokens})
 
     texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", TEXT)
-    return texts.mapInArrow(count, "doc_id long, n_words long, n_tokens long")
+    return in_small_batches(texts).mapInArrow(count, "doc_id long, n_words long, n_tokens long")
