@@ -1,5 +1,7 @@
+import inspect
 import os
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -21,6 +23,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
 }
 
+SHARED_FIXTURES = {"spark", "small_dir", "medium_dir", "odd_dir", "empty_dir"}
+
+OUTCOMES, REQUEST = pytest.StashKey[dict](), pytest.StashKey[pytest.FixtureRequest]()
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
@@ -56,45 +62,85 @@ def empty_dir(tmp_path_factory) -> str:
     return data_folder(tmp_path_factory.mktemp("empty"), model_trees=SIMPLE_MODELS)
 
 
+def own_folders(tmp_path: Path) -> dict:
+    """The fixtures that only name or fill folders below a test's own."""
+    return dict(tmp_path=tmp_path, out=str(tmp_path / "out"), tables=partial(data_folder, tmp_path / "data"))
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Write the given rows as a data folder of this test's own."""
-    return lambda **rows: data_folder(tmp_path / "data", **rows)
+    return own_folders(tmp_path)["tables"]
 
 
 @pytest.fixture
 def out(tmp_path) -> str:
-    return str(tmp_path / "out")
+    return own_folders(tmp_path)["out"]
 
 
-@pytest.fixture(scope="session")
-def outcomes() -> dict:
-    return {}
+def run_side_by_side(request: pytest.FixtureRequest, calls: Callable[[], dict], at_once: int) -> None:
+    """On first use, make the calls of several tests at once; each alone would leave most cores idle.
+
+    Every test still passes or fails on its own.
+    """
+    spark, outcomes = request.getfixturevalue("spark"), request.session.stash.setdefault(OUTCOMES, {})
+
+    def attempt(call: Callable[[], None]) -> BaseException | None:
+        spark.builder.getOrCreate()
+        try:
+            return call()
+        except (Exception, pytest.fail.Exception) as failure:
+            return failure
+
+    if request.node not in outcomes:
+        by_test = calls()
+        outcomes.update(zip(by_test, concurrently(spark, attempt, by_test.values(), at_once)))
+    if outcomes[request.node]:
+        raise outcomes[request.node]
+
+
+def parameters_of(test: pytest.Function) -> dict:
+    return dict(test.callspec.params) if hasattr(test, "callspec") else {}
 
 
 @pytest.fixture
-def together(spark, request, outcomes):
-    """Run a check for all selected cases of a parametrised test at once; each alone would leave most cores idle.
+def together(request):
+    """Run a check for all selected cases of a parametrised test at once, with ``folder`` resolved to its path."""
 
-    The check gets a case's parameters, with ``folder`` resolved to its path. Every case still passes or
-    fails on its own.
-    """
+    def call(check: Callable[..., None], case: pytest.Function) -> Callable[[], None]:
+        given = parameters_of(case)
+        return partial(check, **given | {key: request.getfixturevalue(given[key]) for key in given.keys() & {"folder"}})
+
+    cases = [test for test in request.session.items if test.obj is request.function]
+    return lambda check: run_side_by_side(request, lambda: {case: call(check, case) for case in cases}, at_once=12)
+
+
+def fixtures_of(test: pytest.Function) -> set[str]:
+    return set(inspect.signature(test.function).parameters) - parameters_of(test).keys()
+
+
+def is_independent(test: pytest.Function) -> bool:
+    """Whether a Spark test patches and captures nothing, and so cannot disturb another."""
+    has_samples = "TEST_DATA_DIR" in os.environ
+    return has_samples and {"spark"} <= fixtures_of(test) <= SHARED_FIXTURES | own_folders(Path()).keys()
+
+
+@pytest.fixture(autouse=True)
+def keep_request(request):
+    request.node.stash[REQUEST] = request
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all the independent tests side by side when the first of them is reached."""
+    if not is_independent(pyfuncitem):
+        return None
+    request = pyfuncitem.stash[REQUEST]
+
+    def call(test: pytest.Function) -> Callable[[], None]:
+        own = own_folders(request.getfixturevalue("tmp_path_factory").mktemp("test"))
+        fixtures = {name: own[name] if name in own else request.getfixturevalue(name) for name in fixtures_of(test)}
+        return partial(test.function, **fixtures, **parameters_of(test))
 
-    def run(check: Callable[..., None]) -> None:
-        def attempt(parameters: dict) -> BaseException | None:
-            spark.builder.getOrCreate()
-            try:
-                return check(**parameters)
-            except (Exception, pytest.fail.Exception) as failure:
-                return failure
-
-        if request.node not in outcomes:
-            cases = {item: dict(item.callspec.params) for item in request.session.items if item.obj is request.function}
-            for parameters in cases.values():
-                if "folder" in parameters:
-                    parameters["folder"] = request.getfixturevalue(parameters["folder"])
-            outcomes.update(zip(cases, concurrently(spark, attempt, cases.values())))
-        if outcomes[request.node]:
-            raise outcomes[request.node]
-
-    return run
+    tests = filter(is_independent, request.session.items)
+    run_side_by_side(request, lambda: {test: call(test) for test in tests}, at_once=5)
+    return True

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from tests.rows import SESSION, SIMPLE_MODELS, START, bet, entry, listing, prediction, race, record, snapshot
+from tests.rows import SESSION, SIMPLE_MODELS, START, bet, listing, prediction, race, record, snapshot
 from tests.support import add_file, assert_same_rows, by_key, data_folder, records
 from trapline.operators.documents import RACE_DOCUMENTS
 from trapline.plans.betting import process_races_ahead, process_races_scheduled
@@ -28,15 +28,12 @@ SHARED = dict(
     races=[race("known", venue="As stored", winner_selection_id=3)],
     predictions=[prediction(700, "known", 1, odds=99)],
     bets=[bet("old", "known", session_id="earlier")],
-    race_records=[record(1, "known", session_id="earlier")],
-    prediction_log=[entry(1, "known", session_id="earlier")],
 )
 
 
 def test_the_service_and_the_batch_job_leave_the_same_tables_in_either_order(spark, tables, tmp_path):
     data_dir, folders = tables(**SHARED), [str(tmp_path / "batch first"), str(tmp_path / "stream first")]
     for folder, order in zip(folders, (1, -1)):
-        save_session_logs(spark, data_dir, folder)
         for job in [process_races_scheduled, run_continuous_stream][::order]:
             job(spark, data_dir, folder)
     batch_first, stream_first = (Store(spark, folder) for folder in folders)

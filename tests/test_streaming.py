@@ -32,8 +32,8 @@ def deliver_in_disorder(spark, odd_dir, tmp_path, monkeypatch):
 
     monkeypatch.setattr(Store, "commit", commit_and_crash)
 
-    def deliver(job, streamed: list[str], out: str, **options):
-        tables, later = {name: load(odd_dir, name) for name in TABLES}, []
+    def deliver(job, streamed: list[str], out: str, given=TABLES, **options):
+        tables, later = {name: load(odd_dir, name) for name in given}, []
         for name in streamed:
             rows = tables[name]
             order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
@@ -69,9 +69,10 @@ def test_order_batches_and_a_crash_change_nothing(spark, together, deliver_in_di
         assert_same_rows(result, run_sql(odd_dir, twin_of(job)))
 
 
-def test_the_service_ends_with_the_tables_of_the_batch_job(spark, deliver_in_disorder, odd_dir, out, tmp_path):
+def test_the_service_ends_with_the_tables_of_the_batch_job(spark, deliver_in_disorder, odd_dir, out, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "trapline")
     streamed = ["market_catalogue", "market_books"]
-    result = deliver_in_disorder(run_continuous_stream, streamed, out, max_files=1)
+    result = deliver_in_disorder(run_continuous_stream, streamed, out, [*streamed, "model_trees"], max_files=1)
     assert_same_rows(result, run_sql(odd_dir, streams_sql.RUN_CONTINUOUS_STREAM))
 
     for name in (*streamed, "model_trees"):
@@ -88,10 +89,11 @@ def test_the_service_ends_with_the_tables_of_the_batch_job(spark, deliver_in_dis
     assert (totals.races, totals.bets) == (decided, len(won))
     assert (totals.wins, totals.losses, totals.pending) == (won.count(True), won.count(False), won.count(None))
     assert totals.profit == sum(result["profit"].drop_null().to_pylist())
+    report = "races {}, bets {}, wins {}, losses {}, pending {}, total_staked {}, profit {}"
+    assert report.format(*totals) in caplog.text
 
 
-def test_a_live_market_waits_is_bet_once_settled_and_withdrawn_if_it_changes(spark, tables, out, caplog):
-    caplog.set_level(logging.INFO, "trapline")
+def test_a_live_market_waits_is_bet_once_settled_and_withdrawn_if_it_changes(spark, tables, out):
     data_dir = tables(model_trees=SIMPLE_MODELS, market_catalogue=[listing(1)], market_books=[snapshot(1, taken=-5)])
 
     def after(name: str, *rows: dict, rule=STANDARD_RULE) -> dict:
@@ -101,7 +103,7 @@ def test_a_live_market_waits_is_bet_once_settled_and_withdrawn_if_it_changes(spa
 
     assert after("market_books") == {}
     assert after("market_books", snapshot(2, "another market", taken=-1)) == {"DRY_1.10_2": None}
-    assert "races 1, bets 1, wins 0, losses 0, pending 1, total_staked 10.00" in caplog.text
+    assert read_table(spark, out, SERVICE_TOTALS).first()[:6] == (1, 1, 0, 0, 1, 10)
     assert "bets" in by_key(compact_tables(spark, out), "table_name")
     stricter = STANDARD_RULE.with_thresholds(0.9, 0.9)
     assert after("market_books", snapshot(3, taken=45, winners=[2]), rule=stricter) == {"DRY_1.10_2": 65}

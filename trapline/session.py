@@ -18,6 +18,9 @@ Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Every re-planned stage describes its whole plan to the listeners, which is slow in the detailed form.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "50",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -30,7 +30,7 @@ from trapline.operators.rows import latest, stacked
 from trapline.operators.settlement import label_predictions, pay_bets, with_results
 from trapline.operators.strategy import BET_ID, dry_run_bets
 from trapline.operators.validation import LISTING_RULES, accepted, refused, with_violations
-from trapline.session import materialize
+from trapline.session import concurrently, materialize
 from trapline.sources.landing import bad_lines_table, parse_lines
 from trapline.sources.recording import Stored, against_stored, record_changes
 from trapline.sources.rules import published_rule, published_strategies
@@ -192,12 +192,15 @@ class Service:
     def _decide(self, changed: DataFrame, due: DataFrame, totals: DataFrame) -> list[Change]:
         """Decide and settle the due markets, in place of whatever was decided for the changed ones."""
         on_changed = touching(changed, "market_id")
-        earlier = self.store.find(DECISIONS, on_changed)
-        earlier = DECISIONS.empty(self.store.spark) if earlier is None else materialize(earlier)
-        if due.isEmpty() and earlier.isEmpty():
-            return [replace(SERVICE_TOTALS, _revised_totals(totals, earlier, earlier))]
-        own, others = _by_writer(Stored.read(self.store, on_changed), earlier)
-        races = materialize(against_stored(_assembled(due), others))
+        earlier, stored = self.store.find(DECISIONS, on_changed), Stored.read(self.store, on_changed)
+        if earlier is None:
+            earlier, own, others = DECISIONS.empty(self.store.spark), Stored(*(t.limit(0) for t in stored)), stored
+        else:
+            earlier = materialize(earlier)
+            if due.isEmpty() and earlier.isEmpty():
+                return [replace(SERVICE_TOTALS, _revised_totals(totals, earlier, earlier))]
+            own, others = _by_writer(stored, earlier)
+        races = materialize(against_stored(derive(_assembled(due), by_feed=f"struct({', '.join(RESULT)})"), others))
         results = races.select("market_id", *RESULT)
         # A result alone never reopens a decision, even if the rule or the models have changed since.
         standing, fresh = earlier.join(races, GROUNDS, "left_semi"), races.join(earlier, GROUNDS, "left_anti")
@@ -215,6 +218,8 @@ class Service:
         decisions = materialize(pay_bets(decisions.join(written, "market_id", "left")))
 
         bets = dry_run_bets(decisions, placed_time="cutoff")
+        # The tables follow a winner that another job has stored; the service's own account follows the feed.
+        decisions = pay_bets(derive(decisions, **{name: f"by_feed.{name}" for name in RESULT}))
         totals = stacked(totals, predictions.select("prediction_id"))
         return [
             upsert(DECISIONS, decisions, instead_of=earlier),
@@ -233,20 +238,25 @@ def _by_writer(stored: Stored, decisions: DataFrame) -> tuple[Stored, Stored]:
 
     A race stops being the service's own once another job has given it a winner, a prediction or a bet.
     """
-    runners = decisions.selectExpr("explode(prediction_ids) AS prediction_id")
-    (own_runners, own_bets), (other_runners, other_bets) = (
-        (stored.predictions.join(runners, "prediction_id", how), stored.bets.join(decisions, "bet_id", how))
-        for how in ("left_semi", "left_anti")
-    )
+
+    def marked(rows_and_own_keys: tuple[DataFrame, DataFrame]) -> DataFrame:
+        rows, keys = rows_and_own_keys
+        return materialize(rows.join(derive(keys, is_own="true"), keys.columns, "left"))
+
+    own_keys = decisions.selectExpr("explode(prediction_ids) AS prediction_id"), decisions.select("bet_id").dropna()
+    runners, bets = concurrently(decisions.sparkSession, marked, zip((stored.predictions, stored.bets), own_keys))
     winners = ["market_id", "winner_selection_id"]
-    other_winners = stored.races.select(winners).dropna().join(decisions, winners, "left_anti")
-    shared = stacked(*(rows.select("market_id") for rows in (other_winners, other_runners, other_bets)))
-    alone = materialize(decisions.where("is_new").select("market_id").join(shared, "market_id", "left_anti"))
-    own_races, other_races = (
-        [rows.join(alone, "market_id", how) for rows in (stored.races, stored.refused_races)]
-        for how in ("left_semi", "left_anti")
+    shared = stacked(
+        stored.races.select(winners).dropna().join(decisions, winners, "left_anti"),
+        *(rows.where("is_own IS NULL").select("market_id") for rows in (runners, bets)),
     )
-    return Stored(*own_races, own_runners, own_bets), Stored(*other_races, other_runners, other_bets)
+    alone = decisions.where("is_new").select("market_id").join(shared, "market_id", "left_anti")
+    races = concurrently(decisions.sparkSession, marked, [(stored.races, alone), (stored.refused_races, alone)])
+    own, others = (
+        Stored(*(rows.where(condition).drop("is_own") for rows in (*races, runners, bets)))
+        for condition in ("is_own", "is_own IS NULL")
+    )
+    return own, others
 
 
 def _logged(decisions: DataFrame, predictions: DataFrame) -> dict[str, DataFrame]:
@@ -333,7 +343,7 @@ def run_continuous_stream(
     logs, so that they are complete whenever the service stops, and reports the totals.
     """
     schedule, pace = Schedule(interval_minutes, target_minutes), Pace(poll_seconds if keep_running else None, max_files)
-    store = Store(spark, output_dir)
+    store = Store(spark, output_dir, data_dir)
     service = _open_service(store, data_dir, schedule, pace, wait_for_cutoff, countries, rule, scorer)
 
     def advance(batch: DataFrame) -> list[Change]:
