@@ -35,6 +35,9 @@ RANGE_FOLDER = "key_range"
 # Range numbers wrap around here, which bounds a table's folders whatever its keys are like.
 RANGES = 4096
 
+# Most of a batch falls into its newest range or two, so several tasks may write to each.
+WRITERS_PER_RANGE = 8
+
 
 def range_number(column: str, kind: str) -> str:
     """The formula for the range that a value lies in: a time's day, or an id less its last four characters."""
@@ -62,7 +65,9 @@ def write_files(rows: DataFrame, table: Table, path: str) -> None:
         folders = [SESSION_FOLDER]
     elif table.ranged_by:
         number = F.expr(range_number(table.ranged_by, table.columns[table.ranged_by]))
-        rows, folders = rows.withColumn(RANGE_FOLDER, number).hint("rebalance", RANGE_FOLDER), [RANGE_FOLDER]
+        writer = F.expr(f"pmod(xxhash64({table.ranged_by}), {WRITERS_PER_RANGE})")
+        rows = rows.withColumns({RANGE_FOLDER: number, "_writer": writer}).hint("rebalance", RANGE_FOLDER, "_writer")
+        rows, folders = rows.drop("_writer"), [RANGE_FOLDER]
     rows.write.format(table.file_format).options(**options).partitionBy(*folders).save(path)
 
 
