@@ -5,11 +5,23 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from tests.conftest import sample_dir
 from tests.llm.samples import AWKWARD, documents, prose, table
 from tests.support import by_key, load, records
 from trapline.llm.corpus import read_corpus_table
-from trapline.llm.quality import Resampling, log_ratios, ngram_buckets, resample_by_importance, separating_weight
-from trapline.llm.queries import read_labels
+from trapline.llm.quality import (
+    Resampling,
+    log_ratios,
+    ngram_buckets,
+    resample_by_importance,
+    separating_weight,
+    token_hashes,
+)
+from trapline.llm.quality_taint import fit_taint
+from trapline.llm.queries import QUALITY, read_labels
+
+# Made-up insults.
+INSULTS = "grubwit snarf plonk".split()
 
 
 def labels(spark, rows):
@@ -30,6 +42,41 @@ def test_documents_whose_labels_were_withheld_are_judged_right(spark, medium_dir
     assert np.mean([kept[row["doc_id"]] for row in withheld if not row["quality"]]) <= 0.1
 
 
+def test_toxic_documents_whose_labels_were_withheld_go_and_clean_ones_stay(spark):
+    folder = sample_dir("sf0.1")
+    shown = read_labels(spark, folder).where("doc_id % 3 != 0")
+    found = resample_by_importance(read_corpus_table(spark, folder, "documents"), shown, QUALITY)
+    kept = by_key(found, "doc_id", "kept")
+    withheld = [row for row in load(folder, "labels").to_pylist() if row["doc_id"] % 3 == 0]
+    assert np.mean([kept[row["doc_id"]] for row in withheld if row["quality"] and not row["toxic"]]) >= 0.99
+    assert np.mean([kept[row["doc_id"]] for row in withheld if row["quality"] and row["toxic"]]) <= 0.5
+    assert np.mean([kept[row["doc_id"]] for row in withheld if not row["quality"]]) <= 0.1
+
+
+def test_a_few_insults_spoil_good_prose_of_any_length(spark):
+    def insulting(seed: int, sentences: int) -> str:
+        return " ".join(f"{prose(seed + 1000 * n, 30)} {INSULTS[(seed + n) % 3]}" for n in range(sentences))
+
+    generated = [(n, insulting(n, 3) if n % 5 == 0 else prose(n, 90)) for n in range(100, 700)]
+    rows = [row[:2] for row in AWKWARD] + generated + [(700, insulting(700, 500))]
+    given = [(n, n % 5 != 0, n % 5 == 0) for n in range(100, 500)] + [(501, True, None), (105, True, False)]
+    given = table(spark, dict(doc_id="long", good="boolean", toxic="boolean"), given)
+    found = records(resample_by_importance(documents(spark, rows), given, QUALITY))
+    assert len(found) == len(rows)
+    assert {row["doc_id"] for row in found if not row["kept"]} == set(range(100, 701, 5))
+    assert [row["log_weight"] for row in found if row["doc_id"] in (1, 2, 3)] == approx([0, 0, 0])
+
+
+def test_the_taint_is_a_distribution_whose_markers_are_both_frequent_and_telling():
+    sound, tainted = np.array([9000.0, 900, 1, 0, 99]), np.array([900.0, 200, 40, 0.5, 10])
+    taint = fit_taint(tainted, sound)
+    assert taint.markers.tolist() == [2]
+    lifts = np.exp([taint.log_ratio(np.array([word])) for word in range(5)])
+    assert lifts @ sound / sound.sum() == approx(1, abs=0.01)
+    assert taint.log_ratio(np.array([2, 4, 2])) == approx(np.log(lifts[[2, 4, 2]]).sum())
+    assert [fit_taint(*counts) for counts in [(sound, sound), (0 * sound, sound), (sound, 0 * sound)]] == [None] * 3
+
+
 def test_awkward_documents_and_labels_get_the_weights_of_plain_counting(spark):
     generated = [(n, junk(n) if n % 5 == 0 else prose(n)) for n in range(100, 400)]
     given = [(n, n % 5 != 0) for n in range(100, 300)]
@@ -38,7 +85,8 @@ def test_awkward_documents_and_labels_get_the_weights_of_plain_counting(spark):
     found = records(resample_by_importance(documents(spark, rows), labels(spark, given), settings))
 
     trains = {n for (n,) in spark.range(100, 300).where("id % 5 != 0 AND pmod(xxhash64(id), 3) != 0").collect()}
-    counts = [np.bincount(ngram_buckets((text or "").encode(), 2**10), minlength=2**11) for _, text in rows]
+    tokens = [token_hashes((text or "").encode()) for _, text in rows]
+    counts = [np.bincount(ngram_buckets(own, 2**10), minlength=2**11) for own in tokens]
     distinct = dict(zip((text for _, text in rows), counts)).values()
     ratios = log_ratios(sum(distinct), sum(own for own, row in zip(counts, rows) if row[0] in trains), settings)
     expected = Counter((row[0], round(own @ ratios, 4)) for own, row in zip(counts, rows))

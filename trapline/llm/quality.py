@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
 from trapline.llm.corpus import ROW_KEY, TEXT_BYTES, in_small_batches, map_texts, without
+from trapline.llm.quality_taint import fit_taint
 from trapline.operators.joins import hot_keys, lookup_join
 from trapline.operators.running import numbered
 from trapline.session import materialize
@@ -36,6 +37,12 @@ FAMILY = r"""coalesce(
     array_min(transform(split(text, '[.\n]'), sentence -> IF(octet_length(sentence) > 40, xxhash64(sentence), NULL))),
     xxhash64(text)) AS family"""
 
+# A count within this many standard errors of the expected one is put down to chance.
+NOISE_IN_ERRORS = 2
+
+# The kinds of text that are counted, each in a row of its own.
+KINDS = RAW, TARGET, TAINTED, SOUND = range(4)
+
 
 @dataclass(frozen=True)
 class Resampling:
@@ -46,6 +53,9 @@ class Resampling:
     labelled documents are used, chosen by a hash of their id. One in ``held_out_every`` of them does not train the
     target model but calibrates the size of the sample, unless ``keep_share`` sets that size. Only a document whose
     log weight is below minus ``least_evidence`` makes the sample smaller, which protects very short texts.
+
+    ``taint`` names a boolean column of the labels for a flaw that shows in only a few words, such as toxicity. The
+    words are told apart by ``taint_buckets`` hash buckets.
     """
 
     buckets: int = 2**15
@@ -56,56 +66,96 @@ class Resampling:
     least_evidence: float = 10.0
     keep_share: float | None = None
     seed: int = 0
+    taint: str | None = None
+    taint_buckets: int = 2**20
 
     def __post_init__(self) -> None:
         if self.keep_share is not None and not 0 <= self.keep_share <= 1:
             raise ValueError("the share to keep must be from 0 to 1")
 
 
-def ngram_buckets(text: bytes, buckets: int) -> np.ndarray:
-    """The bucket of every token, and above those the bucket of every pair of neighbouring tokens.
+def token_hashes(text: bytes) -> np.ndarray:
+    """The hash of every token.
 
     A token that equals those two and four places before it becomes :data:`ECHO`. Text that stutters thus looks
     alike whatever it repeats, which counts of the words themselves could never show.
     """
     tokens = np.fromiter(map(zlib.crc32, TOKEN.findall(text)), np.uint64)
     tokens[4:][(tokens[4:] == tokens[2:-2]) & (tokens[4:] == tokens[:-4])] = ECHO
+    return tokens
+
+
+def ngram_buckets(tokens: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of every token, and above those the bucket of every pair of neighbouring tokens."""
     pairs = (tokens[:-1] * SCATTER + tokens[1:]) * SCATTER >> 32
     return np.concatenate([tokens % buckets, buckets + pairs % buckets]).astype(np.int32)
 
 
-def _ngram_counts(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams per bucket in all texts, and in those that are ``is_target``. Each task adds up its own first.
+def _bucket_counts(texts: DataFrame, settings: Resampling) -> np.ndarray:
+    """The counts per bucket for each of the :data:`KINDS`, in one pass. Each task adds up its own first.
+
+    They are the n-grams of all texts and of those that are ``is_target``, and the documents that hold a word among
+    those where ``is_tainted`` is true and where it is false.
 
     The members of a large ``family`` count for a fraction each. A good text that was copied a million times but never
     labelled would otherwise make its own n-grams look like junk, and all its copies would be rejected.
     """
+    shape = len(KINDS), max(2 * settings.buckets, settings.taint_buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        others, target = np.zeros((2, 2 * buckets))
+        counts = np.zeros(shape)
         for batch in batches:
-            for text, is_target, share in zip(*batch.to_pydict().values()):
-                np.add.at(target if is_target else others, ngram_buckets(text, buckets), share)
-        used = np.flatnonzero(others + target)
-        yield pa.record_batch({"bucket": used, "raw": (others + target)[used], "target": target[used]})
+            for text, is_target, is_tainted, share in zip(*batch.to_pydict().values()):
+                tokens = token_hashes(text)
+                np.add.at(counts[TARGET if is_target else RAW], ngram_buckets(tokens, settings.buckets), share)
+                if is_tainted is not None:
+                    counts[TAINTED if is_tainted else SOUND, np.unique(tokens % settings.taint_buckets)] += share
+        counts[RAW] += counts[TARGET]
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": used, "n": counts.flat[used]})
 
     families = F.broadcast(hot_keys(materialize(texts.select("family")), "family", 1))
-    shares = texts.join(families, "family", "left").selectExpr("text", "is_target", "1D / coalesce(_lanes, 1) AS share")
-    partial = in_small_batches(shares).mapInArrow(count, "bucket long, raw double, target double")
-    totals = partial.groupBy("bucket").agg(*named(raw="sum(raw)", target="sum(target)")).toArrow()
-    counts = np.zeros((2, 2 * buckets))
-    counts[:, totals["bucket"].to_numpy()] = totals["raw"].to_numpy(), totals["target"].to_numpy()
-    return counts[0], counts[1]
+    shares = derive(texts.join(families, "family", "left"), share="1D / coalesce(_lanes, 1)")
+    shares = in_small_batches(shares.select("text", "is_target", "is_tainted", "share"))
+    totals = shares.mapInArrow(count, "cell long, n double").groupBy("cell").agg(*named(n="sum(n)")).toArrow()
+    counts = np.zeros(shape)
+    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    return counts
 
 
 def log_ratios(raw: np.ndarray, target: np.ndarray, settings: Resampling) -> np.ndarray:
-    """Per bucket, the log of its probability under the target model over that under the raw model."""
+    """Per bucket, the log of its probability under the target model over that under the raw model.
+
+    Each target count is first moved towards the expected one by as much as chance explains. That noise would
+    otherwise add up against any long text that the target model has not seen.
+    """
     expected = raw * target.sum() / max(raw.sum(), 1)
-    ratio = (target + settings.smoothing) / (expected + settings.smoothing)
+    noise = NOISE_IN_ERRORS * np.sqrt(expected)
+    ratio = (np.clip(expected, target - noise, target + noise) + settings.smoothing) / (expected + settings.smoothing)
     ratio /= np.average(ratio, weights=raw) if raw.any() else 1
     return np.log(settings.raw_share + (1 - settings.raw_share) * ratio)
 
 
+def _weigher(counts: np.ndarray, tainted_share: float, settings: Resampling) -> Callable[[bytes], float]:
+    """The function that gives a text's log importance weight.
+
+    Raw text is a mixture: by the ``tainted_share`` it is target text with the taint, and else it follows the counts
+    of the whole corpus. Against those counts alone, enough good words would outweigh any number of insults.
+    """
+    ratios = log_ratios(*counts[[RAW, TARGET], : 2 * settings.buckets], settings)
+    taint = fit_taint(counts[TAINTED], counts[SOUND])
+
+    def log_weight(text: bytes) -> float:
+        tokens = token_hashes(text)
+        against_corpus = ratios[ngram_buckets(tokens, settings.buckets)].sum()
+        if taint is None:
+            return against_corpus
+        as_tainted = math.log(tainted_share) + taint.log_ratio((tokens % settings.taint_buckets).astype(np.int64))
+        return -np.logaddexp(math.log1p(-tainted_share) - against_corpus, as_tainted)
+
+    return log_weight
+
+
 def separating_weight(log_weights: np.ndarray, is_good: np.ndarray, highest: float) -> float:
     """The log weight above which the fewest labelled documents are misjudged, in the middle of its gap.
 
@@ -128,21 +178,29 @@ def _sample_size(weighted: DataFrame, settings: Resampling) -> int:
     return weighted.where(F.col("log_weight") > limit).count()
 
 
-def _verdicts(documents: DataFrame, labels: DataFrame, settings: Resampling) -> DataFrame:
-    """Each row's ``row_key``, ``log_weight``, ``sampling_key`` and whether it is ``kept``."""
-    known = labels.where("doc_id IS NOT NULL AND good IS NOT NULL").groupBy("doc_id").agg(*named(good="every(good)"))
+def _labelled_sample(labels: DataFrame, settings: Resampling) -> DataFrame:
+    """One row per chosen ``doc_id``: whether it is ``good``, ``is_held_out`` and, unless it is that, ``is_tainted``."""
+    known = labels.where("doc_id IS NOT NULL AND good IS NOT NULL").groupBy("doc_id")
+    taint = F.col(settings.taint) if settings.taint else F.lit(None).cast("boolean")
+    known = known.agg(F.every("good").alias("good"), F.some(taint).alias("is_tainted"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_labelled)
     sample = derive(sample, is_held_out=f"pmod(xxhash64(doc_id), {settings.held_out_every}) = 0")
-    texts = documents.selectExpr("doc_id", ROW_KEY, FAMILY, TEXT_BYTES)
-    texts = lookup_join(texts, materialize(sample), "doc_id", "left")
+    return materialize(derive(sample, is_tainted="IF(is_held_out, NULL, is_tainted)"))
 
-    counts = _ngram_counts(derive(texts, is_target="good AND NOT is_held_out"), settings.buckets)
-    ratios = log_ratios(*counts, settings)
+
+def _verdicts(documents: DataFrame, labels: DataFrame, settings: Resampling) -> DataFrame:
+    """Each row's ``row_key``, ``log_weight``, ``sampling_key`` and whether it is ``kept``."""
+    sample = _labelled_sample(labels, settings)
+    texts = lookup_join(documents.selectExpr("doc_id", ROW_KEY, FAMILY, TEXT_BYTES), sample, "doc_id", "left")
+
+    counts = _bucket_counts(derive(texts, is_target="good AND NOT is_held_out"), settings)
+    tainted_share = sample.selectExpr("avg(CAST(is_tainted AS INT))").first()[0]
+    log_weight = _weigher(counts, tainted_share, settings)
 
     def weigh(batch: pa.Array) -> list[float]:
-        return [ratios[ngram_buckets(text, settings.buckets)].sum() for text in batch.to_pylist()]
+        return [log_weight(text) for text in batch.to_pylist()]
 
-    weighted = map_texts(texts.drop("doc_id", "family"), weigh, "log_weight double")
+    weighted = map_texts(texts.drop("doc_id", "family", "is_tainted"), weigh, "log_weight double")
     # The noise comes from a hash, so a task that runs again draws the same.
     uniform = f"(shiftrightunsigned(xxhash64(row_key, {settings.seed}), 12) + 0.5D) / {2**52}"
     weighted = materialize(derive(weighted, sampling_key=f"log_weight - ln(-ln({uniform}))"))
@@ -162,10 +220,14 @@ def resample_by_importance(documents: DataFrame, labels: DataFrame, settings: Re
     which best separates held-out good and bad ones. Returns one row per input row: ``doc_id``, ``log_weight``,
     ``sampling_key`` and ``kept``. The texts are never shuffled.
 
+    If the settings name a ``taint``, the model of all documents gets a second component for tainted text, so that
+    good prose with a few of its marker words weighs little. A word becomes a marker after about seven labelled
+    documents; without any the taint has no effect. A null taint is unknown, and taints that disagree count as true.
+
     A null, empty or blank text has log weight 0, and texts of any length are read whole. Repeated rows tie, and
-    rows that tie with the k-th all stay. A label with a null is ignored, and labels that disagree count as bad.
-    Without a bad held-out document nothing is rejected. Null ids are carried through, other columns are ignored,
-    and no rows give no rows.
+    rows that tie with the k-th all stay. A label whose id or ``good`` is null is ignored, and labels that disagree
+    count as bad. Without a bad held-out document nothing is rejected. Null ids are carried through, other columns are
+    ignored, and no rows give no rows.
     """
     return _verdicts(documents, labels, settings).select("row_key.doc_id", "log_weight", "sampling_key", "kept")
 

@@ -11,7 +11,7 @@ from trapline.llm.exact_dedup import exact_duplicate_groups
 from trapline.llm.html_extraction import extract_main_text, fit_weights, self_labelled_pages
 from trapline.llm.line_dedup import remove_boilerplate_lines
 from trapline.llm.packing import pack_documents
-from trapline.llm.quality import resample_by_importance
+from trapline.llm.quality import Resampling, resample_by_importance
 from trapline.llm.simhash import near_duplicate_groups
 from trapline.llm.token_counts import count_tokens, read_vocabulary
 from trapline.llm.url_filters import Rule, judge_urls, outcomes_from_documents
@@ -24,11 +24,13 @@ URL_RULES = (
     Rule("block", "net", "/fr/"),
 )
 
+QUALITY = Resampling(taint="toxic")
+
 
 def read_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The labels as (``doc_id``, ``good``): of good quality and not known to be toxic, or null if unknown."""
+    """Per ``doc_id``, whether it is ``good`` (of good quality and not known to be toxic) and ``toxic``, or null."""
     labels = read_corpus_table(spark, sf_dir, "labels")
-    return labels.selectExpr("doc_id", "quality = 1 AND toxic IS DISTINCT FROM 1 AS good")
+    return labels.selectExpr("doc_id", "quality = 1 AND toxic IS DISTINCT FROM 1 AS good", "toxic = 1 AS toxic")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,8 +61,8 @@ def chat_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's importance weight, and whether it is drawn as one like the good ones."""
-    return resample_by_importance(read_corpus_table(spark, sf_dir, "documents"), read_labels(spark, sf_dir))
+    """Each document's importance weight, and whether it is drawn as one like the good ones: neither junk nor toxic."""
+    return resample_by_importance(read_corpus_table(spark, sf_dir, "documents"), read_labels(spark, sf_dir), QUALITY)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
