@@ -13,14 +13,14 @@ from trapline.llm.decontamination import drop_contaminated
 from trapline.llm.exact_dedup import drop_exact_duplicates
 from trapline.llm.packing import pack_documents
 from trapline.llm.quality import drop_low_quality
-from trapline.llm.queries import read_labels
+from trapline.llm.queries import QUALITY, read_labels
 from trapline.llm.simhash import drop_near_duplicates
 from trapline.session import new_shared_dir, working_tables
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resemble those labelled good. Repeated rows stay or go together."""
-    return drop_low_quality(docs, read_labels(spark, sf_dir))
+    """Keep the documents that resemble those labelled good and not toxic. Repeated rows stay or go together."""
+    return drop_low_quality(docs, read_labels(spark, sf_dir), QUALITY)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
