@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.samples import LONG, prose, table
+from tests.llm.samples import LONG, bag, prose, table
 from tests.support import by_key, load, records
 from trapline.llm.chat import Budget, choose_spans, format_chats
 from trapline.llm.chat_audit import conversation_digests
@@ -82,6 +82,14 @@ def test_windows_fit_keep_the_system_turn_and_train_on_each_answer_once(spark, t
     assert_reads_back(windows, conversations)
 
 
+def test_windows_read_back_however_they_are_scattered(spark):
+    rows = [*talk(1, 61, True), *talk(2, 7, False), *talk(None, 17, True), *talk(3, 1, False)]
+    windows = format_chats(table(spark, TURN, rows), budget=Budget(max_tokens=60, segment_turns=8))
+    assert set(bag(windows, "conv_id", "total_turns")) == {(1, 61), (2, 7), (None, 17), (3, 1)}
+    assert_reads_back(windows.repartition(5), in_order(rows))
+    assert_reads_back(windows.coalesce(1).sortWithinPartitions("conv_id", "text"), in_order(rows))
+
+
 def test_the_sample_conversations_read_back(spark, medium_dir):
     rows = [tuple(row.values()) for row in load(medium_dir, "conversations").to_pylist()]
     assert_reads_back(chat_windows(spark, medium_dir), in_order(rows))

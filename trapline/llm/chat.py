@@ -22,8 +22,8 @@ from trapline.operators.rows import earliest
 from trapline.operators.running import numbered
 from trapline.session import materialize
 
-WINDOWS = """conv_id long, first_turn long, new_turns int, repeated_turns int, n_tokens long, over_budget boolean,
-    text string, loss_spans array<struct<start: long, stop: long>>"""
+WINDOWS = """conv_id long, total_turns long, first_turn long, new_turns int, repeated_turns int, n_tokens long,
+    over_budget boolean, text string, loss_spans array<struct<start: long, stop: long>>"""
 
 TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
 
@@ -86,7 +86,7 @@ def _segment_windows(segment: dict, budget: Budget) -> Iterator[dict]:
             window = _window([], system + turns[:stop], budget)
         else:
             window = _window(system + turns[first:start], turns[start:stop], budget)
-        yield dict(conv_id=segment["conv_id"], first_turn=position, **window)
+        yield dict(conv_id=segment["conv_id"], total_turns=segment["total_turns"], first_turn=position, **window)
         position += window["new_turns"]
 
 
@@ -94,7 +94,8 @@ def _whole_conversations(turns: DataFrame) -> DataFrame:
     """Conversations that are one segment each."""
     ordered = f"array_sort(collect_list(struct({', '.join(TURN_ORDER)})))"
     gathered = turns.groupBy("conversation").agg(*named(turns=f"transform({ordered}, t -> struct(t.role, t.text))"))
-    return derive(gathered, first_turn="0L", context_turns="0L", has_system="turns[0].role = 'system'")
+    has_system = "turns[0].role = 'system'"
+    return derive(gathered, total_turns="size(turns)", first_turn="0L", context_turns="0L", has_system=has_system)
 
 
 def _segmented_conversations(turns: DataFrame, budget: Budget) -> DataFrame:
@@ -106,11 +107,12 @@ def _segmented_conversations(turns: DataFrame, budget: Budget) -> DataFrame:
     placed = salted_join(steps, openings.select("conversation", "first_step"), "conversation")
     placed = derive(placed, position="step - first_step")
     homes = f"array_distinct(array(position DIV {size}, (position + {budget.history_turns}) DIV {size}))"
-    dealt = placed.selectExpr("conversation", f"explode({homes}) AS segment", "position", "role", "text")
+    whole = ("conversation", "total_turns")
+    dealt = placed.selectExpr(*whole, f"explode({homes}) AS segment", "position", "role", "text")
     later = placed.where(f"position > 0 AND position % {size} = 0")
-    later = later.selectExpr("conversation", f"position DIV {size} AS segment", "0L AS position")
+    later = later.selectExpr(*whole, f"position DIV {size} AS segment", "0L AS position")
     systems = salted_join(later, openings.where("role = 'system'").drop("first_step"), "conversation")
-    segments = derive(dealt.unionByName(systems), first_turn=f"segment * {size}").groupBy("conversation", "first_turn")
+    segments = derive(dealt.unionByName(systems), first_turn=f"segment * {size}").groupBy(*whole, "first_turn")
     return segments.agg(
         *named(
             turns="transform(array_sort(collect_list(struct(position, role, text))), t -> struct(t.role, t.text))",
@@ -129,12 +131,12 @@ def _segments(conversations: DataFrame, budget: Budget) -> DataFrame:
         "make_valid_utf8(coalesce(role, '')) AS role",
         TEXT,
     )
-    long = turns.groupBy("conversation").count().where(F.col("count") > budget.segment_turns)
-    long = materialize(long.select("conversation"))
+    lengths = turns.groupBy("conversation").agg(*named(total_turns="count(*)"))
+    long = materialize(lengths.where(F.col("total_turns") > budget.segment_turns))
     if long.isEmpty():
         return _whole_conversations(turns)
     join = join_for(long)
-    segments = _segmented_conversations(join(turns, long, "conversation", "left_semi"), budget)
+    segments = _segmented_conversations(join(turns, long, "conversation"), budget)
     return segments.unionByName(_whole_conversations(join(turns, long, "conversation", "left_anti")))
 
 
@@ -143,8 +145,9 @@ def format_chats(conversations: DataFrame, tokenizer_path: str | None = None, bu
 
     Every window repeats an opening system turn and as much recent history as the budget allows. Each turn is new
     in exactly one window, and an assistant text is a target only there. Returns one row per window: ``conv_id``,
-    ``first_turn`` (the place of its first new turn, from 0), ``new_turns``, the ``repeated_turns`` before those,
-    ``n_tokens``, ``over_budget``, ``text`` and ``loss_spans`` (ranges of code points in it).
+    the conversation's ``total_turns``, ``first_turn`` (the place of its first new turn, from 0), ``new_turns``, the
+    ``repeated_turns`` before those, ``n_tokens``, ``over_budget``, ``text`` and ``loss_spans`` (ranges of code points
+    in it).
 
     Nothing is dropped or cut: a turn too long for any window gets one that is flagged ``over_budget``. A null role
     or text is empty. Turns without a number come last, and ties go by role, then text. Repeated rows are turns of

@@ -21,7 +21,7 @@ DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, l
 DIGESTS_PER_BATCH = 10_000
 
 
-def _digest(windows: Iterable[dict]) -> dict:
+def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
     turns, targets = hashlib.sha256(), hashlib.sha256()
     totals = dict(n_turns=0, loss_chars=0, formatted_chars=0, n_windows=0)
     for window in windows:
@@ -33,23 +33,52 @@ def _digest(windows: Iterable[dict]) -> dict:
         totals["loss_chars"] += len(target)
         totals["formatted_chars"] += len(window["text"])
         totals["n_windows"] += 1
-    return dict(totals, turns_sha256=turns.hexdigest(), loss_sha256=targets.hexdigest())
+    return dict(totals, conv_id=conv_id, turns_sha256=turns.hexdigest(), loss_sha256=targets.hexdigest())
+
+
+def _by_conversation(rows: Iterable[dict]) -> Iterator[tuple[int | None, Iterator[dict]]]:
+    return groupby(rows, itemgetter("conv_id"))
+
+
+def _digest_locally(windows: DataFrame) -> DataFrame:
+    """Replace the windows of each conversation that lies whole within a batch by its ``digest``; pass on the others."""
+    schema = StructType([*windows.schema, *StructType.fromDDL(f"digest struct<{DIGESTS}>")]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for conv_id, run in _by_conversation(batch.to_pylist()):
+                own = sorted(run, key=itemgetter("first_turn"))
+                is_whole = sum(window["new_turns"] for window in own) == own[0]["total_turns"]
+                rows += [dict(conv_id=conv_id, digest=_digest(conv_id, own))] if is_whole else own
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return in_small_batches(windows).mapInArrow(combine, schema)
+
+
+def _finish(rows: Iterable[dict]) -> Iterator[dict]:
+    """The digests that are ready, and those of the remaining windows, which come in order."""
+    for conv_id, own in _by_conversation(rows):
+        for is_ready, run in groupby(own, lambda row: row["digest"] is not None):
+            yield from map(itemgetter("digest"), run) if is_ready else [_digest(conv_id, run)]
 
 
 def conversation_digests(windows: DataFrame) -> DataFrame:
-    """One row per conversation, computed from the windows' texts and masks alone.
+    """One row per conversation, computed from the windows' texts and masks alone, in whatever order they come.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256`` all text under the
-    loss mask. SHA-256 cannot be computed in parts, so a conversation's windows pass through one task in order;
-    they are streamed, never gathered.
+    loss mask. A conversation whose windows lie together, as most do after formatting, is digested where it is. Only
+    the others' texts are shuffled: SHA-256 cannot be computed in parts, so their windows pass through one task in
+    order, streamed and never gathered.
     """
     schema = to_arrow_schema(StructType.fromDDL(DIGESTS))
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        digests = (dict(_digest(own), conv_id=conv_id) for conv_id, own in groupby(rows, itemgetter("conv_id")))
+        digests = _finish(row for batch in batches for row in batch.to_pylist())
         while some := list(islice(digests, DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    needed = in_small_batches(windows.select("conv_id", "first_turn", "repeated_turns", "text", "loss_spans"))
-    return needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(read_back, DIGESTS)
+    needed = windows.select("conv_id", "total_turns", "first_turn", "new_turns", "repeated_turns", "text", "loss_spans")
+    partial = _digest_locally(needed).repartition("conv_id")
+    return partial.sortWithinPartitions("conv_id", "first_turn").mapInArrow(read_back, DIGESTS)
