@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -23,7 +26,12 @@ def outcomes(spark, hosts: dict[str, tuple[int, int]], *others):
     return table(spark, dict(url="string", bad="boolean"), [*rows, *others])
 
 
-def test_the_longest_fitting_rule_decides(spark):
+def rule_table(spark, rules):
+    return table(spark, dict.fromkeys(Rule._fields, "string"), rules)
+
+
+@pytest.mark.parametrize("as_table", [False, True])
+def test_the_longest_fitting_rule_decides(spark, as_table):
     cases = {
         None: ("", "", None, "allow"),
         "example.com/en/": ("", "", None, "allow"),
@@ -38,12 +46,39 @@ def test_the_longest_fitting_rule_decides(spark):
         "http://a.tie/": ("a.tie", "/", "tie/", "block"),
     }
     rules = [*URL_RULES, Rule("allow", "tie"), Rule("block", "tie")]
+    if as_table:
+        rules = rule_table(spark, [*rules, *rules, (None, "net", "/"), ("block", None, "/"), ("allow", "TIE", None)])
     judged = judge_urls(pages(spark, [*cases, None]), outcomes(spark, {}), rules)
     assert sorted(bag(judged, "host", "path", "rule", "verdict").elements(), key=repr) == sorted(
         [*cases.values(), cases[None]], key=repr
     )
 
 
+def test_a_blocklist_too_large_to_broadcast_gives_what_trying_every_rule_gives(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    draw = random.Random(0)
+
+    def address() -> tuple[str, str]:
+        labels, letters = draw.choices("abcde", k=draw.randint(1, 4)), draw.choices("xyz/", k=draw.randint(1, 4))
+        return ".".join(labels), "/" + "".join(letters)
+
+    def longest(host: str, path: str) -> tuple[str | None, str]:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
+        return (best.host + best.path, best.verdict) if best else (None, "allow")
+
+    rules = [Rule(draw.choice(["allow", "block"]), *address()) for _ in range(600)]
+    addresses = [address() for _ in range(300)]
+    given = pages(spark, [f"http://{host}{path}" for host, path in addresses])
+    judged = judge_urls(given, outcomes(spark, {}), rule_table(spark, rules))
+    assert bag(judged, "host", "path", "rule", "verdict") == Counter((*one, *longest(*one)) for one in addresses)
+
+
+def test_an_empty_blocklist_blocks_nothing(spark):
+    judged = judge_urls(pages(spark, ["http://a.com/", None]), outcomes(spark, {}), rule_table(spark, []))
+    assert bag(judged, "rule", "verdict") == {(None, "allow"): 2}
+
+
 @pytest.mark.parametrize("broadcast_rows", [500_000, 0])
 def test_evidence_blocks_a_host_and_carries_over_to_its_domain(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)

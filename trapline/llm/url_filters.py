@@ -78,6 +78,48 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*found)
 
 
+def _rule_table(rules: DataFrame) -> DataFrame:
+    """Each rule as keys of fixed size, the ``labels`` of its host, its ``path_chars`` and its ``rank`` among others."""
+    rules = rules.select("verdict", "host", "path").where("verdict IS NOT NULL AND host IS NOT NULL")
+    refusal = "raise_error(concat('a rule must allow or block, not ', verdict))"
+    rules = derive(
+        rules,
+        verdict=f"IF(verdict IN ('allow', 'block'), verdict, {refusal})",
+        host="lower(host)",
+        path="coalesce(path, '/')",
+    )
+    return rules.selectExpr(
+        "unhex(md5(host)) AS rule_host_key",
+        "unhex(md5(concat(host, '#', path))) AS rule_key",
+        "size(split(host, '[.]')) AS labels",
+        "length(path) AS path_chars",
+        "struct(length(host) + length(path) AS chars, length(host) AS host_chars, verdict) AS rank",
+    )
+
+
+def _with_listed_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``rule`` that :func:`_longest_rule` would choose, from a table of rules of any size.
+
+    A page looks up the endings of its host, and then the beginnings of its path at the lengths that these hosts'
+    rules have. A host with a million rules thus costs a page one lookup per length, not one per rule.
+    """
+    listed = materialize(_rule_table(rules).distinct())
+    lengths = materialize(listed.select("rule_host_key", "path_chars").distinct())
+    most_labels = listed.selectExpr("coalesce(max(labels), 1)").first()[0]
+    pages = derive(pages, address_key="unhex(md5(concat(host, '#', path)))")
+
+    endings = derive(pages, labels=f"explode(sequence(1, least({most_labels}, size(split(host, '[.]')))))")
+    endings = endings.selectExpr("address_key", "path", "substring_index(host, '.', -labels) AS ending")
+    tries = lookup_join(derive(endings, rule_host_key="unhex(md5(ending))"), lengths, "rule_host_key")
+    tries = tries.selectExpr("address_key", "unhex(md5(concat(ending, '#', left(path, path_chars)))) AS rule_key")
+    fitting = lookup_join(tries, listed.select("rule_key", "rank"), "rule_key")
+    best = materialize(fitting.groupBy("address_key").agg(*named(rank="max(rank)")))
+
+    name = "concat(right(host, rank.host_chars), left(path, rank.chars - rank.host_chars))"
+    rule = f"IF(rank IS NULL, NULL, struct({name} AS name, rank.verdict AS verdict))"
+    return derive(lookup_join(pages, best, "address_key", "left"), rule=rule).drop("address_key", "rank")
+
+
 def prior_strength(groups: DataFrame) -> float:
     """How many pages a parent's rate is worth to a child, by the beta-binomial method of moments.
 
@@ -132,7 +174,7 @@ def _lower_bound(confidence: float) -> str:
 
 
 def judge_urls(
-    pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), settings: Reputation = Reputation()
+    pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] | DataFrame = (), settings: Reputation = Reputation()
 ) -> DataFrame:
     """Allow or block each of the pages (``page_id``, ``url``), having learned from outcomes (``url``, ``bad``).
 
@@ -142,13 +184,18 @@ def judge_urls(
     posterior's lower bound is too high. Returns one row per input row: ``page_id``, ``host``, ``path``, ``rule``,
     ``verdict``, ``bad_share`` and ``bad_share_bound``. Only built-in functions run.
 
+    A few ``rules`` are best given as a list, which needs no join. Give a whole blocklist as a table (``verdict``,
+    ``host``, ``path``); there a null path is ``/``, and a row without a verdict or a host is ignored.
+
     A null url or one without ``://`` has an empty host and path; the empty host has a reputation like any other.
     Urls of any length are read whole. Of equally long rules the longer host wins, then the block. Null outcomes
     are ignored, repeated ones each count, and with none at all only rules block. Repeated pages get equal results,
     null ids are carried through, other columns are ignored, and no rows give no rows.
     """
-    judged = _with_posterior(_with_address(pages.select("page_id", "url"), settings), outcomes, settings)
-    judged = derive(judged, rule=_longest_rule(rules), bad_share_bound=_lower_bound(settings.confidence))
+    pages = _with_address(pages.select("page_id", "url"), settings)
+    is_table = isinstance(rules, DataFrame)
+    ruled = _with_listed_rule(pages, rules) if is_table else derive(pages, rule=_longest_rule(rules))
+    judged = derive(_with_posterior(ruled, outcomes, settings), bad_share_bound=_lower_bound(settings.confidence))
     return judged.selectExpr(
         "page_id",
         "host",
