@@ -9,9 +9,12 @@ from tests.support import add_file
 ITEM = prose(900, 30)
 CLEAN = {n: prose(n) for n in range(100, 200)}
 
+# Good prose with a made-up insult.
+TOXIC = {n: f"grubwit {prose(n)} grubwit {prose(n + 100, 5)} grubwit" for n in range(400, 440)}
+
 # Made-up documents, each of which one stage must remove.
 PLANTED = {
-    "quality_classifier": {n: " | ".join(prose(n).split()) for n in range(200, 230)},
+    "quality_classifier": {n: " | ".join(prose(n).split()) for n in range(200, 230)} | TOXIC,
     "exact_dedup": {50: CLEAN[100].capitalize(), 51: CLEAN[100]},
     "simhash_near_dedup": {300: f"{LONG} ba"},
     "benchmark_decontamination": {301: f"{prose(301)} {ITEM}"},
@@ -22,9 +25,10 @@ PLANTED = {
 def corpus_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     texts = {5: LONG} | CLEAN | {n: text for planted in PLANTED.values() for n, text in planted.items()}
-    labelled = range(120, 220)
+    labels = [dict(doc_id=n, quality=int(n < 200), toxic=0) for n in range(120, 220)]
+    labels += [dict(doc_id=n, quality=1, toxic=1) for n in range(400, 425)]
     add_file(folder, "documents", pa.table({"doc_id": list(texts), "text": list(texts.values()), "kept": list(texts)}))
-    add_file(folder, "labels", pa.Table.from_pylist([dict(doc_id=n, quality=int(n < 200), toxic=0) for n in labelled]))
+    add_file(folder, "labels", pa.Table.from_pylist(labels))
     add_file(folder, "benchmark", pa.table({"item_id": [1], "text": [ITEM]}))
     return str(folder)
 
