@@ -12,7 +12,7 @@ from tests.llm.samples import AWKWARD, LONG, bag, documents, prose
 from trapline.functions.expressions import literal_table
 from trapline.llm import components, simhash
 from trapline.llm.components import connected_components
-from trapline.llm.simhash import block_masks, link_fingerprints, near_duplicate_groups
+from trapline.llm.simhash import _tiles, block_masks, link_fingerprints, near_duplicate_groups
 from trapline.operators import joins
 
 
@@ -32,8 +32,8 @@ def least_reachable(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-def is_close(a: int, b: int) -> bool:
-    return ((a ^ b) % 2**64).bit_count() <= 3
+def is_close(a: int, b: int, max_distance: int = 3) -> bool:
+    return ((a ^ b) % 2**64).bit_count() <= max_distance
 
 
 def test_groups_are_those_of_comparing_all_pairs(spark):
@@ -66,19 +66,34 @@ def test_keys_widen_with_the_corpus():
     assert narrowest == [31, 40]
 
 
-def test_a_crowded_key_is_tiled_and_loses_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("max_key_size, max_distance", [(4096, 3), (40, 3), (8, 1)])
+def test_a_crowd_is_tiled_or_split_again_and_loses_no_link(spark, monkeypatch, max_key_size, max_distance):
+    monkeypatch.setattr(simhash, "MAX_KEY_SIZE", max_key_size)
     monkeypatch.setattr(simhash, "TILE_SIZE", 16)
     monkeypatch.setattr(simhash, "COMPARISONS_IN_MEMORY", 5_000)
     draw = random.Random(1)
     unstable = [63, *draw.sample(range(63), 17)]
     crowd = {sum(1 << bit for bit in unstable if draw.random() < 0.3) - 2**63 for _ in range(400)}
-    close = [(a, b) for a, b in combinations(crowd, 2) if is_close(a, b)]
-    links = link_fingerprints(literal_table(spark, [[bits] for bits in crowd], dict(bits="long")))
+    close = [(a, b) for a, b in combinations(crowd, 2) if is_close(a, b, max_distance)]
+    links = link_fingerprints(literal_table(spark, [[bits] for bits in crowd], dict(bits="long")), max_distance)
     expected = {node: root for node, root in least_reachable(crowd, close).items() if node != root}
     assert dict(connected_components(links).collect()) == expected
     assert len(set(expected.values())) > 1 and links.count() < len(close)
 
 
+def test_no_key_stays_crowded_and_every_close_pair_still_shares_one(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "MAX_KEY_SIZE", 30)
+    # These bits are left out together by a first key and again by one of its finer keys.
+    left_out = [bit for bit in range(64) if bit % 6 < 3]
+    unstable, draw = [bit for place, bit in enumerate(left_out) if place % 6 < 3], random.Random(3)
+    crowd = {sum(1 << bit for bit in unstable if draw.random() < 0.3) for _ in range(300)}
+    levels = [tiles.collect() for tiles in _tiles(literal_table(spark, [[n] for n in crowd], dict(bits="long")), 3)]
+    keys = [sorted(tile.members) for tiles in levels for tile in tiles]
+    assert len(levels) == 3 and max(map(len, keys)) <= 30
+    close = {pair for pair in combinations(sorted(crowd), 2) if is_close(*pair)}
+    assert close and close <= {pair for members in keys for pair in combinations(members, 2)}
+
+
 @pytest.mark.parametrize("rows_per_task", [1_000_000, 150])
 def test_components_join_up_across_tasks_with_a_hub_and_a_long_path(spark, monkeypatch, rows_per_task):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", rows_per_task)

@@ -15,10 +15,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trapline.functions.expressions import derive
 from trapline.llm.components import LINKS, connected_components, spanning_links
 from trapline.llm.corpus import ROW_KEY, TEXT_BYTES, in_small_batches, kept_once, map_texts
 from trapline.operators.joins import lookup_join, salted_join
-from trapline.operators.rows import earliest
+from trapline.operators.rows import earliest, stacked
 from trapline.session import materialize
 
 BITS = 64
@@ -26,7 +27,10 @@ HASH_SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
-# Fingerprints that share a key are compared in tiles of about this many, so that a crowded key spreads over tasks.
+# A key that more distinct fingerprints share is crowded: they are not compared under it but split into blocks again.
+MAX_KEY_SIZE = 4096
+
+# Fingerprints that share a key are compared in tiles of about this many.
 TILE_SIZE = 512
 
 COMPARISONS_IN_MEMORY = 1_000_000
@@ -55,6 +59,45 @@ def block_masks(max_distance: int, fingerprints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _finer_masks(max_distance: int) -> str:
+    """The formula for the masks that extend ``mask`` by the pigeonhole rule, applied to the bits that it leaves out."""
+    count = max_distance + min(max_distance, 3)
+    choices = [sum(1 << block for block in chosen) for chosen in combinations(range(count), count - max_distance)]
+    free = f"filter(transform(sequence(0, {BITS - 1}), n -> shiftleft(1L, n)), bit -> (mask & bit) = 0)"
+    added = f"filter({free}, (bit, place) -> getbit(chosen, place % {count}) = 1)"
+    finer = f"aggregate({added}, mask, (so_far, bit) -> so_far | bit)"
+    return f"transform(array({', '.join(map(str, choices))}), chosen -> {finer})"
+
+
+def _tiles(distinct: DataFrame, max_distance: int) -> Iterator[DataFrame]:
+    """Tables of the ``members`` of each ``tile`` of each shared ``block`` key, which has so many ``tiles``.
+
+    Close fingerprints under a crowded key differ only in the bits that it leaves out, so they also share one of its
+    finer keys. At three bits' distance each step halves the bits left out, and after two no key can be crowded.
+    """
+    masks = ", ".join(f"{mask}L" for mask in block_masks(max_distance, distinct.count()))
+    masked = distinct.selectExpr("bits", f"explode(array({masks})) AS mask")
+    while True:
+        keyed = derive(masked, block="xxhash64(mask, bits & mask)")
+        shared = materialize(keyed.groupBy("block").count().where("count > 1"))
+        is_crowded = F.col("count") > MAX_KEY_SIZE
+        sized = shared.where(~is_crowded).selectExpr("block", f"ceil(count / {TILE_SIZE}) AS tiles")
+        tiled = derive(lookup_join(keyed, sized, "block"), tile="pmod(xxhash64(bits), tiles)")
+        yield materialize(tiled.groupBy("block", "tiles", "tile").agg(F.collect_list("bits").alias("members")))
+        if shared.where(is_crowded).isEmpty():
+            return
+        crowd = materialize(lookup_join(keyed, shared.where(is_crowded), "block", "left_semi").drop("block"))
+        finer = derive(crowd.select("mask").distinct(), finer=f"explode({_finer_masks(max_distance)})")
+        masked = materialize(lookup_join(crowd, finer, "mask").selectExpr("bits", "finer AS mask").distinct())
+
+
+def _tile_pairs(tiles: DataFrame) -> DataFrame:
+    """Each tile's members (``these``) with its own and with those of each later tile of its key (``those``)."""
+    these = tiles.selectExpr("block", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "members AS these")
+    those = tiles.selectExpr("block", "explode(sequence(0L, tile)) AS low", "tile AS high", "members AS those")
+    return these.join(those, ["block", "low", "high"]).select("these", "those")
+
+
 def _close_pairs(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
     """Compare each row's ``these`` fingerprints with its ``those``; yields the close ones as two-row arrays."""
     for batch in batches:
@@ -71,22 +114,11 @@ def _close_pairs(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterat
 def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links (``node``, ``root``) that connect exactly what the close pairs of distinct ``bits`` would connect.
 
-    Tiles are joined on their block key and verified by Hamming distance. Each task passes on a spanning
-    forest of what it found, so a large group of near copies never becomes all of its pairs.
+    Tiles are joined on their block key and verified by Hamming distance. No key is crowded, so the comparisons per
+    fingerprint are bounded, and each task passes on a spanning forest of what it found. A large group of near
+    copies thus never becomes all of its pairs.
     """
-    masks = ", ".join(f"{mask}L" for mask in block_masks(max_distance, distinct.count()))
-    masked = distinct.selectExpr("bits", f"explode(array({masks})) AS mask")
-    keyed = masked.selectExpr("bits", "xxhash64(mask, bits & mask) AS block")
-    shared = keyed.groupBy("block").count().where("count > 1")
-    shared = materialize(shared.selectExpr("block", f"ceil(count / {TILE_SIZE}) AS tiles"))
-    tiles = materialize(
-        lookup_join(keyed, shared, "block")
-        .groupBy("block", "tiles", F.expr("pmod(xxhash64(bits), tiles) AS tile"))
-        .agg(F.collect_list("bits").alias("members"))
-    )
-    these = tiles.selectExpr("block", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "members AS these")
-    those = tiles.selectExpr("block", "explode(sequence(0L, tile)) AS low", "tile AS high", "members AS those")
-    candidates = in_small_batches(these.join(those, ["block", "low", "high"]).select("these", "those"))
+    candidates = in_small_batches(stacked(*map(_tile_pairs, _tiles(distinct, max_distance))))
     return candidates.mapInArrow(lambda batches: spanning_links(_close_pairs(batches, max_distance)), LINKS)
 
 
