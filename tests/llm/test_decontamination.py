@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.samples import AWKWARD, LONG, bag, documents, prose, table
 from tests.support import by_key, load, records
-from trapline.llm.decontamination import find_contamination
+from trapline.llm.decontamination import Matching, _excerpts, _hits, _item_windows, find_contamination
 from trapline.llm.queries import benchmark_leaks
 from trapline.operators import joins
 
@@ -57,6 +57,18 @@ def test_null_and_repeated_ids_are_judged_by_their_own_texts(spark):
     assert bag(found, "doc_id", "contaminated") == {(None, True): 1, (None, False): 1, (1, True): 2, (1, False): 1}
 
 
+def test_a_phrase_that_many_documents_and_items_share_is_one_excerpt_and_no_leak(spark):
+    opening = prose(1, 12)
+    questions = [f"{opening} q{'u' * n} {prose(100 + n, 30)}" for n in range(20)]
+    items = benchmark(spark, enumerate(questions))
+    rows = [(n, f"{prose(n + 200, n)} {opening} and nothing more") for n in range(50)]
+    given = documents(spark, [*rows, (50, questions[7]), (51, f"first {questions[7]}")])
+    excerpts = _excerpts(_hits(given, _item_windows(items, Matching()), Matching()))
+    assert sorted(bag(excerpts, "excerpt").values()) == [2, 50]
+    found = by_key(find_contamination(given, items), "doc_id", "item_ids")
+    assert found == {n: [7] if n >= 50 else [] for n in range(52)}
+
+
 def test_a_very_long_item_is_matched_whole(spark):
     found = find_contamination(documents(spark, [(1, f"before {LONG}")]), benchmark(spark, [(2, LONG)])).first()
     assert (found.item_ids, found.matched_tokens) == ([2], len(LONG.split()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
 from trapline.llm.corpus import ROW_KEY, without
-from trapline.operators.joins import fits_broadcast, salted_join, sieved
+from trapline.operators.joins import fits_broadcast, join_for_count, lookup_join, salted_join, sieved
 from trapline.session import materialize
 
 # A word, a number with its separators, or a sign that is a unit.
@@ -110,20 +110,35 @@ def _item_windows(benchmark: DataFrame, settings: Matching) -> DataFrame:
     return materialize(windows.distinct()).where(is_telling).drop("hashed")
 
 
-def _hits(windows: DataFrame, item_windows: DataFrame, window: int) -> DataFrame:
-    """Join on the pattern. If the benchmark cannot be broadcast, a sieve spares most of the shuffle."""
-    if fits_broadcast(item_windows.count() * max(1, window // 4)):
-        return windows.join(F.broadcast(item_windows), "pattern")
-    return salted_join(materialize(sieved(windows, item_windows, "pattern")), item_windows, "pattern")
+def _hits(documents: DataFrame, item_windows: DataFrame, settings: Matching) -> DataFrame:
+    """The documents' windows that some item has. If the patterns cannot be broadcast, a sieve spares most shuffling."""
+    widths = [row[0] for row in item_windows.selectExpr("size(item_fillers)").distinct().collect()]
+    canonical = _canonical(documents.selectExpr(ROW_KEY, "text"), "row_key")
+    windows = _windows(canonical, f"array({', '.join(map(str, sorted(widths) or [settings.window]))})")
+    windows, patterns = windows.select("row_key", "start", "pattern", "fillers"), item_windows.select("pattern")
+    if fits_broadcast(patterns.count()):
+        return windows.join(F.broadcast(patterns), "pattern", "left_semi")
+    return salted_join(materialize(sieved(windows, patterns, "pattern")), patterns.distinct(), "pattern", "left_semi")
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
-    """Merge the windows that lay an item over a document at the same shift, and judge their slots.
+def _excerpts(hits: DataFrame) -> DataFrame:
+    """Per ``row_key``, the ``excerpt``: a digest of its hits and their distances, on which alone its verdict depends.
+
+    A document has at most two hits per token, so its set is never larger than its own arrays of tokens.
+    """
+    marks = "array_sort(collect_set(struct(start, xxhash64(pattern, fillers) AS content)))"
+    relative = "transform(marks, mark -> xxhash64(mark.start - marks[0].start, mark.content))"
+    marked = hits.groupBy("row_key").agg(*named(marks=marks))
+    return marked.selectExpr("row_key", f"unhex(md5(array_join({relative}, ' '))) AS excerpt")
+
+
+def _alignments(matches: DataFrame) -> DataFrame:
+    """Merge the windows that lay an item over an excerpt at the same shift, and judge their slots.
 
     Returns their ``places`` in the item, ``consistency`` and ``is_refilled``. A slot conflicts if the item fills it
     like another but the document does not. No set here outgrows the item.
     """
-    matched = derive(hits, shift="start - item_start").selectExpr("*", "posexplode(fillers) AS (i, filler)")
+    matched = derive(matches, shift="start - item_start").selectExpr("*", "posexplode(fillers) AS (i, filler)")
     tokens = derive(matched, place="item_start + i", original="item_fillers[i]", is_slot=_is_slot("item_template[i]"))
 
     def distinct_in_slots(value: str) -> str:
@@ -135,22 +150,35 @@ def _alignments(hits: DataFrame) -> DataFrame:
         consistency=f"1 - {conflicts} / greatest(1, {distinct_in_slots('place')})",
         is_refilled="any(is_slot AND original != filler)",
     )
-    return tokens.groupBy("row_key", "item", "item_tokens", "shift").agg(*judgement)
+    return tokens.groupBy("excerpt", "item", "item_tokens", "shift").agg(*judgement)
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, settings: Matching) -> DataFrame:
-    """One row per ``row_key`` and leaked ``item``, with its ``matched_tokens`` and whether it ``is_refilled``."""
-    item_windows = _item_windows(benchmark, settings)
-    widths = [row[0] for row in item_windows.selectExpr("size(item_fillers)").distinct().collect()]
-    canonical = _canonical(documents.selectExpr(ROW_KEY, "text"), "row_key")
-    windows = _windows(canonical, f"array({', '.join(map(str, sorted(widths) or [settings.window]))})")
-    hits = _hits(windows.select("row_key", "start", "pattern", "fillers"), item_windows, settings.window)
-    consistent = _alignments(hits).where(F.col("consistency") >= settings.min_consistency)
-    places = derive(consistent, place="explode(places)").groupBy("row_key", "item", "item_tokens")
+def _leaks(matches: DataFrame, settings: Matching) -> DataFrame:
+    """One row per ``excerpt`` and leaked ``item``, with its ``matched_tokens`` and whether it ``is_refilled``."""
+    consistent = _alignments(matches).where(F.col("consistency") >= settings.min_consistency)
+    places = derive(consistent, place="explode(places)").groupBy("excerpt", "item", "item_tokens")
     covered = places.agg(*named(matched_tokens="size(collect_set(place))", is_refilled="any(is_refilled)"))
     return covered.where(f"matched_tokens >= least({settings.min_tokens}, {settings.min_share} * item_tokens)")
 
 
+def _contaminated(documents: DataFrame, benchmark: DataFrame, settings: Matching) -> DataFrame:
+    """Per ``row_key`` with a leak, its ``items``, the matched tokens of the ``best``, and whether any ``is_refilled``.
+
+    Only one document per excerpt meets the items. A phrase that many documents share with many items is thus
+    aligned once per item, and not once per document and item.
+    """
+    item_windows = _item_windows(benchmark, settings)
+    hits = materialize(_hits(documents, item_windows, settings))
+    excerpts = materialize(_excerpts(hits))
+    examples = materialize(excerpts.groupBy("excerpt").agg(*named(row_key="min(row_key)")))
+    windows = lookup_join(hits, examples, "row_key").drop("row_key").distinct()
+    # An item window carries two arrays, so it counts as several short rows.
+    join = join_for_count(item_windows.count() * max(1, settings.window // 4))
+    found = _leaks(join(windows, item_windows, "pattern"), settings).groupBy("excerpt")
+    found = found.agg(*named(items="collect_set(item)", best="max(matched_tokens)", is_refilled="any(is_refilled)"))
+    return salted_join(excerpts, found, "excerpt").drop("excerpt")
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Matching = Matching()) -> DataFrame:
     """Find the items of a benchmark (``item_id``, ``text``) in documents (``doc_id``, ``text``).
 
@@ -164,10 +192,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Mat
     rows get equal results, repeated items count once, and items that tie are all listed. Null ids on either side
     are carried through. Other columns are ignored. No items leave every document clean; no rows give no rows.
     """
-    found = _leaks(documents, benchmark, settings).groupBy("row_key")
-    found = found.agg(*named(items="collect_set(item)", best="max(matched_tokens)", is_refilled="any(is_refilled)"))
     rows = materialize(documents.selectExpr(ROW_KEY))
-    return salted_join(rows, found, "row_key", "left").selectExpr(
+    return salted_join(rows, _contaminated(documents, benchmark, settings), "row_key", "left").selectExpr(
         "row_key.doc_id",
         "items IS NOT NULL AS contaminated",
         "coalesce(array_sort(array_distinct(items.item_id)), array()) AS item_ids",
@@ -178,4 +204,4 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Mat
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Matching = Matching()) -> DataFrame:
     """The whole rows in which :func:`find_contamination` finds nothing."""
-    return without(documents, _leaks(documents, benchmark, settings))
+    return without(documents, _contaminated(documents, benchmark, settings))
