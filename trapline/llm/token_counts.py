@@ -29,8 +29,8 @@ START_MARK, CONTINUATION_MARK = "▁", "##"
 # The roots of the two tries, and the state of a word that cannot be spelled.
 START, CONTINUE, STUCK = 0, 1, -1
 
-# A task remembers the counts of the runs that it met last.
-REMEMBERED_RUNS = 2**17
+# A task remembers the counts of the short runs that it met last. Long ones rarely recur, and would fill its memory.
+REMEMBERED_RUNS, SHORT_RUN_CHARS = 2**17, 64
 
 
 class Vocabulary(NamedTuple):
@@ -144,15 +144,15 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces_in_word = cloudpickle.loads(automaton.value).count
 
-        @lru_cache(REMEMBERED_RUNS)
         def pieces_in_run(run: str) -> int:
             return sum(map(pieces_in_word, _words_and_marks(run)))
 
+        remembered = lru_cache(REMEMBERED_RUNS)(pieces_in_run)
         for batch in batches:
             words, tokens = [], []
             for runs in map(str.split, batch["text"].to_pylist()):
                 words.append(len(runs))
-                tokens.append(sum(map(pieces_in_run, runs)))
+                tokens.append(sum(remembered(r) if len(r) <= SHORT_RUN_CHARS else pieces_in_run(r) for r in runs))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words, "n_tokens": tokens})
 
     texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", TEXT)
