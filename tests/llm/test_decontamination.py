@@ -51,6 +51,15 @@ def test_refilled_questions_are_caught_and_inconsistent_ones_are_not(spark, monk
     assert [row["contaminated"] for row in found if row not in planted] == [False] * len(AWKWARD)
 
 
+def test_pronouns_may_change_along_with_a_name(spark):
+    # A made-up question in which every run of eight words has a pronoun.
+    question = "{0} says {1} walks {2} dog {4} km when {2} aunt visits {3}, so how far does {1} walk it in all?"
+    item = question.format("Ann", "she", "her", "her", 3)
+    rows = [(1, question.format("Tom", "he", "his", "him", 5)), (2, question.format("Tom", "it", "the", "us", 5))]
+    found = find_contamination(documents(spark, rows), benchmark(spark, [(9, item)]))
+    assert by_key(found, "doc_id", "matched_tokens", "reparameterised") == {1: (len(item.split()), True), 2: (0, False)}
+
+
 def test_null_and_repeated_ids_are_judged_by_their_own_texts(spark):
     rows = [(None, PLAIN), (None, "clean"), (1, PLAIN), (1, PLAIN), (1, "clean")]
     found = find_contamination(documents(spark, rows), benchmark(spark, [(None, PLAIN)]))

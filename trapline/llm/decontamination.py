@@ -30,8 +30,11 @@ UNITS = """
     second seconds minute minutes hour hours day days week weeks month months year years
 """.split()
 
+# English pronouns, which change along with a name. They are no slots: "her" may become both "him" and "his".
+PRONOUNS = "he him his himself she her hers herself they them their theirs themselves".split()
+
 # In a template these take the place of a token's hash.
-NUMBER, NAME, UNIT = 1, 2, 3
+NUMBER, NAME, UNIT, PRONOUN = 1, 2, 3, 4
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,7 @@ def _canonical(texts: DataFrame, key: str) -> DataFrame:
         WHEN ascii(word) BETWEEN 48 AND 57 OR word IN ({_one_of(NUMBER_WORDS)}) THEN {NUMBER}
         WHEN word IN ({_one_of(UNITS)}) THEN {UNIT}
         WHEN ascii(token) = ascii(word) AND token != word THEN {NAME}
+        WHEN word IN ({_one_of(PRONOUNS)}) THEN {PRONOUN}
         ELSE xxhash64(word) END"""
     return folded.selectExpr(
         key,
@@ -124,7 +128,7 @@ def _hits(documents: DataFrame, item_windows: DataFrame, settings: Matching) ->
 def _excerpts(hits: DataFrame) -> DataFrame:
     """Per ``row_key``, the ``excerpt``: a digest of its hits and their distances, on which alone its verdict depends.
 
-    A document has at most two hits per token, so its set is never larger than its own arrays of tokens.
+    A set holds the hits of one document only, so it grows no faster than that document's arrays of tokens.
     """
     marks = "array_sort(collect_set(struct(start, xxhash64(pattern, fillers) AS content)))"
     relative = "transform(marks, mark -> xxhash64(mark.start - marks[0].start, mark.content))"
@@ -183,10 +187,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Mat
     """Find the items of a benchmark (``item_id``, ``text``) in documents (``doc_id``, ``text``).
 
     Numbers, names and units become typed placeholders, and windows of the resulting templates are hash-joined,
-    along with the literal windows, which survive any change of case. Punctuation and spacing never matter. A match
-    must refill the item's slots consistently: one name or number of the item, one in the document. Returns one row
-    per input row: ``doc_id``, ``contaminated``, the ``item_ids`` found, the ``matched_tokens`` of the best, and
-    ``reparameterised`` (some slot was changed). Only built-in functions run, and only matches are shuffled.
+    along with the literal windows, which survive any change of case. Punctuation and spacing never matter, and
+    pronouns may follow a changed name. A match must refill the item's slots consistently: one name or number of the
+    item, one in the document. Returns one row per input row: ``doc_id``, ``contaminated``, the ``item_ids`` found,
+    the ``matched_tokens`` of the best, and ``reparameterised`` (some slot was changed). Only built-in functions
+    run, and only matches are shuffled.
 
     Null and empty texts are clean, and such items match nothing. Texts of any length are searched whole. Repeated
     rows get equal results, repeated items count once, and items that tie are all listed. Null ids on either side
