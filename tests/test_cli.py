@@ -29,6 +29,12 @@ def test_settings_objects_have_one_option_per_field():
     assert cli.parse(["stream_price_bars", "in", "--pace-every-seconds", "60"])[1]["pace"] == Pace(every_seconds=60)
 
 
+def test_a_command_can_offer_its_own_jobs():
+    assert cli.parse(["ask", "in", "--query", "SELECT 1"], {"ask": sql})[0] is sql
+    with pytest.raises(SystemExit):
+        cli.parse(["venue_ranking", "in"], {"ask": sql})
+
+
 def test_a_job_runs_shows_and_saves_its_result(spark, tables, out, capsys):
     cli.main(["venue_ranking", tables(bets=[bet("a", venue="Testford", won=True)]), "--save", out])
     assert "Testford" in capsys.readouterr().out

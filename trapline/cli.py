@@ -14,7 +14,7 @@ import pkgutil
 import signal
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -27,20 +27,25 @@ Job = Callable[..., DataFrame]
 READERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Job]:
-    """The public functions of the plans and streams that take a session and a folder and return rows."""
+def jobs_in(*modules: types.ModuleType) -> dict[str, Job]:
+    """The modules' public functions that take a session and a folder and return rows."""
     found = {}
-    for package in (plans, streaming):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                first, second, *_ = [*signature.parameters, "", ""]
-                is_job = first == "spark" and second.endswith("_dir") and signature.return_annotation == "DataFrame"
-                if is_job and not name.startswith(("_", "read_")):
-                    found[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(function)
+            first, second, *_ = [*signature.parameters, "", ""]
+            is_job = first == "spark" and second.endswith("_dir") and signature.return_annotation == "DataFrame"
+            if is_job and not name.startswith(("_", "read_")):
+                found[name] = function
     return dict(sorted(found.items()))
 
 
+def jobs() -> dict[str, Job]:
+    """The jobs of the plans and streams."""
+    listings = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    return jobs_in(*(importlib.import_module(entry.name) for listing in listings for entry in listing))
+
+
 def _parameters(job: Job) -> list[tuple[inspect.Parameter, type]]:
     """The job's parameters after the session, with their types. Here, and only here, ``now`` is the clock's."""
     hints = typing.get_type_hints(job)
@@ -73,11 +78,13 @@ def _value(name: str, default: object, given: dict) -> object:
     return given.get(name, default)
 
 
-def parse(arguments: Sequence[str] | None = None) -> tuple[Job, dict, argparse.Namespace]:
+def parse(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None
+) -> tuple[Job, dict, argparse.Namespace]:
     """The chosen job, the arguments for it, and the options for showing and saving its result."""
     parser = argparse.ArgumentParser(prog="trapline", description="Greyhound betting markets on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -93,8 +100,9 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[Job, dict, argparse.N
     return options.job, values, options
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    job, values, options = parse(arguments)
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default those of the plans and streams."""
+    job, values, options = parse(arguments, offered)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("trapline").setLevel(logging.INFO)
     spark = build_session()
