@@ -2,12 +2,17 @@
 
 Every stage reads all that the one before it kept. The filtering stages return whole rows, extra columns
 included, and treat a null text as empty; the operators' docstrings give the result for every awkward case.
+
+From the command line: ``python corpus_pipeline.py run DATA_DIR --output-dir FOLDER [--resume]``.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
+from trapline import cli
 from trapline.llm.corpus import read_corpus_table
 from trapline.llm.decontamination import drop_contaminated
 from trapline.llm.exact_dedup import drop_exact_duplicates
@@ -16,6 +21,7 @@ from trapline.llm.quality import drop_low_quality
 from trapline.llm.queries import QUALITY, read_labels
 from trapline.llm.simhash import drop_near_duplicates
 from trapline.session import new_shared_dir, working_tables
+from trapline.sources.files import Folder
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,16 +58,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def _stage_folder(output: Folder, name: str) -> str:
+    """The first of a stage's folders that is complete or unused. One that a run left half-written is passed over."""
+    attempts = (name if attempt == 1 else f"{name}-{attempt}" for attempt in count(1))
+    return next(folder for folder in attempts if output.has(f"{folder}/_SUCCESS") or not output.has(folder))
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's documents, and return the packed pieces.
 
     Each stage's result is written as Parquet below ``output_dir``, by default a new folder in the shared one, and
     is read back for the next. A stage's working tables are removed as soon as its result is written.
+
+    A folder that an earlier run wrote to is refused, unless ``resume`` says that the input is still the same. The
+    run then goes on after the last complete stage. Nothing of the earlier run is overwritten or removed.
     """
-    output_dir = output_dir or new_shared_dir(spark)
+    output = Folder(spark, output_dir or new_shared_dir(spark))
+    if not resume and any(output.has(name) for name, _ in STAGES):
+        raise ValueError(f"{output.path} holds an earlier run; resume it or choose another folder")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with working_tables(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        folder = _stage_folder(output, name)
+        if not output.has(folder):
+            with working_tables(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{output.path}/{folder}")
+        docs = spark.read.parquet(f"{output.path}/{folder}")
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(offered={"run": run})
