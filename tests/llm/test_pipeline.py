@@ -1,6 +1,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm.samples import AWKWARD, LONG, bag, documents, prose
@@ -43,6 +44,30 @@ def test_each_stage_removes_its_own_cases_from_what_the_last_one_kept(spark, cor
     assert set(bag(packed, "doc_id")) == {(n,) for n in (5, *CLEAN)}
 
 
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, corpus_dir, out, monkeypatch):
+    started = []
+
+    def run_with(last_condition: str, resume: bool):
+        def keeping(condition: str):
+            def stage(spark, docs, sf_dir):
+                started.append(condition)
+                return docs.where(condition)
+
+            return stage
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", keeping("doc_id < 100")), ("b", keeping(last_condition))])
+        return corpus_pipeline.run(spark, corpus_dir, out, resume)
+
+    failing = "IF(doc_id = 51, raise_error('lost'), true)"
+    with pytest.raises(PySparkException):
+        run_with(failing, resume=False)
+    with pytest.raises(ValueError, match="earlier run"):
+        run_with("doc_id > 5", resume=False)
+    for _ in range(2):
+        assert bag(run_with("doc_id > 5", resume=True), "doc_id") == {(50,): 1, (51,): 1}
+    assert started == ["doc_id < 100", failing, "doc_id > 5"]
+
+
 # The ids that each stage keeps of the awkward documents.
 SURVIVORS = {
     "quality_classifier": [1, 2, 3, 5, 6, 6, 6, 8, None, None],
