@@ -28,6 +28,30 @@ def numbered(rows: DataFrame, order: Sequence[str], blocks: int | None = None) -
     return blocked.join(F.broadcast(before), "_block").selectExpr(*rows.columns, "_before + _place + 1 AS step")
 
 
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: int | None = None, /, **amounts: str
+) -> DataFrame:
+    """Add, under its keyword, the sum of each never-null formula along a key's rows, up to and including the row.
+
+    The rows are summed in range-partitioned blocks, so a key of any size is spread over many tasks. Only the first
+    key of a block can have rows in earlier blocks, so at most one correction per block is broadcast. Null is a key
+    like any other, and rows that tie in the order follow each other in no set order.
+    """
+    blocked = _in_blocks(rows, [*keys, *order], blocks)
+    lanes = derive(blocked, _lane=f"struct(struct({', '.join(keys)}) AS key, _block AS block)")
+    so_far = f"OVER (PARTITION BY _lane ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    sums = {name: f"sum({amount}) {so_far}" for name, amount in amounts.items()}
+    local = materialize(derive(lanes, _step=f"count(*) {so_far}", **sums))
+
+    earlier = "OVER (PARTITION BY _lane.key ORDER BY _lane.block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    totals = local.groupBy("_lane").agg(*named(**{name: f"max_by({name}, _step)" for name in amounts}))
+    before = ", ".join(f"sum({name}) {earlier} AS {name}" for name in amounts)
+    corrections = totals.selectExpr("_lane", f"IF(count(*) {earlier} > 0, struct({before}), NULL) AS _before")
+    corrected = local.join(F.broadcast(corrections.where("_before IS NOT NULL")), "_lane", "left")
+    whole = {name: f"{name} + coalesce(_before.{name}, 0)" for name in amounts}
+    return derive(corrected, **whole).select(*dict.fromkeys([*rows.columns, *amounts]))
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, blocks: int | None = None
 ) -> DataFrame:
