@@ -9,8 +9,11 @@ from trapline.llm.corpus import read_corpus_table
 from trapline.llm.decontamination import find_contamination
 from trapline.llm.exact_dedup import exact_duplicate_groups
 from trapline.llm.html_extraction import extract_main_text, fit_weights, self_labelled_pages
+from trapline.llm.language_model import score_documents
 from trapline.llm.line_dedup import remove_boilerplate_lines
 from trapline.llm.packing import pack_documents
+from trapline.llm.periodic_runs import find_periodic_runs
+from trapline.llm.prefix_trie import prefix_trie, with_last_turns
 from trapline.llm.quality import Resampling, resample_by_importance
 from trapline.llm.simhash import near_duplicate_groups
 from trapline.llm.token_counts import count_tokens, read_vocabulary
@@ -26,6 +29,9 @@ URL_RULES = (
 
 QUALITY = Resampling(taint="toxic")
 
+# A fifth of the documents, chosen by their ids, are scored by a model that has not seen them.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 1 AS held_out"
+
 
 def read_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per ``doc_id``, whether it is ``good`` (of good quality and not known to be toxic) and ``toxic``, or null."""
@@ -83,3 +89,19 @@ def texts_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's length in words and in greedy word pieces."""
     return count_tokens(read_corpus_table(spark, sf_dir, "documents"), read_vocabulary())
+
+
+def shared_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The conversations as a trie: every distinct opening once, with its last turn and the tokens thus saved."""
+    conversations = read_corpus_table(spark, sf_dir, "conversations")
+    return with_last_turns(prefix_trie(conversations).nodes, conversations)
+
+
+def perplexities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability and perplexity under a Pitman-Yor model of four fifths of the documents."""
+    return score_documents(read_corpus_table(spark, sf_dir, "documents").selectExpr("doc_id", "text", HELD_OUT))
+
+
+def texts_without_loops(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's runs of a repeated phrase, and its text with each run cut down to one repeat."""
+    return find_periodic_runs(read_corpus_table(spark, sf_dir, "documents"))
