@@ -11,8 +11,9 @@ The exchanges use RDDs because those keep a shuffle between jobs: the n-grams mo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property
 from operator import add
 
 import numpy as np
@@ -33,13 +34,14 @@ from trapline.llm.ngram_shards import (
     unpack,
 )
 from trapline.llm.restaurants import FIRST_PARAMETERS, Franchise
+from trapline.llm.words import distinct
 from trapline.session import materialize, shared_dir
 
 # A block of the crown serves about as many dishes as this many shards ask for.
-SHARDS_PER_BLOCK = 8
+SHARDS_PER_BLOCK = 5
 
-# Shards wait compressed, so a task can take several in turn.
-SHARDS_PER_TASK = 4
+# Shards and blocks are small while they wait, so a task can take several in turn.
+UNITS_PER_TASK = 4
 
 SCORES = dict(n_tokens="long", n_known="long", train_tokens="long", base_score="double", score="double")
 
@@ -78,12 +80,19 @@ class _Model:
         """Draws follow from the seed and the place in the run, so a task that runs again draws the same."""
         return np.random.default_rng([self.settings.seed, *place])
 
+    def uniform(self, words: int) -> np.ndarray:
+        return np.full(words, 1 / (self.vocabulary + 1))
+
 
 def _joined(messages: Iterable[tuple], field: int) -> np.ndarray:
     """One packed field of all the messages, in the order of their senders."""
     return np.concatenate([unpack(message[field]) for message in sorted(messages)])
 
 
+def _words_on(menus: Iterable[tuple]) -> np.ndarray:
+    return np.concatenate([unpack(menu[1]).cumsum() for menu in sorted(menus)])
+
+
 class _Shard:
     """A shard's n-grams as restaurants. Its roots are the crown's dishes, in the order of their blocks."""
 
@@ -91,22 +100,26 @@ class _Shard:
         layout: Layout = model.layout.value
         self.model, self.parcels = model, list(parcels)
         ngrams, self.origins = open_ngrams(self.parcels, layout.order)
-        contexts = context_keys(ngrams)[:-1]
-        anchors = layout.longest_busy(contexts)
-        roots, self.root_of = np.unique(ngrams[0] + anchors.astype(np.uint64), return_inverse=True)
+        self.contexts, self.trains = context_keys(ngrams)[:-1], np.concatenate(self.origins) & 1 == 0
+        anchors = layout.longest_busy(self.contexts)
+        roots, self.root_of = distinct(ngrams[0] + anchors.astype(np.uint64))
         self.anchors = np.empty(len(roots), np.int32)
         self.anchors[self.root_of] = anchors
         self.words = roots - self.anchors.astype(np.uint64)
         self.by_block = list(spans(((self.words >> 32) * model.blocks >> 32).astype(np.int64)))
-        below = ((depth, np.flatnonzero(layout.depths[anchors] < depth)) for depth in range(1, layout.order))
-        trains = np.concatenate(self.origins) % 2 == 0
-        self.franchise = Franchise(self.root_of, trains, ((d, paths, contexts[d][paths]) for d, paths in below))
+
+    @cached_property
+    def franchise(self) -> Franchise:
+        hung_from = self.model.layout.value.depths[self.anchors][self.root_of]
+        below = ((depth, np.flatnonzero(hung_from < depth)) for depth in range(1, len(self.contexts)))
+        return Franchise(self.root_of, self.trains, ((at, paths, self.contexts[at][paths]) for at, paths in below))
 
     def menus(self, number: int) -> Iterator[tuple[int, tuple]]:
         """For each block, the words and busy contexts that the shard depends on, and how often each was seen."""
+        counts = np.bincount(self.root_of[self.trains], minlength=len(self.words))
         for block, span in self.by_block:
-            words, counts = np.diff(self.words[span], prepend=np.uint64(0)), self.franchise.customers[span]
-            yield block, (number, pack(words), pack(self.anchors[span]), pack(counts))
+            words = np.diff(self.words[span], prepend=np.uint64(0))
+            yield block, (number, pack(words), pack(self.anchors[span]), pack(counts[span]))
 
     def sweeps(self, chances: np.ndarray, earlier: Iterable[dict], draw: np.random.Generator) -> Iterator[np.ndarray]:
         """Go on from the earlier state, if there is one, and yield the discounts and strengths after each sweep."""
@@ -139,8 +152,7 @@ class _Block:
     def __init__(self, menus: Iterable[tuple], orders: Iterable[tuple], model: _Model) -> None:
         layout: Layout = model.layout.value
         self.menus = sorted(menus)
-        words = np.concatenate([unpack(menu[1]).cumsum() for menu in self.menus])
-        self.word_of, contexts, levels = np.unique(words, return_inverse=True)[1], _joined(self.menus, 2), []
+        self.word_of, contexts, levels = distinct(_words_on(self.menus))[1], _joined(self.menus, 2), []
         for depth in reversed(range(layout.order)):
             paths = np.flatnonzero(layout.depths[contexts] == depth)
             levels.insert(0, (depth, paths, contexts[paths]))
@@ -148,20 +160,35 @@ class _Block:
         counts = _joined(self.menus, 3)
         self.franchise = Franchise(self.word_of, counts, levels)
         self.word_counts = self.franchise.customers[: self.franchise.roots].copy()
-        self.uniform = np.full(self.franchise.roots, 1 / (model.vocabulary + 1))
         if orders:
             self.franchise.admit(self.franchise.dish_of, _joined(orders, 1) - counts)
 
-    def resume(self, seating: list[tuple] | None, totals: np.ndarray | None, blocks: int) -> np.ndarray:
-        """Take up a seating beside the whole crown's ``totals``, and return what the other blocks have of those.
+    def restaurants(self) -> Franchise:
+        """All that sampling needs, which is much less than the block with its ways back to the shards."""
+        del self.franchise.dish_of
+        return self.franchise
+
+
+def _resume(block: Franchise, seating: list[tuple] | None, totals: np.ndarray | None, blocks: int) -> np.ndarray:
+    """Take up a block's seating beside the whole crown's ``totals``, and return what the other blocks have of those.
+
+    A chain starts with one table per dish, and with the guess that all blocks are alike.
+    """
+    block.resume([*map(unpack, seating)] if seating else [1] * len(block.levels))
+    own = block.totals
+    block.totals = own * blocks if totals is None else np.maximum(totals[:, block.contexts], own)
+    return block.totals - own
+
+
+def _spread(messages: RDD, units: int) -> RDD:
+    """The messages to so many shards or blocks, in whole waves of tasks."""
+    cores = messages.context.defaultParallelism
+    return messages.partitionBy(min(units, cores * math.ceil(units / (UNITS_PER_TASK * cores))))
+
 
-        A chain starts with one table per dish, and with the guess that all blocks are alike.
-        """
-        franchise = self.franchise
-        franchise.resume([*map(unpack, seating)] if seating else [1] * len(franchise.levels))
-        own = franchise.totals
-        franchise.totals = own * blocks if totals is None else np.maximum(totals[:, franchise.contexts], own)
-        return franchise.totals - own
+def _each(grouped: RDD, step: Callable) -> RDD:
+    """The result of a step for every row of :func:`_side_by_side`, under its key and in its partition."""
+    return grouped.map(lambda row: (row[0], step(*row)), preservesPartitioning=True)
 
 
 def _kept(states: RDD) -> RDD:
@@ -177,22 +204,27 @@ class _Crown:
         self.menus, self.model = menus, model
         self.states, self.totals = menus.filter(lambda _: False), []
 
-    def _with(self, orders: RDD) -> RDD:
-        return _side_by_side(self.menus, orders, self.states)
+    def sample(self, orders: RDD, parameters: np.ndarray, step: int) -> None:
+        """Make a round's sweeps, with the customers that the shards have sent."""
+        model, ordered = self.model, _side_by_side(self.menus, orders)
+        blocks = _each(ordered, lambda _, *sent: _Block(*sent, model).restaurants()).persist(StorageLevel.DISK_ONLY)
+        for sweep in range(model.settings.sweeps):
+            self._sweep(blocks, parameters, step * model.settings.sweeps + sweep)
+        blocks.unpersist()
 
-    def sweep(self, orders: RDD, parameters: np.ndarray, step: int) -> None:
+    def _sweep(self, blocks: RDD, parameters: np.ndarray, step: int) -> None:
         model, totals = self.model, self.totals[-1:]
 
-        def reseat(number: int, menus: list, orders: list, earlier: list) -> dict:
-            block, seatings = _Block(menus, orders, model), earlier[0]["seatings"] if earlier else [None]
-            elsewhere = block.resume(seatings[-1], totals[0].value if totals else None, model.blocks)
-            block.franchise.sweep(block.uniform, parameters, model.generator(0, step, number))
-            seatings = [*seatings, [*map(pack, block.franchise.seating())]][-model.settings.samples :]
+        def reseat(number: int, held: list[Franchise], earlier: list) -> dict:
+            block, seatings = held[0], earlier[0]["seatings"] if earlier else [None]
+            elsewhere = _resume(block, seatings[-1], totals[0].value if totals else None, model.blocks)
+            block.sweep(model.uniform(block.roots), parameters, model.generator(0, step, number))
+            seatings = [*seatings, [*map(pack, block.seating())]][-model.settings.samples :]
             own = np.zeros((2, len(model.layout.value.busy)), np.int64)
-            own[:, block.franchise.contexts] = block.franchise.totals - elsewhere
+            own[:, block.contexts] = block.totals - elsewhere
             return dict(seatings=seatings, totals=pack(own.ravel()))
 
-        self.states = _kept(self._with(orders).map(lambda one: (one[0], reseat(*one)), preservesPartitioning=True))
+        self.states = _kept(_each(_side_by_side(blocks, self.states), reseat))
         summed = self.states.values().map(lambda state: unpack(state["totals"])).reduce(add).reshape(2, -1)
         self.totals = [*self.totals, self.menus.context.broadcast(summed)][-model.settings.samples :]
 
@@ -203,14 +235,15 @@ class _Crown:
         def answer(number: int, menus: list, orders: list, states: list) -> Iterator[tuple[int, tuple]]:
             block, chances, start = _Block(menus, orders, model), 0, 0
             for seating, summed in zip(states[0]["seatings"], totals):
-                block.resume(seating, summed.value, model.blocks)
-                chances += block.franchise.predict(block.uniform, parameters).astype(np.float32) / len(totals)
+                _resume(block.franchise, seating, summed.value, model.blocks)
+                predicted = block.franchise.predict(model.uniform(block.franchise.roots), parameters)
+                chances += predicted.astype(np.float32) / len(totals)
             for shard, (_, size, _), *_ in block.menus:
                 dishes, words = (of[start : start + size] for of in (block.franchise.dish_of, block.word_of))
                 yield shard, (number, pack(chances[dishes]), pack(block.word_counts[words]))
                 start += size
 
-        return self._with(orders).flatMap(lambda one: answer(*one))
+        return _side_by_side(self.menus, orders, self.states).flatMap(lambda one: answer(*one))
 
 
 def _side_by_side(first: RDD, *others: RDD) -> RDD:
@@ -237,7 +270,7 @@ def _reseated(shards: RDD, model: _Model, step: int) -> RDD:
         orders = [(block, (number, pack(shard.franchise.customers[span]))) for block, span in shard.by_block]
         return dict(seating=[*map(pack, shard.franchise.seating())], parameters=parameters, orders=orders)
 
-    return _kept(shards.map(lambda one: (one[0], reseat(*one)), preservesPartitioning=True))
+    return _kept(_each(shards, reseat))
 
 
 def _partial_scores(shards: RDD, model: _Model, step: int) -> RDD:
@@ -257,21 +290,20 @@ def _sampled(ngrams: RDD, model: _Model) -> tuple[RDD, int]:
     def list_dishes(number: int, parcels: list, model: _Model = model) -> Iterator[tuple[int, tuple]]:
         return _Shard(parcels, model).menus(number)
 
-    def count_words(menus: list, model: _Model = model) -> np.ndarray:
-        counts = _Block(menus, [], model).word_counts
-        return np.array([counts.sum(), np.count_nonzero(counts)])
+    def count_words(menus: list) -> np.ndarray:
+        counts = _joined(menus, 3)
+        return np.array([counts.sum(), len(distinct(_words_on(menus)[counts > 0])[0])])
 
-    menus = _side_by_side(ngrams).flatMap(lambda one: list_dishes(*one)).partitionBy(model.blocks)
+    menus = _spread(_side_by_side(ngrams).flatMap(lambda one: list_dishes(*one)), model.blocks)
     train_tokens, vocabulary = _side_by_side(menus).map(lambda one: count_words(one[1])).reduce(add).tolist()
-    model = _Model(model.settings, model.layout, model.blocks, train_tokens, vocabulary)
+    model = replace(model, train_tokens=train_tokens, vocabulary=vocabulary)
 
     settings, crown = model.settings, _Crown(menus, model)
     states, orders = ngrams.context.emptyRDD(), ngrams.context.emptyRDD()
     parameters = np.tile(FIRST_PARAMETERS, (settings.order, 1))
     for step in range(settings.rounds):
         orders = orders.partitionBy(menus.getNumPartitions())
-        for sweep in range(settings.sweeps):
-            crown.sweep(orders, parameters, step * settings.sweeps + sweep)
+        crown.sample(orders, parameters, step)
         shards = _side_by_side(ngrams, crown.answers(orders, parameters), states)
         if step + 1 < settings.rounds:
             states = _reseated(shards, model, step)
@@ -313,9 +345,7 @@ def score_documents(documents: DataFrame, settings: Sampling = Sampling()) -> Da
     if layout.shards:
         shared_dir(spark)
         model = _Model(settings, spark.sparkContext.broadcast(layout), math.ceil(layout.shards / SHARDS_PER_BLOCK))
-        cores = spark.sparkContext.defaultParallelism
-        tasks = max(math.ceil(layout.shards / SHARDS_PER_TASK), min(layout.shards, cores))
-        parcels = deal(texts, layout).rdd.map(lambda parcel: (parcel.shard, tuple(parcel[1:]))).partitionBy(tasks)
+        parcels = _spread(deal(texts, layout).rdd.map(lambda parcel: (parcel.shard, tuple(parcel[1:]))), layout.shards)
         partial_scores, train_tokens = _sampled(parcels.filter(lambda parcel: parcel[0] >= 0), model)
         chunks = _side_by_side(parcels.filter(lambda parcel: parcel[0] < 0), partial_scores)
         rows = chunks.flatMap(lambda chunk: _row_scores(chunk[1][0], chunk[2], train_tokens))

@@ -17,14 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import named
 from trapline.llm.corpus import in_small_batches
-from trapline.llm.words import combine, split_words
+from trapline.llm.words import combine, hash_words, split_words
 
 # What stands before and after a text's words. Those are in lower case, so none can be mistaken for these.
 START, END = "S", "E"
@@ -69,9 +68,8 @@ def _padded_words(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray, np
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    encoded = words.dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
+    lengths = pc.binary_length(words).to_numpy()
+    return hash_words(words.buffers()[2].to_pybytes(), lengths.cumsum() - lengths, lengths)
 
 
 def context_keys(ngrams: np.ndarray) -> list[np.ndarray]:
@@ -147,6 +145,14 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(waiting)
 
 
+def _written_out(words: pa.Array, places: np.ndarray, order: int) -> tuple[pa.Buffer, np.ndarray]:
+    """The n-grams that end at the places as one text, each backwards and with a space after every word, and offsets."""
+    shifted = [words[order - 1 - back : len(words) - back] for back in range(order)]
+    ngrams = pc.binary_join_element_wise(*shifted, *(pa.scalar(text, words.type) for text in ("", " ")))
+    chosen = ngrams.take(places - (order - 1))
+    return chosen.buffers()[2], np.append(0, pc.binary_length(chosen).to_numpy().cumsum())
+
+
 def _parcels(chunk: pa.RecordBatch, number: int, layout: Layout) -> Iterator[dict]:
     """A chunk's n-grams as text, by shard, each with its origin. A last parcel keeps the rows' own columns."""
     words, places, rows = _padded_words(chunk["text"], layout.order)
@@ -161,10 +167,9 @@ def _parcels(chunk: pa.RecordBatch, number: int, layout: Layout) -> Iterator[dic
         zipped = pa.compress(content, "zstd", asbytes=True)
         return dict(shard=shard, chunk=number, n_rows=count, rows=packed, size=content.size, content=zipped)
 
+    text, ends = _written_out(words, places[by_shard], layout.order)
     for shard, span in spans(shards[by_shard]):
-        ngrams = words.take((places[by_shard[span], None] - np.arange(layout.order)).ravel())
-        text = pc.binary_join(pa.ListArray.from_arrays([0, len(ngrams)], ngrams), pa.scalar(" ", words.type))
-        yield parcel(shard, np.diff(origins[by_shard[span]], prepend=0), text[0].as_buffer())
+        yield parcel(shard, np.diff(origins[by_shard[span]], prepend=0), text[ends[span.start] : ends[span.stop]])
     own, sink = chunk.drop_columns(["text", "salt"]), pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, own.schema) as writer:
         writer.write_batch(own)
@@ -184,6 +189,7 @@ def deal(texts: DataFrame, layout: Layout) -> DataFrame:
         for count, chunk in enumerate(_chunks(batches, 5 * layout.chunk_tokens)):
             number = -1 - task.partitionId() - count * 1_000_000_007
             yield pa.RecordBatch.from_pylist(list(_parcels(chunk, number, layout)))
+        pa.default_memory_pool().release_unused()
 
     return in_small_batches(texts.sortWithinPartitions("salt", "held_out")).mapInArrow(wrap, PARCEL)
 
@@ -193,9 +199,17 @@ def open_ngrams(parcels: list[tuple], order: int) -> tuple[np.ndarray, list[np.n
 
     An origin is twice the number of the row in its chunk, plus one if the row is held out.
     """
-    text = b" ".join(pa.decompress(content, size, "zstd", asbytes=True) for *_, size, content in parcels)
-    words, _ = split_words(pa.array([text], pa.large_binary()).view(pa.large_string()))
-    return _hashes(words).reshape(-1, order).T, [unpack(("<i4", *parcel[1:3])).cumsum() for parcel in parcels]
+
+    def hashed(some: list[tuple]) -> np.ndarray:
+        text = b"".join(pa.decompress(content, size, "zstd", asbytes=True) for *_, size, content in some)
+        ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
+        lengths = np.diff(ends, prepend=-1) - 1
+        return hash_words(text, ends - lengths, lengths).reshape(-1, order).T
+
+    # A few parcels at a time stay in the processor's cache.
+    step = math.ceil(len(parcels) / 32)
+    ngrams = np.hstack([hashed(parcels[first : first + step]) for first in range(0, len(parcels), step)])
+    return ngrams, [unpack(("<i4", *parcel[1:3])).cumsum(dtype=np.int32) for parcel in parcels]
 
 
 def open_rows(parcel: tuple) -> tuple[pa.Table, np.ndarray]:

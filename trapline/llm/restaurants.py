@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from trapline.llm.words import distinct
+
 # Stirling numbers are tabulated up to this many customers. Beyond it their saddle-point form is used.
 TABULATED = 128
 
@@ -97,8 +99,8 @@ class Franchise:
         parents, restaurants, contexts = [np.zeros(self.roots, np.int32)], [np.zeros(self.roots, np.int32)], []
         spans, dishes, opened = [], self.roots, 0
         for depth, paths, keys in levels:
-            known, place = np.unique(keys, return_inverse=True)
-            pairs, dish = np.unique(self.dish_of[paths] << 32 | place, return_inverse=True)
+            known, place = distinct(keys)
+            pairs, dish = distinct(self.dish_of[paths] << 32 | place)
             self.dish_of[paths] = dishes + dish
             parents.append((pairs >> 32).astype(np.int32))
             restaurants.append(opened + (pairs & 0xFFFFFFFF).astype(np.int32))
@@ -158,13 +160,13 @@ class Franchise:
         """
         chances = np.pad(root_chances.astype(float), (0, len(self.tables) - self.roots))
         for depth, _, _, dishes in self.levels[:-1]:
-            used, place = np.unique(self.restaurant[dishes], return_inverse=True)
+            used, place = distinct(self.restaurant[dishes])
             weights = draw.gamma(masses := self._masses(dishes, chances, parameters[depth]))
             rest = np.maximum(parameters[depth, 1] + self.totals[0, used] - np.bincount(place, masses), 0)
             chances[dishes] = weights / (np.bincount(place, weights) + draw.gamma(rest) + 1e-300)[place]
         for level in reversed(self.levels):
             (discount, strength), dishes = parameters[level.depth], level.unsure
-            used, place = np.unique(self.restaurant[dishes], return_inverse=True)
+            used, place = distinct(self.restaurant[dishes])
             rates = discount * draw.gamma(strength / discount + self.totals[1, used])
             appeal = rates[place] * chances[self.parent[dishes]]
             self._reseat(level, draw_tables(self.customers[dishes], appeal, discount, draw))

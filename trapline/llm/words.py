@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # A word is a run of anything but the six ASCII spaces.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,3 +30,25 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     mixed *= SPLITMIX
     mixed ^= mixed >> 29
     return mixed
+
+
+def hash_words(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word in a text. All but the longest are hashed together, eight bytes at a time."""
+    eights = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=1)
+    hashes, unfinished = lengths.astype(np.uint64), slice(None)
+    for done in range(0, 32, 8):
+        spare_bits = 8 * np.maximum(done + 8 - lengths[unfinished], 0).astype(np.uint8)
+        hashes[unfinished] = combine(hashes[unfinished], eights[starts[unfinished] + done] << spare_bits)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for word in unfinished:
+        hashes[word] = xxhash.xxh3_64_intdigest(text[starts[word] : starts[word] + lengths[word]])
+    return hashes
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in rising order, and the place among them of each key. Only the distinct ones are sorted."""
+    encoded = pc.dictionary_encode(pa.array(keys), memory_pool=pa.system_memory_pool())
+    found = encoded.dictionary.to_numpy()
+    order, places = np.argsort(found), np.empty(len(found), np.int64)
+    places[order] = np.arange(len(found))
+    return found[order], places[encoded.indices.to_numpy()]
