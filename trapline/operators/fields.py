@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
 from trapline.operators.joins import hot_keys, lookup_join
+from trapline.operators.running import running_sums
 from trapline.session import materialize
 
 # A field with more runners than this is not given to a single task to sort.
@@ -54,6 +55,11 @@ class Field:
         )
         return derive(runners, **{name: f"{aggregate} {whole}" for name, aggregate in aggregates.items()})
 
+    def with_running_sums(self, runners: DataFrame, order: Sequence[str], **amounts: str) -> DataFrame:
+        """Add the sum of each formula over the runner and those before it in the order of some columns."""
+        so_far = f"OVER (PARTITION BY {self._key_list} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+        return derive(runners, **{name: f"sum({amount}) {so_far}" for name, amount in amounts.items()})
+
 
 class _OversizedField(Field):
     """The same statistics without gathering a field: aggregated partially in every task, then looked up."""
@@ -85,6 +91,9 @@ class _OversizedField(Field):
         totals = totals.select("_field", *named(**{name: in_order.get(aggregates[name], name) for name in aggregates}))
         return lookup_join(keyed.drop(*aggregates), materialize(totals), "_field").drop("_field")
 
+    def with_running_sums(self, runners: DataFrame, order: Sequence[str], **amounts: str) -> DataFrame:
+        return running_sums(runners, self.keys, order, **amounts)
+
 
 def field_by_field(add_features: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a function of ``(runners, field, ...)`` treat the oversized fields apart from the ordinary ones."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -10,7 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -43,6 +44,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_to_tasks(module: str) -> None:
+    """Let a module's functions travel with the jobs that use them, so that executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
@@ -64,12 +70,13 @@ def new_shared_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/trapline-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into the shared folder, where they survive the loss of an executor.
 
-    Unlike a checkpoint, a Parquet table has a size that the optimizer knows, and is read in part.
+    Unlike a checkpoint, a Parquet table has a size that the optimizer knows, and is read in part. It is read in
+    the rows' own session, unless another is given.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = new_shared_dir(spark)
     rows.write.parquet(path)
     _made_in_block.get([]).append(path)
