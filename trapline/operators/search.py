@@ -69,19 +69,25 @@ def reaches(threshold_pct: int, probability: str = "probability") -> str:
     return f"{probability} >= {threshold_pct} * 0.01" if threshold_pct else "true"
 
 
+def highest_reached(thresholds: Sequence[int]) -> str:
+    """The formula for the highest threshold that a wager reaches; null if it reaches none."""
+    branches = " ".join(f"WHEN {reaches(pct)} THEN {pct}" for pct in sorted(thresholds, reverse=True))
+    return f"CASE {branches} END"
+
+
 def subsets(dimensions: Sequence[str], sizes: Iterable[int]) -> list[tuple[str, ...]]:
     return [subset for size in sizes for subset in combinations(dimensions, size)]
 
 
-def tally(wagers: DataFrame, dimensions: Sequence[str], thresholds: Sequence[int]) -> DataFrame:
-    """Sum the wagers per dimension values and ``reached``, the highest threshold they reach (else null)."""
-    branches = " ".join(f"WHEN {reaches(pct)} THEN {pct}" for pct in sorted(thresholds, reverse=True))
-    return wagers.groupBy(*dimensions, *named(reached=f"CASE {branches} END")).agg(
+def tally(wagers: DataFrame, dimensions: Sequence[str], thresholds: Sequence[int], *more: str) -> DataFrame:
+    """Sum the wagers, and ``more`` columns, per dimension values and the highest threshold ``reached`` (else null)."""
+    return wagers.groupBy(*dimensions, *named(reached=highest_reached(thresholds))).agg(
         *named(
             bets="count(*)",
             wins="count_if(won)",
             stake_cents=f"sum({to_cents('stake')})",
             profit_cents=f"sum({to_cents('profit')})",
+            **{name: f"sum({name})" for name in more},
         )
     )
 
@@ -91,6 +97,7 @@ def accumulate(
     dimensions: Sequence[str],
     thresholds: Sequence[int],
     segments: Sequence[Sequence[str]] | None = None,
+    *more: str,
 ) -> DataFrame:
     """Sum cells to ``bets``, ``wins``, ``staked``, ``profit`` and ``roi_pct`` per segment and ``threshold_pct``.
 
@@ -98,7 +105,7 @@ def accumulate(
     null, and ``dims`` has one bit for each fixed dimension, the last dimension lowest.
     """
     tried = derive(cells, threshold_pct=f"explode(array({', '.join(map(str, sorted(set(thresholds))))}))")
-    sums = named(**{name: f"sum(IF(reached >= threshold_pct, {name}, 0))" for name in MEASURES})
+    sums = named(**{name: f"sum(IF(reached >= threshold_pct, {name}, 0))" for name in (*MEASURES, *more)})
     if segments is None:
         summed = tried.groupBy("threshold_pct", *dimensions).agg(*sums)
     else:

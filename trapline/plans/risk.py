@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trapline.config import BETS_TO_REPORT, Bankroll
 from trapline.operators import risk
+from trapline.operators.allocation import growth_optimal_stakes
 from trapline.operators.bootstrap import RESAMPLES, roi_intervals
+from trapline.operators.evidence import DECISIVE_EVIDENCE, weigh_claims
+from trapline.operators.fields import Field
 from trapline.operators.staking import replay_stakes
-from trapline.sources.schemas import BETS
+from trapline.operators.streak_chances import streak_chances
+from trapline.sources.schemas import BETS, PREDICTIONS
 from trapline.sources.store import read_table
 
 
@@ -29,6 +33,35 @@ def losing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.streaks(read_table(spark, data_dir, BETS), ["session_id", "strategy"])
 
 
+def losing_streak_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how likely each session's and strategy's longest losing run was, by the prices and by the model.
+
+    A run that the prices make ordinary and the model nearly impossible points to the model, not to bad luck.
+    """
+    return streak_chances(read_table(spark, data_dir, BETS), ["session_id", "strategy"])
+
+
+def sequential_edge_test(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    segment_by: Sequence[str] = ("strategy", "venue", "race_grade"),
+    decisive_evidence: float = DECISIVE_EVIDENCE,
+) -> DataFrame:
+    """Find the bet at which each strategy, venue and grade proved or lost its claimed edge.
+
+    The test may be looked at after every bet. At the default limit it confirms a segment that only breaks even, or
+    rejects one whose claim is true, less than once in twenty times.
+    """
+    return weigh_claims(read_table(spark, data_dir, BETS), segment_by, decisive_evidence)
+
+
+def allocate_race_stakes(spark: SparkSession, data_dir: str, *, bankroll: Bankroll = Bankroll()) -> DataFrame:
+    """Split each race's stake over its runners for the greatest expected growth, within the limit per race."""
+    runners = read_table(spark, data_dir, PREDICTIONS).select(*PREDICTIONS.key, "runner_odds", "calibrated_prob")
+    return growth_optimal_stakes(runners, Field.checked(runners), bankroll).drop("calibrated_prob")
+
+
 def stake_sizing_replay(
     spark: SparkSession, data_dir: str, *, cap_pcts: Sequence[int] = (1, 2, 5), bankroll: Bankroll = Bankroll()
 ) -> DataFrame:

@@ -63,3 +63,23 @@ SELECT session_id, cap_pct, max(taken) AS bets_taken,
        max(bankroll) AS peak_bankroll, final_bankroll <= 160 AS stopped
 FROM replay GROUP BY 1, 2
 """
+
+SEQUENTIAL_EDGE_TEST = """
+WITH claimed AS (
+    SELECT *,
+           CASE segment_by WHEN 'strategy' THEN strategy WHEN 'venue' THEN venue ELSE race_grade END AS segment_value,
+           IF(claim = 'model', CAST(win_probability AS DOUBLE), 1.1 / runner_odds) AS p, 1 / runner_odds AS b
+    FROM (SELECT *, unnest(['model', 'ten_percent']) AS claim
+          FROM (SELECT *, unnest(['strategy', 'venue', 'race_grade']) AS segment_by FROM bets))
+    WHERE won IS NOT NULL AND runner_odds > 1.1 AND win_probability > 0 AND win_probability < 1),
+weighed AS (
+    SELECT *, row_number() OVER so_far AS place, sum(ln(IF(won, p / b, (1 - p) / (1 - b)))) OVER so_far AS evidence
+    FROM claimed WINDOW so_far AS (PARTITION BY segment_by, segment_value, claim ORDER BY placed_time, bet_id))
+SELECT segment_by, segment_value, claim, count(*) AS bets,
+       CASE sign(arg_min(evidence, place) FILTER (abs(evidence) >= 3))
+            WHEN 1 THEN 'CONFIRMED' WHEN -1 THEN 'REJECTED' ELSE 'UNDECIDED' END AS verdict,
+       arg_min(bet_id, place) FILTER (abs(evidence) >= 3) AS stop_bet_id,
+       min(place) FILTER (abs(evidence) >= 3) AS stop_place,
+       arg_min(evidence, place) FILTER (abs(evidence) >= 3) AS stop_evidence, arg_max(evidence, place) AS final_evidence
+FROM weighed GROUP BY 1, 2, 3
+"""

@@ -12,7 +12,8 @@ from trapline.functions.expressions import derive
 from trapline.functions.money import rounded_percent
 from trapline.functions.names import distance_class
 from trapline.functions.times import RACE_TIME_PARTS, month_start
-from trapline.operators import search
+from trapline.operators import luck, search
+from trapline.operators.deep_search import frequent_strategies, improving_strategies
 from trapline.operators.features import with_price_features
 from trapline.operators.fields import Field
 from trapline.operators.search import SEGMENT, flat_wagers, placed_wagers, subsets, sweep
@@ -37,6 +38,22 @@ CONTEXT_VARIABLES = (
     "num_competitive",
 )
 
+# The weekend follows from the day of the week, so it would only repeat segments.
+DEEP_VARIABLES = tuple(name for name in CONTEXT_VARIABLES if name != "is_weekend")
+
+
+def _enough_to_search(predictions: DataFrame) -> DataFrame:
+    """The predictions, after a warning if they are too few."""
+    races = search.settled_races(predictions, enough=RACES_TO_SEARCH)
+    if races < RACES_TO_SEARCH:
+        log.warning("only %d settled races; with fewer than %d a search mostly finds luck", races, RACES_TO_SEARCH)
+    return predictions
+
+
+def _wagers_in_context(predictions: DataFrame) -> DataFrame:
+    featured = with_price_features(predictions, Field.checked(predictions))
+    return derive(flat_wagers(featured), odds_rank="runner_odds_rank", **RACE_TIME_PARTS)
+
 
 def threshold_curve(spark: SparkSession, data_dir: str, *, thresholds: Sequence[int] = THRESHOLDS_PCT) -> DataFrame:
     """Show how the return on the placed bets changes as the probability threshold rises."""
@@ -56,10 +73,7 @@ def strategy_grid_search(
     A dimension is a column of the predictions table, a part of the race time or ``distance_class``.
     Returns the profitable strategies; ``dims`` has one bit for each dimension that a strategy fixes.
     """
-    predictions = read_table(spark, data_dir, PREDICTIONS)
-    races = search.settled_races(predictions, enough=RACES_TO_SEARCH)
-    if races < RACES_TO_SEARCH:
-        log.warning("only %d settled races; with fewer than %d a search mostly finds luck", races, RACES_TO_SEARCH)
+    predictions = _enough_to_search(read_table(spark, data_dir, PREDICTIONS))
     wagers = derive(flat_wagers(predictions), distance_class=distance_class("distance"), **RACE_TIME_PARTS)
     strategies = sweep(wagers, dimensions, thresholds, subsets(dimensions, range(len(dimensions) + 1)), min_bets)
     return strategies.where("profit > 0").selectExpr("dims", *dimensions, *OUTCOME)
@@ -92,13 +106,57 @@ def context_grid_search(
     min_bets: int = BETS_TO_REPORT,
 ) -> DataFrame:
     """Search every two of the race, time, box and market variables, at each threshold, for profit."""
-    predictions = read_table(spark, data_dir, PREDICTIONS)
-    featured = with_price_features(predictions, Field.checked(predictions))
-    wagers = derive(flat_wagers(featured), odds_rank="runner_odds_rank", **RACE_TIME_PARTS)
+    wagers = _wagers_in_context(read_table(spark, data_dir, PREDICTIONS))
     cells = search.sweep_variable_pairs(wagers, variables, thresholds, min_bets)
     return cells.where("profit > 0").selectExpr("variable_a", "value_a", "variable_b", "value_b", *OUTCOME)
 
 
+def deep_segment_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    variables: Sequence[str] = DEEP_VARIABLES,
+    thresholds: Sequence[int] = THRESHOLDS_PCT,
+    min_bets: int = BETS_TO_REPORT,
+) -> DataFrame:
+    """Search any number of variables at once for profitable strategies in which every condition earns its place.
+
+    A strategy is returned only if dropping any one of its conditions lowers the profit per bet; ``parent_roi_pct`` is
+    the best return that doing so leaves. A variable that the strategy does not fix shows null.
+    """
+    wagers = _wagers_in_context(_enough_to_search(read_table(spark, data_dir, PREDICTIONS)))
+    found = improving_strategies(frequent_strategies(wagers, variables, thresholds, min_bets), variables)
+    return found.select(*variables, "threshold_pct", "depth", *OUTCOME[1:], "parent_roi_pct")
+
+
+def strategy_luck_test(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dimensions: Sequence[str] = (*SEGMENT, "distance_class"),
+    thresholds: Sequence[int] = THRESHOLDS_PCT,
+    min_bets: int = BETS_TO_REPORT,
+    redraws: int = luck.REDRAWS,
+    significance: float = 0.05,
+    seed: int = 0,
+) -> DataFrame:
+    """Test which profitable strategies of the grid search beat luck, allowing for all that the search has tried.
+
+    Every race's winner is redrawn by its prices. ``p_value`` is how often the best of all candidates then scores as
+    well as the strategy really did, so the chance of passing even one worthless strategy is the ``significance``.
+    """
+    predictions = read_table(spark, data_dir, PREDICTIONS)
+    wagers = luck.with_chances(flat_wagers(predictions).where("runner_odds > 1"), Field.checked(predictions))
+    wagers = derive(wagers, distance_class=distance_class("distance"), **RACE_TIME_PARTS)
+    tested = luck.against_luck(wagers, dimensions, thresholds, min_bets, redraws, seed)
+    tested = derive(tested, beats_luck=f"p_value <= {significance}D")
+    counts = tested.selectExpr("count(*)", "count_if(profit > 0)", "count_if(profit > 0 AND beats_luck)").first()
+    log.info("%d candidates were tested, %d are profitable and %d of those beat luck", *counts)
+    return tested.where("profit > 0").select(
+        "dims", *dimensions, "threshold_pct", "bets", "profit", "score", "p_value", "beats_luck"
+    )
+
+
 def best_threshold_per_segment(
     spark: SparkSession,
     data_dir: str,

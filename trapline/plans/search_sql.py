@@ -11,7 +11,7 @@ from trapline.plans.common_sql import (
     money,
     rounded_percent,
 )
-from trapline.plans.search import CONTEXT_VARIABLES
+from trapline.plans.search import CONTEXT_VARIABLES, DEEP_VARIABLES
 
 _PLACED = """(
     SELECT b.*, num_runners AS field_size FROM bets b LEFT JOIN races USING (market_id)
@@ -102,3 +102,41 @@ GROUP BY 1, 2, 3 HAVING train_bets >= 20
 QUALIFY row_number() OVER (
     PARTITION BY m.venue, month_start ORDER BY train_profit * 100 / train_bets DESC, threshold_pct) = 1
 """
+
+
+def _segment_key(without: str | None = None) -> str:
+    return f"to_json([{', '.join('NULL' if name == without else f'{name}::TEXT' for name in DEEP_VARIABLES)}])"
+
+
+_DEEP = ", ".join(DEEP_VARIABLES)
+
+_PARENT_KEYS = ", ".join(f"IF({name} IS NULL, NULL, {_segment_key(name)})" for name in DEEP_VARIABLES)
+
+DEEP_SEGMENT_SEARCH = f"""
+WITH in_context AS (
+    SELECT *, {TIME_PARTS}, CAST(rank() OVER (PARTITION BY market_id ORDER BY runner_odds) AS INT) AS odds_rank,
+           CAST(count(*) FILTER (runner_odds <= 4) OVER (PARTITION BY market_id) AS INT) AS num_competitive
+    FROM predictions),
+whole_cube AS MATERIALIZED (
+    SELECT {_DEEP}, threshold_pct, CAST(9 - bit_count(grouping({_DEEP})) AS INT) AS depth, {FLAT_OUTCOME}
+    FROM {flat_bets("in_context")} {AT_THRESHOLDS} GROUP BY threshold_pct, CUBE ({_DEEP})
+    HAVING count(*) >= 20 AND depth = {" + ".join(f"IF({name} IS NULL, 0, 1)" for name in DEEP_VARIABLES)}),
+children AS (SELECT *, unnest([{_PARENT_KEYS}]) AS parent FROM whole_cube WHERE profit > 0),
+parents AS (SELECT *, {_segment_key()} AS parent FROM whole_cube)
+SELECT c.* EXCLUDE (parent), max(p.roi_pct) AS parent_roi_pct
+FROM children c LEFT JOIN parents p ON c.parent = p.parent AND c.threshold_pct = p.threshold_pct
+GROUP BY ALL HAVING count(*) FILTER (c.profit * p.bets <= p.profit * c.bets) = 0
+"""
+
+# All that the luck test returns, except for what it estimates by redrawing.
+STRATEGY_SCORES = f"""
+WITH used AS (
+    SELECT *, {DISTANCE_CLASS} AS distance_class, 1 / runner_odds / sum(1 / runner_odds) OVER race AS chance
+    FROM {flat_bets()} WHERE runner_odds > 1
+    WINDOW race AS (PARTITION BY market_id) QUALIFY count(*) FILTER (won) OVER race = 1)
+SELECT CAST(15 - grouping(venue, race_grade, field_size, distance_class) AS INT) AS dims,
+       venue, race_grade, field_size, distance_class, threshold_pct, count(*) AS bets, {money("sum(earned)")} AS profit,
+       sum(runner_odds * (IF(won, 1, 0) - chance)) / sqrt(sum(runner_odds - 1)) AS score
+FROM used {AT_THRESHOLDS} GROUP BY threshold_pct, CUBE (venue, race_grade, field_size, distance_class)
+HAVING count(*) >= 20 AND sum(earned) > 0
+"""
