@@ -36,6 +36,9 @@ ROWS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 8
 MAX_BINS = 32
 
+# The most values of a text that get an indicator each. The driver and every task hold their list.
+MAX_INDICATORS = 5_000
+
 NODE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S+)\})\)|Predict: (\S+)")
 
 
@@ -53,6 +56,13 @@ BASE_BOOSTING = Boosting(trees=8, depth=3, step=0.5)
 CALIBRATOR_BOOSTING = Boosting(trees=10, depth=2, step=0.6)
 
 
+def _values_of(runners: DataFrame, text: str) -> list[str]:
+    values = [row[0] for row in runners.select(text).dropna().distinct().take(MAX_INDICATORS + 1)]
+    if len(values) > MAX_INDICATORS:
+        raise ValueError(f"{text} has more than {MAX_INDICATORS} values; train on past form, which takes any number")
+    return sorted(values)
+
+
 def _with_vectors(rows: DataFrame, numbers: Sequence[str], categories: dict[str, list[str]]) -> DataFrame:
     """Add ``features``: the numbers, then one indicator for every value of every text, as a sparse vector.
 
@@ -103,9 +113,8 @@ class TrainingSet:
         texts = [name for name in features if name in TEXT_FEATURES]
         numbers = [name for name in features if name not in texts]
         runners = derive(runners, _period=period, _place=f"xxhash64(race_time, {label}, {', '.join(features)})")
-        periods = runners.groupBy("_period").agg(*named(size="count(*)", **{t: f"collect_set({t})" for t in texts}))
-        periods = sorted(periods.collect())
-        categories = {name: sorted({value for one in periods for value in one[name]}) for name in texts}
+        periods = sorted(runners.groupBy("_period").agg(*named(size="count(*)")).collect())
+        categories = {name: _values_of(runners, name) for name in texts}
 
         def laid_out(period: object, size: int) -> DataFrame:
             partitions = max(math.ceil(size / ROWS_PER_PARTITION), min(MIN_PARTITIONS, math.ceil(size / 20_000)))

@@ -12,7 +12,7 @@ from trapline.config import STANDARD_RULE, TOP_SHARE, TRAIN_BEFORE, BettingRule
 from trapline.functions.expressions import derive, moment, named
 from trapline.functions.money import AMOUNT, percent, total
 from trapline.functions.times import month_start
-from trapline.models.scoring import TreeScorer, score_runners, sigmoid
+from trapline.models.scoring import TreeScorer, sigmoid
 from trapline.models.training import (
     BASE_BOOSTING,
     CALIBRATOR_BOOSTING,
@@ -28,12 +28,15 @@ from trapline.operators.features import (
     MARKET_FEATURES,
     MODEL_FEATURES,
     OPTIMIZER_FEATURES,
+    TEXT_FEATURES,
     scorable_runners,
     with_optimizer_features,
 )
 from trapline.operators.fields import Field
+from trapline.operators.form import FORM_FEATURES
 from trapline.operators.rows import stacked
 from trapline.operators.running import numbered
+from trapline.plans.form import FORM_MODEL_TREES, PAST_FORM, form_changes
 from trapline.session import concurrently, materialize
 from trapline.sources.rules import CANDIDATE_MODEL_TREES, model_changes
 from trapline.sources.schemas import MODEL_TREES, PREDICTIONS, Table
@@ -117,22 +120,33 @@ def train_win_models(
     train_before: datetime = TRAIN_BEFORE,
     base: Boosting = BASE_BOOSTING,
     calibrator: Boosting = CALIBRATOR_BOOSTING,
+    past_form: bool = False,
 ) -> DataFrame:
     """Retrain the base model and the calibrator on earlier races, save them, and score the later races.
 
     The models are saved as candidates, which any job can try through its ``models_dir``. They are not bet with,
     since no threshold has been tuned on their scores. Their held-out log loss, beside that of the logged
     probabilities, is saved as ``model_evaluation``.
+
+    With ``past_form``, the models learn from the form of dog, venue, grade and draw in place of an indicator for every
+    venue and grade, so that those may be any number. Such models are saved apart, for ``FormScorer.load``.
     """
     store = Store(spark, output_dir, data_dir)
-    runners = materialize(featured_predictions(store.require(PREDICTIONS)).where(IS_PRICED))
-    is_early = F.col("race_time") < moment(train_before)
-    models = fit_ensembles(runners.where(is_early).where("won IS NOT NULL"), "won", WIN_FEATURES, [base, calibrator])
-    store.commit(*model_changes(spark, TreeScorer(*models), as_candidate=True))
-
-    saved = TreeScorer.load(store.read(CANDIDATE_MODEL_TREES))
-    rescored = score_runners(runners.where(~is_early), saved, Field(("market_id",)))
-    rescored = materialize(rescored.drop(*MODEL_FEATURES))
+    runners, features = featured_predictions(store.require(PREDICTIONS)).where(IS_PRICED), WIN_FEATURES
+    if past_form:
+        store.commit(*form_changes(store.require(PREDICTIONS)))
+        runners = runners.join(store.read(PAST_FORM), list(PAST_FORM.key))
+        features = [name for name in (*WIN_FEATURES, *FORM_FEATURES) if name not in TEXT_FEATURES]
+    runners, is_early = materialize(runners), F.col("race_time") < moment(train_before)
+    settled = runners.where(is_early).where("won IS NOT NULL")
+    fitted = TreeScorer(*fit_ensembles(settled, "won", features, [base, calibrator]))
+    if past_form:
+        store.commit(replace(FORM_MODEL_TREES, ensemble_rows(spark, fitted.models)))
+    else:
+        store.commit(*model_changes(spark, fitted, as_candidate=True))
+
+    saved = TreeScorer.load(store.read(FORM_MODEL_TREES if past_form else CANDIDATE_MODEL_TREES))
+    rescored = materialize(saved.score(runners.where(~is_early)).drop(*MODEL_FEATURES, *FORM_FEATURES))
     store.commit(replace(MODEL_EVALUATION, held_out_losses(rescored)))
     for score in store.read(MODEL_EVALUATION).collect():
         log.info("held-out log loss of %s on %d runners: %s", *score)
