@@ -93,12 +93,13 @@ class Layout:
 
     def longest_busy(self, keys: list[np.ndarray]) -> np.ndarray:
         """For chains of ever longer keys, the place in ``busy`` of the last before the first that is not."""
-        found, going = np.zeros(len(keys[0]), np.int32), np.arange(len(keys[0]))
-        for longer in keys[1:]:
-            places = np.minimum(np.searchsorted(self.busy, longer[going]), len(self.busy) - 1)
-            is_busy = self.busy[places] == longer[going]
-            going = going[is_busy]
-            found[going] = places[is_busy]
+        found, going, may_be_busy = np.zeros(len(keys[0]), np.int32), True, np.zeros(2**16, bool)
+        may_be_busy[self.busy.astype(np.uint16)] = True
+        for depth, longer in enumerate(keys[1:], 1):
+            tried = np.flatnonzero(going & may_be_busy[longer.astype(np.uint16)])
+            places = np.minimum(np.searchsorted(self.busy, longer[tried]), len(self.busy) - 1)
+            found[tried] = np.where(self.busy[places] == longer[tried], places, found[tried])
+            going = (self.depths == depth)[found]
         return found
 
 

@@ -100,10 +100,10 @@ class Franchise:
         spans, dishes, opened = [], self.roots, 0
         for depth, paths, keys in levels:
             known, place = distinct(keys)
-            pairs, dish = distinct(self.dish_of[paths] << 32 | place)
+            pairs, dish = distinct(self.dish_of[paths] * len(known) + place)
             self.dish_of[paths] = dishes + dish
-            parents.append((pairs >> 32).astype(np.int32))
-            restaurants.append(opened + (pairs & 0xFFFFFFFF).astype(np.int32))
+            parents.append((pairs // len(known)).astype(np.int32))
+            restaurants.append(opened + (pairs % len(known)).astype(np.int32))
             contexts.append(known)
             spans.append((depth, slice(dishes, dishes + len(pairs)), slice(opened, opened + len(known))))
             dishes, opened = dishes + len(pairs), opened + len(known)

@@ -46,7 +46,16 @@ def hash_words(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarr
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in rising order, and the place among them of each key. Only the distinct ones are sorted."""
+    """The distinct keys, none negative, in rising order, and the place among them of each key.
+
+    Small keys are sorted with their positions in their spare bits. Of large ones, only the distinct are sorted.
+    """
+    spare = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + spare < 64:
+        marked = np.sort(keys.astype(np.int64) << spare | np.arange(len(keys)))
+        is_first, places = np.diff(marked >> spare, prepend=-1) != 0, np.empty(len(keys), np.int64)
+        places[marked & (2**spare - 1)] = is_first.cumsum() - 1
+        return (marked[is_first] >> spare).astype(keys.dtype), places
     encoded = pc.dictionary_encode(pa.array(keys), memory_pool=pa.system_memory_pool())
     found = encoded.dictionary.to_numpy()
     order, places = np.argsort(found), np.empty(len(found), np.int64)
