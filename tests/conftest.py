@@ -10,6 +10,7 @@ from tests.odd_tables import odd_tables
 from tests.rows import SIMPLE_MODELS
 from tests.support import data_folder
 from trapline.session import build_session, concurrently
+from trapline.sources import store
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
@@ -78,6 +79,32 @@ def out(tmp_path) -> str:
     return own_folders(tmp_path)["out"]
 
 
+@pytest.fixture
+def files_read(out, monkeypatch) -> list[set[str]]:
+    """For each commit, the files of the output folder's tables that were read for it and were there before it."""
+    since, read_files, commit = set(), store.read_files, store.Store.commit
+
+    def noting_read(spark, table, *paths):
+        since.update((rows := read_files(spark, table, *paths)).inputFiles())
+        return rows
+
+    def noting_commit(self, *changes, **options):
+        there = {path.name for path in Path(out).rglob("part-*")}
+        commit(self, *changes, **options)
+        per_commit.append({file for file in since if Path(file).name in there})
+        since.clear()
+
+    class Noted(list):
+        def clear(self):
+            since.clear()
+            super().clear()
+
+    per_commit = Noted()
+    monkeypatch.setattr(store, "read_files", noting_read)
+    monkeypatch.setattr(store.Store, "commit", noting_commit)
+    return per_commit
+
+
 def run_side_by_side(request: pytest.FixtureRequest, calls: Callable[[], dict], at_once: int) -> None:
     """On first use, make the calls of several tests at once; each alone would leave most cores idle.
 

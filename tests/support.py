@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import importlib
+import json
 import math
 import uuid
 from collections.abc import Iterable, Mapping
@@ -42,6 +44,15 @@ def load(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{name}.parquet")
 
 
+def plain_records(output_dir: str, folder: str) -> list[dict]:
+    """What Python's own readers find in a folder of JSON-lines or CSV files."""
+    found = []
+    for path in sorted((Path(output_dir) / folder).rglob("part-*")):
+        with path.open(newline="") as text:
+            found += csv.DictReader(text) if path.suffix == ".csv" else map(json.loads, text)
+    return found
+
+
 def twin_of(job) -> str | None:
     """The DuckDB SQL that states a job's result, if there is any."""
     is_stream = job.__module__.startswith("trapline.streaming")

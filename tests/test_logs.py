@@ -1,4 +1,3 @@
-import csv
 import json
 from pathlib import Path
 
@@ -6,13 +5,14 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.rows import SESSION, bet, log_file, race, record, snapshot
-from tests.support import assert_same_rows, by_key, records, run_sql
+from tests.support import assert_same_rows, by_key, data_folder, plain_records, records, run_sql
 from trapline.plans import logs
 from trapline.plans.logs_sql import RACE_DOCUMENT_INDEX
 from trapline.plans.settlement import settle_results
 from trapline.sources.array_logs import parse_logs
+from trapline.sources.plain_files import read_export
 from trapline.sources.schemas import BET_LOG_FILES, FULL_BETS
-from trapline.sources.session_logs import LOG_FILES
+from trapline.sources.session_logs import LOG_TABLES
 from trapline.sources.store import Store, replace
 
 
@@ -53,6 +53,7 @@ def test_a_rerun_after_settlement_replaces_the_document(spark, tables, out):
     logs.race_documents(spark, data_dir, out)
     assert find("race_Old_New_Park_1930_1.10.json") == []
     assert find("race_Old_New_Park_1930_1.10_RESULT.json")[0]["race_result"]["winner_selection_id"] == 2
+    assert len(plain_records(out, "race_documents_json")) == 1
 
 
 @settings(max_examples=4, deadline=None, database=None)
@@ -60,11 +61,10 @@ def test_a_rerun_after_settlement_replaces_the_document(spark, tables, out):
 @example([None, "", " ", '"', '""', "\\", '\\"', "\r\n", "\r", "#x", "a,b", "\\N", "null"])
 def test_any_name_reads_back_from_both_formats(spark, names):
     bets = FULL_BETS.of(spark, [bet(str(n), runner_name=name, placed=1e-6, won=True) for n, name in enumerate(names)])
-    files = [LOG_FILES["bets", file_format] for file_format in ("json", "csv")]
     store = Store(spark)
-    store.commit(*(replace(table, bets) for table in files))
-    for table in files:
-        assert_same_rows(store.read(table), bets)
+    store.commit(replace(LOG_TABLES["bets"], bets))
+    for file_format in ("json", "csv"):
+        assert_same_rows(read_export(spark, store.folder.path, LOG_TABLES["bets"], file_format), bets)
 
 
 def test_saving_again_keeps_each_record_once_and_empty_logs_get_no_files(spark, tables, out):
@@ -72,10 +72,30 @@ def test_saving_again_keeps_each_record_once_and_empty_logs_get_no_files(spark,
     for _ in range(2):
         checksums = logs.save_session_logs(spark, data_dir, out)
     assert by_key(checksums, "file_format", "log_name", "records") == {"json": ("bets", 1), "csv": ("bets", 1)}
-    files = list(Path(out).rglob("part-*"))
-    assert {path.parts[-4] for path in files} == {"bets_log_json", "bets_log_csv"}
-    with min(path for path in files if path.suffix == ".csv").open(newline="") as text:
-        assert [(row["market_id"], row["runner_name"]) for row in csv.DictReader(text)] == [("1.10", 'Say "hi",\nDog')]
+    files = [path for path in Path(out).rglob("part-*") if path.suffix != ".parquet"]
+    assert sorted(path.parts[-3] for path in files) == ["bets_log_csv", "bets_log_json"]
+    for folder in ("bets_log_csv", "bets_log_json"):
+        (only,) = plain_records(out, folder)
+        assert list(only) == list(FULL_BETS.columns)
+        assert (only["market_id"], only["runner_name"]) == ("1.10", 'Say "hi",\nDog')
+
+
+def test_a_save_changes_its_own_records_and_no_others_and_no_foreign_file(spark, tmp_path, out):
+    first = [bet("a"), bet("b"), bet("c", session_id="../odd: name"), bet("d", session_id=None)]
+    logs.save_session_logs(spark, data_folder(tmp_path / "first", bets=first), out)
+    foreign = Path(out) / "bets_log_json" / f"session={SESSION}" / "_notes.txt"
+    foreign.write_text("mine")
+    logs.save_session_logs(spark, data_folder(tmp_path / "second", bets=[bet("a", won=True)]), out)
+    saved = sorted((row["bet_id"], row["won"]) for row in plain_records(out, "bets_log_json"))
+    assert saved == [("a", True), ("b", None), ("c", None), ("d", None)] and foreign.read_text() == "mine"
+
+
+def test_a_log_that_shrinks_leaves_no_record_in_its_further_files(spark, out, monkeypatch):
+    monkeypatch.setattr("trapline.sources.plain_files.MAX_RECORDS_PER_FILE", 2)
+    for count in (7, 3, 0):
+        Store(spark, out).commit(replace(LOG_TABLES["bets"], FULL_BETS.of(spark, [bet(str(n)) for n in range(count)])))
+        assert len(plain_records(out, "bets_log_json")) == len(plain_records(out, "bets_log_csv")) == count
+        assert read_export(spark, out, LOG_TABLES["bets"], "csv").count() == count
 
 
 def test_only_one_complete_array_of_objects_is_a_readable_bet_log(spark):

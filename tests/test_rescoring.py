@@ -75,7 +75,7 @@ def test_confirmed_strategies_are_published_bet_once_and_tied_to_their_model(spa
         ("CONFIRMED_STRATEGY", 20, False)
     }
     bets = by_key(read_table(spark, out, FULL_BETS), "bet_id", "status", "strategy_subtype")
-    assert len(bets) == 6 and bets["DRY_Picky_3"] == ("SIMULATED", "ANY {} from 25%")
+    assert len(bets) == 6 and bets["DRY_CONFIRMED_Picky_3"] == ("SIMULATED", "ANY {} from 25%")
     assert read_table(spark, out, RACES).count() == 3
     with pytest.raises(ValueError, match="another model"):
         process_races_scheduled(spark, data_dir, out, scorer=MarketScorer())
@@ -84,7 +84,7 @@ def test_confirmed_strategies_are_published_bet_once_and_tied_to_their_model(spa
     add_file(data_dir, "market_books", [snapshot(8, "long", prices=(2, 30)), snapshot(9, "short", prices=[2])])
     run_continuous_stream(spark, data_dir, out)
     served = by_key(read_table(spark, out, FULL_BETS), "bet_id", "status", "strategy_subtype")
-    assert served == bets | {"DRY_long_2": ("SIMULATED", "ANY {} from 25%")}
+    assert served == bets | {"DRY_CONFIRMED_long_2": ("SIMULATED", "ANY {} from 25%")}
 
 
 def test_without_a_confirmed_strategy_nothing_is_bet(spark, tables, out, caplog):

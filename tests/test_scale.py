@@ -13,6 +13,8 @@ from trapline.operators import books, fields, joins, risk, staking
 from trapline.operators.running import numbered, running_total
 from trapline.operators.staking import replay_stakes
 from trapline.plans import betting, features, markets, performance, risk_sql, search, settlement, tracks
+from trapline.plans.form import train_race_model
+from trapline.plans.risk import allocate_race_stakes
 from trapline.sources.schemas import BETS, BOOK_PRICES, MARKET_BOOKS, PREDICTIONS, RACES
 from trapline.sources.store import read_table
 
@@ -64,6 +66,13 @@ def test_results_are_the_same_when_a_field_is_too_large_for_one_task(spark, odd_
     assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, twin_of(job)))
 
 
+@pytest.mark.parametrize("job", [allocate_race_stakes, train_race_model, search.strategy_luck_test])
+def test_jobs_without_sql_give_the_same_when_a_field_is_too_large_for_one_task(spark, odd_dir, monkeypatch, job):
+    in_windows = job(spark, odd_dir).toArrow()
+    monkeypatch.setattr(fields, "MAX_WINDOW_ROWS", 5)
+    assert_same_rows(job(spark, odd_dir), in_windows)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_copies_of_a_hot_key_and_loses_nothing(spark, nothing_is_small, monkeypatch, how):
     monkeypatch.setattr(joins, "MAX_LANES", 30)

@@ -2,11 +2,13 @@
 
 import json
 from datetime import UTC, datetime, timedelta
+from itertools import count
+from pathlib import Path
 
 import pytest
 
 from tests.rows import SESSION, SIMPLE_MODELS, START, bet, listing, prediction, race, record, snapshot
-from tests.support import add_file, assert_same_rows, by_key, data_folder, records
+from tests.support import add_file, assert_same_rows, by_key, data_folder, plain_records, records
 from trapline.operators.documents import RACE_DOCUMENTS
 from trapline.plans.betting import process_races_ahead, process_races_scheduled
 from trapline.plans.logs import save_session_logs
@@ -92,28 +94,61 @@ def test_landed_lines_become_settled_bets_and_one_current_document(spark, tables
     assert [row["session_id"] for row in records(log_checksums(store))] == ["next"] * 6
 
 
-def test_a_live_market_is_decided_by_the_clock_although_no_file_arrives(spark, tables, out, monkeypatch):
+def test_a_revision_clears_the_quarantine_and_a_withdrawal_every_plain_file(spark, tables, out):
+    listings = [listing(1, "mended", dogs=(1, 2, 3, 9)), listing(2, "withdrawn")]
+    refused = dict(prices=(2.5, 7.5, *[15] * 7), taken=-5, status="x" * 25)
+    books = [snapshot(1, "mended", **refused), snapshot(2, "withdrawn", **refused)]
+    data_dir = tables(model_trees=SIMPLE_MODELS, market_catalogue=listings, market_books=books)
+
+    def quarantined() -> list[int]:
+        run_continuous_stream(spark, data_dir, out)
+        return [read_table(spark, out, table.quarantine()).count() for table in (RACES, FULL_PREDICTIONS, FULL_BETS)]
+
+    assert quarantined() == [2, 1, 2]
+    later = [listing(3, "mended", scanned=-9), listing(4, "withdrawn", scanned=-9, market_type="PLACE")]
+    add_file(data_dir, "market_catalogue", later)
+    add_file(data_dir, "market_books", [snapshot(3, "mended")])
+    assert quarantined() == [0, 0, 0]
+    assert [row["market_id"] for row in plain_records(out, "race_documents_json")] == ["mended"]
+    logs = ("races_log_json", "runners_log_json", "predictions_log_csv", "bets_log_csv")
+    assert [len(plain_records(out, folder)) for folder in logs] == [1, 3, 3, 1]
+
+
+@pytest.mark.parametrize("job", [process_races_scheduled, run_continuous_stream])
+def test_one_more_market_reads_only_its_own_range_of_a_long_history(spark, tables, out, files_read, job):
+    markets = [f"1.{700_000_000 + 10_000 * n}" for n in range(12)]
+    history = dict(market_catalogue=map(listing, count(), markets), market_books=map(snapshot, count(), markets))
+    data_dir = tables(model_trees=SIMPLE_MODELS, **history)
+    job(spark, data_dir, out)
+    add_file(data_dir, "market_catalogue", [listing(100, "1.700000001", start=15)])
+    add_file(data_dir, "market_books", [snapshot(100, "1.700000001")])
+    files_read.clear()
+    job(spark, data_dir, out, **(dict(since=START) if job is process_races_scheduled else {}))
+    assert len({Path(file).parent.name for file in files_read[0] if "key_range" in file}) == 1
+    assert read_table(spark, out, FULL_BETS).count() == len(plain_records(out, "race_documents_json")) == 13
+
+
+def test_a_timer_decides_a_live_market_although_no_file_arrives(spark, tables, out, monkeypatch):
     class Clock(datetime):
-        time = START - timedelta(minutes=1, seconds=1)
+        """Stands still before the cut-off until the feeds are taken in, however long that takes."""
 
         @classmethod
         def now(cls, zone):
-            return cls.time.replace(tzinfo=UTC)
+            return datetime.now(zone) if bets_seen else started
 
-    bets_seen = []
-
-    def look_and_wait(running: service.Service) -> None:
+    def look(running: service.Service) -> None:
         bets_seen.append(running.store.read(FULL_BETS).count())
-        Clock.time += timedelta(seconds=1)
         if len(bets_seen) == 2:
-            raise TimeoutError
+            raise TimeoutError("seen enough")
 
+    bets_seen, started = [], datetime.now(UTC)
     monkeypatch.setattr(service, "datetime", Clock)
-    monkeypatch.setattr(service.Service, "_report", look_and_wait)
-    data_dir = tables(model_trees=SIMPLE_MODELS, market_catalogue=[listing(1)], market_books=[snapshot(1)])
-    with pytest.raises(TimeoutError):
+    monkeypatch.setattr(service.Service, "_report", look)
+    listed = listing(1, market_start_time=(started + timedelta(minutes=1, seconds=8)).isoformat())
+    data_dir = tables(model_trees=SIMPLE_MODELS, market_catalogue=[listed], market_books=[snapshot(1)])
+    with pytest.raises(Exception, match="seen enough"):
         run_continuous_stream(spark, data_dir, out, keep_running=True, poll_seconds=1)
-    assert bets_seen == [0, 1]
+    assert bets_seen == [0, 1] and datetime.now(UTC) >= started + timedelta(seconds=8)
 
 
 def test_a_live_service_must_look_for_files_more_often_than_the_target(spark, out):

@@ -5,15 +5,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.rows import race
+from tests.rows import prediction, race
 from tests.support import by_key, load
 from trapline.functions.expressions import derive
 from trapline.session import materialize, shared_dir, working_tables
-from trapline.sources.schemas import BETS, RACES, Table
+from trapline.sources.schemas import BETS, PREDICTIONS, RACES, Table
 from trapline.sources.store import Store, append, read_table, replace, upsert
 
 NOTES = Table("notes", ("id",), dict(id="string", text="string"))
-OTHER = NOTES.renamed("other")
+OTHER = NOTES.renamed("other", ranged_by="id")
+RANGED = OTHER.renamed("ranged")
 
 
 @pytest.fixture
@@ -25,7 +26,7 @@ def content(store: Store, table: Table = NOTES) -> dict:
     return by_key(store.read(table), "id", "text")
 
 
-def test_a_table_follows_a_series_of_changes_and_compacts_to_the_same(spark, out, notes):
+def test_a_table_follows_a_series_of_changes(spark, out, notes):
     store = Store(spark, out)
     assert content(store) == {}
     store.commit(upsert(NOTES, notes({"a": "1", None: "1"})))
@@ -35,22 +36,39 @@ def test_a_table_follows_a_series_of_changes_and_compacts_to_the_same(spark, out
     store.commit(store.insert_new(NOTES, notes({"a": "4", "b": "4", None: "4"})))
     expected = {"a": "4", "b": "3", None: "3"}
     assert content(Store(spark, out)) == expected
-    assert store.compact() == [NOTES] and store.compact() == []
-    assert content(Store(spark, out)) == expected
+    assert Store(spark, out).tables() == [NOTES]
     store.commit(replace(NOTES, notes({"z": "5"})))
     assert content(store) == {"z": "5"}
 
 
-def test_merging_as_a_stream_does_keeps_the_content_and_few_parts(spark, out, notes, monkeypatch):
-    monkeypatch.setattr("trapline.sources.store.PARTS_PER_MERGE", 3)
-    store, expected = Store(spark, out), {}
+def test_many_small_changes_leave_few_folders_of_plain_current_rows(spark, out, notes, monkeypatch):
+    monkeypatch.setattr("trapline.sources.store.MAX_APPENDS", 3)
+    store, expected, keys = Store(spark, out), {}, ["a0001", "a0002", "b0001", "c0001", None]
     for step in range(13):
-        revised, withdrawn = {str(step % 5): str(step)}, str((step + 2) % 5)
-        store.commit(upsert(NOTES, notes(revised), notes({withdrawn: ""})), append(OTHER, notes({str(step): ""})))
-        store.merge_recent_parts()
+        revised, withdrawn = {keys[step % 5]: str(step)}, keys[(step + 2) % 5]
+        store.commit(upsert(RANGED, notes(revised), notes({withdrawn: ""})), append(OTHER, notes({str(step): ""})))
         expected = {key: text for key, text in (expected | revised).items() if key != withdrawn}
-    assert content(Store(spark, out)) == expected and len(content(store, OTHER)) == 13
-    assert all(len({Path(file).parent for file in store.read(table).inputFiles()}) <= 4 for table in (NOTES, OTHER))
+    assert content(Store(spark, out), RANGED) == expected and len(content(store, OTHER)) == 13
+    assert all(len({Path(file).parent for file in store.read(table).inputFiles()}) <= 4 for table in (RANGED, OTHER))
+    assert dict(spark.read.parquet(*store.read(RANGED).inputFiles()).collect()) == expected
+
+
+def test_a_change_rewrites_only_the_ranges_that_it_touches(spark, out, notes):
+    store = Store(spark, out)
+    store.commit(append(RANGED, notes({"a0001": "1", "a0002": "1", "b0001": "1", "c0001": "1"})))
+    before = set(store.read(RANGED).inputFiles())
+    store.commit(upsert(RANGED, notes({"a0001": "2"}), instead_of=notes({"b0001": ""})))
+    assert content(store, RANGED) == {"a0001": "2", "a0002": "1", "c0001": "1"}
+    assert len(before) == 3 and len(before & set(store.read(RANGED).inputFiles())) == 1
+
+
+def test_an_id_is_not_given_out_again_after_its_row_is_gone(spark, tables, out):
+    store = Store(spark, out, tables(predictions=[prediction(7)]))
+    assert store.last_id(PREDICTIONS) == 7
+    added = PREDICTIONS.of(spark, [prediction(9, selection_id=2)])
+    store.commit(append(PREDICTIONS, added))
+    store.commit(upsert(PREDICTIONS, added.limit(0), instead_of=added))
+    assert (store.read(PREDICTIONS).count(), Store(spark, out).last_id(PREDICTIONS)) == (1, 9)
 
 
 def test_a_commit_that_fails_half_way_shows_nothing_and_can_be_repeated(spark, out, notes):

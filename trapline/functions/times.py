@@ -13,6 +13,8 @@ TIME_TEXT = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|\+00:
 # A session is named by its start, YYYYMMDD_HHMMSS.
 SESSION_NAME = r"\A(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\z"
 
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 # The calendar parts of a ``race_time`` column. Monday is day 0.
 RACE_TIME_PARTS = {
     "race_date": "CAST(race_time AS DATE)",
@@ -44,6 +46,11 @@ def session_name(start: Formula) -> Column:
     return F.translate(F.substring(column(start).cast("string"), 1, 19), " -:", "_")
 
 
+def instant(time: str) -> Column:
+    """A time as the zoned timestamp that watermarks need."""
+    return F.expr(f"timestamp_micros(({time} - {EPOCH}) div INTERVAL 1 MICROSECOND)")
+
+
 def minutes(count: Formula | int) -> Column:
     """An interval of whole minutes."""
     return F.expr("INTERVAL 1 MINUTE") * (count if isinstance(count, int) else column(count))

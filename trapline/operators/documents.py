@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trapline.config import STANDARD_RULE, BettingRule
 from trapline.functions.expressions import derive, named
 from trapline.functions.names import UNKNOWN
-from trapline.sources.files import FORMAT_OPTIONS
+from trapline.sources.plain_files import FORMAT_OPTIONS
 from trapline.sources.schemas import BETS, RACE_RECORDS, RACES, Table
 
 RACE_INFO = (
@@ -48,8 +48,8 @@ RACE_DOCUMENTS = Table(
     "race_documents",
     ("session_id", "market_id"),
     dict(file_name="string", session_id="string", market_id="string", **SECTIONS),
-    file_format="json",
-    by_session=True,
+    ranged_by="market_id",
+    exports=("json",),
 )
 
 

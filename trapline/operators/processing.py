@@ -20,6 +20,7 @@ from trapline.operators.markets import (
     assemble_races,
     described,
     field_runners,
+    flat_listings,
     newest_listings,
     win_markets,
     with_books,
@@ -30,6 +31,7 @@ from trapline.operators.strategy import decide, top_runners
 from trapline.operators.validation import PREDICTION_RULES, accepted, with_violations
 from trapline.session import materialize
 from trapline.sources.schemas import PREDICTIONS, RACE_RECORDS, TIME
+from trapline.sources.scopes import touching
 
 # A market may be decided at several cut-offs; each gives a field of its own.
 FIELD = Field(("market_id", "cutoff"))
@@ -50,10 +52,17 @@ PICK = dict(
 
 
 def bettable_markets(
-    catalogue: DataFrame, countries: Sequence[str] = COUNTRIES, wanted: Column | str = "true"
+    catalogue: DataFrame, countries: Sequence[str] = COUNTRIES, wanted: Column | None = None
 ) -> DataFrame:
-    """The newest listing of each ``wanted`` win market, described and ready to be given a cut-off."""
-    return materialize(described(win_markets(newest_listings(catalogue, *RACE_COLUMNS), countries).where(wanted)))
+    """The newest listing of each ``wanted`` win market, described and ready to be given a cut-off.
+
+    Markets that have no wanted listing are told by a few narrow columns, and their runners are never shuffled.
+    """
+    if wanted is not None:
+        possible = materialize(flat_listings(catalogue).where(wanted).select("market_id"))
+        catalogue = touching(possible, "market_id")(catalogue)
+    newest = win_markets(newest_listings(catalogue, *RACE_COLUMNS), countries)
+    return materialize(described(newest if wanted is None else newest.where(wanted)))
 
 
 def races_at_cutoff(listings: DataFrame, books: DataFrame, how: str = "inner") -> DataFrame:

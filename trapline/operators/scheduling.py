@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trapline.config import Schedule
+from trapline.config import COUNTRIES, Schedule
 from trapline.functions.expressions import derive, moment, named
 from trapline.functions.times import floor_time, minutes, seconds_between
 from trapline.operators.joins import lookup_join
-from trapline.operators.markets import with_cutoff
+from trapline.operators.markets import flat_listings, win_markets, with_cutoff
 
 
 def scan_ahead(
@@ -40,12 +40,20 @@ def scan_ahead(
     return found.where(f"_place <= {max_results}").drop("_place")
 
 
-def is_due_between(since: datetime | None, until: datetime | None, target_minutes: int) -> Column:
-    """Whether a listing's cut-off is after ``since`` and no later than ``until``; either end may be open."""
+def is_due_between(since: datetime | None, until: datetime | None, target_minutes: int) -> Column | None:
+    """Whether a listing's cut-off is after ``since`` and no later than ``until``; no condition if both are open."""
+    if not (since or until):
+        return None
     cutoff, always = F.col("race_time") - minutes(target_minutes), F.lit(True)
     return (cutoff > moment(since) if since else always) & (cutoff <= moment(until) if until else always)
 
 
+def about_to_start(catalogue: DataFrame, schedule: Schedule, countries: Sequence[str] = COUNTRIES) -> DataFrame:
+    """The listings of win markets that start between their scan and the next."""
+    listings, scan = win_markets(flat_listings(catalogue), countries), F.col("scan_ts")
+    return listings.where(F.col("race_time").between(scan, scan + minutes(schedule.interval_minutes)))
+
+
 def with_session_schedule(listings: DataFrame, sessions: DataFrame, default: Schedule) -> DataFrame:
     """Add the ``interval_minutes`` and ``target_minutes`` that each listing's session ran with."""
     settings = sessions.select("session_id", "scan_interval_minutes", "target_minutes_before_race")

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 
 from trapline.config import BettingRule
 from trapline.functions.expressions import derive, named
+from trapline.functions.money import TOTAL
 from trapline.functions.names import distance_class
 from trapline.functions.times import RACE_TIME_PARTS
 from trapline.operators import search
 from trapline.operators.joins import lookup_join
-from trapline.operators.strategy import band_strategy, top_runners
+from trapline.operators.strategy import CONFIRMED, band_strategy, top_runners
+
+# What tells of a bet how many strategies called for it, and which of them has earned the most.
+COVER = dict(strategies="bigint", bet_mode="string", dims="int", threshold_pct="int", confirmed_profit=TOTAL)
 
 
 def segment_text(fixed: Sequence[str]) -> str:
@@ -53,24 +57,31 @@ def confirmed_strategies(
     return both.where("searched_bets IS NOT NULL AND confirmed_bets IS NOT NULL")
 
 
-def covered_runners(scored: DataFrame, strategies: DataFrame, rule: BettingRule) -> DataFrame:
-    """The priced runners of assembled fields that stored strategies cover, as decisions to bet each of them once.
+def coverings(scored: DataFrame, strategies: DataFrame, rule: BettingRule) -> DataFrame:
+    """Each priced runner of assembled fields with each stored strategy that covers it.
 
-    ``strategies`` counts the covering ones, and the other columns describe the most profitable. A runner is looked
-    up once per set of fixed dimensions, and never compared with every strategy.
+    A runner is looked up once per set of fixed dimensions, and never compared with every strategy.
     """
     fixed_sets = sorted(row[0] for row in strategies.selectExpr("json_object_keys(segment)").distinct().collect())
     segments = f"explode(array({', '.join(map(segment_text, fixed_sets or [()]))}))"
     priced = in_both_modes(scored, rule, "runner_no").where("runner_odds IS NOT NULL")
     keyed = derive(derive(priced, segment=segments), kind="struct(bet_mode, segment)")
-    covering = lookup_join(
+    return lookup_join(
         keyed.select("kind", *scored.columns), derive(strategies, kind="struct(bet_mode, segment)"), "kind"
     ).where("calibrated_prob >= threshold_pct / 100")
+
+
+def most_profitable(covering: DataFrame) -> DataFrame:
+    """:func:`coverings` as decisions to bet each runner once, by its best strategy. ``strategies`` counts them all."""
     best = "min_by(struct(*), struct(-confirmed_profit, dims, threshold_pct, bet_mode))"
     runners = covering.groupBy("market_id", "selection_id").agg(*named(best=best, strategies="count(*)"))
     return derive(
         runners.select("best.*", "strategies"),
         win_probability="calibrated_prob",
-        strategy="'CONFIRMED'",
+        strategy=f"'{CONFIRMED}'",
         decision="format_string('%s %s from %d%%', bet_mode, segment, threshold_pct)",
     )
+
+
+def covered_runners(scored: DataFrame, strategies: DataFrame, rule: BettingRule) -> DataFrame:
+    return most_profitable(coverings(scored, strategies, rule))

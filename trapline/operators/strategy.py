@@ -12,8 +12,8 @@ from trapline.functions.expressions import derive, exact
 from trapline.functions.money import AMOUNT
 from trapline.operators.rows import earliest
 
-# A bet's id is the same whenever its race is replayed.
-BET_ID = "concat_ws('_', 'DRY', market_id, CAST(selection_id AS STRING))"
+# The strategy of the bets that published strategies call for.
+CONFIRMED = "CONFIRMED"
 
 
 def by_band(rule: BettingRule, formula: Callable[[str, Band], str]) -> str:
@@ -81,11 +81,15 @@ def decide(picks: DataFrame, rule: BettingRule = STANDARD_RULE) -> DataFrame:
     return derive(qualified, decision=decision, stake=f"IF(strategy IS NULL, NULL, {band_stake(rule)})")
 
 
-def dry_run_bets(decisions: DataFrame, placed_time: str) -> DataFrame:
-    """The decisions with a stake as simulated bets."""
+def dry_run_bets(decisions: DataFrame, placed_time: str, series: str | None = None) -> DataFrame:
+    """The decisions with a stake as simulated bets, whose ids are the same whenever their races are replayed.
+
+    The bets of a named ``series`` and those of published strategies have ids of their own, to stand beside the rule's.
+    """
+    own_series = F.lit(series) if series else F.when(F.col("strategy") == CONFIRMED, CONFIRMED)
     return derive(
         decisions.where("stake IS NOT NULL"),
-        bet_id=BET_ID,
+        bet_id=F.concat_ws("_", F.lit("DRY"), own_series, "market_id", "selection_id"),
         strategy_subtype="decision",
         expected_value="CAST(win_probability * runner_odds - 1 AS DECIMAL(10,4))",
         status="'SIMULATED'",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,50 +14,31 @@ from trapline.functions.money import AMOUNT
 from trapline.functions.times import floor_time, session_name
 from trapline.models.scoring import Scorer, TreeScorer
 from trapline.operators import processing
-from trapline.operators.loading import highest, with_new_ids
+from trapline.operators.loading import with_new_ids
 from trapline.operators.markets import with_cutoff
 from trapline.operators.scheduling import is_due_between
 from trapline.operators.segments import covered_runners
 from trapline.operators.sessions import session_of_run
 from trapline.operators.strategy import decide, dry_run_bets, top_runners
 from trapline.session import materialize
-from trapline.sources.recording import Stored, against_stored, record_changes
+from trapline.sources.recording import Recording, one_per_market
 from trapline.sources.rules import published_rule, published_strategies
 from trapline.sources.schemas import BOOK_PRICES, FULL_BETS, FULL_SESSIONS, MARKET_CATALOGUE, MODEL_TREES, PREDICTIONS
 from trapline.sources.session_logs import log_changes, log_records, saved_records
-from trapline.sources.store import Change, Store, read_table
+from trapline.sources.store import Store, read_table
 
 
-class Processed(NamedTuple):
-    """Each race's decision, the bets that the decisions call for, and what recording it all does to the tables."""
-
-    decisions: DataFrame
-    bets: DataFrame
-    changes: list[Change]
-
-
-def process_listings(
-    store: Store, listings: DataFrame, books: DataFrame, scorer: Scorer, rule: BettingRule, strategies: DataFrame | None
-) -> Processed:
-    """Take listings with a ``cutoff`` to their bets: by the strategies if there are any, and else by the rule."""
-    stored = Stored.read(store)
-    races = materialize(against_stored(processing.races_at_cutoff(listings, books).where("num_runners > 0"), stored))
-    scored = materialize(processing.score_races(races, scorer))
-    decisions = processing.decide_races(races.drop("runners", "race_row"), scored, rule)
+def _decisions_and_stakes(
+    recording: Recording, rule: BettingRule, strategies: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Each race's decision and the runners to bet: by the strategies if there are any, and else by the rule."""
+    decisions = processing.decide_races(recording.headers, recording.scored, rule)
     if strategies is None:
-        staked = decisions = materialize(decisions)
-    else:
-        covered = covered_runners(scored, strategies, rule)
-        staked = materialize(covered.join(races.select("market_id", "has_race", "has_bet"), "market_id"))
-        stakes = staked.groupBy("market_id").agg(*named(stake=f"CAST(sum(stake) AS {AMOUNT})"))
-        decisions = derive(
-            decisions.drop("stake").join(stakes, "market_id", "left"),
-            decision="IF(selection_id IS NULL, decision, IF(stake IS NULL, 'NO_STRATEGY', 'CONFIRMED_STRATEGY'))",
-        )
-    bets = dry_run_bets(staked, placed_time="cutoff")
-    last_id = highest(stored.predictions, "prediction_id")
-    predictions = processing.new_predictions(scored, stored.predictions, rule, last_id)
-    return Processed(decisions, bets, record_changes(races, scored, predictions, bets, stored, rule))
+        return (materialize(decisions),) * 2
+    staked = materialize(recording.with_standing(covered_runners(recording.scored, strategies, rule)))
+    stakes = staked.groupBy("market_id").agg(*named(stake=f"CAST(sum(stake) AS {AMOUNT})"))
+    decision = "IF(selection_id IS NULL, decision, IF(stake IS NULL, 'NO_STRATEGY', 'CONFIRMED_STRATEGY'))"
+    return derive(decisions.drop("stake").join(stakes, "market_id", "left"), decision=decision), staked
 
 
 def process_races_scheduled(
@@ -89,14 +69,16 @@ def process_races_scheduled(
     schedule = Schedule(interval_minutes, target_minutes)
     store = Store(spark, output_dir, data_dir)
     scorer = scorer or TreeScorer.load(store.read(MODEL_TREES))
-    strategies = None if rule else published_strategies(store, scorer)
+    rule, strategies = (rule, None) if rule else (published_rule(store), published_strategies(store, scorer))
 
     is_due = is_due_between(since, until, target_minutes)
     listings = processing.bettable_markets(read_table(spark, data_dir, MARKET_CATALOGUE), countries, is_due)
     if session_id:
         listings = derive(listings, session_id=F.lit(session_id))
     timed, books = with_cutoff(listings, target_minutes), read_table(spark, data_dir, BOOK_PRICES)
-    decisions, _, changes = process_listings(store, timed, books, scorer, rule or published_rule(store), strategies)
+    recording = Recording.of(store, processing.races_at_cutoff(timed, books), scorer, markets=listings)
+    decisions, staked = _decisions_and_stakes(recording, rule, strategies)
+    changes = recording.changes(one_per_market(dry_run_bets(staked, placed_time="cutoff")), rule)
     if session_id:
         changes.append(store.insert_new(FULL_SESSIONS, session_of_run(decisions, schedule)))
     store.commit(*changes)

@@ -13,7 +13,7 @@ from trapline.operators.performance import bet_log_summaries
 from trapline.operators.rows import latest
 from trapline.session import materialize
 from trapline.sources.array_logs import parse_logs
-from trapline.sources.files import SESSION_FOLDER
+from trapline.sources.plain_files import read_export
 from trapline.sources.schemas import BET_LOG_FILES, BETS, FULL_BETS, PREDICTION_LOG, RACE_RECORDS, RACES
 from trapline.sources.session_logs import log_changes, log_checksums, log_records
 from trapline.sources.store import Store, read_table, upsert
@@ -47,8 +47,7 @@ def race_documents(
 
 def find_race_document(spark: SparkSession, data_dir: str, *, session_id: str, file_name: str) -> DataFrame:
     """Look up a written race document by its name, reading only its session's folder."""
-    in_session = F.col(SESSION_FOLDER) == session_id
-    documents = Store(spark, data_dir).read(RACE_DOCUMENTS, lambda rows: rows.where(in_session))
+    documents = read_export(spark, data_dir, RACE_DOCUMENTS, "json", session_id)
     return documents.where(F.col("file_name") == file_name).select("file_name", document_text().alias("document"))
 
 

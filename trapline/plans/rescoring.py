@@ -17,16 +17,24 @@ from trapline.operators.features import with_features
 from trapline.operators.fields import Field
 from trapline.operators.markets import with_cutoff
 from trapline.operators.search import SEGMENT, flat_wagers
-from trapline.operators.segments import confirmed_strategies, in_both_modes
-from trapline.operators.strategy import decide, top_runners
-from trapline.plans.betting import process_listings
+from trapline.operators.segments import COVER, confirmed_strategies, covered_runners, in_both_modes
+from trapline.operators.strategy import decide, dry_run_bets, top_runners
 from trapline.session import materialize
-from trapline.sources.rules import newest_models, published_rule, published_strategies, system_changes
+from trapline.sources.recording import Recording
+from trapline.sources.rules import (
+    CONFIRMED_STRATEGIES,
+    newest_models,
+    published_rule,
+    published_strategies,
+    system_changes,
+)
 from trapline.sources.schemas import BOOK_PRICES, MARKET_CATALOGUE, MODEL_TREES, PREDICTIONS
 from trapline.sources.store import Store, read_table, replace
 
 log = logging.getLogger(__name__)
 
+DIMENSIONS = (*SEGMENT, "distance_class")
+
 RESCORED_PREDICTIONS = PREDICTIONS.renamed("rescored_predictions").with_columns(
     new_base_prob="double", new_calibrated_prob="double"
 )
@@ -89,6 +97,39 @@ def rescore_predictions(
     return races
 
 
+def _confirm_and_publish(
+    store: Store,
+    scorer: TreeScorer,
+    rule: BettingRule,
+    bet_from: datetime,
+    confirm_from: datetime = TRAIN_BEFORE,
+    dimensions: Sequence[str] = DIMENSIONS,
+    thresholds: Sequence[int] = THRESHOLDS_PCT,
+    min_bets: int = BETS_TO_REPORT,
+    stake: float = FLAT_STAKE,
+) -> None:
+    runners = derive(_rescored(store.require(PREDICTIONS), scorer), calibrated_prob="new_calibrated_prob")
+    wagers = flat_wagers(in_both_modes(materialize(runners), rule), stake).where(F.col("race_time") < moment(bet_from))
+    period = F.when(F.col("race_time") < moment(confirm_from), "searched").otherwise("confirmed")
+    confirmed = confirmed_strategies(derive(wagers, period=period), dimensions, thresholds, min_bets)
+    store.commit(*system_changes(scorer, rule, derive(confirmed, stake=exact(stake))))
+
+
+def system_in_use(store: Store, bet_from: datetime) -> tuple[TreeScorer, BettingRule, DataFrame]:
+    """The published models, rule and strategies. If no strategies ever were, they are confirmed and published now."""
+    scorer, rule = _load_scorer(store, None), published_rule(store)
+    if store.find(CONFIRMED_STRATEGIES) is None:
+        _confirm_and_publish(store, scorer, rule, bet_from)
+    return scorer, rule, published_strategies(store, scorer)
+
+
+def races_from(spark: SparkSession, folder: str, start: datetime, target_minutes: int) -> DataFrame:
+    """The win markets of a folder's feeds from a time on, assembled at their cut-offs."""
+    catalogue, books = read_table(spark, folder, MARKET_CATALOGUE), read_table(spark, folder, BOOK_PRICES)
+    listings = processing.bettable_markets(catalogue, wanted=F.col("race_time") >= moment(start))
+    return processing.races_at_cutoff(with_cutoff(listings, target_minutes), books)
+
+
 def bet_confirmed_strategies(
     spark: SparkSession,
     data_dir: str,
@@ -96,7 +137,7 @@ def bet_confirmed_strategies(
     *,
     confirm_from: datetime = TRAIN_BEFORE,
     bet_from: datetime = BET_FROM,
-    dimensions: Sequence[str] = (*SEGMENT, "distance_class"),
+    dimensions: Sequence[str] = DIMENSIONS,
     thresholds: Sequence[int] = THRESHOLDS_PCT,
     min_bets: int = BETS_TO_REPORT,
     stake: float = FLAT_STAKE,
@@ -108,30 +149,16 @@ def bet_confirmed_strategies(
     A strategy needs ``min_bets`` and a profit both before ``confirm_from`` and from then until ``bet_from``. Those
     that have both are published with their model, and the main job bets them from then on. With ``models_dir``
     that folder's candidates are put in use, and the rule, which was tuned on other scores, is switched off.
-    Returns each runner that is covered in the feed's markets from ``bet_from`` on, with its best strategy.
+    Returns each runner that is covered in the feed's markets from ``bet_from`` on, with its best strategy. Each
+    is stored as a simulated bet, also beside other bets on its market.
     """
     store = Store(spark, output_dir, data_dir)
     scorer, rule = _load_scorer(store, models_dir), published_rule(store)
-    runners = derive(_rescored(store.require(PREDICTIONS), scorer), calibrated_prob="new_calibrated_prob")
-    wagers = flat_wagers(in_both_modes(materialize(runners), rule), stake).where(F.col("race_time") < moment(bet_from))
-    period = F.when(F.col("race_time") < moment(confirm_from), "searched").otherwise("confirmed")
-    confirmed = confirmed_strategies(derive(wagers, period=period), dimensions, thresholds, min_bets)
     rule = rule.switched_off() if models_dir else rule
-    store.commit(*system_changes(scorer, rule, derive(confirmed, stake=exact(stake))))
+    _confirm_and_publish(store, scorer, rule, bet_from, confirm_from, dimensions, thresholds, min_bets, stake)
 
-    catalogue, books = read_table(spark, data_dir, MARKET_CATALOGUE), read_table(spark, data_dir, BOOK_PRICES)
-    listings = processing.bettable_markets(catalogue, wanted=F.col("race_time") >= moment(bet_from))
-    strategies = published_strategies(store, scorer)
-    _, bets, changes = process_listings(store, with_cutoff(listings, target_minutes), books, scorer, rule, strategies)
-    store.commit(*changes)
-    return bets.selectExpr(
-        *PREDICTIONS.key,
-        "runner_odds",
-        "win_probability",
-        "stake",
-        "strategies",
-        "bet_mode",
-        "dims",
-        "threshold_pct",
-        "confirmed_profit",
-    )
+    recording = Recording.of(store, races_from(spark, data_dir, bet_from, target_minutes), scorer)
+    covered = recording.with_standing(covered_runners(recording.scored, published_strategies(store, scorer), rule))
+    bets = recording.unless_stored(dry_run_bets(covered, placed_time="cutoff"))
+    store.commit(*recording.changes(bets, rule))
+    return bets.select(*PREDICTIONS.key, "runner_odds", "win_probability", "stake", *COVER)

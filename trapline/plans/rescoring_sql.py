@@ -36,13 +36,14 @@ LEFT JOIN (SELECT *, {DECISION} AS decision FROM {_RESCORED} WHERE is_pick) n US
 
 _MODES = "JOIN (VALUES ('ANY'), ('TOP')) modes(bet_mode) ON bet_mode = 'ANY' OR is_pick"
 
-BET_CONFIRMED_STRATEGIES = f"""
+CONFIRMED_AND_FEED = f"""
 WITH history AS (
     SELECT *, {DISTANCE_CLASS} AS distance_class, race_time >= TIMESTAMP '2025-10-01' AS is_later
     FROM {flat_bets(_RESCORED)} WHERE race_time < TIMESTAMP '2025-11-24'),
 confirmed AS (
     SELECT CAST(15 - grouping(venue, race_grade, field_size, distance_class) AS INT) AS dims, bet_mode, threshold_pct,
-           venue, race_grade, field_size, distance_class, {money("sum(earned) FILTER (is_later)")} AS confirmed_profit
+           venue, race_grade, field_size, distance_class, {money("sum(earned) FILTER (is_later)")} AS confirmed_profit,
+           count(*) FILTER (is_later) AS confirmed_bets
     FROM history JOIN {THRESHOLDS} ON calibrated_prob >= threshold_pct / 100 {_MODES}
     GROUP BY bet_mode, threshold_pct, CUBE (venue, race_grade, field_size, distance_class)
     HAVING count(*) FILTER (is_later) >= 20 AND count(*) FILTER (NOT is_later) >= 20
@@ -55,16 +56,20 @@ assembled AS MATERIALIZED (
 feed AS (
     SELECT *, {DISTANCE_CLASS} AS distance_class,
            row_number() OVER (PARTITION BY market_id ORDER BY calibrated_prob DESC, pos) = 1 AS is_pick
-    FROM {scores_of("assembled")})
-SELECT market_id, selection_id, ltp AS runner_odds, calibrated_prob AS win_probability,
-       CAST(10 AS DECIMAL(10, 2)) AS stake, count(*) OVER (PARTITION BY market_id, selection_id) AS strategies,
-       bet_mode, dims, threshold_pct, confirmed_profit
-FROM feed f JOIN confirmed s ON calibrated_prob >= threshold_pct / 100 AND (bet_mode = 'ANY' OR is_pick)
+    FROM {scores_of("assembled")})"""
+
+COVERS = """ltp IS NOT NULL AND calibrated_prob >= threshold_pct / 100 AND (bet_mode = 'ANY' OR is_pick)
     AND (dims & 8 = 0 OR f.venue IS NOT DISTINCT FROM s.venue)
     AND (dims & 4 = 0 OR f.race_grade IS NOT DISTINCT FROM s.race_grade)
     AND (dims & 2 = 0 OR f.field_size IS NOT DISTINCT FROM s.field_size)
-    AND (dims & 1 = 0 OR f.distance_class IS NOT DISTINCT FROM s.distance_class)
-WHERE ltp IS NOT NULL
+    AND (dims & 1 = 0 OR f.distance_class IS NOT DISTINCT FROM s.distance_class)"""
+
+BET_CONFIRMED_STRATEGIES = f"""
+{CONFIRMED_AND_FEED}
+SELECT market_id, selection_id, ltp AS runner_odds, calibrated_prob AS win_probability,
+       CAST(10 AS DECIMAL(10, 2)) AS stake, count(*) OVER (PARTITION BY market_id, selection_id) AS strategies,
+       bet_mode, dims, threshold_pct, confirmed_profit
+FROM feed f JOIN confirmed s ON {COVERS}
 QUALIFY row_number() OVER (
     PARTITION BY market_id, selection_id ORDER BY confirmed_profit DESC, dims, threshold_pct, bet_mode) = 1
 """

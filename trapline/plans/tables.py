@@ -1,4 +1,4 @@
-"""Working with a folder's tables directly: SQL of your own, and upkeep."""
+"""SQL of your own over a folder's tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trapline.functions.expressions import derive, literal_table
+from trapline.functions.expressions import derive
 from trapline.functions.times import RACE_TIME_PARTS
 from trapline.plans.performance import betting_performance, grid_search_data, predictions_with_results
 from trapline.sources.schemas import SOURCE_TABLES
@@ -34,9 +34,3 @@ def sql(spark: SparkSession, data_dir: str, *, query: str) -> DataFrame:
     """Run a Spark SQL query over a folder's tables and the analysis views."""
     register_views(spark, data_dir)
     return spark.sql(query)
-
-
-def compact_tables(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Rewrite as one part each table that jobs or streams have changed in small steps, and list them."""
-    compacted = Store(spark, output_dir).compact()
-    return literal_table(spark, [[table.name] for table in compacted], dict(table_name="string"))

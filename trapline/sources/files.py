@@ -1,42 +1,23 @@
-"""File formats, and small files on whatever file system Spark is configured for."""
+"""Parquet partitions, and small operations on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.sources.schemas import TIME, Table
 
-TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-# With these options every value reads back as it was written: microseconds, quotes, line breaks, spaces.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {**TIME_FORMAT, "ignoreNullFields": "false"},
-    "csv": {
-        **TIME_FORMAT,
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-
-# CSV with line breaks in its values cannot be split for reading, so no file may grow without limit.
-MAX_RECORDS_PER_LOG_FILE = 1_000_000
-
-SESSION_FOLDER = "session"
 RANGE_FOLDER = "key_range"
 
 # Range numbers wrap around here, which bounds a table's folders whatever its keys are like.
 RANGES = 4096
 
-# Most of a batch falls into its newest range or two, so several tasks may write to each.
-WRITERS_PER_RANGE = 8
+# The one partition of a table that is not ranged.
+WHOLE = "all"
 
 
 def range_number(column: str, kind: str) -> str:
@@ -45,37 +26,41 @@ def range_number(column: str, kind: str) -> str:
     return f"pmod({stem}, {RANGES})"
 
 
+def range_of(table: Table) -> Column:
+    return F.expr(range_number(table.ranged_by, table.columns[table.ranged_by]))
+
+
+def ranges_of(rows: DataFrame, table: Table) -> list[str]:
+    """The ranges of the table that the rows lie in."""
+    return [str(number) for number, in rows.select(range_of(table)).distinct().collect()]
+
+
 def read_files(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    """Read files with the table's declared schema; nothing is inferred."""
-    schema = f"{table.ddl}, {SESSION_FOLDER} string" if table.by_session else table.ddl
-    reader = spark.read.format(table.file_format).schema(schema).option("recursiveFileLookup", bool(table.ranged_by))
-    if table.file_format == "csv":
-        # A field with nothing in it is null anyway; under the default marker a quoted "" would be null too.
-        reader = reader.option("nullValue", "\0")
-    return reader.options(**FORMAT_OPTIONS[table.file_format]).load(list(paths))
+    """Read Parquet files with the table's declared schema; nothing is inferred."""
+    return spark.read.schema(table.ddl).parquet(*paths)
 
 
 def write_files(rows: DataFrame, table: Table, path: str) -> None:
-    """Write rows to a folder that must not exist yet."""
-    options, folders = dict(FORMAT_OPTIONS[table.file_format]), []
-    if table.by_session:
-        # Rebalancing gives a small session one file and spreads a huge one over many tasks.
-        rows = rows.withColumn(SESSION_FOLDER, F.col("session_id")).hint("rebalance", SESSION_FOLDER)
-        options["maxRecordsPerFile"] = str(MAX_RECORDS_PER_LOG_FILE)
-        folders = [SESSION_FOLDER]
-    elif table.ranged_by:
-        number = F.expr(range_number(table.ranged_by, table.columns[table.ranged_by]))
-        writer = F.expr(f"pmod(xxhash64({table.ranged_by}), {WRITERS_PER_RANGE})")
-        rows = rows.withColumns({RANGE_FOLDER: number, "_writer": writer}).hint("rebalance", RANGE_FOLDER, "_writer")
-        rows, folders = rows.drop("_writer"), [RANGE_FOLDER]
-    rows.write.format(table.file_format).options(**options).partitionBy(*folders).save(path)
+    """Add rows to a folder, in a partition per range if the table is ranged."""
+    if table.ranged_by:
+        ranged = rows.withColumn(RANGE_FOLDER, range_of(table)).hint("rebalance", RANGE_FOLDER)
+        ranged.write.partitionBy(RANGE_FOLDER).parquet(path, mode="append")
+    else:
+        rows.write.parquet(path, mode="append")
+
+
+def partitions_in(output: Folder, folder: str, table: Table) -> dict[str, list[str]]:
+    """Where :func:`write_files` has put each range."""
+    if not table.ranged_by:
+        return {WHOLE: [folder]}
+    return {found.rpartition("=")[2]: [found] for found in output.matching(f"{folder}/{RANGE_FOLDER}=*")}
 
 
 class Folder:
-    """Small text files below a path, through Hadoop's file system API."""
+    """The files below a path, through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark, self._hadoop_path = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(location).toString()
@@ -87,8 +72,9 @@ class Folder:
         return self._files.exists(self._locate(name))
 
     def matching(self, pattern: str) -> list[str]:
-        """The paths below this one that fit a glob pattern."""
-        return [found.getPath().toString() for found in self._files.globStatus(self._locate(pattern)) or []]
+        """The names that fit a glob pattern."""
+        paths = (found.getPath().toString() for found in self._files.globStatus(self._locate(pattern)) or [])
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
@@ -99,11 +85,43 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
-        draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._locate(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a draft its name, which must be new."""
+        if self.has(name) or not self._files.rename(self._locate(draft), self._locate(name)):
             raise FileExistsError(f"{self.path}/{name}")
+
+    def rewrite(self, name: str, draft: str | None) -> None:
+        """Give a file, new or not, the content of a draft in one step; without a draft, no content."""
+        file = self._locate(name)
+        if draft is None:
+            self._files.create(file, True).close()
+        elif not (self._files.mkdirs(file.getParent()) and self._files.rename(self._locate(draft), file)):
+            # Some file systems let a draft take an existing file's place only through this interface.
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(file.toUri(), self._files.getConf())
+            context.rename(self._locate(draft), file, options)
+
+    def date(self, name: str, second: int) -> None:
+        """Set when a file was last changed. Not every file system can."""
+        self._files.setTimes(self._locate(name), 1000 * second, -1)
+        if self._files.getFileStatus(self._locate(name)).getModificationTime() != 1000 * second:
+            raise OSError(f"the file system of {self.path} cannot date files")
+
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """The name of a new folder for drafts. What is left of it after the block is removed."""
+        name = f"_drafts/{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._locate(name), True)

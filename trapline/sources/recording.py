@@ -1,12 +1,13 @@
 """Recording processed races, in the one way that the batch jobs and the service share.
 
 Whatever another run has stored survives: a known race changes only its status, a stored runner is never
-overwritten, and a market that has a bet gets no other. No bet is stored without its race, and a race has one
-document, under the session that first recorded it.
+overwritten, and neither is a bet. No bet is stored without its race, and a race has one document, under the
+session that first recorded it.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from trapline.config import BettingRule
 from trapline.functions.expressions import derive
+from trapline.models.scoring import Scorer
 from trapline.operators.documents import RACE_DOCUMENTS, RESULT, build_documents
+from trapline.operators.processing import new_predictions, score_races
 from trapline.operators.validation import (
     BET_RULES,
     PREDICTION_RULES,
@@ -24,8 +27,9 @@ from trapline.operators.validation import (
     storable_bets,
     with_violations,
 )
+from trapline.session import materialize
 from trapline.sources.schemas import BETS, FULL_BETS, FULL_PREDICTIONS, PREDICTIONS, RACES, Table
-from trapline.sources.scopes import Scope, everything
+from trapline.sources.scopes import Scope, within
 from trapline.sources.store import Change, Store, append, upsert
 
 RACE_ROW = f"struct({', '.join(f'try_cast({name} AS {kind}) AS {name}' for name, kind in RACES.columns.items())})"
@@ -40,7 +44,7 @@ class Stored(NamedTuple):
     bets: DataFrame
 
     @classmethod
-    def read(cls, store: Store, scope: Scope = everything) -> Stored:
+    def read(cls, store: Store, scope: Scope) -> Stored:
         return cls(*(store.read(table, scope) for table in (RACES, RACES.quarantine(), FULL_PREDICTIONS, BETS)))
 
 
@@ -73,6 +77,25 @@ def against_stored(races: DataFrame, stored: Stored) -> DataFrame:
     ).drop("names", "known", "refused", "violations")
 
 
+class Revision(NamedTuple):
+    """A run's earlier rows on the markets that it decides again, and the keys of those that it may have refused."""
+
+    own: Stored
+    runners: DataFrame
+    bets: DataFrame
+
+
+def unless_stored(bets: DataFrame, stored: Stored) -> DataFrame:
+    """Mark as ``is_taken`` only the bets whose ids are stored, for jobs that bet beside others on the same market."""
+    known = stored.bets.selectExpr("bet_id", "true AS is_taken")
+    return bets.join(known, "bet_id", "left").fillna({"is_taken": False})
+
+
+def one_per_market(bets: DataFrame) -> DataFrame:
+    """Mark as ``is_taken`` the bets on markets that have any."""
+    return derive(bets, is_taken="has_bet")
+
+
 def record_changes(
     races: DataFrame,
     scored: DataFrame,
@@ -80,26 +103,62 @@ def record_changes(
     bets: DataFrame,
     stored: Stored,
     rule: BettingRule,
-    instead_of: Stored | None = None,
+    revising: Revision | None = None,
 ) -> list[Change]:
-    """The changes for races from :func:`against_stored`, their scored runners, new predictions and proposed bets.
+    """The changes for races from :func:`against_stored`, their scored runners, new predictions and marked bets.
 
-    ``instead_of`` holds a revising run's own earlier rows on these markets, which ``stored`` must leave out.
+    If the run is ``revising`` its own earlier rows, ``stored`` must leave those out.
     """
 
     def written(table: Table, rows: DataFrame, earlier: DataFrame | None) -> Change:
-        return upsert(table, rows, earlier) if instead_of else append(table, rows)
+        return upsert(table, rows, earlier) if revising else append(table, rows)
 
-    own_races, own_refused, own_predictions, own_bets = instead_of or [None] * 4
-    bets = bets.where("NOT has_bet")
+    own, earlier_runners, earlier_bets = revising or (Stored(None, None, None, None), None, None)
+    bets = bets.where("NOT is_taken")
     all_bets = stored.bets.unionByName(BETS.conform(bets))
     documents = build_documents(derive(races, session_id="home_session"), all_bets, rule, by=["market_id"])
+    refused_races = refused(with_violations(races.where("NOT was_refused"), RACE_RULES))
     return [
-        upsert(RACES, races.where("race_row IS NOT NULL").select("race_row.*"), own_races),
-        written(FULL_PREDICTIONS, predictions, own_predictions),
-        written(FULL_BETS, storable_bets(bets), own_bets),
-        upsert(RACE_DOCUMENTS, documents, instead_of and own_races.unionByName(own_refused.drop("violations"))),
-        upsert(RACES.quarantine(), refused(with_violations(races.where("NOT was_refused"), RACE_RULES)), own_refused),
-        upsert(PREDICTIONS.quarantine(), refused(with_violations(scored, PREDICTION_RULES))),
-        upsert(FULL_BETS.quarantine(), refused(with_violations(bets, BET_RULES))),
+        upsert(RACE_DOCUMENTS, documents, revising and own.races.unionByName(own.refused_races.drop("violations"))),
+        written(FULL_PREDICTIONS, predictions, own.predictions),
+        upsert(RACES, races.where("race_row IS NOT NULL").select("race_row.*"), own.races),
+        written(FULL_BETS, storable_bets(bets), own.bets),
+        upsert(RACES.quarantine(), refused_races, own.refused_races),
+        upsert(PREDICTIONS.quarantine(), refused(with_violations(scored, PREDICTION_RULES)), earlier_runners),
+        upsert(FULL_BETS.quarantine(), refused(with_violations(bets, BET_RULES)), earlier_bets),
     ]
+
+
+@dataclass(frozen=True)
+class Recording:
+    """Races that a job decides once and for all, set against the stored ones, and their scored runners."""
+
+    store: Store
+    stored: Stored
+    races: DataFrame
+    scored: DataFrame
+
+    @classmethod
+    def of(cls, store: Store, assembled: DataFrame, scorer: Scorer, markets: DataFrame | None = None) -> Recording:
+        """Take the assembled races that have a field. ``markets`` may name their markets more cheaply than they do."""
+        assembled = assembled if markets else materialize(assembled)
+        stored = Stored.read(store, within(markets or assembled, "market_id"))
+        races = materialize(against_stored(assembled.where("num_runners > 0"), stored))
+        return cls(store, stored, races, materialize(score_races(races, scorer)))
+
+    @property
+    def headers(self) -> DataFrame:
+        return self.races.drop("runners", "race_row")
+
+    def with_standing(self, runners: DataFrame) -> DataFrame:
+        """Add whether each runner's market ``has_race`` and ``has_bet``."""
+        return runners.join(self.races.select("market_id", "has_race", "has_bet"), "market_id")
+
+    def unless_stored(self, bets: DataFrame) -> DataFrame:
+        return materialize(unless_stored(bets, self.stored))
+
+    def changes(self, bets: DataFrame, rule: BettingRule) -> list[Change]:
+        """Record the races, their runners, their documents and the bets that are not marked ``is_taken``."""
+        last_id = F.lit(self.store.last_id(PREDICTIONS))
+        predictions = new_predictions(self.scored, self.stored.predictions, rule, last_id)
+        return record_changes(self.races, self.scored, predictions, bets, self.stored, rule)

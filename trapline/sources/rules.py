@@ -42,6 +42,9 @@ CONFIRMED_STRATEGIES = Table(
     ),
 )
 
+# Published strategies that a review has taken out of use.
+SUSPENDED_STRATEGIES = CONFIRMED_STRATEGIES.renamed("suspended_strategies")
+
 BETTING_RULE = Table(
     "betting_rule",
     ("strategy",),
@@ -96,4 +99,5 @@ def system_changes(scorer: TreeScorer, rule: BettingRule, strategies: DataFrame)
         *model_changes(spark, scorer),
         replace(BETTING_RULE, rule_rows(spark, rule)),
         replace(CONFIRMED_STRATEGIES, derive(strategies, model_id=F.lit(scorer.model_id))),
+        replace(SUSPENDED_STRATEGIES, SUSPENDED_STRATEGIES.empty(spark)),
     ]

@@ -1,4 +1,4 @@
-"""The tables of the betting system: their columns, keys and file formats."""
+"""The tables of the betting system: their columns, keys and layout."""
 
 from __future__ import annotations
 
@@ -19,15 +19,16 @@ PROBABILITY = "decimal(10,6)"
 class Table:
     """A table's name, the columns that identify a row, and each column's Spark SQL type.
 
-    Its files may lie in a folder per session, or in a folder per range of the ``ranged_by`` column.
+    In an output folder it is partitioned by range of the ``ranged_by`` column, and also kept as plain files in the
+    formats of ``exports``. The highest value of its ``serial`` column is on record there.
     """
 
     name: str
     key: tuple[str, ...]
     columns: Mapping[str, str]
-    file_format: str = "parquet"
-    by_session: bool = False
     ranged_by: str | None = None
+    exports: tuple[str, ...] = ()
+    serial: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -37,8 +38,9 @@ class Table:
         """The same table with more columns, or other types. Files that lack a column read it as null."""
         return replace(self, columns={**self.columns, **columns})
 
-    def renamed(self, name: str, key: tuple[str, ...] | None = None, ranged_by: str | None = None) -> Table:
-        return replace(self, name=name, key=key or self.key, ranged_by=ranged_by)
+    def renamed(self, name: str, key: tuple[str, ...] | None = None, **layout) -> Table:
+        """Another table with the same columns, and unless told otherwise the same key and ranges."""
+        return replace(self, name=name, key=key or self.key, serial=None, **layout)
 
     def quarantine(self) -> Table:
         """Where this table's refused rows are kept whole, with the rules they break."""
@@ -79,6 +81,7 @@ MARKET_CATALOGUE = Table(
         event_info="struct<event_name:string,venue:string,country_code:string>",
         runners="array<struct<selection_id:bigint,runner_name:string,metadata:map<string,string>>>",
     ),
+    ranged_by="market_id",
 )
 
 _BOOK_RUNNERS = "array<struct<selection_id:bigint,status:string,ex:struct<available_to_back:array<{offer}>>>>"
@@ -173,6 +176,7 @@ RACES = Table(
         fetch_time=TIME,
         session_id="string",
     ),
+    ranged_by="market_id",
 )
 
 PREDICTIONS = Table(
@@ -196,6 +200,8 @@ PREDICTIONS = Table(
         session_id="string",
         won="boolean",
     ),
+    ranged_by="market_id",
+    serial="prediction_id",
 )
 
 BETS = Table(
@@ -224,6 +230,7 @@ BETS = Table(
         session_id="string",
         dry_run="boolean",
     ),
+    ranged_by="market_id",
 )
 
 SESSIONS = Table(

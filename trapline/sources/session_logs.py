@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,9 @@ from pyspark.sql import DataFrame
 from trapline.functions.expressions import named
 from trapline.operators.rows import stacked
 from trapline.session import concurrently
+from trapline.sources.plain_files import read_export
 from trapline.sources.schemas import FULL_BETS, PREDICTION_LOG, RACE_RECORDS, TIME, Table
+from trapline.sources.scopes import within
 from trapline.sources.store import Change, Store, upsert
 
 RUNNER_LOG = Table(
@@ -50,14 +51,11 @@ LOGS = {
 }
 
 # Each job numbers its own records, so an id tells them apart only within a session and a market.
-LOG_FILES = {
-    (name, file_format): replace(
-        log.records.renamed(f"{name}_log_{file_format}", key=("session_id", "market_id", *log.records.key)),
-        file_format=file_format,
-        by_session=True,
+LOG_TABLES = {
+    name: log.records.renamed(
+        f"{name}_log", ("session_id", "market_id", *log.records.key), ranged_by="market_id", exports=log.file_formats
     )
     for name, log in LOGS.items()
-    for file_format in log.file_formats
 }
 
 
@@ -74,7 +72,8 @@ def log_records(race_records: DataFrame, prediction_log: DataFrame, bets: DataFr
 
 def saved_records(store: Store, markets: DataFrame) -> dict[str, DataFrame]:
     """What the logs hold for the given pairs of ``session_id`` and ``market_id``."""
-    saved = {name: store.find(LOG_FILES[name, "json"]) for name in LOGS}
+    nearby = within(markets, "market_id")
+    saved = {name: store.find(table, nearby) for name, table in LOG_TABLES.items()}
     return {name: rows.join(markets, ["session_id", "market_id"], "left_semi") for name, rows in saved.items() if rows}
 
 
@@ -83,15 +82,15 @@ def log_changes(records: Mapping[str, DataFrame], instead_of: Mapping[str, DataF
 
     All other records stay as they are. An empty log gets no folder.
     """
-    return [upsert(files, records[name], (instead_of or {}).get(name)) for (name, _), files in LOG_FILES.items()]
+    return [upsert(table, records[name], (instead_of or {}).get(name)) for name, table in LOG_TABLES.items()]
 
 
 def log_checksums(store: Store) -> DataFrame:
-    """Read the saved logs back and describe them per session, log and format."""
+    """Read the logs back from their plain files and describe them per session, log and format."""
 
     def read_back(log_and_format: tuple[str, str]) -> DataFrame:
         name, file_format = log_and_format
-        return store.read(LOG_FILES[log_and_format]).selectExpr(
+        return read_export(store.spark, store.folder.path, LOG_TABLES[name], file_format).selectExpr(
             "session_id",
             f"'{name}' AS log_name",
             f"'{file_format}' AS file_format",
@@ -100,7 +99,8 @@ def log_checksums(store: Store) -> DataFrame:
             f"coalesce(CAST({LOGS[name].price} AS DOUBLE), 0) AS price",
         )
 
-    records = stacked(*concurrently(store.spark, read_back, LOG_FILES))
+    files = [(name, file_format) for name, log in LOGS.items() for file_format in log.file_formats]
+    records = stacked(*concurrently(store.spark, read_back, files))
     return records.groupBy("session_id", "log_name", "file_format").agg(
         *named(
             records="count(*)",

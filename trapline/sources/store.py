@@ -1,9 +1,9 @@
 """Where jobs read and write their tables.
 
-Input lies in a data folder, one ``<table>.parquet`` file or folder per table, and is never changed.
-A job writes new folders below its output folder and then lists them in one small, numbered version
-file. Readers follow the newest version file, so they see all of a job's tables or none, and a job
-that stops half-way leaves only unlisted folders behind. Nothing is ever overwritten or deleted.
+Input lies in a data folder, one ``<table>.parquet`` file or folder per table, and is never changed. In an output
+folder, a table is plain Parquet, partitioned by range of market ids. A job writes the partitions that it touches anew,
+beside the old ones, and then lists the current ones in a small, numbered version file. Readers follow the newest
+version file, so they see all of a job's tables or none, and a job that stops half-way leaves only unlisted folders.
 """
 
 from __future__ import annotations
@@ -13,28 +13,26 @@ import copy
 import json
 import logging
 import uuid
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
-from functools import reduce
-from itertools import product
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trapline.functions.expressions import derive
-from trapline.operators.rows import latest, without_keys_of
+from trapline.operators.rows import without_keys_of
 from trapline.session import concurrently, new_shared_dir
-from trapline.sources.files import RANGE_FOLDER, Folder, read_files, write_files
+from trapline.sources.files import Folder, partitions_in, ranges_of, read_files, write_files
+from trapline.sources.plain_files import export
 from trapline.sources.schemas import Table
 from trapline.sources.scopes import Near, Scope, everything
 
 log = logging.getLogger(__name__)
 
-# A stream merges a table's newest parts when this many of them have been merged equally often.
-PARTS_PER_MERGE = 16
+# A range that has been appended to this often is written anew with the next rows, so that its folders stay few.
+MAX_APPENDS = 16
 
-REVISION_MARKS = dict(_withdrawn="boolean", _version="int")
+# For each range of a table, the folders that hold its rows.
+Partitions = Mapping[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -44,52 +42,32 @@ class Change:
     kind: Literal["append", "upsert", "replace"]
     table: Table
     rows: DataFrame
-    withdraws: bool = False
-
-
-class _Part(NamedTuple):
-    """A folder to write: plain ``rows`` of a table, or ``revisions`` that supersede some of them.
-
-    ``merges`` counts how often its rows have been merged; it is -1 for the copy of a source table, which
-    has no peers of its size.
-    """
-
-    table: Table
-    role: Literal["rows", "revisions"]
-    rows: DataFrame
-    merges: int = 0
-
-
-def _kept(table: Table, rows: DataFrame) -> DataFrame:
-    return derive(table.conform(rows), _withdrawn="false")
+    instead_of: DataFrame | None = None
 
 
 def append(table: Table, rows: DataFrame) -> Change:
     """Add rows whose keys are known to be new."""
-    return Change("append", table, _kept(table, rows))
+    return Change("append", table, table.conform(rows))
 
 
 def replace(table: Table, rows: DataFrame) -> Change:
     """Make the rows the table's whole content."""
-    return Change("replace", table, _kept(table, rows))
+    return Change("replace", table, table.conform(rows))
 
 
 def upsert(table: Table, rows: DataFrame, instead_of: DataFrame | None = None) -> Change:
-    """Add or supersede rows by key. Keys in ``instead_of`` that ``rows`` lacks are withdrawn.
+    """Add rows in place of those with the same keys, and of those with the keys of ``instead_of``.
 
-    ``instead_of`` needs the key columns, and any others by which the table is later read in part.
+    ``instead_of`` needs the key columns and the one by which the table is ranged, which a key never changes.
     """
-    if instead_of is None:
-        return Change("upsert", table, _kept(table, rows))
-    gone = derive(table.conform(without_keys_of(instead_of, rows, table.key)), _withdrawn="true")
-    return Change("upsert", table, _kept(table, rows).unionByName(gone), withdraws=True)
+    return Change("upsert", table, table.conform(rows), instead_of)
 
 
 class Store:
     """The tables of an output folder, as they stood when it was opened or last committed to.
 
     A table that the folder does not hold yet is read from ``source``, and its first change writes the
-    folder's own whole copy. Later changes write only the rows concerned. One job writes to a folder
+    folder's own whole copy. Later changes write only the ranges concerned. One job writes to a folder
     at a time: a commit fails if another has been published since this store was read.
     """
 
@@ -126,107 +104,99 @@ class Store:
         return self._state["batches"].get(stream, -1)
 
     def find(self, table: Table, scope: Scope = everything) -> DataFrame | None:
-        """The table's rows, or None if neither this folder nor its source has the table.
-
-        ``scope`` selects rows before revisions are resolved, so it may use only columns that never
-        change for a key.
-        """
+        """The table's rows in the scope, or None if neither this folder nor its source has the table."""
         holder = self._holder(table)
         if holder is None:
             return None
-        parts = holder._state["tables"].get(table.name)
-        if parts is None:
+        entry = holder._state["tables"].get(table.name)
+        if entry is None:
             return scope(read_files(self.spark, table, holder._plain_path(table)))
-        rows = holder._read_parts(table, parts["rows"], scope)
-        if not parts["revisions"]:
-            return rows
-        revisions = holder._read_parts(table.with_columns(**REVISION_MARKS), parts["revisions"], scope)
-        current = latest(revisions, table.key, ["_version"]).where("NOT _withdrawn").selectExpr(*table.columns)
-        return without_keys_of(rows, revisions, table.key).unionByName(current)
+        is_pruned = isinstance(scope, Near) and scope.column == table.ranged_by
+        ranges = [str(one.number) for one in scope.ranges] if is_pruned else entry["partitions"]
+        return scope(holder._read(table, entry["partitions"], ranges))
 
     def read(self, table: Table, scope: Scope = everything) -> DataFrame:
         """As :meth:`find`, but a table that nobody has written yet is empty."""
         rows = self.find(table, scope)
         return table.empty(self.spark) if rows is None else rows
 
-    def require(self, table: Table) -> DataFrame:
+    def require(self, table: Table, scope: Scope = everything) -> DataFrame:
         """As :meth:`find`, but it is an error if there is no such table."""
-        rows = self.find(table)
+        rows = self.find(table, scope)
         if rows is None:
             raise FileNotFoundError(f"no table {table.name} in {self.source or self.folder.path}")
         return rows
 
-    def insert_new(self, table: Table, rows: DataFrame) -> Change:
+    def last_id(self, table: Table) -> int:
+        """The highest value that the table's ``serial`` column has had, or 0. Only a data folder is read for it."""
+        holder = self._holder(table)
+        entry = holder and holder._state["tables"].get(table.name)
+        return entry["last_id"] if entry else _highest(self.read(table), table.serial)
+
+    def insert_new(self, table: Table, rows: DataFrame, scope: Scope = everything) -> Change:
         """Add those of the rows, one per key, whose key the table lacks. Doing it again adds nothing."""
-        return append(table, without_keys_of(rows, self.read(table), table.key))
+        return append(table, without_keys_of(rows, self.read(table, scope), table.key))
+
+    def tables(self) -> list[Table]:
+        """The tables that this folder holds, as they were defined when last written."""
+        definitions = (entry["definition"] for _, entry in sorted(self._state["tables"].items()))
+        return [Table(**one | {name: tuple(one[name]) for name in ("key", "exports")}) for one in definitions]
 
     def commit(self, *changes: Change, batch: tuple[str, int] | None = None) -> None:
-        """Write the changes, one per table, and publish them together."""
-        names = [change.table.name for change in changes]
+        """Write the changes, one per table, side by side, and publish them together."""
+        names, version_file = [change.table.name for change in changes], self._version_file(self.version + 1)
         if len(set(names)) < len(names):
             raise ValueError(f"a commit takes one change per table, not {names}")
-        state = copy.deepcopy(self._state)
+        if self.folder.has(version_file):
+            raise FileExistsError(f"another job has written to {self.folder.path}")
+        state = copy.deepcopy(self._state) | dict(version=self.version + 1, source=self.source)
         state["batches"].update([batch] if batch else [])
-
-        def prepare(change: Change) -> list[_Part]:
-            table = change.table
-            entry = state["tables"].get(table.name) if change.kind != "replace" else None
-            entry = state["tables"][table.name] = entry or {"rows": {}, "revisions": {}, "withdrawals": False}
-            parts = list(self._parts_for(change, entry))
-            entry.update(definition=asdict(table), withdrawals=entry["withdrawals"] or change.withdraws)
-            return parts
-
-        self._publish(state, [part for parts in concurrently(self.spark, prepare, changes) for part in parts])
-
-    def tables(self) -> list[Table]:
-        """The tables that this folder holds, as they were defined when last written."""
-        definitions = (parts["definition"] for _, parts in sorted(self._state["tables"].items()))
-        return [Table(**{**definition, "key": tuple(definition["key"])}) for definition in definitions]
-
-    def compact(self) -> list[Table]:
-        """Rewrite each table that has several parts as one, which makes reading it cheap again."""
-        parts = self._state["tables"]
-        scattered = [t for t in self.tables() if len(parts[t.name]["rows"] | parts[t.name]["revisions"]) > 1]
-        if scattered:
-            self.commit(*(replace(table, self.read(table)) for table in scattered))
-        return scattered
-
-    def merge_recent_parts(self) -> None:
-        """Keep a stream's tables to a number of parts that grows only with the logarithm of its batches."""
-        state, merged = copy.deepcopy(self._state), []
-        for table, role in product(self.tables(), ("rows", "revisions")):
-            parts = state["tables"][table.name][role]
-            for merges, count in Counter(parts.values()).items():
-                if count < PARTS_PER_MERGE:
-                    continue
-                peers = [part for part in parts if parts[part] == merges]
-                if role == "rows":
-                    rows = self._read_parts(table, peers)
-                else:
-                    revisions = self._read_parts(table.with_columns(**REVISION_MARKS), peers)
-                    rows = latest(revisions, table.key, ["_version"]).sort(*table.key)
-                merged.append(_Part(table, role, rows, merges + 1))
-                for part in peers:
-                    del parts[part]
-        if merged:
-            self._publish(state, merged)
-
-    def _publish(self, state: dict, new_parts: list[_Part]) -> None:
-        """Write the parts side by side, and then the version file that lists them."""
-        state.update(version=self.version + 1, source=self.source)
-        folders = {f"{p.table.name}/{state['version']:010d}-{p.role}-{uuid.uuid4().hex[:12]}": p for p in new_parts}
-
-        def write(folder: str) -> None:
-            write_files(folders[folder].rows, folders[folder].table, f"{self.folder.path}/{folder}")
-
-        concurrently(self.spark, write, folders)
-        for folder, part in folders.items():
-            state["tables"][part.table.name][part.role][folder] = part.merges
-        self.folder.create_text(self._version_file(state["version"]), json.dumps(state, indent=1))
+        state["tables"].update(zip(names, concurrently(self.spark, self._write, changes)))
+        self.folder.create_text(version_file, json.dumps(state))
         self._state = state
-        names = dict.fromkeys(part.table.name for part in new_parts)
         log.info("published version %d of %s: %s", self.version, self.folder.path, ", ".join(names))
 
+    def _write(self, change: Change) -> dict:
+        """Write a change's rows, and beside them the stored rows that stay in their ranges. Returns the new entry."""
+        table, folder = change.table, f"{change.table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        entry = self._state["tables"].get(table.name, {})
+        held = entry.get("partitions", {})
+        write_files(change.rows, table, f"{self.folder.path}/{folder}")
+        written = partitions_in(self.folder, folder, table)
+
+        outdated = self._outdated(change, held, written)
+        staying = self._read(table, held, outdated) if outdated else None if entry else self._original(table)
+        if staying is not None and change.kind != "replace":
+            if change.kind == "upsert":
+                gone = self._read(table, written).select(*table.key)
+                gone = gone.union(change.instead_of.select(*table.key)) if change.instead_of else gone
+                staying = without_keys_of(staying, gone, table.key)
+            write_files(staying, table, f"{self.folder.path}/{folder}")
+            written = partitions_in(self.folder, folder, table)
+        kept = {number: folders for number, folders in held.items() if number not in outdated}
+        current = kept | {number: kept.get(number, []) + folders for number, folders in written.items()}
+
+        if table.exports and (outdated or written):
+            before = self._read(table, held, outdated) if outdated else None
+            export(self.folder, table, self._read(table, current, written), before)
+        last_id = table.serial and max(entry.get("last_id", 0), _highest(self._read(table, written), table.serial))
+        return dict(definition=asdict(table), partitions=current, last_id=last_id)
+
+    @staticmethod
+    def _outdated(change: Change, held: Partitions, written: Partitions) -> set[str]:
+        """The stored ranges that a change writes anew."""
+        if change.kind == "replace" or not held:
+            return set(held)
+        if change.kind == "append":
+            return {n for n in held.keys() & written if change.table.ranged_by and len(held[n]) >= MAX_APPENDS}
+        may_lose_rows = change.instead_of and held.keys() - written
+        return held.keys() & {*written, *(ranges_of(change.instead_of, change.table) if may_lose_rows else ())}
+
+    def _read(self, table: Table, partitions: Partitions, ranges: Iterable[str] | None = None) -> DataFrame:
+        folders = [folder for n in (partitions if ranges is None else ranges) for folder in partitions.get(n, [])]
+        paths = (f"{self.folder.path}/{folder}" for folder in folders)
+        return read_files(self.spark, table, *paths) if folders else table.empty(self.spark)
+
     def _plain_path(self, table: Table) -> str:
         return f"{self.folder.path}/{table.name}.parquet"
 
@@ -236,27 +206,6 @@ class Store:
             return self
         return Store(self.spark, self.source)._holder(table) if self.source else None
 
-    def _read_parts(self, table: Table, parts: Iterable[str], scope: Scope = everything) -> DataFrame:
-        paths = [f"{self.folder.path}/{part}" for part in parts]
-        if isinstance(scope, Near) and scope.column == table.ranged_by:
-            wanted = ",".join(["part-*", *(f"{RANGE_FOLDER}={one.number}" for one in scope.ranges)])
-            paths = [path for part in parts for path in self.folder.matching(f"{part}/{{{wanted}}}")]
-        # Spark discovers session folders below one root at a time.
-        groups = [[path] for path in paths] if table.by_session else [paths]
-        rows = reduce(DataFrame.unionByName, (scope(read_files(self.spark, table, *g)) for g in groups))
-        return rows.selectExpr(*table.columns) if table.by_session else rows
-
-    def _parts_for(self, change: Change, entry: dict) -> Iterator[_Part]:
-        table, is_first = change.table, not entry["rows"]
-        if is_first and change.kind != "replace" and (original := self._original(table)) is not None:
-            is_first = False
-            yield _Part(table, "rows", original, merges=-1)
-        # After a withdrawal even a new row is a revision, since it may bring a withdrawn key back.
-        if is_first or (change.kind == "append" and not entry["withdrawals"]):
-            yield _Part(table, "rows", change.rows.where("NOT _withdrawn").drop("_withdrawn"))
-        else:
-            yield _Part(table, "revisions", derive(change.rows, _version=str(self.version + 1)))
-
     def _original(self, table: Table) -> DataFrame | None:
         """A table that this folder has yet to copy. Plain files keep their own columns, as nulls cost time too."""
         holder = self._holder(table)
@@ -265,6 +214,10 @@ class Store:
         return self.find(table)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def _highest(rows: DataFrame, column: str) -> int:
+    return rows.selectExpr(f"coalesce(max({column}), 0)").first()[0]
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table, scope: Scope = everything) -> DataFrame:
     """Read a table from a data folder, or from the output folder of earlier jobs."""
-    return Store(spark, data_dir).require(table)
+    return Store(spark, data_dir).require(table, scope)

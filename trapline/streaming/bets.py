@@ -50,6 +50,7 @@ STOP_LOSS_RESULTS = Table(
     "stop_loss_results",
     ("bet_id",),
     dict(session_id="string", result_checked_time=TIME, bet_id="string", cents="bigint"),
+    ranged_by="result_checked_time",
 )
 
 # Each session's settled bets and profit in cents so far, and the first result that took it to the limit.
@@ -94,7 +95,7 @@ def stream_settle_bets(
         batch = materialize(batch)
         touched = touching(batch, "market_id")
         known = store.read(MARKET_RESULTS, touched)
-        races = touched(read_table(spark, data_dir, RACES))
+        races = read_table(spark, data_dir, RACES, touched)
         results = materialize(deciding_results(from_side(batch, "result").unionByName(known), races, delay_minutes))
         # Stored bets are looked at again only if their market's result is new.
         new_results = results.join(known, "snapshot_id", "left_anti")

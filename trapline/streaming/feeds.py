@@ -1,27 +1,29 @@
-"""Streams over the exchange feeds: the schedule, the books at the cut-off and price bars.
+"""Streams over the exchange feeds: the schedule, the markets in flight, the books at the cut-off and price bars.
 
-A row may be days late and must still count, so no watermark could ever close a key. State that grows
+A row may be days late and must still count, so no watermark closes a key for good. State that grows
 with the feed therefore lives in the output tables, not in the executors: each batch reads back just the
 key ranges it touches, merges its own rows in and writes its keys again.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trapline.config import Schedule
 from trapline.functions.expressions import derive
-from trapline.functions.times import floor_time, minutes
+from trapline.functions.times import floor_time
 from trapline.operators import books
-from trapline.operators.markets import LISTING_ORDER, flat_listings, newest_listings, win_markets, with_cutoff
+from trapline.operators.markets import LISTING_ORDER, newest_listings, with_cutoff
 from trapline.operators.rows import earliest, latest, without_keys_of
-from trapline.operators.scheduling import classify_under
+from trapline.operators.scheduling import about_to_start, classify_under
 from trapline.session import materialize
 from trapline.sources.schemas import BOOK_PRICES, MARKET_CATALOGUE, TIME, Table
 from trapline.sources.scopes import touching, within
 from trapline.sources.store import Change, Store, append, read_table, upsert
-from trapline.streaming.runner import Pace, follow, read_stream
+from trapline.streaming.runner import Pace, follow, for_small_state, from_side, interleave, read_stream
+from trapline.streaming.timers import FeedClock
 
 MARKET_SCHEDULE = Table(
     "market_schedule",
@@ -38,6 +40,10 @@ MARKET_SCHEDULE = Table(
     ranged_by="market_id",
 )
 
+MARKETS_IN_FLIGHT = Table(
+    "markets_in_flight", ("market_id", "race_time"), dict(market_id="string", race_time=TIME, cutoff=TIME), "market_id"
+)
+
 CUTOFF_BOOKS = Table(
     "cutoff_books",
     ("market_id",),
@@ -81,9 +87,7 @@ def stream_market_schedule(
 ) -> DataFrame:
     """Follow the scans and schedule each win market once, from the first scan that saw it about to start."""
     store = Store(spark, output_dir)
-    listings = win_markets(flat_listings(read_stream(spark, data_dir, MARKET_CATALOGUE, pace)))
-    scan = F.col("scan_ts")
-    upcoming = listings.where(F.col("race_time").between(scan, scan + minutes(schedule.interval_minutes)))
+    upcoming = about_to_start(read_stream(spark, data_dir, MARKET_CATALOGUE, pace), schedule)
 
     def advance(batch: DataFrame) -> list[Change]:
         scheduled = store.read(MARKET_SCHEDULE, touching(batch, "market_id"))
@@ -93,6 +97,38 @@ def stream_market_schedule(
     return store.read(MARKET_SCHEDULE)
 
 
+def stream_markets_in_flight(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    schedule: Schedule = Schedule(),
+    lateness_minutes: int = 30,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Announce each win market once as it is about to start, however often it is listed, and again if its start moves.
+
+    Spark remembers a start only until the scans are some ``lateness_minutes`` past it, so its state does not grow with
+    the feed and timely listings need no lookup. Only later ones are checked against the table, and none is lost.
+    """
+    store, key = Store(spark, output_dir), list(MARKETS_IN_FLIGHT.key)
+    clock = FeedClock(store, MARKETS_IN_FLIGHT.name, timedelta(minutes=lateness_minutes))
+
+    def advance(batch: DataFrame) -> list[Change]:
+        batch, is_late = materialize(batch, spark), clock.has_passed("race_time")
+        if batch.isEmpty():
+            return []
+        late = from_side(batch, "seen").where(is_late).distinct()
+        missed = without_keys_of(late, store.read(MARKETS_IN_FLIGHT, within(late, "market_id")), key)
+        new = with_cutoff(from_side(batch, "first").where(~is_late).unionByName(missed), schedule.target_minutes)
+        return [append(MARKETS_IN_FLIGHT, new), clock.advanced(batch, "seen.race_time")]
+
+    seen = about_to_start(read_stream(for_small_state(spark), data_dir, MARKET_CATALOGUE, pace), schedule).select(key)
+    first = clock.watermarked(seen, "race_time", "start").dropDuplicatesWithinWatermark(key).drop("start")
+    follow(interleave("market_id", seen=seen, first=first), store, MARKETS_IN_FLIGHT.name, advance, pace, "append")
+    return store.read(MARKETS_IN_FLIGHT)
+
+
 def stream_cutoff_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, target_minutes: int = 1, pace: Pace = Pace()
 ) -> DataFrame:
@@ -128,7 +164,7 @@ def stream_price_bars(
             store.read(table, in_markets).join(touched, touched.columns, "left_semi")
             for table in (BARRED_SNAPSHOTS, PRICE_BARS)
         )
-        new = without_keys_of(batch.dropDuplicates(["snapshot_id"]), counted, BARRED_SNAPSHOTS.key)
+        new = materialize(without_keys_of(batch.dropDuplicates(["snapshot_id"]), counted, BARRED_SNAPSHOTS.key))
         return [
             append(BARRED_SNAPSHOTS, new),
             upsert(PRICE_BARS, books.merge_bars(books.tick_bars(new).unionByName(open_bars))),

@@ -5,8 +5,10 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from trapline.operators.rows import stacked
 from trapline.session import working_tables
@@ -42,13 +44,15 @@ def read_lines(spark: SparkSession, landing_dir: str, pace: Pace) -> DataFrame:
 
 
 def for_small_state(spark: SparkSession) -> SparkSession:
-    """A session for a stream that aggregates into few keys, with one state partition per core.
+    """A session for a stream that keeps little state, with one state partition per core.
 
     Every state partition writes files in every batch, and the number is fixed for the stream's life. The
     thousands of shuffle partitions that suit the batch jobs would cost far more than the work itself.
+    Of several watermarks the furthest counts, so that a quiet branch does not hold the clock back.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
     return session
 
 
@@ -62,53 +66,60 @@ def from_side(batch: DataFrame, side: str) -> DataFrame:
     return batch.where(f"{side} IS NOT NULL").select(f"{side}.*")
 
 
+class Followed(NamedTuple):
+    """A stream, its name in the output folder, and how each of its micro-batches changes the tables."""
+
+    stream: DataFrame
+    name: str
+    advance: Callable[[DataFrame], Sequence[Change]]
+    output_mode: str = "update"
+
+
 def follow(
     stream: DataFrame,
     store: Store,
     name: str,
     advance: Callable[[DataFrame], Sequence[Change]],
     pace: Pace,
-    committed: Callable[[], None] = lambda: None,
-    idle: Callable[[], Sequence[Change]] = lambda: (),
+    output_mode: str = "update",
+) -> None:
+    follow_together([Followed(stream, name, advance, output_mode)], store, pace)
+
+
+def follow_together(
+    streams: Sequence[Followed], store: Store, pace: Pace, committed: Callable[[], None] = lambda: None
 ) -> None:
-    """Commit the changes that ``advance`` derives from each micro-batch, until the stream ends or is stopped.
+    """Commit the changes from each micro-batch of the streams, one batch at a time, until one ends or is stopped.
 
-    A commit records its batch number, so a batch that Spark replays after a stop is not applied twice.
-    The stream's checkpoint lies in the output folder and belongs with its tables. On shutdown, the batch
-    under way is finished first. Spark runs no batch without new files, so a stream that keeps running also
-    asks ``idle``, at the same interval, for the changes that the mere passing of time calls for.
+    A commit records its batch number, so a batch that Spark replays after a stop is not applied twice. The
+    checkpoints lie in the output folder and belong with its tables. On shutdown, the batch under way is finished first.
     """
     in_batch, stopping = threading.Lock(), threading.Event()
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with in_batch, working_tables(store.spark):
-            if stopping.is_set():
-                raise InterruptedError("the stream is stopping; the next run takes this batch")
-            store.refresh()
-            if batch_id > store.last_batch(name):
-                store.commit(*advance(batch), batch=(name, batch_id))
-                committed()
-                store.merge_recent_parts()
-            else:
-                # Stateful operators save their state only if the batch is computed.
-                batch.write.format("noop").mode("append").save()
-
-    trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", f"{store.folder.path}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        while pace.every_seconds and not query.awaitTermination(pace.every_seconds):
+    def start(followed: Followed) -> StreamingQuery:
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
             with in_batch, working_tables(store.spark):
-                if changes := idle():
-                    store.commit(*changes)
+                if stopping.is_set():
+                    raise InterruptedError("the stream is stopping; the next run takes this batch")
+                store.refresh()
+                if batch_id <= store.last_batch(followed.name):
+                    # Stateful operators save their state only if the batch is computed.
+                    batch.write.format("noop").mode("append").save()
+                elif changes := followed.advance(batch):
+                    store.commit(*changes, batch=(followed.name, batch_id))
                     committed()
-        query.awaitTermination()
+
+        trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
+        writer = followed.stream.writeStream.outputMode(followed.output_mode).foreachBatch(on_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{store.folder.path}/_streams/{followed.name}").start()
+
+    queries = []
+    try:
+        queries.extend(map(start, streams))
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
     finally:
         with in_batch:
             stopping.set()
-        query.stop()
+        for query in queries:
+            query.stop()

@@ -9,33 +9,37 @@ The service notes which rows it wrote itself, and leaves those of other jobs alo
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapline.config import COUNTRIES, BettingRule, Schedule
+from trapline.config import BET_FROM, COUNTRIES, BettingRule, Schedule
 from trapline.functions.expressions import derive, moment, named
-from trapline.functions.money import AMOUNT, TOTAL
+from trapline.functions.money import TOTAL
+from trapline.functions.times import instant
 from trapline.models.scoring import Scorer, TreeScorer
 from trapline.operators import books, markets, processing
 from trapline.operators.documents import RACE_DOCUMENTS
-from trapline.operators.loading import highest
 from trapline.operators.markets import LISTING_ORDER, RACE_COLUMNS
 from trapline.operators.processing import PICK
 from trapline.operators.rows import latest, stacked
+from trapline.operators.segments import COVER, covered_runners
 from trapline.operators.settlement import label_predictions, pay_bets, with_results
-from trapline.operators.strategy import BET_ID, dry_run_bets
+from trapline.operators.strategy import dry_run_bets
 from trapline.operators.validation import LISTING_RULES, accepted, refused, with_violations
+from trapline.plans.rescoring import system_in_use
 from trapline.session import concurrently, materialize
 from trapline.sources.landing import bad_lines_table, parse_lines
-from trapline.sources.recording import Stored, against_stored, record_changes
+from trapline.sources.recording import Revision, Stored, against_stored, one_per_market, record_changes, unless_stored
 from trapline.sources.rules import published_rule, published_strategies
 from trapline.sources.schemas import (
     BOOK_PRICES,
+    FULL_BETS,
     FULL_PREDICTIONS,
     MARKET_BOOKS,
     MARKET_CATALOGUE,
@@ -47,13 +51,25 @@ from trapline.sources.schemas import (
 from trapline.sources.scopes import touching
 from trapline.sources.session_logs import log_changes, log_records
 from trapline.sources.store import Change, Store, append, read_table, replace, upsert
-from trapline.streaming.runner import Pace, follow, from_side, interleave, read_lines, read_stream
+from trapline.streaming.runner import (
+    Followed,
+    Pace,
+    follow_together,
+    for_small_state,
+    from_side,
+    interleave,
+    read_lines,
+    read_stream,
+)
+from trapline.streaming.timers import alarms
 
 log = logging.getLogger(__name__)
 
 # How often a running service looks for new files and for markets whose time has come.
 POLL_SECONDS = 10
 
+STRATEGY_SERVICE = "strategy_service"
+
 PRICE_HISTORY = BOOK_PRICES.renamed("price_history", ranged_by="market_id").with_columns(
     runners=books.PRICED_RUNNERS, winner_selection_id="bigint"
 )
@@ -78,61 +94,72 @@ WAITING_MARKETS = Table("waiting_markets", ("market_id",), dict(market_id="strin
 
 RESULT = dict(winner_selection_id="bigint", winner_name="string", winner_odds="double", result_checked_time=TIME)
 
-# ``is_new``, ``prediction_ids`` and ``bet_id`` say which rows of the other tables the service wrote itself.
+# ``is_new`` and ``prediction_ids`` say which races and predictions the service wrote itself.
 DECISIONS = processing.ASSEMBLED_RACES.renamed("decisions", key=("market_id",), ranged_by="market_id").with_columns(
-    **PICK,
-    **RESULT,
-    won="boolean",
-    payout=AMOUNT,
-    profit=AMOUNT,
-    is_new="boolean",
-    prediction_ids="array<bigint>",
-    bet_id="string",
+    **PICK, **RESULT, is_new="boolean", prediction_ids="array<bigint>"
 )
 
+# The bets that the decisions call for. The service wrote a bet to the bets table itself unless it ``is_taken``.
+DECIDED_BETS = FULL_BETS.renamed("decided_bets").with_columns(**PICK, **COVER, is_taken="boolean")
+
 # What a decision rests on: the market's listing, its book and its cut-off.
 GROUNDS = ["market_id", "record_id", "snapshot_id", "cutoff"]
 
-# What each decision adds to the service's totals.
+# What each bet adds to the service's totals.
 CONTRIBUTIONS = dict(
-    races="1",
-    bets="IF(stake IS NULL, 0, 1)",
-    wins="IF(stake IS NOT NULL AND won, 1, 0)",
-    losses="IF(stake IS NOT NULL AND NOT won, 1, 0)",
-    pending="IF(stake IS NOT NULL AND won IS NULL, 1, 0)",
-    total_staked="coalesce(stake, 0)",
+    bets="1",
+    wins="IF(won, 1, 0)",
+    losses="IF(NOT won, 1, 0)",
+    pending="IF(won IS NULL, 1, 0)",
+    total_staked="stake",
     profit="coalesce(profit, 0)",
 )
+TOTALS = ("races", *CONTRIBUTIONS)
 
 SERVICE_TOTALS = Table(
-    "service_totals",
-    (),
-    dict(
-        dict.fromkeys(CONTRIBUTIONS, "bigint"),
-        total_staked=TOTAL,
-        profit=TOTAL,
-        feed_time=TIME,
-        prediction_id="bigint",
-    ),
+    "service_totals", (), dict(dict.fromkeys(TOTALS, "bigint"), total_staked=TOTAL, profit=TOTAL, feed_time=TIME)
 )
 
 
 @dataclass(frozen=True)
 class Service:
-    """Turns micro-batches of listings and snapshots into changes of the store's tables."""
+    """Turns micro-batches of listings and snapshots into changes of the store's tables.
+
+    It bets on the listings that are ``wanted``: on one runner of each, or on ``every_runner`` that a strategy covers.
+    """
 
     store: Store
     schedule: Schedule
-    countries: Sequence[str]
+    wanted: Column
     rule: BettingRule
     strategies: DataFrame | None
     scorer: Scorer
     pace: Pace
     wait_for_cutoff: bool
-    last_id_at_start: int
+    every_runner: bool = False
+
+    def run(self, feeds: Followed, catalogue: Callable[[SparkSession], DataFrame]) -> None:
+        """Follow the feeds. A service that keeps running also sets a timer for each market in the ``catalogue``."""
+        streams = [feeds]
+        if self.pace.every_seconds:
+            timers = self._timers(catalogue(for_small_state(self.store.spark)))
+            streams.append(Followed(timers, f"{feeds.name}_timers", self._on_alarms, "append"))
+        follow_together(streams, self.store, self.pace, committed=self._report)
+
+    def follow_tables(self, data_dir: str, name: str) -> None:
+        def advance(batch: DataFrame) -> list[Change]:
+            batch = materialize(batch)
+            return self.advance(from_side(batch, "listing"), from_side(batch, "snapshot"))
+
+        def catalogue(spark: SparkSession) -> DataFrame:
+            return read_stream(spark, data_dir, MARKET_CATALOGUE, self.pace)
 
-    def run(self, feeds: DataFrame, name: str, advance: Callable[[DataFrame], list[Change]]) -> None:
-        follow(feeds, self.store, name, advance, self.pace, committed=self._report, idle=self._decide_overdue)
+        feeds = interleave(
+            "market_id",
+            listing=markets.flat_listings(catalogue(self.store.spark)).selectExpr(*LISTING),
+            snapshot=priced(read_stream(self.store.spark, data_dir, BOOK_PRICES, self.pace)),
+        )
+        self.run(Followed(feeds, name, advance), catalogue)
 
     def advance(self, listings: DataFrame, snapshots: DataFrame) -> list[Change]:
         """Take in rows shaped like :data:`LISTING` and :data:`PRICE_HISTORY`, which are read several times."""
@@ -155,9 +182,17 @@ class Service:
             *self._decide(followed, followed.where(~is_early), stacked(totals, feed_time)),
         ]
 
-    def _decide_overdue(self) -> list[Change]:
+    def _timers(self, catalogue: DataFrame) -> DataFrame:
+        """An alarm, by the real time, at each listed cut-off that the service has not passed yet."""
+        totals = self.store.read(SERVICE_TOTALS).first()
+        reached = moment(totals and totals.feed_time or datetime.now(UTC))
+        timed = markets.with_cutoff(markets.flat_listings(catalogue).where(self.wanted), self.schedule.target_minutes)
+        requests = derive(timed.where(F.col("cutoff") > reached), due=instant("cutoff"), priority="array(0L)")
+        return alarms(derive(requests, at="unix_millis(due)"), ["market_id", "at"], by_wall_clock=True)
+
+    def _on_alarms(self, fired: DataFrame) -> list[Change]:
         """Decide, on the rows that have arrived, the markets whose cut-off has passed while the feeds were silent."""
-        if self.store.read(WAITING_MARKETS).where(F.col("cutoff") <= moment(datetime.now(UTC))).isEmpty():
+        if materialize(fired, self.store.spark).join(self.store.read(WAITING_MARKETS), "market_id").isEmpty():
             return []
         no_listings = FOLLOWED_MARKETS.empty(self.store.spark).select(*LISTING)
         return self.advance(no_listings, PRICE_HISTORY.empty(self.store.spark))
@@ -169,7 +204,7 @@ class Service:
         newest = latest(listings.unionByName(known.selectExpr(*LISTING)), ["market_id"], LISTING_ORDER)
         held = known.selectExpr("market_id", "struct(listing_id, cutoff, prices, result) AS held")
         timed = markets.with_cutoff(newest, self.schedule.target_minutes)
-        timed = derive(timed, cutoff=F.when(markets.is_win_market(self.countries), F.col("cutoff")))
+        timed = derive(timed, cutoff=F.when(self.wanted, F.col("cutoff")))
         current = materialize(timed.join(held, "market_id", "left"))
 
         wanted = current.where("cutoff IS NOT NULL")
@@ -191,49 +226,61 @@ class Service:
 
     def _decide(self, changed: DataFrame, due: DataFrame, totals: DataFrame) -> list[Change]:
         """Decide and settle the due markets, in place of whatever was decided for the changed ones."""
-        on_changed = touching(changed, "market_id")
-        earlier, stored = self.store.find(DECISIONS, on_changed), Stored.read(self.store, on_changed)
+        store, on_changed = self.store, touching(changed, "market_id")
+        earlier, stored = store.find(DECISIONS, on_changed), Stored.read(store, on_changed)
+        earlier_bets = store.read(DECIDED_BETS, on_changed)
         if earlier is None:
-            earlier, own, others = DECISIONS.empty(self.store.spark), Stored(*(t.limit(0) for t in stored)), stored
+            earlier, own, others = DECISIONS.empty(store.spark), Stored(*(t.limit(0) for t in stored)), stored
         else:
-            earlier = materialize(earlier)
+            earlier, earlier_bets = concurrently(store.spark, materialize, (earlier, earlier_bets))
             if due.isEmpty() and earlier.isEmpty():
-                return [replace(SERVICE_TOTALS, _revised_totals(totals, earlier, earlier))]
-            own, others = _by_writer(stored, earlier)
+                return [replace(SERVICE_TOTALS, _summed(totals))]
+            own, others = _by_writer(stored, earlier, earlier_bets)
         races = materialize(against_stored(derive(_assembled(due), by_feed=f"struct({', '.join(RESULT)})"), others))
-        results = races.select("market_id", *RESULT)
         # A result alone never reopens a decision, even if the rule or the models have changed since.
         standing, fresh = earlier.join(races, GROUNDS, "left_semi"), races.join(earlier, GROUNDS, "left_anti")
+        reopened = earlier.join(races, GROUNDS, "left_anti").selectExpr("market_id", "inline(runners)")
 
         scored = materialize(processing.score_races(fresh, self.scorer))
-        last_id = F.greatest(highest(totals, "prediction_id"), F.lit(self.last_id_at_start))
-        runners = FULL_PREDICTIONS.conform(processing.new_predictions(scored, others.predictions, self.rule, last_id))
-        runners = runners.unionByName(own.predictions.join(standing, "market_id", "left_semi"))
-        predictions = materialize(FULL_PREDICTIONS.conform(label_predictions(with_results(runners, results))))
+        runners = processing.new_predictions(scored, others.predictions, self.rule, F.lit(store.last_id(PREDICTIONS)))
+        runners = stacked(FULL_PREDICTIONS.conform(runners), own.predictions.join(standing, "market_id", "left_semi"))
+        labelled = label_predictions(with_results(runners, races.select("market_id", *RESULT)))
+        predictions = materialize(FULL_PREDICTIONS.conform(labelled))
 
         picks = processing.decide_races(fresh, scored, self.rule, self.strategies).select("market_id", *PICK)
         written = predictions.groupBy("market_id").agg(*named(prediction_ids="array_sort(collect_list(prediction_id))"))
         decisions = races.join(picks.unionByName(standing.select(picks.columns)), "market_id")
-        decisions = derive(decisions, bet_id=f"IF(stake IS NULL OR has_bet, NULL, {BET_ID})")
-        decisions = materialize(pay_bets(decisions.join(written, "market_id", "left")))
+        decisions = materialize(decisions.join(written, "market_id", "left"))
+        bets = self._bets(decisions, scored, earlier_bets.join(standing, "market_id", "left_semi"), others)
 
-        bets = dry_run_bets(decisions, placed_time="cutoff")
         # The tables follow a winner that another job has stored; the service's own account follows the feed.
-        decisions = pay_bets(derive(decisions, **{name: f"by_feed.{name}" for name in RESULT}))
-        totals = stacked(totals, predictions.select("prediction_id"))
+        by_feed = {name: f"by_feed.{name}" for name in RESULT}
+        decisions, own_account = derive(decisions, **by_feed), pay_bets(derive(bets, **by_feed))
+        totals = stacked(totals, _counted("-", earlier, earlier_bets), _counted("+", decisions, own_account))
+        logged_before = _logged(earlier, own.predictions, earlier_bets)
         return [
+            *log_changes(_logged(decisions, predictions, own_account), instead_of=logged_before),
+            *record_changes(races, scored, predictions, bets, others, self.rule, Revision(own, reopened, earlier_bets)),
             upsert(DECISIONS, decisions, instead_of=earlier),
-            *record_changes(races, scored, predictions, bets, others, self.rule, instead_of=own),
-            *log_changes(_logged(decisions, predictions), instead_of=_logged(earlier, own.predictions)),
-            replace(SERVICE_TOTALS, _revised_totals(totals, earlier, decisions)),
+            upsert(DECIDED_BETS, own_account, instead_of=earlier_bets),
+            replace(SERVICE_TOTALS, _summed(totals)),
         ]
 
+    def _bets(self, decisions: DataFrame, scored: DataFrame, standing: DataFrame, others: Stored) -> DataFrame:
+        """The paid bets on the decided markets, marked if they are not the service's to write."""
+        if not self.every_runner:
+            return one_per_market(pay_bets(dry_run_bets(decisions, placed_time="cutoff")))
+        terms = ["market_id", *PICK, *COVER]
+        covered = covered_runners(scored, self.strategies, self.rule).select(terms).unionByName(standing.select(terms))
+        in_races = decisions.drop(*PICK, "runners", "race_row").join(covered, "market_id")
+        return materialize(unless_stored(pay_bets(dry_run_bets(in_races, placed_time="cutoff")), others))
+
     def _report(self) -> None:
         totals = self.store.read(SERVICE_TOTALS).first()
-        log.info("up to %s: %s", totals.feed_time, ", ".join(f"{name} {totals[name]}" for name in CONTRIBUTIONS))
+        log.info("up to %s: %s", totals.feed_time, ", ".join(f"{name} {totals[name]}" for name in TOTALS))
 
 
-def _by_writer(stored: Stored, decisions: DataFrame) -> tuple[Stored, Stored]:
+def _by_writer(stored: Stored, decisions: DataFrame, decided_bets: DataFrame) -> tuple[Stored, Stored]:
     """Split stored rows into those that the decisions wrote and those of other jobs.
 
     A race stops being the service's own once another job has given it a winner, a prediction or a bet.
@@ -243,7 +290,8 @@ def _by_writer(stored: Stored, decisions: DataFrame) -> tuple[Stored, Stored]:
         rows, keys = rows_and_own_keys
         return materialize(rows.join(derive(keys, is_own="true"), keys.columns, "left"))
 
-    own_keys = decisions.selectExpr("explode(prediction_ids) AS prediction_id"), decisions.select("bet_id").dropna()
+    own_bets = decided_bets.where("NOT is_taken").select("bet_id")
+    own_keys = decisions.selectExpr("explode(prediction_ids) AS prediction_id"), own_bets
     runners, bets = concurrently(decisions.sparkSession, marked, zip((stored.predictions, stored.bets), own_keys))
     winners = ["market_id", "winner_selection_id"]
     shared = stacked(
@@ -259,12 +307,12 @@ def _by_writer(stored: Stored, decisions: DataFrame) -> tuple[Stored, Stored]:
     return own, others
 
 
-def _logged(decisions: DataFrame, predictions: DataFrame) -> dict[str, DataFrame]:
-    bets = dry_run_bets(decisions.where("bet_id IS NOT NULL"), placed_time="cutoff")
-    return log_records(processing.as_race_log(decisions), processing.as_prediction_log(predictions), bets)
+def _logged(decisions: DataFrame, predictions: DataFrame, bets: DataFrame) -> dict[str, DataFrame]:
+    races, entries = processing.as_race_log(decisions), processing.as_prediction_log(predictions)
+    return log_records(races, entries, bets.where("NOT is_taken"))
 
 
-def _priced(snapshots: DataFrame) -> DataFrame:
+def priced(snapshots: DataFrame) -> DataFrame:
     return PRICE_HISTORY.conform(books.best_prices(derive(snapshots, winner_selection_id=books.WINNER)))
 
 
@@ -284,13 +332,20 @@ def _assembled(followed: DataFrame) -> DataFrame:
     return named_winner.selectExpr(*processing.ASSEMBLED_RACES.columns, *RESULT)
 
 
-def _revised_totals(totals: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
-    """The totals less the withdrawn decisions, plus the added ones; no table is counted afresh."""
-    for sign, decisions in (("-", withdrawn), ("+", added)):
-        amounts = decisions.selectExpr(*(f"{sign}{formula} AS {name}" for name, formula in CONTRIBUTIONS.items()))
-        totals = stacked(totals, amounts)
-    sums = {name: f"coalesce(sum({name}), 0)" for name in CONTRIBUTIONS}
-    return totals.agg(*named(**sums, feed_time="max(feed_time)", prediction_id="max(prediction_id)"))
+def _counted(sign: str, decisions: DataFrame, bets: DataFrame) -> DataFrame:
+    """What decisions and their bets add to the totals or take from them, so that no table is counted afresh."""
+    amounts = bets.selectExpr(*(f"{sign}{formula} AS {name}" for name, formula in CONTRIBUTIONS.items()))
+    return stacked(decisions.selectExpr(f"{sign}1 AS races"), amounts)
+
+
+def _summed(totals: DataFrame) -> DataFrame:
+    return totals.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in TOTALS}, feed_time="max(feed_time)"))
+
+
+def _refuse_other_kind(store: Store, every_runner: bool) -> None:
+    """Services keep their account in the same tables, so a folder is served in one way only."""
+    if FOLLOWED_MARKETS in store.tables() and every_runner != (store.last_batch(STRATEGY_SERVICE) >= 0):
+        raise ValueError(f"{store.folder.path} is served in another way; give this service a folder of its own")
 
 
 def _open_service(
@@ -302,20 +357,22 @@ def _open_service(
     countries: Sequence[str],
     rule: BettingRule | None,
     scorer: Scorer | None,
+    every_runner: bool = False,
 ) -> Service:
+    _refuse_other_kind(store, every_runner)
     if pace.every_seconds is not None and not 0 < pace.every_seconds < 60 * schedule.target_minutes:
         raise ValueError(f"looking for files every {pace.every_seconds} s would decide markets after their start")
     scorer = scorer or TreeScorer.load(store.find(MODEL_TREES) or read_table(store.spark, models_dir, MODEL_TREES))
     return Service(
         store,
         schedule,
-        countries,
+        markets.is_win_market(countries),
         rule or published_rule(store),
         None if rule else published_strategies(store, scorer),
         scorer,
         pace,
         wait_for_cutoff=bool(pace.every_seconds) if wait_for_cutoff is None else wait_for_cutoff,
-        last_id_at_start=store.read(PREDICTIONS).selectExpr("coalesce(max(prediction_id), 0)").first()[0],
+        every_runner=every_runner,
     )
 
 
@@ -345,32 +402,41 @@ def run_continuous_stream(
     schedule, pace = Schedule(interval_minutes, target_minutes), Pace(poll_seconds if keep_running else None, max_files)
     store = Store(spark, output_dir, data_dir)
     service = _open_service(store, data_dir, schedule, pace, wait_for_cutoff, countries, rule, scorer)
+    service.follow_tables(data_dir, "service")
+    pick = ("selection_id", "runner_odds", "win_probability", "strategy_subtype", "stake")
+    return store.read(DECIDED_BETS).select("market_id", "race_time", *pick, "won", "profit")
 
-    def advance(batch: DataFrame) -> list[Change]:
-        batch = materialize(batch)
-        return service.advance(from_side(batch, "listing"), from_side(batch, "snapshot"))
 
-    feeds = interleave(
-        "market_id",
-        listing=markets.flat_listings(read_stream(spark, data_dir, MARKET_CATALOGUE, pace)).selectExpr(*LISTING),
-        snapshot=_priced(read_stream(spark, data_dir, BOOK_PRICES, pace)),
-    )
-    service.run(feeds, "service", advance)
-    return (
-        store.read(DECISIONS)
-        .where("stake IS NOT NULL")
-        .selectExpr(
-            "market_id",
-            "race_time",
-            "selection_id",
-            "runner_odds",
-            "win_probability",
-            "decision AS strategy_subtype",
-            "stake",
-            "won",
-            "profit",
-        )
-    )
+def serve_confirmed_strategies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    bet_from: datetime = BET_FROM,
+    interval_minutes: int = 15,
+    target_minutes: int = 1,
+    keep_running: bool = False,
+    poll_seconds: int = POLL_SECONDS,
+    wait_for_cutoff: bool | None = None,
+    max_files: int = Pace.max_files,
+    countries: Sequence[str] = COUNTRIES,
+) -> DataFrame:
+    """Run the continuous service on the published strategies, and bet every runner that one of them covers.
+
+    Markets from ``bet_from`` on may thus get several bets, also beside those of other jobs. If nothing has been
+    published yet, strategies are confirmed first. The other options are those of ``run_continuous_stream``.
+    Returns each bet with its most profitable strategy and its result.
+    """
+    schedule, pace = Schedule(interval_minutes, target_minutes), Pace(poll_seconds if keep_running else None, max_files)
+    store = Store(spark, output_dir, data_dir)
+    _refuse_other_kind(store, every_runner=True)
+    scorer, *_ = system_in_use(store, bet_from)
+    options = dict(rule=None, scorer=scorer, every_runner=True)
+    service = _open_service(store, data_dir, schedule, pace, wait_for_cutoff, countries, **options)
+    from_then_on = service.wanted & (F.col("race_time") >= moment(bet_from))
+    dataclasses.replace(service, wanted=from_then_on).follow_tables(data_dir, STRATEGY_SERVICE)
+    bet = ("session_id", "race_time", "runner_odds", "win_probability", "stake")
+    return store.read(DECIDED_BETS).select(*PREDICTIONS.key, *bet, *COVER, "winner_selection_id", "won", "profit")
 
 
 def serve_landed_files(
@@ -400,24 +466,28 @@ def serve_landed_files(
     service = _open_service(store, models_dir, schedule, pace, wait_for_cutoff, countries, rule, scorer)
 
     def advance(batch: DataFrame) -> list[Change]:
-        catalogue = parse_lines(batch.where("is_listing"), MARKET_CATALOGUE)
+        landed = parse_lines(batch.where("is_listing"), MARKET_CATALOGUE)
         snapshots = parse_lines(batch.where("NOT is_listing"), BOOK_PRICES)
-        listings = with_violations(markets.flat_listings(catalogue.rows), LISTING_RULES)
+        listings = with_violations(markets.flat_listings(landed.rows), LISTING_RULES)
+        bad_lines = (MARKET_CATALOGUE, landed.bad_lines), (MARKET_BOOKS, snapshots.bad_lines)
         return [
-            *service.advance(accepted(listings).selectExpr(*LISTING), _priced(snapshots.rows)),
+            *service.advance(accepted(listings).selectExpr(*LISTING), priced(snapshots.rows)),
             upsert(MARKET_CATALOGUE.quarantine(), refused(listings)),
-            upsert(bad_lines_table(MARKET_CATALOGUE), catalogue.bad_lines),
-            upsert(bad_lines_table(MARKET_BOOKS), snapshots.bad_lines),
+            *(upsert(bad_lines_table(feed), lines) for feed, lines in bad_lines if not lines.isEmpty()),
         ]
 
+    def catalogue(session: SparkSession) -> DataFrame:
+        lines = read_lines(session, listings_dir, pace)
+        return lines.select(F.from_json("value", MARKET_CATALOGUE.ddl).alias("listing")).select("listing.*")
+
     listing_lines = derive(read_lines(spark, listings_dir, pace), is_listing="true")
     book_lines = derive(read_lines(spark, books_dir, pace), is_listing="false")
-    service.run(listing_lines.union(book_lines), "landed_service", advance)
+    service.run(Followed(listing_lines.union(book_lines), "landed_service", advance), catalogue)
     outcome = ("selection_id", "runner_odds", "win_probability", "decision", "stake")
-    decisions = store.read(DECISIONS).select("market_id", *outcome, "won", "profit")
     return (
         store.read(RACE_DOCUMENTS)
-        .join(decisions, "market_id")
+        .join(store.read(DECISIONS).select("market_id", *outcome), "market_id")
+        .join(store.read(DECIDED_BETS).select("market_id", "won", "profit"), "market_id", "left")
         .selectExpr(
             "market_id",
             "session_id",
@@ -427,7 +497,7 @@ def serve_landed_files(
             "all_runners.selection_id AS selection_ids",
             *outcome,
             "race_result.winner_selection_id",
-            "IF(stake IS NULL, NULL, won) AS won",
+            "won",
             "profit",
         )
     )
