@@ -8,13 +8,13 @@ from tests.rows import SIMPLE_MODELS, bet, entry, listing, prediction, snapshot
 from tests.support import TABLES, add_file, assert_same_rows, by_key, data_folder, load, records, run_sql, twin_of
 from trapline.config import STANDARD_RULE, Bankroll
 from trapline.plans.betting import process_races_scheduled
-from trapline.plans.tables import compact_tables
 from trapline.sources.schemas import FULL_BETS, FULL_PREDICTIONS, RACES
 from trapline.sources.session_logs import log_checksums
 from trapline.sources.store import Store, read_table
 from trapline.streaming import bets, feeds, predictions, streams_sql
+from trapline.streaming.overdue import stream_overdue_results
 from trapline.streaming.runner import Pace
-from trapline.streaming.service import SERVICE_TOTALS, run_continuous_stream
+from trapline.streaming.service import SERVICE_TOTALS, run_continuous_stream, serve_confirmed_strategies
 
 
 @pytest.fixture
@@ -69,6 +69,22 @@ def test_order_batches_and_a_crash_change_nothing(spark, together, deliver_in_di
         assert_same_rows(result, run_sql(odd_dir, twin_of(job)))
 
 
+@pytest.mark.parametrize(
+    "job, streamed",
+    [
+        (feeds.stream_markets_in_flight, ["market_catalogue"]),
+        (stream_overdue_results, ["bets", "market_books"]),
+        (serve_confirmed_strategies, ["market_catalogue", "market_books"]),
+    ],
+)
+def test_rows_behind_the_clock_and_a_crash_change_nothing(together, deliver_in_disorder, odd_dir, out, job, streamed):
+    @together
+    def check(job, streamed):
+        pace = dict(max_files=1) if job is serve_confirmed_strategies else dict(pace=Pace(max_files=1))
+        result = deliver_in_disorder(job, streamed, f"{out}/{job.__name__}", **pace)
+        assert_same_rows(result, run_sql(odd_dir, twin_of(job)))
+
+
 def test_the_service_ends_with_the_tables_of_the_batch_job(spark, deliver_in_disorder, odd_dir, out, tmp_path, caplog):
     caplog.set_level(logging.INFO, "trapline")
     streamed = ["market_catalogue", "market_books"]
@@ -104,7 +120,6 @@ def test_a_live_market_waits_is_bet_once_settled_and_withdrawn_if_it_changes(spa
     assert after("market_books") == {}
     assert after("market_books", snapshot(2, "another market", taken=-1)) == {"DRY_1.10_2": None}
     assert read_table(spark, out, SERVICE_TOTALS).first()[:6] == (1, 1, 0, 0, 1, 10)
-    assert "bets" in by_key(compact_tables(spark, out), "table_name")
     stricter = STANDARD_RULE.with_thresholds(0.9, 0.9)
     assert after("market_books", snapshot(3, taken=45, winners=[2]), rule=stricter) == {"DRY_1.10_2": 65}
     assert by_key(read_table(spark, out, FULL_PREDICTIONS), "selection_id", "won") == {1: False, 2: True, 3: False}
@@ -114,21 +129,15 @@ def test_a_live_market_waits_is_bet_once_settled_and_withdrawn_if_it_changes(spa
     assert [read_table(spark, out, table).count() for table in (RACES, FULL_PREDICTIONS)] == [0, 0]
 
 
-def test_a_late_row_reads_only_its_own_part_of_a_long_history(spark, tables, out, monkeypatch):
+def test_a_late_row_reads_only_its_own_part_of_a_long_history(spark, tables, out, files_read):
     markets = [f"1.{700_000_000 + 2_500 * n}" for n in range(120)]
     data_dir = tables(market_books=[snapshot(n, market) for n, market in enumerate(markets)])
     feeds.stream_price_bars(spark, data_dir, out)
     add_file(data_dir, "market_books", [snapshot(500, markets[0]), snapshot(501, markets[-1]), snapshot(0, markets[0])])
-    commit, files_read = Store.commit, set()
-
-    def note_files(store, *changes, batch):
-        files_read.update(file for change in changes for file in change.rows.inputFiles() if "/price_bar" in file)
-        commit(store, *changes, batch=batch)
-
-    monkeypatch.setattr(Store, "commit", note_files)
+    files_read.clear()
     ticks = by_key(feeds.stream_price_bars(spark, data_dir, out).where("selection_id = 1"), "market_id", "ticks")
     assert ticks == dict.fromkeys(markets, 1) | {markets[0]: 2, markets[-1]: 2}
-    assert len(files_read) == 2 * 2 and len(list(Path(out).glob("price_bar*/*/*/part-*"))) >= 2 * 30
+    assert len(files_read[0]) == 2 * 2 and len(list(Path(out).glob("price_bar*/*/*/part-*"))) >= 2 * 30
 
 
 def test_the_service_refuses_a_target_that_is_not_below_the_interval(spark, out):

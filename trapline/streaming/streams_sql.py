@@ -5,13 +5,16 @@ from trapline.plans.betting_sql import decisions_at
 from trapline.plans.common_sql import (
     IS_WIN_MARKET,
     LISTINGS,
+    NEWEST_LISTINGS,
     ONE_MINUTE_BEFORE,
     SNAPSHOTS,
     WIN_MARKETS,
+    WINNERS,
     books_at,
     money,
     results_of,
 )
+from trapline.plans.rescoring_sql import BET_CONFIRMED_STRATEGIES
 from trapline.plans.settlement_sql import BET_OUTCOME, BET_TERMS
 
 RUN_CONTINUOUS_STREAM = f"""
@@ -21,12 +24,43 @@ SELECT market_id, race_time, selection_id, runner_odds, calibrated_prob AS win_p
 FROM {decisions_at(ONE_MINUTE_BEFORE)} LEFT JOIN {results_of(WIN_MARKETS)} USING (market_id) WHERE stake IS NOT NULL
 """
 
+SERVE_CONFIRMED_STRATEGIES = f"""
+SELECT market_id, selection_id, session_id, race_time, b.* EXCLUDE (market_id, selection_id), winner_selection_id,
+       selection_id = winner_selection_id AS won, CAST({EARNED} AS DECIMAL(10, 2)) AS profit
+FROM ({BET_CONFIRMED_STRATEGIES}) b JOIN {WIN_MARKETS} USING (market_id)
+LEFT JOIN {results_of(WIN_MARKETS)} USING (market_id)
+"""
+
+_ABOUT_TO_START = f"""(
+    SELECT * FROM {LISTINGS} WHERE {IS_WIN_MARKET} AND race_time BETWEEN scan_ts AND scan_ts + INTERVAL 15 MINUTE)"""
+
+STREAM_MARKETS_IN_FLIGHT = f"""
+SELECT DISTINCT market_id, race_time, {ONE_MINUTE_BEFORE} AS cutoff FROM {_ABOUT_TO_START}
+"""
+
 STREAM_MARKET_SCHEDULE = f"""
 SELECT market_id, listing_id, session_id, scan_ts, race_time,
        IF({ONE_MINUTE_BEFORE} < scan_ts, 'IMMEDIATE', 'SCHEDULED') AS schedule_class,
        greatest({ONE_MINUTE_BEFORE}, scan_ts) AS process_at
-FROM {LISTINGS} WHERE {IS_WIN_MARKET} AND race_time BETWEEN scan_ts AND scan_ts + INTERVAL 15 MINUTE
-QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY scan_ts, listing_id) = 1
+FROM {_ABOUT_TO_START} QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY scan_ts, listing_id) = 1
+"""
+
+# The inner query sees a catalogue of only the listings that were known in time.
+STREAM_TIMED_DECISIONS = f"""
+WITH scheduled AS (SELECT market_id, session_id, schedule_class, process_at FROM ({STREAM_MARKET_SCHEDULE})),
+known AS MATERIALIZED (
+    SELECT c.*, process_at FROM market_catalogue c JOIN scheduled USING (market_id)
+    WHERE scan_ts <= process_at AND listing_id IN (SELECT listing_id FROM {_ABOUT_TO_START})),
+late AS (
+    SELECT market_id, count(*) FILTER (scan_ts > process_at) AS late_listings
+    FROM {_ABOUT_TO_START} JOIN scheduled USING (market_id) GROUP BY 1)
+SELECT * FROM scheduled JOIN (
+    WITH market_catalogue AS (FROM known)
+    SELECT market_id, listing_id, l.race_time, snapshot_id, coalesce(num_runners, 0) AS num_runners, selection_id,
+           runner_odds, calibrated_prob AS win_probability, coalesce(decision, 'NO_DATA') AS decision, stake
+    FROM {NEWEST_LISTINGS} l LEFT JOIN {books_at("process_at")} USING (market_id)
+    LEFT JOIN {decisions_at("process_at")} USING (market_id)) USING (market_id)
+JOIN late USING (market_id)
 """
 
 STREAM_CUTOFF_PRICES = f"""
@@ -56,6 +90,19 @@ SELECT bet_id, market_id, winner_selection_id, result_checked_time, {BET_OUTCOME
 FROM (SELECT {BET_TERMS} FROM bets WHERE won IS NULL) LEFT JOIN {results_of("races")} USING (market_id)
 """
 
+STREAM_OVERDUE_RESULTS = f"""
+WITH checks AS (
+    SELECT races.market_id, race_time + INTERVAL 46 MINUTE AS deadline,
+           CASE WHEN count(snapshot_id) = 0 THEN 'NO_BOOK'
+                WHEN last(b.status ORDER BY snapshot_ts, snapshot_id) = 'CLOSED' THEN 'NO_WINNER'
+                ELSE 'NOT_CLOSED' END AS reason
+    FROM races LEFT JOIN market_books b ON races.market_id = b.market_id
+        AND snapshot_ts BETWEEN race_time + INTERVAL 45 MINUTE AND race_time + INTERVAL 46 MINUTE
+    GROUP BY races.market_id, race_time HAVING count(*) FILTER (len({WINNERS}) > 0) = 0)
+SELECT bet_id, market_id, stake, deadline, reason, result_checked_time, won, profit
+FROM ({STREAM_SETTLE_BETS}) JOIN checks USING (market_id) JOIN (SELECT bet_id, stake FROM bets) USING (bet_id)
+"""
+
 STREAM_STOP_LOSS = f"""
 SELECT * FROM (
     SELECT session_id, bet_id, result_checked_time AS alert_time, row_number() OVER settled AS bets_settled,
