@@ -87,6 +87,22 @@ def test_a_salted_join_spreads_copies_of_a_hot_key_and_loses_nothing(spark, noth
     assert len({row["task"] for row in records(joined) if row["key"] == 0}) >= 3
 
 
+@pytest.mark.parametrize("count", [100, 300_000])
+def test_a_sieve_keeps_every_key_and_about_as_few_others_at_any_size(spark, count):
+    passed = joins.sieved(spark.range(count + 100_000), spark.range(count), "id")
+    assert passed.where(f"id < {count}").count() == count and passed.count() < count + 1_500
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_rows_without_a_match_go_round_a_join_that_cannot_be_broadcast(spark, nothing_is_small, how):
+    rows = spark.range(5_000).selectExpr("nullif(id, 7) AS key", "repeat('x', id % 9) AS heavy")
+    lookup = spark.range(0, 5_000, 100).selectExpr("id AS key", "-id AS value")
+    joined = joins.sparse_join(rows, lookup, "key", how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    suspects = spark.read.option("mergeSchema", True).parquet(*joined.inputFiles()).where("heavy IS NOT NULL")
+    assert suspects.count() < 150
+
+
 def test_every_key_above_the_lane_size_is_found_and_that_size_follows_the_table(spark, monkeypatch):
     rows = spark.range(1, 41).selectExpr("id AS key", "explode(sequence(1, id))")
     assert dict(joins.hot_keys(rows, "key", 10).collect()) == {key: -(-key // 10) for key in range(11, 41)}

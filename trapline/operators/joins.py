@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive
+from trapline.session import materialize
 
 ROWS_PER_TASK = 1_000_000
 
@@ -17,8 +19,8 @@ MAX_LANES = 100_000
 # The most rows of a few short columns that are sent to every executor: some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
-# A sieve has this many words of 64 bits, whatever the number of keys in it.
-SIEVE_WORDS = 2**19
+# A sieve has a word of 64 bits for so many keys, which lets under one in a hundred others through, up to a size.
+KEYS_PER_WORD, MAX_SIEVE_WORDS = 4, 2**22
 
 
 def hot_keys(rows: DataFrame, key: str, lane_rows: int) -> DataFrame:
@@ -67,12 +69,33 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return join_for(lookup)(rows, lookup, key, how)
 
 
+def _probed(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Add whether each row's key ``_may_be`` among the keys, by a Bloom filter that is sized for their number.
+
+    All the bits of a key lie in one word, so that a single broadcast lookup tests them.
+    """
+    count = max(keys.count(), 1)
+    words = min(math.ceil(count / KEYS_PER_WORD), MAX_SIEVE_WORDS)
+    bits = range(min(max(round(math.log(2) * 64 * words / count), 1), 5))
+    word = f"pmod(xxhash64({key}) >> 30, {words})"
+    mask = " | ".join(f"shiftleft(1L, CAST(xxhash64({key}) >> {6 * bit} & 63 AS INT))" for bit in bits)
+    sieve = materialize(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits")))
+    probed = derive(rows, _word=word).join(F.broadcast(sieve), "_word", "left")
+    return derive(probed, _may_be=f"coalesce(_bits | {mask} = _bits, false)").drop("_word", "_bits")
+
+
 def sieved(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose key may be among keys too many to broadcast: all that are, and a share of the others.
+    """The rows whose key may be among keys too many to broadcast: all that are, and a small share of the others."""
+    return _probed(rows, keys, key).where("_may_be").drop("_may_be")
+
+
+def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """A ``left`` or ``left_anti`` :func:`lookup_join` for heavy rows of which few have a match.
 
-    Each key sets one bit of a table of fixed size. Sieving before a join spares its shuffle most unmatched rows.
+    If the lookup cannot be broadcast, the rows that a sieve clears go round the join and are never shuffled.
     """
-    word, bit = f"pmod(xxhash64({key}) >> 6, {SIEVE_WORDS})", f"shiftleft(1L, CAST(xxhash64({key}) & 63 AS INT))"
-    sieve = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    probed = derive(rows, _word=word).join(F.broadcast(sieve), "_word")
-    return probed.where(f"_bits & {bit} != 0").drop("_word", "_bits")
+    if fits_broadcast(lookup.count()):
+        return _broadcast_join(rows, lookup, key, how)
+    probed = _probed(rows, lookup, key)
+    suspects, cleared = (probed.where(side).drop("_may_be") for side in ("_may_be", "NOT _may_be"))
+    return salted_join(materialize(suspects), lookup, key, how).unionByName(cleared, allowMissingColumns=True)
