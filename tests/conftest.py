@@ -8,7 +8,7 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.rows import SIMPLE_MODELS
-from tests.support import data_folder
+from tests.support import AFTER_COMMIT, data_folder
 from trapline.session import build_session, concurrently
 from trapline.sources import store
 
@@ -36,6 +36,20 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def watched_commits():
+    commit = store.Store.commit
+
+    def commit_and_tell(self, *changes, batch=None):
+        commit(self, *changes, batch=batch)
+        if watcher := AFTER_COMMIT.get(self.folder.path.removeprefix("file:")):
+            watcher(self, batch)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(store.Store, "commit", commit_and_tell)
+        yield
+
+
 def sample_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip("set TEST_DATA_DIR to the folder with the sample tables")
@@ -169,5 +183,5 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
         return partial(test.function, **fixtures, **parameters_of(test))
 
     tests = filter(is_independent, request.session.items)
-    run_side_by_side(request, lambda: {test: call(test) for test in tests}, at_once=5)
+    run_side_by_side(request, lambda: {test: call(test) for test in tests}, at_once=7)
     return True

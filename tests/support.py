@@ -7,7 +7,7 @@ import importlib
 import json
 import math
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -18,9 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trapline.sources.schemas import SOURCE_TABLES
+from trapline.sources.store import Store
 
 TABLES = {table.name: table for table in SOURCE_TABLES}
 
+# What a test wants done after each commit to its own output folder, such as pretending that the power failed.
+AFTER_COMMIT: dict[str, Callable[[Store, tuple[str, int] | None], None]] = {}
+
 
 def add_file(folder: str | Path, name: str, rows: Iterable[Mapping] | pa.Table) -> None:
     """Add one Parquet file to a table in a data folder."""

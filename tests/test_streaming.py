@@ -5,7 +5,18 @@ from pathlib import Path
 import pytest
 
 from tests.rows import SIMPLE_MODELS, bet, entry, listing, prediction, snapshot
-from tests.support import TABLES, add_file, assert_same_rows, by_key, data_folder, load, records, run_sql, twin_of
+from tests.support import (
+    AFTER_COMMIT,
+    TABLES,
+    add_file,
+    assert_same_rows,
+    by_key,
+    data_folder,
+    load,
+    records,
+    run_sql,
+    twin_of,
+)
 from trapline.config import STANDARD_RULE, Bankroll
 from trapline.plans.betting import process_races_scheduled
 from trapline.sources.schemas import FULL_BETS, FULL_PREDICTIONS, RACES
@@ -17,42 +28,47 @@ from trapline.streaming.runner import Pace
 from trapline.streaming.service import SERVICE_TOTALS, run_continuous_stream, serve_confirmed_strategies
 
 
-@pytest.fixture
-def deliver_in_disorder(spark, odd_dir, tmp_path, monkeypatch):
+def deliver_in_disorder(spark, job, odd_dir: str, streamed: list[str], out: str, given=TABLES, **options):
     """Run a stream over shuffled thirds of its tables, with a crash after the first third.
 
     The crash comes at the worst moment: the batch is in the tables, but Spark has not noted that it is.
     """
-    commit = Store.commit
 
-    def commit_and_crash(store, *changes, batch=None):
-        commit(store, *changes, batch=batch)
+    def crash(_, batch: tuple[str, int] | None) -> None:
         if batch and batch[1] == 0:
             raise OSError("the power failed")
 
-    monkeypatch.setattr(Store, "commit", commit_and_crash)
+    tables, later, AFTER_COMMIT[out] = {name: load(odd_dir, name) for name in given}, [], crash
+    for name in streamed:
+        rows = tables[name]
+        order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
+        tables[name] = rows.take(order[::3])
+        later += [(name, rows.take(order[start::3])) for start in (1, 2)]
+    data_dir = data_folder(Path(f"{out}-data"), **tables)
+    with pytest.raises(Exception, match="the power failed"):
+        job(spark, data_dir, out, **options)
+    for name, third in later:
+        add_file(data_dir, name, third)
+    return job(spark, data_dir, out, **options).toArrow()
 
-    def deliver(job, streamed: list[str], out: str, given=TABLES, **options):
-        tables, later = {name: load(odd_dir, name) for name in given}, []
-        for name in streamed:
-            rows = tables[name]
-            order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
-            tables[name] = rows.take(order[::3])
-            later += [(name, rows.take(order[start::3])) for start in (1, 2)]
-        data_dir = data_folder(tmp_path / job.__name__, **tables)
-        with pytest.raises(Exception, match="the power failed"):
-            job(spark, data_dir, out, **options)
-        for name, third in later:
-            add_file(data_dir, name, third)
-        return job(spark, data_dir, out, **options).toArrow()
 
-    return deliver
+@pytest.mark.parametrize(
+    "job, streamed",
+    [
+        (serve_confirmed_strategies, ["market_catalogue", "market_books"]),
+        (stream_overdue_results, ["bets", "market_books"]),
+    ],
+)
+def test_rows_behind_the_clock_and_a_crash_change_nothing(spark, odd_dir, out, job, streamed):
+    pace = dict(max_files=1) if job is serve_confirmed_strategies else dict(pace=Pace(max_files=1))
+    assert_same_rows(deliver_in_disorder(spark, job, odd_dir, streamed, out, **pace), run_sql(odd_dir, twin_of(job)))
 
 
 @pytest.mark.parametrize(
     "job, streamed",
     [
         (feeds.stream_market_schedule, ["market_catalogue"]),
+        (feeds.stream_markets_in_flight, ["market_catalogue"]),
         (feeds.stream_cutoff_prices, ["market_books"]),
         (feeds.stream_price_bars, ["market_books"]),
         (bets.stream_running_totals, ["bets"]),
@@ -61,37 +77,19 @@ def deliver_in_disorder(spark, odd_dir, tmp_path, monkeypatch):
         (predictions.stream_calibration_monitor, ["predictions"]),
     ],
 )
-def test_order_batches_and_a_crash_change_nothing(spark, together, deliver_in_disorder, odd_dir, out, job, streamed):
-    @together
-    def check(job, streamed):
-        result = deliver_in_disorder(job, streamed, f"{out}/{job.__name__}", pace=Pace(max_files=1))
-        assert Store(spark, f"{out}/{job.__name__}").version == 3
-        assert_same_rows(result, run_sql(odd_dir, twin_of(job)))
+def test_order_batches_and_a_crash_change_nothing(spark, odd_dir, out, job, streamed):
+    result = deliver_in_disorder(spark, job, odd_dir, streamed, out, pace=Pace(max_files=1))
+    assert Store(spark, out).version == 3
+    assert_same_rows(result, run_sql(odd_dir, twin_of(job)))
 
 
-@pytest.mark.parametrize(
-    "job, streamed",
-    [
-        (feeds.stream_markets_in_flight, ["market_catalogue"]),
-        (stream_overdue_results, ["bets", "market_books"]),
-        (serve_confirmed_strategies, ["market_catalogue", "market_books"]),
-    ],
-)
-def test_rows_behind_the_clock_and_a_crash_change_nothing(together, deliver_in_disorder, odd_dir, out, job, streamed):
-    @together
-    def check(job, streamed):
-        pace = dict(max_files=1) if job is serve_confirmed_strategies else dict(pace=Pace(max_files=1))
-        result = deliver_in_disorder(job, streamed, f"{out}/{job.__name__}", **pace)
-        assert_same_rows(result, run_sql(odd_dir, twin_of(job)))
-
-
-def test_the_service_ends_with_the_tables_of_the_batch_job(spark, deliver_in_disorder, odd_dir, out, tmp_path, caplog):
-    caplog.set_level(logging.INFO, "trapline")
+def test_the_service_ends_with_the_tables_of_the_batch_job(spark, odd_dir, out, tmp_path):
     streamed = ["market_catalogue", "market_books"]
-    result = deliver_in_disorder(run_continuous_stream, streamed, out, [*streamed, "model_trees"], max_files=1)
+    given = [*streamed, "model_trees"]
+    result = deliver_in_disorder(spark, run_continuous_stream, odd_dir, streamed, out, given, max_files=1)
     assert_same_rows(result, run_sql(odd_dir, streams_sql.RUN_CONTINUOUS_STREAM))
 
-    for name in (*streamed, "model_trees"):
+    for name in given:
         add_file(tmp_path / "feeds", name, load(odd_dir, name))
     batch_dir = str(tmp_path / "batch")
     decided = process_races_scheduled(spark, str(tmp_path / "feeds"), batch_dir).count()
@@ -105,8 +103,13 @@ def test_the_service_ends_with_the_tables_of_the_batch_job(spark, deliver_in_dis
     assert (totals.races, totals.bets) == (decided, len(won))
     assert (totals.wins, totals.losses, totals.pending) == (won.count(True), won.count(False), won.count(None))
     assert totals.profit == sum(result["profit"].drop_null().to_pylist())
-    report = "races {}, bets {}, wins {}, losses {}, pending {}, total_staked {}, profit {}"
-    assert report.format(*totals) in caplog.text
+
+
+def test_the_service_reports_its_totals_after_a_batch(spark, tables, caplog):
+    caplog.set_level(logging.INFO, "trapline")
+    books = [snapshot(1), snapshot(2, taken=45, winners=[2])]
+    run_continuous_stream(spark, tables(model_trees=SIMPLE_MODELS, market_catalogue=[listing(1)], market_books=books))
+    assert "races 1, bets 1, wins 1, losses 0, pending 0, total_staked 10.00, profit 65.00" in caplog.text
 
 
 def test_a_live_market_waits_is_bet_once_settled_and_withdrawn_if_it_changes(spark, tables, out):

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.rows import SIMPLE_MODELS, at, bet, listing, race, snapshot
-from tests.support import add_file, assert_same_rows, by_key, run_sql
+from tests.support import AFTER_COMMIT, add_file, assert_same_rows, by_key, run_sql
 from trapline.sources.schemas import FULL_BETS
 from trapline.sources.store import Store, read_table
 from trapline.streaming.bets import BET_SETTLEMENTS
@@ -39,16 +39,15 @@ def test_a_silent_market_is_decided_once_at_its_time_across_restarts_and_then_le
     assert by_key(read_table(spark, out, FULL_BETS), "bet_id", "placed_time") == {"DRY_TIMED_1.10_2": at(-1)}
 
 
-def test_a_replay_in_several_batches_with_a_crash_decides_as_it_goes(spark, odd_dir, out, monkeypatch):
-    commit, decided_so_far = Store.commit, []
+def test_a_replay_in_several_batches_with_a_crash_decides_as_it_goes(spark, odd_dir, out):
+    decided_so_far = []
 
-    def commit_and_crash(store, *changes, batch=None):
-        commit(store, *changes, batch=batch)
+    def count_and_crash(store: Store, _) -> None:
         decided_so_far.append(store.read(TIMED_DECISIONS).count())
         if len(decided_so_far) == 2:
             raise OSError("the power failed")
 
-    monkeypatch.setattr(Store, "commit", commit_and_crash)
+    AFTER_COMMIT[out] = count_and_crash
     with pytest.raises(Exception, match="the power failed"):
         stream_timed_decisions(spark, odd_dir, out, pace=Pace(max_files=2))
     found = stream_timed_decisions(spark, odd_dir, out, pace=Pace(max_files=2))
@@ -56,15 +55,12 @@ def test_a_replay_in_several_batches_with_a_crash_decides_as_it_goes(spark, odd_
     assert 0 < decided_so_far[1] < decided_so_far[-1]
 
 
-def test_the_real_time_sets_a_timer_off_when_every_feed_is_silent(spark, tables, out, monkeypatch):
-    commit = Store.commit
-
-    def commit_until_decided(store, *changes, batch=None):
-        commit(store, *changes, batch=batch)
+def test_the_real_time_sets_a_timer_off_when_every_feed_is_silent(spark, tables, out):
+    def stop_once_decided(store: Store, batch: tuple[str, int]) -> None:
         if store.find(TIMED_DECISIONS) or batch[1] > 5:
             raise TimeoutError("seen enough")
 
-    monkeypatch.setattr(Store, "commit", commit_until_decided)
+    AFTER_COMMIT[out] = stop_once_decided
     data_dir = tables(model_trees=SIMPLE_MODELS, market_catalogue=[listing(1)], market_books=[snapshot(1)])
     with pytest.raises(Exception, match="seen enough"):
         stream_timed_decisions(spark, data_dir, out, replay=False, pace=Pace(every_seconds=1))
