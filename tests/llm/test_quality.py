@@ -1,8 +1,11 @@
 import math
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pytest import approx
 
 from tests.conftest import sample_dir
@@ -11,6 +14,7 @@ from tests.support import by_key, load, records
 from trapline.llm.corpus import read_corpus_table
 from trapline.llm.quality import (
     Resampling,
+    _kth_greatest,
     log_ratios,
     ngram_buckets,
     resample_by_importance,
@@ -18,7 +22,8 @@ from trapline.llm.quality import (
     token_hashes,
 )
 from trapline.llm.quality_taint import fit_taint
-from trapline.llm.queries import QUALITY, read_labels
+from trapline.llm.queries import QUALITY, quality_sample, read_labels
+from trapline.operators import joins
 
 # Made-up insults.
 INSULTS = "grubwit snarf plonk".split()
@@ -130,3 +135,50 @@ def test_without_labels_nothing_is_rejected(spark, rows):
 )
 def test_the_limit_lies_in_the_gap_between_bad_and_good(bad, good, limit):
     assert separating_weight(np.array(bad + good, float), np.arange(len(bad + good)) >= len(bad), 0) == limit
+
+
+def signed_hash(content: bytes) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(content, 42), signed=True)
+
+
+def test_the_weights_of_the_sample_documents_are_those_of_plain_counting(spark, small_dir):
+    def ngrams(text: bytes) -> list[int]:
+        read = [zlib.crc32(token) for token in re.findall(rb"[\w\x80-\xff]+|[^\s\w\x80-\xff]+", text)]
+        tokens = [2**32 if at > 3 and token == read[at - 2] == read[at - 4] else token for at, token in enumerate(read)]
+        golden = 0x9E3779B97F4A7C15
+        pairs = [(first * golden + second) * golden % 2**64 >> 32 for first, second in zip(tokens, tokens[1:])]
+        return [token % 2**15 for token in tokens] + [2**15 + pair % 2**15 for pair in pairs]
+
+    def family(text: bytes) -> int:
+        return min(map(signed_hash, [part for part in re.split(rb"[.\n]", text) if len(part) > 40] or [text]))
+
+    texts = {row["doc_id"]: row["text"].encode() for row in load(small_dir, "documents").to_pylist()}
+    good = {row["doc_id"] for row in load(small_dir, "labels").to_pylist() if row["quality"] > row["toxic"]}
+    sizes, raw, target = Counter(map(family, texts.values())), Counter(), Counter()
+    for doc_id, text in texts.items():
+        share, trains = 1 / sizes[family(text)], doc_id in good and signed_hash(doc_id.to_bytes(8, "little")) % 3 > 0
+        for bucket in ngrams(text):
+            raw[bucket] += share
+            target[bucket] += share * trains
+    ratios, scale = {}, target.total() / raw.total()
+    for bucket, count in raw.items():
+        noise = 2 * math.sqrt(expected := count * scale)
+        ratios[bucket] = (min(max(expected, target[bucket] - noise), target[bucket] + noise) + 20) / (expected + 20)
+    mean = sum(ratios[bucket] * count for bucket, count in raw.items()) / raw.total()
+    weights = {n: sum(math.log(0.01 + 0.99 * ratios[one] / mean) for one in ngrams(text)) for n, text in texts.items()}
+    found = resample_by_importance(read_corpus_table(spark, small_dir, "documents"), read_labels(spark, small_dir))
+    assert by_key(found, "doc_id", "log_weight") == approx(weights, abs=1e-6)
+
+
+def test_neither_empty_documents_nor_the_way_of_joining_change_the_querys_weights(spark, medium_dir, monkeypatch):
+    expected = by_key(quality_sample(spark, medium_dir), "doc_id", "log_weight")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    empty = spark.range(-150_000, 0).selectExpr("id AS doc_id", "'' AS text")
+    padded = read_corpus_table(spark, medium_dir, "documents").select("doc_id", "text").union(empty)
+    found = resample_by_importance(padded, read_labels(spark, medium_dir), QUALITY).where("doc_id >= 0")
+    assert by_key(found, "doc_id", "log_weight") == approx(expected, abs=1e-6)
+
+
+def test_the_kth_greatest_key_is_exact(spark):
+    keys = spark.range(30_000).selectExpr("CAST(id * 7919 % 30000 div 2 AS DOUBLE) AS sampling_key")
+    assert [_kth_greatest(keys, k) for k in (0, 1, 10_001, 30_000)] == [math.inf, 14_999, 9_999, 0]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trapline.functions.expressions import derive, named
 from trapline.llm.corpus import ROW_KEY, TEXT_BYTES, in_small_batches, map_texts, without
 from trapline.llm.quality_taint import fit_taint
-from trapline.operators.joins import hot_keys, lookup_join
+from trapline.operators.joins import lookup_join, sparse_join
 from trapline.operators.running import numbered
 from trapline.session import materialize
 
@@ -40,6 +40,9 @@ FAMILY = r"""coalesce(
 # A count within this many standard errors of the expected one is put down to chance.
 NOISE_IN_ERRORS = 2
 
+# The share of all ranks by which a quantile sketch may be off.
+RANK_ERROR = 0.001
+
 # The kinds of text that are counted, each in a row of its own.
 KINDS = RAW, TARGET, TAINTED, SOUND = range(4)
 
@@ -97,7 +100,7 @@ def _bucket_counts(texts: DataFrame, settings: Resampling) -> np.ndarray:
     They are the n-grams of all texts and of those that are ``is_target``, and the documents that hold a word among
     those where ``is_tainted`` is true and where it is false.
 
-    The members of a large ``family`` count for a fraction each. A good text that was copied a million times but never
+    The members of a ``family`` count for one text together. A good text that was copied a million times but never
     labelled would otherwise make its own n-grams look like junk, and all its copies would be rejected.
     """
     shape = len(KINDS), max(2 * settings.buckets, settings.taint_buckets)
@@ -114,8 +117,8 @@ def _bucket_counts(texts: DataFrame, settings: Resampling) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"cell": used, "n": counts.flat[used]})
 
-    families = F.broadcast(hot_keys(materialize(texts.select("family")), "family", 1))
-    shares = derive(texts.join(families, "family", "left"), share="1D / coalesce(_lanes, 1)")
+    families = materialize(texts.groupBy("family").agg(*named(members="count(*)")).where("members > 1"))
+    shares = derive(sparse_join(texts, families, "family", "left"), share="1D / coalesce(members, 1)")
     shares = in_small_batches(shares.select("text", "is_target", "is_tainted", "share"))
     totals = shares.mapInArrow(count, "cell long, n double").groupBy("cell").agg(*named(n="sum(n)")).toArrow()
     counts = np.zeros(shape)
@@ -178,6 +181,17 @@ def _sample_size(weighted: DataFrame, settings: Resampling) -> int:
     return weighted.where(F.col("log_weight") > limit).count()
 
 
+def _kth_greatest(keys: DataFrame, k: int) -> float:
+    """The exact k-th greatest ``sampling_key``, or infinity. A sketch brackets it, and only that band is sorted."""
+    if not k:
+        return math.inf
+    count, key = keys.count(), F.col("sampling_key")
+    shares = [min(max(1 - (k + side) / count - side * RANK_ERROR, 0.0), 1.0) for side in (2, -2)]
+    low, high = keys.approxQuantile("sampling_key", shares, RANK_ERROR)
+    band = numbered(keys.where(key.between(low, high)).select((-key).alias("descending")), ["descending"])
+    return -band.where(F.col("step") == k - keys.where(key > high).count()).first().descending
+
+
 def _labelled_sample(labels: DataFrame, settings: Resampling) -> DataFrame:
     """One row per chosen ``doc_id``: whether it is ``good``, ``is_held_out`` and, unless it is that, ``is_tainted``."""
     known = labels.where("doc_id IS NOT NULL AND good IS NOT NULL").groupBy("doc_id")
@@ -205,9 +219,7 @@ def _verdicts(documents: DataFrame, labels: DataFrame, settings: Resampling) ->
     uniform = f"(shiftrightunsigned(xxhash64(row_key, {settings.seed}), 12) + 0.5D) / {2**52}"
     weighted = materialize(derive(weighted, sampling_key=f"log_weight - ln(-ln({uniform}))"))
 
-    ranks = numbered(weighted.selectExpr("-sampling_key AS descending"), ["descending"])
-    last = ranks.where(F.col("step") == _sample_size(weighted, settings)).first()
-    kept = F.col("sampling_key") >= (-last.descending if last else math.inf)
+    kept = F.col("sampling_key") >= _kth_greatest(weighted.select("sampling_key"), _sample_size(weighted, settings))
     return weighted.select("row_key", "log_weight", "sampling_key", kept.alias("kept"))
 
 
