@@ -6,8 +6,8 @@ from trapline.llm import queries
 from trapline.llm.__main__ import main
 
 
-def test_each_of_the_ten_operators_is_a_job():
-    assert len(cli.jobs_in(queries)) == 10
+def test_each_of_the_operators_is_a_job():
+    assert len(cli.jobs_in(queries)) == 13
 
 
 def test_a_job_saves_its_whole_result(spark, tmp_path, out, capsys):

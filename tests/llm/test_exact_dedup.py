@@ -1,7 +1,10 @@
+from collections import defaultdict
+from hashlib import sha256
+
 import pytest
 
 from tests.llm.samples import AWKWARD, LONG, bag, documents, in_duckdb, prose
-from tests.support import assert_same_rows, load
+from tests.support import assert_same_rows, by_key, load
 from trapline.llm import exact_dedup
 from trapline.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
 from trapline.llm.queries import exact_duplicates
@@ -53,3 +56,11 @@ def test_exactly_one_whole_row_of_a_group_stays(spark, monkeypatch, broadcast_ro
     assert kept.columns == given.columns
     found = bag(kept.selectExpr("doc_id", "lower(text) AS text", "source", "`a.b`", "kept"))
     assert found == {(*row, "a.b", "kept"): 1 for row in [(2, "x", "b"), (3, "tie", "a"), (1, None, None)]}
+
+
+def test_the_query_agrees_with_a_dictionary_of_texts(spark, medium_dir):
+    groups = defaultdict(list)
+    for row in load(medium_dir, "documents").to_pylist():
+        groups[row["text"].encode().lower()].append(row["doc_id"])
+    expected = {n: (max(ids), len(ids), sha256(text).hexdigest()) for text, ids in groups.items() for n in ids}
+    assert by_key(exact_duplicates(spark, medium_dir), "doc_id", "keep_id", "group_size", "text_sha256") == expected

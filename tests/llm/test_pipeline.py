@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm.samples import AWKWARD, LONG, bag, documents, prose
-from tests.support import add_file
+from tests.support import add_file, load
 
 ITEM = prose(900, 30)
 CLEAN = {n: prose(n) for n in range(100, 200)}
@@ -90,3 +90,9 @@ def test_every_stage_copes_with_awkward_and_with_no_documents(spark, together, c
         else:
             assert result.dtypes == given.dtypes
         assert result.toArrow().sort_by("doc_id")["doc_id"].to_pylist() == ([] if is_empty else SURVIVORS[name])
+
+
+def test_empty_tables_pass_through_every_stage(spark, small_dir, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        add_file(tmp_path, name, load(small_dir, name)[:0])
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trapline.operators.joins import lookup_join
+from trapline.operators.joins import lookup_join, sieved, sparse_join
 from trapline.operators.rows import earliest
 from trapline.session import materialize
 
@@ -35,7 +35,7 @@ def _keyed(documents: DataFrame) -> DataFrame:
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not among the unwanted."""
     keys = materialize(unwanted.select("row_key").distinct())
-    return lookup_join(_keyed(documents), keys, "row_key", "left_anti").drop("row_key").toDF(*documents.columns)
+    return sparse_join(_keyed(documents), keys, "row_key", "left_anti").drop("row_key").toDF(*documents.columns)
 
 
 def kept_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -46,9 +46,9 @@ def kept_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     tally = verdicts.groupBy("row_key", "kept").count()
     dropped_or_repeated = materialize(tally.where("NOT kept OR count > 1"))
     keyed, repeated = _keyed(documents), dropped_or_repeated.where("kept")
-    kept = lookup_join(keyed, dropped_or_repeated, "row_key", "left_anti")
+    kept = sparse_join(keyed, dropped_or_repeated, "row_key", "left_anti")
     if not repeated.isEmpty():
-        copies = lookup_join(keyed, repeated, "row_key", "left_semi")
+        copies = lookup_join(sieved(keyed, repeated, "row_key"), repeated, "row_key", "left_semi")
         kept = kept.unionByName(earliest(copies, ["row_key"], [f"CAST(struct({', '.join(keyed.columns)}) AS STRING)"]))
     return kept.drop("row_key").toDF(*documents.columns)
 
