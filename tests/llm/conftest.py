@@ -8,5 +8,4 @@ from trapline.llm.encoding import BYTE_PAIR_FILE, tokenizer_file
 def token_ids():
     """The ids of a text, straight from the tokenizer library."""
     tokenizer = Tokenizer.from_file(str(tokenizer_file(None, BYTE_PAIR_FILE)))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids

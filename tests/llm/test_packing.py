@@ -44,6 +44,24 @@ def sequences_for(lengths, capacity: int) -> int:
     return plan.total()
 
 
+def test_a_special_token_is_read_as_such_unless_it_is_to_be_text(encoder):
+    text, definition = pa.array(["a <|endoftext|> b"]), tokenizer_file(None, BYTE_PAIR_FILE).read_text()
+    assert encoder.encode(text)[0].tolist() == [64, 220, 50256, 275]
+    assert 50256 not in TextEncoder(definition, specials_as_text=True).encode(text)[0]
+
+
+def test_small_plans_are_as_short_as_trying_every_packing():
+    def fewest(lengths: list[int], filled: tuple[int, ...] = ()) -> int:
+        if not lengths:
+            return len(filled)
+        places = [at for at, used in enumerate((*filled, 0)) if used + lengths[0] <= 20]
+        grown = {(*filled[:at], (*filled, 0)[at] + lengths[0], *filled[at + 1 :]) for at in places}
+        return min(fewest(lengths[1:], one) for one in grown)
+
+    for lengths in np.random.default_rng(0).integers(3, 14, (30, 9)).tolist():
+        assert sequences_for(lengths, 20) == fewest(sorted(lengths, reverse=True))
+
+
 @settings(deadline=None, database=None, max_examples=40)
 @given(st.lists(st.integers(1, 12), max_size=40))
 def test_a_plan_holds_exactly_the_pieces(lengths):

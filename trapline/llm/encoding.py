@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -76,14 +77,17 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class TextEncoder:
-    """Gives the ids that ``tokenizers`` gives for a definition, adding no special tokens and reading none.
+    """Gives the ids that ``tokenizers`` gives for a definition, adding no special tokens.
 
+    The name of a special token in a text stands for that token, unless ``specials_as_text`` makes it ordinary text.
     For byte-level BPE, each distinct word of a batch is merged only once, which is several times faster.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, specials_as_text: bool = False) -> None:
         self._definition, self._tokenizer, self._merger = definition, None, None
-        if ranks := _merge_ranks(json.loads(definition)):
+        parsed, self._specials_as_text = json.loads(definition), specials_as_text
+        self._specials = [] if specials_as_text else [token["content"] for token in parsed.get("added_tokens") or []]
+        if ranks := _merge_ranks(parsed):
             self._separator = len(ranks)
             self._merger = tiktoken.Encoding(
                 "words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={WORD_SEPARATOR: len(ranks)}
@@ -99,7 +103,11 @@ class TextEncoder:
         word_ids = self._encode_words(pc.if_else(is_long, "", words.dictionary)).take(words.indices)
         ids = np.split(word_ids.values.to_numpy(), word_ids.offsets.to_numpy()[first_words[1:-1]])
         long_words = pc.indices_nonzero(is_long.take(words.indices)).to_numpy().astype(np.int64)
-        for place in np.unique(np.searchsorted(first_words, long_words, side="right") - 1):
+        unusual = set(np.searchsorted(first_words, long_words, side="right") - 1)
+        if self._specials:
+            has_special = pc.match_substring_regex(texts, "|".join(map(re.escape, self._specials)))
+            unusual.update(pc.indices_nonzero(has_special).to_pylist())
+        for place in unusual:
             ids[place] = self._encode_whole(texts[place].as_py())
         return ids
 
@@ -112,13 +120,15 @@ class TextEncoder:
     def _encode_whole(self, text: str) -> np.ndarray:
         if not self._tokenizer:
             self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.encode_special_tokens = True
+            self._tokenizer.encode_special_tokens = self._specials_as_text
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
-def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[pa.Array], list[np.ndarray]]:
+def shared_encoder(
+    spark: SparkSession, path: str | None = None, specials_as_text: bool = False
+) -> Callable[[pa.Array], list[np.ndarray]]:
     """:meth:`TextEncoder.encode` for use inside tasks, from a ``tokenizers`` file where the job is submitted.
 
     A Python worker keeps a broadcast value from task to task, so the encoder built into it is built only once.
@@ -127,7 +137,7 @@ def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[pa
 
     def encode(texts: pa.Array) -> list[np.ndarray]:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+            shared.value["encoder"] = TextEncoder(shared.value["definition"], specials_as_text)
         return shared.value["encoder"].encode(texts)
 
     return encode

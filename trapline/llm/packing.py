@@ -49,9 +49,10 @@ def cut_into_pieces(
     sequence_length: int = SEQUENCE_LENGTH,
     end_id: int = END_ID,
     with_ids: bool = False,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """Tokenise each document, close it with ``end_id`` and cut it only if it is longer than a sequence."""
-    encode = shared_encoder(documents.sparkSession, tokenizer_path)
+    encode = shared_encoder(documents.sparkSession, tokenizer_path, specials_as_text)
     schema = PIECES if with_ids else PIECES.remove(PIECES.get_field_index("ids"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,6 +111,7 @@ def pack_documents(
     sequence_length: int = SEQUENCE_LENGTH,
     end_id: int = END_ID,
     with_ids: bool = False,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """Pack documents (``doc_id``, ``text``) into sequences of at most ``sequence_length`` tokens.
 
@@ -117,18 +119,23 @@ def pack_documents(
     ``ids_crc32`` (of its little-endian 32-bit ids), the ``ids`` themselves if asked for, ``sequence_id`` and
     ``offset`` (gapless from 0). Only a document longer than a sequence is cut, and its first piece is the short one.
 
-    A null or empty text is the end id alone. The name of a special token inside a text is ordinary text. Texts of
-    any length are packed whole. Each of several repeated rows is packed in a place of its own, ties in length go
-    by a hash, null ids are carried through, other columns are ignored, and no rows give no rows.
+    A null or empty text is the end id alone. The name of a special token inside a text is that token, as the tokenizer
+    reads it; set ``specials_as_text`` for untrusted text. Texts of any length are packed whole. Each of several
+    repeated rows is packed in a place of its own, ties in length go by a hash, null ids are carried through,
+    other columns are ignored, and no rows give no rows.
     """
     if sequence_length < 1:
         raise ValueError("a sequence must have room for at least one token")
-    pieces = materialize(cut_into_pieces(documents, tokenizer_path, sequence_length, end_id, with_ids))
-    return assign_sequences(pieces, sequence_length)
+    pieces = cut_into_pieces(documents, tokenizer_path, sequence_length, end_id, with_ids, specials_as_text)
+    return assign_sequences(materialize(pieces), sequence_length)
 
 
 def training_sequences(placed: DataFrame) -> DataFrame:
-    """Join pieces packed ``with_ids`` into one row per sequence: ``input_ids``, ``doc_ids`` and their ``offsets``."""
+    """Join pieces packed ``with_ids`` into one row per sequence: ``input_ids``, ``doc_ids`` and their ``offsets``.
+
+    No row outgrows a sequence. Null and repeated ids are listed as they come, offsets never tie, other columns are
+    ignored, and no pieces give no rows.
+    """
     parts = F.expr("array_sort(collect_list(struct(offset, doc_id, ids))) AS parts")
     sequences = placed.groupBy("sequence_id").agg(parts)
     return sequences.selectExpr(
