@@ -55,7 +55,7 @@ def talk(conv_id, turns: int, system: bool) -> list[tuple]:
     return [(conv_id, 1000 * n - 5, roles[n], prose(n, 1 + n * 7 % 13)) for n in range(turns)]
 
 
-@pytest.mark.parametrize("segment_turns", [256, 8])
+@pytest.mark.parametrize("segment_turns", [256, 8, 3])
 def test_windows_fit_keep_the_system_turn_and_train_on_each_answer_once(spark, token_ids, segment_turns):
     odd = [(4, 0, "user", FORGERY), (4, 1, "assistant", FORGERY), (4, 1, "assistant", FORGERY), (4, 1, None, None)]
     odd += [(4, None, "assistant", ""), (4, 2, "assistant", LONG), (5, 0, "system", "alone"), (6, None, None, None)]
@@ -76,7 +76,7 @@ def test_windows_fit_keep_the_system_turn_and_train_on_each_answer_once(spark, t
         new, following = whole[first:][: window["new_turns"]], whole[first + window["new_turns"] :][:1]
         assert shown == system + history + new
         assert (window["n_tokens"], window["over_budget"]) == (tokens(shown), new == [("assistant", LONG)])
-        assert not following or tokens(shown + following) > 100 or (first + len(new)) % segment_turns == 0
+        assert not following or tokens(shown + following) > 100
         targets = [unescape(window["text"][span["start"] : span["stop"]]) for span in window["loss_spans"]]
         assert targets == [text for role, text in new if role == "assistant"]
     assert_reads_back(windows, conversations)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,10 +16,10 @@ from pyspark.sql.types import StructType
 
 from trapline.functions.expressions import derive, named
 from trapline.llm.chat_template import FRAME_TOKENS, escape, render_turn
-from trapline.llm.corpus import TEXT, in_small_batches
+from trapline.llm.corpus import TEXT, in_small_batches, map_texts
 from trapline.llm.encoding import shared_encoder
-from trapline.operators.joins import join_for, salted_join
-from trapline.operators.rows import earliest
+from trapline.operators.folds import fold_groups
+from trapline.operators.joins import join_for, lookup_join, salted_join
 from trapline.operators.running import numbered
 from trapline.session import materialize
 
@@ -27,12 +28,14 @@ WINDOWS = """conv_id long, total_turns long, first_turn long, new_turns int, rep
 
 TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
 
+Encoder = Callable[[pa.Array], Sequence[Sequence[int]]]
+
 
 @dataclass(frozen=True)
 class Budget:
     """A window has at most ``max_tokens``, of which ``history_tokens`` in ``history_turns`` may repeat earlier turns.
 
-    Every ``segment_turns`` turns a new window begins, so that an endless conversation spreads over many tasks.
+    A conversation of more than ``segment_turns`` is never gathered in one row; that changes none of its windows.
     """
 
     max_tokens: int = 1024
@@ -90,6 +93,12 @@ def _segment_windows(segment: dict, budget: Budget) -> Iterator[dict]:
         position += window["new_turns"]
 
 
+def _turn_tokens(turns: list[dict], encode: Encoder) -> list[int]:
+    roles = encode(pa.array([turn["role"] for turn in turns]))
+    bodies = encode(pa.array([escape(turn["text"]) for turn in turns]))
+    return [FRAME_TOKENS + len(role) + len(body) for role, body in zip(roles, bodies)]
+
+
 def _whole_conversations(turns: DataFrame) -> DataFrame:
     """Conversations that are one segment each."""
     ordered = f"array_sort(collect_list(struct({', '.join(TURN_ORDER)})))"
@@ -98,31 +107,50 @@ def _whole_conversations(turns: DataFrame) -> DataFrame:
     return derive(gathered, total_turns="size(turns)", first_turn="0L", context_turns="0L", has_system=has_system)
 
 
-def _segmented_conversations(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Longer ones, numbered across tasks. A segment also gets the system turn and the turns that it may repeat."""
-    size = budget.segment_turns
+def window_members(turns: Iterator[dict], budget: Budget) -> Iterator[dict]:
+    """From a conversation's turns in order, by their ``tokens`` alone, each ``position`` that each window shows.
+
+    A window is known by its ``first_turn``. Only the last one can still grow, so no more than that is kept in memory.
+    """
+    opening = next(turns)
+    system = [0] * opening["is_system"]
+    room = budget.max_tokens - opening["tokens"] * len(system)
+    sizes, passed, first_new = [] if system else [opening["tokens"]], len(system), 0
+    for more in chain(iter(lambda: list(islice(turns, budget.segment_turns)), []), [[]]):
+        sizes += [turn["tokens"] for turn in more]
+        spans = list(choose_spans(sizes, first_new, room, budget))
+        for first, start, stop in spans[:-1] if more else spans:
+            first_turn = passed + start if passed + start > len(system) else 0
+            shown = [*system, *range(passed + first, passed + stop)]
+            yield from (dict(first_turn=first_turn, position=position) for position in shown)
+        first, start, _ = spans[-1]
+        sizes, passed, first_new = sizes[first:], passed + first, start - first
+
+
+def _windowed_conversations(turns: DataFrame, budget: Budget, encode: Encoder) -> DataFrame:
+    """Longer ones, a window to a segment. Only their token counts are followed in order; the texts stay spread out."""
+
+    def sizes(spoken: pa.StructArray) -> list[int]:
+        return _turn_tokens(spoken.to_pylist(), encode)
+
     steps = numbered(turns, ["conversation", *TURN_ORDER])
-    openings = earliest(steps, ["conversation"], ["step"])
-    openings = materialize(openings.select("conversation", F.col("step").alias("first_step"), "role", "text"))
-    placed = salted_join(steps, openings.select("conversation", "first_step"), "conversation")
-    placed = derive(placed, position="step - first_step")
-    homes = f"array_distinct(array(position DIV {size}, (position + {budget.history_turns}) DIV {size}))"
-    whole = ("conversation", "total_turns")
-    dealt = placed.selectExpr(*whole, f"explode({homes}) AS segment", "position", "role", "text")
-    later = placed.where(f"position > 0 AND position % {size} = 0")
-    later = later.selectExpr(*whole, f"position DIV {size} AS segment", "0L AS position")
-    systems = salted_join(later, openings.where("role = 'system'").drop("first_step"), "conversation")
-    segments = derive(dealt.unionByName(systems), first_turn=f"segment * {size}").groupBy(*whole, "first_turn")
-    return segments.agg(
+    starts = materialize(steps.groupBy("conversation").agg(*named(first_step="min(step)")))
+    placed = derive(lookup_join(steps, starts, "conversation"), position="step - first_step")
+    spoken = placed.selectExpr("conversation", "position", "role = 'system' AS is_system", "struct(role, text) AS text")
+    counted, members = map_texts(spoken, sizes, "tokens long"), partial(window_members, budget=budget)
+    shown = materialize(fold_groups(counted, ["conversation"], ["position"], members, "first_turn long, position long"))
+    slot = "struct(conversation, position) AS slot"
+    dealt = salted_join(shown.selectExpr(slot, "first_turn"), placed.selectExpr(slot, "*"), "slot")
+    return dealt.groupBy("conversation", "total_turns", "first_turn").agg(
         *named(
             turns="transform(array_sort(collect_list(struct(position, role, text))), t -> struct(t.role, t.text))",
             context_turns="count_if(position < first_turn)",
             has_system="any(position = 0 AND role = 'system')",
         )
-    ).where("context_turns < size(turns)")
+    )
 
 
-def _segments(conversations: DataFrame, budget: Budget) -> DataFrame:
+def _segments(conversations: DataFrame, budget: Budget, encode: Encoder) -> DataFrame:
     """Rows of a bounded number of ``turns`` each, of which the first ``context_turns`` belong to earlier rows."""
     turns = conversations.selectExpr(
         "struct(CAST(conv_id AS BIGINT) AS conv_id) AS conversation",
@@ -136,7 +164,7 @@ def _segments(conversations: DataFrame, budget: Budget) -> DataFrame:
     if long.isEmpty():
         return _whole_conversations(turns)
     join = join_for(long)
-    segments = _segmented_conversations(join(turns, long, "conversation"), budget)
+    segments = _windowed_conversations(join(turns, long, "conversation"), budget, encode)
     return segments.unionByName(_whole_conversations(join(turns, long, "conversation", "left_anti")))
 
 
@@ -153,19 +181,17 @@ def format_chats(conversations: DataFrame, tokenizer_path: str | None = None, bu
     or text is empty. Turns without a number come last, and ties go by role, then text. Repeated rows are turns of
     their own. Null ids form one conversation. Other columns are ignored, and no rows give no rows.
     """
-    encode = shared_encoder(conversations.sparkSession, tokenizer_path)
+    encode = shared_encoder(conversations.sparkSession, tokenizer_path, specials_as_text=True)
     schema = to_arrow_schema(StructType.fromDDL(WINDOWS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             segments = batch.to_pylist()
             turns = [turn for segment in segments for turn in segment["turns"]]
-            roles = encode(pa.array([turn["role"] for turn in turns]))
-            bodies = encode(pa.array([escape(turn["text"]) for turn in turns]))
-            for turn, role, body in zip(turns, roles, bodies):
-                turn["tokens"] = FRAME_TOKENS + len(role) + len(body)
+            for turn, tokens in zip(turns, _turn_tokens(turns, encode)):
+                turn["tokens"] = tokens
             windows = [window for segment in segments for window in _segment_windows(segment, budget)]
             yield pa.RecordBatch.from_pylist(windows, schema)
 
-    segments = derive(_segments(conversations, budget), conv_id="conversation.conv_id")
+    segments = derive(_segments(conversations, budget, encode), conv_id="conversation.conv_id")
     return in_small_batches(segments.drop("conversation")).mapInArrow(cut, WINDOWS)

@@ -71,6 +71,9 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     loss mask. A conversation whose windows lie together, as most do after formatting, is digested where it is. Only
     the others' texts are shuffled: SHA-256 cannot be computed in parts, so their windows pass through one task in
     order, streamed and never gathered.
+
+    It takes each window of :func:`format_chats` once, so none is null, tied or repeated. Null ids are one conversation,
+    empty and long texts are digested whole, other columns are ignored, and no windows give no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(DIGESTS))
 
