@@ -1,7 +1,9 @@
+from collections import defaultdict
+
 import pytest
 
 from tests.llm.samples import AWKWARD, LONG, documents, in_duckdb, prose
-from tests.support import assert_same_rows, load, records
+from tests.support import assert_same_rows, by_key, load, records
 from trapline.llm.line_dedup import remove_boilerplate_lines, widespread_lines
 from trapline.llm.queries import texts_without_boilerplate
 from trapline.llm.queries_sql import TEXTS_WITHOUT_BOILERPLATE
@@ -14,6 +16,17 @@ def test_the_query_agrees_with_its_sql(spark, medium_dir):
     assert_same_rows(texts_without_boilerplate(spark, medium_dir), expected)
 
 
+def test_the_query_agrees_with_plain_sets_of_sites(spark, medium_dir):
+    rows, home, sites = records(load(medium_dir, "documents"), "source"), {}, defaultdict(set)
+    for row in rows:
+        for line in row["text"].split("\n"):
+            sites[line.strip(" \t\r")].add(home.setdefault(row["text"], row["source"]))
+    gone = {line for line in sites if line and len(sites[line]) >= 10}
+    kept = {row["doc_id"]: [one for one in row["text"].split("\n") if one.strip(" \t\r") not in gone] for row in rows}
+    found = by_key(texts_without_boilerplate(spark, medium_dir), "doc_id", "text")
+    assert gone and found == {doc_id: "\n".join(lines) for doc_id, lines in kept.items()}
+
+
 @pytest.mark.parametrize("broadcast_rows", [500_000, 0])
 def test_only_lines_on_enough_different_sites_go(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
@@ -24,6 +37,7 @@ def test_only_lines_on_enough_different_sites_go(spark, monkeypatch, broadcast_r
         (12, f"{LONG}\n\nshare this\nShare this", "a"): (f"{LONG}\n\nshare this", 4, 1),
     }
     untouched = [*AWKWARD, *((100 + n, f"{prose(100 + n)}\nsite footer", "a") for n in range(30))]
+    untouched += [(200 + n, f"A mirrored article\n{prose(200)}", f"mirror {n}") for n in range(12)]
     found = remove_boilerplate_lines(documents(spark, [*changed, *untouched]), min_sites=3).collect()
     expected = [(row[0], *result) for row, result in changed.items()]
     expected += [(doc_id, text or "", (text or "").count("\n") + 1, 0) for doc_id, text, _ in untouched]

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
+from hashlib import md5
+from itertools import compress
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
-from trapline.llm.corpus import ROW_KEY
-from trapline.operators.joins import fits_broadcast, lookup_join, salted_join
+from trapline.llm.corpus import ROW_KEY, TEXT, map_texts
+from trapline.operators.joins import fits_broadcast, lookup_join, salted_join, sieved, sparse_join
+from trapline.operators.rows import stacked
 from trapline.session import materialize
 
 MIN_SITES = 10
@@ -20,16 +25,27 @@ SKETCH_BITS = 10
 # A line whose estimate lies within this many standard errors of the threshold is counted exactly.
 DOUBT_IN_ERRORS = 6
 
+# A sorted array holds this many hashes in the space that a broadcast table takes for one row.
+HASHES_PER_ROW = 8
+
 LINES = r"split(text, '\n', -1)"
 
 
-def _sightings(documents: DataFrame, site: str) -> DataFrame:
+def _sightings(documents: DataFrame) -> DataFrame:
     """Every line that is not blank, as its document's ``row_key`` and ``site``, its ``place`` and its ``line_hash``."""
-    lines = documents.selectExpr(ROW_KEY, f"CAST({site} AS STRING) AS site", f"posexplode({LINES}) AS (place, line)")
+    lines = documents.selectExpr(ROW_KEY, "*").selectExpr("row_key", "site", f"posexplode({LINES}) AS (place, line)")
     trimmed = derive(lines, line=r"btrim(line, ' \t\r')").where("line != ''")
     return trimmed.selectExpr("row_key", "site", "place", "unhex(md5(line)) AS line_hash")
 
 
+def _with_copies_on_one_site(sightings: DataFrame) -> DataFrame:
+    """Move all the copies of a text to the first of their sites. A mirrored article is not boilerplate."""
+    keyed = derive(sightings, text_hash="row_key.text_hash")
+    sites = keyed.groupBy("text_hash").agg(*named(home="min(struct(site))", last="max(struct(site))"))
+    moved = lookup_join(keyed, materialize(sites.where("home != last").drop("last")), "text_hash", "left")
+    return moved.selectExpr("line_hash", "IF(home IS NULL, site, home.site) AS site")
+
+
 def widespread_lines(sightings: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """The ``line_hash`` values seen on at least ``min_sites`` different values of ``site``.
 
@@ -46,6 +62,36 @@ def widespread_lines(sightings: DataFrame, min_sites: int = MIN_SITES, sketch_bi
     return spread.where(f"sites > {highest}").unionByName(counted.where(f"sites >= {min_sites}")).select("line_hash")
 
 
+def _cut_in_place(texts: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Send the boilerplate's hashes to every task, which cuts its own texts."""
+    hashes = np.sort(boilerplate.toArrow()["line_hash"].to_numpy().astype("S16"))
+    shared = texts.sparkSession.sparkContext.broadcast(hashes)
+
+    def cut(batch: pa.Array) -> list[dict]:
+        known, split = shared.value, [text.split(b"\n") for text in batch.cast(pa.large_binary()).to_pylist()]
+        own = np.array([md5(line.strip(b" \t\r")).digest() for lines in split for line in lines], "S16")
+        stays = iter((np.searchsorted(known, own) == np.searchsorted(known, own, side="right")).tolist())
+        kept = ((len(lines), list(compress(lines, stays))) for lines in split)
+        return [dict(text=b"\n".join(lines), n_lines=count, n_removed=count - len(lines)) for count, lines in kept]
+
+    return map_texts(texts, cut, "cut struct<text:string,n_lines:long,n_removed:long>").select("doc_id", "cut.*")
+
+
+def _cut_by_join(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Bring each text that has boilerplate together with the places of it."""
+    cuts = materialize(found.groupBy("row_key").agg(F.collect_set("place").alias("cuts")))
+    keyed = texts.selectExpr(ROW_KEY, "text")
+    untouched = sparse_join(keyed, cuts.select("row_key"), "row_key", "left_anti")
+    marked = stacked(untouched, salted_join(sieved(keyed, cuts, "row_key"), cuts, "row_key"))
+    remaining = "transform(array_except(sequence(0, size(lines) - 1), cuts), place -> lines[place])"
+    return derive(marked, lines=LINES).selectExpr(
+        "row_key.doc_id",
+        rf"IF(cuts IS NULL, text, array_join({remaining}, '\n')) AS text",
+        "CAST(size(lines) AS BIGINT) AS n_lines",
+        "CAST(coalesce(array_size(cuts), 0) AS BIGINT) AS n_removed",
+    )
+
+
 def remove_boilerplate_lines(
     documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
@@ -53,7 +99,8 @@ def remove_boilerplate_lines(
 
     ``site`` is a column or SQL formula. Lines end at a line feed and are compared without the spaces, tabs and
     carriage returns around them. Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines``
-    and ``n_removed``. Only hashes and line numbers are shuffled to find out what goes.
+    and ``n_removed``. Only hashes are shuffled, unless the boilerplate runs to millions of different lines; then the
+    texts that have any are too. Equal texts count for one site between them.
 
     Blank lines always stay, and so does a line repeated within fewer sites, however often. A line exactly on the
     threshold goes. A null text is one blank line, and a text of nothing but boilerplate becomes empty. Null is one
@@ -62,20 +109,9 @@ def remove_boilerplate_lines(
     """
     if min_sites < 2:
         raise ValueError("a line must be on at least two sites to be boilerplate")
-    sightings = materialize(_sightings(documents, site))
-    boilerplate = materialize(widespread_lines(sightings, min_sites, sketch_bits))
-    found = lookup_join(sightings, boilerplate, "line_hash", "left_semi")
-    cuts = materialize(found.groupBy("row_key").agg(F.collect_set("place").alias("cuts")))
-
-    texts = documents.selectExpr(ROW_KEY, "coalesce(text, '') AS text")
-    if fits_broadcast(cuts.selectExpr("coalesce(sum(size(cuts)), 0)").first()[0]):
-        marked = texts.join(F.broadcast(cuts), "row_key", "left")
-    else:
-        marked = salted_join(texts, cuts, "row_key", "left")
-    remaining = "transform(array_except(sequence(0, size(lines) - 1), cuts), place -> lines[place])"
-    return derive(marked, lines=LINES).selectExpr(
-        "row_key.doc_id",
-        rf"IF(cuts IS NULL, text, array_join({remaining}, '\n')) AS text",
-        "CAST(size(lines) AS BIGINT) AS n_lines",
-        "CAST(coalesce(array_size(cuts), 0) AS BIGINT) AS n_removed",
-    )
+    texts = documents.selectExpr("doc_id", TEXT, f"CAST({site} AS STRING) AS site")
+    sightings = materialize(_sightings(texts))
+    boilerplate = materialize(widespread_lines(_with_copies_on_one_site(sightings), min_sites, sketch_bits))
+    if fits_broadcast(math.ceil(boilerplate.count() / HASHES_PER_ROW)):
+        return _cut_in_place(texts.drop("site"), boilerplate)
+    return _cut_by_join(texts, lookup_join(sightings, boilerplate, "line_hash", "left_semi"))

@@ -14,7 +14,9 @@ WINDOW copies AS (PARTITION BY content)
 
 TEXTS_WITHOUT_BOILERPLATE = """
 WITH split AS (
-    SELECT doc_id, source, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines,
+           first_value(source) OVER (PARTITION BY coalesce(text, '') ORDER BY source NULLS FIRST) AS source
+    FROM documents
 ), lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS trimmed
     FROM (SELECT doc_id, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split)
