@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -39,9 +40,9 @@ def test_refilled_questions_are_caught_and_inconsistent_ones_are_not(spark, monk
         f"{LONG} {PLAIN.upper()}": ([2, 7], False),
         " ".join(PLAIN.split()[10:23]): ([2, 7], False),
         " ".join(PLAIN.split()[10:22]): ([], False),
-        f"{SHORT}? {FIGURES}": ([3, 4], False),
+        f"{SHORT}? {FIGURES}": ([3, 4, 5], False),
         " ".join(map(str, range(1, 30))): ([], False),
-        "what colour is a ripe": ([], False),
+        "what colour is a ripe": ([5], False),
     }
     rows = [(100 + n, f"{prose(n + 60)} {passage} {prose(n + 80)}") for n, passage in enumerate(cases)]
     found = records(find_contamination(documents(spark, [*rows, *AWKWARD]), benchmark(spark, ITEMS)), "doc_id")
@@ -60,6 +61,46 @@ def test_pronouns_may_change_along_with_a_name(spark):
     assert by_key(found, "doc_id", "matched_tokens", "reparameterised") == {1: (len(item.split()), True), 2: (0, False)}
 
 
+def test_short_unspaced_arithmetic_and_many_worded_rewrites_are_caught(spark):
+    # All of these questions are made up.
+    chinese, arithmetic = "小明有五个苹果，他给了小红两个，还剩几个？", "What is {} + {} * {} - {} / {} equal to?"
+    items = [ORIGINAL, chinese, "Who discovered penicillin first?", arithmetic.format(12, 7, 3, 4, 2)]
+    cases = {
+        QUESTION.format("Mary Jane", "Mr. Smith", "Mary Jane", "Mr. Smith", "twenty-five", "twenty-one", "kg"): [0],
+        QUESTION.format("TJ", "AJ", "TJ", "AJ", "two hundred", 9, "lbs"): [0],
+        f"今天的题目是{chinese}请回答": [1],
+        "who discovered Penicillin first": [2],
+        "Fleming discovered penicillin first": [],
+        arithmetic.format(5, 81, 6, 10, 4): [3],
+        "What is 5 - 81 / 6 + 10 * 4 equal to?": [],
+    }
+    rows = [(n, f"{prose(n)} {passage} {prose(n + 20)}") for n, passage in enumerate(cases)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, enumerate(items)))
+    assert by_key(found, "doc_id", "item_ids") == dict(enumerate(cases.values()))
+
+
+def test_refilled_items_are_those_that_regular_expressions_with_back_references_find(spark):
+    draw = random.Random(0)
+    pools = dict(a=["Al", "Mary Jane", "TJ", "Dr. Wu"], b=["3", "4.5", "forty-two", "ten"], c=["kg", "days", "%", "m"])
+    shapes = [" ".join(f"{prose(9 * n + at, 3)} {{{slot}}}" for at, slot in enumerate("abcabc")) for n in range(12)]
+
+    def filled(shape: str, is_consistent: bool = True) -> str:
+        choices = {slot: draw.sample(pool, 2) for slot, pool in pools.items()}
+        return re.sub("{(.)}", lambda slot: choices[slot[1]][0] if is_consistent else choices[slot[1]].pop(), shape)
+
+    def expression(shape: str) -> str:
+        for slot, pool in pools.items():
+            any_of = f"(?P<{slot}>{'|'.join(map(re.escape, pool))})"
+            shape = shape.replace(f"{{{slot}}}", any_of, 1).replace(f"{{{slot}}}", f"(?P={slot})")
+        return f"{shape} "
+
+    rows = [(n, f"{prose(500 + n)} {filled(draw.choice(shapes), n % 3 > 0)} {prose(n + 700)}") for n in range(90)]
+    items = [(n, shape.format(a="Zoe", b="77", c="miles")) for n, shape in enumerate(shapes)]
+    expected = {n: [at for at, shape in enumerate(shapes) if re.search(expression(shape), text)] for n, text in rows}
+    assert by_key(find_contamination(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_ids") == expected
+    assert sum(map(len, expected.values())) == 60
+
+
 def test_null_and_repeated_ids_are_judged_by_their_own_texts(spark):
     rows = [(None, PLAIN), (None, "clean"), (1, PLAIN), (1, PLAIN), (1, "clean")]
     found = find_contamination(documents(spark, rows), benchmark(spark, [(None, PLAIN)]))

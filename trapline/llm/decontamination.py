@@ -12,8 +12,22 @@ from trapline.llm.corpus import ROW_KEY, without
 from trapline.operators.joins import fits_broadcast, join_for_count, lookup_join, salted_join, sieved
 from trapline.session import materialize
 
-# A word, a number with its separators, or a sign that is a unit.
-TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
+# The scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+
+# Marks that end a name or a number of several words. They are no tokens themselves.
+STOPS = ".,;:!?\n"
+
+# A word, a stop other than that of a title or an initial, a number, a character that stands alone, or an operator.
+TOKEN = "|".join(
+    [
+        rf"[a-z[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]++",
+        rf"[{STOPS}](?<!\b(?:\p{{Lu}}|Mr|Mrs|Ms|Dr|St|Prof)\.)",
+        r"[0-9]++(?:[.,][0-9]++)*+",
+        rf"[%$€£¥°{UNSPACED}]",
+        r"[-+*/=^<>×÷−](?<=[0-9)] ?.)(?= ?[0-9(])",
+    ]
+)
 
 # English words that fill a number's slot, and words and signs that fill a unit's.
 NUMBER_WORDS = """
@@ -34,7 +48,7 @@ UNITS = """
 PRONOUNS = "he him his himself she her hers herself they them their theirs themselves".split()
 
 # In a template these take the place of a token's hash.
-NUMBER, NAME, UNIT, PRONOUN = 1, 2, 3, 4
+STOP, NUMBER, NAME, UNIT, PRONOUN = range(5)
 
 
 @dataclass(frozen=True)
@@ -42,19 +56,19 @@ class Matching:
     """What counts as a leak.
 
     Matches are made of ``window`` tokens in a row; a shorter item is one window, and one of fewer than
-    ``min_item_tokens`` is too common a phrase to be evidence. A document must cover ``min_tokens`` of an item, or
+    ``min_template_tokens`` is found only word for word. A document must cover ``min_tokens`` of an item, or
     ``min_share`` of it. A match counts if ``min_consistency`` of its slots agree with one way of refilling them.
     """
 
     window: int = 8
-    min_item_tokens: int = 5
+    min_template_tokens: int = 5
     min_tokens: int = 13
     min_share: float = 0.6
     min_consistency: float = 0.8
 
     def __post_init__(self) -> None:
-        if min(self.window, self.min_item_tokens) < 1:
-            raise ValueError("windows and items need at least one token")
+        if min(self.window, self.min_template_tokens) < 1:
+            raise ValueError("windows and templates need at least one token")
 
 
 def _is_slot(token: str) -> str:
@@ -62,26 +76,35 @@ def _is_slot(token: str) -> str:
 
 
 def _one_of(words: list[str]) -> str:
-    return ", ".join(f"'{word.upper()}'" for word in words)
+    return ", ".join(f"xxhash64('{word.upper()}')" for word in words)
 
 
 def _canonical(texts: DataFrame, key: str) -> DataFrame:
-    """Each text as two aligned arrays: ``literal``, the hashes of its case-folded tokens, and its ``template``.
+    """Each text as ``literal``, the hashes of its case-folded tokens, and as its ``template`` with their ``fillings``.
 
-    Any capitalised word is taken for a name, wherever it stands, so a passage has one template in every context.
+    Any capitalised word is taken for a name, wherever it stands, so a passage has one template in every context. A run
+    of names or of numbers is one slot, and ``ends`` says at which literal token each part of the template ends.
     """
     tokens = texts.select(key, F.regexp_extract_all("text", F.lit(TOKEN), 0).alias("tokens"))
-    folded = derive(tokens, folded="transform(tokens, token -> upper(token))")
+    hashed = derive(tokens, hashes="transform(tokens, token -> xxhash64(upper(token)))")
     placeholder = f"""CASE
-        WHEN ascii(word) BETWEEN 48 AND 57 OR word IN ({_one_of(NUMBER_WORDS)}) THEN {NUMBER}
+        WHEN ascii(token) IN ({", ".join(str(ord(stop)) for stop in STOPS)}) THEN {STOP}
+        WHEN ascii(token) BETWEEN 48 AND 57 OR word IN ({_one_of(NUMBER_WORDS)}) THEN {NUMBER}
         WHEN word IN ({_one_of(UNITS)}) THEN {UNIT}
-        WHEN ascii(token) = ascii(word) AND token != word THEN {NAME}
+        WHEN ascii(token) != ascii(lower(token)) THEN {NAME}
         WHEN word IN ({_one_of(PRONOUNS)}) THEN {PRONOUN}
-        ELSE xxhash64(word) END"""
-    return folded.selectExpr(
+        ELSE word END"""
+    typed = derive(hashed, kinds=f"zip_with(tokens, hashes, (token, word) -> {placeholder})")
+    ends_part = f"IF(kinds[i] IN ({NUMBER}, {NAME}), NOT kinds[i] <=> get(kinds, i + 1), kinds[i] != {STOP})"
+    # A name is told by its last word, and a number by its last two.
+    filling = f"IF(kinds[i] = {NUMBER} AND get(kinds, i - 1) = {NUMBER}, xxhash64(hashes[i - 1], word), word)"
+    is_end = f"array_compact(transform(kinds, (kind, i) -> IF(kind = {STOP}, NULL, {ends_part})))"
+    return typed.selectExpr(
         key,
-        "transform(folded, word -> xxhash64(word)) AS literal",
-        f"zip_with(tokens, folded, (token, word) -> {placeholder}) AS template",
+        f"filter(hashes, (word, i) -> kinds[i] != {STOP}) AS literal",
+        f"filter(kinds, (kind, i) -> {ends_part}) AS template",
+        f"array_remove(transform(hashes, (word, i) -> IF({ends_part}, {filling}, {STOP})), {STOP}L) AS fillings",
+        f"array_compact(transform({is_end}, (ends_here, i) -> IF(ends_here, i + 1, NULL))) AS ends",
     )
 
 
@@ -90,28 +113,35 @@ def _windows(canonical: DataFrame, widths: str) -> DataFrame:
 
     The generators are outer ones, from which Spark infers no filter that would tokenise each text a second time.
     """
-    forms = derive(canonical, form="explode_outer(array(literal, template))")
+    both = "array(struct(false AS a, literal AS b, literal AS c), struct(true AS a, template AS b, fillings AS c))"
+    forms = canonical.selectExpr("*", f"inline_outer({both}) AS (is_template, form, filled)")
     sized = derive(forms, width=f"explode_outer({widths})")
     starts = derive(sized, start="explode_outer(IF(size(form) >= width, sequence(1, size(form) - width + 1), NULL))")
-    return derive(starts, pattern="xxhash64(slice(form, start, width))", fillers="slice(literal, start, width)")
+    pattern = "xxhash64(is_template, slice(form, start, width))"
+    return derive(starts, pattern=pattern, fillers="slice(filled, start, width)")
 
 
 def _item_windows(benchmark: DataFrame, settings: Matching) -> DataFrame:
-    """The benchmark's windows. One that is mostly slots would fit any table of figures, so only its literal counts."""
+    """The benchmark's windows, each with the ``span`` of the item's tokens that it covers.
+
+    A template that is very short or mostly slots would fit any table of figures, so there only the literal counts.
+    """
     items = _canonical(benchmark.selectExpr("struct(item_id, xxhash64(text) AS text_hash) AS item", "text"), "item")
-    items = items.where(f"size(literal) >= {settings.min_item_tokens}")
-    windows = _windows(items, f"array(least({settings.window}, size(literal)))")
+    windows = _windows(materialize(items).where("size(literal) > 0"), f"array(least({settings.window}, size(form)))")
+    first = "IF(is_template, coalesce(get(ends, start - 2), 0) + 1, start)"
     windows = windows.selectExpr(
         "pattern",
         "item",
+        "is_template",
         "size(literal) AS item_tokens",
         "start AS item_start",
+        f"struct({first} AS first, IF(is_template, ends[start + width - 2], start + width - 1) AS last) AS span",
         "fillers AS item_fillers",
-        "slice(template, start, width) AS item_template",
-        "slice(form, start, width) AS hashed",
+        "slice(form, start, width) AS item_form",
     )
-    is_telling = f"2 * size(filter(hashed, token -> {_is_slot('token')})) <= size(hashed)"
-    return materialize(windows.distinct()).where(is_telling).drop("hashed")
+    slots = f"size(filter(item_form, token -> {_is_slot('token')}))"
+    is_telling = f"NOT is_template OR size(item_form) >= greatest({settings.min_template_tokens}, 2 * {slots})"
+    return materialize(windows.distinct()).where(is_telling)
 
 
 def _hits(documents: DataFrame, item_windows: DataFrame, settings: Matching) -> DataFrame:
@@ -139,28 +169,29 @@ def _excerpts(hits: DataFrame) -> DataFrame:
 def _alignments(matches: DataFrame) -> DataFrame:
     """Merge the windows that lay an item over an excerpt at the same shift, and judge their slots.
 
-    Returns their ``places`` in the item, ``consistency`` and ``is_refilled``. A slot conflicts if the item fills it
+    Returns their ``spans`` in the item, ``consistency`` and ``is_refilled``. A slot conflicts if the item fills it
     like another but the document does not. No set here outgrows the item.
     """
     matched = derive(matches, shift="start - item_start").selectExpr("*", "posexplode(fillers) AS (i, filler)")
-    tokens = derive(matched, place="item_start + i", original="item_fillers[i]", is_slot=_is_slot("item_template[i]"))
+    tokens = derive(matched, place="item_start + i", original="item_fillers[i]", is_slot=_is_slot("item_form[i]"))
 
     def distinct_in_slots(value: str) -> str:
         return f"size(collect_set(IF(is_slot, {value}, NULL)))"
 
     conflicts = f"({distinct_in_slots('xxhash64(original, filler)')} - {distinct_in_slots('original')})"
     judgement = named(
-        places="collect_set(place)",
+        spans="collect_set(span)",
         consistency=f"1 - {conflicts} / greatest(1, {distinct_in_slots('place')})",
         is_refilled="any(is_slot AND original != filler)",
     )
-    return tokens.groupBy("excerpt", "item", "item_tokens", "shift").agg(*judgement)
+    return tokens.groupBy("excerpt", "item", "item_tokens", "is_template", "shift").agg(*judgement)
 
 
 def _leaks(matches: DataFrame, settings: Matching) -> DataFrame:
     """One row per ``excerpt`` and leaked ``item``, with its ``matched_tokens`` and whether it ``is_refilled``."""
     consistent = _alignments(matches).where(F.col("consistency") >= settings.min_consistency)
-    places = derive(consistent, place="explode(places)").groupBy("excerpt", "item", "item_tokens")
+    spans = consistent.selectExpr("excerpt", "item", "item_tokens", "is_refilled", "inline(spans)")
+    places = derive(spans, place="explode(sequence(first, last))").groupBy("excerpt", "item", "item_tokens")
     covered = places.agg(*named(matched_tokens="size(collect_set(place))", is_refilled="any(is_refilled)"))
     return covered.where(f"matched_tokens >= least({settings.min_tokens}, {settings.min_share} * item_tokens)")
 
@@ -187,11 +218,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Mat
     """Find the items of a benchmark (``item_id``, ``text``) in documents (``doc_id``, ``text``).
 
     Numbers, names and units become typed placeholders, and windows of the resulting templates are hash-joined,
-    along with the literal windows, which survive any change of case. Punctuation and spacing never matter, and
-    pronouns may follow a changed name. A match must refill the item's slots consistently: one name or number of the
-    item, one in the document. Returns one row per input row: ``doc_id``, ``contaminated``, the ``item_ids`` found,
-    the ``matched_tokens`` of the best, and ``reparameterised`` (some slot was changed). Only built-in functions
-    run, and only matches are shuffled.
+    along with the literal windows, which survive any change of case, punctuation or spacing. A slot may take several
+    words, operators between numbers count, scripts without spaces are read by character, and pronouns may follow a
+    changed name. A match must refill the item's slots consistently: one name or number of the item, one in the
+    document. No item is too short to be found whole. Returns one row per input row: ``doc_id``, ``contaminated``, the
+    ``item_ids`` found, the ``matched_tokens`` of the best, and ``reparameterised`` (some slot was changed). Only
+    built-in functions run, and only matches are shuffled.
 
     Null and empty texts are clean, and such items match nothing. Texts of any length are searched whole. Repeated
     rows get equal results, repeated items count once, and items that tie are all listed. Null ids on either side
