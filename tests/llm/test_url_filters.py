@@ -1,16 +1,20 @@
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from html import unescape
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.llm.samples import bag, documents, prose, table
 from tests.support import by_key, load, records
 from trapline.functions.expressions import literal_table
 from trapline.llm import url_filters
+from trapline.llm.page_matching import decoded
 from trapline.llm.queries import URL_RULES, url_verdicts
-from trapline.llm.url_filters import Rule, judge_urls, outcomes_from_documents, prior_strength
+from trapline.llm.url_filters import Rule, _suffix_labels, judge_urls, outcomes_from_documents, prior_strength
 from trapline.operators import joins
 
 # All addresses and reputations here are made up.
@@ -128,13 +132,61 @@ def test_the_strength_of_a_prior_is_recovered_from_counts(spark):
 
 
 def test_a_page_takes_the_label_of_the_document_that_it_shows(spark):
-    texts = [(1, f"short\n{prose(1)}"), (2, f"{prose(2)} & <b>"), (3, prose(3)), (4, prose(3)), (5, "short"), (6, None)]
+    texts = [(1, f"shared\n{prose(1)}"), (2, "shared\né & <b>"), (3, prose(3)), (4, prose(3)), (5, "short"), (6, None)]
     labels = table(spark, dict(doc_id="long", good="boolean"), [(n, n % 2 == 1) for n in range(1, 7)])
-    shown = [prose(1), f"{prose(2)} &amp; &lt;b&gt;", prose(3), "short", prose(9)]
+    shown = [prose(1), "&eacute; &amp; &#60;b&#x3E;", prose(3), "short", prose(9), "shared"]
     rows = [(n, f"http://{n}", f"<p>{text}</p>") for n, text in enumerate(shown)]
     given = table(spark, dict(page_id="long", url="string", html="string"), [*rows, (None, None, None)])
     found = outcomes_from_documents(given, documents(spark, texts), labels)
-    assert bag(found) == {("http://0", False): 1, ("http://1", True): 1}
+    assert bag(found) == {("http://0", False): 1, ("http://1", True): 1, ("http://3", False): 1}
+
+
+def test_references_are_decoded_as_the_standard_library_does(spark):
+    texts = ["", "a & &zz;&", "&amp;lt;", "&NotEqualTilde;&nbsp;x", "&#x1F415;&#233;&#150;", "&#0;&#xD800;&#9999999;"]
+    found = table(spark, dict(text="string"), zip(texts)).select("text", decoded(F.col("text")).alias("decoded"))
+    assert by_key(found, "text", "decoded") == {text: unescape(text) for text in texts}
+
+
+def test_public_suffixes_follow_wildcards_and_exceptions(spark):
+    # A made-up excerpt in the form of the Public Suffix List.
+    listed = ["// a comment", "", "co.uk", "*.ck", "!www.ck", "s3.dualstack.example.com and a remark"]
+    labels = {"a.co.uk": (2, 2), "a.b.ck": (2, 1), "a.www.ck": (1, 1), "a.s3.dualstack.example.com": (4, 1)}
+    labels |= {"a.co.il": (1, 2), "a.github.io": (1, 2), "disco.uk": (1, 1)}
+    names = table(spark, dict(name="string"), zip(labels))
+    found = names.select("name", _suffix_labels(listed).alias("listed"), _suffix_labels([]).alias("usual"))
+    assert by_key(found, "name", "listed", "usual") == labels
+
+
+def test_the_querys_reputations_are_those_of_plain_counting(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(url_filters, "prior_strength", lambda groups: 10)
+    given, texts, labels = (load(medium_dir, name).to_pylist() for name in ("pages", "documents", "labels"))
+    is_bad = {row["doc_id"]: row["quality"] == 0 or row["toxic"] == 1 for row in labels}
+    owners, verdicts, whole, seen = defaultdict(set), defaultdict(set), Counter(), defaultdict(list)
+    for row in texts:
+        verdicts[row["text"]] |= {is_bad.get(row["doc_id"])} - {None}
+        for line in row["text"].replace(" ", "").split("\n"):
+            owners[line].add(row["text"])
+    owner = {line: text for line, (text, *others) in owners.items() if line and not others}
+    for line, text in owner.items():
+        whole[text] += len(line.encode())
+
+    def groups(url: str) -> list[tuple]:
+        return [(depth, *url.split("/")[2].lower().split(".")[-depth:]) for depth in (1, 2, 99)]
+
+    for page in given:
+        shown = Counter()
+        for line in {unescape(run).replace(" ", "") for run in re.split("<[^<>]*>", page["html"])} & owner.keys():
+            shown[owner[line]] += len(line.encode())
+        best = max((text for text in shown if 2 * shown[text] >= whole[text]), key=shown.get, default=None)
+        for group in ["all", *groups(page["url"])] if len(verdicts[best]) == 1 else ():
+            seen[group] += verdicts[best]
+    found = by_key(url_verdicts(spark, medium_dir), "page_id", "bad_share")
+    assert len(seen["all"]) > 50
+    for page in given:
+        share = (sum(seen["all"]) + 0.5) / (len(seen["all"]) + 1)
+        for group in groups(page["url"]):
+            share = (10 * share + sum(seen[group])) / (10 + len(seen[group]))
+        assert found[page["page_id"]] == approx(share)
 
 
 def test_the_query_judges_every_page_and_no_pages_give_no_rows(spark, small_dir):

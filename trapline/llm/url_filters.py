@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
@@ -12,23 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
+from trapline.llm.page_matching import PAGE_KEY, TEXT_KEY, shown_documents
 from trapline.operators.joins import lookup_join
 from trapline.session import materialize
 
 # From the widest group of hosts to the narrowest; each is the prior of the next.
 LEVELS = ("suffix", "domain", "host")
 
-# Common public suffixes of two labels. Pass those of the Public Suffix List for all of them.
-COMPOUND_SUFFIXES = tuple(
-    "ac.uk co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn com.mx com.tr gov.uk org.uk".split()
-)
+# Without a list of public suffixes: the labels that countries commonly put before their own, and large shared hosts.
+USUAL_SUFFIX = r"""(?x)(?:^|\.)(?: (?:ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}
+    | blogspot\.com | github\.io | gitlab\.io | herokuapp\.com | netlify\.app | pages\.dev | vercel\.app )$"""
 
 # The least and the most pages that a prior may be worth, and what it is worth where the data cannot tell.
 WEAKEST_PRIOR, STRONGEST_PRIOR, DEFAULT_PRIOR = 2.0, 1000.0, 10.0
 
-# A shorter line is too common to identify the document that a page shows.
-MIN_PASSAGE_CHARS = 40
-
 
 class Rule(NamedTuple):
     """A verdict for a host and all its subdomains, on the paths that start with ``path``."""
@@ -40,11 +38,29 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Reputation:
-    """A host is blocked if, with the given ``confidence``, more than ``max_bad_share`` of its pages are bad."""
+    """A host is blocked if, with the given ``confidence``, more than ``max_bad_share`` of its pages are bad.
+
+    ``public_suffixes`` takes the lines of the Public Suffix List, with its comments, wildcards and exceptions.
+    """
 
     max_bad_share: float = 0.5
     confidence: float = 0.95
-    compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES
+    public_suffixes: Sequence[str] = ()
+
+
+def _suffix_labels(lines: Sequence[str]) -> Column:
+    """How many labels of a host's ``name`` are its public suffix. An exception goes first, then the longest rule."""
+    if not lines:
+        return F.when(F.col("name").rlike(USUAL_SUFFIX), 2).otherwise(1)
+    endings = defaultdict(list)
+    for rule in (line.split()[0].lower() for line in lines if line.strip() and not line.startswith("//")):
+        ending, is_exception = rule.removeprefix("!").removeprefix("*."), rule.startswith("!")
+        endings[is_exception, rule.count(".") + 1 - is_exception, ending.count(".") + 1].append(ending)
+    fits = (
+        F.when(F.substring_index("name", ".", -compared).isin(names), labels)
+        for (_, labels, compared), names in sorted(endings.items(), reverse=True)
+    )
+    return F.coalesce(*fits, F.lit(1))
 
 
 def _with_address(pages: DataFrame, settings: Reputation) -> DataFrame:
@@ -55,9 +71,8 @@ def _with_address(pages: DataFrame, settings: Reputation) -> DataFrame:
     pages = derive(pages, host=host, path=F.regexp_extract(url, address, 2))
     # A user name, a port or a final dot must not buy a host a new reputation.
     pages = derive(pages, name=r"regexp_replace(substring_index(host, '@', -1), '\\.?(:[0-9]*)?$', '')")
-    known = (F.when(F.substring_index("name", ".", -n).isin(*settings.compound_suffixes), n) for n in (4, 3, 2))
     is_numeric = F.col("name").rlike(r"^[0-9.]+$")
-    pages = derive(pages, labels=F.coalesce(*known, F.when(is_numeric, 4), F.lit(1)))
+    pages = derive(pages, labels=F.when(is_numeric, 4).otherwise(_suffix_labels(settings.public_suffixes)))
     return derive(
         pages,
         suffix_key="unhex(md5(substring_index(name, '.', -labels)))",
@@ -210,20 +225,11 @@ def judge_urls(
 def outcomes_from_documents(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Outcomes (``url``, ``bad``) for the pages that show a labelled document, where only documents have labels.
 
-    A page shows a document if the document's longest line stands between two of its tags. A line that good and
-    bad documents share is no evidence, and a page that shows any bad document is bad.
+    :func:`shown_documents` says which that is, also for awkward rows. Labels (``doc_id``, ``good``) that disagree on an
+    id count as bad, equal texts with different labels are no evidence, and null ids and labels are ignored.
     """
-    longest = r"array_max(transform(split(text, '\n'), line -> struct(octet_length(line), line))).line"
-    passages = documents.selectExpr("doc_id", f"{longest} AS passage")
-    key = f"IF(length(passage) >= {MIN_PASSAGE_CHARS}, unhex(md5(btrim(passage))), NULL) AS passage_key"
-    judged = labels.groupBy("doc_id").agg(*named(bad="NOT every(good)"))
-    known = lookup_join(passages.selectExpr("doc_id", key), materialize(judged), "doc_id").groupBy("passage_key")
-    known = materialize(known.agg(*named(bad="IF(any(bad) = every(bad), any(bad), NULL)"))).dropna()
-
-    shown = pages.selectExpr("page_id", "url", "explode_outer(split(html, '<[^<>]*+>')) AS passage")
-    decoded = F.col("passage")
-    for reference, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
-        decoded = F.replace(decoded, F.lit(reference), F.lit(character))
-    shown = derive(shown.where(f"octet_length(passage) >= {MIN_PASSAGE_CHARS}"), passage=decoded)
-    matched = lookup_join(shown.selectExpr("page_id", "url", key), known, "passage_key")
-    return matched.groupBy("page_id", "url").agg(*named(bad="any(bad)")).select("url", "bad")
+    judged = materialize(labels.groupBy("doc_id").agg(*named(bad="NOT every(good)")))
+    by_text = lookup_join(materialize(documents.selectExpr("doc_id", TEXT_KEY)), judged, "doc_id").groupBy("text_key")
+    known = materialize(by_text.agg(*named(bad="IF(any(bad) = every(bad), any(bad), NULL)"))).dropna()
+    outcomes = lookup_join(shown_documents(pages, documents), known, "text_key")
+    return materialize(pages.selectExpr(PAGE_KEY, "url").distinct().join(outcomes, "page_key").select("url", "bad"))
