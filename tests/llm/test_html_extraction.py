@@ -6,17 +6,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.samples import LONG, bag, prose, table
+from tests.llm.samples import LONG, bag, documents, prose, table
 from tests.support import by_key, load
 from trapline.llm.corpus import read_corpus_table
 from trapline.llm.html_extraction import (
     best_run,
+    chance_of_content,
     extract_main_text,
     fit_weights,
     main_text,
-    self_labelled_pages,
+    pages_with_known_text,
+    score,
     weights_from_counts,
 )
+from trapline.llm.html_tokens import page_tokens
 from trapline.llm.queries import page_texts
 
 # All pages here are made up.
@@ -44,7 +47,8 @@ LAYOUTS = {
 
 @pytest.fixture(scope="module")
 def weights(spark, small_dir):
-    return fit_weights(self_labelled_pages(read_corpus_table(spark, small_dir, "pages")))
+    given = (read_corpus_table(spark, small_dir, name) for name in ("pages", "documents"))
+    return fit_weights(pages_with_known_text(*given))
 
 
 @given(st.lists(st.integers(-5, 5), max_size=12))
@@ -58,8 +62,9 @@ def test_the_first_of_equal_runs_wins():
 
 
 def test_words_score_above_zero_and_tags_below(weights):
-    assert all((weight > 0) == (kind == "word") for (_, kind), weight in weights.items())
-    assert weights["plain", "box tag"] < weights["plain", "text tag"] < weights_from_counts({})["plain", "text tag"]
+    tokens = [token for html in LAYOUTS.values() for token in page_tokens(html)]
+    assert all((score(token, chance_of_content(token, weights)) > 0) == (token.kind == "word") for token in tokens)
+    assert weights["box tag"] < 0 < weights_from_counts({})["text tag"] < weights["text tag"]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -85,6 +90,32 @@ def test_markup_is_read_as_a_browser_would(weights, html, text):
     assert main_text(html, weights) == text
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<article><h1>{}</h1><section id="related-work"><p>{}</p></section><section id="binary-search"><p>{}</section>',
+        '<nav>Home</nav><article class="post category-social"><h2>{}</h2><p>{}<p>{}</article><footer>Ours</footer>',
+        f"{MENU}{'<div>{}</div>' * 6}",
+        '<article><h1>{}</h1><p>{} <span class="advert">Buy <span>it</span> now</span></p><p>{}</p></article>',
+        '<h1>{}</h1><p><span class="search-term">{}</span></p><p>{}</p>',
+    ],
+    ids=["sections", "category", "boxes as paragraphs", "inline advert", "inline term"],
+)
+def test_a_class_word_is_evidence_and_no_veto(weights, html):
+    blocks = [prose(seed, 10) for seed in range(html.count("{}"))]
+    assert main_text(html.format(*blocks), weights) == "\n".join(blocks)
+
+
+def test_labels_can_overturn_what_a_class_word_is_expected_to_mean(spark, weights):
+    def page(seed: int) -> tuple[str, str]:
+        blocks = [prose(seed + n, 30) for n in range(3)]
+        return "<article><p>{}</p><p class=notice>{}</p><p>{}</p></article>".format(*blocks), "\n".join(blocks)
+
+    taught = fit_weights(table(spark, dict(html="string", content="string"), map(page, range(30))))
+    html, content = page(99)
+    assert main_text(html, taught) == content != main_text(html, weights)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from("< > </ <p> </p> <a href=x ' \" <!-- <article> </article> <nav> <h1> &# x".split())))
 def test_no_broken_markup_is_fatal(weights, parts):
@@ -106,13 +137,16 @@ def test_awkward_pages_each_get_a_row(spark, weights):
     expected = [(1, None, "", 0), (None, "u", "", 0), (3, "u", LONG, len(LONG)), (4, "u", "é🐕", 2), (4, "u", "é🐕", 2)]
     assert bag(extract_main_text(table(spark, dict(PAGE, text="string"), rows), weights)) == Counter(expected)
     nothing = table(spark, PAGE, [])
-    assert not bag(extract_main_text(nothing, fit_weights(self_labelled_pages(nothing))))
+    assert not bag(extract_main_text(nothing, fit_weights(pages_with_known_text(nothing, documents(spark, [])))))
 
 
-def test_the_query_gives_the_marked_articles_of_the_sample_pages(spark, medium_dir):
+def test_the_query_gives_the_marked_articles_of_the_sample_pages_even_without_their_marks(spark, medium_dir, weights):
     def article(html: str) -> str:
         runs = re.split("<[^>]*>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
         return "\n".join(" ".join(unescape(run).split()) for run in runs if run.strip())
 
     expected = {page["page_id"]: article(page["html"]) for page in load(medium_dir, "pages").to_pylist()}
     assert by_key(page_texts(spark, medium_dir), "page_id", "text") == expected
+    for page in load(medium_dir, "pages").to_pylist():
+        bare = re.sub(r"<(/?)(nav|footer)>", r"<\1div>", re.sub('</?article>| class="[^"]*"', "", page["html"]))
+        assert main_text(bare, weights) == expected[page["page_id"]]

@@ -8,25 +8,35 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from itertools import product
+from itertools import groupby
+from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
 from trapline.llm.corpus import in_small_batches, map_texts
-from trapline.llm.html_tokens import Token, page_tokens
-
-# The score of one word or tag, by its zone and kind.
-Weights = Mapping[tuple[str, str], float]
-
-ZONES = ("main", "plain", "outside", "links", "furniture")
-KINDS = ("word", "text tag", "box tag", "link tag")
-
-# Before any page is seen, these are expected within the content and all else around it, as if seen so often.
-LIKELY_CONTENT = frozenset([*(("main", kind) for kind in KINDS), ("plain", "word"), ("plain", "text tag")])
-PRIOR_COUNT = 20
+from trapline.llm.html_tokens import FURNITURE_TAGS, FURNITURE_WORDS, Token, page_tokens
+from trapline.llm.page_matching import PAGE_KEY, TEXT_KEY, shown_documents
+from trapline.operators.joins import lookup_join
+from trapline.session import materialize
+
+# What each kind and feature of a token adds to the log of its odds of being content.
+Weights = Mapping[str, float]
+
+# The weights that are expected before any page is seen. Labelled pages move them.
+PRIOR_WEIGHTS = {
+    **{"word": 3, "text tag": 3, "box tag": -4, "link tag": -4},
+    **{"main": 8, "outside": -8, "before headline": -8, "loose": -8, "links": -14},
+    **{f"tag:{name}": -16 for name in (*FURNITURE_TAGS, "article")},
+    **{f"name:{word}": -16 for word in FURNITURE_WORDS},
+    **{f"part:{word}": -2.5 for word in FURNITURE_WORDS},
+}
+
+# How firmly a weight is held to the expected one: the inverse of its prior variance.
+PRIOR_PRECISION = 1.0
 
 # No token is ever taken to be more surely in or out of the content than this leaves room for.
 DOUBT = 0.001
@@ -36,19 +46,32 @@ TRAINING_PAGES = 5_000
 PAGE_AS_TEXT = "make_valid_utf8(coalesce(html, '')) AS text"
 
 
-def weights_from_counts(counts: Mapping[tuple[str, str, bool], int]) -> Weights:
-    """Weights from counts by (zone, kind, is content).
+def weights_from_counts(counts: Mapping[tuple[tuple[str, ...], bool], int]) -> Weights:
+    """The most probable weights of a logistic model, given counts of tokens by their features and being content."""
+    names = sorted(PRIOR_WEIGHTS)
+    design = np.array([[name in features for name in names] for features, _ in counts], float).reshape(-1, len(names))
+    labels, sizes = np.array([label for _, label in counts], float), np.array(list(counts.values()), float)
+    weights = prior = np.array([PRIOR_WEIGHTS[name] for name in names], float)
+    for _ in range(100):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        gradient = (sizes * (labels - chances)) @ design - PRIOR_PRECISION * (weights - prior)
+        curvature = (design.T * sizes * chances * (1 - chances)) @ design + PRIOR_PRECISION * np.eye(len(names))
+        step = np.linalg.solve(curvature, gradient)
+        weights = weights + step / max(1, 2 * np.abs(step).max())
+    return dict(zip(names, weights.round(6).tolist()))
+
+
+def chance_of_content(token: Token, weights: Weights) -> float:
+    log_odds = math.fsum([weights[token.kind], *map(weights.__getitem__, token.features)])
+    return min(1 - DOUBT, max(DOUBT, (1 + math.tanh(log_odds / 2)) / 2))
+
 
-    A word gains its chance of being content. A tag costs the log of that chance: the rarer such tags are within an
-    article, the more words it takes to carry a run across one.
+def score(token: Token, chance: float) -> float:
+    """A word gains its chance of being content, and a tag costs the log of its own.
+
+    The rarer such tags are within an article, the more words it takes to carry a run across one.
     """
-    weights = {}
-    for zone, kind in product(ZONES, KINDS):
-        inside, outside = counts.get((zone, kind, True), 0), counts.get((zone, kind, False), 0)
-        chance = (inside + PRIOR_COUNT * ((zone, kind) in LIKELY_CONTENT)) / (inside + outside + PRIOR_COUNT)
-        chance = min(1 - DOUBT, max(DOUBT, chance))
-        weights[zone, kind] = chance if kind == "word" else math.log(chance)
-    return weights
+    return token.count * (chance if token.kind == "word" else math.log(chance))
 
 
 def best_run(scores: Iterable[float]) -> slice:
@@ -63,22 +86,32 @@ def best_run(scores: Iterable[float]) -> slice:
     return best
 
 
-def main_text(html: str, weights: Weights) -> str:
-    """The blocks of the best-scoring run, less the adverts and link lists that it encloses."""
-    tokens = page_tokens(html)
-    run = tokens[best_run(token.count * weights[token.zone, token.kind] for token in tokens)]
-    return "\n".join(token.text for token in run if token.text and token.zone not in ("furniture", "links"))
+def _blocks(tokens: Iterable[Token]) -> dict[int, str]:
+    parts = groupby((token for token in tokens if token.text), attrgetter("block"))
+    return {block: " ".join("".join(part.text for part in own).split()) for block, own in parts}
 
 
-def _labelled_counts(tokens: list[Token], content: str) -> Counter[tuple[str, str, bool]]:
-    """Count a page's words and tags by whether they belong to the run that best matches its known content."""
-    blocks, counts = set(content.split("\n")), Counter()
-    run = best_run(token.count * (1 if token.text in blocks else -1) if token.text else 0 for token in tokens)
-    for place, token in enumerate(tokens):
-        is_within = run.start <= place < run.stop or token.zone == "main"
-        is_content = is_within and (not token.text or token.text in blocks)
-        counts[token.zone, token.kind, is_content] += token.count
-    return counts
+def main_text(html: str, weights: Weights) -> str:
+    """The blocks of the best-scoring run, less the words in it that are probably not content, such as an advert's."""
+    rated = [(token, chance_of_content(token, weights)) for token in page_tokens(html)]
+    run = rated[best_run(score(*one) for one in rated)]
+    return "\n".join(filter(None, _blocks(token for token, chance in run if chance >= 0.5).values()))
+
+
+def _labelled_counts(tokens: list[Token], content: str) -> Counter[tuple[tuple[str, ...], bool]]:
+    """Count a page's tokens by whether they belong to the run that best matches its known content."""
+    lines = [" ".join(line.split()) for line in content.split("\n")]
+    known, whole = set(lines), "\n".join(lines)
+    matching = {block for block, text in _blocks(tokens).items() if text in known or text in whole}
+    run = best_run(token.count * (1 if token.block in matching else -1) if token.text else 0 for token in tokens)
+    # The tags next to the run's ends could as well be inside it, so they teach nothing.
+    before = max((place for place, token in enumerate(tokens[: run.start]) if token.text), default=-1)
+    after = next((place for place, token in enumerate(tokens) if token.text and place >= run.stop), len(tokens))
+    return Counter(
+        ((token.kind, *sorted(token.features)), before < place < after and (not token.text or token.block in matching))
+        for place, token in enumerate(tokens)
+        if run.start <= place < run.stop or not before < place < after
+    )
 
 
 def fit_weights(labelled: DataFrame) -> Weights:
@@ -94,31 +127,26 @@ def fit_weights(labelled: DataFrame) -> Weights:
                 for read_marks in (True, False):
                     counts.update(_labelled_counts(page_tokens(html, read_marks), content))
         if counts:
-            zones, kinds, labels = zip(*counts)
-            yield pa.record_batch({"zone": zones, "kind": kinds, "is_content": labels, "n": list(counts.values())})
+            features, labels = zip(*counts)
+            yield pa.record_batch({"features": features, "is_content": labels, "n": list(counts.values())})
 
-    pages = labelled.selectExpr(PAGE_AS_TEXT, "coalesce(content, '') AS content")
-    counts = in_small_batches(pages).mapInArrow(count, "zone string, kind string, is_content boolean, n long")
-    totals = counts.groupBy("zone", "kind", "is_content").agg(*named(n="sum(n)"))
-    return weights_from_counts({(zone, kind, is_content): n for zone, kind, is_content, n in totals.collect()})
+    pages = labelled.where("content != ''").selectExpr(PAGE_AS_TEXT, "make_valid_utf8(content) AS content")
+    counts = in_small_batches(pages).mapInArrow(count, "features array<string>, is_content boolean, n long")
+    totals = sorted(counts.groupBy("features", "is_content").agg(*named(n="sum(n)")).collect())
+    return weights_from_counts({(tuple(features), is_content): n for features, is_content, n in totals})
 
 
-def self_labelled_pages(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> DataFrame:
-    """Training data where nobody has labelled any: the pages whose authors marked the article themselves.
+def pages_with_known_text(pages: DataFrame, documents: DataFrame, training_pages: int = TRAINING_PAGES) -> DataFrame:
+    """Labels that owe nothing to the extractor: pages (``html``) with the document (``content``) that they show.
 
     They are taken from a sample of about ``training_pages`` pages, chosen by a hash of their id.
     """
-
-    def marked_text(htmls: pa.Array) -> list[dict]:
-        labelled = ((html, page_tokens(html)) for html in htmls.to_pylist())
-        return [
-            dict(html=html, content="\n".join(token.text for token in tokens if token.text and token.zone == "main"))
-            for html, tokens in labelled
-        ]
-
-    sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(max(1, pages.count()))) < training_pages)
-    labelled = map_texts(sample.selectExpr(PAGE_AS_TEXT), marked_text, "page struct<html: string, content: string>")
-    return labelled.select("page.*").where("content != ''")
+    is_drawn = F.pmod(F.xxhash64("page_id"), F.lit(max(1, pages.count()))) < training_pages
+    sample = materialize(pages.where(is_drawn).select("page_id", "url", "html"))
+    shown = shown_documents(sample, documents)
+    texts = lookup_join(documents.selectExpr(TEXT_KEY, "text AS content"), shown, "text_key", "left_semi")
+    labelled = sample.selectExpr(PAGE_KEY, "html").join(shown, "page_key")
+    return labelled.join(texts.dropDuplicates(["text_key"]), "text_key").select("html", "content")
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:

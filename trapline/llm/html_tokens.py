@@ -1,4 +1,4 @@
-"""Reading a page as a flat sequence of tags and text blocks, each with the kind of place where it stands."""
+"""Reading a page as a flat sequence of tags and text blocks, each with the features by which it is scored."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 # A comment, an element whose content is not markup, a tag, or a declaration. Nothing here backtracks.
@@ -40,32 +42,52 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+# Words that say only where or in what shape something stands, as in "ad-slot" or "related-posts".
+SHAPE_WORDS = frozenset(
+    """area articles bar block body bottom box button buttons container form inline item label left links list page
+    panel posts reader right section site slot stories text top unit user wrap wrapper""".split()
+)
+
 
 class Token(NamedTuple):
-    """Some tags, or a block of ``text`` whose ``kind`` is ``word``; ``count`` says how many.
+    """So many tags of a ``kind``, or words: the raw ``text`` of a numbered ``block``, or of a named part of one.
 
-    The ``zone`` is ``main`` inside a marked article, ``plain`` where an unmarked one may stand and ``outside``
-    elsewhere; ``furniture`` in menus, adverts, comments and the like; ``links`` where there is little else.
+    The features are evidence, and none is a verdict. ``main`` and ``outside`` say where the page itself marks its
+    article; without marks, words may be ``before headline``, or ``loose`` in a box where others are in paragraphs.
+    ``links`` means that there is little else. An enclosing element adds ``tag:nav``, or ``name:ad`` if a class or id
+    says nothing more, as in "ad-slot", or ``part:search`` if it does, as in "binary-search".
     """
 
-    zone: str
     kind: str
+    features: frozenset[str] = frozenset()
     count: int = 1
     text: str = ""
+    block: int = -1
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
     name: str
     parent: _Element | None
     is_unread: bool = False
-    is_furniture: bool = False
+    hints: frozenset[str] = frozenset()
     is_called_article: bool = False
     is_main: bool = False
     has_headline: bool = False
     has_links: bool = False
+    has_blocks: bool = False
     prose_words: int = 0
 
+    def __post_init__(self) -> None:
+        """Text belongs to the nearest ``block``, and takes its features from the nearest ``scope``."""
+        is_block = self.parent is None or self.name in BLOCK_TAGS
+        self.block = self if is_block else self.parent.block
+        self.scope = self if is_block or self.hints else self.parent.scope
+
+    @property
+    def is_furniture(self) -> bool:
+        return any(not hint.startswith("part:") for hint in self.hints)
+
 
 class _Reader:
     """One pass over a page that lists its elements and tokens. Unclosed and stray tags are tolerated."""
@@ -86,23 +108,28 @@ class _Reader:
             element.parent.prose_words += element.prose_words
             element.parent.has_headline |= element.has_headline
             element.parent.has_links |= element.has_links
+            element.parent.has_blocks |= element.name in BLOCK_TAGS
 
     def _text(self, run: str) -> None:
         if run and not self.current.is_unread:
-            self._runs.append(unescape(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", run)))
+            text = unescape(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", run))
+            self._runs.append((self.current.scope, text))
             if self._open["a"]:
                 self._links += 1
                 self._linked_words += len(run.split())
 
     def _end_block(self) -> None:
-        words = "".join(self._runs).split()
-        if 2 * self._linked_words > len(words) and not self._open["h1"]:
+        words, block = len("".join(text for _, text in self._runs).split()), len(self.tokens)
+        is_links = 2 * self._linked_words > words and not self._open["h1"]
+        features = frozenset(["links"] * is_links)
+        if is_links:
             self.current.has_links = True
-            self.tokens.append((self.current, Token("links", "link tag", self._links)))
-            self.tokens.append((self.current, Token("links", "word", len(words), " ".join(words))))
-        elif words:
-            self.current.prose_words += len(words)
-            self.tokens.append((self.current, Token("plain", "word", len(words), " ".join(words))))
+            self.tokens.append((self.current, Token("link tag", features, self._links)))
+        else:
+            self.current.prose_words += words
+        for scope, runs in groupby(self._runs if words else (), itemgetter(0)):
+            text = "".join(text for _, text in runs)
+            self.tokens.append((scope, Token("word", features, len(text.split()), text, block)))
         self._runs, self._links, self._linked_words = [], 0, 0
 
     def _tag(self, name: str, attributes: str, is_end: bool) -> None:
@@ -110,7 +137,7 @@ class _Reader:
             self._end_block()
         element = self._close(name) if is_end else self._start(name, attributes)
         if name in BLOCK_TAGS and not element.is_unread:
-            self.tokens.append((element, Token("plain", "text tag" if name in TEXT_TAGS else "box tag")))
+            self.tokens.append((element, Token("text tag" if name in TEXT_TAGS else "box tag")))
 
     def _close(self, name: str) -> _Element:
         element = self.current
@@ -129,24 +156,27 @@ class _Reader:
         found = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
         is_hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
         is_unread = self.current.is_unread or is_hidden or name in UNREAD_TAGS
-        matters = name in BLOCK_TAGS or "href" in found or is_unread
+        names = " ".join(found.get(key, "") for key in ("class", "id", "role")).split()
+        called = [{word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", one)} for one in names]
+        is_called_article = any(ARTICLE_WORDS & words for words in called)
+        hints = self._hints(name, called, is_called_article)
+        matters = name in BLOCK_TAGS or "href" in found or is_unread or hints or self._open[name]
         if name in VOID_TAGS or not matters or (is_unread and attributes.endswith("/")):
             return self.current
-        names = " ".join(found.get(key, "") for key in ("class", "id", "role"))
-        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-        is_furniture = self._is_furniture(name, words)
-        self.current = _Element(name, self.current, is_unread, is_furniture, bool(ARTICLE_WORDS & words))
-        self.current.has_headline = name == "h1"
+        self.current = _Element(name, self.current, is_unread, hints, is_called_article, has_headline=name == "h1")
         self.elements.append(self.current)
         self._open[name] += 1
         return self.current
 
-    def _is_furniture(self, name: str, words: set[str]) -> bool:
+    def _hints(self, name: str, called: list[set[str]], is_called_article: bool) -> frozenset[str]:
         """An article's own header holds its headline, and an article within another is a comment on it."""
-        hints = (FURNITURE_WORDS & words) | (FURNITURE_TAGS & {name})
-        if self._open["article"] or self._open["main"] or ARTICLE_WORDS & words:
-            hints -= {"header"}
-        return name != "body" and bool(hints or (name == "article" and self._open["article"]))
+        hints = {f"tag:{name}"} if name in FURNITURE_TAGS or (name == "article" and self._open[name]) else set()
+        for words in () if name in ("html", "body") else called:
+            strength = "part" if words - FURNITURE_WORDS - SHAPE_WORDS - ARTICLE_WORDS else "name"
+            hints.update(f"{strength}:{word}" for word in words & FURNITURE_WORDS)
+        if self._open["article"] or self._open["main"] or is_called_article:
+            hints -= {"tag:header", "name:header", "part:header"}
+        return frozenset(hints)
 
 
 def _is_layout(element: _Element, root: _Element) -> bool:
@@ -166,11 +196,12 @@ def _main_elements(root: _Element, candidates: list[_Element]) -> list[_Element]
     return [element for element in candidates if element.is_called_article and _is_layout(element, root)][-1:]
 
 
-def _mark_zones(elements: list[_Element]) -> bool:
-    """Settle which elements are furniture and which are the main content; returns whether the page marks any."""
+def _inherit(elements: list[_Element]) -> bool:
+    """Pass hints and the article's marks down to the elements within; returns whether the page marks an article."""
     root, *inner = elements
     for element in inner:
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not _is_layout(element, root))
+        wraps_most = not element.is_furniture and 2 * element.prose_words > root.prose_words
+        element.hints = element.parent.hints | (set() if wraps_most or _is_layout(element, root) else element.hints)
     marked = _main_elements(root, [element for element in inner if not element.is_furniture])
     for element in marked:
         element.is_main = True
@@ -179,34 +210,39 @@ def _mark_zones(elements: list[_Element]) -> bool:
     return bool(marked)
 
 
-def _unmarked(tokens: list[tuple[_Element, Token]]) -> list[tuple[_Element, Token]]:
-    """Without marks, words are outside before the headline, or loose in a box where most are in paragraphs."""
-    blocks = [(element.name in TEXT_TAGS, token.count) for element, token in tokens if token.text]
-    uses_paragraphs = sum(count if in_paragraph else -count for in_paragraph, count in blocks) > 0
+def _by_structure(tokens: list[tuple[_Element, Token]]) -> list[Token]:
+    """The tokens with what can be said of them without marks. Boxes that stand in for paragraphs are text tags."""
     headline = next((place for place, (element, _) in enumerate(tokens) if element.name == "h1"), 0)
-    zoned = []
+    prose = [(e.block.name, t.count) for e, t in tokens[headline:] if t.text and not t.features and e.name != "h1"]
+    in_paragraphs = sum(count if name in TEXT_TAGS else -count for name, count in prose)
+    uses_paragraphs, described = in_paragraphs >= 0 or prose[0][0] == "p", []
     for place, (element, token) in enumerate(tokens):
-        is_stray = place < headline or (uses_paragraphs and element.name not in TEXT_TAGS)
         if element.has_links and not element.prose_words:
-            token = token._replace(zone="links")
-        elif is_stray and token.text and token.zone == "plain":
-            token = token._replace(zone="outside")
-        zoned.append((element, token))
-    return zoned
+            token = token._replace(features=frozenset(["links"]))
+        elif token.text and place < headline:
+            token = token._replace(features=token.features | {"before headline"})
+        elif token.text and uses_paragraphs and element.block.name not in TEXT_TAGS:
+            token = token._replace(features=token.features | {"loose"})
+        elif token.kind == "box tag" and not (uses_paragraphs or element.has_blocks):
+            token = token._replace(kind="text tag")
+        described.append(token)
+    return described
 
 
 def page_tokens(html: str, read_marks: bool = True) -> list[Token]:
     """The page's tokens in order. Without ``read_marks`` it is read as if no element had a telling name.
 
-    A piece of furniture counts with its outermost tags only, so that an elaborate advert cannot split an article.
+    What looks like furniture counts with its outermost tags only, so that an elaborate advert cannot split an article.
     """
     page = _Reader(html)
     if not read_marks:
-        return [token for _, token in _unmarked(page.tokens)]
-    is_marked, tokens = _mark_zones(page.elements), []
-    for element, token in page.tokens if is_marked else _unmarked(page.tokens):
-        if not element.is_furniture:
-            tokens.append(token._replace(zone="main" if element.is_main else "outside") if is_marked else token)
-        elif token.text or not (element.is_main or element.parent.is_furniture or token.zone == "links"):
-            tokens.append(token._replace(zone="furniture"))
-    return tokens
+        return _by_structure(page.tokens)
+    if _inherit(page.elements):
+        tokens = [t._replace(features=t.features | {"main" if e.is_main else "outside"}) for e, t in page.tokens]
+    else:
+        tokens = _by_structure(page.tokens)
+    return [
+        token._replace(features=token.features | element.hints)
+        for (element, _), token in zip(page.tokens, tokens)
+        if token.text or not element.is_furniture or not (element.parent.is_furniture or token.kind == "link tag")
+    ]

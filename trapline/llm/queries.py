@@ -8,7 +8,7 @@ from trapline.llm.chat import format_chats
 from trapline.llm.corpus import read_corpus_table
 from trapline.llm.decontamination import find_contamination
 from trapline.llm.exact_dedup import exact_duplicate_groups
-from trapline.llm.html_extraction import extract_main_text, fit_weights, self_labelled_pages
+from trapline.llm.html_extraction import extract_main_text, fit_weights, pages_with_known_text
 from trapline.llm.language_model import score_documents
 from trapline.llm.line_dedup import remove_boilerplate_lines
 from trapline.llm.packing import pack_documents
@@ -50,9 +50,9 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each page's main text, with weights learned from the pages that mark their article."""
-    pages = read_corpus_table(spark, sf_dir, "pages")
-    return extract_main_text(pages, fit_weights(self_labelled_pages(pages)))
+    """Each page's main text, with weights learned from pages whose text is known as a document."""
+    pages, documents = (read_corpus_table(spark, sf_dir, name) for name in ("pages", "documents"))
+    return extract_main_text(pages, fit_weights(pages_with_known_text(pages, documents)))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
