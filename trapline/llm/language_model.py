@@ -71,11 +71,16 @@ class _Model:
     """What every task is told."""
 
     settings: Sampling
-    layout: Broadcast
+    layout_fields: Broadcast
     blocks: int
     train_tokens: int = 0
     vocabulary: int = 0
 
+    @property
+    def layout(self) -> Layout:
+        """Only plain values are broadcast, since a class in a broadcast would have to be installed on the executors."""
+        return Layout(**self.layout_fields.value)
+
     def generator(self, *place: int) -> np.random.Generator:
         """Draws follow from the seed and the place in the run, so a task that runs again draws the same."""
         return np.random.default_rng([self.settings.seed, *place])
@@ -97,7 +102,7 @@ class _Shard:
     """A shard's n-grams as restaurants. Its roots are the crown's dishes, in the order of their blocks."""
 
     def __init__(self, parcels: Iterable[tuple], model: _Model) -> None:
-        layout: Layout = model.layout.value
+        layout = model.layout
         self.model, self.parcels = model, list(parcels)
         ngrams, self.origins = open_ngrams(self.parcels, layout.order)
         self.contexts, self.trains = context_keys(ngrams)[:-1], np.concatenate(self.origins) & 1 == 0
@@ -110,7 +115,7 @@ class _Shard:
 
     @cached_property
     def franchise(self) -> Franchise:
-        hung_from = self.model.layout.value.depths[self.anchors][self.root_of]
+        hung_from = self.model.layout.depths[self.anchors][self.root_of]
         below = ((depth, np.flatnonzero(hung_from < depth)) for depth in range(1, len(self.contexts)))
         return Franchise(self.root_of, self.trains, ((at, paths, self.contexts[at][paths]) for at, paths in below))
 
@@ -150,7 +155,7 @@ class _Block:
     """The crown's dishes for a range of words. ``orders`` are the customers that the shards last sent."""
 
     def __init__(self, menus: Iterable[tuple], orders: Iterable[tuple], model: _Model) -> None:
-        layout: Layout = model.layout.value
+        layout = model.layout
         self.menus = sorted(menus)
         self.word_of, contexts, levels = distinct(_words_on(self.menus))[1], _joined(self.menus, 2), []
         for depth in reversed(range(layout.order)):
@@ -220,7 +225,7 @@ class _Crown:
             elsewhere = _resume(block, seatings[-1], totals[0].value if totals else None, model.blocks)
             block.sweep(model.uniform(block.roots), parameters, model.generator(0, step, number))
             seatings = [*seatings, [*map(pack, block.seating())]][-model.settings.samples :]
-            own = np.zeros((2, len(model.layout.value.busy)), np.int64)
+            own = np.zeros((2, len(model.layout.busy)), np.int64)
             own[:, block.contexts] = block.totals - elsewhere
             return dict(seatings=seatings, totals=pack(own.ravel()))
 
@@ -344,7 +349,8 @@ def score_documents(documents: DataFrame, settings: Sampling = Sampling()) -> Da
     scores = literal_table(spark, [], columns)
     if layout.shards:
         shared_dir(spark)
-        model = _Model(settings, spark.sparkContext.broadcast(layout), math.ceil(layout.shards / SHARDS_PER_BLOCK))
+        blocks = math.ceil(layout.shards / SHARDS_PER_BLOCK)
+        model = _Model(settings, spark.sparkContext.broadcast(vars(layout)), blocks)
         parcels = _spread(deal(texts, layout).rdd.map(lambda parcel: (parcel.shard, tuple(parcel[1:]))), layout.shards)
         partial_scores, train_tokens = _sampled(parcels.filter(lambda parcel: parcel[0] >= 0), model)
         chunks = _side_by_side(parcels.filter(lambda parcel: parcel[0] < 0), partial_scores)
