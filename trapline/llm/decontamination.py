@@ -15,19 +15,15 @@ from trapline.session import materialize
 # The scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.
 UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
-# Marks that end a name or a number of several words. They are no tokens themselves.
-STOPS = ".,;:!?\n"
-
-# A word, a stop other than that of a title or an initial, a number, a character that stands alone, or an operator.
-TOKEN = "|".join(
-    [
-        rf"[a-z[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]++",
-        rf"[{STOPS}](?<!\b(?:\p{{Lu}}|Mr|Mrs|Ms|Dr|St|Prof)\.)",
-        r"[0-9]++(?:[.,][0-9]++)*+",
-        rf"[%$€£¥°{UNSPACED}]",
-        r"[-+*/=^<>×÷−](?<=[0-9)] ?.)(?= ?[0-9(])",
-    ]
-)
+# Any other letter. A word's pattern tries the letters of Latin-1 first, because a list of those is a table lookup.
+LETTER = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]"
+WORD = f"[{''.join(filter(str.isalpha, map(chr, range(256))))}]++{LETTER}*+|{LETTER}++"
+
+# A token is a word, a number, a character that stands alone, or an operator between numbers.
+TOKEN = rf"{WORD}|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°{UNSPACED}]|[-+*/=^<>×÷−](?<=[0-9)] ?.)(?= ?[0-9(])"
+
+# A mark that ends a name or a number of several words; not the full stop of a title or an initial.
+STOP_MARK = r"[,;:!?\n]|\.(?:(?<=[a-z]{4}\.)|(?<!\b(?:\p{Lu}|Mr|Mrs|Ms|Dr|St|Prof)\.))"
 
 # English words that fill a number's slot, and words and signs that fill a unit's.
 NUMBER_WORDS = """
@@ -85,25 +81,27 @@ def _canonical(texts: DataFrame, key: str) -> DataFrame:
     Any capitalised word is taken for a name, wherever it stands, so a passage has one template in every context. A run
     of names or of numbers is one slot, and ``ends`` says at which literal token each part of the template ends.
     """
-    tokens = texts.select(key, F.regexp_extract_all("text", F.lit(TOKEN), 0).alias("tokens"))
+    # A stop mark is read as an empty token.
+    tokens = texts.select(key, F.regexp_extract_all("text", F.lit(f" ?+(?:({TOKEN})|{STOP_MARK})"), 1).alias("tokens"))
     hashed = derive(tokens, hashes="transform(tokens, token -> xxhash64(upper(token)))")
+    is_capitalised = "IF(token < '~', token >= 'A' AND token < '[', ascii(token) != ascii(lower(token)))"
     placeholder = f"""CASE
-        WHEN ascii(token) IN ({", ".join(str(ord(stop)) for stop in STOPS)}) THEN {STOP}
-        WHEN ascii(token) BETWEEN 48 AND 57 OR word IN ({_one_of(NUMBER_WORDS)}) THEN {NUMBER}
+        WHEN token < ':' AND (token = '' OR token >= '0') THEN IF(token = '', {STOP}, {NUMBER})
+        WHEN word NOT IN ({_one_of(NUMBER_WORDS + UNITS + PRONOUNS)}) THEN IF({is_capitalised}, {NAME}, word)
+        WHEN word IN ({_one_of(NUMBER_WORDS)}) THEN {NUMBER}
         WHEN word IN ({_one_of(UNITS)}) THEN {UNIT}
-        WHEN ascii(token) != ascii(lower(token)) THEN {NAME}
-        WHEN word IN ({_one_of(PRONOUNS)}) THEN {PRONOUN}
-        ELSE word END"""
+        ELSE IF({is_capitalised}, {NAME}, {PRONOUN}) END"""
     typed = derive(hashed, kinds=f"zip_with(tokens, hashes, (token, word) -> {placeholder})")
-    ends_part = f"IF(kinds[i] IN ({NUMBER}, {NAME}), NOT kinds[i] <=> get(kinds, i + 1), kinds[i] != {STOP})"
+    goes_on = f"kind BETWEEN {NUMBER} AND {NAME} AND kind <=> get(kinds, i + 1)"
     # A name is told by its last word, and a number by its last two.
-    filling = f"IF(kinds[i] = {NUMBER} AND get(kinds, i - 1) = {NUMBER}, xxhash64(hashes[i - 1], word), word)"
-    is_end = f"array_compact(transform(kinds, (kind, i) -> IF(kind = {STOP}, NULL, {ends_part})))"
+    filling = f"IF(kind = {NUMBER} AND get(kinds, i - 1) = {NUMBER}, xxhash64(hashes[i - 1], hashes[i]), hashes[i])"
+    filled = f"transform(kinds, (kind, i) -> IF({_is_slot('kind')}, IF({goes_on}, {STOP}, {filling}), kind))"
+    is_end = f"array_compact(transform(kinds, (kind, i) -> IF(kind = {STOP}, NULL, NOT ({goes_on}))))"
     return typed.selectExpr(
         key,
-        f"filter(hashes, (word, i) -> kinds[i] != {STOP}) AS literal",
-        f"filter(kinds, (kind, i) -> {ends_part}) AS template",
-        f"array_remove(transform(hashes, (word, i) -> IF({ends_part}, {filling}, {STOP})), {STOP}L) AS fillings",
+        "array_remove(hashes, xxhash64('')) AS literal",
+        f"filter(kinds, (kind, i) -> IF({goes_on}, false, kind != {STOP})) AS template",
+        f"array_remove({filled}, {STOP}L) AS fillings",
         f"array_compact(transform({is_end}, (ends_here, i) -> IF(ends_here, i + 1, NULL))) AS ends",
     )
 
