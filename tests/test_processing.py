@@ -165,7 +165,7 @@ def test_the_target_must_be_below_the_interval(spark, out):
 def test_a_run_ahead_carries_on_past_markets_without_a_book_and_saves_its_logs(spark, tables, out):
     outcomes = by_key(process_races_ahead(spark, tables(**FEEDS), out, hours_ahead=1), "market_id", "outcome")
     assert outcomes == {"new": "PROCESSED", **dict.fromkeys(["known", "crowded", "unpriced", "no book"], "ERROR")}
-    files = {path.parts[-4]: path for path in Path(out).glob("*/*/session=20251127_190000/part-*")}
+    files = {path.parts[-3]: path for path in Path(out).glob("*/session=20251127_190000/part-*")}
     assert {name: len(path.read_text().splitlines()) for name, path in files.items()} == {
         "races_log_json": 1,
         "runners_log_json": 3,
