@@ -3,19 +3,22 @@
 import math
 import random
 from collections import defaultdict
+from datetime import datetime
 from itertools import groupby, product
 
 import numpy as np
 import pytest
 
-from tests.rows import bet, exact, prediction
+from tests.rows import SIMPLE_MODELS, bet, exact, listing, prediction, snapshot
 from tests.support import assert_same_rows, load, records, run_sql
 from trapline.operators.evidence import weigh_claims
 from trapline.operators.streak_chances import carried_through, streak_chances
+from trapline.plans.rescoring import STRATEGY_LUCK, bet_confirmed_strategies
 from trapline.plans.risk import losing_streak_chances, sequential_edge_test
 from trapline.plans.risk_sql import SEQUENTIAL_EDGE_TEST
 from trapline.plans.search import deep_segment_search, strategy_luck_test
 from trapline.plans.search_sql import STRATEGY_SCORES
+from trapline.sources.rules import CONFIRMED_STRATEGIES
 from trapline.sources.schemas import BETS
 from trapline.sources.store import read_table
 
@@ -46,6 +49,28 @@ def test_a_planted_edge_passes_and_no_other_venue_does(spark, tables):
     assert {row["venue"] for row in found if row["beats_luck"]} - {None} == {"Venue 7"}
 
 
+@pytest.mark.parametrize("edge_at", [None, "Venue 7"])
+def test_with_a_significance_only_what_beats_luck_is_published_and_bet(spark, tables, out, edge_at):
+    periods = datetime(2025, 9, 1), datetime(2025, 11, 1)
+    history = [row | dict(race_time=periods[int(row["market_id"]) // 1200]) for row in fair_races(2400, edge_at)]
+    data_dir = tables(
+        predictions=history,
+        model_trees=SIMPLE_MODELS,
+        market_catalogue=[listing(1, "today", venue="Venue 7")],
+        market_books=[snapshot(1, "today")],
+    )
+    search = dict(dimensions=["venue", "race_grade"], thresholds=[25], min_bets=10)
+    bets = bet_confirmed_strategies(spark, data_dir, out, significance=0.05, **search)
+    tested, published = (records(read_table(spark, out, table)) for table in (STRATEGY_LUCK, CONFIRMED_STRATEGIES))
+    assert sum(not row["beats_luck"] for row in tested) > 10, "without the test, these would have been bet"
+    assert len(published) == sum(row["beats_luck"] for row in tested)
+    assert bool(published) == bool(bets.count()) == bool(edge_at)
+    assert all("Venue 7" in row["segment"] or "venue" not in row["segment"] for row in published)
+    for row in tested:
+        staked, profit = row["searched_bets"] + row["confirmed_bets"], row["searched_profit"] + row["confirmed_profit"]
+        assert row["score"] == pytest.approx(float(profit) / 10 / math.sqrt(7 * staked))
+
+
 def test_p_values_agree_with_enumerating_every_set_of_winners(spark, tables):
     runners = fair_races(7)
     options = dict(dimensions=["distance"], thresholds=[20, 40], min_bets=2, redraws=9_999)

@@ -93,15 +93,20 @@ def against_luck(
     min_bets: int,
     redraws: int = REDRAWS,
     seed: int = 0,
+    always: Sequence[str] = (),
 ) -> DataFrame:
     """Every candidate of a grid search over wagers from :func:`with_chances`, with its ``score`` and ``p_value``.
 
     The score is by how many standard deviations the candidate returned more than its prices imply. Only the best score
     of each redraw reaches the driver. Neither row order nor a task that runs again changes a result.
+
+    Every candidate also fixes the ``always`` columns. A runner may come once for each of their values, and then wins or
+    loses in all of them together.
     """
     if redraws < 1:
         raise ValueError(f"there must be at least one redraw, not {redraws}")
-    segments = search.subsets(dimensions, range(len(dimensions) + 1))
+    segments = [(*always, *fixed) for fixed in search.subsets(dimensions, range(len(dimensions) + 1))]
+    dimensions = [*always, *dimensions]
     cell = f"xxhash64({segment_text([*dimensions, 'reached'])})"
     runners = derive(
         wagers.where(search.reaches(min(thresholds))),

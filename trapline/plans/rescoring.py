@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from trapline.config import BET_FROM, BETS_TO_REPORT, FLAT_STAKE, THRESHOLDS_PCT, TRAIN_BEFORE, BettingRule
 from trapline.functions.expressions import derive, exact, moment, named
 from trapline.models.scoring import Scorer, TreeScorer, score_runners
-from trapline.operators import processing
+from trapline.operators import luck, processing
 from trapline.operators.features import with_features
 from trapline.operators.fields import Field
 from trapline.operators.markets import with_cutoff
 from trapline.operators.search import SEGMENT, flat_wagers
-from trapline.operators.segments import COVER, confirmed_strategies, covered_runners, in_both_modes
+from trapline.operators.segments import COVER, confirmed_strategies, covered_runners, in_both_modes, with_segment
 from trapline.operators.strategy import decide, dry_run_bets, top_runners
 from trapline.session import materialize
 from trapline.sources.recording import Recording
@@ -39,6 +39,10 @@ RESCORED_PREDICTIONS = PREDICTIONS.renamed("rescored_predictions").with_columns(
     new_base_prob="double", new_calibrated_prob="double"
 )
 
+STRATEGY_LUCK = CONFIRMED_STRATEGIES.renamed("strategy_luck").with_columns(
+    score="double", p_value="double", beats_luck="boolean"
+)
+
 
 def _load_scorer(store: Store, models_dir: str | None) -> TreeScorer:
     return TreeScorer.load(newest_models(store.spark, models_dir) if models_dir else store.read(MODEL_TREES))
@@ -97,6 +101,16 @@ def rescore_predictions(
     return races
 
 
+def _luck_in_both_modes(
+    runners: DataFrame, wagers: DataFrame, dimensions: Sequence[str], thresholds: Sequence[int], min_bets: int
+) -> DataFrame:
+    """The ``score`` and ``p_value`` of every strategy with enough of the wagers, allowing for all of them at once."""
+    chances = luck.with_chances(flat_wagers(runners).where("runner_odds > 1"), Field.checked(runners))
+    drawable = wagers.join(chances.select("prediction_id", "chance", "lower", "upper"), "prediction_id")
+    tested = luck.against_luck(drawable, dimensions, thresholds, min_bets, always=["bet_mode"])
+    return with_segment(tested, dimensions).select(*CONFIRMED_STRATEGIES.key, "score", "p_value")
+
+
 def _confirm_and_publish(
     store: Store,
     scorer: TreeScorer,
@@ -107,12 +121,21 @@ def _confirm_and_publish(
     thresholds: Sequence[int] = THRESHOLDS_PCT,
     min_bets: int = BETS_TO_REPORT,
     stake: float = FLAT_STAKE,
+    significance: float | None = None,
 ) -> None:
-    runners = derive(_rescored(store.require(PREDICTIONS), scorer), calibrated_prob="new_calibrated_prob")
-    wagers = flat_wagers(in_both_modes(materialize(runners), rule), stake).where(F.col("race_time") < moment(bet_from))
+    runners = materialize(derive(_rescored(store.require(PREDICTIONS), scorer), calibrated_prob="new_calibrated_prob"))
+    wagers = flat_wagers(in_both_modes(runners, rule), stake).where(F.col("race_time") < moment(bet_from))
     period = F.when(F.col("race_time") < moment(confirm_from), "searched").otherwise("confirmed")
     confirmed = confirmed_strategies(derive(wagers, period=period), dimensions, thresholds, min_bets)
-    store.commit(*system_changes(scorer, rule, derive(confirmed, stake=exact(stake))))
+    confirmed, findings = derive(confirmed, stake=exact(stake)), []
+    if significance is not None:
+        chances = _luck_in_both_modes(runners, wagers, dimensions, thresholds, 2 * min_bets)
+        verdict = dict(beats_luck=f"coalesce(p_value <= {significance}D, false)", model_id=F.lit(scorer.model_id))
+        tested = materialize(derive(confirmed.join(chances, list(CONFIRMED_STRATEGIES.key), "left"), **verdict))
+        counts = tested.selectExpr("count_if(beats_luck)", "count(*)").first()
+        log.info("%d of %d confirmed strategies beat luck", *counts)
+        confirmed, findings = tested.where("beats_luck"), [replace(STRATEGY_LUCK, tested)]
+    store.commit(*system_changes(scorer, rule, confirmed), *findings)
 
 
 def system_in_use(store: Store, bet_from: datetime) -> tuple[TreeScorer, BettingRule, DataFrame]:
@@ -143,6 +166,7 @@ def bet_confirmed_strategies(
     stake: float = FLAT_STAKE,
     target_minutes: int = 1,
     models_dir: str | None = None,
+    significance: float | None = None,
 ) -> DataFrame:
     """Search strategies on the current model's scores, confirm them on later races, publish them and bet them.
 
@@ -151,11 +175,18 @@ def bet_confirmed_strategies(
     that folder's candidates are put in use, and the rule, which was tuned on other scores, is switched off.
     Returns each runner that is covered in the feed's markets from ``bet_from`` on, with its best strategy. Each
     is stored as a simulated bet, also beside other bets on its market.
+
+    Among thousands of strategies, many profit twice by luck. With a ``significance``, only those are published whose
+    record over both periods the whole search would reach at most that often with redrawn winners. ``strategy_luck``
+    keeps the test of every confirmed strategy.
     """
+    if significance is not None and not 0 < significance <= 1:
+        raise ValueError(f"the significance must be above 0 and at most 1, not {significance}")
     store = Store(spark, output_dir, data_dir)
     scorer, rule = _load_scorer(store, models_dir), published_rule(store)
     rule = rule.switched_off() if models_dir else rule
-    _confirm_and_publish(store, scorer, rule, bet_from, confirm_from, dimensions, thresholds, min_bets, stake)
+    search = (confirm_from, dimensions, thresholds, min_bets, stake, significance)
+    _confirm_and_publish(store, scorer, rule, bet_from, *search)
 
     recording = Recording.of(store, races_from(spark, data_dir, bet_from, target_minutes), scorer)
     covered = recording.with_standing(covered_runners(recording.scored, published_strategies(store, scorer), rule))
