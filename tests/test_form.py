@@ -9,13 +9,23 @@ from tests.rows import at, prediction
 from tests.support import assert_same_rows, by_key, load, records, run_sql
 from trapline.config import TRAIN_BEFORE
 from trapline.functions.expressions import derive
+from trapline.models.scoring import TreeScorer
 from trapline.models.training import Boosting, fit_ensembles
 from trapline.operators import form
 from trapline.plans.betting import process_races_scheduled
-from trapline.plans.form import RACE_MODEL, RACE_MODEL_EVALUATION, FormScorer, past_form_features, train_race_model
+from trapline.plans.features import predict_races
+from trapline.plans.form import (
+    RACE_MODEL,
+    RACE_MODEL_EVALUATION,
+    FormScorer,
+    RaceScorer,
+    past_form_features,
+    train_race_model,
+)
 from trapline.plans.form_sql import PAST_FORM_FEATURES
+from trapline.plans.risk import allocate_race_stakes
 from trapline.plans.training import train_win_models
-from trapline.sources.schemas import PREDICTIONS
+from trapline.sources.schemas import MODEL_TREES, PREDICTIONS
 from trapline.sources.store import read_table
 
 
@@ -105,3 +115,24 @@ def test_models_trained_on_past_form_decide_new_races(spark, small_dir, out):
     assert set(scorer.trees.features) & set(form.FORM_FEATURES)
     decided = records(process_races_scheduled(spark, small_dir, scorer=scorer).where("selection_id IS NOT NULL"))
     assert decided and all(0 < row["win_probability"] < 1 for row in decided)
+
+
+def test_the_saved_race_model_scores_new_fields_and_sets_stakes(spark, small_dir, odd_dir, out):
+    later = {row[:2]: row.win_prob for row in train_race_model(spark, small_dir, out).collect()}
+    allocated = {row[:2]: row.win_prob for row in allocate_race_stakes(spark, small_dir, models_dir=out).collect()}
+    shared = later.keys() & allocated.keys()
+    assert shared and [allocated[key] for key in shared] == pytest.approx([later[key] for key in shared], abs=1e-5)
+
+    scorer = RaceScorer.load(spark, out, TreeScorer.load(read_table(spark, odd_dir, MODEL_TREES)))
+    weights = [scorer.weights[name] for name in ("log_odds", "logged_log_odds", *(f"trap_{n}" for n in range(1, 9)))]
+    fields, expected = defaultdict(list), {}
+    for row in records(predict_races(spark, odd_dir).withColumnRenamed("ltp", "runner_odds")):
+        expected[row["record_id"], row["selection_id"]] = None
+        if (row["runner_odds"] or 0) > 0:
+            fields[row["record_id"]].append(row)
+    for record_id, field in fields.items():
+        strengths = np.exp(features_of(field) @ weights)
+        expected |= {(record_id, row["selection_id"]): own for row, own in zip(field, strengths / strengths.sum())}
+    found = {row[:2]: row.calibrated_prob for row in predict_races(spark, odd_dir, scorer=scorer).collect()}
+    assert None in expected.values() and found == pytest.approx(expected)
+    assert process_races_scheduled(spark, odd_dir, scorer=scorer).where("win_probability > 0").count()

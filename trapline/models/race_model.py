@@ -20,6 +20,11 @@ FEATURES = {
     **{f"trap_{trap}": f"IF(trap = {trap}, 1D, 0D)" for trap in range(1, 9)},
 }
 
+# Only these runners belong to a field.
+USABLE = "runner_odds > 0 AND calibrated_prob IS NOT NULL"
+
+FEATURE_VALUES = f"array({', '.join(FEATURES.values())})"
+
 # Newton's method ends once no weight moves by more than this. It converges quadratically, so the error is far less.
 CONVERGED, MAX_STEPS = 1e-5, 60
 
@@ -30,13 +35,12 @@ def described_fields(runners: DataFrame, field: Field) -> DataFrame:
 
     The winner is given by its features, and is null unless the field is fully settled and has exactly one.
     """
-    usable = runners.where("runner_odds > 0 AND calibrated_prob IS NOT NULL")
     totals = dict(
         time="max(race_time)",
         winner="max(IF(won, features, NULL))",
         _not_losers="count_if(won IS DISTINCT FROM false)",
     )
-    summed = field.with_totals(derive(usable, features=f"array({', '.join(FEATURES.values())})"), totals, "runner_odds")
+    summed = field.with_totals(derive(runners.where(USABLE), features=FEATURE_VALUES), totals, "runner_odds")
     return derive(summed, winner="IF(_not_losers = 1, winner, NULL)").drop("_not_losers")
 
 
@@ -92,7 +96,13 @@ def with_win_probabilities(fields: DataFrame, field: Field, weights: Mapping[str
     """Add the model's ``win_prob``, and the ``price_prob`` and ``logged_prob`` likewise scaled to sum to 1."""
     rated = derive(fields, _rating=weighted("features", np.array([weights[name] for name in FEATURES])))
     rated = field.with_totals(rated, dict(_best="max(_rating)"), "runner_odds")
-    strengths = dict(win_prob="exp(_rating - _best)", price_prob="1D / runner_odds", logged_prob=_HELD)
+    strengths = dict(win_prob="exp(_rating - _best)", price_prob="try_divide(1D, runner_odds)", logged_prob=_HELD)
     totals = {f"_{name}": f"sum({strength})" for name, strength in strengths.items()}
     shares = {name: f"{strength} / _{name}" for name, strength in strengths.items()}
     return derive(field.with_totals(rated, totals, "runner_odds"), **shares).drop("_rating", "_best", *totals)
+
+
+def blended(runners: DataFrame, field: Field, weights: Mapping[str, float]) -> DataFrame:
+    """The runners with the model's chance as their ``calibrated_prob``; null for one without a price or a score."""
+    rated = with_win_probabilities(derive(runners, features=f"IF({USABLE}, {FEATURE_VALUES}, NULL)"), field, weights)
+    return derive(rated, calibrated_prob="win_prob").select(*runners.columns)

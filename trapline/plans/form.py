@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trapline.config import TRAIN_BEFORE
 from trapline.functions.expressions import moment
 from trapline.models import race_model
-from trapline.models.scoring import TreeScorer
+from trapline.models.scoring import Scorer, TreeScorer
 from trapline.operators import form
 from trapline.operators.fields import Field
 from trapline.session import materialize
@@ -67,6 +67,33 @@ class FormScorer:
         return self.trees.score(form.with_current_form(runners, self.totals)).drop(*form.FORM_FEATURES)
 
 
+def race_weights(store: Store) -> dict[str, float]:
+    """The weights that :func:`train_race_model` has saved, by feature."""
+    return dict(store.require(RACE_MODEL).collect())
+
+
+@dataclass(frozen=True)
+class RaceScorer:
+    """Blends another scorer's probabilities with price and trap, so that each field's chances sum to one.
+
+    The race model must have been trained on predictions that this other scorer logged.
+    """
+
+    logged: Scorer
+    weights: Mapping[str, float]
+
+    @classmethod
+    def load(cls, spark: SparkSession, models_dir: str, logged: Scorer) -> RaceScorer:
+        return cls(logged, race_weights(Store(spark, models_dir)))
+
+    @property
+    def features(self) -> Sequence[str]:
+        return self.logged.features
+
+    def score(self, runners: DataFrame, field: Field) -> DataFrame:
+        return race_model.blended(self.logged.score(runners, field), field, self.weights)
+
+
 def form_changes(predictions: DataFrame, known_after_minutes: int = form.KNOWN_AFTER_MINUTES) -> list[Change]:
     features, totals = form.past_form(predictions, known_after_minutes), form.form_totals(predictions)
     return [replace(PAST_FORM, features), replace(FORM_TOTALS, totals)]
@@ -95,7 +122,7 @@ def train_race_model(
     """Blend price, logged probability and trap into chances that sum to one per race, and score the later races.
 
     The weights are saved as ``race_model``. Their loss per later race, beside those of the prices and of the logged
-    probabilities, is saved as ``race_model_evaluation``.
+    probabilities, is saved as ``race_model_evaluation``. :class:`RaceScorer` and ``allocate_race_stakes`` use them.
     """
     store = Store(spark, output_dir, data_dir)
     runners = store.require(PREDICTIONS)
@@ -105,8 +132,7 @@ def train_race_model(
     weights = race_model.fit_race_model(fields.where(is_early))
     store.commit(replace(RACE_MODEL, RACE_MODEL.of(spark, list(weights.items()))))
 
-    saved = dict(store.read(RACE_MODEL).collect())
-    scored = materialize(race_model.with_win_probabilities(fields.where(~is_early), field, saved))
+    scored = materialize(race_model.with_win_probabilities(fields.where(~is_early), field, race_weights(store)))
     scores = dict(race_model="win_prob", prices="price_prob", logged="logged_prob")
     losses = ", ".join(f"'{name}', count(*), avg(-ln({chance}))" for name, chance in scores.items())
     evaluation = scored.where("won AND winner IS NOT NULL").selectExpr(

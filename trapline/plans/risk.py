@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trapline.config import BETS_TO_REPORT, Bankroll
+from trapline.models.race_model import blended
 from trapline.operators import risk
 from trapline.operators.allocation import growth_optimal_stakes
 from trapline.operators.bootstrap import RESAMPLES, roi_intervals
@@ -14,8 +15,9 @@ from trapline.operators.evidence import DECISIVE_EVIDENCE, weigh_claims
 from trapline.operators.fields import Field
 from trapline.operators.staking import replay_stakes
 from trapline.operators.streak_chances import streak_chances
+from trapline.plans.form import race_weights
 from trapline.sources.schemas import BETS, PREDICTIONS
-from trapline.sources.store import read_table
+from trapline.sources.store import Store, read_table
 
 
 def bankroll_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +58,19 @@ def sequential_edge_test(
     return weigh_claims(read_table(spark, data_dir, BETS), segment_by, decisive_evidence)
 
 
-def allocate_race_stakes(spark: SparkSession, data_dir: str, *, bankroll: Bankroll = Bankroll()) -> DataFrame:
-    """Split each race's stake over its runners for the greatest expected growth, within the limit per race."""
-    runners = read_table(spark, data_dir, PREDICTIONS).select(*PREDICTIONS.key, "runner_odds", "calibrated_prob")
-    return growth_optimal_stakes(runners, Field.checked(runners), bankroll).drop("calibrated_prob")
+def allocate_race_stakes(
+    spark: SparkSession, data_dir: str, *, bankroll: Bankroll = Bankroll(), models_dir: str | None = None
+) -> DataFrame:
+    """Split each race's stake over its runners for the greatest expected growth, within the limit per race.
+
+    The chances are the logged ones, or those of the race model that was trained into ``models_dir``.
+    """
+    runners = read_table(spark, data_dir, PREDICTIONS)
+    field = Field.checked(runners)
+    if models_dir:
+        runners = PREDICTIONS.conform(blended(runners, field, race_weights(Store(spark, models_dir))))
+    runners = runners.select(*PREDICTIONS.key, "runner_odds", "calibrated_prob")
+    return growth_optimal_stakes(runners, field, bankroll).drop("calibrated_prob")
 
 
 def stake_sizing_replay(
