@@ -2,10 +2,11 @@ import pytest
 
 from tests.rows import at, bet, prediction, race, snapshot
 from tests.support import assert_same_rows, by_key
+from trapline.operators.books import deciding_results, result_bounds, result_snapshots
 from trapline.plans.sessions import close_sessions
 from trapline.plans.settlement import due_results, settle_bets, settle_predictions, settle_results
 from trapline.sources import store
-from trapline.sources.schemas import FULL_BETS, FULL_PREDICTIONS, FULL_SESSIONS, RACES
+from trapline.sources.schemas import FULL_BETS, FULL_PREDICTIONS, FULL_SESSIONS, MARKET_BOOKS, RACES
 from trapline.sources.store import Store, read_table
 
 SETTLED_TABLES = (RACES, FULL_PREDICTIONS, FULL_BETS)
@@ -94,3 +95,11 @@ def test_a_single_table_is_settled_as_the_whole_job_would(spark, data_dir, out,
         job(spark, data_dir, out)
     settle_results(spark, data_dir, str(tmp_path / "whole"))
     assert_same_rows(read_table(spark, out, table), read_table(spark, str(tmp_path / "whole"), table))
+
+
+def test_a_long_pending_race_does_not_bring_the_races_since_into_the_scan(spark):
+    day = 24 * 60
+    books = MARKET_BOOKS.of(spark, [snapshot(n, f"1.{n:03}", n * day + 45, winners=[1]) for n in range(300)])
+    pending = RACES.of(spark, [race(f"1.{n:03}", race_time=at(n * day)) for n in (2, 297, 298, 299)])
+    checks, possible = result_bounds(pending.selectExpr("market_id", "race_time AS _due"))
+    assert checks == books.where(possible).count() == deciding_results(result_snapshots(books), pending).count() == 4

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trapline.config import RESULT_DELAY_MINUTES
@@ -71,18 +72,32 @@ def result_snapshots(books: DataFrame) -> DataFrame:
     return with_winner.selectExpr("market_id", *SNAPSHOT_ORDER, f"{WINNER} AS winner_selection_id")
 
 
+def result_bounds(due: DataFrame) -> tuple[int, Column]:
+    """The number of checks (``market_id``, ``_due``), and a condition that every snapshot that answers one meets.
+
+    The condition names a range of markets and an earliest time for each of a few periods, which double in length into
+    the past. Market ids rise with time, so a race that has been pending for months adds its own files to the scan, but
+    not those of all the races since.
+    """
+    bounds = dict(checks="count(*)", first="min(market_id)", last="max(market_id)", since="CAST(min(_due) AS STRING)")
+    by_day = due.where("_due IS NOT NULL").groupBy(*named(day="unix_date(CAST(_due AS DATE))")).agg(*named(**bounds))
+    days, possible = sorted(by_day.collect()), F.lit(False)
+    for _, period in groupby(days, lambda one: (days[-1].day - one.day).bit_length()):
+        *_, firsts, lasts, times = zip(*period)
+        late_enough = F.col("snapshot_ts") >= F.lit(times[0]).cast("timestamp_ntz")
+        possible |= F.col("market_id").between(min(firsts), max(lasts)) & late_enough
+    return sum(day.checks for day in days), possible
+
+
 def deciding_results(
     results: DataFrame, races: DataFrame, delay_minutes: int = RESULT_DELAY_MINUTES
 ) -> DataFrame:
     """Of a race's result snapshots, the first taken once its check was due. Later amendments are ignored.
 
-    The scan is told the earliest check and the range of the markets, so a few recent races read few files.
+    The scan is told the :func:`result_bounds`, so a few races read few files.
     """
     due = races.select("market_id", (F.col("race_time") + minutes(delay_minutes)).alias("_due"))
-    bounds = ("count(*)", "min(market_id)", "max(market_id)", "CAST(min(_due) AS STRING)")
-    count, first, last, first_due = due.selectExpr(*bounds).first()
-    late_enough = F.col("snapshot_ts") >= F.lit(first_due).cast("timestamp_ntz")
-    possible = F.col("market_id").between(first, last) & late_enough
+    count, possible = result_bounds(due)
     in_time = join_for_count(count)(results.where(possible), due, "market_id").where("snapshot_ts >= _due")
     return earliest(in_time.drop("_due"), ["market_id"], SNAPSHOT_ORDER)
 
