@@ -20,4 +20,4 @@ def test_job_agrees_with_its_sql(spark, together, empty_dir, folder, name):
 
 
 def test_no_twin_goes_missing_unnoticed():
-    assert len(TWINS) >= 93
+    assert len(TWINS) >= 96

@@ -83,3 +83,55 @@ SELECT segment_by, segment_value, claim, count(*) AS bets,
        arg_min(evidence, place) FILTER (abs(evidence) >= 3) AS stop_evidence, arg_max(evidence, place) AS final_evidence
 FROM weighed GROUP BY 1, 2, 3
 """
+
+# Solves a race once for every number of its best runners, and takes the best solution whose stakes are all positive.
+ALLOCATE_RACE_STAKES = """
+WITH runners AS (
+    SELECT market_id, selection_id, runner_odds, CAST(runner_odds AS DOUBLE) AS odds,
+           CAST(calibrated_prob AS DOUBLE) / greatest(1, whole) AS win_prob,
+           row_number() OVER (PARTITION BY market_id ORDER BY calibrated_prob * runner_odds DESC, selection_id) AS place
+    FROM (SELECT *, sum(calibrated_prob) OVER (PARTITION BY market_id) AS whole FROM predictions)
+    WHERE runner_odds > 1 AND calibrated_prob > 0),
+choices AS (
+    SELECT market_id, place AS backed, sum(win_prob) OVER best AS covered, sum(1 / odds) OVER best AS book
+    FROM runners WINDOW best AS (PARTITION BY market_id ORDER BY place)),
+solved AS (
+    SELECT *, greatest((1 - covered) / (1 - book), 0.95) AS kept,
+           win_prob * (1 - kept * (1 - book)) / covered - kept / odds AS share
+    FROM choices JOIN runners USING (market_id) WHERE place <= backed AND book < 1 - 1e-9),
+best AS (
+    SELECT market_id, backed, sum(share) AS staked,
+           sum(win_prob * ln(kept + share * odds)) + any_value((1 - covered) * ln(kept)) AS growth
+    FROM solved WHERE kept < 1 GROUP BY market_id, backed HAVING min(share) > 1e-12
+    QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY growth DESC, backed) = 1)
+SELECT market_id, selection_id, r.runner_odds, r.win_prob, 200 * coalesce(share, 0) AS stake,
+       200 * coalesce(staked, 0) AS race_stake, coalesce(growth, 0) AS expected_growth
+FROM runners r LEFT JOIN best USING (market_id) LEFT JOIN solved USING (market_id, backed, selection_id)
+"""
+
+# Carries, bet by bet, the chance of each length of the current run among the sequences that have had no long one.
+LOSING_STREAK_CHANCES = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT *, dense_rank() OVER (ORDER BY session_id, strategy) AS series, row_number() OVER placed AS n,
+           count(*) FILTER (won) OVER placed AS wins
+    FROM bets WHERE won IS NOT NULL AND runner_odds >= 1 AND win_probability BETWEEN 0 AND 1
+    WINDOW placed AS (PARTITION BY session_id, strategy ORDER BY placed_time, bet_id)),
+actual AS MATERIALIZED (
+    SELECT series, session_id, strategy, max(latest) AS bets, max(losses) AS longest_streak
+    FROM (SELECT series, session_id, strategy, wins, max(n) AS latest, count(*) FILTER (NOT won) AS losses
+          FROM usable GROUP BY ALL)
+    GROUP BY ALL),
+asked AS (SELECT series, unnest(list_distinct([greatest(longest_streak, 1), 5, 11])) AS run FROM actual),
+carried (series, run, basis, taken, lengths) AS (
+    SELECT series, run, unnest(['market', 'model']), CAST(0 AS BIGINT), [CAST(1 AS DOUBLE)] FROM asked
+    UNION ALL
+    SELECT series, run, basis, n,
+           list_prepend(list_sum(lengths) * p, list_transform(lengths, lambda mass: mass * (1 - p)))[:run]
+    FROM (SELECT *, IF(basis = 'market', 1 / runner_odds, CAST(win_probability AS DOUBLE)) AS p
+          FROM carried JOIN usable USING (series) WHERE n = taken + 1))
+SELECT session_id, strategy, basis, bets, longest_streak,
+       coalesce(max(1 - list_sum(lengths)) FILTER (run = longest_streak), 1) AS prob_as_long,
+       max(1 - list_sum(lengths)) FILTER (run = 5) AS prob_5_or_more,
+       max(1 - list_sum(lengths)) FILTER (run = 11) AS prob_over_10
+FROM actual JOIN carried USING (series) WHERE taken = bets GROUP BY ALL
+"""
