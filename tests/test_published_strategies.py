@@ -3,6 +3,7 @@
 from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal
 from itertools import groupby
 
+import numpy as np
 import pytest
 
 from tests.rows import at, bet, listing, race, snapshot
@@ -76,6 +77,43 @@ def test_stakes_follow_the_money_at_hand_and_a_stop_is_final(spark, tables, out)
     assert read_table(spark, out, SESSION_BANKROLLS).first()[1:] == (6, Decimal("239.13"), 0, at(75))
 
 
+def best_in_cents(first_odds: float, second_odds: float) -> np.ndarray:
+    """Try all stakes of up to 10 in all, from a bankroll of 200, on two runners with chances of 40 and 26 percent."""
+    first, second = np.mgrid[:1001, :1001]
+    left = 20_000 - first - second
+    growth = 0.4 * np.log(left + first_odds * first) + 0.26 * np.log(left + second_odds * second) + 0.34 * np.log(left)
+    return np.array(np.unravel_index(np.where(left >= 19_000, growth, 0).argmax(), growth.shape)) / 100
+
+
+def test_for_growth_a_race_gets_the_best_of_all_stakes_in_cents(spark, tables, out):
+    prices = dict(both=(2.5, 7.5, 12), slight=(1.2, 1.2, 1.2, 10.5, *[5.1] * 4), lopsided=(2, 10, 10.5))
+    feeds = dict(
+        market_catalogue=[
+            listing(n, market, dogs=range(1, len(prices[market]) + 1), session_id=f"20251127_12000{n}")
+            for n, market in enumerate(prices)
+        ]
+        + [listing(3, "later", start=60)],
+        market_books=[snapshot(n, market, prices=prices[market]) for n, market in enumerate(prices)]
+        + [snapshot(3, "later", prices=prices["both"]), snapshot(4, "both", 45, winners=[1])],
+    )
+    data_dir = tables(**season() | feeds)
+    bet_confirmed_strategies(spark, data_dir, out, **SEARCH)
+    found = records(bet_within_bankroll(spark, data_dir, out, for_growth=True), "market_id", "selection_id")
+    by_market = groupby(found, lambda row: row["market_id"])
+    stakes = {market: [float(row["stake"]) for row in rows] for market, rows in by_market}
+    best = {market: best_in_cents(*prices[market][1:]) for market in ("both", "lopsided")}
+    assert all(stakes[market] == pytest.approx(best[market], abs=0.011) for market in best)
+    assert best["both"].min() > 1 and stakes["later"] == pytest.approx(best["both"] * 0.95, abs=0.015)
+    assert stakes["slight"] == pytest.approx([200 * (10.5 * 0.26 / 2.16 - 1) / 9.5, 0, 0, 0, 0], abs=0.01)
+    assert [row["reason"] for row in records(read_table(spark, out, SKIPPED_CANDIDATES))] == ["NO_GROWTH"] * 4
+    assert read_table(spark, out, FULL_BETS).where("startswith(bet_id, 'DRY_GROWTH')").count() == 7
+
+
+def test_for_growth_no_race_takes_more_than_its_share_of_the_money_at_hand(spark, odd_dir):
+    races = bet_within_bankroll(spark, odd_dir, for_growth=True).groupBy("market_id", "bankroll").sum("stake").collect()
+    assert any(staked for *_, staked in races) and all(0 <= 20 * staked <= at_hand for _, at_hand, staked in races)
+
+
 def recomputed_at_every_race(data_dir: str) -> dict[tuple, tuple]:
     results = f"(SELECT market_id, result_checked_time FROM {results_of(WIN_MARKETS)})"
     given = run_sql(data_dir, f"FROM ({SERVE_CONFIRMED_STRATEGIES}) LEFT JOIN {results} USING (market_id)")

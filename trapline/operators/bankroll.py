@@ -11,23 +11,48 @@ from pyspark.sql import DataFrame
 from trapline.config import Bankroll
 from trapline.functions.expressions import derive, exact, named
 from trapline.functions.money import AMOUNT, TOTAL, total
+from trapline.operators.allocation import growth_optimal_stakes
+from trapline.operators.fields import Field
 from trapline.operators.folds import fold_groups
 from trapline.operators.settlement import pay_bets
 
-POSITION = f"market_id string, bankroll {TOTAL}, settled_profit {TOTAL}, stopped boolean, allowance {TOTAL}"
+POSITION = f"market_id string, bankroll {TOTAL}, settled_profit {TOTAL}, stopped boolean, stakes map<bigint,{AMOUNT}>"
+
+# A candidate's part of the most that its race may take.
+PORTION = "decimal(10,9)"
+
+
+def with_growth_portions(candidates: DataFrame, fields: DataFrame, rules: Bankroll = Bankroll()) -> DataFrame:
+    """Add each candidate's ``portion`` of its race's limit, such that together they grow the bankroll fastest.
+
+    The other runners of the assembled ``fields`` cannot be backed, but their chances count. The best stakes are in
+    proportion to the bankroll, so all races are solved side by side before any bankroll is known.
+    """
+    key = ["market_id", "selection_id"]
+    offered = fields.select(*key, "calibrated_prob").join(candidates.select(*key, "runner_odds"), key, "left")
+    optimal = growth_optimal_stakes(offered, Field(("market_id",)), rules)
+    # Rounded down, so that a race's portions never sum to more than 1, but not for a rounding error.
+    portion = f"floor(try_divide(100 * stake, {rules.start}D * {rules.max_stake_pct}D) + 1e-12, 9)"
+    portioned = candidates.join(optimal.select(*key, *named(portion=portion)), key, "left")
+    return derive(portioned, portion=f"CAST(coalesce(portion, 0) AS {PORTION})")
 
 
 def staked_within(candidates: DataFrame, rules: Bankroll = Bankroll()) -> DataFrame:
     """Cut the ``stake`` of candidates that carry their race's result down to what their session may risk, and pay them.
 
-    A race's share of the bankroll is split equally among its candidates. A stake leaves the bankroll at once, and a
-    payout returns only at its ``result_checked_time``. A session is ``stopped`` for good from the first decision at
-    which its settled losses reach the limit. Each stake depends on all those before it, so a session's races are
-    followed in order, as one short row each.
+    A race's share of the bankroll is split by its candidates' ``portion``, or equally if they have none. A stake leaves
+    the bankroll at once, and a payout returns only at its ``result_checked_time``. A session is ``stopped`` for good
+    from the first decision at which its settled losses reach the limit. Each stake depends on all those before it, so a
+    session's races are followed in order, as one short row each.
     """
     start, limit, cent = Decimal(str(rules.start)), rules.loss_limit, Decimal("0.01")
     share = Decimal(str(rules.max_stake_pct)) / 100
 
+    def split(budget: Decimal, wanted: list[dict]) -> Iterator[tuple[int, Decimal]]:
+        for one in wanted:
+            allowed = budget / len(wanted) if one["portion"] is None else budget * one["portion"]
+            yield one["selection_id"], min(allowed, one["stake"]).quantize(cent, ROUND_DOWN)
+
     def follow(races: Iterator[dict]) -> Iterator[dict]:
         bankroll, profit, stopped, unsettled = start.quantize(cent), Decimal(0), False, []
         for race in races:
@@ -35,25 +60,27 @@ def staked_within(candidates: DataFrame, rules: Bankroll = Bankroll()) -> DataFr
                 _, staked, paid = heapq.heappop(unsettled)
                 bankroll, profit = bankroll + paid, profit + paid - staked
             stopped = stopped or profit <= limit
-            each = ((0 if stopped else max(bankroll, 0)) * share / len(race["wanted"])).quantize(cent, ROUND_DOWN)
-            yield race | dict(bankroll=bankroll, settled_profit=profit, stopped=stopped, allowance=each)
-            staked = sum(min(each, wanted) for wanted in race["wanted"])
+            stakes = dict(split((0 if stopped else max(bankroll, 0)) * share, race["wanted"]))
+            yield race | dict(bankroll=bankroll, settled_profit=profit, stopped=stopped, stakes=stakes)
+            staked = sum(stakes.values())
             bankroll -= staked
             if staked and race["settled_at"]:
-                paid = (min(each, race["on_winner"]) * race["winner_odds"]).quantize(cent, ROUND_HALF_UP)
+                paid = (stakes.get(race["winner"], 0) * race["winner_odds"]).quantize(cent, ROUND_HALF_UP)
                 heapq.heappush(unsettled, (race["settled_at"], staked, paid))
 
+    if "portion" not in candidates.columns:
+        candidates = derive(candidates, portion=f"CAST(NULL AS {PORTION})")
     races = candidates.groupBy("session_id", "cutoff", "market_id").agg(
         *named(
-            wanted="collect_list(stake)",
+            wanted="collect_list(struct(selection_id, stake, portion))",
             settled_at="max(result_checked_time)",
-            on_winner="max(IF(selection_id = winner_selection_id, stake, 0))",
+            winner="max(winner_selection_id)",
             winner_odds="sum(IF(selection_id = winner_selection_id, runner_odds, 0))",
         )
     )
     positions = fold_groups(races, ["session_id"], ["cutoff", "market_id"], follow, POSITION).drop("session_id")
-    staked = derive(candidates.join(positions, "market_id"), stake=f"CAST(least(stake, allowance) AS {AMOUNT})")
-    return pay_bets(derive(staked, winner_selection_id="IF(stake > 0, winner_selection_id, NULL)")).drop("allowance")
+    staked = derive(candidates.join(positions, "market_id"), stake="stakes[selection_id]").drop("stakes")
+    return pay_bets(derive(staked, winner_selection_id="IF(stake > 0, winner_selection_id, NULL)"))
 
 
 def session_positions(staked: DataFrame, rules: Bankroll = Bankroll()) -> DataFrame:

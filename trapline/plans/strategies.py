@@ -11,7 +11,7 @@ from trapline.config import BET_FROM, BETS_TO_REEVALUATE, Bankroll
 from trapline.functions.expressions import derive, named
 from trapline.functions.money import TOTAL, percent, total
 from trapline.operators import processing
-from trapline.operators.bankroll import session_positions, staked_within
+from trapline.operators.bankroll import session_positions, staked_within, with_growth_portions
 from trapline.operators.rows import stacked
 from trapline.operators.segments import covered_runners, coverings, most_profitable
 from trapline.operators.settlement import pay_bets, race_results
@@ -57,6 +57,7 @@ def bet_within_bankroll(
     output_dir: str | None = None,
     *,
     bankroll: Bankroll = Bankroll(),
+    for_growth: bool = False,
     bet_from: datetime = BET_FROM,
     target_minutes: int = 1,
 ) -> DataFrame:
@@ -65,15 +66,21 @@ def bet_within_bankroll(
     Returns every covered runner, with its session's position at the decision and the stake that this allowed. Stakes
     are stored as simulated bets with their results, the other candidates in ``skipped_candidates`` with the reason, and
     where each session ends in ``session_bankrolls``. If nothing has been published, strategies are confirmed first.
+
+    A race's limit is split equally, or ``for_growth`` by the joint Kelly stakes on the model's chances. Those use only
+    as much of the limit as the edge warrants, and pass over a runner that adds nothing.
     """
     store = Store(spark, output_dir, data_dir)
     scorer, rule, strategies = system_in_use(store, bet_from)
     recording = Recording.of(store, races_from(spark, data_dir, bet_from, target_minutes), scorer)
     covered = derive(covered_runners(recording.scored, strategies, rule), runner_odds=f"CAST(runner_odds AS {ODDS})")
+    covered = with_growth_portions(materialize(covered), recording.scored, bankroll) if for_growth else covered
     staked = materialize(staked_within(materialize(_with_winners(covered, recording.races, data_dir)), bankroll))
 
-    bets = dry_run_bets(recording.with_standing(staked.where("stake > 0")), placed_time="cutoff", series="BANKROLL")
-    skipped = derive(staked.where("stake = 0"), reason="IF(stopped, 'STOP_LOSS', 'BANKROLL_TOO_SMALL')")
+    series = "GROWTH" if for_growth else "BANKROLL"
+    bets = dry_run_bets(recording.with_standing(staked.where("stake > 0")), placed_time="cutoff", series=series)
+    reason = "CASE WHEN stopped THEN 'STOP_LOSS' WHEN portion = 0 THEN 'NO_GROWTH' ELSE 'BANKROLL_TOO_SMALL' END"
+    skipped = derive(staked.where("stake = 0"), reason=reason)
     store.commit(
         *recording.changes(recording.unless_stored(bets), rule),
         upsert(SKIPPED_CANDIDATES, skipped, instead_of=staked),
