@@ -98,6 +98,18 @@ def test_the_discount_and_the_strength_of_simulated_restaurants_are_recovered():
     assert parameters[0] == pytest.approx([0.4, 3], rel=0.25)
 
 
+def test_a_franchise_that_was_written_out_goes_on_with_the_same_draws():
+    (words, contexts), paths = np.random.default_rng(2).integers(8, size=(2, 3000)), np.arange(3000)
+    original = Franchise(words, np.ones(3000), [(0, paths, np.zeros(3000, int)), (1, paths, contexts)])
+    written, base, parameters = original.to_bytes(), np.full(8, 1 / 8), np.tile(restaurants.FIRST_PARAMETERS, (2, 1))
+    assert b"trapline" not in written, "a task can read it without the package"
+    restored = Franchise.from_bytes(written)
+    for franchise in (original, restored):
+        franchise.sweep(base, parameters, np.random.default_rng(0))
+    assert np.array_equal(restored.predict(base, parameters), original.predict(base, parameters))
+    assert (restored.tables < restored.customers).any()
+
+
 def counted(rows: list[tuple]) -> list[dict]:
     tokens = [[*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), None] for _, text, _ in rows]
     counts = Counter(token for (*_, held_out), own in zip(rows, tokens) if not held_out for token in own)

@@ -168,10 +168,10 @@ class _Block:
         if orders:
             self.franchise.admit(self.franchise.dish_of, _joined(orders, 1) - counts)
 
-    def restaurants(self) -> Franchise:
+    def restaurants(self) -> bytes:
         """All that sampling needs, which is much less than the block with its ways back to the shards."""
         del self.franchise.dish_of
-        return self.franchise
+        return self.franchise.to_bytes()
 
 
 def _resume(block: Franchise, seating: list[tuple] | None, totals: np.ndarray | None, blocks: int) -> np.ndarray:
@@ -220,8 +220,8 @@ class _Crown:
     def _sweep(self, blocks: RDD, parameters: np.ndarray, step: int) -> None:
         model, totals = self.model, self.totals[-1:]
 
-        def reseat(number: int, held: list[Franchise], earlier: list) -> dict:
-            block, seatings = held[0], earlier[0]["seatings"] if earlier else [None]
+        def reseat(number: int, held: list[bytes], earlier: list) -> dict:
+            block, seatings = Franchise.from_bytes(held[0]), earlier[0]["seatings"] if earlier else [None]
             elsewhere = _resume(block, seatings[-1], totals[0].value if totals else None, model.blocks)
             block.sweep(model.uniform(block.roots), parameters, model.generator(0, step, number))
             seatings = [*seatings, [*map(pack, block.seating())]][-model.settings.samples :]

@@ -8,6 +8,7 @@ number. See Teh, "A Bayesian Interpretation of Interpolated Kneser-Ney" (2006).
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
@@ -23,12 +24,18 @@ FIRST_PARAMETERS = (0.8, 1.0)
 DISCOUNTS, LOG_STRENGTHS = (0.01, 0.99), (-3.0, 12.0)
 
 
+def _stirling(discount: float, size: int) -> np.ndarray:
+    """At [c, t], the summed weights of all the ways to seat c customers at t tables."""
+    weights = np.zeros((size + 1, size + 1))
+    weights[0, 0], weights[1:, 1:] = 1, np.arange(size)[:, None] - discount * np.arange(1, size + 1)
+    for with_one_more, joining, opening in zip(weights[1:, 1:], weights[:, 1:], weights[:, :-1]):
+        with_one_more *= joining
+        with_one_more += opening
+    return weights
+
+
 def log_stirling(discount: float, size: int = TABULATED) -> np.ndarray:
-    """At [c, t], the log of the summed weights of all the ways to seat c customers at t tables."""
-    weights, given_up = np.zeros((size + 1, size + 1)), discount * np.arange(1, size + 1)
-    weights[0, 0] = 1
-    for seated in range(size):
-        weights[seated + 1, 1:] = weights[seated, :-1] + (seated - given_up) * weights[seated, 1:]
+    weights = _stirling(discount, size)
     return np.log(weights, out=np.full_like(weights, -np.inf), where=weights > 0)
 
 
@@ -51,14 +58,21 @@ def _draw_for_crowds(customers: np.ndarray, appeal: np.ndarray, discount: float,
 
 def draw_tables(customers: np.ndarray, appeal: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
     """Reseat each dish: t tables are as likely as their Stirling number times the ``appeal`` of a table to the t."""
-    tables, stirling, appeal = np.minimum(customers, 1), log_stirling(discount), np.maximum(appeal, 1e-30)
+    tables, appeal, left = np.minimum(customers, 1), np.maximum(appeal, 1e-30), np.flatnonzero(customers > 1)
+    by_tables = log_stirling(discount).T.copy()
     for width in 2 ** np.arange(1, TABULATED.bit_length()):
-        alike = np.flatnonzero((customers > width // 2) & (customers <= width))
-        weights = stirling[customers[alike], 1 : width + 1].T + np.outer(np.arange(width), np.log(appeal[alike]))
-        cumulative = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
-        tables[alike] += (cumulative < draw.random(len(alike)) * cumulative[-1]).sum(axis=0)
-    if (crowds := np.flatnonzero(customers > TABULATED)).size:
-        tables[crowds] = _draw_for_crowds(customers[crowds], appeal[crowds], discount, draw)
+        fits = customers[left] <= width
+        alike, left = left.compress(fits), left.compress(~fits)
+        weights = by_tables[1 : width + 1].take(customers[alike], axis=1)
+        weights += np.outer(np.arange(width, dtype=float), np.log(appeal[alike]))
+        weights -= weights.max(axis=0)
+        cumulative = np.exp(weights, out=weights)
+        # Row by row, this is several times faster than numpy's cumsum down short columns.
+        for row, above in zip(cumulative[1:], cumulative):
+            row += above
+        tables[alike] += (cumulative < draw.random(len(alike)) * cumulative[-1]).sum(axis=0, dtype=np.uint8)
+    if left.size:
+        tables[left] = _draw_for_crowds(customers[left], appeal[left], discount, draw)
     return tables
 
 
@@ -117,6 +131,18 @@ class Franchise:
         seated = np.bincount(self.restaurant[self.roots :], self.customers[self.roots :], opened)
         self.totals = np.stack([seated, seated]).astype(np.int64)
 
+    def to_bytes(self) -> bytes:
+        """Only the arrays. Sent as an object, a franchise would take the code of its class along on every hop."""
+        return pickle.dumps(vars(self) | dict(levels=[*map(tuple, self.levels)]), pickle.HIGHEST_PROTOCOL)
+
+    @classmethod
+    def from_bytes(cls, written: bytes) -> Franchise:
+        franchise, fields = cls.__new__(cls), pickle.loads(written)
+        # An unpickled array has a copy of its type, for which numpy's add.at takes a much slower path.
+        arrays = {name: held.view(held.dtype.type) for name, held in fields.items() if isinstance(held, np.ndarray)}
+        vars(franchise).update(fields | arrays, levels=[Level(*level) for level in fields["levels"]])
+        return franchise
+
     def seating(self) -> list[np.ndarray]:
         """All that a chain needs to go on from: per level, the tables of the unsure dishes."""
         return [self.tables[level.unsure] for level in self.levels]
@@ -134,9 +160,11 @@ class Franchise:
 
     def _reseat(self, level: Level, tables: np.ndarray) -> None:
         change = tables - self.tables[level.unsure]
-        self.tables[level.unsure] = tables
-        np.add.at(self.totals[1], self.restaurant[level.unsure], change)
-        self.admit(self.parent[level.unsure], change)
+        changed = np.flatnonzero(change != 0)
+        dishes, change = level.unsure[changed], change[changed]
+        self.tables[dishes] += change
+        np.add.at(self.totals[1], self.restaurant[dishes], change)
+        self.admit(self.parent[dishes], change)
 
     def _masses(self, dishes, chances: np.ndarray, parameters: np.ndarray) -> np.ndarray:
         """The numerators of the dishes' predictive probabilities, given the ``chances`` of their parents."""
@@ -189,7 +217,8 @@ class Franchise:
             return opening @ with_tables - arriving @ with_customers
 
         def of_dishes(discount: float) -> float:
-            return log_stirling(discount, seatings.max(initial=0) >> 32)[seatings >> 32, seatings & 0xFFFFFFFF] @ alike
+            weights = _stirling(discount, seatings.max(initial=0) >> 32)
+            return np.log(weights[seatings >> 32, seatings & 0xFFFFFFFF]) @ alike
 
         discount, strength = parameters
         discount = _slice_sample(lambda at: of_restaurants(at, strength) + of_dishes(at), discount, DISCOUNTS, draw)
