@@ -43,6 +43,15 @@ def test_texts_with_one_digest_are_still_told_apart(spark, monkeypatch):
     assert_same_rows(exact_duplicate_groups(given).drop("text_sha256"), expected.drop_columns("text_sha256"))
 
 
+def test_texts_without_a_copy_stay_out_of_the_comparison(spark, monkeypatch):
+    compared, compare = [], exact_dedup._classes
+    monkeypatch.setattr(exact_dedup, "_classes", lambda texts, keys: compared.append(texts) or compare(texts, keys))
+    rows = [(n, prose(n % 950)) for n in range(1000)]
+    found = by_key(exact_duplicate_groups(documents(spark, rows)), "doc_id", "keep_id", "group_size")
+    assert found == {n: (950 + n % 950, 2) if n % 950 < 50 else (n, 1) for n in range(1000)}
+    assert 100 <= compared[0].count() < 130
+
+
 def test_a_null_id_stays_only_where_there_is_no_other(spark):
     groups = exact_duplicate_groups(documents(spark, [(None, "a"), (-5, "A"), (None, "b")]))
     assert set(bag(groups, "doc_id", "keep_id", "kept")) == {(None, -5, False), (-5, -5, True), (None, None, True)}

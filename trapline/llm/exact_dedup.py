@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
 from trapline.llm.corpus import ROW_KEY, kept_once
-from trapline.operators.joins import hot_keys, lookup_join, salted_join
+from trapline.operators.joins import hot_keys, lookup_join, salted_join, sieved
 from trapline.session import materialize
 
 DIGEST = "unhex(sha2(content, 256))"
@@ -25,6 +25,10 @@ CONTENT = (
 )
 
 
+def _repeated(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("digest").count().where("count > 1").select("digest"))
+
+
 def _classes(contents: DataFrame, digests: DataFrame) -> DataFrame:
     """One row per distinct content: its ``digest``, the row key of its ``keeper`` and its ``group_size``.
 
@@ -41,18 +45,27 @@ def _classes(contents: DataFrame, digests: DataFrame) -> DataFrame:
     return classes.select("digest", "keeper", "group_size")
 
 
+def _with_class(digests: DataFrame, classes: DataFrame) -> DataFrame:
+    """A row whose digest has no class is alone with its content."""
+    joined = salted_join(digests, classes, "digest", "left")
+    return derive(joined, keeper="coalesce(keeper, row_key)", group_size="coalesce(group_size, 1)")
+
+
 def _groups(documents: DataFrame) -> DataFrame:
-    """Each row's ``row_key`` with the ``digest``, ``keeper`` and ``group_size`` of its content."""
+    """Each row's ``row_key`` with the ``digest``, ``keeper`` and ``group_size`` of its content.
+
+    A text whose digest occurs once has no copy to be compared with, so a sieve keeps it out of the shuffles.
+    """
     contents = derive(documents.selectExpr(ROW_KEY, f"{CONTENT} AS content"), digest=DIGEST)
     digests = materialize(contents.drop("content"))
-    classes = materialize(_classes(contents, digests))
-    collisions = materialize(classes.groupBy("digest").count().where("count > 1").select("digest"))
+    classes = materialize(_classes(sieved(contents, _repeated(digests), "digest"), digests))
+    collisions = _repeated(classes)
     if collisions.isEmpty():
-        return salted_join(digests, classes, "digest")
+        return _with_class(digests, classes)
     # Rows whose digest stands for several contents find their class by the content itself.
     doubtful = lookup_join(contents, collisions, "digest", "left_semi")
     spelled_out = classes.join(doubtful.selectExpr("row_key AS keeper", "content").distinct(), "keeper").drop("digest")
-    certain = salted_join(digests, classes.join(collisions, "digest", "left_anti"), "digest")
+    certain = _with_class(lookup_join(digests, collisions, "digest", "left_anti"), classes)
     return certain.unionByName(salted_join(doubtful, spelled_out, "content").drop("content"))
 
 
