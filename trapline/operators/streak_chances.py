@@ -1,23 +1,24 @@
 """The exact chance of a long losing run among bets that each have their own chance of winning.
 
-Until a run of the length in question has occurred, the state is the length of the current one. A piece of a sequence
-maps the state's distribution linearly, so the pieces of a long sequence are reduced to matrices side by side, and only
-those are multiplied in order.
+Until a run of the length in question has occurred, the state is the length of the current one. Every win resets it, so
+the state at the end of a long span of bets hardly depends on that at its start. All spans are therefore followed side
+by side from a guess, and then again from what the span before handed over, until the two agree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
 from trapline.operators.folds import fold_groups
-from trapline.operators.joins import lookup_join
+from trapline.operators.joins import join_for_count, lookup_join
 from trapline.operators.risk import BET_ORDER
+from trapline.operators.rows import stacked
 from trapline.operators.running import running_sums
 from trapline.session import materialize, ship_to_tasks
 
@@ -25,6 +26,9 @@ ship_to_tasks(__name__)
 
 BETS_PER_PIECE = 20_000
 
+# Two states agree if they differ by no more than rounding errors do. A result is off by at most this much per span.
+ROUNDING = 1e-14
+
 # The run lengths whose chances are reported, as formulas. Five to ten losses in a row are to be expected.
 RUNS = dict(prob_as_long="longest_streak", prob_5_or_more="5", prob_over_10="11")
 
@@ -48,26 +52,48 @@ def carried_through(states: np.ndarray, win_chances: np.ndarray) -> np.ndarray:
     return states
 
 
-def _matrices(lengths: pd.Series, win_chances: pd.Series) -> pd.Series:
-    pieces = zip(lengths, win_chances)
-    return pd.Series([carried_through(np.eye(length), chances).ravel() for length, chances in pieces], dtype=object)
+def _follow_span(pieces: Iterator[dict]) -> Iterator[dict]:
+    """The chance to get through a span without the run, and the state that it then leaves."""
+    first, survival = next(pieces), 1.0
+    state = entering = first["entering"] or [1.0]
+    for piece in chain([first], pieces):
+        reachable = min(piece["question"]["length"], len(state) + len(piece["chances"]))
+        (state,) = carried_through(np.pad(state, (0, reachable - len(state)))[None], np.array(piece["chances"])).clip(0)
+        survival *= (left := float(state.sum()))
+        state = (state[: np.flatnonzero(state / left > ROUNDING**2)[-1] + 1] / left).tolist() if left else [1.0]
+    yield dict(piece=first["piece"], entering=entering, next_piece=piece["piece"] + 1, leaving=state, survival=survival)
+
 
+def _chances_of_runs(pieces: DataFrame) -> DataFrame:
+    """The ``chance`` of each ``question``'s run, from its bets' ``chances`` in consecutively numbered pieces.
 
-def _chance_of_run(pieces: Iterator[dict]) -> Iterator[dict]:
-    state = None
-    for piece in pieces:
-        state = np.eye(1, piece["length"]) if state is None else state
-        if piece["is_matrix"]:
-            state = state @ np.reshape(piece["numbers"], (piece["length"], -1))
-        else:
-            state = carried_through(state, np.array(piece["numbers"]))
-    yield dict(chance=float(np.clip(1 - state.sum(), 0, 1)))
+    Spans double with every pass, and only for the questions still open. Two passes are the rule; more are needed only
+    where a span is not many times as long as the run.
+    """
+    columns = "piece long, entering array<double>, next_piece long, leaving array<double>, survival double"
+    gaps = "zip_with(leaving, entering, (handed, taken) -> abs(coalesce(handed, 0) - coalesce(taken, 0)))"
+    disagrees = f"survival * aggregate({gaps}, 0D, (total, gap) -> total + gap) > {ROUNDING}"
+    guessed, settled, place = derive(pieces, entering="CAST(NULL AS ARRAY<DOUBLE>)"), [], ["question", "piece"]
+    while True:
+        guessed = derive(guessed, span=f"piece div {2 ** len(settled)}")
+        spans = materialize(fold_groups(guessed, ["question", "span"], ["piece"], _follow_span, columns))
+        handed = spans.selectExpr("question", "next_piece AS piece", "leaving", "survival")
+        seams = handed.join(spans.where("span > 0").select(*place, "entering"), place)
+        still_open = materialize(seams.where(disagrees).select("question").distinct())
+        join = join_for_count(open_count := still_open.count())
+        settled.append(join(spans.select("question", "survival"), still_open, "question", "left_anti"))
+        if not open_count:
+            chance = F.greatest(1 - F.product("survival"), F.lit(0.0))
+            return stacked(*settled).groupBy("question").agg(chance.alias("chance"))
+        guesses = handed.selectExpr(*place, "leaving AS entering")
+        guessed = join(pieces, still_open, "question", "left_semi").join(guesses, place, "left")
 
 
 def streak_chances(bets: DataFrame, by: Sequence[str], bets_per_piece: int = BETS_PER_PIECE) -> DataFrame:
     """Per group and ``basis``: its ``longest_streak``, and the chances of one as long, of 5 or more and of over 10.
 
-    Bets that are pending or lack usable odds or a probability neither extend nor break a run.
+    Bets that are pending or lack usable odds or a probability neither extend nor break a run. A group of any length is
+    spread over tasks in pieces of ``bets_per_piece``.
     """
     usable = bets.where("won IS NOT NULL AND runner_odds >= 1 AND win_probability BETWEEN 0 AND 1")
     usable = usable.select(*BET_ORDER, "won", *named(group=f"struct({', '.join(by)})", **BASES))
@@ -82,13 +108,10 @@ def streak_chances(bets: DataFrame, by: Sequence[str], bets_per_piece: int = BET
         lookup_join(pieces, groups, "group")
         .selectExpr("*", f"explode(array_distinct(array({', '.join(RUNS.values())}))) AS length")
         .where("length BETWEEN 1 AND bets")
-        .selectExpr("group", "bets", "piece", "length", f"stack({len(BASES)}, {by_basis}) AS (basis, numbers)")
+        .selectExpr("group", "piece", "length", f"stack({len(BASES)}, {by_basis}) AS (basis, chances)")
+        .selectExpr("struct(group, basis, length) AS question", "piece", "chances")
     )
-    # A matrix is worth making only if it is one of several, and smaller than the chances that it stands for.
-    asked = derive(asked, is_matrix=f"bets >= {bets_per_piece} AND length <= sqrt(size(numbers))")
-    matrices = derive(asked.where("is_matrix"), numbers=F.pandas_udf(_matrices, "array<double>")("length", "numbers"))
-    reduced = matrices.unionByName(asked.where("NOT is_matrix"))
-    found = fold_groups(reduced, ["group", "basis", "length"], ["piece"], _chance_of_run, "chance double")
+    found = _chances_of_runs(asked).select("question.*", "chance")
     found = found.groupBy("group", "basis").agg(*named(found="map_from_entries(collect_list(struct(length, chance)))"))
     lines = derive(groups, basis=F.explode(F.lit(list(BASES)))).join(found, ["group", "basis"], "left")
     chances = {name: f"coalesce(found[{length}], IF({length} = 0, 1D, 0D))" for name, length in RUNS.items()}
