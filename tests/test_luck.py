@@ -9,9 +9,10 @@ from itertools import groupby, product
 import numpy as np
 import pytest
 
-from tests.rows import SIMPLE_MODELS, bet, exact, listing, prediction, snapshot
+from tests.rows import SIMPLE_MODELS, at, bet, exact, listing, prediction, snapshot
 from tests.support import assert_same_rows, load, records, run_sql
-from trapline.operators.evidence import weigh_claims
+from trapline.operators.evidence import weigh_by_race, weigh_claims
+from trapline.operators.folds import fold_groups
 from trapline.operators.streak_chances import carried_through, streak_chances
 from trapline.plans.rescoring import STRATEGY_LUCK, bet_confirmed_strategies
 from trapline.plans.risk import losing_streak_chances, sequential_edge_test
@@ -130,6 +131,29 @@ def test_a_verdict_stands_whatever_follows_and_wherever_the_blocks_fall(spark, t
     assert_same_rows(in_blocks, run_sql(odd_dir, SEQUENTIAL_EDGE_TEST))
 
 
+def test_with_several_bets_a_race_the_error_rates_hold_over_every_sequence_of_results(spark, tables):
+    backed = [(4,), (3, 6), (4, 5, 8), (2,), (3, 6), (5, 8), (4, 5, 8)]
+    fair = np.array([sum(1 / odds for odds in race) for race in backed])
+    claimed, results = np.minimum(1.4 * fair, (1 + fair) / 2), np.array(list(product([False, True], repeat=7)))
+    bets = [
+        bet(f"{n} {race} {dog}", str(race), dog, odds=odds, won=won and not dog, placed=race, venue=f"{n:03}")
+        for n, sequence in enumerate(results.tolist())
+        for race, won in enumerate(sequence)
+        for dog, odds in enumerate(backed[race])
+    ]
+    bets += [bet(f"certain {dog}", "certain", dog, odds=2, won=not dog, venue="000") for dog in range(2)]
+    given = read_table(spark, tables(bets=[*bets, bet("pending", venue="000")]), BETS)
+    found = records(weigh_by_race(given.selectExpr("*", "0.4D AS claimed_return"), ["venue"], 1, blocks=7), "venue")
+
+    totals = np.log(np.where(results, claimed / fair, (1 - claimed) / (1 - fair))).cumsum(axis=1)
+    assert [row["evidence"] for row in found] == pytest.approx(totals[:, -1], abs=1e-9)
+    for verdict, sign, truth in [("confirmed_at", 1, fair), ("rejected_at", -1, 1.4 * fair)]:
+        times = [row[verdict] for row in found]
+        assert times == [at(46 + int(reached.argmax())) if reached.any() else None for reached in sign * totals >= 1]
+        wrong = np.where(results, truth, 1 - truth).prod(axis=1) @ [time is not None for time in times]
+        assert 0.1 < wrong <= math.exp(-1)
+
+
 def longest_losing_run(results) -> int:
     return max((len(list(run)) for won, run in groupby(results) if not won), default=0)
 
@@ -168,3 +192,23 @@ def test_streak_chances_are_the_same_whole_and_in_pieces(spark, medium_dir, odd_
     for data_dir, chances in [(medium_dir, in_pieces), *whole]:
         found, expected = {row[:3]: list(row[3:]) for row in chances.collect()}, bet_by_bet(data_dir)
         assert found == {key: pytest.approx(values, abs=1e-12) for key, values in expected.items()}
+
+
+@pytest.mark.parametrize("hopeless", [range(0), range(2800, 6100)], ids=["long odds", "a stretch without a chance"])
+def test_a_long_session_with_long_runs_is_spread_over_tasks(spark, tables, monkeypatch, hopeless):
+    def counted(pieces, keys, *others):
+        most_pieces.append(pieces.groupBy(*keys).count().groupBy().max("count").first()[0])
+        return fold_groups(pieces, keys, *others)
+
+    draw, most_pieces = random.Random(5), []
+    chances = [0 if n in hopeless else draw.choice([0.01, 0.02, 0.04]) for n in range(13_000)]
+    bets = [
+        bet(f"{n:05}", odds=draw.choice([20, 50]), won=draw.random() < chance, win_probability=exact(chance))
+        for n, chance in enumerate(chances)
+    ]
+    data_dir = tables(bets=bets)
+    monkeypatch.setattr("trapline.operators.streak_chances.fold_groups", counted)
+    found = streak_chances(read_table(spark, data_dir, BETS), ["session_id", "strategy"], bets_per_piece=3000).collect()
+    expected = {key: pytest.approx(values, abs=1e-12) for key, values in bet_by_bet(data_dir).items()}
+    assert {row[:3]: list(row[3:]) for row in found} == expected
+    assert found[0].longest_streak > 150 and (hopeless or most_pieces == [1, 2])

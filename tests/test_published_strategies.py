@@ -1,5 +1,6 @@
 """Published strategies in use: beside other bets, within the bankroll, as a service and under review."""
 
+import math
 from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal
 from itertools import groupby
 
@@ -159,3 +160,27 @@ def test_losing_strategies_are_suspended_and_a_second_review_says_the_same(spark
             ("TOP", "Picky", 1, 0, "TOO_EARLY"),
         }
         assert [read_table(spark, out, table).count() for table in (CONFIRMED_STRATEGIES, STRATEGY_REVIEW)] == [3, 5]
+
+
+def test_by_the_evidence_a_short_loss_is_borne_and_a_long_one_suspends_for_good(spark, tables, out):
+    feeds = dict(
+        market_catalogue=[listing(n, f"{n:02}", start=n, venue="Picky") for n in range(12)],
+        market_books=[snapshot(n, f"{n:02}") for n in range(12)],
+    )
+    data_dir = tables(**season() | feeds)
+    bet_confirmed_strategies(spark, data_dir, out, **SEARCH)
+
+    def reviewed_after(winners: dict[int, int]) -> dict:
+        results = [snapshot(100 + n, f"{n:02}", 45 + n, winners=[dog]) for n, dog in winners.items()]
+        add_file(data_dir, "market_books", results)
+        review = review_published_strategies(spark, data_dir, out, min_settled=2, decisive_evidence=3)
+        assert read_table(spark, out, CONFIRMED_STRATEGIES).count() == review.where("verdict != 'SUSPEND'").count()
+        return review.where("bet_mode = 'TOP' AND venue = 'Picky'").first().asDict()
+
+    early = reviewed_after({0: 1, 1: 1})
+    per_loss = math.log(1 / 2)
+    assert (early["live_profit"], early["verdict"]) == (-20, "TOO_EARLY")
+    assert early["evidence"] == pytest.approx(2 * per_loss)
+    late = reviewed_after({n: 1 if n < 7 else 2 for n in range(2, 12)})
+    assert (late["verdict"], late["rejected_at"]) == ("SUSPEND", at(44 + math.ceil(-3 / per_loss)))
+    assert late["live_profit"] > 0

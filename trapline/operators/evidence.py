@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from trapline.functions.expressions import named
+from trapline.functions.expressions import derive, named
 from trapline.operators.risk import BET_ORDER
 from trapline.operators.running import running_sums
 
@@ -22,6 +22,11 @@ def _evidence(chance: str) -> str:
     return f"CAST(ln(IF(won, ({chance}) * odds, (1 - {chance}) / (1 - 1 / odds))) AS DECIMAL(22,18))"
 
 
+def _check(decisive: float) -> None:
+    if decisive <= 0:
+        raise ValueError(f"the decisive evidence must be positive, not {decisive}")
+
+
 def weigh_claims(
     bets: DataFrame, segment_by: Sequence[str], decisive: float = DECISIVE_EVIDENCE, blocks: int | None = None
 ) -> DataFrame:
@@ -30,8 +35,7 @@ def weigh_claims(
     Only settled bets for which both claims are real probabilities count. Later bets add to ``final_evidence`` but never
     change the ``verdict``. A segment's bets are summed in blocks, so none passes through one task.
     """
-    if decisive <= 0:
-        raise ValueError(f"the decisive evidence must be positive, not {decisive}")
+    _check(decisive)
     segments = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in segment_by)
     usable = bets.where("won IS NOT NULL AND runner_odds > 1.1 AND win_probability > 0 AND win_probability < 1")
     by_segment = usable.selectExpr(
@@ -59,3 +63,31 @@ def weigh_claims(
         "CAST(stop.evidence AS DOUBLE) AS stop_evidence",
         "CAST(final AS DOUBLE) AS final_evidence",
     )
+
+
+def weigh_by_race(
+    bets: DataFrame, key: Sequence[str], decisive: float = DECISIVE_EVIDENCE, blocks: int | None = None
+) -> DataFrame:
+    """Test the ``claimed_return`` of each key's bets, 0.1 for ten percent, when several may be on the same race.
+
+    Only one runner wins, so a race counts as a single bet that one of those backed does. Races are taken as their
+    results came in. Returns the final ``evidence``, and when it first became decisive: ``confirmed_at`` for the claim
+    and ``rejected_at`` against it. Either happens wrongly with a chance of at most e to the minus ``decisive``, however
+    long the bets go on, so an edge that was confirmed and then fades can still be rejected.
+
+    A claim takes a race's chance at most half-way to certainty, so that no single loss refutes an extravagant one.
+    Pending bets do not count, nor does a race in which so much is backed that even the prices make a win certain.
+    """
+    _check(decisive)
+    order = ["result_checked_time", "market_id"]
+    settled = bets.where("won IS NOT NULL AND runner_odds > 1").groupBy(*key, "claimed_return", *order)
+    races = settled.agg(*named(won="bool_or(won)", odds="round(1 / sum(1D / runner_odds), 12)"))
+    telling = derive(races.where("odds > 1"), chance="least((1 + claimed_return) / odds, (1 + 1 / odds) / 2)")
+    so_far = running_sums(telling, key, order, blocks, place="1L", evidence=_evidence("chance"))
+    return so_far.groupBy(*key).agg(
+        *named(
+            evidence="CAST(max_by(evidence, place) AS DOUBLE)",
+            confirmed_at=f"min(IF(evidence >= {decisive}, result_checked_time, NULL))",
+            rejected_at=f"min(IF(evidence <= -{decisive}, result_checked_time, NULL))",
+        )
+    )

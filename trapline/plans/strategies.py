@@ -12,6 +12,7 @@ from trapline.functions.expressions import derive, named
 from trapline.functions.money import TOTAL, percent, total
 from trapline.operators import processing
 from trapline.operators.bankroll import session_positions, staked_within, with_growth_portions
+from trapline.operators.evidence import weigh_by_race
 from trapline.operators.rows import stacked
 from trapline.operators.segments import covered_runners, coverings, most_profitable
 from trapline.operators.settlement import pay_bets, race_results
@@ -38,12 +39,19 @@ SESSION_BANKROLLS = Table(
     dict(session_id="string", bets="bigint", final_bankroll=TOTAL, open_stakes=TOTAL, stopped_at=TIME),
 )
 
+RESULT = ("runner_odds", "stake", "won", "profit", "result_checked_time")
+
 LIVE_RECORD = dict(settled_bets="bigint", wins="bigint", pending_bets="bigint", live_profit=TOTAL)
 
+EVIDENCE = dict(evidence="double", confirmed_at=TIME, rejected_at=TIME)
+
 STRATEGY_REVIEW = CONFIRMED_STRATEGIES.renamed("strategy_review").with_columns(
-    **LIVE_RECORD, live_roi_pct="double", verdict="string"
+    **LIVE_RECORD, live_roi_pct="double", verdict="string", **EVIDENCE
 )
 
+# A strategy is held to the return with which it was confirmed. Under ten percent, a test would hardly ever end.
+CLAIMED_RETURN = "greatest(try_divide(CAST(confirmed_profit AS DOUBLE), confirmed_bets * stake), 0.1D)"
+
 USUAL_SEGMENT = "venue string, race_grade string, field_size int, distance_class string"
 
 
@@ -99,6 +107,7 @@ def review_published_strategies(
     output_dir: str | None = None,
     *,
     min_settled: int = BETS_TO_REEVALUATE,
+    decisive_evidence: float | None = None,
     bet_from: datetime = BET_FROM,
     target_minutes: int = 1,
 ) -> DataFrame:
@@ -107,6 +116,10 @@ def review_published_strategies(
     A bet counts in full for every strategy that covers it. One with a loss after ``min_settled`` settled bets leaves
     the published set, and the betting jobs no longer use it. ``strategy_review`` keeps the whole set with its verdicts,
     and suspended strategies are reviewed again each time. If nothing has been published, they are confirmed first.
+
+    A good strategy is often behind at some point, so frequent reviews would suspend it. With ``decisive_evidence``, a
+    sequential test of its confirmed return against breaking even gives the verdict instead, and its figures are
+    returned too. At 3, under one in twenty strategies that earn what they claim is ever suspended.
     """
     store, key = Store(spark, output_dir, data_dir), list(CONFIRMED_STRATEGIES.key)
     scorer, rule, published = system_in_use(store, bet_from)
@@ -114,7 +127,8 @@ def review_published_strategies(
     races = materialize(races_from(spark, data_dir, bet_from, target_minutes))
     covering = materialize(coverings(materialize(processing.score_races(races, scorer)), strategies, rule))
     bets = pay_bets(_with_winners(most_profitable(covering), races, data_dir))
-    outcomes = covering.select(*PREDICTIONS.key, *key).join(bets.drop(*key), list(PREDICTIONS.key))
+    claims = covering.select(*PREDICTIONS.key, *key, *named(claimed_return=CLAIMED_RETURN))
+    outcomes = claims.join(materialize(bets.select(*PREDICTIONS.key, *RESULT)), list(PREDICTIONS.key))
     record = outcomes.groupBy(*key).agg(
         *named(
             settled_bets="count(won)",
@@ -125,12 +139,16 @@ def review_published_strategies(
         )
     )
     verdict = f"IF(settled_bets < {min_settled}, 'TOO_EARLY', IF(live_profit < 0, 'SUSPEND', 'KEEP'))"
+    figures = ["threshold_pct", "confirmed_bets", "confirmed_profit", *LIVE_RECORD, "live_roi_pct", "verdict"]
+    if decisive_evidence is not None:
+        record = record.join(weigh_by_race(outcomes, key, decisive_evidence), key, "left")
+        verdict = "IF(rejected_at IS NOT NULL, 'SUSPEND', IF(confirmed_at IS NULL, 'TOO_EARLY', 'KEEP'))"
+        figures.extend(EVIDENCE)
     review = materialize(derive(strategies.join(record, key, "left").fillna(0, list(LIVE_RECORD)), verdict=verdict))
     store.commit(
         replace(STRATEGY_REVIEW, review),
         replace(CONFIRMED_STRATEGIES, review.where("verdict != 'SUSPEND'")),
         replace(SUSPENDED_STRATEGIES, review.where("verdict = 'SUSPEND'")),
     )
-    figures = ("threshold_pct", "confirmed_bets", "confirmed_profit", *LIVE_RECORD, "live_roi_pct", "verdict")
     described = derive(store.read(STRATEGY_REVIEW), fixed=f"from_json(segment, '{USUAL_SEGMENT}')")
     return described.select("bet_mode", "dims", "fixed.*", *figures)
