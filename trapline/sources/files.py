@@ -65,6 +65,11 @@ class Folder:
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(location).toString()
 
+    @property
+    def mounted_at(self) -> str | None:
+        """The path by which the operating system knows the folder, if it does."""
+        return self._locate(".").toUri().getPath() if self.path.startswith("file:") else None
+
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -2,18 +2,26 @@
 
 The files are ``<table>_<format>/session=<id>/part-<range>-<number>.<format>``. When a range of the table changes, its
 files are written again under the same names, each whole or not at all, and one whose records are all gone is left
-empty. No path is ever removed, and no file of another name is touched.
+empty. No path is ever removed, and no file of another name is touched, except a rewritten file's checksum.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections import defaultdict
-from itertools import count
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from itertools import count, groupby, pairwise
+from typing import BinaryIO
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapline.functions.expressions import derive
+from trapline.functions.expressions import derive, literal_table, named
+from trapline.operators.rows import stacked
 from trapline.session import concurrently
 from trapline.sources.files import RANGE_FOLDER, Folder, range_of
 from trapline.sources.schemas import Table
@@ -49,6 +57,87 @@ def _session_folder(session_id: Column) -> Column:
 def export(output: Folder, table: Table, rows: DataFrame, before: DataFrame | None) -> None:
     """Write the files of some ranges, given all the ``rows`` that those have now and any that they had ``before``."""
     places = {SESSION_FOLDER: _session_folder(F.col("session_id")), RANGE_FOLDER: range_of(table).cast("string")}
+    write = _write_in_tasks if output.mounted_at else _write_and_rename
+    write(output, table, rows, before, places)
+
+
+def _lines_by_file(table: Table, rows: DataFrame, before: DataFrame | None, places: Mapping[str, Column]) -> DataFrame:
+    """Each record as a line of every format, with the records of a ``file`` together in one task.
+
+    A session's range has so many ``files``, whose names are its ``stem`` and a number. Rows without a line stand for
+    the files that have to be written even if no record falls to them.
+    """
+    placed = rows.select(*named(**places, record=F.struct(*table.columns)))
+    sizes = placed.groupBy(*places).agg(*named(files=f"ceil(count(*) / {MAX_RECORDS_PER_FILE})")).where("files > 1")
+    placed = stacked(placed, before.select(*named(**places)).distinct()) if before else placed
+    if crowded := sizes.collect():
+        crowded = literal_table(rows.sparkSession, crowded, dict(sizes.dtypes))
+        placed = placed.join(F.broadcast(crowded), list(places), "left").fillna({"files": 1})
+        by_key = f"pmod(xxhash64({', '.join(f'record.{name}' for name in table.key)}), files)"
+        placed = stacked(derive(placed, serial=by_key), derive(crowded, serial="explode(sequence(0, files - 1))"))
+    else:
+        placed = derive(placed, files="1", serial="0")
+    ordered = placed.repartition(*places, "serial").sortWithinPartitions(*places, "serial")
+
+    def line(file_format: str) -> Column:
+        text = dict(json=F.to_json, csv=F.to_csv)[file_format]("record", FORMAT_OPTIONS[file_format])
+        return F.when(F.col("record").isNotNull(), F.concat(text, F.lit("\n")).cast("binary"))
+
+    stem = f"concat('{SESSION_FOLDER}=', {SESSION_FOLDER}, '/part-', {RANGE_FOLDER}, '-')"
+    lines = {file_format: line(file_format) for file_format in table.exports}
+    return ordered.select("files", *named(stem=stem, file=f"concat({stem}, serial)", **lines))
+
+
+def _write_in_tasks(
+    output: Folder, table: Table, rows: DataFrame, before: DataFrame | None, places: Mapping[str, Column]
+) -> None:
+    """Write to a mounted folder, where each task gives its files their names itself.
+
+    There is a file or more for every session. Spark's writer would start several processes for each, to set
+    permissions, and leave them all for the driver to rename.
+    """
+    folders = {file_format: f"{output.mounted_at}/{table.name}_{file_format}" for file_format in table.exports}
+    headers = dict(json=b"", csv=f"{','.join(table.columns)}\n".encode())
+
+    @contextmanager
+    def rewritten(path: str) -> Iterator[BinaryIO]:
+        folder, name = os.path.split(path)
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/.{uuid.uuid4().hex}.draft", "xb") as draft:
+            yield draft
+        # Hadoop refuses a file whose checksum is outdated, but passes over an empty one.
+        if os.path.exists(checksum := f"{folder}/.{name}.crc"):
+            os.truncate(checksum, 0)
+        os.replace(draft.name, path)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in pairwise([0, *pc.run_end_encode(batch["file"]).run_ends.to_pylist()]):
+                yield batch[start:end]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_file = groupby(pieces(batches), lambda piece: [piece[name][0].as_py() for name in ("file", "stem", "files")])
+        for (file, stem, files), its_pieces in by_file:
+            with ExitStack() as stack:
+                drafts = {kind: stack.enter_context(rewritten(f"{folders[kind]}/{file}.{kind}")) for kind in folders}
+                for piece in its_pieces:
+                    for kind, draft in drafts.items():
+                        if lines := b"".join(filter(None, piece[kind].to_numpy(zero_copy_only=False))):
+                            draft.write(lines if draft.tell() else headers[kind] + lines)
+            for kind in folders if file == f"{stem}0" else ():
+                further = (f"{folders[kind]}/{stem}{serial}.{kind}" for serial in count(files))
+                while os.path.exists(path := next(further)):
+                    with rewritten(path):
+                        pass
+        return iter(())
+
+    _lines_by_file(table, rows, before, places).mapInArrow(write, "file string").collect()
+
+
+def _write_and_rename(
+    output: Folder, table: Table, rows: DataFrame, before: DataFrame | None, places: Mapping[str, Column]
+) -> None:
+    """Write drafts with Spark's writer, which reaches any file system, and then give them their names."""
     vacated = derive(before, **places).select(*places).distinct().collect() if before else []
     # Rebalancing gives a small session one file per range and spreads a huge one over many tasks.
     placed = derive(rows, **places).hint("rebalance", *places)
@@ -71,6 +160,14 @@ def export(output: Folder, table: Table, rows: DataFrame, before: DataFrame | No
     concurrently(rows.sparkSession, write, table.exports)
 
 
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """A session that lists and reads many small files in each task; by default every folder is a task of its own."""
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 2 * cores)
+    session.conf.set("spark.sql.files.openCostInBytes", "128k")
+    return session
+
+
 def read_export(
     spark: SparkSession, output_dir: str, table: Table, file_format: str, session_id: str | None = None
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from trapline.functions.expressions import named
 from trapline.operators.rows import stacked
-from trapline.session import concurrently
-from trapline.sources.plain_files import read_export
+from trapline.session import concurrently, materialize
+from trapline.sources.plain_files import for_small_files, read_export
 from trapline.sources.schemas import FULL_BETS, PREDICTION_LOG, RACE_RECORDS, TIME, Table
 from trapline.sources.scopes import within
 from trapline.sources.store import Change, Store, upsert
@@ -87,10 +87,11 @@ def log_changes(records: Mapping[str, DataFrame], instead_of: Mapping[str, DataF
 
 def log_checksums(store: Store) -> DataFrame:
     """Read the logs back from their plain files and describe them per session, log and format."""
+    session = for_small_files(store.spark)
 
     def read_back(log_and_format: tuple[str, str]) -> DataFrame:
         name, file_format = log_and_format
-        return read_export(store.spark, store.folder.path, LOG_TABLES[name], file_format).selectExpr(
+        return read_export(session, store.folder.path, LOG_TABLES[name], file_format).selectExpr(
             "session_id",
             f"'{name}' AS log_name",
             f"'{file_format}' AS file_format",
@@ -101,7 +102,7 @@ def log_checksums(store: Store) -> DataFrame:
 
     files = [(name, file_format) for name, log in LOGS.items() for file_format in log.file_formats]
     records = stacked(*concurrently(store.spark, read_back, files))
-    return records.groupBy("session_id", "log_name", "file_format").agg(
+    checksums = records.groupBy("session_id", "log_name", "file_format").agg(
         *named(
             records="count(*)",
             markets="count(DISTINCT market_id)",
@@ -109,3 +110,4 @@ def log_checksums(store: Store) -> DataFrame:
             price_total="sum(price)",
         )
     )
+    return materialize(checksums, store.spark)
