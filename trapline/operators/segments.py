@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from trapline.functions.times import RACE_TIME_PARTS
 from trapline.operators import search
 from trapline.operators.joins import lookup_join
 from trapline.operators.strategy import CONFIRMED, band_strategy, top_runners
+from trapline.session import materialize
 
 # What tells of a bet how many strategies called for it, and which of them has earned the most.
 COVER = dict(strategies="bigint", bet_mode="string", dims="int", threshold_pct="int", confirmed_profit=TOTAL)
@@ -32,6 +34,10 @@ def with_segment(strategies: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return derive(derive(strategies, dims=f"dims % {2 ** len(dimensions)}"), segment=f"CASE dims {branches} END")
 
 
+def _with_dimensions(runners: DataFrame, rule: BettingRule) -> DataFrame:
+    return derive(runners, distance_class=distance_class("distance"), strategy=band_strategy(rule), **RACE_TIME_PARTS)
+
+
 def in_both_modes(scored: DataFrame, rule: BettingRule, runner_order: str = "prediction_id") -> DataFrame:
     """Every runner with ``bet_mode`` ANY and each race's pick again with TOP, with all that a segment may fix.
 
@@ -39,7 +45,7 @@ def in_both_modes(scored: DataFrame, rule: BettingRule, runner_order: str = "pre
     """
     picks = top_runners(scored, *scored.columns, runner_order=runner_order)
     modes = derive(scored, bet_mode="'ANY'").unionByName(derive(picks, bet_mode="'TOP'"))
-    return derive(modes, distance_class=distance_class("distance"), strategy=band_strategy(rule), **RACE_TIME_PARTS)
+    return _with_dimensions(modes, rule)
 
 
 def confirmed_strategies(
@@ -57,24 +63,47 @@ def confirmed_strategies(
     return both.where("searched_bets IS NOT NULL AND confirmed_bets IS NOT NULL")
 
 
-def coverings(scored: DataFrame, strategies: DataFrame, rule: BettingRule) -> DataFrame:
-    """Each priced runner of assembled fields with each stored strategy that covers it.
+class Covering(NamedTuple):
+    """Priced ``runners``, once per mode with their ``kind``, and for each kind the ``strategies`` that cover it."""
+
+    runners: DataFrame
+    strategies: DataFrame
+
+
+def coverings(scored: DataFrame, strategies: DataFrame, rule: BettingRule) -> Covering:
+    """Which stored strategies cover the priced runners of assembled fields.
 
-    A runner is looked up once per set of fixed dimensions, and never compared with every strategy.
+    Runners that agree in mode, in every dimension that some strategy fixes and in the highest threshold that they reach
+    are of one kind. Hundreds of strategies may cover a runner, so they are paired with kinds and never with runners. A
+    kind is looked up once per set of fixed dimensions.
     """
-    fixed_sets = sorted(row[0] for row in strategies.selectExpr("json_object_keys(segment)").distinct().collect())
-    segments = f"explode(array({', '.join(map(segment_text, fixed_sets or [()]))}))"
-    priced = in_both_modes(scored, rule, "runner_no").where("runner_odds IS NOT NULL")
-    keyed = derive(derive(priced, segment=segments), kind="struct(bet_mode, segment)")
-    return lookup_join(
-        keyed.select("kind", *scored.columns), derive(strategies, kind="struct(bet_mode, segment)"), "kind"
-    ).where("calibrated_prob >= threshold_pct / 100")
+    in_use = strategies.selectExpr("json_object_keys(segment)", "threshold_pct").dropna().distinct().collect()
+    fixed_sets = sorted({tuple(fixed) for fixed, _ in in_use}) or [()]
+    thresholds = sorted({pct for _, pct in in_use}, reverse=True) or [0]
+    reached = " ".join(f"WHEN calibrated_prob >= {pct} / 100 THEN {pct}" for pct in thresholds)
+    traits = [*sorted({name for fixed in fixed_sets for name in fixed}), "reached"]
+    kind = f"struct(bet_mode, struct({', '.join(traits)}) AS traits) AS kind"
 
+    def eligible(runners: DataFrame) -> DataFrame:
+        return derive(runners, reached=f"CASE {reached} END").where("runner_odds IS NOT NULL AND reached IS NOT NULL")
 
-def most_profitable(covering: DataFrame) -> DataFrame:
+    segments = f"explode(array({', '.join(map(segment_text, fixed_sets))})) AS segment"
+    alike = eligible(_with_dimensions(scored, rule)).select(*traits).distinct()
+    found = lookup_join(alike.selectExpr(f"struct({', '.join(traits)}) AS traits", segments), strategies, "segment")
+    found = derive(found.where("traits.reached >= threshold_pct"), kind="struct(bet_mode, traits)").drop("traits")
+    return Covering(eligible(in_both_modes(scored, rule, "runner_no")).selectExpr(kind, *scored.columns), found)
+
+
+def most_profitable(covering: Covering) -> DataFrame:
     """:func:`coverings` as decisions to bet each runner once, by its best strategy. ``strategies`` counts them all."""
-    best = "min_by(struct(*), struct(-confirmed_profit, dims, threshold_pct, bet_mode))"
-    runners = covering.groupBy("market_id", "selection_id").agg(*named(best=best, strategies="count(*)"))
+
+    def best(rows: DataFrame) -> str:
+        kept = ", ".join(name for name in rows.columns if name not in ("kind", "strategies"))
+        return f"min_by(struct({kept}), struct(-confirmed_profit, dims, threshold_pct, bet_mode))"
+
+    kinds = covering.strategies.groupBy("kind").agg(*named(best=best(covering.strategies), strategies="count(*)"))
+    modes = lookup_join(covering.runners, materialize(kinds.select("kind", "best.*", "strategies")), "kind")
+    runners = modes.groupBy("market_id", "selection_id").agg(*named(best=best(modes), strategies="sum(strategies)"))
     return derive(
         runners.select("best.*", "strategies"),
         win_probability="calibrated_prob",

@@ -13,6 +13,7 @@ from trapline.functions.money import TOTAL, percent, total
 from trapline.operators import processing
 from trapline.operators.bankroll import session_positions, staked_within, with_growth_portions
 from trapline.operators.evidence import weigh_by_race
+from trapline.operators.joins import lookup_join
 from trapline.operators.rows import stacked
 from trapline.operators.segments import covered_runners, coverings, most_profitable
 from trapline.operators.settlement import pay_bets, race_results
@@ -125,15 +126,18 @@ def review_published_strategies(
     scorer, rule, published = system_in_use(store, bet_from)
     strategies = stacked(published, store.read(SUSPENDED_STRATEGIES))
     races = materialize(races_from(spark, data_dir, bet_from, target_minutes))
-    covering = materialize(coverings(materialize(processing.score_races(races, scorer)), strategies, rule))
+    covering = coverings(materialize(processing.score_races(races, scorer)), strategies, rule)
     bets = pay_bets(_with_winners(most_profitable(covering), races, data_dir))
-    claims = covering.select(*PREDICTIONS.key, *key, *named(claimed_return=CLAIMED_RETURN))
-    outcomes = claims.join(materialize(bets.select(*PREDICTIONS.key, *RESULT)), list(PREDICTIONS.key))
-    record = outcomes.groupBy(*key).agg(
+    kinds = covering.runners.select(*PREDICTIONS.key, "kind")
+    outcomes = kinds.join(materialize(bets.select(*PREDICTIONS.key, *RESULT)), list(PREDICTIONS.key))
+    claims = covering.strategies.select("kind", *key, *named(claimed_return=CLAIMED_RETURN))
+    by_kind = outcomes.groupBy("kind", "won").agg(*named(bets="count(*)", stake="sum(stake)", profit="sum(profit)"))
+    by_strategy = claims.join(by_kind, "kind").groupBy(*key)
+    record = by_strategy.agg(
         *named(
-            settled_bets="count(won)",
-            wins="count_if(won)",
-            pending_bets="count_if(won IS NULL)",
+            settled_bets="sum(IF(won IS NULL, 0, bets))",
+            wins="sum(IF(won, bets, 0))",
+            pending_bets="sum(IF(won IS NULL, bets, 0))",
             live_profit=total("profit"),
             live_roi_pct=percent("sum(profit)", total("stake", "won IS NOT NULL")),
         )
@@ -141,7 +145,8 @@ def review_published_strategies(
     verdict = f"IF(settled_bets < {min_settled}, 'TOO_EARLY', IF(live_profit < 0, 'SUSPEND', 'KEEP'))"
     figures = ["threshold_pct", "confirmed_bets", "confirmed_profit", *LIVE_RECORD, "live_roi_pct", "verdict"]
     if decisive_evidence is not None:
-        record = record.join(weigh_by_race(outcomes, key, decisive_evidence), key, "left")
+        claimed = lookup_join(outcomes, materialize(claims), "kind").drop("kind")
+        record = record.join(weigh_by_race(claimed, key, decisive_evidence), key, "left")
         verdict = "IF(rejected_at IS NOT NULL, 'SUSPEND', IF(confirmed_at IS NULL, 'TOO_EARLY', 'KEEP'))"
         figures.extend(EVIDENCE)
     review = materialize(derive(strategies.join(record, key, "left").fillna(0, list(LIVE_RECORD)), verdict=verdict))
