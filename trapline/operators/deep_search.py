@@ -2,35 +2,135 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
+from trapline.functions.money import from_cents, percent
 from trapline.operators import search
-from trapline.operators.joins import lookup_join
+from trapline.operators.joins import lookup_join, sieved
+from trapline.operators.rows import spread
 from trapline.session import materialize
 
+# Tasks search up to this many variables among their own cells, if a segment's cells then cannot exceed this number.
+MAX_INNER_VARIABLES, MAX_SEGMENT_CELLS = 6, 2**23
+
+# Segments are dealt into parts of about this many cells.
+CELLS_PER_PART = 25_000
+
+
+def _inner_variables(cells: DataFrame, variables: Sequence[str], thresholds: int) -> list[str]:
+    """The variables with the fewest values. At least one other is left by which to divide the work."""
+    counts = cells.agg(*map(F.approx_count_distinct, variables)).first()
+    inner, combinations = [], thresholds
+    for count, name in sorted(zip(counts, variables))[:-1][:MAX_INNER_VARIABLES]:
+        combinations *= count + 1
+        if combinations <= MAX_SEGMENT_CELLS:
+            inner.append(name)
+    return inner
+
+
+def _refined(
+    cells: DataFrame, outer: Sequence[str], inner: Sequence[str], thresholds: Sequence[int], min_bets: int
+) -> DataFrame:
+    """The frequent strategies that add any ``inner`` conditions to the cells' segments of ``outer`` ones.
+
+    Each is compared with the parents that drop an inner condition, since those are sums of the same cells.
+    """
+    steps, measures = np.unique(thresholds), search.MEASURES
+    condition_sets = search.subsets(inner, range(len(inner) + 1))
+
+    def split(segments: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.unique(segments.astype(np.int64) << 32 | values, return_inverse=True)[1]
+
+    def earns_more(profit: np.ndarray, bets: np.ndarray, other_profit: np.ndarray, others: np.ndarray) -> np.ndarray:
+        # Products may wrap around, but their difference is exact unless it is so large that doubles tell its sign.
+        rough = profit.astype(float) * others - other_profit.astype(float) * bets
+        return np.where(np.abs(rough) < 2.0**62, profit * others - other_profit * bets > 0, rough > 0)
+
+    def refine(part: pa.Table) -> pa.Table:
+        values = {name: part[name].combine_chunks() for name in (*outer, *inner)}
+        codes = {name: one.dictionary_encode().indices.fill_null(-1).to_numpy() + 1 for name, one in values.items()}
+        amounts = np.array([part[name].to_numpy() for name in measures])
+        reached, roots = np.searchsorted(steps, part["reached"].to_numpy()), np.zeros(len(part), np.int64)
+        for name in outer:
+            roots = split(roots, codes[name])
+
+        segment_of, totals, found = {}, {}, []
+        for fixed in condition_sets:
+            rows, segments = np.arange(len(part)), roots
+            if fixed:
+                rows = np.flatnonzero((segment_of[fixed[:-1]] >= 0) & (codes[fixed[-1]] > 0))
+                segments = split(segment_of[fixed[:-1]][rows], codes[fixed[-1]][rows])
+            bets, wins = (np.bincount(segments, amount[rows]) for amount in amounts[:2])
+            stays = (bets >= min_bets) & (wins > 0)
+            rows, segments = rows[stays[segments]], (stays.cumsum() - 1)[segments[stays[segments]]]
+            segment_of[fixed], examples = np.full(len(part), -1, np.int32), np.zeros(stays.sum(), np.int64)
+            segment_of[fixed][rows], examples[segments] = segments, rows
+
+            sums = np.zeros((len(measures), len(examples), len(steps)), np.int64)
+            for summed, amount in zip(sums, amounts):
+                np.add.at(summed.reshape(-1), segments * len(steps) + reached[rows], amount[rows])
+            totals[fixed] = sums = sums[..., ::-1].cumsum(axis=2)[..., ::-1]
+            segment, step = np.nonzero((sums[0] >= min_bets) & (sums[1] > 0))
+            own, example = sums[:, segment, step], examples[segment]
+
+            improves, parent_roi = own[3] > 0, np.full(len(step), np.nan)
+            for dropped in fixed:
+                parent = tuple(name for name in fixed if name != dropped)
+                bets, _, staked, profit = totals[parent][:, segment_of[parent][example], step]
+                improves &= earns_more(own[3], own[0], profit, bets)
+                parent_roi = np.fmax(parent_roi, 100.0 * profit / np.where(staked == 0, np.nan, staked))
+            columns = {name: pa.nulls(len(step), one.type) for name, one in values.items()}
+            columns |= {name: values[name].take(example) for name in (*outer, *fixed)}
+            columns |= dict(zip(measures, own), threshold_pct=steps[step].astype(np.int32), may_improve=improves)
+            columns["parent_roi_pct"] = pa.array(parent_roi, mask=np.isnan(parent_roi) | ~improves)
+            found.append(pa.table(columns))
+        return pa.concat_tables(found).combine_chunks()
+
+    schema = "".join(f"{name} {kind}, " for name, kind in cells.select(*outer, *inner, *measures).dtypes)
+    parts = max(math.ceil(cells.count() / CELLS_PER_PART), 1)
+    dealt = derive(cells, _part=f"pmod(xxhash64({', '.join(outer)}), {parts})").groupBy("_part")
+    return dealt.applyInArrow(refine, f"{schema}threshold_pct int, may_improve boolean, parent_roi_pct double")
+
 
 def frequent_strategies(
     wagers: DataFrame, variables: Sequence[str], thresholds: Sequence[int], min_bets: int
 ) -> DataFrame:
     """Every segment and threshold with at least ``min_bets`` wagers and a win. A variable that is not fixed is null.
 
-    The variables are settled one at a time. Each cell either keeps its value as a condition or forgets it, and cells
-    that have become alike merge. A further condition can only take bets away, so a segment with too few, or with no
-    win, is dropped at once, along with all that would have grown from it.
+    The variables with the most values are settled one at a time. Each cell either keeps its value as a condition or
+    forgets it, and cells that have become alike merge. A further condition can only take bets away, so a segment with
+    too few, or with no win, is dropped at once, along with all that would have grown from it. The cells would nearly
+    double with each of the other variables, so those are tried within the task that holds a segment.
+
+    A strategy ``may_improve`` if it is profitable and beats the parents that this task has seen, of which the best has
+    ``parent_roi_pct``. ``uncompared`` has a bit for each variable whose parents lie elsewhere, the first lowest.
     """
-    cells = search.tally(wagers.where(search.reaches(min(thresholds))), variables, thresholds)
+    cells = materialize(search.tally(wagers.where(search.reaches(min(thresholds))), variables, thresholds))
+    inner = _inner_variables(cells, variables, len(thresholds))
+    outer = [name for name in variables if name not in inner]
     sums = named(**{name: f"sum({name})" for name in search.MEASURES})
     is_frequent = f"bets >= {min_bets} AND wins > 0"
-    for settled, variable in enumerate(variables, 1):
+    for settled, variable in enumerate(outer, 1):
         branched = derive(cells, **{variable: f"explode(array_distinct(array({variable}, NULL)))"})
-        merged = materialize(branched.groupBy(*variables, "reached").agg(*sums))
-        merged = derive(merged, _segment=f"struct({', '.join(variables[:settled])})")
+        together = spread(branched, 2 * cells.count(), *variables, "reached")
+        merged = materialize(together.groupBy(*variables, "reached").agg(*sums))
+        merged = derive(merged, _segment=f"struct({', '.join(outer[:settled])})")
         frequent = materialize(merged.groupBy("_segment").agg(*sums).where(is_frequent).select("_segment"))
         cells = lookup_join(merged, frequent, "_segment", "left_semi").drop("_segment")
-    return search.accumulate(cells, variables, thresholds).where(is_frequent)
+    return derive(
+        _refined(cells, outer, inner, thresholds, min_bets),
+        staked=from_cents("stake_cents"),
+        profit=from_cents("profit_cents"),
+        roi_pct=percent("profit_cents", "stake_cents"),
+        uncompared=f"{sum(1 << place for place, name in enumerate(variables) if name in outer)}L",
+    ).drop("stake_cents", "profit_cents")
 
 
 def improving_strategies(strategies: DataFrame, variables: Sequence[str]) -> DataFrame:
@@ -44,11 +144,16 @@ def improving_strategies(strategies: DataFrame, variables: Sequence[str]) -> Dat
         return f"struct({', '.join(values)}, threshold_pct)"
 
     strategies = materialize(strategies)
-    parents = strategies.selectExpr(f"{key()} AS _parent", "struct(bets, profit, roi_pct) AS parent")
-    dropped = ", ".join(f"IF({name} IS NULL, NULL, {key(name)})" for name in variables)
-    children = derive(strategies.where("profit > 0"), _parent=f"explode_outer(array_compact(array({dropped})))")
-    compared = lookup_join(children, parents, "_parent", "left").groupBy(*strategies.columns)
+    uncompared = strategies.selectExpr("coalesce(bit_or(uncompared), 0)").first()[0]
+    candidates = strategies.where("may_improve").drop("may_improve", "uncompared")
     earns_more = "profit * CAST(parent.bets AS DECIMAL(18,0)) > parent.profit * CAST(bets AS DECIMAL(18,0))"
-    of_parents = named(depth="CAST(count(parent) AS INT)", parent_roi_pct="max(parent.roi_pct)")
-    judged = compared.agg(*of_parents, *named(beaten=f"count_if({earns_more})"))
-    return judged.where("beaten = depth").drop("beaten")
+    for name in (name for place, name in enumerate(variables) if uncompared >> place & 1):
+        children = derive(candidates.where(f"{name} IS NOT NULL"), _parent=key(name))
+        parents = strategies.where(f"{name} IS NULL")
+        parents = parents.selectExpr(f"{key()} AS _parent", "struct(bets, profit, roi_pct) AS parent")
+        size = children.count()
+        parents = spread(sieved(parents, children, "_parent"), size, "_parent")
+        better = spread(children, size, "_parent").join(parents.hint("shuffle_hash"), "_parent").where(earns_more)
+        better = derive(better, parent_roi_pct="greatest(parent_roi_pct, parent.roi_pct)").drop("_parent", "parent")
+        candidates = materialize(better.unionByName(candidates.where(f"{name} IS NULL")))
+    return derive(candidates, depth=" + ".join(f"IF({name} IS NULL, 0, 1)" for name in variables))

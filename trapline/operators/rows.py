@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive
 
+# A task sorts or groups this many rows of a hundred columns in some hundreds of megabytes.
+ROWS_IN_MEMORY = 150_000
+
 
 def _choose(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
     rest = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
@@ -42,6 +46,15 @@ def stacked(*parts: DataFrame) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
+def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Partition about so many rows by their keys, into more tasks rather than larger ones as they grow.
+
+    Spark sizes partitions by their compressed bytes, which says little about the memory that their rows take.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(row_count / ROWS_IN_MEMORY), min(cores, 1 + row_count // 10_000)), *keys)
+
+
 def ranked(segments: DataFrame, measure: str, name: str) -> DataFrame:
     """Rank the lines of a report by a measure, highest first. Ties share a rank; null has none.
 
