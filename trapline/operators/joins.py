@@ -89,6 +89,12 @@ def sieved(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return _probed(rows, keys, key).where("_may_be").drop("_may_be")
 
 
+def sifted(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The :func:`sieved` rows, and the others, whose key is certainly not among the keys."""
+    probed = _probed(rows, keys, key)
+    return probed.where("_may_be").drop("_may_be"), probed.where("NOT _may_be").drop("_may_be")
+
+
 def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """A ``left`` or ``left_anti`` :func:`lookup_join` for heavy rows of which few have a match.
 
@@ -96,6 +102,5 @@ def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
     """
     if fits_broadcast(lookup.count()):
         return _broadcast_join(rows, lookup, key, how)
-    probed = _probed(rows, lookup, key)
-    suspects, cleared = (probed.where(side).drop("_may_be") for side in ("_may_be", "NOT _may_be"))
+    suspects, cleared = sifted(rows, lookup, key)
     return salted_join(materialize(suspects), lookup, key, how).unionByName(cleared, allowMissingColumns=True)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
+from trapline.operators.joins import sifted
+from trapline.operators.rows import spread, stacked
 from trapline.session import materialize
 from trapline.sources.schemas import MARKET_BOOKS, MARKET_CATALOGUE, Table
 
@@ -32,7 +34,8 @@ def bad_lines_table(feed: Table) -> Table:
 def parse_lines(lines: DataFrame, feed: Table) -> Landed:
     """Parse text lines (column ``value``) once, with the feed's declared schema. Blank lines are skipped.
 
-    A line is bad if it is not a JSON object of that schema, or lacks one of the required fields.
+    A line is bad if it is not a JSON object of that schema, or lacks one of the required fields. Copies are found by
+    their ids alone, so that hardly any record that landed once is shuffled.
     """
     parsed = F.from_json("value", f"{feed.ddl}, _damaged string", {"columnNameOfCorruptRecord": "_damaged"})
     lacking = " OR ".join(f"record.{name} IS NULL" for name in REQUIRED_FIELDS[feed.name])
@@ -40,9 +43,15 @@ def parse_lines(lines: DataFrame, feed: Table) -> Landed:
         derive(lines.where("trim(value) <> ''"), record=parsed),
         reason=f"CASE WHEN record._damaged IS NOT NULL THEN 'NOT_PARSED' WHEN {lacking} THEN 'NO_KEY' END",
     )
-    identity = named(line="IF(reason IS NULL, NULL, value)", **{key: f"record.{key}" for key in feed.key})
-    once = materialize(judged.groupBy("reason", *identity).agg(*named(record="first(record)", copies="count(*)")))
+    kept = named(line="IF(reason IS NULL, NULL, value)", record="IF(reason IS NULL, record, NULL)")
+    judged = materialize(judged.select("reason", *kept))
+    (key,) = feed.key
+    records = judged.where("reason IS NULL").selectExpr(f"record.{key} AS id", "record")
+    ids = spread(records.select("id"), judged.count(), "id")
+    suspects, single = sifted(records, materialize(ids.groupBy("id").count().where("count > 1")), "id")
+    merged = suspects.repartition("id").groupBy("id").agg(*named(record="first(record)", copies="count(*)"))
+    once = (part.select("record.*", "copies") for part in (derive(single, copies="1L"), merged))
     return Landed(
-        rows=once.where("reason IS NULL").select("record.*", "copies").drop("_damaged"),
-        bad_lines=once.where("reason IS NOT NULL").select("line", "reason"),
+        rows=materialize(stacked(*once).drop("_damaged")),
+        bad_lines=judged.where("reason IS NOT NULL").select("line", "reason").distinct(),
     )
