@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 
-from trapline.functions.expressions import named
+from trapline.functions.expressions import literal_table, named
 
 # The logistic fit holds probabilities this far from 0 and 1.
 MARGIN = 0.001
@@ -78,16 +78,13 @@ def fit_isotonic(runners: DataFrame, probability: str = "base_prob") -> list[flo
         runners.where(f"won IS NOT NULL AND {probability} BETWEEN 0 AND 1")
         .groupBy(*named(features=f"CAST({grid_point(probability)} AS DOUBLE)"))
         .agg(*named(label="count_if(won) / count(*)", weight="count(*)"))
-        .coalesce(1)
-        .cache()
     )
-    try:
-        trained = np.sort([point.features for point in points.collect()])
-        if not len(trained):
-            return [None] * (GRID_STEPS + 1)
-        model = IsotonicRegression(weightCol="weight").fit(points)
-    finally:
-        points.unpersist()
+    # There is at most one row per grid point, whatever the number of runners.
+    found = sorted(points.collect())
+    if not found:
+        return [None] * (GRID_STEPS + 1)
+    model = IsotonicRegression(weightCol="weight").fit(literal_table(runners.sparkSession, found, dict(points.dtypes)))
+    trained = np.array([point.features for point in found])
     fitted = np.interp(trained, model.boundaries.toArray(), model.predictions.toArray())
     at_or_below = np.searchsorted(trained, np.arange(GRID_STEPS + 1), side="right") - 1
     return fitted[at_or_below.clip(0)].tolist()
