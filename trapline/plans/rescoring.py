@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 
 DIMENSIONS = (*SEGMENT, "distance_class")
 
+# What a search needs of a stored runner, besides its dimensions.
+WAGER_COLUMNS = ("prediction_id", *PREDICTIONS.key, "race_time", "distance", "runner_odds", "won")
+
 RESCORED_PREDICTIONS = PREDICTIONS.renamed("rescored_predictions").with_columns(
     new_base_prob="double", new_calibrated_prob="double"
 )
@@ -48,10 +51,10 @@ def _load_scorer(store: Store, models_dir: str | None) -> TreeScorer:
     return TreeScorer.load(newest_models(store.spark, models_dir) if models_dir else store.read(MODEL_TREES))
 
 
-def _rescored(predictions: DataFrame, scorer: Scorer) -> DataFrame:
-    """The stored rows as they are, with both new probabilities; those are null in a field without any price."""
+def _rescored(predictions: DataFrame, scorer: Scorer, kept: Sequence[str] = tuple(PREDICTIONS.columns)) -> DataFrame:
+    """The ``kept`` columns as stored, with both new probabilities; those are null in a field without any price."""
     field = Field.checked(predictions)
-    featured = with_features(derive(predictions, stored=f"struct({', '.join(PREDICTIONS.columns)})"), field)
+    featured = with_features(derive(predictions, stored=f"struct({', '.join(kept)})"), field)
     new = {f"new_{name}": f"IF(favorite_bsp IS NULL, NULL, {name})" for name in ("base_prob", "calibrated_prob")}
     return score_runners(featured, scorer, field).select("stored.*", *named(**new))
 
@@ -123,7 +126,9 @@ def _confirm_and_publish(
     stake: float = FLAT_STAKE,
     significance: float | None = None,
 ) -> None:
-    runners = materialize(derive(_rescored(store.require(PREDICTIONS), scorer), calibrated_prob="new_calibrated_prob"))
+    needed = [name for name in PREDICTIONS.columns if name in (*WAGER_COLUMNS, *dimensions)]
+    rescored = derive(_rescored(store.require(PREDICTIONS), scorer, needed), calibrated_prob="new_calibrated_prob")
+    runners = materialize(rescored.drop(*{"new_base_prob", "new_calibrated_prob"}.difference(dimensions)))
     wagers = flat_wagers(in_both_modes(runners, rule), stake).where(F.col("race_time") < moment(bet_from))
     period = F.when(F.col("race_time") < moment(confirm_from), "searched").otherwise("confirmed")
     confirmed = confirmed_strategies(derive(wagers, period=period), dimensions, thresholds, min_bets)
