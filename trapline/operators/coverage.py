@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from trapline.functions.expressions import named
 from trapline.functions.names import UNKNOWN
 from trapline.operators.joins import lookup_join
+from trapline.operators.rows import spread
 from trapline.session import materialize
 
 # A sketch keeps 2^14 hashes: it is exact up to that many values, with a standard error of 0.8% beyond.
@@ -71,7 +72,8 @@ def price_quantiles(books: DataFrame, listings: DataFrame) -> DataFrame:
                 WHEN race_time - snapshot_ts <= INTERVAL 15 MINUTES THEN 'near' ELSE 'early' END AS lead_class""",
         "transform(runners.ex.available_to_back, ladder -> get(ladder, 0).price) AS prices",
     )
-    prices = snapshots.distinct().selectExpr("venue", "lead_class", "explode_outer(prices) AS price")
+    once = spread(snapshots, books.count(), "snapshot_id").distinct()
+    prices = once.selectExpr("venue", "lead_class", "explode_outer(prices) AS price")
     levels = ", ".join(map(str, QUANTILES.values()))
     return (
         prices.where("price IS NOT NULL")
