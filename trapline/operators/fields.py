@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import wraps
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
 from trapline.operators.joins import hot_keys, lookup_join
+from trapline.operators.rows import spread
 from trapline.operators.running import running_sums
 from trapline.session import materialize
 
@@ -24,10 +25,12 @@ class Field:
 
     Runners that come from the list in one row are few by construction. In a flat table nothing bounds the
     rows that share a market id, so use :meth:`checked` there to list the hashes of the ``oversized`` fields.
+    Told the ``table_rows``, ranking spreads the fields over as many tasks as keep wide rows within memory.
     """
 
     keys: tuple[str, ...]
     oversized: tuple[int, ...] = ()
+    table_rows: int = 0
 
     @classmethod
     def checked(cls, runners: DataFrame, keys: Sequence[str] = ("market_id",)) -> Field:
@@ -41,6 +44,7 @@ class Field:
 
     def with_rank(self, runners: DataFrame, name: str, value: str) -> DataFrame:
         """Add 1 plus the number of rivals with a lower value; null for a null value."""
+        runners = spread(runners, self.table_rows, *self.keys) if self.table_rows else runners
         rank = f"rank() OVER (PARTITION BY {self._key_list} ORDER BY {value} NULLS LAST)"
         return derive(runners, **{name: f"IF({value} IS NULL, NULL, {rank})"})
 
@@ -103,7 +107,7 @@ def field_by_field(add_features: Callable[..., DataFrame]) -> Callable[..., Data
         if not field.oversized:
             return add_features(runners, field, *args, **kwargs)
         is_oversized = F.xxhash64(*field.keys).isin(*field.oversized)
-        ordinary = add_features(runners.where(~is_oversized), Field(field.keys), *args, **kwargs)
+        ordinary = add_features(runners.where(~is_oversized), replace(field, oversized=()), *args, **kwargs)
         oversized = add_features(runners.where(is_oversized), _OversizedField(field.keys), *args, **kwargs)
         return ordinary.unionByName(oversized)
 

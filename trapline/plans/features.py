@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trapline.config import STANDARD_RULE, BettingRule
@@ -101,7 +103,8 @@ def backfill_prediction_features(
     predictions = store.require(FULL_PREDICTIONS)
     field = Field.checked(predictions)
     logged = derive(predictions, logged=f"struct({', '.join(PREDICTIONS.columns)})")
-    featured = features.with_optimizer_features(features.with_features(logged, field), field, "prediction_id", rule)
+    featured = features.with_features(logged, dataclasses.replace(field, table_rows=predictions.count()))
+    featured = features.with_optimizer_features(featured, field, "prediction_id", rule)
     restored = featured.drop(*PREDICTIONS.columns).select("*", "logged.*")
     store.commit(replace(FULL_PREDICTIONS, derive(restored, **RACE_TIME_PARTS)))
     return store.read(FULL_PREDICTIONS).selectExpr(*PREDICTIONS.key, *BACKFILLED)
