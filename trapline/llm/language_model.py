@@ -30,6 +30,7 @@ from trapline.llm.ngram_shards import (
     open_rows,
     pack,
     plan_layout,
+    release_memory,
     spans,
     unpack,
 )
@@ -261,7 +262,10 @@ def _side_by_side(first: RDD, *others: RDD) -> RDD:
         found: dict[int, list[list]] = {}
         for key, (place, value) in pairs:
             found.setdefault(key, [[] for _ in range(count)])[place].append(value)
-        return ((key, *values) for key, values in sorted(found.items()) if values[0])
+        for key in sorted(found):
+            if found[key][0]:
+                yield key, *found.pop(key)
+        release_memory()
 
     return sum(tagged[1:], tagged[0]).mapPartitions(gather, preservesPartitioning=True)
 

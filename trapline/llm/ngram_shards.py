@@ -53,6 +53,12 @@ def unpack(packed: tuple[str, int, bytes]) -> np.ndarray:
     return planes.T.copy().view(kind).ravel()
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and idle ones would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def spans(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each value of a sorted array, with the slice that holds it."""
     starts = np.flatnonzero(np.diff(ordered, prepend=ordered[:1] - 1)).tolist()
@@ -121,6 +127,7 @@ def plan_layout(texts: DataFrame, order: int, shard_tokens: int) -> Layout:
             depths = np.repeat(np.arange(1, order + 1), sample.shape[1])
             stand_for = np.full(len(depths), stride)
             yield pa.record_batch(dict(depth=depths, key=keys[1:].ravel(), parent=keys[:-1].ravel(), tokens=stand_for))
+        release_memory()
 
     sightings = in_small_batches(texts).mapInArrow(sight, "depth long, key long, parent long, tokens long")
     sizes = sightings.groupBy("depth", "key", "parent").agg(*named(tokens="sum(tokens)"))
@@ -190,7 +197,7 @@ def deal(texts: DataFrame, layout: Layout) -> DataFrame:
         for count, chunk in enumerate(_chunks(batches, 5 * layout.chunk_tokens)):
             number = -1 - task.partitionId() - count * 1_000_000_007
             yield pa.RecordBatch.from_pylist(list(_parcels(chunk, number, layout)))
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return in_small_batches(texts.sortWithinPartitions("salt", "held_out")).mapInArrow(wrap, PARCEL)
 
