@@ -9,8 +9,8 @@ from trapline.plans import features
 
 def test_all_windows_share_one_shuffle_into_tasks_of_bounded_size(spark, odd_dir, monkeypatch, capsys):
     job, replace = features.backfill_prediction_features, features.replace
-    monkeypatch.setattr("trapline.operators.rows.ROWS_IN_MEMORY", 300)
+    monkeypatch.setattr("trapline.operators.rows.ROWS_IN_MEMORY", 30)
     monkeypatch.setattr(features, "replace", lambda table, rows: rows.explain() or replace(table, rows))
     assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, twin_of(job)))
-    tasks = math.ceil(load(odd_dir, "predictions").num_rows / 300)
+    tasks = max(math.ceil(load(odd_dir, "predictions").num_rows / 30), spark.sparkContext.defaultParallelism)
     assert re.findall(r"hashpartitioning\(market_id#\w+, (\d+)\)", capsys.readouterr().out) == [str(tasks)]

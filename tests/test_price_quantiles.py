@@ -10,5 +10,5 @@ from trapline.plans.monitoring import approx_price_quantiles
 def test_copies_are_dropped_in_tasks_of_bounded_size(spark, odd_dir, monkeypatch, capsys):
     monkeypatch.setattr("trapline.operators.rows.ROWS_IN_MEMORY", 50)
     approx_price_quantiles(spark, odd_dir).explain()
-    tasks = math.ceil(load(odd_dir, "market_books").num_rows / 50)
+    tasks = max(math.ceil(load(odd_dir, "market_books").num_rows / 50), spark.sparkContext.defaultParallelism)
     assert re.findall(r"hashpartitioning\(snapshot_id#\w+, (\d+)\)", capsys.readouterr().out) == [str(tasks)]

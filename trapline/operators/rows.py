@@ -49,10 +49,11 @@ def stacked(*parts: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     """Partition about so many rows by their keys, into more tasks rather than larger ones as they grow.
 
-    Spark sizes partitions by their compressed bytes, which says little about the memory that their rows take.
+    Spark sizes partitions by their compressed bytes, which says little about the memory that their rows take. Rows that
+    fit one task are left as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(math.ceil(row_count / ROWS_IN_MEMORY), min(cores, 1 + row_count // 10_000)), *keys)
+    tasks = math.ceil(row_count / ROWS_IN_MEMORY)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys) if tasks > 1 else rows
 
 
 def ranked(segments: DataFrame, measure: str, name: str) -> DataFrame:
