@@ -35,6 +35,8 @@ SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 12
 
+BYTES_PER_READ = 12 * 2**20
+
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
@@ -44,6 +46,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def use_compact_tables(session: SparkSession) -> SparkSession:
+    """Let a session of the job's own compress its working tables well, and read them in small parts.
+
+    Rows take ten times and more of their size in Parquet, so a task could not sort a part of the usual size in memory.
+    """
+    session.conf.set("spark.sql.parquet.compression.codec", "zstd")
+    session.conf.set("spark.sql.files.maxPartitionBytes", BYTES_PER_READ)
+    session.conf.set("parquet.block.size", BYTES_PER_READ // 2)
+    return session
+
+
 def ship_to_tasks(module: str) -> None:
     """Let a module's functions travel with the jobs that use them, so that executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

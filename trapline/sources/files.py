@@ -19,6 +19,9 @@ RANGES = 4096
 # The one partition of a table that is not ranged.
 WHOLE = "all"
 
+# Rows are written without a shuffle if that gives a range few files, of some size, and no task too much to sort.
+MAX_FILES_PER_RANGE, MIN_ROWS_PER_FILE, MAX_ROWS_PER_WRITER = 8, 1_000, 1_500_000
+
 
 def range_number(column: str, kind: str) -> str:
     """The formula for the range that a value lies in: a time's day, or an id less its last four characters."""
@@ -40,13 +43,32 @@ def read_files(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(*paths)
 
 
+def by_range(rows: DataFrame, column: str | None) -> DataFrame:
+    """Gather the rows of each range of a column in one task, or in a few if they are many."""
+    if column is None:
+        return rows
+    number = F.expr(range_number(column, dict(rows.dtypes)[column]))
+    return rows.withColumn(RANGE_FOLDER, number).hint("rebalance", RANGE_FOLDER).drop(RANGE_FOLDER)
+
+
+def lie_by_range(rows: DataFrame, table: Table) -> bool:
+    """Whether rows are as good as gathered :func:`by_range`. It reads one column, so they should be cheap to read."""
+    if not table.ranged_by:
+        return True
+    files = rows.select(F.spark_partition_id().alias("task"), range_of(table).alias("number"))
+    tasks = files.groupBy("task").agg(F.expr("count(*) AS size"), F.expr("collect_set(number) AS numbers")).collect()
+    count, ranges = sum(len(task.numbers) for task in tasks), {number for task in tasks for number in task.numbers}
+    return (
+        count <= MAX_FILES_PER_RANGE * len(ranges) + len(tasks)
+        and count * MIN_ROWS_PER_FILE <= sum(task.size for task in tasks)
+        and all(task.size <= MAX_ROWS_PER_WRITER for task in tasks)
+    )
+
+
 def write_files(rows: DataFrame, table: Table, path: str) -> None:
-    """Add rows to a folder, in a partition per range if the table is ranged."""
-    if table.ranged_by:
-        ranged = rows.withColumn(RANGE_FOLDER, range_of(table)).hint("rebalance", RANGE_FOLDER)
-        ranged.write.partitionBy(RANGE_FOLDER).parquet(path, mode="append")
-    else:
-        rows.write.parquet(path, mode="append")
+    """Add rows to a folder. If the table is ranged, each task writes a file for every range of which it has rows."""
+    writer = rows.withColumn(RANGE_FOLDER, range_of(table)).write if table.ranged_by else rows.write
+    writer.parquet(path, mode="append", partitionBy=RANGE_FOLDER if table.ranged_by else None, compression="zstd")
 
 
 def partitions_in(output: Folder, folder: str, table: Table) -> dict[str, list[str]]:

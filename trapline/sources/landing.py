@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from trapline.functions.expressions import derive, named
 from trapline.operators.joins import sifted
 from trapline.operators.rows import spread, stacked
 from trapline.session import materialize
+from trapline.sources.files import by_range
 from trapline.sources.schemas import MARKET_BOOKS, MARKET_CATALOGUE, Table
 
 # The fields without which a line of each feed is of no use.
@@ -31,11 +33,12 @@ def bad_lines_table(feed: Table) -> Table:
     return Table(f"quarantined_{feed.name}_lines", ("line",), dict(line="string", reason="string"))
 
 
-def parse_lines(lines: DataFrame, feed: Table) -> Landed:
+def parse_lines(lines: DataFrame, feed: Table, slim: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Landed:
     """Parse text lines (column ``value``) once, with the feed's declared schema. Blank lines are skipped.
 
     A line is bad if it is not a JSON object of that schema, or lacks one of the required fields. Copies are found by
-    their ids alone, so that hardly any record that landed once is shuffled.
+    their ids alone, so that hardly any record that landed once is shuffled or written twice. ``slim`` may add columns
+    and cut fields down before the records are first written.
     """
     parsed = F.from_json("value", f"{feed.ddl}, _damaged string", {"columnNameOfCorruptRecord": "_damaged"})
     lacking = " OR ".join(f"record.{name} IS NULL" for name in REQUIRED_FIELDS[feed.name])
@@ -44,14 +47,15 @@ def parse_lines(lines: DataFrame, feed: Table) -> Landed:
         reason=f"CASE WHEN record._damaged IS NOT NULL THEN 'NOT_PARSED' WHEN {lacking} THEN 'NO_KEY' END",
     )
     kept = named(line="IF(reason IS NULL, NULL, value)", record="IF(reason IS NULL, record, NULL)")
-    judged = materialize(judged.select("reason", *kept))
+    fields = judged.select("reason", *kept).select("reason", "line", "record.*").drop("_damaged")
+    judged = materialize(slim(fields))
     (key,) = feed.key
-    records = judged.where("reason IS NULL").selectExpr(f"record.{key} AS id", "record")
-    ids = spread(records.select("id"), judged.count(), "id")
-    suspects, single = sifted(records, materialize(ids.groupBy("id").count().where("count > 1")), "id")
-    merged = suspects.repartition("id").groupBy("id").agg(*named(record="first(record)", copies="count(*)"))
-    once = (part.select("record.*", "copies") for part in (derive(single, copies="1L"), merged))
+    records = judged.where("reason IS NULL").drop("reason", "line")
+    ids = spread(records.select(key), judged.count(), key)
+    suspects, single = sifted(records, materialize(ids.groupBy(key).count().where("count > 1")), key)
+    whole = named(record=F.first(F.struct(*records.columns)), copies="count(*)")
+    merged = suspects.repartition(key).groupBy(key).agg(*whole).select("record.*", "copies")
     return Landed(
-        rows=materialize(stacked(*once).drop("_damaged")),
+        rows=stacked(derive(single, copies="1L"), materialize(by_range(merged, "market_id"))),
         bad_lines=judged.where("reason IS NOT NULL").select("line", "reason").distinct(),
     )

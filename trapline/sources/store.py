@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trapline.operators.rows import without_keys_of
 from trapline.session import concurrently, new_shared_dir
-from trapline.sources.files import Folder, partitions_in, ranges_of, read_files, write_files
+from trapline.sources.files import Folder, by_range, partitions_in, ranges_of, read_files, write_files
 from trapline.sources.plain_files import export
 from trapline.sources.schemas import Table
 from trapline.sources.scopes import Near, Scope, everything
@@ -43,6 +43,11 @@ class Change:
     table: Table
     rows: DataFrame
     instead_of: DataFrame | None = None
+    is_gathered: bool = False
+
+    def gathered(self, is_gathered: bool = True) -> Change:
+        """The same change, of rows that already lie together by range and so need no shuffle to be written."""
+        return Change(self.kind, self.table, self.rows, self.instead_of, is_gathered)
 
 
 def append(table: Table, rows: DataFrame) -> Change:
@@ -161,7 +166,8 @@ class Store:
         table, folder = change.table, f"{change.table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         entry = self._state["tables"].get(table.name, {})
         held = entry.get("partitions", {})
-        write_files(change.rows, table, f"{self.folder.path}/{folder}")
+        rows = change.rows if change.is_gathered else by_range(change.rows, table.ranged_by)
+        write_files(rows, table, f"{self.folder.path}/{folder}")
         written = partitions_in(self.folder, folder, table)
 
         outdated = self._outdated(change, held, written)
@@ -171,7 +177,7 @@ class Store:
                 gone = self._read(table, written).select(*table.key)
                 gone = gone.union(change.instead_of.select(*table.key)) if change.instead_of else gone
                 staying = without_keys_of(staying, gone, table.key)
-            write_files(staying, table, f"{self.folder.path}/{folder}")
+            write_files(by_range(staying, table.ranged_by), table, f"{self.folder.path}/{folder}")
             written = partitions_in(self.folder, folder, table)
         kept = {number: folders for number, folders in held.items() if number not in outdated}
         current = kept | {number: kept.get(number, []) + folders for number, folders in written.items()}

@@ -33,7 +33,8 @@ from trapline.operators.settlement import label_predictions, pay_bets, with_resu
 from trapline.operators.strategy import dry_run_bets
 from trapline.operators.validation import LISTING_RULES, accepted, refused, with_violations
 from trapline.plans.rescoring import system_in_use
-from trapline.session import concurrently, materialize
+from trapline.session import concurrently, materialize, use_compact_tables
+from trapline.sources.files import lie_by_range
 from trapline.sources.landing import bad_lines_table, parse_lines
 from trapline.sources.recording import Revision, Stored, against_stored, one_per_market, record_changes, unless_stored
 from trapline.sources.rules import published_rule, published_strategies
@@ -148,6 +149,7 @@ class Service:
 
     def follow_tables(self, data_dir: str, name: str) -> None:
         def advance(batch: DataFrame) -> list[Change]:
+            use_compact_tables(batch.sparkSession)
             batch = materialize(batch)
             return self.advance(from_side(batch, "listing"), from_side(batch, "snapshot"))
 
@@ -176,7 +178,7 @@ class Service:
             WAITING_MARKETS.conform(followed.where(is_early))
         )
         return [
-            append(PRICE_HISTORY, snapshots),
+            append(PRICE_HISTORY, snapshots).gathered(lie_by_range(snapshots, PRICE_HISTORY)),
             upsert(FOLLOWED_MARKETS, followed),
             replace(WAITING_MARKETS, still_waiting),
             *self._decide(followed, followed.where(~is_early), stacked(totals, feed_time)),
@@ -312,8 +314,12 @@ def _logged(decisions: DataFrame, predictions: DataFrame, bets: DataFrame) -> di
     return log_records(races, entries, bets.where("NOT is_taken"))
 
 
+def _with_prices(snapshots: DataFrame) -> DataFrame:
+    return books.best_prices(derive(snapshots, winner_selection_id=books.WINNER))
+
+
 def priced(snapshots: DataFrame) -> DataFrame:
-    return PRICE_HISTORY.conform(books.best_prices(derive(snapshots, winner_selection_id=books.WINNER)))
+    return PRICE_HISTORY.conform(_with_prices(snapshots))
 
 
 def _assembled(followed: DataFrame) -> DataFrame:
@@ -466,12 +472,13 @@ def serve_landed_files(
     service = _open_service(store, models_dir, schedule, pace, wait_for_cutoff, countries, rule, scorer)
 
     def advance(batch: DataFrame) -> list[Change]:
+        use_compact_tables(batch.sparkSession)
         landed = parse_lines(batch.where("is_listing"), MARKET_CATALOGUE)
-        snapshots = parse_lines(batch.where("NOT is_listing"), BOOK_PRICES)
+        snapshots = parse_lines(batch.where("NOT is_listing"), BOOK_PRICES, slim=_with_prices)
         listings = with_violations(markets.flat_listings(landed.rows), LISTING_RULES)
         bad_lines = (MARKET_CATALOGUE, landed.bad_lines), (MARKET_BOOKS, snapshots.bad_lines)
         return [
-            *service.advance(accepted(listings).selectExpr(*LISTING), priced(snapshots.rows)),
+            *service.advance(accepted(listings).selectExpr(*LISTING), PRICE_HISTORY.conform(snapshots.rows)),
             upsert(MARKET_CATALOGUE.quarantine(), refused(listings)),
             *(upsert(bad_lines_table(feed), lines) for feed, lines in bad_lines if not lines.isEmpty()),
         ]
