@@ -7,6 +7,7 @@ import pytest
 from tests.rows import SIMPLE_MODELS, listing, snapshot
 from tests.support import by_key
 from trapline.functions.expressions import literal_table
+from trapline.operators.joins import without_few_keys_of
 from trapline.sources import files, landing, store
 from trapline.sources.schemas import MARKET_BOOKS
 from trapline.streaming import service
@@ -52,3 +53,14 @@ def test_the_service_stores_gathered_rows_as_they_lie(spark, tables, out, shuffl
     assert store.read_table(spark, out, service.PRICE_HISTORY).count() == 2
     assert list(service.PRICE_HISTORY.columns) not in shuffled
     assert spark.conf.getAll == settings
+
+
+def test_a_large_table_loses_a_few_keys_without_being_shuffled(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(10).selectExpr("nullif(id, 0) AS key", "id AS payload")
+    others = session.range(7, 1_000).selectExpr("nullif(id, 7) AS key")
+    staying = without_few_keys_of(rows, others, ["key"])
+    staying.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert by_key(staying, "key", "payload") == {n: n for n in range(1, 8)}

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive
+from trapline.operators.rows import without_keys_of
 from trapline.session import materialize
 
 ROWS_PER_TASK = 1_000_000
@@ -104,3 +105,10 @@ def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
         return _broadcast_join(rows, lookup, key, how)
     suspects, cleared = sifted(rows, lookup, key)
     return salted_join(materialize(suspects), lookup, key, how).unionByName(cleared, allowMissingColumns=True)
+
+
+def without_few_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`without_keys_of` for stored, wide rows. If few keys are shared, the keys alone are shuffled."""
+    hashed = F.xxhash64(*keys).alias("_hash")
+    shared = materialize(others.select(*keys, hashed).join(rows.select(hashed), "_hash", "left_semi").select(*keys))
+    return without_keys_of(rows, F.broadcast(shared) if fits_broadcast(shared.count()) else shared, keys)

@@ -97,15 +97,20 @@ def picks(scored: DataFrame, *columns: str) -> DataFrame:
 
 
 def decide_races(
-    races: DataFrame, scored: DataFrame, rule: BettingRule, strategies: DataFrame | None = None
+    races: DataFrame,
+    scored: DataFrame,
+    rule: BettingRule,
+    strategies: DataFrame | None = None,
+    covered: DataFrame | None = None,
 ) -> DataFrame:
     """Add each race's one pick and its decision. A race that could not be scored is passed as ``NO_PRICE``.
 
     Strategies take the rule's place: the pick is then the runner that the most profitable of them covers, if any.
+    A caller that has already worked out the ``covered`` runners can pass them.
     """
     decisions = decide(races.join(picks(scored, "runner_name", "trap"), list(FIELD.keys), "left"), rule)
     if strategies is not None:
-        covered = covered_runners(scored, strategies, rule)
+        covered = covered or covered_runners(scored, strategies, rule)
         best = earliest(covered, ["market_id"], ["-confirmed_profit", "-win_probability", "runner_no"])
         uncovered = dict(decision="'NO_STRATEGY'", strategy="NULL", stake="NULL")
         decisions = derive(

@@ -19,6 +19,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trapline.operators.joins import without_few_keys_of
 from trapline.operators.rows import without_keys_of
 from trapline.session import concurrently, new_shared_dir
 from trapline.sources.files import Folder, by_range, partitions_in, ranges_of, read_files, write_files
@@ -176,7 +177,7 @@ class Store:
             if change.kind == "upsert":
                 gone = self._read(table, written).select(*table.key)
                 gone = gone.union(change.instead_of.select(*table.key)) if change.instead_of else gone
-                staying = without_keys_of(staying, gone, table.key)
+                staying = (without_keys_of if entry else without_few_keys_of)(staying, gone, table.key)
             write_files(by_range(staying, table.ranged_by), table, f"{self.folder.path}/{folder}")
             written = partitions_in(self.folder, folder, table)
         kept = {number: folders for number, folders in held.items() if number not in outdated}

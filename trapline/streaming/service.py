@@ -106,6 +106,9 @@ DECIDED_BETS = FULL_BETS.renamed("decided_bets").with_columns(**PICK, **COVER, i
 # What a decision rests on: the market's listing, its book and its cut-off.
 GROUNDS = ["market_id", "record_id", "snapshot_id", "cutoff"]
 
+# What picking and betting need of a runner that a strategy covers.
+COVERED = ["market_id", "runner_no", *PICK, *COVER]
+
 # What each bet adds to the service's totals.
 CONTRIBUTIONS = dict(
     bets="1",
@@ -249,11 +252,12 @@ class Service:
         labelled = label_predictions(with_results(runners, races.select("market_id", *RESULT)))
         predictions = materialize(FULL_PREDICTIONS.conform(labelled))
 
-        picks = processing.decide_races(fresh, scored, self.rule, self.strategies).select("market_id", *PICK)
+        covered = self.strategies and materialize(covered_runners(scored, self.strategies, self.rule).select(COVERED))
+        picks = processing.decide_races(fresh, scored, self.rule, self.strategies, covered).select("market_id", *PICK)
         written = predictions.groupBy("market_id").agg(*named(prediction_ids="array_sort(collect_list(prediction_id))"))
         decisions = races.join(picks.unionByName(standing.select(picks.columns)), "market_id")
         decisions = materialize(decisions.join(written, "market_id", "left"))
-        bets = self._bets(decisions, scored, earlier_bets.join(standing, "market_id", "left_semi"), others)
+        bets = self._bets(decisions, covered, earlier_bets.join(standing, "market_id", "left_semi"), others)
 
         # The tables follow a winner that another job has stored; the service's own account follows the feed.
         by_feed = {name: f"by_feed.{name}" for name in RESULT}
@@ -268,12 +272,12 @@ class Service:
             replace(SERVICE_TOTALS, _summed(totals)),
         ]
 
-    def _bets(self, decisions: DataFrame, scored: DataFrame, standing: DataFrame, others: Stored) -> DataFrame:
+    def _bets(self, decisions: DataFrame, covered: DataFrame | None, standing: DataFrame, others: Stored) -> DataFrame:
         """The paid bets on the decided markets, marked if they are not the service's to write."""
         if not self.every_runner:
             return one_per_market(pay_bets(dry_run_bets(decisions, placed_time="cutoff")))
         terms = ["market_id", *PICK, *COVER]
-        covered = covered_runners(scored, self.strategies, self.rule).select(terms).unionByName(standing.select(terms))
+        covered = covered.select(terms).unionByName(standing.select(terms))
         in_races = decisions.drop(*PICK, "runners", "race_row").join(covered, "market_id")
         return materialize(unless_stored(pay_bets(dry_run_bets(in_races, placed_time="cutoff")), others))
 
