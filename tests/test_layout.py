@@ -9,7 +9,8 @@ from tests.support import by_key
 from trapline.functions.expressions import literal_table
 from trapline.operators.joins import without_few_keys_of
 from trapline.sources import files, landing, store
-from trapline.sources.schemas import MARKET_BOOKS
+from trapline.sources.schemas import FULL_PREDICTIONS, MARKET_BOOKS
+from trapline.sources.session_logs import LOG_TABLES
 from trapline.streaming import service
 
 
@@ -53,6 +54,10 @@ def test_the_service_stores_gathered_rows_as_they_lie(spark, tables, out, shuffl
     assert store.read_table(spark, out, service.PRICE_HISTORY).count() == 2
     assert list(service.PRICE_HISTORY.columns) not in shuffled
     assert spark.conf.getAll == settings
+    wide = FULL_PREDICTIONS, service.DECISIONS, *(LOG_TABLES[name] for name in ("races", "runners", "predictions"))
+    assert not [table.name for table in wide if list(table.columns) in shuffled]
+    labels = by_key(store.read_table(spark, out, FULL_PREDICTIONS), "selection_id", "won", "actual_winner_name")
+    assert labels == {dog: (dog == 2, "Dog 2") for dog in (1, 2, 3)}
 
 
 def test_a_large_table_loses_a_few_keys_without_being_shuffled(spark, capsys):

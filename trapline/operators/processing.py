@@ -25,11 +25,12 @@ from trapline.operators.markets import (
     win_markets,
     with_books,
 )
-from trapline.operators.rows import earliest
+from trapline.operators.rows import earliest, spread
 from trapline.operators.segments import covered_runners
 from trapline.operators.strategy import decide, top_runners
 from trapline.operators.validation import PREDICTION_RULES, accepted, with_violations
 from trapline.session import materialize
+from trapline.sources.files import range_of
 from trapline.sources.schemas import PREDICTIONS, RACE_RECORDS, TIME
 from trapline.sources.scopes import touching
 
@@ -71,24 +72,28 @@ def races_at_cutoff(listings: DataFrame, books: DataFrame, how: str = "inner") -
     return assemble_races(markets).selectExpr(*ASSEMBLED_RACES.columns)
 
 
-def score_races(races: DataFrame, scorer: Scorer) -> DataFrame:
-    """Every runner of the races that have a price, with its probabilities but no longer its features."""
+def score_races(races: DataFrame, scorer: Scorer, *carried: str) -> DataFrame:
+    """Every runner of the races that have a price, with its probabilities but no longer its features.
+
+    ``carried`` names further columns of the races for their runners to keep.
+    """
     scored = score_runners(scorable_runners(field_runners(races), FIELD), scorer, FIELD)
-    kept = [name for name in PREDICTIONS.columns if name in scored.columns]
-    return scored.selectExpr(*kept, "country_code", "runner_no", "cutoff", "cutoff AS prediction_time")
+    kept = [name for name in PREDICTIONS.columns if name in scored.columns and name not in carried]
+    return scored.selectExpr(*kept, *carried, "country_code", "runner_no", "cutoff", "cutoff AS prediction_time")
 
 
 def new_predictions(scored: DataFrame, stored: DataFrame, rule: BettingRule, last_id: Column) -> DataFrame:
     """The scored runners that the predictions table lacks and takes, with an id and every feature that it holds.
 
-    The features are derived afresh in the shuffle that numbers the runners. That is much cheaper than
-    carrying some fifty more columns through all the steps since scoring.
+    The features are derived afresh, after the narrow rows have been gathered by range in tasks of bounded size. Their
+    fifty-odd columns thus reach the table without ever being shuffled. The runners should be cheap to count.
     """
     # Stored runners are only marked at first, because the features of their rivals depend on them.
     marked = scored.join(stored.selectExpr(*PREDICTIONS.key, "true AS is_stored"), list(PREDICTIONS.key), "left")
     numbered = with_new_ids(marked, "prediction_id", ["runner_no"], last_id)
-    field = Field(("id_series", *FIELD.keys))
-    featured = with_optimizer_features(with_features(numbered, field), field, "runner_no", rule)
+    ranged = derive(numbered, id_range=range_of(PREDICTIONS)).repartition("id_range")
+    gathered, field = spread(ranged, scored.count(), "id_range"), Field(("id_range", *FIELD.keys))
+    featured = with_optimizer_features(with_features(gathered, field), field, "runner_no", rule)
     return accepted(with_violations(derive(featured.where("is_stored IS NULL"), **RACE_TIME_PARTS), PREDICTION_RULES))
 
 

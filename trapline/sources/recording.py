@@ -107,7 +107,8 @@ def record_changes(
 ) -> list[Change]:
     """The changes for races from :func:`against_stored`, their scored runners, new predictions and marked bets.
 
-    If the run is ``revising`` its own earlier rows, ``stored`` must leave those out.
+    The predictions should lie together by range, as :func:`new_predictions` leaves them. If the run is ``revising``
+    its own earlier rows, ``stored`` must leave those out.
     """
 
     def written(table: Table, rows: DataFrame, earlier: DataFrame | None) -> Change:
@@ -120,7 +121,7 @@ def record_changes(
     refused_races = refused(with_violations(races.where("NOT was_refused"), RACE_RULES))
     return [
         upsert(RACE_DOCUMENTS, documents, revising and own.races.unionByName(own.refused_races.drop("violations"))),
-        written(FULL_PREDICTIONS, predictions, own.predictions),
+        written(FULL_PREDICTIONS, predictions, own.predictions).gathered(),
         upsert(RACES, races.where("race_row IS NOT NULL").select("race_row.*"), own.races),
         written(FULL_BETS, storable_bets(bets), own.bets),
         upsert(RACES.quarantine(), refused_races, own.refused_races),

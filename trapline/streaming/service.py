@@ -34,7 +34,7 @@ from trapline.operators.strategy import dry_run_bets
 from trapline.operators.validation import LISTING_RULES, accepted, refused, with_violations
 from trapline.plans.rescoring import system_in_use
 from trapline.session import concurrently, materialize, use_compact_tables
-from trapline.sources.files import lie_by_range
+from trapline.sources.files import by_range, lie_by_range
 from trapline.sources.landing import bad_lines_table, parse_lines
 from trapline.sources.recording import Revision, Stored, against_stored, one_per_market, record_changes, unless_stored
 from trapline.sources.rules import published_rule, published_strategies
@@ -50,7 +50,7 @@ from trapline.sources.schemas import (
     Table,
 )
 from trapline.sources.scopes import touching
-from trapline.sources.session_logs import log_changes, log_records
+from trapline.sources.session_logs import LOG_TABLES, log_changes, log_records
 from trapline.sources.store import Change, Store, append, read_table, replace, upsert
 from trapline.streaming.runner import (
     Followed,
@@ -246,17 +246,19 @@ class Service:
         standing, fresh = earlier.join(races, GROUNDS, "left_semi"), races.join(earlier, GROUNDS, "left_anti")
         reopened = earlier.join(races, GROUNDS, "left_anti").selectExpr("market_id", "inline(runners)")
 
-        scored = materialize(processing.score_races(fresh, self.scorer))
-        runners = processing.new_predictions(scored, others.predictions, self.rule, F.lit(store.last_id(PREDICTIONS)))
-        runners = stacked(FULL_PREDICTIONS.conform(runners), own.predictions.join(standing, "market_id", "left_semi"))
-        labelled = label_predictions(with_results(runners, races.select("market_id", *RESULT)))
-        predictions = materialize(FULL_PREDICTIONS.conform(labelled))
+        resulted = materialize(processing.score_races(fresh, self.scorer, *RESULT))
+        scored, last_id = resulted.drop(*RESULT), F.lit(store.last_id(PREDICTIONS))
+        runners = [processing.new_predictions(resulted, others.predictions, self.rule, last_id)]
+        if not earlier.isEmpty():
+            kept = own.predictions.join(standing, "market_id", "left_semi")
+            runners.append(by_range(with_results(kept, races.select("market_id", *RESULT)), "market_id"))
+        predictions = materialize(stacked(*(FULL_PREDICTIONS.conform(label_predictions(part)) for part in runners)))
 
         covered = self.strategies and materialize(covered_runners(scored, self.strategies, self.rule).select(COVERED))
         picks = processing.decide_races(fresh, scored, self.rule, self.strategies, covered).select("market_id", *PICK)
         written = predictions.groupBy("market_id").agg(*named(prediction_ids="array_sort(collect_list(prediction_id))"))
         decisions = races.join(picks.unionByName(standing.select(picks.columns)), "market_id")
-        decisions = materialize(decisions.join(written, "market_id", "left"))
+        decisions = materialize(by_range(decisions.join(written, "market_id", "left"), "market_id"))
         bets = self._bets(decisions, covered, earlier_bets.join(standing, "market_id", "left_semi"), others)
 
         # The tables follow a winner that another job has stored; the service's own account follows the feed.
@@ -264,10 +266,11 @@ class Service:
         decisions, own_account = derive(decisions, **by_feed), pay_bets(derive(bets, **by_feed))
         totals = stacked(totals, _counted("-", earlier, earlier_bets), _counted("+", decisions, own_account))
         logged_before = _logged(earlier, own.predictions, earlier_bets)
+        logs = log_changes(_logged(decisions, predictions, own_account), instead_of=logged_before)
         return [
-            *log_changes(_logged(decisions, predictions, own_account), instead_of=logged_before),
+            *(change.gathered(change.table != LOG_TABLES["bets"]) for change in logs),
             *record_changes(races, scored, predictions, bets, others, self.rule, Revision(own, reopened, earlier_bets)),
-            upsert(DECISIONS, decisions, instead_of=earlier),
+            upsert(DECISIONS, decisions, instead_of=earlier).gathered(),
             upsert(DECIDED_BETS, own_account, instead_of=earlier_bets),
             replace(SERVICE_TOTALS, _summed(totals)),
         ]
