@@ -101,7 +101,9 @@ class Scheduler:
         touched = touching(stacked(called, *(rows.select("market_id") for rows in arrived.values())), "market_id")
         if not touched.ranges:
             return []
-        known = {side: stacked(arrived[side], store.read(FEEDS[side].held, on_called)) for side in FEEDS}
+        # Every use of the held rows joins them to its own markets, so an exact choice here would only add shuffles.
+        near_called = within(called, "market_id")
+        known = {side: stacked(arrived[side], store.read(FEEDS[side].held, near_called)) for side in FEEDS}
         decided = materialize(store.read(TIMED_DECISIONS, touched).select("market_id"))
         first = earliest(on_called(known["listing"]).drop("runners"), ["market_id"], LISTING_ORDER)
         due = materialize(first.where(is_due).join(decided, "market_id", "left_anti").select("market_id", *APPOINTMENT))

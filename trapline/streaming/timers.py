@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from trapline.functions.expressions import derive, moment
+from trapline.functions.expressions import derive, moment, named
 from trapline.functions.times import EPOCH, instant
 from trapline.operators.rows import stacked
 from trapline.sources.schemas import TIME, Table
@@ -21,6 +22,9 @@ from trapline.streaming.runner import Pace
 # Spark keeps watermarks in whole milliseconds. Staying one behind lets all the rows of a moment in before it is past.
 TICK = timedelta(milliseconds=1)
 
+# Timers are kept in this many groups. The number is fixed for the life of a stream's checkpoint.
+TIMER_GROUPS = 2_048
+
 
 @dataclass(frozen=True)
 class FeedClock:
@@ -62,27 +66,41 @@ def alarms(requests: DataFrame, keys: Sequence[str], by_wall_clock: bool = False
 
     A key is emitted once its time has passed, also if nothing more arrives for it, and its state is then dropped.
     The timers are in Spark's state store and survive restarts. They follow the watermark on ``due``, or the real time.
+
+    A call into Python costs milliseconds, so keys are hashed into groups, each of which wakes for its earliest timer.
     """
 
-    def wait(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first = [list(state.get[0])] if state.exists else []
+    def wait(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        first = json.loads(state.get[0]) if state.exists else {}
         for batch in () if state.hasTimedOut else batches:
-            first = sorted([*first, *(request.tolist() for request in batch["request"])])[:1]
-        due, now = first[0][-1], state.getCurrentProcessingTimeMs() if by_wall_clock else state.getCurrentWatermarkMs()
-        if due < now:
-            state.remove()
-            yield pd.DataFrame([key], columns=keys)
-        elif by_wall_clock:
-            state.update(first)
-            state.setTimeoutDuration(max(due - now, 1))
+            for key, numbers in zip(batch["key"], batch["request"]):
+                request = numbers.tolist()
+                first[key] = min(request, first.get(key, request))
+        now = state.getCurrentProcessingTimeMs() if by_wall_clock else state.getCurrentWatermarkMs()
+        if waiting := {key: request for key, request in first.items() if request[-1] >= now}:
+            state.update([json.dumps(waiting)])
+            due = min(request[-1] for request in waiting.values())
+            if by_wall_clock:
+                state.setTimeoutDuration(max(due - now, 1))
+            else:
+                state.setTimeoutTimestamp(max(due, 1))
         else:
-            state.update(first)
-            state.setTimeoutTimestamp(max(due, 1))
-
-    narrow = requests.select(*keys, "due", F.expr("array_append(priority, unix_millis(due)) AS request"))
+            state.remove()
+        if passed := [key for key in first if key not in waiting]:
+            yield pd.DataFrame({"key": passed})
+
+    narrow = requests.select(
+        "due",
+        *named(
+            timer_group=F.pmod(F.xxhash64(*keys), F.lit(TIMER_GROUPS)),
+            key=F.to_json(F.struct(*keys)),
+            request="array_append(priority, unix_millis(due))",
+        ),
+    )
     timeout = GroupStateTimeout.ProcessingTimeTimeout if by_wall_clock else GroupStateTimeout.EventTimeTimeout
-    by_key = (narrow.drop("due") if by_wall_clock else narrow).groupBy(*keys)
-    return by_key.applyInPandasWithState(wait, narrow.select(*keys).schema, "request array<bigint>", "append", timeout)
+    groups = (narrow.drop("due") if by_wall_clock else narrow).groupBy("timer_group")
+    fired = groups.applyInPandasWithState(wait, "key string", "waiting string", "append", timeout)
+    return fired.select(F.from_json("key", requests.select(*keys).schema).alias("key")).select("key.*")
 
 
 def heartbeat(spark: SparkSession) -> DataFrame:
