@@ -4,12 +4,12 @@ import json
 
 import pytest
 
-from tests.rows import SIMPLE_MODELS, listing, snapshot
+from tests.rows import SIMPLE_MODELS, listing, prediction, snapshot
 from tests.support import by_key
 from trapline.functions.expressions import literal_table
 from trapline.operators.joins import without_few_keys_of
 from trapline.sources import files, landing, store
-from trapline.sources.schemas import FULL_PREDICTIONS, MARKET_BOOKS
+from trapline.sources.schemas import FULL_PREDICTIONS, MARKET_BOOKS, PREDICTIONS
 from trapline.sources.session_logs import LOG_TABLES
 from trapline.streaming import service
 
@@ -69,3 +69,10 @@ def test_a_large_table_loses_a_few_keys_without_being_shuffled(spark, capsys):
     staying.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert by_key(staying, "key", "payload") == {n: n for n in range(1, 8)}
+
+
+def test_a_history_that_lies_by_range_is_copied_without_a_shuffle(spark, tables, out, shuffled):
+    folder = store.Store(spark, out, tables(predictions=[prediction(1, "1.10000"), prediction(2, "1.20000")]))
+    folder.commit(store.append(PREDICTIONS, PREDICTIONS.of(spark, [prediction(3, "1.20001")])).gathered())
+    assert by_key(folder.read(PREDICTIONS), "prediction_id", "market_id") == {1: "1.10000", 2: "1.20000", 3: "1.20001"}
+    assert not shuffled

@@ -13,7 +13,7 @@ from trapline.config import BET_FROM, BETS_TO_REPORT, FLAT_STAKE, THRESHOLDS_PCT
 from trapline.functions.expressions import derive, exact, moment, named
 from trapline.models.scoring import Scorer, TreeScorer, score_runners
 from trapline.operators import luck, processing
-from trapline.operators.features import with_features
+from trapline.operators.features import MODEL_FEATURES, with_features
 from trapline.operators.fields import Field
 from trapline.operators.markets import with_cutoff
 from trapline.operators.search import SEGMENT, flat_wagers
@@ -54,9 +54,12 @@ def _load_scorer(store: Store, models_dir: str | None) -> TreeScorer:
 def _rescored(predictions: DataFrame, scorer: Scorer, kept: Sequence[str] = tuple(PREDICTIONS.columns)) -> DataFrame:
     """The ``kept`` columns as stored, with both new probabilities; those are null in a field without any price."""
     field = Field.checked(predictions)
-    featured = with_features(derive(predictions, stored=f"struct({', '.join(kept)})"), field)
+    # Only the columns that features or scores overwrite go through the shuffle twice.
+    aside = {name: f"stored_{name}" for name in kept if name in (*MODEL_FEATURES, "base_prob", "calibrated_prob")}
+    featured = with_features(derive(predictions, **{copy: name for name, copy in aside.items()}), field)
+    stored = {name: aside.get(name, name) for name in kept}
     new = {f"new_{name}": f"IF(favorite_bsp IS NULL, NULL, {name})" for name in ("base_prob", "calibrated_prob")}
-    return score_runners(featured, scorer, field).select("stored.*", *named(**new))
+    return score_runners(featured, scorer, field).select(*named(**stored, **new))
 
 
 def _decided(runners: DataFrame, rule: BettingRule, age: str) -> DataFrame:

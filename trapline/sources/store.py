@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trapline.operators.joins import without_few_keys_of
 from trapline.operators.rows import without_keys_of
-from trapline.session import concurrently, new_shared_dir
-from trapline.sources.files import Folder, by_range, partitions_in, ranges_of, read_files, write_files
+from trapline.session import concurrently, new_shared_dir, use_compact_tables
+from trapline.sources.files import Folder, by_range, lie_by_range, partitions_in, ranges_of, read_files, write_files
 from trapline.sources.plain_files import export
 from trapline.sources.schemas import Table
 from trapline.sources.scopes import Near, Scope, everything
@@ -178,7 +178,9 @@ class Store:
                 gone = self._read(table, written).select(*table.key)
                 gone = gone.union(change.instead_of.select(*table.key)) if change.instead_of else gone
                 staying = (without_keys_of if entry else without_few_keys_of)(staying, gone, table.key)
-            write_files(by_range(staying, table.ranged_by), table, f"{self.folder.path}/{folder}")
+            if entry or not lie_by_range(staying, table):
+                staying = by_range(staying, table.ranged_by)
+            write_files(staying, table, f"{self.folder.path}/{folder}")
             written = partitions_in(self.folder, folder, table)
         kept = {number: folders for number, folders in held.items() if number not in outdated}
         current = kept | {number: kept.get(number, []) + folders for number, folders in written.items()}
@@ -217,7 +219,7 @@ class Store:
         """A table that this folder has yet to copy. Plain files keep their own columns, as nulls cost time too."""
         holder = self._holder(table)
         if holder and table.name not in holder._state["tables"]:
-            return self.spark.read.parquet(holder._plain_path(table), mergeSchema=True)
+            return use_compact_tables(self.spark.newSession()).read.parquet(holder._plain_path(table), mergeSchema=True)
         return self.find(table)
 
 
