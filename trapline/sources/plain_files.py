@@ -1,16 +1,19 @@
 """Tables as JSON lines and CSV that any tool can read: one stable folder per table and format, each record once.
 
-The files are ``<table>_<format>/session=<id>/part-<range>-<number>.<format>``. When a range of the table changes, its
-files are written again under the same names, each whole or not at all, and one whose records are all gone is left
-empty. No path is ever removed, and no file of another name is touched, except a rewritten file's checksum.
+The files are ``<table>_<format>/session=<id>/part-<bundle>-<number>.<format>``, where a bundle is one range of the
+table or several. When a range changes, the files that hold its records are written again under the same names, each
+whole or not at all, and one whose records are all gone is left empty. No path is ever removed, and no file of another
+name is touched, except a rewritten file's checksum.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import os
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from itertools import count, groupby, pairwise
 from typing import BinaryIO
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from trapline.functions.expressions import derive, literal_table, named
 from trapline.operators.rows import stacked
 from trapline.session import concurrently
-from trapline.sources.files import RANGE_FOLDER, Folder, range_of
+from trapline.sources.files import RANGE_FOLDER, RANGES, Folder, range_of
 from trapline.sources.schemas import Table
 
 TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -47,6 +50,9 @@ MAX_RECORDS_PER_FILE = 1_000_000
 
 SESSION_FOLDER = "session"
 
+# New ranges that their sessions would cut into more files than this, beyond one each, form so many bundles.
+MAX_LOOSE_FILES, BUNDLES = 1_000, 4
+
 
 def _session_folder(session_id: Column) -> Column:
     """A name that needs no escaping. Sessions may come to share one, since their records tell them apart."""
@@ -54,9 +60,51 @@ def _session_folder(session_id: Column) -> Column:
     return F.coalesce(F.nullif(safe, F.lit("")), F.lit("__HIVE_DEFAULT_PARTITION__"))
 
 
-def export(output: Folder, table: Table, rows: DataFrame, before: DataFrame | None) -> None:
-    """Write the files of some ranges, given all the ``rows`` that those have now and any that they had ``before``."""
-    places = {SESSION_FOLDER: _session_folder(F.col("session_id")), RANGE_FOLDER: range_of(table).cast("string")}
+def bundle_ranges(
+    output: Folder, table: Table, known: Mapping[str, str], ranges: Iterable[str], read: Callable[[list], DataFrame]
+) -> dict[str, str]:
+    """The bundle of every range: the ``known`` ones, and those of any new ``ranges``, whose rows ``read`` gives.
+
+    The busier the exchange, the more sessions there are and the more ranges each of them touches, so a file per session
+    and range would grow with the square of the data. A large load thus gives a session a few files at most, each of
+    neighbouring ranges. The choice is saved first and never changes, so that no retry puts a record in a second file.
+    """
+    bundles = dict(known)
+    while output.has(name := f"_bundles/{table.name}/{len(bundles)}.json"):
+        bundles |= json.loads(output.read_text(name))
+    new = {number: number for number in ranges if number not in bundles}
+    if len(new) > BUNDLES:
+        spans = read(list(new)).groupBy(*named(number=range_of(table).cast("string")))
+        spans = spans.agg(*named(low=f"min({table.ranged_by})", files="approx_count_distinct(session_id)")).collect()
+        if sum(span.files - 1 for span in spans) > MAX_LOOSE_FILES:
+            ordered = [span.number for span in sorted(spans, key=lambda span: span.low or "")]
+            size = math.ceil(len(ordered) / BUNDLES)
+            new |= {number: ordered[place - place % size] for place, number in enumerate(ordered)}
+    if new:
+        output.create_text(name, json.dumps(new))
+    return bundles | new
+
+
+def export(
+    output: Folder,
+    table: Table,
+    bundles: Mapping[str, str],
+    rows: DataFrame,
+    before: DataFrame | None,
+    beside: DataFrame | None,
+) -> None:
+    """Write the files of some ranges, given all the ``rows`` that those have now and any that they had ``before``.
+
+    ``beside`` are the rows of any other ranges in their bundles; those that share a file with them are written again.
+    """
+    bundle = range_of(table).cast("string")
+    if any(number != name for number, name in bundles.items()):
+        by_number = ",".join(bundles.get(str(number), "") for number in range(RANGES))
+        bundle = F.split(F.lit(by_number), ",")[range_of(table).cast("int")]
+    places = {SESSION_FOLDER: _session_folder(F.col("session_id")), RANGE_FOLDER: bundle}
+    if beside:
+        touched = stacked(*(part.select(*named(**places)) for part in (rows, before) if part)).distinct()
+        rows = stacked(rows, derive(beside, **places).join(touched, list(places), "left_semi").drop(*places))
     write = _write_in_tasks if output.mounted_at else _write_and_rename
     write(output, table, rows, before, places)
 
@@ -64,7 +112,7 @@ def export(output: Folder, table: Table, rows: DataFrame, before: DataFrame | No
 def _lines_by_file(table: Table, rows: DataFrame, before: DataFrame | None, places: Mapping[str, Column]) -> DataFrame:
     """Each record as a line of every format, with the records of a ``file`` together in one task.
 
-    A session's range has so many ``files``, whose names are its ``stem`` and a number. Rows without a line stand for
+    A session's bundle has so many ``files``, whose names are its ``stem`` and a number. Rows without a line stand for
     the files that have to be written even if no record falls to them.
     """
     placed = rows.select(*named(**places, record=F.struct(*table.columns)))

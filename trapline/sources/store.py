@@ -15,6 +15,7 @@ import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from trapline.operators.joins import without_few_keys_of
 from trapline.operators.rows import without_keys_of
 from trapline.session import concurrently, new_shared_dir, use_compact_tables
 from trapline.sources.files import Folder, by_range, lie_by_range, partitions_in, ranges_of, read_files, write_files
-from trapline.sources.plain_files import export
+from trapline.sources.plain_files import bundle_ranges, export
 from trapline.sources.schemas import Table
 from trapline.sources.scopes import Near, Scope, everything
 
@@ -185,11 +186,16 @@ class Store:
         kept = {number: folders for number, folders in held.items() if number not in outdated}
         current = kept | {number: kept.get(number, []) + folders for number, folders in written.items()}
 
-        if table.exports and (outdated or written):
+        bundles = entry.get("bundles", {number: number for number in held}) if table.exports else {}
+        if table.exports and (changed := outdated | written.keys()):
+            read = partial(self._read, table, current)
+            bundles = bundle_ranges(self.folder, table, bundles, changed | current.keys(), read)
+            touched = {bundles[number] for number in changed}
+            beside = [number for number in current.keys() - changed if bundles[number] in touched]
             before = self._read(table, held, outdated) if outdated else None
-            export(self.folder, table, self._read(table, current, written), before)
+            export(self.folder, table, bundles, read(written), before, read(beside) if beside else None)
         last_id = table.serial and max(entry.get("last_id", 0), _highest(self._read(table, written), table.serial))
-        return dict(definition=asdict(table), partitions=current, last_id=last_id)
+        return dict(definition=asdict(table), partitions=current, last_id=last_id, bundles=bundles)
 
     @staticmethod
     def _outdated(change: Change, held: Partitions, written: Partitions) -> set[str]:
