@@ -1,13 +1,17 @@
 """Wide rows are shuffled and written no more often than their tables need."""
 
 import json
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import SIMPLE_MODELS, listing, prediction, snapshot
 from tests.support import by_key
-from trapline.functions.expressions import literal_table
+from trapline.config import STANDARD_RULE
+from trapline.functions.expressions import derive, literal_table
 from trapline.operators.joins import without_few_keys_of
+from trapline.operators.processing import new_predictions
 from trapline.sources import files, landing, store
 from trapline.sources.schemas import FULL_PREDICTIONS, MARKET_BOOKS, PREDICTIONS
 from trapline.sources.session_logs import LOG_TABLES
@@ -76,3 +80,16 @@ def test_a_history_that_lies_by_range_is_copied_without_a_shuffle(spark, tables,
     folder.commit(store.append(PREDICTIONS, PREDICTIONS.of(spark, [prediction(3, "1.20001")])).gathered())
     assert by_key(folder.read(PREDICTIONS), "prediction_id", "market_id") == {1: "1.10000", 2: "1.20000", 3: "1.20001"}
     assert not shuffled
+
+
+def test_stored_runners_are_found_by_their_keys_and_still_count_once_in_their_field(spark, tables, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    field = tables(predictions=[prediction(dog, selection_id=dog) for dog in (1, 2, 3)])
+    scored = derive(store.read_table(session, field, PREDICTIONS), runner_no="selection_id", cutoff="prediction_time")
+    stored = PREDICTIONS.of(session, [prediction(n, selection_id=2) for n in (8, 9)])
+    new = new_predictions(scored, stored, STANDARD_RULE, F.lit(9))
+    new.explain("formatted")
+    by_runner = re.findall(r"Exchange\nInput (.*)\nArguments: .*selection_id", capsys.readouterr().out)
+    assert by_runner and not any("runner_name" in columns for columns in by_runner)
+    assert by_key(new, "selection_id", "field_size") == {1: 3, 3: 3}

@@ -25,7 +25,7 @@ from trapline.operators.markets import (
     win_markets,
     with_books,
 )
-from trapline.operators.rows import earliest, spread
+from trapline.operators.rows import earliest, spread, stacked
 from trapline.operators.segments import covered_runners
 from trapline.operators.strategy import decide, top_runners
 from trapline.operators.validation import PREDICTION_RULES, accepted, with_violations
@@ -88,12 +88,15 @@ def new_predictions(scored: DataFrame, stored: DataFrame, rule: BettingRule, las
     The features are derived afresh, after the narrow rows have been gathered by range in tasks of bounded size. Their
     fifty-odd columns thus reach the table without ever being shuffled. The runners should be cheap to count.
     """
-    # Stored runners are only marked at first, because the features of their rivals depend on them.
-    marked = scored.join(stored.selectExpr(*PREDICTIONS.key, "true AS is_stored"), list(PREDICTIONS.key), "left")
-    numbered = with_new_ids(marked, "prediction_id", ["runner_no"], last_id)
-    ranged = derive(numbered, id_range=range_of(PREDICTIONS)).repartition("id_range")
+    key = list(PREDICTIONS.key)
+    numbered = with_new_ids(scored, "prediction_id", ["runner_no"], last_id)
+    # Stored runners are only marked at first, because the features of their rivals depend on them. The marks are found
+    # by the keys alone, and meet their runners in the shuffle that gathers them.
+    marks = derive(scored.select(key).join(stored.select(key), key, "left_semi"), is_mark="true")
+    ranged = derive(stacked(numbered, marks), id_range=range_of(PREDICTIONS)).repartition("id_range")
     gathered, field = spread(ranged, scored.count(), "id_range"), Field(("id_range", *FIELD.keys))
-    featured = with_optimizer_features(with_features(gathered, field), field, "runner_no", rule)
+    marked = derive(gathered, is_stored=f"max(is_mark) OVER (PARTITION BY id_range, {', '.join(key)})")
+    featured = with_optimizer_features(with_features(marked.where("is_mark IS NULL"), field), field, "runner_no", rule)
     return accepted(with_violations(derive(featured.where("is_stored IS NULL"), **RACE_TIME_PARTS), PREDICTION_RULES))
 
 
