@@ -1,4 +1,4 @@
-"""Training boosted trees with Spark ML, in the form that the scoring jobs read."""
+"""Training boosted trees, in the form that the scoring jobs read."""
 
 from __future__ import annotations
 
@@ -6,19 +6,18 @@ import logging
 import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.expressions import derive, named
+from trapline.models.boosting import Booster, Boosting, Question, boost
 from trapline.models.trees import Ensemble, Split, Tree
 from trapline.operators.features import MODEL_FEATURES, TEXT_FEATURES
 from trapline.operators.rows import stacked
-from trapline.session import concurrently
+from trapline.session import concurrently, materialize, working_tables
 
 log = logging.getLogger(__name__)
 
@@ -36,22 +35,16 @@ ROWS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 8
 MAX_BINS = 32
 
+# A model learns from all its rows, but takes the borders that it may split at from a sample of about this many.
+# Size and seed are those of Spark ML's boosted trees with seed 0, so that both give the same models.
+BORDER_ROWS = 10_000
+BORDER_SEED = 520_798_028
+
 # The most values of a text that get an indicator each. The driver and every task hold their list.
 MAX_INDICATORS = 5_000
 
 NODE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S+)\})\)|Predict: (\S+)")
 
-
-@dataclass(frozen=True)
-class Boosting:
-    """The size of a boosted model."""
-
-    trees: int
-    depth: int
-    step: float
-    min_leaf_rows: int = 50
-
-
 BASE_BOOSTING = Boosting(trees=8, depth=3, step=0.5)
 CALIBRATOR_BOOSTING = Boosting(trees=10, depth=2, step=0.6)
 
@@ -63,19 +56,38 @@ def _values_of(runners: DataFrame, text: str) -> list[str]:
     return sorted(values)
 
 
-def _with_vectors(rows: DataFrame, numbers: Sequence[str], categories: dict[str, list[str]]) -> DataFrame:
-    """Add ``features``: the numbers, then one indicator for every value of every text, as a sparse vector.
+def _sample(rows: DataFrame, share: float) -> DataFrame:
+    """The rows at the positions that Spark ML samples. ``DataFrame.sample`` and Python's RDDs would draw others."""
+    spark, sample = rows.sparkSession, rows._jdf.javaRDD().sample(False, share, BORDER_SEED)
+    return DataFrame(spark._jsparkSession.createDataFrame(sample, rows._jdf.schema()), spark)
 
-    Spark knows the indicators to be binary, so it offers each as a split however rare it is in the sample from which
-    it takes the borders of the numbers. The prefix is there because it refuses an empty name.
+
+def _borders(sample: np.ndarray, expected: float) -> np.ndarray:
+    """Midpoints between a number's values that cut its sample into bins of about equal size.
+
+    As in Spark ML, the zeros are not counted but taken to be what the other values lack of the ``expected`` size.
     """
-    rows = derive(rows, **{name: f"coalesce(CAST({name} AS DOUBLE), {MISSING})" for name in numbers})
-    for name, values in categories.items():
-        indexer = StringIndexerModel.from_labels([f"={value}" for value in values], name, f"{name}_place", "keep")
-        rows = indexer.transform(derive(rows, **{name: f"'=' || {name}"}))
-        rows = OneHotEncoder(inputCol=f"{name}_place", outputCol=f"{name}_is").fit(rows).transform(rows)
-    parts = [*numbers, *(f"{name}_is" for name in categories)]
-    return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+    values, counts = np.unique(sample[sample != 0], return_counts=True)
+    if (zeros := expected - counts.sum()) > 1e-6:
+        place = np.searchsorted(values, 0)
+        values, counts = np.insert(values, place, 0), np.insert(counts.astype(float), place, zeros)
+    midpoints = (values[:-1] + values[1:]) / 2
+    if len(midpoints) < MAX_BINS:
+        return midpoints
+    chosen, up_to = [], counts.cumsum().tolist()
+    target = stride = expected / MAX_BINS
+    for midpoint, below, with_next in zip(midpoints, up_to, up_to[1:]):
+        if abs(below - target) < abs(with_next - target):
+            chosen.append(midpoint)
+            target += stride
+    return np.array(chosen)
+
+
+def _leaf_tree(splits: Iterable[Split], answers: Sequence[bool], value: float) -> Tree:
+    """A symmetric tree that has the value for these answers and is zero everywhere else."""
+    leaf_values = [0.0] * 2 ** len(answers)
+    leaf_values[sum(answer << level for level, answer in enumerate(answers))] = value
+    return Tree(tuple(splits), tuple(leaf_values))
 
 
 def _leaves(nodes: Iterator[tuple[str, ...]], path: tuple = ()) -> Iterator[tuple[tuple, float]]:
@@ -95,63 +107,124 @@ def as_ensemble(model, questions: Sequence[Split], scale: float) -> Ensemble:
         for path, value in _leaves(iter(NODE.findall(tree.toDebugString))):
             asked = ((questions[place], border) for place, border, _ in path)
             splits = tuple(split if split.category is not None else split._replace(border=at) for split, at in asked)
-            leaf_values = [0.0] * 2 ** len(path)
-            leaf = sum(answer << level for level, (*_, answer) in enumerate(path))
-            leaf_values[leaf] = scale * weight * value
-            trees.append(Tree(splits, tuple(leaf_values)))
+            trees.append(_leaf_tree(splits, [answer for *_, answer in path], scale * weight * value))
     return Ensemble(tuple(trees))
 
 
 class TrainingSet:
-    """Labelled feature vectors, built once and cached in one part per value of the ``period`` formula.
+    """Labelled runners in one part per value of the ``period`` formula. They are read a few times, so store them first.
 
-    Spark samples its candidate borders by position. Each part is therefore laid out by its own content, so that the
+    Candidate borders are sampled by position. Each part is therefore laid out by its own content, so that the
     same races give the same models whatever their ids, their order and the rest of the table.
     """
 
     def __init__(self, runners: DataFrame, label: str, features: Sequence[str], period: str = "true") -> None:
         texts = [name for name in features if name in TEXT_FEATURES]
-        numbers = [name for name in features if name not in texts]
-        runners = derive(runners, _period=period, _place=f"xxhash64(race_time, {label}, {', '.join(features)})")
-        periods = sorted(runners.groupBy("_period").agg(*named(size="count(*)")).collect())
-        categories = {name: _values_of(runners, name) for name in texts}
-
-        def laid_out(period: object, size: int) -> DataFrame:
-            partitions = max(math.ceil(size / ROWS_PER_PARTITION), min(MIN_PARTITIONS, math.ceil(size / 20_000)))
-            part = vectors.where(F.col("_period") == period).repartition(partitions, "_place")
-            return part.sortWithinPartitions("_place").select("label", "features").cache()
-
-        if periods:
-            vectors = _with_vectors(derive(runners, label=f"CAST({label} AS DOUBLE)"), numbers, categories)
-        self._parts = {one["_period"]: laid_out(one["_period"], one["size"]) for one in periods}
-        self._questions = [*map(Split, numbers), *(Split(n, category=c) for n in texts for c in categories[n])]
+        self._numbers = [name for name in features if name not in texts]
         self._is_classifier = dict(runners.dtypes)[label] == "boolean"
-
-    def __enter__(self) -> TrainingSet:
-        return self
-
-    def __exit__(self, *_) -> None:
-        for part in self._parts.values():
-            part.unpersist()
+        runners = derive(
+            runners,
+            _period=period,
+            _place=f"xxhash64(race_time, {label}, {', '.join(features)})",
+            _label=f"2D * CAST({label} AS DOUBLE) - 1" if self._is_classifier else f"CAST({label} AS DOUBLE)",
+        )
+        summary = named(size="count(*)", labelled="count(_label)", largest="max(abs(_label))")
+        self._parts = {part["_period"]: part for part in sorted(runners.groupBy("_period").agg(*summary).collect())}
+        if any(part.labelled < part.size for part in self._parts.values()):
+            raise ValueError(f"{label} is null in some of the rows to learn from")
+        self._categories = {name: _values_of(runners, name) for name in texts}
+        self._rows = derive(runners, **{name: f"coalesce(CAST({name} AS DOUBLE), {MISSING})" for name in self._numbers})
 
     @property
     def periods(self) -> list:
         return list(self._parts)
 
-    def fit(self, size: Boosting, periods: Iterable) -> Ensemble:
-        """Fit a model on some of the periods: a classifier's log-odds for a boolean label, else a regression."""
-        parts = [self._parts[period] for period in periods]
-        if not parts:
+    def fit(self, models: Sequence[tuple[Boosting, Iterable]]) -> list[Ensemble]:
+        """Fit each size of model on its periods: a classifier's log-odds for a boolean label, else a regression.
+
+        All models share the same passes over one binned copy of the rows. Its bins have the borders of every model,
+        and each model asks only about its own, so none learns anything from the periods of another.
+        """
+        models = [(size, tuple(periods)) for size, periods in models]
+        if not all(periods for _, periods in models):
             log.warning("there are no rows to learn from; the model is constant")
-            return Ensemble((Tree((), (0.0,)),))
-        # Spark's classifier models half the log-odds.
-        estimator, scale = (GBTClassifier, 2.0) if self._is_classifier else (GBTRegressor, 1.0)
-        settings = dict(maxIter=size.trees, maxDepth=size.depth, stepSize=size.step, maxBins=MAX_BINS)
-        model = estimator(**settings, minInstancesPerNode=size.min_leaf_rows, seed=0).fit(stacked(*parts))
-        return as_ensemble(model, self._questions, scale)
+        spans = list(dict.fromkeys(periods for _, periods in models if periods))
+        boosters = {}
+        if spans:
+            own = self._borders_of(spans)
+            borders = [np.unique(np.concatenate(of_number)) for of_number in zip(*own.values())]
+            boosters = {(size, span): self._booster(size, span, own[span], borders) for size, span in models if span}
+            period = F.array_position(F.lit(self.periods), F.col("_period")) - 1
+            rows = self._rows.select(period, "_label", *self._numbers, *self._categories)
+            boost(rows, borders, list(self._categories.values()), list(boosters.values()))
+        constant = Ensemble((Tree((), (0.0,)),))
+        return [self._ensemble(boosters[model], borders) if model in boosters else constant for model in models]
+
+    def _size_of(self, periods: Iterable) -> int:
+        return sum(self._parts[period].size for period in periods)
+
+    def _borders_of(self, spans: Sequence[tuple]) -> dict[tuple, list[np.ndarray]]:
+        """For each span of periods, the borders of every number.
+
+        Only a digest of each row's numbers is laid out and sampled. The sampled numbers are looked up afterwards.
+        """
+        spark = self._rows.sparkSession
+        rows = derive(self._rows, _digest=F.xxhash64(*self._numbers or [F.lit(0)]))
+        shares = {span: min(1.0, BORDER_ROWS / self._size_of(span)) for span in spans}
+
+        def laid_out(period: object, size: int) -> DataFrame:
+            partitions = max(math.ceil(size / ROWS_PER_PARTITION), min(MIN_PARTITIONS, math.ceil(size / 20_000)))
+            part = digests.where(F.col("_period") == period).repartition(partitions, "_place")
+            return part.sortWithinPartitions("_place").select("_digest").cache()
+
+        def sampled(span: tuple) -> np.ndarray:
+            return _sample(stacked(*map(parts.get, span)), shares[span]).toArrow()["_digest"].to_numpy()
+
+        with working_tables(spark):
+            digests = materialize(rows.select("_period", "_place", "_digest"))
+            parts = {period: laid_out(period, part.size) for period, part in self._parts.items()}
+            try:
+                samples = dict(zip(spans, concurrently(spark, sampled, spans)))
+            finally:
+                for part in parts.values():
+                    part.unpersist()
+        wanted = spark.createDataFrame(pa.table({"_digest": np.unique(np.concatenate(list(samples.values())))}))
+        found = rows.join(F.broadcast(wanted), "_digest", "left_semi").select("_digest", *self._numbers)
+        found = found.distinct().toArrow().sort_by("_digest")
+
+        def borders(span: tuple) -> list[np.ndarray]:
+            sample = found.take(np.searchsorted(found["_digest"].to_numpy(), samples[span]))
+            return [_borders(sample[name].to_numpy(), shares[span] * self._size_of(span)) for name in self._numbers]
+
+        return {span: borders(span) for span in spans}
+
+    def _booster(self, size: Boosting, span: tuple, own: list[np.ndarray], borders: list[np.ndarray]) -> Booster:
+        """Every value of a text is offered as a split, however rare it is."""
+        offered = [np.searchsorted(every, some).tolist() for every, some in zip(borders, own)]
+        offered += [range(len(values)) for values in self._categories.values()]
+        return Booster(
+            size,
+            map(self.periods.index, span),
+            [Question(feature, at, feature >= len(own)) for feature, bins in enumerate(offered) for at in bins],
+            is_classifier=self._is_classifier,
+            rows=self._size_of(span),
+            largest_label=max(self._parts[period].largest for period in span),
+        )
+
+    def _ensemble(self, booster: Booster, borders: list[np.ndarray]) -> Ensemble:
+        names, scale = [*self._numbers, *self._categories], 2.0 if self._is_classifier else 1.0
+
+        def split(question: Question) -> Split:
+            name = names[question.feature]
+            if question.is_text:
+                return Split(name, category=self._categories[name][question.bin])
+            return Split(name, float(borders[question.feature][question.bin]))
+
+        leaves = ((dict(path), scale * value) for tree in booster.trees for path, value in tree.items())
+        return Ensemble(tuple(_leaf_tree(map(split, turns), [*turns.values()], value) for turns, value in leaves))
 
 
 def fit_ensembles(runners: DataFrame, label: str, features: Sequence[str], sizes: Sequence[Boosting]) -> list[Ensemble]:
     """Fit one model per size on all the runners, side by side."""
-    with TrainingSet(runners, label, features) as training:
-        return concurrently(runners.sparkSession, lambda size: training.fit(size, training.periods), sizes)
+    training = TrainingSet(runners, label, features)
+    return training.fit([(size, training.periods) for size in sizes])

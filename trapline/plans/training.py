@@ -21,7 +21,7 @@ from trapline.models.training import (
     TrainingSet,
     fit_ensembles,
 )
-from trapline.models.trees import ensemble_rows, tree_sums
+from trapline.models.trees import Ensemble, ensemble_rows, tree_sums
 from trapline.operators.backtests import EARNINGS, bettable_runners
 from trapline.operators.calibration import log_loss
 from trapline.operators.features import (
@@ -37,7 +37,7 @@ from trapline.operators.form import FORM_FEATURES
 from trapline.operators.rows import stacked
 from trapline.operators.running import numbered
 from trapline.plans.form import FORM_MODEL_TREES, PAST_FORM, form_changes
-from trapline.session import concurrently, materialize
+from trapline.session import materialize
 from trapline.sources.rules import CANDIDATE_MODEL_TREES, model_changes
 from trapline.sources.schemas import MODEL_TREES, PREDICTIONS, Table
 from trapline.sources.store import Store, read_table, replace
@@ -71,9 +71,6 @@ WALK_FORWARD_SCORES = Table(
 
 IS_PRICED = "runner_odds IS NOT NULL"
 
-# While it is fitted, a model holds a binned copy of its training rows, so only a few are fitted at once.
-MODELS_AT_ONCE = 3
-
 PROFIT_FEATURES = ("base_prob", "calibrated_prob", "runner_odds", *OPTIMIZER_FEATURES, *MARKET_FEATURES)
 
 # Single results are mostly noise, so the profit model is small and takes short steps.
@@ -160,7 +157,7 @@ def walk_forward_retraining(
 ) -> DataFrame:
     """Score each month with a model trained on all earlier months only, for honest backtests.
 
-    Features and vectors are built once, and each month's model reads the cached months before it.
+    Features are built and binned once, and the models of all months grow in the same passes over them.
     """
     featured = featured_predictions(read_table(spark, data_dir, PREDICTIONS)).where(IS_PRICED)
     runners = materialize(derive(featured, month_start=month_start("race_time")))
@@ -171,15 +168,15 @@ def walk_forward_retraining(
             train_rows[month] = settled_so_far
         settled_so_far += settled
 
-    def score(month: date) -> DataFrame:
-        fitted = training.fit(model, [earlier for earlier in training.periods if earlier < month])
+    def score(month: date, fitted: Ensemble) -> DataFrame:
         summed = derive(runners.where(f"month_start = DATE '{month}'"), sums=tree_sums([fitted]))
         scored = derive(summed, train_rows=F.lit(train_rows[month]), win_prob=sigmoid("sums[0]"))
         return WALK_FORWARD_SCORES.conform(scored)
 
     history = runners.where(f"won IS NOT NULL AND month_start < DATE '{max(train_rows, default=date.min)}'")
-    with TrainingSet(history, "won", WIN_FEATURES, period="month_start") as training:
-        return stacked(WALK_FORWARD_SCORES.empty(spark), *concurrently(spark, score, train_rows, MODELS_AT_ONCE))
+    training = TrainingSet(history, "won", WIN_FEATURES, period="month_start")
+    models = training.fit([(model, [past for past in training.periods if past < month]) for month in train_rows])
+    return stacked(WALK_FORWARD_SCORES.empty(spark), *map(score, train_rows, models))
 
 
 def train_profit_model(
